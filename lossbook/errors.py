@@ -1,0 +1,5 @@
+"""The error that jobs raise when their input fails a check."""
+
+
+class InputRejected(ValueError):
+    """An input table or file failed a check, so the job stopped before publishing its result."""

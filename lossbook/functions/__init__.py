@@ -1,0 +1 @@
+"""Column expressions: text, money, dates and the labels of the support desk."""

@@ -1,0 +1,31 @@
+"""Loss ranges for the threshold research."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class LossBuckets:
+    """Ranges of USD losses, numbered upward from 1. A loss of exactly 0 is a bucket of its own."""
+
+    edges: tuple[int, ...] = (-1000, -100, -50, -30, 0, *range(100, 1001, 100), 1500, 5000)
+    include_lower_edge: bool = True
+
+    def __post_init__(self) -> None:
+        if 0 not in self.edges or list(self.edges) != sorted(set(self.edges)):
+            raise ValueError("bucket edges must rise strictly and include 0")
+
+    def _entries(self, losses: str) -> list[tuple[int, str]]:
+        """The lower edge of each bucket after the first, with the test for having reached it."""
+        reached = ">=" if self.include_lower_edge else ">"
+        return [(edge, f"{losses} {test} {edge}") for edge in self.edges for test in ([reached] if edge else [">=", ">"])]
+
+    def number(self, losses: str = "losses") -> Column:
+        return F.expr(" + ".join(["1", *(f"int({test})" for _, test in self._entries(losses))]))
+
+    def lower_edge(self, bucket: str = "bucket") -> Column:
+        """The lower edge of a numbered bucket; null for the first, which has none."""
+        edges = ", ".join(str(edge) for edge, _ in self._entries(bucket))
+        return F.expr(f"element_at(array(NULL, {edges}), {bucket})")

@@ -1,0 +1,23 @@
+"""Small conveniences for building column lists."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def columns(**expressions: Column | str) -> dict[str, Column]:
+    """Keyword arguments as a mapping for `withColumns`. Strings are SQL expressions."""
+    return {name: F.expr(value) if isinstance(value, str) else value for name, value in expressions.items()}
+
+
+def named(**expressions: Column | str) -> list[Column]:
+    """Keyword arguments as aliased columns for `select` and `agg`. Strings are SQL expressions."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]

@@ -1,0 +1,139 @@
+"""Who a complaint is really about. Agents log complaints in their own terms; reports need a party."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class ComplaintRoute(NamedTuple):
+    """Complaints logged this way belong to `party`. A subtype or source of None matches any."""
+
+    ticket_type: str
+    subtype: str | None
+    source: str | None
+    causes: tuple[str, ...]
+    party: str
+
+
+# Stands for Guest on a consumer brand and for Partner on any other.
+CUSTOMER = "Customer"
+
+# The ticket system's complaint types, subtypes, sources and causes, and the party each belongs to.
+SERVICE, PRODUCT = "Service complaint", "Product complaint"
+REQUEST, INCIDENT, HELPDESK = "Request", "Incident", "Client service (phone/mail/chat)"
+CLIENT, SUPPORT, THIRD_PARTY = "Client processes", "OPS Support", "3rd parties (tpp, hotel, etc)"
+SUPPORT_MISTAKES = (
+    "Tone of voice mistake",
+    "SLA violation",
+    "Delay in refund",
+    "Long resolution (support)",
+    "Workflow process mistake",
+    "Support algorithm mistake",
+    "Parent ticket reopened",
+    "Forwarded to AM",
+    "Other",
+)
+COMPLAINT_ROUTES = (
+    ComplaintRoute(
+        SERVICE,
+        REQUEST,
+        CLIENT,
+        (
+            "Wrong CES/NPS mark",
+            "Guest instigator",
+            "No response",
+            "Unsatisfied with outcome",
+            "Check-in instructions missed",
+            "Other",
+        ),
+        CUSTOMER,
+    ),
+    ComplaintRoute(SERVICE, REQUEST, SUPPORT, SUPPORT_MISTAKES, "Workflow"),
+    ComplaintRoute(
+        SERVICE,
+        REQUEST,
+        THIRD_PARTY,
+        ("Long resolution (TPP/hotel)", "Delay in refund (TPP/hotel)", "Unsatisfied with outcome", "Other"),
+        CUSTOMER,
+    ),
+    ComplaintRoute(
+        SERVICE, INCIDENT, CLIENT, ("Wrong CES/NPS mark", "Guest instigator", "No response", "Other"), CUSTOMER
+    ),
+    ComplaintRoute(
+        SERVICE,
+        INCIDENT,
+        CLIENT,
+        (
+            "Not enough compensation",
+            "Unsatisfied with alternative",
+            "Unsatisfied with compensation and alternative",
+            "Negative experience with accommodation",
+        ),
+        "TPP",
+    ),
+    ComplaintRoute(SERVICE, INCIDENT, SUPPORT, SUPPORT_MISTAKES, "Workflow"),
+    ComplaintRoute(
+        SERVICE, INCIDENT, THIRD_PARTY, ("Long resolution (TPP/hotel)", "Delay in refund (TPP/hotel)"), "TPP"
+    ),
+    ComplaintRoute(SERVICE, INCIDENT, THIRD_PARTY, ("Other",), CUSTOMER),
+    ComplaintRoute(SERVICE, HELPDESK, CLIENT, ("Wrong CSI mark", "No response", "Other"), CUSTOMER),
+    ComplaintRoute(
+        SERVICE,
+        HELPDESK,
+        SUPPORT,
+        (
+            "Tone of voice mistake",
+            "SLA violation",
+            "Workflow process mistake",
+            "Support algorithm mistake",
+            "Check-in instructions missed",
+            "Other",
+        ),
+        "Workflow",
+    ),
+    ComplaintRoute(SERVICE, HELPDESK, THIRD_PARTY, ("Other",), CUSTOMER),
+    ComplaintRoute(
+        PRODUCT,
+        None,
+        None,
+        (
+            "No requested service",
+            "Advice about mobile app work",
+            "No best rate guarantee",
+            "Spam mailing complaint",
+            "Advice about web-site work",
+            "Requested impossible documents",
+            "Don't like mobile app work",
+            "Don't like web-site work",
+            "Change promo conditions",
+            "B2B loyalty program",
+            "Other",
+        ),
+        CUSTOMER,
+    ),
+    ComplaintRoute(PRODUCT, None, None, ("Guest mistake",), "Guest"),
+    ComplaintRoute(
+        PRODUCT, None, None, ("Technical problems", "Process problem", "Disinformation from our side"), "Product"
+    ),
+    ComplaintRoute(PRODUCT, None, None, ("Funds block (failed booking)", "Review problem"), "Supply"),
+)
+
+
+def problem_source(routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES) -> Column:
+    """'<party> (Complaint)' for a complaint on one of the routes; the logged source for any other ticket.
+
+    Reads the ticket's logging and its booking's `brand_unit`.
+    """
+    ticket_type, subtype, source, cause = map(F.col, ("ticket_type", "subtype", "source", "cause"))
+    customer = F.expr("IF(brand_unit = 'B2C', 'Guest (Complaint)', 'Partner (Complaint)')")
+    labels = []
+    for route in routes:
+        matches = (ticket_type == route.ticket_type) & cause.isin(*route.causes)
+        if route.subtype is not None:
+            matches &= subtype == route.subtype
+        if route.source is not None:
+            matches &= source == route.source
+        labels.append(F.when(matches, customer if route.party == CUSTOMER else f"{route.party} (Complaint)"))
+    return F.when(F.expr("category = 'Complaint'"), F.coalesce(*labels, source)).otherwise(source)

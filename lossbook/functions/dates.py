@@ -1,0 +1,43 @@
+"""Calendar expressions. All work on zoneless values, so the session's time zone never matters."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName, as_column
+
+FRIDAY = 4
+
+
+def day_of(moment: ColumnOrName) -> Column:
+    return as_column(moment).cast("date")
+
+
+def week_start(moment: ColumnOrName) -> Column:
+    return F.trunc(day_of(moment), "week")
+
+
+def month_start(moment: ColumnOrName) -> Column:
+    return F.trunc(day_of(moment), "month")
+
+
+def next_working_day(day: ColumnOrName) -> Column:
+    """The first Monday-to-Friday date strictly after the day."""
+    return F.when(F.weekday(day) >= FRIDAY, F.next_day(day, "Mon")).otherwise(F.date_add(day, 1))
+
+
+def monday_of(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
+def latest_working_day(day: date) -> date:
+    """The day itself, or the Friday before a weekend day."""
+    return day - timedelta(days=max(day.weekday() - FRIDAY, 0))
+
+
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last day if it is too short."""
+    year, month = divmod(day.year * 12 + day.month - months, 12)
+    month_end = date(year, month + 1, 1) - timedelta(days=1)
+    return month_end.replace(day=min(day.day, month_end.day))

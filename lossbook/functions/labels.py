@@ -1,0 +1,129 @@
+"""How bookings and tickets are classified. The expressions read the tables' own column names."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.config import CUSTOMER_SOURCES, EXTERNAL_SOURCES, Company
+from lossbook.functions.text import contains_any, number_in
+
+# The causes under which a modification team may log a compensation.
+MODIFICATION_CAUSES = ("Incorrect booking data", "Autocancel", "API-integration", "Duplicate booking")
+
+
+def is_direct(company: Company) -> Column:
+    """Whether the booking was bought straight from the hotel."""
+    return contains_any("supplier_id", company.direct_suppliers)
+
+
+def segment(company: Company) -> Column:
+    """DIRECT from a hotel, SWITCH through a chain's platform, or TPP from a third-party supplier."""
+    return F.when(is_direct(company), "DIRECT").otherwise(
+        F.expr("IF(supplier_kind IN ('Chain', 'Switch'), 'SWITCH', 'TPP')")
+    )
+
+
+def hotel_side(company: Company) -> Column:
+    """The perimeter that deals with hotels in the booking's country."""
+    at_home = F.col("country").isin(*company.home_countries)
+    return F.when(at_home, company.home_perimeter).otherwise(company.foreign_perimeter)
+
+
+def route(company: Company) -> Column:
+    """Selling side to buying side: r2r, r2i, i2r or i2i, where r is home and i is international.
+
+    A booking whose supplier, or whose directly contracted hotel's country, is unknown counts as
+    bought where it was sold.
+    """
+    supplier, perimeter = F.col("supplier_id"), F.col("perimeter")
+    sold_abroad = perimeter == company.foreign_perimeter
+    bought_at_home = (
+        F.when(supplier == company.cross_supplier, sold_abroad)
+        .when(supplier.isin(*company.direct_suppliers), F.col("country").isin(*company.home_countries))
+        .otherwise(supplier.isin(*company.home_suppliers))
+    )
+    return F.when(sold_abroad, F.when(bought_at_home, "i2r").otherwise("i2i")).when(
+        perimeter == company.home_perimeter, F.when(~bought_at_home, "r2i").otherwise("r2r")
+    )
+
+
+def brand(company: Company) -> Column:
+    """The booking's brand, with the white label folded into its parent."""
+    name = F.col("brand_name")
+    return F.when(name == company.white_label, company.white_label_parent).otherwise(name)
+
+
+def brand_unit(company: Company) -> Column:
+    """The business unit of the booking's brand; null for a brand the company does not list."""
+    name = brand(company)
+    return F.when(name.isin(*company.brands), name.substr(1, 3))
+
+
+def channel() -> Column:
+    return F.expr("CASE contains(lower(booking_source), 'api') WHEN true THEN 'api' WHEN false THEN 'retail' END")
+
+
+def brand_label() -> Column:
+    """The reporting name, from `brand`, `brand_unit` and `channel`: agency brands split by channel."""
+    return F.expr(
+        """coalesce(
+            CASE WHEN brand_unit <> 'B2A' THEN brand
+                 WHEN brand_unit = 'B2A' THEN brand || decode(channel, 'api', ' API', 'retail', ' Retail') END,
+            'Other')"""
+    )
+
+
+def business_unit(source: str, wholesale: Column) -> Column:
+    """Who bears the loss: the wholesaler, the brand's unit for a customer's fault, or the consolidator."""
+    return (
+        F.when(wholesale, "Wholesaler")
+        .when(F.col(source).isin(*CUSTOMER_SOURCES), F.expr("coalesce(brand_unit, 'unknown')"))
+        .otherwise("Consolidator")
+    )
+
+
+def audit_business_unit() -> Column:
+    """In the audit, the wholesaler bears external faults on direct bookings."""
+    return business_unit("source", F.col("source").isin(*EXTERNAL_SOURCES) & F.expr("segment = 'DIRECT'"))
+
+
+def ledger_business_unit() -> Column:
+    """In the weekly extracts, the wholesaler bears what was logged against a contracted hotel."""
+    return business_unit("problem_source", F.expr("problem_source = 'Hotel (Extr)'"))
+
+
+def metasearch_site(company: Company) -> Column:
+    """The metasearch site that brought the booking; null if it came another way."""
+    campaign = F.col("level_3")
+    sites = [F.when(campaign.contains(site), site) for site in company.metasearch_sites]
+    return F.when(F.expr("contains(level_2, 'metasearch')"), F.coalesce(*sites, F.lit("other")))
+
+
+def responsible_party(external_sources: Sequence[str] = EXTERNAL_SOURCES) -> Column:
+    """Whom to claim from: the booking's `metasearch_site` or its supplier; null for an internal source."""
+    return F.when(
+        F.col("source").isin(*external_sources),
+        F.expr("IF(source = 'Metasearch', lower(metasearch_site), lower(supplier_id))"),
+    )
+
+
+def modification_flags(company: Company) -> dict[str, Column]:
+    """Whether a modification team owns the ticket, and whether it logged it the standard way."""
+    is_mod = contains_any("owner_team", company.modification_teams)
+    standard = (
+        F.expr("ticket_type = 'Rate discrepancy' AND subtype = 'Payment discrepancy'")
+        & F.col("source").isin(*CUSTOMER_SOURCES)
+        & F.col("cause").isin(*MODIFICATION_CAUSES)
+    )
+    return {"is_mod": is_mod, "mod_log_ok": is_mod & standard.eqNullSafe(True)}
+
+
+def ticket_link(company: Company) -> Column:
+    site = F.replace(F.lit(company.site_template), F.lit("{perimeter}"), F.col("db_type"))
+    return F.concat(site, F.expr("'tickets/' || ticket_id"))
+
+
+def cross_order_id(company: Company) -> Column:
+    """The order number in the other perimeter, for bookings bought there."""
+    return F.when(F.col("supplier_id") == company.cross_supplier, number_in("external_id"))

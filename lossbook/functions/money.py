@@ -1,0 +1,63 @@
+"""Exact decimal arithmetic. Money is rounded once, half away from zero, and only where asked."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName, as_column
+
+# An unrounded amount times a rate. Six digits short of Spark's maximum, so that sums, differences
+# and products with a tolerance keep all ten decimals.
+EXACT = "decimal(32,10)"
+
+# Spark keeps this many decimals of a product or quotient whose exact type would be too wide.
+_KEPT_DECIMALS = 6
+
+
+def rounded(amount: ColumnOrName, scale: int = 2) -> Column:
+    return as_column(amount).cast(f"decimal(30,{scale})")
+
+
+def total(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum in cents, 0 if there is nothing to add."""
+    return rounded(F.coalesce(F.sum(amount), F.lit(0)))
+
+
+def in_base(amount: str, rate: str) -> Column:
+    """An amount at the rate stored beside it. A null amount counts as 0 and a null rate as 1."""
+    return F.expr(f"CAST(coalesce({amount}, 0) * coalesce({rate}, 1) AS {EXACT})")
+
+
+def factor(value: Decimal | float) -> Column:
+    """A multiplier near 1, such as a tolerance, as an exact literal."""
+    return F.lit(str(value)).cast("decimal(5,4)")
+
+
+def divide(amount: ColumnOrName, divisor: ColumnOrName, scale: int = 2) -> Column:
+    """The quotient rounded once to `scale` (0 to 6) decimals; null if the divisor is 0 or null.
+
+    Spark rounds a wide quotient to six decimals, and rounding that again would turn 0.0049996 into
+    0.01. Shifting the decimal point makes Spark's rounding the only one.
+    """
+    if not 0 <= scale <= _KEPT_DECIMALS:
+        raise ValueError(f"scale must be from 0 to {_KEPT_DECIMALS}, not {scale}")
+    shift = 10 ** (_KEPT_DECIMALS - scale)
+    shifted_divisor = (as_column(divisor) * shift).cast("decimal(38,8)")
+    return rounded(F.try_divide(as_column(amount).cast("decimal(38,10)"), shifted_divisor) * shift, scale)
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """An unrounded quotient as a double; null if the divisor is 0 or null."""
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def product_at_most(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Whether `a * b <= c * d`, with equal products always comparing as equal.
+
+    Products below 1e14 are compared to 24 decimals. Larger ones fall back to six decimals, which is
+    still twenty significant digits.
+    """
+    shift = F.lit(10**9)
+    fine = F.try_multiply(a * shift, b * shift) <= F.try_multiply(c * shift, d * shift)
+    return F.coalesce(fine, a * b <= c * d)

@@ -1,0 +1,41 @@
+"""Expressions over payment and dispute versions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns
+from lossbook.functions.money import in_base
+
+# Payment types that hand out promo codes or points instead of money.
+LOYALTY_TYPES = ("Loyalty compensation - promo", "Loyalty compensations - points")
+
+_BY_SIDE = "CASE compensation_type WHEN 'Money paid' THEN paid_{0} WHEN 'Money received' THEN received_{0} END"
+
+
+def is_eligible() -> Column:
+    """Whether a payment version moves real money. Null for a version without a type."""
+    return ~F.col("payment_type").isin(*LOYALTY_TYPES)
+
+
+def payment_side() -> dict[str, Column]:
+    """A version's direction, and the amount, currency and rate of that direction."""
+    return columns(
+        paid="compensation_type <=> 'Money paid'",
+        received="compensation_type <=> 'Money received'",
+        amount=_BY_SIDE.format("sum"),
+        currency=_BY_SIDE.format("currency"),
+        own_rate=_BY_SIDE.format("currency_rate"),
+    )
+
+
+def paid_value() -> Column:
+    return in_base("paid_sum", "paid_currency_rate")
+
+
+def received_value() -> Column:
+    return in_base("received_sum", "received_currency_rate")
+
+
+def dispute_status() -> Column:
+    """A dispute's status with the many spellings of pending folded into 'Pending'."""
+    return F.expr("IF(contains(lower(status), 'pending'), 'Pending', status)")

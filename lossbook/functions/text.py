@@ -1,0 +1,50 @@
+"""Expressions for text that people typed by hand."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName
+
+WHITE_SPACE = " \t\r\n"
+# Eighteen digits always fit a bigint.
+DIGITS = "([0-9]{1,18})"
+
+
+def trimmed(text: ColumnOrName) -> Column:
+    """The text without outer spaces, tabs and line breaks. Spark's `trim` strips spaces only."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def trimmed_or_null(text: ColumnOrName) -> Column:
+    return F.nullif(trimmed(text), F.lit(""))
+
+
+def is_filled(text: ColumnOrName) -> Column:
+    """Whether the text holds anything but white space. Never null."""
+    return trimmed_or_null(text).isNotNull()
+
+
+def normalized_name(text: ColumnOrName) -> Column:
+    """A person's name in lower case with single spaces, or null if blank."""
+    return F.regexp_replace(F.lower(trimmed_or_null(text)), f"[{WHITE_SPACE}]+", " ")
+
+
+def contains_any(text: ColumnOrName, phrases: Iterable[str]) -> Column:
+    """Whether the text contains one of the phrases, in any case. False for null text."""
+    lowered = F.lower(text)
+    found = [lowered.contains(phrase.lower()) for phrase in phrases]
+    return reduce(operator.or_, found).eqNullSafe(True) if found else F.lit(False)
+
+
+def number_in(text: ColumnOrName, pattern: str = rf"\A{DIGITS}\z") -> Column:
+    """The number captured by the pattern, by default the whole text; null without a match."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")
+
+
+def leading_date(text: ColumnOrName) -> Column:
+    """The real yyyy-MM-dd date that the text starts with, or null."""
+    return F.regexp_extract(text, r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")

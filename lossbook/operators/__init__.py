@@ -1,0 +1 @@
+"""General DataFrame operators, each safe when one key holds a large share of the rows."""

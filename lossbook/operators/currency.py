@@ -1,0 +1,34 @@
+"""Exchange-rate lookups. A rate counts for its own day only, and a missing one is null."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName, as_column
+from lossbook.functions.dates import day_of
+from lossbook.sources.warehouse import Warehouse
+
+USD = "USD"
+
+
+def pair_rates(tables: Warehouse, target: str) -> DataFrame:
+    """The daily rates into one currency."""
+    return tables["fx_rates"].where(F.col("currency_to") == target)
+
+
+def with_pair_rate(
+    rows: DataFrame, tables: Warehouse, currency: ColumnOrName, on: ColumnOrName, target: str, name: str
+) -> DataFrame:
+    """Add the column `name`: units of `target` per unit of `currency` on a day. Equal currencies need a rate too."""
+    rates = pair_rates(tables, target).selectExpr("actual_date AS _day", "currency_from AS _from", f"avg_rate AS {name}")
+    matches = (day_of(on) == F.col("_day")) & (as_column(currency) == F.col("_from"))
+    return rows.join(rates, matches, "left").drop("_day", "_from")
+
+
+def with_dollar_rate(rows: DataFrame, tables: Warehouse, on: ColumnOrName, how: str = "left") -> DataFrame:
+    """Add `dollar_rate`: base currency per USD on a day. A rate of 0 is missing; an inner join drops the row."""
+    rates = (
+        pair_rates(tables, tables.company.base_currency)
+        .where(f"currency_from = '{USD}' AND avg_rate <> 0")
+        .selectExpr("actual_date AS _day", "avg_rate AS dollar_rate")
+    )
+    return rows.join(rates, day_of(on) == F.col("_day"), how).drop("_day")

@@ -1,0 +1,50 @@
+"""Totals over rows that are valid for a range of days, `valid_from` up to but excluding `valid_to`."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lossbook.config import Period
+
+
+def calendar(spark: SparkSession, days: Period, name: str = "state_date") -> DataFrame:
+    """One row per day of the period."""
+    offsets = spark.range((days.end - days.start).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(days.start), F.col("id").cast("int")).alias(name))
+
+
+def movements(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Two rows per interval: its measures on the `state_date` it starts, and their negation when it ends."""
+    ends = intervals.selectExpr("*", "posexplode(array(valid_from, valid_to)) AS (_closes, state_date)")
+    return ends.selectExpr(*keys, "state_date", *(f"IF(_closes = 1, -{name}, {name}) AS {name}" for name in measures))
+
+
+def balances(moves: DataFrame, keys: Sequence[str], measures: Sequence[str], days: Period) -> DataFrame:
+    """Each key's totals on every day it has a movement, up to the period's end. Nulls add nothing.
+
+    The cost follows the number of movements rather than intervals times days. Movements are summed per
+    day first, so the calendar bounds each running total however hot the key is.
+    """
+    daily = (
+        moves.where(F.col("state_date") <= days.end)
+        .groupBy(*keys, "state_date")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+    )
+    so_far = Window.partitionBy(*keys).orderBy("state_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumns({name: F.sum(name).over(so_far) for name in measures})
+
+
+def clipped(intervals: DataFrame, days: Period) -> DataFrame:
+    """The intervals cut to the period; those outside it, and empty ones, are dropped."""
+    bounds = {
+        "valid_from": F.greatest("valid_from", F.lit(days.start)),
+        "valid_to": F.least("valid_to", F.date_add(F.lit(days.end), 1)),
+    }
+    return intervals.withColumns(bounds).where("valid_from < valid_to")
+
+
+def expand_days(intervals: DataFrame, days: Period) -> DataFrame:
+    """One row per interval and `state_date` of the period on which it is valid."""
+    each_day = F.expr("explode(sequence(valid_from, date_sub(valid_to, 1)))")
+    return clipped(intervals, days).withColumn("state_date", each_day).drop("valid_from", "valid_to")

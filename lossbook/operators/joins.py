@@ -1,0 +1,53 @@
+"""Joins for inputs in which one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES_SETTING = "spark.lossbook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size of the rows is within the broadcast limit. An unknown size counts as large."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small. A larger one is joined by shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def skew_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join rows that may pile up on a key with rows of which each key has only a few.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. An aggregate on the join key, before
+    or after, silently turns the splitting off. This join rules both out, so a hot key is always split
+    and whatever follows is pre-aggregated per split. `how` is inner, left, left_semi or left_anti.
+    """
+    return _forget_partitioning(many.join(_forget_partitioning(few, on), list(on), how), on)
+
+
+def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. The planner cannot see that greatest(k, k) is k, so it assumes no layout by k."""
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+
+
+def as_of_join(events: DataFrame, spells: DataFrame, key: str, event_time: str, spell_start: str) -> DataFrame:
+    """Give each event the key's latest spell that started at or before it; nulls if there is none.
+
+    Meant for a slowly changing dimension, where a key has a handful of spells.
+    """
+    next_start = F.lead(spell_start).over(Window.partitionBy(key).orderBy(spell_start))
+    bounded = spells.withColumn("_until", next_start).withColumnRenamed(key, "_key")
+    current = F.expr(f"{key} = _key AND {event_time} >= {spell_start} AND (_until IS NULL OR {event_time} < _until)")
+    return events.join(_forget_partitioning(bounded, ["_key"]), current, "left").drop("_key", "_until")
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """Stack rows by column name; a column that a part lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -1,0 +1,64 @@
+"""Ordered first-match rules, kept as data so that a desk can edit and compare rule lists."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Fires for rows of a segment where the SQL condition is true; null does not fire.
+
+    A silent rule ends the search without raising an alert.
+    """
+
+    code: str
+    segment: str
+    condition: str
+    meaning: str
+    silent: bool = False
+
+
+class RuleList:
+    """Rules in the order they are tested. Edits return a new list."""
+
+    def __init__(self, rules: Iterable[Rule]) -> None:
+        self._rules = tuple(rules)
+        if not self._rules or len(set(self.codes)) < len(self._rules):
+            raise ValueError("a rule list needs at least one rule, and each code only once")
+
+    def __iter__(self) -> Iterator[Rule]:
+        return iter(self._rules)
+
+    @property
+    def codes(self) -> list[str]:
+        return [rule.code for rule in self]
+
+    def without(self, *codes: str) -> "RuleList":
+        unknown = set(codes) - set(self.codes)
+        if unknown:
+            raise ValueError(f"no rule has the code {', '.join(sorted(unknown))}")
+        return RuleList(rule for rule in self if rule.code not in codes)
+
+    def with_rule(self, rule: Rule, before: str) -> "RuleList":
+        """Test `rule` directly before the rule with the code `before`."""
+        place = self.codes.index(before)
+        return RuleList([*self._rules[:place], rule, *self._rules[place:]])
+
+    def first_match(self) -> Column:
+        """The code of the first rule that fires for the row's `segment`; null if none does."""
+        verdict = F
+        for segment in dict.fromkeys(rule.segment for rule in self):
+            chain = F
+            for rule in self:
+                if rule.segment == segment:
+                    chain = chain.when(F.expr(rule.condition), rule.code)
+            verdict = verdict.when(F.col("segment") == segment, chain)
+        return verdict
+
+    def is_alert(self, code: str) -> Column:
+        """Whether the column `code` names a rule that raises an alert. Never null."""
+        value = F.col(code)
+        return value.isNotNull() & ~value.isin([rule.code for rule in self if rule.silent])

@@ -1,0 +1,113 @@
+"""Previous values and running totals per key, without sending a hot key to one task.
+
+A plain window sorts all rows of a key in one task. Here a hot key is first cut into consecutive
+slices. The window runs within each slice, and one summary row per slice carries the state across the
+cuts. Results never depend on where the cuts fall, and data without hot keys gets the plain window.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.sources.storage import materialize
+
+SLICE = "_slice"
+SLICE_ROWS_SETTING = "spark.lossbook.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+# The bound on what is collected and broadcast. With more data the slices grow instead.
+MAX_CUTS = 50_000
+
+
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the slices of every hot key in the column `SLICE`; other keys get null.
+
+    One in `spark.lossbook.sliceRows` rows, chosen by hash, becomes a cut, and a key with several cuts
+    is hot. Cuts are whole `order` values, so even a burst within one instant is split. Finding them
+    takes one pass over the key and order columns. Without a hot key the rows are returned as they are.
+    """
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    position, draw = F.struct(*order), F.xxhash64(*keys, *order)
+    cuts = (
+        rows.where(draw % slice_rows == 0)
+        .select(*keys, *order)
+        .distinct()
+        .orderBy(draw)
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        .where("size(_cuts) > 2")
+    )
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return rows
+
+    sliced = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
+    sliced = sliced.withColumns({"_position": position, SLICE: F.expr("IF(_cuts IS NULL, NULL, 0)")})
+    # A binary search for the number of cuts at or before the row, one bit per step.
+    for bit in reversed(range(max(map(len, found["_cuts"])).bit_length())):
+        probe = f"{SLICE} + {1 << bit}"
+        sliced = sliced.withColumn(SLICE, F.expr(f"IF(try_element_at(_cuts, {probe}) <= _position, {probe}, {SLICE})"))
+    return sliced.drop("_cuts", "_position")
+
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add columns that look along each key's rows. Pass the rows through `slice_hot_keys` first.
+
+    - `previous`: the last non-null value among the earlier rows.
+    - `following`: the value of the next row. The expression must never be null.
+    - `totals`: the sum up to and including the row. The expression must never be null.
+
+    Filtering the sliced rows, or scanning them by a finer key, keeps the slices valid.
+    """
+    previous, following, totals = previous or {}, following or {}, totals or {}
+    groups = [*keys, SLICE] if SLICE in rows.columns else list(keys)
+    within = Window.partitionBy(*groups).orderBy(*order)
+    scanned = rows.withColumns(_looking_along(within, previous, following, totals, last_row=Window.currentRow))
+    if SLICE not in rows.columns:
+        return scanned
+
+    position = F.struct(*order)
+    summaries = (
+        rows.where(f"{SLICE} IS NOT NULL")
+        .groupBy(*groups)
+        .agg(
+            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()),
+            *(F.min_by(value, position).alias(name) for name, value in following.items()),
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+        )
+    )
+    carried = [{f"_carried_{name}": F.col(name) for name in kind} for kind in (previous, following, totals)]
+    across = _looking_along(Window.partitionBy(*keys).orderBy(SLICE), *carried, last_row=-1)
+    carries = materialize(summaries.select(*groups, *named(**across)), "slice-carries")
+
+    types = dict(scanned.dtypes)
+    merged = {name: F.coalesce(name, f"_carried_{name}") for name in (*previous, *following)}
+    for name in totals:
+        merged[name] = F.expr(f"CAST({name} + coalesce(_carried_{name}, 0) AS {types[name]})")
+    return scanned.join(carries, groups, "left").withColumns(merged).drop(*across)
+
+
+def _looking_along(window, previous, following, totals, last_row: int) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    summed = window.rowsBetween(Window.unboundedPreceding, last_row)
+    return {
+        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()},
+        **{name: F.lead(value).over(window) for name, value in following.items()},
+        **{name: F.sum(value).over(summed) for name, value in totals.items()},
+    }
+
+
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1. The rows are read more than once, so they should be stored."""
+    return scan(slice_hot_keys(rows, keys, order), keys, order, totals={name: F.lit(1)}).drop(SLICE)

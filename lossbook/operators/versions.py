@@ -1,0 +1,47 @@
+"""Picking rows out of edit histories, which hold one full row (a version) per edit."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName
+from lossbook.functions.dates import day_of
+
+VERSION_ORDER = ("modified_dt", "row_version_id")
+
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int = 1, rank: str | None = None
+) -> DataFrame:
+    """The first `n` rows of each key, numbered from 1 in the column `rank` if one is named.
+
+    Spark trims each map task's rows to `n` per key before the shuffle (for `n` up to 1,000), so a hot
+    key or a pile of copies never reaches one task whole.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    top = rows.withColumn("_place", place).where(f"_place <= {n}")
+    return top.withColumnRenamed("_place", rank) if rank else top.drop("_place")
+
+
+def first_version(history: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    return top_per_key(history, keys, order)
+
+
+def last_version(history: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    return top_per_key(history, keys, [F.desc(name) for name in order])
+
+
+def end_of_day_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each entity's last version of every day on which it was edited, with that day as `valid_from`."""
+    return last_version(history.withColumn("valid_from", day_of("modified_dt")), [*keys, "valid_from"])
+
+
+def with_valid_to(days: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
+    """Add the exclusive `valid_to`: the entity's next `valid_from`, or the day after `as_of`.
+
+    The input has one row per entity and day, so the calendar bounds each window.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return days.withColumn("valid_to", F.coalesce(following, F.lit(as_of + timedelta(days=1))))

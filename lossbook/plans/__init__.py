@@ -1,0 +1 @@
+"""The jobs, one package per question. Each package's `jobs` module holds its entry points."""

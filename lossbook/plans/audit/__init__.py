@@ -1,0 +1 @@
+"""Which tickets and bookings look wrong, and under which rule?"""

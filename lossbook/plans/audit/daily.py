@@ -1,0 +1,79 @@
+"""The audit on its schedule: one run per working day, for the days since the previous working day."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Period, Thresholds
+from lossbook.functions.columns import named
+from lossbook.functions.dates import latest_working_day, next_working_day
+from lossbook.functions.money import total
+from lossbook.operators.intervals import calendar
+from lossbook.plans.audit import extract
+from lossbook.plans.audit.rulebook import Rulebook
+from lossbook.sources.schemas import DAY, TEXT, TOTAL, schema_of
+from lossbook.sources.sinks import read_table, replace_partitions
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Warehouse
+
+_ONE_DAY = timedelta(days=1)
+_RUN_LOG = schema_of(run_date=DAY)
+_REPORTED = schema_of(resolve_date=DAY, db_type=TEXT, losses=TOTAL, check_code=TEXT)
+
+
+class DailyAudit:
+    """An audit table kept by resolve date, with a log of the runs that have filled it."""
+
+    def __init__(self, tables: Warehouse, folder: Folder, first_day: date, rulebook: Rulebook = Rulebook()) -> None:
+        self._tables = tables
+        self._first_day = first_day
+        self._rulebook = rulebook
+        self.tickets = folder / "tickets"
+        self.run_log = folder / "runs"
+
+    def last_run(self) -> date | None:
+        return read_table(self.run_log, _RUN_LOG, missing_ok=True).agg(F.max("run_date")).first()[0]
+
+    def catch_up(self, today: date, redo_from: date | None = None) -> Period | None:
+        """Make all runs that are due by `today` in one pass, and return the resolve dates they covered.
+
+        Work resumes after the last logged run, or at the run of `redo_from` if that is earlier. Runs
+        are logged only after their tickets are stored, so an interrupted run is simply due again.
+        """
+        start = self.last_run() or self._first_day
+        if redo_from is not None:
+            start = max(min(start, latest_working_day(redo_from - _ONE_DAY)), self._first_day)
+        end = latest_working_day(today) - _ONE_DAY
+        if start > end:
+            return None
+
+        days = Period(start, end)
+        audited = extract.presented(extract.verdicts(self._tables, days, self._rulebook), self._tables)
+        order = [F.desc("losses"), "ticket_id"]
+        replace_partitions(audited, self.tickets, "resolve_date", order, lambda day: date.fromisoformat(day) in days)
+        runs = calendar(self._tables.spark, days).select(next_working_day("state_date").alias("run_date"))
+        runs.distinct().write.mode("append").parquet(self.run_log.path)
+        return days
+
+    def report(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
+        """What each run found in each perimeter, from the stored table."""
+        stored = read_table(self.tickets, _REPORTED, missing_ok=True)
+        runs = stored.groupBy(next_working_day("resolve_date").alias("run_date"), "db_type").agg(
+            *named(
+                tickets="count(*)",
+                alerts="count(check_code)",
+                to_review=F.count_if(thresholds.beyond() | F.expr("check_code IS NOT NULL")),
+                losses=total("losses"),
+            )
+        )
+        return runs.selectExpr(
+            "run_date",
+            "db_type",
+            "date_sub(run_date, IF(weekday(run_date) = 0, 3, 1)) AS period_start",
+            "date_sub(run_date, 1) AS period_end",
+            "tickets",
+            "alerts",
+            "to_review",
+            "losses",
+        )

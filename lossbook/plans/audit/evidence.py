@@ -1,0 +1,100 @@
+"""What else is on file about a ticket: reports on the same booking, mail and disputes."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import EXTERNAL_SOURCES
+from lossbook.functions.columns import columns, named
+from lossbook.functions.text import contains_any
+from lossbook.operators.joins import union_all
+from lossbook.operators.versions import last_version, top_per_key
+from lossbook.sources.warehouse import Warehouse
+
+RECENT_COMMENTS = 3
+
+# Outcomes of a mismatch report that put the fault on the supplier.
+_NOT_OURS = "('No mismatch on our side', 'No API mismatch on our side')"
+_BUG = "category = 'Bug report'"
+_MISMATCH = "category = 'Mismatch report' AND source = 'Content'"
+_VERDICT_KINDS = {
+    "bug": _BUG,
+    "supplier_bug": f"{_BUG} AND source = 'TPP'",
+    "mismatch": f"{_MISMATCH} AND NOT outcome <=> 'No mismatch'",
+    "supplier_mismatch": f"{_MISMATCH} AND outcome IN {_NOT_OURS}",
+}
+_NOTE_KINDS = {"noted_bug": f"{_BUG} AND noted", "unnoted_bug": f"{_BUG} AND NOT noted"}
+
+
+def recent_comments(comments: DataFrame, n: int = RECENT_COMMENTS) -> DataFrame:
+    """Each ticket's `n` newest different active comments, numbered by `recency`."""
+    newest_first = [F.desc("created_dt"), F.desc("comment_id")]
+    active = comments.where("is_active AND ticket_id IS NOT NULL")
+    different = top_per_key(active, ["ticket_id", "body"], newest_first)
+    return top_per_key(different, ["ticket_id"], newest_first, n, rank="recency")
+
+
+def noted_tickets(tables: Warehouse) -> DataFrame:
+    """Per commented ticket, whether a recent comment says that the loss cannot be disputed."""
+    # Pasted logs are searched in full where they are read; only their SHA-256 digest is shuffled.
+    comments = tables["ticket_comments"].withColumns(
+        columns(
+            noted=contains_any("body", tables.company.no_dispute_phrases),
+            body="IF(octet_length(body) >= 64, sha2(body, 256), body)",
+        )
+    )
+    return recent_comments(comments).groupBy("ticket_id").agg(*named(noted="bool_or(noted)"))
+
+
+def reports_by_booking(tickets: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """Per booking and kind of report, the lowest and highest id of its reports that still stand.
+
+    Two ids tell any ticket whether a report other than itself exists, so siblings are never paired.
+    With `notes` from `noted_tickets`, bug reports are also told apart by what their comments say.
+    """
+    reports = tickets.where(f"order_item_id IS NOT NULL AND status <> 'Terminated' AND ({_BUG} OR {_MISMATCH})")
+    kinds = dict(_VERDICT_KINDS)
+    if notes is not None:
+        reports = reports.join(notes, "ticket_id", "left")
+        kinds |= _NOTE_KINDS
+    ends = {f"{kind}_{end}": f"{end}(IF({test}, ticket_id, NULL))" for kind, test in kinds.items() for end in ("min", "max")}
+    return reports.groupBy("order_item_id").agg(*named(**ends))
+
+
+def _another(kind: str) -> str:
+    return f"coalesce({kind}_min <> ticket_id OR {kind}_max <> ticket_id, false)"
+
+
+def with_fault(tickets: DataFrame) -> DataFrame:
+    """Decide whose fault each ticket is. The tickets must be joined to `reports_by_booking`.
+
+    An external source stands. Otherwise the fault is the company's own, unless a report blames the supplier.
+    """
+    verdicts = {
+        f"{kind}_verdict": f"CASE WHEN {_another('supplier_' + kind)} THEN 'TPP' WHEN {_another(kind)} THEN 'OWN' END"
+        for kind in ("bug", "mismatch")
+    }
+    source = F.col("source")
+    fault = F.when(source.isin(*EXTERNAL_SOURCES), source).otherwise(
+        F.expr("CASE WHEN source IS NULL THEN 'Empty' WHEN 'TPP' IN (bug_verdict, mismatch_verdict) THEN 'TPP' ELSE 'OWN' END")
+    )
+    return tickets.withColumns(columns(**verdicts)).withColumn("fault", fault)
+
+
+def no_dispute_note() -> Column:
+    """Whether other bug reports on the booking have comments, and every one of them rules out a dispute."""
+    return F.expr(f"{_another('noted_bug')} AND NOT {_another('unnoted_bug')}")
+
+
+def is_reconciliation_mail(tables: Warehouse) -> Column:
+    """Whether a mail went to the finance team that stops payments to hotels."""
+    return contains_any("to_emails", tables.company.reconciliation_mailboxes)
+
+
+def with_mail_and_dispute(tickets: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add `has_mail`, for a reconciliation mail from anyone at any time, and `has_dispute`, for an active one."""
+    mailed = tables["ticket_mail"].where(is_reconciliation_mail(tables)).selectExpr("ticket_id", "true AS has_mail")
+    disputes = last_version(tables["dispute_history"].where("generation = 'new'"), ["dispute_id"])
+    disputed = disputes.where("is_active").selectExpr("ticket_id", "true AS has_dispute")
+    flags = union_all(mailed, disputed).groupBy("ticket_id")
+    found = flags.agg(*named(has_mail="bool_or(has_mail)", has_dispute="bool_or(has_dispute)"))
+    return tickets.join(found, "ticket_id", "left").fillna(False, ["has_mail", "has_dispute"])

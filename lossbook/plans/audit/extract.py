@@ -1,0 +1,80 @@
+"""The main audit: from resolved tickets to verdicts and the order of review."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Period, Thresholds
+from lossbook.functions import labels
+from lossbook.functions.dates import day_of
+from lossbook.operators.joins import skew_join
+from lossbook.operators.scans import with_row_number
+from lossbook.plans.audit import evidence, markers
+from lossbook.plans.audit.money import money_columns, resolved_tickets
+from lossbook.plans.audit.rulebook import Rulebook
+from lossbook.plans.context import labelled_bookings, with_owner
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Warehouse
+
+EXTRACT_COLUMNS = """resolve_date ticket_id order_id payout refund losses brand supplier_id business_unit category
+    ticket_type subtype source cause cause_comment owner team_name has_dispute partner_region perimeter route
+    external_id ticket_link check_code segment db_type""".split()
+
+
+def ticket_markers(
+    tables: Warehouse, period: Period, perimeter: str | None = None, segment: str | None = None
+) -> DataFrame:
+    """One row per audited ticket, with its booking and everything that rules may test.
+
+    A ticket is audited if it was resolved in the period, has a booking, and moved money or was amended.
+    Every other table is reduced to one row per ticket or booking before it is joined.
+    """
+    tickets = resolved_tickets(tables, period, perimeter)
+    bookings = markers.with_prices(labelled_bookings(tables), tables)
+    if segment is not None:
+        bookings = bookings.where(F.col("segment") == segment)
+    payments = markers.payment_summaries(skew_join(tickets, bookings, ["order_item_id"]), tables)
+
+    reports = evidence.reports_by_booking(tables["tickets"], evidence.noted_tickets(tables))
+    rows = skew_join(tickets, bookings.join(reports, "order_item_id", "left"), ["order_item_id"])
+    rows = evidence.with_fault(rows).withColumns(
+        {"no_dispute_note": evidence.no_dispute_note(), **labels.modification_flags(tables.company)}
+    )
+    rows = markers.with_payment_markers(markers.with_amendment(rows, tables), payments)
+    rows = evidence.with_mail_and_dispute(rows.where("counted OR sets_amounts"), tables)
+    return rows.withColumns({**money_columns(), "resolve_date": day_of("resolve_dt")})
+
+
+def verdicts(
+    tables: Warehouse, period: Period, rulebook: Rulebook, perimeter: str | None = None, segment: str | None = None
+) -> DataFrame:
+    """Audited tickets with the deciding rule's `code`, and `check_code` if that rule raises an alert."""
+    judged = rulebook.judge(ticket_markers(tables, period, perimeter, segment), tables.company)
+    return judged.withColumn("check_code", F.when(rulebook.rules.is_alert("code"), F.col("code")))
+
+
+def presented(judged: DataFrame, tables: Warehouse) -> DataFrame:
+    """Verdicts in the columns that a person works with."""
+    shown = {"business_unit": labels.audit_business_unit(), "ticket_link": labels.ticket_link(tables.company)}
+    return with_owner(judged, tables).withColumns(shown).select(*EXTRACT_COLUMNS)
+
+
+def explained(judged: DataFrame) -> DataFrame:
+    """Name every outcome. An open ticket has no final decision yet, which comes before any rule."""
+    is_open = "(status NOT IN ('Closed', 'Terminated')) <=> true"
+    return judged.selectExpr(
+        "ticket_id",
+        "segment",
+        "status",
+        "losses",
+        f"IF({is_open}, 'not closed', code) AS verdict",
+        f"check_code IS NOT NULL AND NOT {is_open} AS is_alert",
+    )
+
+
+def queued(judged: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Number each perimeter's tickets: large losses, then the most negative, then the other alerts."""
+    tier = F.coalesce(thresholds.tier(), F.expr("IF(check_code IS NULL, NULL, 3)"))
+    to_review = judged.select("db_type", tier.alias("tier"), "ticket_id", "losses", "check_code").where("tier > 0")
+    stored = materialize(to_review, "review-queue").withColumn("urgency", F.expr("IF(tier = 2, losses, -losses)"))
+    numbered = with_row_number(stored, ["db_type"], ["tier", "urgency", "ticket_id"], "queue_position")
+    return numbered.select("db_type", "queue_position", "tier", "ticket_id", "losses", "check_code")

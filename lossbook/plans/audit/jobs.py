@@ -1,0 +1,348 @@
+"""Entry points of the audit. Jobs with an `out_dir` publish their result there and return what they stored."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import COMPANY_PAID_CONTRACTS, DEFAULT_PERIOD, Period, Thresholds, Tolerances
+from lossbook.functions import labels
+from lossbook.functions.columns import named
+from lossbook.functions.dates import day_of, month_start
+from lossbook.functions.money import divide, total
+from lossbook.operators.currency import with_dollar_rate
+from lossbook.operators.joins import skew_join
+from lossbook.plans.audit import evidence, extract, markers, money, watchlists
+from lossbook.plans.audit.daily import DailyAudit
+from lossbook.plans.audit.rulebook import PROPOSED_RULEBOOK, Rulebook
+from lossbook.plans.context import labelled_bookings, with_booking, with_owner
+from lossbook.sources.sinks import replace_partitions, write_table
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Source, Warehouse
+
+
+def audit_extract(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    perimeter: str | None = None,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """The main audit: tickets resolved in the period, their USD losses, and at most one alert each.
+
+    Writes one extract per perimeter, largest losses first. A rerun replaces that period's extract for
+    the perimeters it covers. The rulebook holds the rules, the tolerances and the skip switch.
+    """
+    tables = Warehouse.open(spark, source)
+    rows = extract.presented(extract.verdicts(tables, period, rulebook, perimeter), tables)
+    folder = _period_folder(spark, out_dir, "audit_extract", period)
+    return _publish_by_perimeter(rows, folder, [F.desc("losses"), "ticket_id"], perimeter)
+
+
+def audit_explain(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """The audit for whoever maintains the rules: the outcome of every ticket, silent ones included."""
+    rows = extract.explained(extract.verdicts(Warehouse.open(spark, source), period, rulebook))
+    return write_table(rows, _period_folder(spark, out_dir, "audit_explain", period), [F.desc("losses"), "ticket_id"])
+
+
+def review_queue(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    perimeter: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """The tickets a person should check, in order: all beyond a threshold, then the rest with an alert.
+
+    Each perimeter's stored queue has empty `log` and `com` columns for the marks of whoever works it.
+    """
+    queue = extract.queued(extract.verdicts(Warehouse.open(spark, source), period, rulebook, perimeter), thresholds)
+    sheet = queue.selectExpr("*", "'' AS log", "'' AS com")
+    folder = _period_folder(spark, out_dir, "review_queue", period)
+    return _publish_by_perimeter(sheet, folder, ["queue_position"], perimeter).drop("log", "com")
+
+
+def audit_due_runs(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    today: date,
+    redo_from: date | None = None,
+    first_day: date = DEFAULT_PERIOD.start,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """The job to schedule each morning: makes the runs due by `today`, then reports every run so far."""
+    folder = Folder.for_output(spark, out_dir) / "daily_audit"
+    audit = DailyAudit(Warehouse.open(spark, source), folder, first_day, rulebook)
+    audit.catch_up(today, redo_from)
+    return audit.report()
+
+
+def audit_daily_runs(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    stops: Sequence[date] = (date(2025, 12, 31), date(2027, 1, 1)),
+    first_day: date = DEFAULT_PERIOD.start,
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """Backfill the daily audit in sittings that end on the given days, then report every run.
+
+    Each sitting starts from what is stored alone, and first repeats the run that the one before ended on.
+    """
+    tables, folder = Warehouse.open(spark, source), Folder.for_output(spark, out_dir) / "daily_audit"
+    for today in sorted(stops):
+        sitting = DailyAudit(tables, folder, first_day, rulebook)
+        sitting.catch_up(today, redo_from=sitting.last_run())
+    return DailyAudit(tables, folder, first_day, rulebook).report()
+
+
+def cancelled_extract(
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Compensated bookings that were then cancelled for free, so the compensation can be taken back.
+
+    There is one extract, largest losses first; each run, usually over a wider period, replaces it.
+    """
+    rows = watchlists.compensated_then_cancelled(Warehouse.open(spark, source), period).select(
+        *"""ticket_id order_id losses supplier_id cancellation_reason cancelled_at first_payout_at owner team_name
+        db_type perimeter route external_id ticket_link""".split()
+    )
+    return write_table(rows, Folder.for_output(spark, out_dir) / "cancelled_extract", [F.desc("losses"), "ticket_id"])
+
+
+def unlinked_bookings(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    contracts: Sequence[int] = COMPANY_PAID_CONTRACTS,
+) -> DataFrame:
+    """Fraud watch: the company pays only for replacement stays, and these bookings replace nothing."""
+    tables = Warehouse.open(spark, source)
+    orders = tables.company.site(tables.company.foreign_perimeter) + "orders/"
+    shown = """item_id order_link created_date arrival_date departure_date amount_sell_usd status hotel_id hotel_name
+        supplier_id partner_order_ref contract_name""".split()
+    rows = (
+        watchlists.company_paid_without_original(tables, period, contracts)
+        .withColumns({"order_link": F.concat(F.lit(orders), "order_id"), "created_date": day_of("created_at")})
+        .select(*shown, "created_at")
+    )
+    folder = _period_folder(spark, out_dir, "unlinked_bookings", period)
+    return write_table(rows, folder, ["created_at", "item_id"]).drop("created_at")
+
+
+def ticket_money(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """USD payout, refund and loss of each ticket resolved in the period that moved money or was amended."""
+    tables = Warehouse.open(spark, source)
+    tickets = money.with_money(money.resolved_tickets(tables, period), tables)
+    return tickets.select("ticket_id", "resolve_date", "payout", "refund", "losses")
+
+
+def booking_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """How each booking was bought and sold, which decides the rules that apply to its tickets."""
+    bookings = labelled_bookings(Warehouse.open(spark, source)).withColumn("brand_label", labels.brand_label())
+    return bookings.selectExpr(
+        "order_item_id AS item_id", "segment", "hotel_side", "route", "brand", "channel", "brand_label"
+    )
+
+
+def ticket_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """The unit that bears each ticket's loss, the party to claim it from, and the modification checks."""
+    tables = Warehouse.open(spark, source)
+    return with_booking(tables["tickets"], tables).select(
+        "ticket_id",
+        *named(
+            business_unit=labels.audit_business_unit(),
+            **labels.modification_flags(tables.company),
+            responsible_party=labels.responsible_party(),
+        ),
+    )
+
+
+def ticket_owner_team(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ticket's owner and the team they were in when it was created, not the one they are in now."""
+    tables = Warehouse.open(spark, source)
+    return with_owner(tables["tickets"], tables).select("ticket_id", "owner", "team_name", "started_at")
+
+
+def ticket_fault(spark: SparkSession, source: Source) -> DataFrame:
+    """Whose fault each ticket is, once bug and mismatch reports on the same booking are heard."""
+    tickets = Warehouse.open(spark, source)["tickets"]
+    reported = skew_join(tickets, evidence.reports_by_booking(tickets), ["order_item_id"], "left")
+    return evidence.with_fault(reported).select("ticket_id", "bug_verdict", "mismatch_verdict", "fault")
+
+
+def recent_distinct_comments(spark: SparkSession, source: Source) -> DataFrame:
+    """The last three different things said on each ticket; a repeated text counts once, at its newest."""
+    comments = evidence.recent_comments(Warehouse.open(spark, source)["ticket_comments"])
+    return comments.select("ticket_id", "recency", "comment_id", "created_dt", "body")
+
+
+def ticket_evidence(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each ticket has a reconciliation mail, an active dispute, or a note that rules a dispute out."""
+    tables = Warehouse.open(spark, source)
+    reports = evidence.reports_by_booking(tables["tickets"], evidence.noted_tickets(tables))
+    reported = skew_join(tables["tickets"], reports, ["order_item_id"], "left")
+    noted = reported.select("ticket_id", evidence.no_dispute_note().alias("no_dispute_note"))
+    return evidence.with_mail_and_dispute(noted, tables).select("ticket_id", "has_mail", "has_dispute", "no_dispute_note")
+
+
+def transit_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """The payout on a ticket that only hands a supplier's refund on, and so needs no dispute."""
+    tables = Warehouse.open(spark, source)
+    return (
+        markers.payment_summaries(_priced_tickets(tables), tables)
+        .where("transit_candidates > 0")
+        .selectExpr("ticket_id", "transit_id AS payment_id", "transit_sum AS paid_sum", "transit_candidates AS candidates")
+    )
+
+
+def ticket_amounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ticket's latest amendment beside its booking's prices, in the base currency that rules compare."""
+    tables = Warehouse.open(spark, source)
+    return markers.with_amendment(_priced_tickets(tables), tables).selectExpr(
+        *"ticket_id has_amend amend_buy amend_penalty amend_synced".split(),
+        *_unrounded("sell_base", "buy_base", "amend_buy_base", "effective_buy_base"),
+    )
+
+
+def payment_markers(spark: SparkSession, source: Source) -> DataFrame:
+    """The flags and sums that the rules see of each ticket's active payments."""
+    tables = Warehouse.open(spark, source)
+    priced = _priced_tickets(tables)
+    return markers.with_payment_markers(priced, markers.payment_summaries(priced, tables)).selectExpr(
+        *"""ticket_id n_payments topup has_refund credit_received paid_client paid_non_client all_business all_disputed
+        paid_raw received_raw""".split(),
+        *_unrounded("paid_base", "received_base", "topup_base", "credit_refund_base"),
+    )
+
+
+def refund_markers(spark: SparkSession, source: Source, *, tolerances: Tolerances = Tolerances()) -> DataFrame:
+    """Whether each ticket's refunds are partial or full, and whether its amendment agrees with them."""
+    tables = Warehouse.open(spark, source)
+    priced = _priced_tickets(tables)
+    rows = markers.with_payment_markers(markers.with_amendment(priced, tables), markers.payment_summaries(priced, tables))
+    in_range = markers.refund_in_range(tolerances).alias("in_range")
+    return rows.select("ticket_id", "partial_refund", "full_refund", "needs_mail", "cancel_residue", in_range)
+
+
+def supplier_rule_verdicts(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, rulebook: Rulebook = Rulebook()
+) -> DataFrame:
+    """The deciding rule for each audited ticket whose booking came from a third-party supplier."""
+    return _segment_verdicts(Warehouse.open(spark, source), period, rulebook, "TPP")
+
+
+def direct_rule_verdicts(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, rulebook: Rulebook = Rulebook()
+) -> DataFrame:
+    """The deciding rule for each audited ticket whose booking came straight from a hotel."""
+    return _segment_verdicts(Warehouse.open(spark, source), period, rulebook, "DIRECT")
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    rulebook: Rulebook = Rulebook(),
+    proposed: Rulebook = PROPOSED_RULEBOOK,
+) -> DataFrame:
+    """Try a rule edit before it goes live: how many tickets, and how much loss, move between verdicts."""
+    tables = Warehouse.open(spark, source)
+    judged = rulebook.judge(extract.ticket_markers(tables, period), tables.company, "old_code")
+    moves = proposed.judge(judged, tables.company, "new_code").groupBy("old_code", "new_code")
+    return moves.agg(*named(tickets="count(*)", losses=total("losses")))
+
+
+def team_loss_rollup(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Losses and review load per month, team and owner, with subtotals at every level."""
+    tables = Warehouse.open(spark, source)
+    tickets = with_owner(money.with_money(money.resolved_tickets(tables, period), tables), tables)
+    tickets = tickets.fillna("unknown", ["team_name", "owner"]).withColumn("report_month", month_start("resolve_date"))
+    groups = ["report_month", "team_name", "owner"]
+    sums = {name: total(name) for name in ("payout", "refund", "losses")}
+    # A rollup copies its input once per level, so it gets the owners' totals rather than the tickets.
+    owners = tickets.groupBy(*groups).agg(
+        *named(tickets="count(*)", beyond_threshold=F.count_if(thresholds.beyond()), **sums)
+    )
+    levels = owners.rollup(*groups).agg(
+        *named(
+            grain="decode(grouping_id(), 0, 'owner', 1, 'team', 3, 'month', 'total')",
+            tickets="sum(tickets)",
+            beyond_threshold="sum(beyond_threshold)",
+            **sums,
+        )
+    )
+    return levels.select("grain", *groups, "tickets", "beyond_threshold", *sums)
+
+
+def payments_in_usd(spark: SparkSession, source: Source) -> DataFrame:
+    """Each payment in USD as the audit converts it and as the ledger does, and the gap between the two."""
+    return money.both_conversions(Warehouse.open(spark, source)).select(
+        *"payment_id ticket_id rate_date currency amount usd_by_pair usd_via_base gap rate_missing".split()
+    )
+
+
+def missing_rate_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Where a gap in the exchange rates makes the audit count payments as 0, and about how much it hides."""
+    return money.missing_rates(Warehouse.open(spark, source))
+
+
+def approx_loss_quantiles(spark: SparkSession, source: Source, *, accuracy: int = 10_000) -> DataFrame:
+    """Monthly loss quantiles per perimeter, to see whether the review thresholds still fit.
+
+    Each is a real loss whose rank is off by at most 1 / `accuracy` of the month's tickets.
+    """
+    tables = Warehouse.open(spark, source)
+    tickets = with_dollar_rate(money.hotel_tickets(tables).where("losses_sum IS NOT NULL"), tables, "resolve_dt", "inner")
+    losses = tickets.select(
+        "db_type", *named(report_month=month_start("resolve_dt"), loss=divide("losses_sum", "dollar_rate"))
+    )
+    months = losses.groupBy("db_type", "report_month").agg(
+        *named(tickets="count(*)", q=f"percentile_approx(loss, array(0.05, 0.5, 0.9, 0.99), {accuracy})")
+    )
+    return months.selectExpr(
+        "db_type", "report_month", "tickets", "q[0] AS p05", "q[1] AS p50", "q[2] AS p90", "q[3] AS p99"
+    )
+
+
+def _period_folder(spark: SparkSession, out_dir: str | None, job: str, period: Period) -> Folder:
+    return Folder.for_output(spark, out_dir) / job / f"period={period.label}"
+
+
+def _publish_by_perimeter(rows: DataFrame, folder: Folder, order: list, perimeter: str | None) -> DataFrame:
+    stored = replace_partitions(rows, folder, "db_type", order, covers=lambda name: perimeter in (None, name))
+    return stored if perimeter is None else stored.where(F.col("db_type") == perimeter)
+
+
+def _priced_tickets(tables: Warehouse) -> DataFrame:
+    return markers.with_prices(with_booking(tables["tickets"], tables), tables)
+
+
+def _segment_verdicts(tables: Warehouse, period: Period, rulebook: Rulebook, segment: str) -> DataFrame:
+    judged = extract.verdicts(tables, period, rulebook, segment=segment)
+    return judged.selectExpr("ticket_id", "code", "check_code IS NULL AS silent")
+
+
+def _unrounded(*names: str) -> list[str]:
+    return [f"CAST({name} AS decimal(38,10)) AS {name}" for name in names]

@@ -1,0 +1,159 @@
+"""The flags and sums that the audit rules test, one row per ticket.
+
+Rules compare amounts in the base currency at the rate of the day the order was made, unrounded.
+"""
+
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Tolerances
+from lossbook.functions.columns import columns, named
+from lossbook.functions.money import EXACT, factor, product_at_most
+from lossbook.operators.currency import with_pair_rate
+from lossbook.operators.joins import skew_join
+from lossbook.plans.audit.money import current_payments, latest_amendments, with_usd_terms
+from lossbook.sources.warehouse import Warehouse
+
+_TOPUP = "paid AND is_additional AND by_credit"
+_REFUND = "received AND is_refund"
+
+# True if some active payment of the ticket passes the test.
+_FLAGS = {
+    "topup": _TOPUP,
+    "has_refund": _REFUND,
+    "credit_received": "received AND by_credit AND amount IS NOT NULL",
+    "paid_client": "paid AND to_client",
+    "paid_non_client": "paid AND NOT to_client",
+    "partial_refund": f"{_REFUND} AND decode(segment, 'TPP', base < sell_base, 'DIRECT', amount < original_amount_sell)",
+    "full_refund": f"{_REFUND} AND segment = 'TPP' AND amount = original_amount_sell",
+    "needs_mail": f"{_REFUND} AND segment = 'DIRECT' AND amount IN (original_amount_sell, amount_sell)",
+}
+# How many active payments pass the test.
+_COUNTS = {
+    "n_payments": "true",
+    "n_paid": "paid",
+    "n_received": "received",
+    "n_business": "paid AND is_business_decision",
+    "n_disputed": "paid AND is_dispute",
+}
+# What the active payments that pass the test add up to. The others add 0, so a sum is unknown (null)
+# only if every payment passes and none has a value.
+_SUMS = {
+    "paid_raw": ("paid", "amount"),
+    "received_raw": ("received", "amount"),
+    "paid_base": ("paid", "base"),
+    "received_base": ("received", "base"),
+    "topup_base": (_TOPUP, "base"),
+    "credit_refund_base": (f"{_REFUND} AND by_credit", "base"),
+}
+
+
+def _with_order_rate(rows: DataFrame, tables: Warehouse, currency: str, name: str) -> DataFrame:
+    return with_pair_rate(rows, tables, currency, "created_at", tables.company.base_currency, name)
+
+
+def with_prices(booked: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add the booking's original prices in the base currency, `sell_base` and `buy_base`."""
+    booked = _with_order_rate(booked, tables, "sell_currency", "sell_rate")
+    return _with_order_rate(booked, tables, "buy_currency", "buy_rate").withColumns(
+        columns(
+            sell_base=f"CAST(original_amount_sell * sell_rate AS {EXACT})",
+            buy_base=f"CAST(original_amount_buy * buy_rate AS {EXACT})",
+        )
+    )
+
+
+def with_amendment(priced: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add the ticket's latest amendment and what the supplier is owed after it.
+
+    With a third-party supplier, a penalty stands in for a new buy price.
+    """
+    owed = "coalesce(amend_buy, IF(segment = 'TPP', amend_penalty, NULL))"
+    return priced.join(latest_amendments(tables), "ticket_id", "left").withColumns(
+        columns(
+            has_amend="sets_amounts IS NOT NULL",
+            amend_buy_base=f"CAST(amend_buy * buy_rate AS {EXACT})",
+            effective_buy_base=f"CAST({owed} * buy_rate AS {EXACT})",
+        )
+    )
+
+
+def payment_summaries(priced: DataFrame, tables: Warehouse) -> DataFrame:
+    """Reduce the current payments of the given tickets to one row per ticket that has any.
+
+    A transit payment passes a refund on to the client: it has the amount of a received payment and is
+    at most the sell price. Summing per amount first, then per ticket, finds it without pairing payments.
+    """
+    prices = priced.select("ticket_id", "created_at", "segment", "original_amount_sell", "amount_sell", "sell_base")
+    payments = skew_join(current_payments(tables).where("eligible"), prices, ["ticket_id"])
+    payments = _with_order_rate(with_usd_terms(payments, tables), tables, "currency", "base_rate")
+    payments = payments.withColumn("base", F.expr("amount * base_rate"))
+
+    per_amount = payments.groupBy("ticket_id", "amount").agg(
+        *named(
+            **{name: f"bool_or(is_active AND {test})" for name, test in _FLAGS.items()},
+            **{name: f"count_if(is_active AND {test})" for name, test in _COUNTS.items()},
+            **{name: f"sum(IF(is_active, IF({test}, {term}, 0), NULL))" for name, (test, term) in _SUMS.items()},
+            counted="bool_or(counted)",
+            payout="sum(payout)",
+            refund="sum(refund)",
+            within_price="bool_or(amount <= amount_sell)",
+            first_paid="min(IF(is_active AND paid, payment_id, NULL))",
+            first_disputed="min(IF(is_active AND paid AND is_dispute, payment_id, NULL))",
+        )
+    )
+    transit = "n_received > 0 AND within_price"
+    return per_amount.groupBy("ticket_id").agg(
+        *named(
+            **{name: f"bool_or({name})" for name in (*_FLAGS, "counted")},
+            **{name: f"sum({name})" for name in (*_COUNTS, *_SUMS, "payout", "refund")},
+            transit_candidates=f"sum(IF({transit}, n_paid, 0))",
+            transit_id=f"min(IF({transit}, first_paid, NULL))",
+            transit_sum=f"min_by(amount, IF({transit}, first_paid, NULL))",
+            first_disputed_transit=f"min(IF({transit}, first_disputed, NULL))",
+        )
+    )
+
+
+def with_payment_markers(priced: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join `payment_summaries` to their tickets. Without payments, flags are false and sums are 0."""
+    joined = priced.join(summaries, "ticket_id", "left").withColumns(
+        columns(
+            **{name: f"{name} <=> true" for name in _FLAGS},
+            **{name: f"coalesce({name}, 0)" for name in _COUNTS},
+            **{
+                name: f"CAST(IF(n_payments > 0, {name}, 0) AS {EXACT if term == 'base' else 'decimal(30,2)'})"
+                for name, (_, term) in _SUMS.items()
+            },
+            paid_besides_transit="n_paid - int(transit_id IS NOT NULL)",
+            disputed_besides_transit="n_disputed - IF(transit_id = first_disputed_transit, 1, 0)",
+        )
+    )
+    return joined.withColumns(
+        columns(
+            all_business="n_paid > 0 AND n_business = n_paid",
+            all_disputed="(paid_besides_transit > 0 AND disputed_besides_transit = paid_besides_transit) <=> true",
+            cancel_residue="""(booking_status = 'cancelled' AND cancelled_at < free_cancellation_before
+                AND paid_raw <> received_raw AND NOT (n_payments = 1 AND paid_client)) <=> true""",
+        )
+    )
+
+
+def refund_in_range(tolerances: Tolerances) -> Column:
+    """Whether the credit refund matches the amendment's price cut, with or without the company's margin.
+
+    Null if neither test holds and one of them lacks an input. A price rise never matches.
+    """
+    refund, buy, sell = F.col("credit_refund_base"), F.col("buy_base"), F.col("sell_base")
+    price_cut = F.expr(f"CAST(buy_base - effective_buy_base AS {EXACT})")
+
+    def bounds(tolerance: Decimal) -> tuple[Column, Column]:
+        return price_cut * factor(1 - tolerance), price_cut * factor(1 + tolerance)
+
+    # refund * buy / sell is compared by cross-multiplying, so that a value exactly on a bound is inside.
+    low, high = bounds(tolerances.with_margin)
+    numerator, divisor = F.when(sell < 0, -buy).otherwise(buy), F.when(sell != 0, F.abs(sell))
+    at_cost = product_at_most(low, divisor, refund, numerator) & product_at_most(refund, numerator, high, divisor)
+    return refund.between(*bounds(tolerances.without_margin)) | at_cost

@@ -1,0 +1,143 @@
+"""What was paid out and received on each ticket, in USD."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.config import Period
+from lossbook.functions.columns import columns, named
+from lossbook.functions.dates import day_of
+from lossbook.functions.money import divide, rounded
+from lossbook.functions.payments import is_eligible, payment_side
+from lossbook.operators.currency import USD, pair_rates, with_dollar_rate, with_pair_rate
+from lossbook.operators.joins import union_all
+from lossbook.operators.versions import last_version
+from lossbook.sources.warehouse import Warehouse
+
+
+def hotel_tickets(tables: Warehouse) -> DataFrame:
+    return tables["tickets"].where("product = 'Hotel' AND category IN ('Incident', 'Complaint')")
+
+
+def resolved_tickets(tables: Warehouse, period: Period, perimeter: str | None = None) -> DataFrame:
+    """Hotel incidents and complaints resolved in the period, whatever their status is now."""
+    tickets = hotel_tickets(tables).where(period.holds("resolve_dt"))
+    return tickets if perimeter is None else tickets.where(F.col("db_type") == perimeter)
+
+
+def described_payments(versions: DataFrame) -> DataFrame:
+    """Payment versions with their texts reduced to flags, which is all that later shuffles have to carry."""
+    return versions.withColumns(
+        columns(
+            **payment_side(),
+            eligible=is_eligible(),
+            by_credit="contains(lower(payment_method), 'credit line') <=> true",
+            is_refund="payment_type <=> 'Refund'",
+            is_additional="payment_type <=> 'Additional payment'",
+            to_client="payment_party_type = 'Client'",
+        )
+    )
+
+
+def current_payments(tables: Warehouse) -> DataFrame:
+    """The last version of every payment. Filters come afterwards, so an old version never stands in."""
+    return last_version(described_payments(tables["payment_history"]), ["payment_id"])
+
+
+def with_usd_terms(payments: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add whether a payment is `counted`, and what it adds to its ticket's `payout` and `refund`.
+
+    Each payment is converted on the day of its version and rounded before adding; without a rate it
+    adds 0. Inactive payments count too.
+    """
+    priced = with_pair_rate(payments, tables, "currency", "modified_dt", USD, "usd_rate")
+    priced = priced.withColumns(
+        columns(counted="(eligible AND amount > 0) <=> true", usd=rounded(F.expr("coalesce(amount * usd_rate, 0)")))
+    )
+    return priced.withColumns(columns(payout="IF(counted AND paid, usd, 0)", refund="IF(counted AND received, usd, 0)"))
+
+
+def money_columns() -> dict[str, Column]:
+    """A ticket's summed `payout` and `refund` in their reported type, and its `losses`."""
+    return {
+        "payout": rounded(F.expr("coalesce(payout, 0)")),
+        "refund": rounded(F.expr("coalesce(refund, 0)")),
+        "losses": rounded(F.expr("coalesce(payout - refund, 0)")),
+    }
+
+
+def latest_amendments(tables: Warehouse) -> DataFrame:
+    """Per ticket: its latest live amendment, and whether any live one `sets_amounts`."""
+    live = tables["amendments"].where("is_row_deleted IS NOT TRUE")
+    summary = live.groupBy("ticket_id").agg(
+        *named(
+            latest="max(struct(created_dt, amendment_id, amount_buy, supplier_penalty, is_synced))",
+            sets_amounts="bool_or(coalesce(amount_buy, amount_sell, supplier_penalty) IS NOT NULL)",
+        )
+    )
+    return summary.selectExpr(
+        "ticket_id",
+        "sets_amounts",
+        "latest.amount_buy AS amend_buy",
+        "latest.supplier_penalty AS amend_penalty",
+        "latest.is_synced AS amend_synced",
+    )
+
+
+def with_money(tickets: DataFrame, tables: Warehouse) -> DataFrame:
+    """The tickets that moved money or were amended, with `payout`, `refund` and `losses`.
+
+    Payments and amendments are each reduced to one row per ticket first, so neither multiplies the other.
+    """
+    sums = (
+        with_usd_terms(current_payments(tables), tables)
+        .where("counted")
+        .groupBy("ticket_id")
+        .agg(*named(payout="sum(payout)", refund="sum(refund)"))
+    )
+    return (
+        tickets.join(sums, "ticket_id", "left")
+        .join(latest_amendments(tables), "ticket_id", "left")
+        .where("payout IS NOT NULL OR sets_amounts")
+        .withColumns({**money_columns(), "resolve_date": day_of("resolve_dt")})
+    )
+
+
+def both_conversions(tables: Warehouse) -> DataFrame:
+    """Current payments converted by the day's pair rate, and through the base currency by their own rate."""
+    payments = current_payments(tables).where("paid OR received").withColumn("rate_date", day_of("modified_dt"))
+    payments = with_pair_rate(payments, tables, "currency", "rate_date", USD, "usd_rate")
+    converted = with_dollar_rate(payments, tables, "rate_date").withColumns(
+        columns(
+            usd_by_pair=rounded(F.expr("amount * usd_rate")),
+            usd_via_base=divide(F.expr("amount * own_rate"), "dollar_rate"),
+            rate_missing="usd_rate IS NULL",
+        )
+    )
+    return converted.withColumn("gap", rounded(F.expr("usd_by_pair - usd_via_base")))
+
+
+def missing_rates(tables: Warehouse) -> DataFrame:
+    """Counted payments without a usable rate, per day and currency, valued at the last rate before."""
+    unpriced = with_usd_terms(current_payments(tables), tables).where("counted AND coalesce(usd_rate, 0) = 0")
+    gaps = unpriced.groupBy(day_of("modified_dt").alias("rate_date"), "currency").agg(
+        *named(payments="count(*)", tickets="count(DISTINCT ticket_id)", amount=rounded(F.sum("amount")))
+    )
+    published = (
+        pair_rates(tables, USD)
+        .where("avg_rate > 0")
+        .selectExpr("actual_date AS rate_date", "currency_from AS currency", "struct(actual_date, avg_rate) AS rate")
+    )
+    # One row per currency and day, so the calendar bounds the window.
+    earlier = Window.partitionBy("currency").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all(gaps, published)
+        .withColumn("rate", F.last("rate", ignorenulls=True).over(earlier))
+        .where("payments IS NOT NULL")
+        .withColumns(
+            columns(
+                last_rate_date="rate.actual_date",
+                estimated_usd=rounded(F.expr("CAST(amount AS decimal(19,2)) * rate.avg_rate")),
+            )
+        )
+        .drop("rate")
+    )

@@ -1,0 +1,126 @@
+"""The audit rules. Conditions are SQL over the columns of `extract.ticket_markers`."""
+
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Company, Tolerances
+from lossbook.functions.money import factor
+from lossbook.functions.text import contains_any
+from lossbook.operators.rules import Rule, RuleList
+from lossbook.plans.audit.markers import refund_in_range
+
+_TERMINATED = "status = 'Terminated' AND n_payments > 0"
+_PRICE_UP = "amend_buy > original_amount_buy AND NOT topup"
+_PRICE_DOWN = "amend_buy < original_amount_buy AND NOT credit_received"
+_TOPUP_DIFFERS = "amend_buy_base - buy_base <> topup_base"
+_OWN_TOPUP = "topup AND fault = 'OWN'"
+_UNCLAIMED = "paid_base > received_base AND fault NOT IN ('OWN', 'Empty') AND NOT no_dispute_note AND NOT all_disputed"
+
+
+def _supplier(code: str, condition: str, meaning: str, silent: bool = False) -> Rule:
+    return Rule(code, "TPP", condition, meaning, silent)
+
+
+def _direct(code: str, condition: str, meaning: str, silent: bool = False) -> Rule:
+    return Rule(code, "DIRECT", condition, meaning, silent)
+
+
+STANDARD_RULES = RuleList(
+    [
+        _supplier("1.1", _TERMINATED, "A withdrawn ticket still has payments"),
+        _supplier("1.2", "is_mod AND NOT mod_log_ok", "A modification is not logged the standard way"),
+        _supplier("1.3", "is_mod AND NOT all_business", "A modification has payouts that are no business decision"),
+        _supplier("1.4", "is_mod", "A sound modification", silent=True),
+        _supplier("1.5", _UNCLAIMED, "Someone else is at fault, but part of the loss is not disputed"),
+        _supplier("1.6", "refund_exceeds_price", "More came back than the booking cost"),
+        _supplier("1.7", "cancel_residue", "Money is left on a booking that was cancelled for free"),
+        _supplier("1.8", "amend_penalty IS NOT NULL AND NOT credit_received", "A penalty without a credit refund"),
+        _supplier("1.9", _PRICE_UP, "The buy price went up without a top-up"),
+        _supplier("1.10", _PRICE_DOWN, "The buy price went down without a credit refund"),
+        _supplier("1.11", "skipped", "Amendments cannot be checked across perimeters", silent=True),
+        _supplier("1.12", f"{_OWN_TOPUP} AND NOT has_amend", "A top-up for our own fault has no amendment"),
+        _supplier("1.13", f"{_OWN_TOPUP} AND amend_buy IS NULL", "A top-up for our own fault has no new buy price"),
+        _supplier("1.14", f"{_OWN_TOPUP} AND {_TOPUP_DIFFERS}", "The price rise differs from the top-up"),
+        _supplier("1.15", "partial_refund AND NOT has_amend", "A partial refund has no amendment"),
+        _supplier(
+            "1.16",
+            "partial_refund AND amend_buy IS NOT NULL AND amend_penalty IS NOT NULL",
+            "A partial refund is amended with both a price and a penalty",
+        ),
+        _supplier(
+            "1.17",
+            "partial_refund AND amend_buy IS NULL AND amend_penalty IS NULL",
+            "A partial refund is amended with neither a price nor a penalty",
+        ),
+        _supplier("1.18", "partial_refund AND NOT in_range", "The amendment does not match the partial refund"),
+        _supplier("1.19", "full_refund AND NOT has_amend", "A full refund has no amendment"),
+        _supplier("1.20", "full_refund AND amend_penalty IS NULL", "A full refund is amended without a penalty"),
+        _supplier("1.21", "full_refund AND amend_penalty <> 0", "A full refund still carries a penalty"),
+        _supplier("1.22", "has_refund AND NOT has_amend", "A refund has no amendment"),
+        _supplier("1.23", "NOT amend_synced", "The amendment did not reach the booking"),
+        _supplier("1.24", "true", "Nothing to check", silent=True),
+        _direct("2.1", _TERMINATED, "A withdrawn ticket still has payments"),
+        _direct("2.2", "cancel_residue", "Money is left on a booking that was cancelled for free"),
+        _direct(
+            "2.3",
+            "needs_mail AND hotel_side = db_type AND NOT has_mail",
+            "A full refund, but finance was not told to stop paying the hotel",
+        ),
+        _direct("2.4", "paid_non_client AND NOT needs_mail AND NOT topup", "An unexplained payout to a non-client"),
+        _direct(
+            "2.5",
+            "(has_mail OR amend_penalty IS NOT NULL) AND NOT credit_received",
+            "A reconciliation mail or penalty without a credit refund",
+        ),
+        _direct("2.6", _PRICE_UP, "The buy price went up without a top-up"),
+        _direct("2.7", _PRICE_DOWN, "The buy price went down without a credit refund"),
+        _direct("2.8", "skipped", "Amendments cannot be checked across perimeters", silent=True),
+        _direct("2.9", "topup AND NOT has_amend", "A top-up has no amendment"),
+        _direct("2.10", "topup AND amend_buy IS NULL", "A top-up has no new buy price"),
+        _direct("2.11", f"topup AND {_TOPUP_DIFFERS}", "The price rise differs from the top-up"),
+        _direct("2.12", "partial_refund AND NOT in_range", "The amendment does not match the partial refund"),
+        _direct(
+            "2.13",
+            "has_refund AND NOT (needs_mail OR partial_refund OR has_amend)",
+            "A refund of an unexpected amount has no amendment",
+        ),
+        _direct("2.14", "NOT amend_synced", "The amendment did not reach the booking"),
+        _direct("2.15", "true", "Nothing to check", silent=True),
+        Rule("3.1", "SWITCH", "true", "Bookings through a chain's platform are always reviewed by hand"),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Rulebook:
+    """Everything that decides a verdict: the rules, their tolerances and the cross-perimeter switch."""
+
+    rules: RuleList = STANDARD_RULES
+    tolerances: Tolerances = Tolerances()
+    # Amendments do not reach bookings bought in the other perimeter, so their checks are skipped.
+    skip_cross: bool = True
+
+    def judge(self, markers: DataFrame, company: Company, name: str = "code") -> DataFrame:
+        """Add the code of the deciding rule, silent or not, as the column `name`."""
+        crosses = F.expr("route IN ('i2r', 'r2i')") | contains_any("supplier_type", [company.cross_supplier])
+        highest_refund = F.col("sell_base") * factor(1 + self.tolerances.refund_excess)
+        derived = {
+            "skipped": crosses & F.lit(self.skip_cross),
+            "refund_exceeds_price": F.col("received_base") > highest_refund,
+            "in_range": refund_in_range(self.tolerances),
+        }
+        return markers.withColumns(derived).withColumn(name, self.rules.first_match()).drop(*derived)
+
+
+# An edit under discussion: check cross-perimeter bookings, allow less excess, and catch the partial
+# refund on a direct booking that nobody amended, which the standard rules let through.
+PROPOSED_RULEBOOK = Rulebook(
+    rules=STANDARD_RULES.with_rule(
+        _direct("2.16", "partial_refund AND NOT has_amend", "A partial refund has no amendment"), before="2.12"
+    ),
+    tolerances=Tolerances(refund_excess=Decimal("0.02")),
+    skip_cross=False,
+)

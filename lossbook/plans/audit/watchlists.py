@@ -1,0 +1,48 @@
+"""The two weekly extracts beside the main audit: free cancellations, and company-paid bookings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Period
+from lossbook.functions import labels
+from lossbook.functions.columns import named
+from lossbook.functions.money import divide
+from lossbook.operators.currency import with_dollar_rate
+from lossbook.plans.context import with_booking, with_owner
+from lossbook.sources.warehouse import Warehouse
+
+# A link whose deleted flag was never set is live.
+HAS_LIVE_PARENT = "(parent_item_id IS NOT NULL AND parent_link_deleted IS NOT TRUE)"
+
+
+def compensated_then_cancelled(tables: Warehouse, period: Period) -> DataFrame:
+    """Tickets whose booking the customer cancelled for free after the first payout was stored."""
+    first_payouts = (
+        tables["payment_history"]
+        .where("is_active AND compensation_type = 'Money paid'")
+        .groupBy("ticket_id")
+        .agg(*named(first_payout_at="min(version_created_at)"))
+    )
+    compensated = tables["tickets"].where("category IN ('Incident', 'Complaint') AND compensation_sum > 0")
+    cancelled = (
+        with_booking(compensated, tables)
+        .where("booking_status = 'cancelled' AND cancellation_reason IN ('user', 'partner')")
+        .where(period.holds("cancelled_at"))
+        .join(first_payouts, "ticket_id")
+        .where("first_payout_at < cancelled_at AND cancelled_at < free_cancellation_before")
+    )
+    return with_dollar_rate(with_owner(cancelled, tables), tables, "first_payout_at").withColumns(
+        {"losses": divide("losses_sum", "dollar_rate", 0), "ticket_link": labels.ticket_link(tables.company)}
+    )
+
+
+def company_paid_without_original(tables: Warehouse, period: Period, contracts: Sequence[int]) -> DataFrame:
+    """Completed international bookings on a company-paid contract that replace no other booking."""
+    return tables["bookings"].where(
+        F.col("contract_id").isin(*contracts)
+        & (F.col("perimeter") == tables.company.foreign_perimeter)
+        & period.holds("created_at")
+        & F.expr(f"status = 'completed' AND NOT {HAS_LIVE_PARENT}")
+    )

@@ -1,0 +1,42 @@
+"""A ticket's surroundings, which most jobs need: its booking with all labels, and its owner's team."""
+
+from pyspark.sql import DataFrame
+
+from lossbook.functions import labels
+from lossbook.operators.joins import as_of_join, skew_join
+from lossbook.sources.warehouse import Warehouse
+
+
+def labelled_bookings(tables: Warehouse) -> DataFrame:
+    """Bookings with their labels, named so that they join to tickets on `order_item_id`.
+
+    Labels that a job does not use are pruned from its plan, along with the columns behind them.
+    """
+    company = tables.company
+    return (
+        tables["bookings"]
+        .withColumns(
+            {
+                "segment": labels.segment(company),
+                "hotel_side": labels.hotel_side(company),
+                "route": labels.route(company),
+                "brand": labels.brand(company),
+                "brand_unit": labels.brand_unit(company),
+                "channel": labels.channel(),
+                "metasearch_site": labels.metasearch_site(company),
+                "external_id": labels.cross_order_id(company),
+            }
+        )
+        .withColumnsRenamed({"item_id": "order_item_id", "status": "booking_status"})
+    )
+
+
+def with_booking(rows: DataFrame, tables: Warehouse, how: str = "inner") -> DataFrame:
+    """Add the labelled booking that each row's `order_item_id` names."""
+    return skew_join(rows, labelled_bookings(tables), ["order_item_id"], how)
+
+
+def with_owner(tickets: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add the `owner` name and `team_name` that the ticket's owner had when it was created."""
+    spells = tables["team_history"].withColumnsRenamed({"user_id": "owner_id", "system_name": "owner"})
+    return as_of_join(tickets, spells, "owner_id", "created_dt", "started_at")

@@ -1,0 +1 @@
+"""Reading the warehouse tables and hand-edited files, and writing results."""

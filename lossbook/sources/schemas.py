@@ -1,0 +1,197 @@
+"""Declared schemas of the input tables and of the datasets that jobs hand to each other."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from lossbook.errors import InputRejected
+
+ID, INT, TEXT, FLAG = LongType(), IntegerType(), StringType(), BooleanType()
+DAY, MOMENT = DateType(), TimestampNTZType()
+MONEY, TOTAL, RATE = DecimalType(18, 2), DecimalType(30, 2), DecimalType(18, 8)
+
+
+def schema_of(**fields: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
+
+
+TABLES = {
+    "tickets": schema_of(
+        ticket_id=ID,
+        db_type=TEXT,
+        order_item_id=ID,
+        owner_id=ID,
+        owner_team=TEXT,
+        product=TEXT,
+        category=TEXT,
+        status=TEXT,
+        ticket_type=TEXT,
+        subtype=TEXT,
+        source=TEXT,
+        cause=TEXT,
+        cause_comment=TEXT,
+        outcome=TEXT,
+        created_dt=MOMENT,
+        resolve_dt=MOMENT,
+        is_active=FLAG,
+        compensation_sum=MONEY,
+        losses_sum=MONEY,
+    ),
+    "bookings": schema_of(
+        item_id=ID,
+        order_id=ID,
+        perimeter=TEXT,
+        status=TEXT,
+        supplier_id=TEXT,
+        supplier_kind=TEXT,
+        supplier_type=TEXT,
+        external_id=TEXT,
+        hotel_id=ID,
+        hotel_name=TEXT,
+        country=TEXT,
+        brand_name=TEXT,
+        booking_source=TEXT,
+        level_2=TEXT,
+        level_3=TEXT,
+        contract_id=ID,
+        contract_name=TEXT,
+        partner_region=TEXT,
+        partner_order_ref=TEXT,
+        guest_name=TEXT,
+        original_amount_sell=MONEY,
+        amount_sell=MONEY,
+        sell_currency=TEXT,
+        original_amount_buy=MONEY,
+        amount_buy=MONEY,
+        buy_currency=TEXT,
+        amount_sell_usd=MONEY,
+        created_at=MOMENT,
+        arrival_date=DAY,
+        departure_date=DAY,
+        free_cancellation_before=MOMENT,
+        cancelled_at=MOMENT,
+        cancellation_reason=TEXT,
+        parent_item_id=ID,
+        parent_link_deleted=FLAG,
+    ),
+    "payment_history": schema_of(
+        row_version_id=ID,
+        payment_id=ID,
+        ticket_id=ID,
+        modified_by_id=ID,
+        modified_dt=MOMENT,
+        version_created_at=MOMENT,
+        compensation_type=TEXT,
+        payment_type=TEXT,
+        payment_method=TEXT,
+        payment_party_type=TEXT,
+        paid_sum=MONEY,
+        paid_currency=TEXT,
+        paid_currency_rate=RATE,
+        received_sum=MONEY,
+        received_currency=TEXT,
+        received_currency_rate=RATE,
+        is_dispute=FLAG,
+        is_business_decision=FLAG,
+        is_active=FLAG,
+    ),
+    "ticket_history": schema_of(
+        row_version_id=ID,
+        ticket_id=ID,
+        order_item_id=ID,
+        modified_by_id=ID,
+        modified_dt=MOMENT,
+        version_created_at=MOMENT,
+        compensation_date=DAY,
+        source=TEXT,
+        is_active=FLAG,
+        compensation_sum=MONEY,
+        compensation_rate=RATE,
+        losses_sum=MONEY,
+        losses_rate=RATE,
+        provider_refund_sum=MONEY,
+        provider_refund_rate=RATE,
+    ),
+    "dispute_history": schema_of(
+        row_version_id=ID,
+        generation=TEXT,
+        dispute_id=ID,
+        ticket_id=ID,
+        modified_by_id=ID,
+        modified_dt=MOMENT,
+        version_created_at=MOMENT,
+        status=TEXT,
+        is_active=FLAG,
+        dispute_sum=MONEY,
+        dispute_sum_currency=TEXT,
+        dispute_sum_rate=RATE,
+        refunded_by=TEXT,
+        refunded_by_name=TEXT,
+        supplier_id=TEXT,
+    ),
+    "amendments": schema_of(
+        amendment_id=ID,
+        ticket_id=ID,
+        order_item_id=ID,
+        created_by_id=ID,
+        created_dt=MOMENT,
+        amount_buy=MONEY,
+        amount_sell=MONEY,
+        supplier_penalty=MONEY,
+        is_synced=FLAG,
+        is_row_deleted=FLAG,
+    ),
+    "ticket_comments": schema_of(comment_id=ID, ticket_id=ID, body=TEXT, is_active=FLAG, created_dt=MOMENT),
+    "ticket_mail": schema_of(
+        mail_id=ID, ticket_id=ID, created_by_id=ID, created_dt=MOMENT, subject=TEXT, to_emails=TEXT
+    ),
+    "review_cohort": schema_of(ticket_id=ID, study=TEXT, state_date=DAY, db_type=TEXT, log=TEXT, com=TEXT),
+    "review_files": schema_of(folder=TEXT, file_name=TEXT, row_no=INT, cells=ArrayType(TEXT)),
+    "team_history": schema_of(user_id=ID, started_at=MOMENT, system_name=TEXT, team_name=TEXT),
+    "fx_rates": schema_of(actual_date=DAY, currency_from=TEXT, currency_to=TEXT, avg_rate=RATE),
+}
+
+# What a review did to each ticket of a period. Names and order are fixed.
+PERIOD_DATASET = schema_of(
+    ticket_id=ID,
+    state_date=DAY,
+    log=TEXT,
+    com=TEXT,
+    is_checked=INT,
+    net=TOTAL,
+    gross=TOTAL,
+    is_error=INT,
+    is_mail=INT,
+    mail_sum=TOTAL,
+    is_dispute=INT,
+    dispute_sum=TOTAL,
+)
+
+
+def require_columns(rows: DataFrame, schema: StructType, what: str) -> None:
+    """Reject rows that lack a declared column. Spark would read it as all nulls without a word."""
+    present = {name.lower() for name in rows.columns}
+    missing = [name for name in schema.names if name not in present]
+    if missing:
+        raise InputRejected(f"{what} lacks the columns {', '.join(missing)}")
+
+
+def require_exact_columns(rows: DataFrame, schema: StructType, what: str) -> None:
+    """Reject rows whose columns are not exactly the declared ones, in their order."""
+    require_columns(rows, schema, what)
+    extra = [name for name in rows.columns if name not in schema.names]
+    if extra:
+        raise InputRejected(f"{what} has the extra columns {', '.join(extra)}")
+    if rows.columns != schema.names:
+        raise InputRejected(f"{what} has its columns reordered: {', '.join(rows.columns)}")

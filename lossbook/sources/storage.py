@@ -1,0 +1,82 @@
+"""Folders on whatever file system Spark reads, and working tables that outlive an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A path on HDFS, an object store or a local disk, reached through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: object) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def _open(self):
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def exists(self) -> bool:
+        files, location = self._open()
+        return files.exists(location)
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        files, location = self._open()
+        if not files.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+    def is_complete(self) -> bool:
+        """Whether the write that produced the folder ran to its end."""
+        return (self / "_SUCCESS").exists()
+
+    def mark_complete(self) -> None:
+        files, location = (self / "_SUCCESS")._open()
+        files.create(location, True).close()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """A new folder in the cluster's shared checkpoint folder. It goes away when the application ends."""
+        folder = cls(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+        files, location = folder._open()
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+        return folder
+
+    @classmethod
+    def for_output(cls, spark: SparkSession, out_dir: "str | Folder | None") -> "Folder":
+        """The caller's output folder, or a scratch folder for a trial run that names none."""
+        return cls.scratch(spark, "output") if out_dir is None else cls(spark, out_dir)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lossbook-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a shared working table and read them from there.
+
+    Unlike a cache, the table survives lost executors. It also ends the lineage and tells the planner
+    the true size, so a small result is broadcast and a large one is not.
+    """
+    spark = rows.sparkSession
+    folder = Folder.scratch(spark, purpose) / "rows"
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,0 +1,74 @@
+"""The support desk's tables, read with their declared schemas."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lossbook.config import Company
+from lossbook.errors import InputRejected
+from lossbook.operators.joins import broadcast_if_small
+from lossbook.sources.schemas import TABLES, require_columns
+
+# Tables that grow with the calendar and the staff, not with the tickets.
+LOOKUP_TABLES = ("fx_rates", "team_history")
+
+
+class Warehouse:
+    """The input tables by name, as in `tables["tickets"]`, and the vocabulary of the company they describe.
+
+    A table is opened and checked when it is first asked for, so a job needs only the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], company: Company = Company()) -> None:
+        self.spark = spark
+        self.company = company
+        self._load = load
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            rows = self._load(name)
+            self._opened[name] = broadcast_if_small(rows) if name in LOOKUP_TABLES else rows
+        return self._opened[name]
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, company: Company = Company()) -> "Warehouse":
+        """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
+
+        def load(name: str) -> DataFrame:
+            path = f"{folder}/{name}.parquet"
+            require_columns(spark.read.parquet(path), TABLES[name], f"table {name}")
+            return spark.read.schema(TABLES[name]).parquet(path)
+
+        return cls(spark, load, company)
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str], company: Company = Company()) -> "Warehouse":
+        """Catalog tables or views. `names` maps the names used here to those that differ in the catalog."""
+        return cls(spark, lambda name: _conformed(spark.table(names.get(name, name)), name), company)
+
+    @classmethod
+    def from_frames(
+        cls, spark: SparkSession, frames: Mapping[str, DataFrame], company: Company = Company()
+    ) -> "Warehouse":
+        """Tables that the caller has already read, from any source."""
+
+        def load(name: str) -> DataFrame:
+            if name not in frames:
+                raise InputRejected(f"table {name} was not given")
+            return _conformed(frames[name], name)
+
+        return cls(spark, load, company)
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: "Source") -> "Warehouse":
+        """What a job was given as its source: a warehouse, or the folder that holds one."""
+        return source if isinstance(source, Warehouse) else cls.from_folder(spark, source)
+
+
+Source = str | Warehouse
+
+
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    require_columns(rows, TABLES[name], f"table {name}")
+    return rows.to(TABLES[name])

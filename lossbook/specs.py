@@ -1,0 +1,38 @@
+"""Plain SQL statements of what the jobs return, written for DuckDB.
+
+Each `plans/*/sql/<name>.sql` states one result in the most direct way, without regard for speed. A file
+that builds on other results lists them in a `-- uses:` line. The tests hold the jobs against these.
+"""
+
+from pathlib import Path
+
+_USES = "-- uses:"
+
+
+def spec_files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("plans/*/sql/*.sql")}
+
+
+def spec_sql(name: str) -> str:
+    """One runnable statement for a result, over views named after the input tables."""
+    return with_parts(spec_files()[name].read_text(encoding="utf-8"))
+
+
+def with_parts(statement: str) -> str:
+    """The statement with every result it uses, directly or not, prepended as a common table expression."""
+    files = spec_files()
+    parts: dict[str, str] = {}
+
+    def add_parts_of(text: str) -> None:
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for name in line.removeprefix(_USES).replace(",", " ").split():
+                    if name not in parts:
+                        part = files[name].read_text(encoding="utf-8")
+                        add_parts_of(part)
+                        parts[name] = part
+
+    add_parts_of(statement)
+    if not parts:
+        return statement
+    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items()) + f"\nFROM (\n{statement})"
