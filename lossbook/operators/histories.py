@@ -1,0 +1,84 @@
+"""Comparing each version of an entity with the ones before it, however long its history is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns, named
+from lossbook.operators.joins import skew_join
+from lossbook.operators.scans import SLICE, scan, slice_hot_keys
+from lossbook.operators.versions import VERSION_ORDER
+
+
+def _versions(history: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+    """Each version once and ready to scan. Copies are merged map-side before any shuffle."""
+    sliced = slice_hot_keys(history, [key], VERSION_ORDER)
+    return (sliced if among is None else skew_join(sliced, among, [key], "left_semi")).distinct()
+
+
+def with_steps(history: DataFrame, key: str, value: str) -> DataFrame:
+    """Add `step`, the value minus the previous version's or minus 0, and whether the version `is_first`."""
+    scanned = scan(_versions(history, key), [key], VERSION_ORDER, previous=columns(_before=value))
+    steps = columns(step=f"{value} - coalesce(_before, 0)", is_first="_before IS NULL")
+    return scanned.withColumns(steps).drop("_before", SLICE)
+
+
+def rising_edges(history: DataFrame, key: str, flag: str, where: Column | None = None) -> DataFrame:
+    """The versions that turn a flag on: it is true, and was false, null or absent just before.
+
+    `where` picks the edges of interest. Entities without such a version are left out before the scan.
+    """
+    wanted = F.col(flag) if where is None else F.col(flag) & where
+    candidates = None if where is None else history.where(wanted).select(key).distinct()
+    versions = _versions(history, key, candidates)
+    scanned = scan(versions, [key], VERSION_ORDER, previous=columns(_was_on=f"{flag} <=> true"))
+    return scanned.where(wanted).where("_was_on IS NOT TRUE").drop("_was_on", SLICE)
+
+
+def state_series(history: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
+    """One row per unbroken series of versions in the same state; nulls are equal.
+
+    Gives `state_no`, the times `valid_from` and `valid_to` (null for the last series), the number of
+    `versions`, the state, and whether an earlier series had that state too (`seen_before`).
+    """
+    versions = _versions(history.select(key, *VERSION_ORDER, *state), key).withColumn("_state", F.struct(*state))
+    versions = scan(versions, [key, "_state"], VERSION_ORDER, totals={"_repeat_no": F.lit(1)})
+    versions = scan(
+        versions, [key], VERSION_ORDER, previous=columns(_before="_state"), following=columns(_next_at="modified_dt")
+    )
+    numbered = scan(versions, [key], VERSION_ORDER, totals=columns(state_no="int(NOT _state <=> _before)"))
+    return numbered.groupBy(key, "state_no", *state).agg(
+        *named(
+            valid_from="min(modified_dt)",
+            valid_to="IF(count(_next_at) = count(*), max(_next_at), NULL)",
+            versions="count(*)",
+            seen_before="min(_repeat_no) > 1",
+        )
+    )
+
+
+def versions_in_runs(history: DataFrame, key: str, author: int, value: str) -> DataFrame:
+    """One author's versions, each with the `run_no` of its unbroken series of their versions.
+
+    `baseline` and `baseline_at` are the value and time of the last version by another known author
+    that is timed strictly before the run began.
+    """
+    mine = f"modified_by_id <=> {author}"
+    opens_instant = "NOT _before.modified_dt <=> modified_dt"
+    opens_run = f"{mine} AND NOT _before.{mine}"
+
+    rows = _versions(history.select(key, *VERSION_ORDER, "modified_by_id", value), key)
+    earlier = columns(
+        _before="struct(modified_dt, modified_by_id)",
+        _other=f"IF(modified_by_id <> {author}, struct(modified_dt, {value}), NULL)",
+    )
+    rows = scan(rows, [key], VERSION_ORDER, previous=earlier)
+    # Hold the other author's version as it stood when the instant began, then when the run began.
+    for opens, totals in ((opens_instant, None), (opens_run, columns(run_no=f"int({opens_run})"))):
+        held = columns(_held=f"IF({opens}, struct(_other), NULL)")
+        rows = scan(rows, [key], VERSION_ORDER, previous=held, totals=totals)
+        rows = rows.withColumn("_other", F.expr(f"IF({opens}, _other, _held._other)")).drop("_held")
+    return rows.where(mine).selectExpr(
+        key, *VERSION_ORDER, value, "run_no", f"_other.{value} AS baseline", "_other.modified_dt AS baseline_at"
+    )

@@ -1,0 +1 @@
+"""How much money did the edits of the person who reviews tickets move?"""

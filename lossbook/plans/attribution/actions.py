@@ -1,0 +1,162 @@
+"""What one person did to the listed tickets within their review windows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.functions.money import EXACT, in_base, rounded
+from lossbook.functions.payments import is_eligible, paid_value, received_value
+from lossbook.functions.text import contains_any
+from lossbook.operators.currency import USD, with_pair_rate
+from lossbook.operators.histories import rising_edges, versions_in_runs
+from lossbook.operators.joins import skew_join, union_all
+from lossbook.operators.versions import VERSION_ORDER, last_version
+from lossbook.sources.warehouse import Warehouse
+
+
+def eligible_versions(tables: Warehouse) -> DataFrame:
+    return tables["payment_history"].where(is_eligible())
+
+
+def flag_edges(tables: Warehouse, where: Column | None = None) -> DataFrame:
+    """The payment versions that turned the dispute flag on, with their paid value as `paid_base`."""
+    shown = ["row_version_id", "payment_id", "ticket_id", "modified_by_id", "modified_dt", "is_active"]
+    versions = eligible_versions(tables).select(*shown, "is_dispute", "paid_sum", "paid_currency_rate")
+    return rising_edges(versions, "payment_id", "is_dispute", where).select(*shown, paid_value().alias("paid_base"))
+
+
+class ReviewActions:
+    """Each method finds one kind of action, as rows of the window's `keys` and a few measures.
+
+    Amounts are unrounded base currency unless named otherwise. `summed` adds any of them up per window.
+    """
+
+    def __init__(self, tables: Warehouse, windows: DataFrame, keys: Sequence[str], reviewer: int) -> None:
+        self._tables = tables
+        self._windows = windows
+        self._keys = list(keys)
+        self._reviewer = reviewer
+
+    def _in_window(self, events: DataFrame, time: str = "modified_dt") -> DataFrame:
+        windows = self._windows.select(*self._keys, "window_start", "window_end")
+        return skew_join(events, windows, ["ticket_id"]).where(f"date({time}) BETWEEN window_start AND window_end")
+
+    def _own(self, events: DataFrame, author: str = "modified_by_id") -> DataFrame:
+        return events.where(F.col(author) == self._reviewer)
+
+    def _last_payment_edits(self) -> DataFrame:
+        return last_version(self._in_window(self._own(eligible_versions(self._tables))), [*self._keys, "payment_id"])
+
+    def summed(self, *actions: DataFrame) -> DataFrame:
+        """Every window with the total of each measure, null where it has none. All kinds share one shuffle."""
+        stacked = union_all(*actions)
+        measures = {name: kind for name, kind in stacked.dtypes if name not in self._keys}
+        totals = stacked.groupBy(*self._keys).agg(
+            *named(**{name: f"CAST(sum({name}) AS {kind})" for name, kind in measures.items()})
+        )
+        return self._windows.join(totals, self._keys, "left")
+
+    def payment_corrections(self) -> DataFrame:
+        """Per edited payment, the last edit against what someone else had entered before it.
+
+        The baseline may lie before the window. Deactivating a payment takes its whole value back.
+        """
+        payment = [*self._keys, "payment_id"]
+        standing = F.expr("is_active IS NOT FALSE")
+        edits = self._last_payment_edits().select(
+            *payment,
+            *named(
+                edit_id="row_version_id",
+                edited_at="modified_dt",
+                edit_paid=F.when(standing, paid_value()).otherwise(0),
+                edit_received=F.when(standing, received_value()).otherwise(0),
+            ),
+        )
+        # An edit also meets its own version. That keeps edits without a baseline in an inner join,
+        # which unlike an outer one can be split on the history's side.
+        met = (
+            skew_join(eligible_versions(self._tables), edits, ["ticket_id", "payment_id"])
+            .withColumn("is_baseline", F.expr(f"(modified_by_id <> {self._reviewer} AND modified_dt < edited_at) <=> true"))
+            .where("is_baseline OR row_version_id = edit_id")
+        )
+        is_baseline = F.col("is_baseline")
+        return last_version(met, payment, ["is_baseline", *VERSION_ORDER]).select(
+            *payment,
+            "edited_at",
+            *named(
+                baseline_at="IF(is_baseline, modified_dt, NULL)",
+                paid_delta=(F.col("edit_paid") - F.when(is_baseline, paid_value()).otherwise(0)).cast(EXACT),
+                received_delta=(F.when(is_baseline, received_value()).otherwise(0) - F.col("edit_received")).cast(EXACT),
+            ),
+        )
+
+    def payment_deltas(self) -> DataFrame:
+        return self.payment_corrections().select(*self._keys, "paid_delta", "received_delta")
+
+    def money_moved(self) -> DataFrame:
+        """`moved`: the effect of payment corrections on the loss, less the disputes closed as refunded."""
+        disputes = self._in_window(self._own(self._tables["dispute_history"].where("generation = 'new'")))
+        won = last_version(disputes, [*self._keys, "dispute_id"]).where("is_active AND status = 'Refunded'")
+        return union_all(
+            self.payment_corrections().selectExpr(*self._keys, "paid_delta + received_delta AS moved"),
+            won.select(*self._keys, (-in_base("dispute_sum", "dispute_sum_rate")).alias("moved")),
+        )
+
+    def _raised_flags(self) -> DataFrame:
+        return self._in_window(flag_edges(self._tables, F.col("modified_by_id") == self._reviewer))
+
+    def every_raised_flag(self) -> DataFrame:
+        """`flagged`: an active payment's value, each time its dispute flag was raised."""
+        return self._raised_flags().where("is_active").selectExpr(*self._keys, "paid_base AS flagged")
+
+    def flags_left_raised(self) -> DataFrame:
+        """`flagged`: a payment's value, once, if its flag was raised and the last edit left it flagged and active."""
+        left_on = self._last_payment_edits().where("is_active AND is_dispute")
+        payment = [*self._keys, "payment_id"]
+        settled = left_on.join(self._raised_flags().select(*payment).distinct(), payment, "left_semi")
+        return settled.select(*self._keys, paid_value().alias("flagged"))
+
+    def reconciliation_mails(self) -> DataFrame:
+        """`mail_count` different mails that stop a payment to the hotel, and `mail_sum`: the booking's USD price."""
+        mails = self._own(self._tables["ticket_mail"], "created_by_id")
+        sent = self._in_window(mails.where(contains_any("subject", self._tables.company.reconciliation_subjects)), "created_dt")
+        counts = sent.groupBy(*self._keys).agg(*named(mail_count="int(count(DISTINCT mail_id))"))
+        prices = self._tables["bookings"].selectExpr("item_id AS order_item_id", "amount_sell_usd")
+        booked = skew_join(counts.join(self._tables["tickets"], "ticket_id", "left"), prices, ["order_item_id"], "left")
+        return booked.select(*self._keys, "mail_count", rounded("amount_sell_usd").alias("mail_sum"))
+
+    def latest_amendments(self) -> DataFrame:
+        """The latest undeleted amendment of each window and `saved_usd`, what it takes off the supplier's bill."""
+        amendments = self._own(self._tables["amendments"], "created_by_id").where("NOT is_row_deleted")
+        latest = last_version(self._in_window(amendments, "created_dt"), self._keys, ["created_dt", "amendment_id"])
+        prices = self._tables["bookings"].selectExpr(
+            "item_id AS order_item_id", "original_amount_buy", "amount_buy AS current_buy", "buy_currency"
+        )
+        booked = skew_join(latest, prices, ["order_item_id"], "left")
+        saved = """CASE WHEN supplier_penalty = 0 THEN current_buy * usd_rate
+            WHEN supplier_penalty IS NOT NULL THEN (original_amount_buy - supplier_penalty) * usd_rate
+            WHEN amount_buy <> 0 THEN (original_amount_buy - amount_buy) * usd_rate
+            ELSE 0 END"""
+        priced = with_pair_rate(booked, self._tables, "buy_currency", "created_dt", USD, "usd_rate")
+        return priced.select(*self._keys, "amendment_id", rounded(F.expr(saved)).alias("saved_usd"))
+
+    def loss_field_deltas(self) -> DataFrame:
+        """`losses_delta`: what the window's last run of ticket edits did to the ticket's own loss field.
+
+        Runs are found once over the whole history. Cutting a run at the window's start only takes its
+        baseline away, so a baseline before the window counts as none.
+        """
+        edits = versions_in_runs(self._tables["ticket_history"], "ticket_id", self._reviewer, "losses_sum")
+        return last_version(self._in_window(edits), self._keys).selectExpr(
+            *self._keys, "losses_sum - coalesce(IF(date(baseline_at) >= window_start, baseline, NULL), 0) AS losses_delta"
+        )
+
+    def losses_when_listed(self) -> DataFrame:
+        """`listed_losses`: the ticket's loss at the end of the day it came up for review."""
+        listed = self._windows.select(*self._keys, "state_date")
+        earlier = skew_join(self._tables["ticket_history"], listed, ["ticket_id"]).where("date(modified_dt) <= state_date")
+        return last_version(earlier, self._keys).select(
+            *self._keys, in_base("losses_sum", "losses_rate").alias("listed_losses")
+        )

@@ -1,0 +1,129 @@
+"""Per-ticket datasets of a review's effect, in USD at the dollar rate of the day the ticket was listed."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions import labels
+from lossbook.functions.columns import columns, named
+from lossbook.functions.dates import month_start
+from lossbook.functions.money import divide, rounded
+from lossbook.operators.currency import with_dollar_rate
+from lossbook.plans.attribution.actions import ReviewActions
+from lossbook.plans.attribution.windows import with_horizons, with_window
+from lossbook.plans.context import with_booking
+from lossbook.sources.schemas import PERIOD_DATASET
+from lossbook.sources.warehouse import Warehouse
+
+LISTING = ("study", "ticket_id")
+PERIOD_STUDIES = ("before", "after")
+PERIOD_WEEKS = 3
+RESEARCH_STUDY = "research"
+RESEARCH_WEEKS = 1
+HORIZONS = {"all": None, "1w": 1, "2w": 2}
+RECONCILED = ("touched", "paid_delta", "received_delta", "payments_gross", "losses_delta", "losses_gross")
+
+
+def listed(tables: Warehouse, studies: Sequence[str], cohort: DataFrame | None = None) -> DataFrame:
+    """The tickets of the named studies, from `cohort` or else from the warehouse's uploaded lists."""
+    return (tables["review_cohort"] if cohort is None else cohort).where(F.col("study").isin(*studies))
+
+
+def _with_net(rows: DataFrame, tables: Warehouse) -> DataFrame:
+    """`net` is the signed USD effect of the review on the ticket's loss, and `gross` its size."""
+    priced = with_dollar_rate(rows, tables, "state_date")
+    return priced.withColumn("net", F.coalesce(divide("moved", "dollar_rate"), F.lit(0))).withColumn("gross", F.abs("net"))
+
+
+def outcomes_in(tables: Warehouse, windows: DataFrame, keys: Sequence[str], reviewer: int) -> DataFrame:
+    """The period dataset's columns for any windows. A correction under half a cent is no error."""
+    actions = ReviewActions(tables, windows, keys, reviewer)
+    rows = actions.summed(actions.money_moved(), actions.reconciliation_mails(), actions.flags_left_raised())
+    return _with_net(rows, tables).withColumns(
+        columns(
+            is_checked="IF(trim(log) <> '', 1, 0)",
+            is_error="int(gross > 0)",
+            is_mail="int(mail_count IS NOT NULL)",
+            is_dispute="int(flagged IS NOT NULL)",
+            dispute_sum=divide("flagged", "dollar_rate"),
+        )
+    )
+
+
+def outcomes(tables: Warehouse, cohort: DataFrame, reviewer: int, weeks: int = PERIOD_WEEKS) -> DataFrame:
+    """The period dataset of a cohort, preceded by `study` and `db_type`."""
+    rows = outcomes_in(tables, with_window(cohort, weeks), LISTING, reviewer)
+    return rows.select("study", "db_type", *PERIOD_DATASET.names)
+
+
+def _research_rows(tables: Warehouse, actions: ReviewActions, *more: DataFrame) -> DataFrame:
+    rows = _with_net(actions.summed(actions.money_moved(), actions.losses_when_listed(), *more), tables)
+    booked = with_booking(rows.join(tables["tickets"].drop("db_type"), "ticket_id", "left"), tables, "left")
+    return booked.withColumns(
+        columns(
+            losses=divide("listed_losses", "dollar_rate"),
+            brand=labels.brand_label(),
+            report_month=month_start("state_date"),
+            report_week="weekofyear(state_date)",
+        )
+    )
+
+
+def corrections(tables: Warehouse, cohort: DataFrame, reviewer: int) -> DataFrame:
+    """One study's tickets with their `losses` when listed, the first week's `net` and `gross`, and their booking."""
+    return _research_rows(tables, ReviewActions(tables, with_window(cohort, RESEARCH_WEEKS), ["ticket_id"], reviewer))
+
+
+def savings(tables: Warehouse, cohort: DataFrame, reviewer: int) -> DataFrame:
+    """`corrections` plus a count and a sum each for mails, dispute flags and amendments (`ora`)."""
+    actions = ReviewActions(tables, with_window(cohort, RESEARCH_WEEKS), ["ticket_id"], reviewer)
+    amended = actions.latest_amendments().selectExpr("ticket_id", "1 AS ora_count", "saved_usd AS ora_sum")
+    rows = _research_rows(tables, actions, actions.reconciliation_mails(), actions.every_raised_flag(), amended)
+    return rows.fillna(0, ["mail_count", "ora_count"]).withColumns(
+        columns(
+            amount_sell=rounded("amount_sell_usd"),
+            dispute_count="int(flagged IS NOT NULL)",
+            dispute_sum=divide("flagged", "dollar_rate"),
+        )
+    )
+
+
+def reconciled(
+    tables: Warehouse, cohort: DataFrame, reviewer: int, horizons: Mapping[str, int | None] = HORIZONS
+) -> DataFrame:
+    """One study's corrections per horizon, derived both from payments and from the ticket's loss field."""
+    actions = ReviewActions(tables, with_horizons(cohort, "horizon", horizons), ["ticket_id", "horizon"], reviewer)
+    rows = with_dollar_rate(actions.summed(actions.payment_deltas(), actions.loss_field_deltas()), tables, "state_date")
+
+    def in_usd(amount: str):
+        return divide(F.expr(amount), "dollar_rate")
+
+    return rows.select(
+        "ticket_id",
+        "horizon",
+        "state_date",
+        *named(
+            touched="paid_delta IS NOT NULL",
+            paid_delta=in_usd("paid_delta"),
+            received_delta=in_usd("received_delta"),
+            payments_gross=F.coalesce(in_usd("abs(paid_delta + received_delta)"), F.lit(0)),
+            losses_delta=in_usd("losses_delta"),
+            losses_gross=in_usd("abs(losses_delta)"),
+        ),
+    )
+
+
+def horizons_side_by_side(rows: DataFrame, horizons: Sequence[str]) -> DataFrame:
+    """One row per ticket, with the six reconciled columns once per horizon, as in `touched_1w`."""
+    cells = {f"{name}_{label}": f"max(IF(horizon = '{label}', {name}, NULL))" for label in horizons for name in RECONCILED}
+    return rows.groupBy("ticket_id", "state_date").agg(*named(**cells))
+
+
+def horizons_stacked(rows: DataFrame, horizons: Sequence[str]) -> DataFrame:
+    """The inverse of `horizons_side_by_side`."""
+    parts = [
+        F.struct(*named(horizon=F.lit(label), state_date="state_date", **{name: f"{name}_{label}" for name in RECONCILED}))
+        for label in horizons
+    ]
+    return rows.select("ticket_id", F.inline(F.array(*parts)))

@@ -1,0 +1,209 @@
+"""Entry points of edit attribution.
+
+`cohort` replaces the warehouse's `review_cohort` with other ticket lists in the same columns, such as
+those that `lossbook.sources.csv_files.read_csv` loads.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import DEFAULT_REVIEWER
+from lossbook.functions.columns import named
+from lossbook.functions.dates import month_start
+from lossbook.functions.money import rounded, total
+from lossbook.functions.payments import paid_value, received_value
+from lossbook.operators.histories import versions_in_runs, with_steps
+from lossbook.operators.versions import VERSION_ORDER
+from lossbook.plans.attribution import datasets
+from lossbook.plans.attribution.actions import ReviewActions, eligible_versions, flag_edges
+from lossbook.plans.attribution.datasets import LISTING, PERIOD_STUDIES, PERIOD_WEEKS, RESEARCH_STUDY, RESEARCH_WEEKS
+from lossbook.plans.attribution.windows import with_horizons, with_window
+from lossbook.sources.sinks import replace_partitions, write_table
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Source, Warehouse
+
+_UNROUNDED = "decimal(38,10)"
+
+
+def review_outcomes(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    cohort: DataFrame | None = None,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    perimeter: str | None = None,
+    reviewer: int = DEFAULT_REVIEWER,
+    weeks: int = PERIOD_WEEKS,
+) -> DataFrame:
+    """The period dataset: what the review's edits, mails and dispute flags did to each listed ticket.
+
+    Writes one result per study and perimeter, and replaces only those that the run covers.
+    """
+    tables = Warehouse.open(spark, source)
+    covered = F.col("study").isin(*studies) & (F.lit(True) if perimeter is None else F.col("db_type") == perimeter)
+    rows = datasets.outcomes(tables, datasets.listed(tables, studies, cohort).where(covered), reviewer, weeks)
+    stored = replace_partitions(
+        rows,
+        Folder.for_output(spark, out_dir) / "review_outcomes",
+        ["study", "db_type"],
+        ["ticket_id"],
+        covers=lambda study, db_type: study in studies and perimeter in (None, db_type),
+    )
+    return stored.where(covered)
+
+
+def reconcile_corrections(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    cohort: DataFrame | None = None,
+    study: str = RESEARCH_STUDY,
+    reviewer: int = DEFAULT_REVIEWER,
+) -> DataFrame:
+    """Cross-check of the method: corrections from payments against those from the ticket's loss field.
+
+    Stores one row per ticket with the horizons side by side, and returns one row per ticket and horizon.
+    """
+    tables, horizons = Warehouse.open(spark, source), list(datasets.HORIZONS)
+    rows = datasets.reconciled(tables, datasets.listed(tables, [study], cohort), reviewer)
+    folder = Folder.for_output(spark, out_dir) / "reconcile_corrections"
+    return datasets.horizons_stacked(write_table(datasets.horizons_side_by_side(rows, horizons), folder), horizons)
+
+
+def correction_dataset(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    cohort: DataFrame | None = None,
+    study: str = RESEARCH_STUDY,
+    reviewer: int = DEFAULT_REVIEWER,
+) -> DataFrame:
+    """The input of the threshold analyses: each ticket's loss, and the money its first review week moved."""
+    tables = Warehouse.open(spark, source)
+    rows = datasets.corrections(tables, datasets.listed(tables, [study], cohort), reviewer)
+    shown = "ticket_id state_date report_month report_week losses brand gross net".split()
+    return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "correction_dataset")
+
+
+def savings_dataset(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    cohort: DataFrame | None = None,
+    study: str = RESEARCH_STUDY,
+    reviewer: int = DEFAULT_REVIEWER,
+) -> DataFrame:
+    """Corrections only fix the books. This adds the cash that mails, dispute flags and amendments saved."""
+    tables = Warehouse.open(spark, source)
+    rows = datasets.savings(tables, datasets.listed(tables, [study], cohort), reviewer)
+    shown = """ticket_id state_date losses brand amount_sell gross net mail_count mail_sum dispute_count dispute_sum
+        ora_count ora_sum""".split()
+    return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "savings_dataset")
+
+
+def payment_corrections(
+    spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER, weeks: int = PERIOD_WEEKS
+) -> DataFrame:
+    """Each payment edited in a review, with the change in base currency against someone else's earlier entry."""
+    rows = _actions_on_every_list(spark, source, reviewer, weeks).payment_corrections()
+    return rows.withColumns({name: F.col(name).cast(_UNROUNDED) for name in ("paid_delta", "received_delta")})
+
+
+def amendment_savings(
+    spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER, weeks: int = RESEARCH_WEEKS
+) -> DataFrame:
+    """What the latest amendment made in each ticket's review took off the supplier's bill."""
+    return _actions_on_every_list(spark, source, reviewer, weeks).latest_amendments()
+
+
+def dispute_flag_edges(spark: SparkSession, source: Source) -> DataFrame:
+    """Every edit, by anyone, that marked a payment for dispute."""
+    return flag_edges(Warehouse.open(spark, source)).withColumn("paid_base", F.col("paid_base").cast(_UNROUNDED))
+
+
+def reviewer_edit_runs(spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER) -> DataFrame:
+    """One person's ticket edits as runs that nobody interrupted, with each run's effect on the loss field."""
+    edits = versions_in_runs(Warehouse.open(spark, source)["ticket_history"], "ticket_id", reviewer, "losses_sum")
+    runs = edits.groupBy("ticket_id", "run_no").agg(
+        *named(
+            started_at="min(modified_dt)",
+            ended_at="max(modified_dt)",
+            edits="count(*)",
+            losses_before="coalesce(max(baseline), 0)",
+            losses_after=F.max_by("losses_sum", F.struct(*VERSION_ORDER)),
+        )
+    )
+    return runs.withColumn("losses_delta", rounded(F.expr("losses_after - losses_before")))
+
+
+def review_window_sensitivity(
+    spark: SparkSession,
+    source: Source,
+    *,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    reviewer: int = DEFAULT_REVIEWER,
+    window_weeks: Sequence[int] = (1, 3, 5),
+) -> DataFrame:
+    """The uncapped period totals under several window lengths, to show how much the choice matters."""
+    tables = Warehouse.open(spark, source)
+    windows = with_horizons(datasets.listed(tables, studies), "weeks", {weeks: weeks for weeks in window_weeks})
+    rows = datasets.outcomes_in(tables, windows, [*LISTING, "weeks"], reviewer)
+    return rows.groupBy("study", "weeks").agg(
+        *named(
+            pool="count(*)",
+            errors="sum(is_error)",
+            mails="sum(is_mail)",
+            disputes="sum(is_dispute)",
+            gross_sum=total("gross"),
+            net_sum=total("net"),
+        )
+    )
+
+
+def editor_money_moved(spark: SparkSession, source: Source) -> DataFrame:
+    """For every user and month, the payments they entered or corrected and the base currency that moved."""
+    value = F.when(F.expr("is_active IS NOT FALSE"), paid_value() - received_value()).otherwise(0)
+    versions = eligible_versions(Warehouse.open(spark, source)).select(
+        "payment_id", *VERSION_ORDER, "modified_by_id", value.alias("value")
+    )
+    edits = with_steps(versions, "payment_id", "value")
+    return edits.groupBy("modified_by_id", month_start("modified_dt").alias("report_month")).agg(
+        *named(
+            edits="count(*)",
+            created="count_if(is_first)",
+            corrections="count_if(NOT is_first AND step <> 0)",
+            net_base=total("step"),
+            gross_base=total(F.abs("step")),
+        )
+    )
+
+
+def approx_tickets_touched(spark: SparkSession, source: Source) -> DataFrame:
+    """About how many different tickets each user's payment edits touched, per month and over all time.
+
+    A theta sketch keeps a month's 4,096 smallest ticket hashes: exact up to that count, within a few
+    percent beyond, and the same in any row order. The monthly sketches merge into the all-time one.
+    """
+    edits = eligible_versions(Warehouse.open(spark, source)).dropna(subset=["modified_by_id", "ticket_id"])
+    months = edits.groupBy("modified_by_id", month_start("modified_dt").alias("month")).agg(
+        *named(sketch="theta_sketch_agg(ticket_id)", first_edit_at="min(modified_dt)", last_edit_at="max(modified_dt)")
+    )
+    spans = months.withColumn("span", F.expr("explode(array(date_format(month, 'yyyy-MM'), 'all'))"))
+    return spans.groupBy("modified_by_id", "span").agg(
+        *named(
+            tickets="theta_sketch_estimate(theta_union_agg(sketch))",
+            first_edit_at="min(first_edit_at)",
+            last_edit_at="max(last_edit_at)",
+        )
+    )
+
+
+def _actions_on_every_list(spark: SparkSession, source: Source, reviewer: int, weeks: int) -> ReviewActions:
+    tables = Warehouse.open(spark, source)
+    return ReviewActions(tables, with_window(tables["review_cohort"], weeks), LISTING, reviewer)

@@ -1,0 +1,2 @@
+-- uses: window_corrections
+SELECT * EXCLUDE (weeks) FROM window_corrections WHERE weeks = 3

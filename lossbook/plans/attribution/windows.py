@@ -1,0 +1,27 @@
+"""Review windows: the days on which an action on a listed ticket counts as part of its review."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.functions.dates import week_start
+
+
+def _bounds(weeks: int | None) -> dict[str, Column]:
+    if weeks is None:
+        return {"window_start": F.expr("DATE '0001-01-01'"), "window_end": F.expr("DATE '9999-12-31'")}
+    monday = week_start("state_date")
+    return {"window_start": monday, "window_end": F.date_add(monday, 7 * weeks + 6)}
+
+
+def with_window(cohort: DataFrame, weeks: int | None) -> DataFrame:
+    """The week in which a ticket came up for review plus `weeks` more; None stands for all time."""
+    return cohort.withColumns(_bounds(weeks))
+
+
+def with_horizons(cohort: DataFrame, name: str, horizons: Mapping[str | int, int | None]) -> DataFrame:
+    """One row per ticket and horizon, labelled in the column `name`, so one pass serves all horizons."""
+    choices = [F.struct(F.lit(label).alias(name), *named(**_bounds(weeks))) for label, weeks in horizons.items()]
+    return cohort.select("*", F.inline(F.array(*choices)))

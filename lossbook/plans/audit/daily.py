@@ -51,7 +51,7 @@ class DailyAudit:
         days = Period(start, end)
         audited = extract.presented(extract.verdicts(self._tables, days, self._rulebook), self._tables)
         order = [F.desc("losses"), "ticket_id"]
-        replace_partitions(audited, self.tickets, "resolve_date", order, lambda day: date.fromisoformat(day) in days)
+        replace_partitions(audited, self.tickets, ["resolve_date"], order, lambda day: date.fromisoformat(day) in days)
         runs = calendar(self._tables.spark, days).select(next_working_day("state_date").alias("run_date"))
         runs.distinct().write.mode("append").parquet(self.run_log.path)
         return days

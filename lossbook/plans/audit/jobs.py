@@ -331,7 +331,7 @@ def _period_folder(spark: SparkSession, out_dir: str | None, job: str, period: P
 
 
 def _publish_by_perimeter(rows: DataFrame, folder: Folder, order: list, perimeter: str | None) -> DataFrame:
-    stored = replace_partitions(rows, folder, "db_type", order, covers=lambda name: perimeter in (None, name))
+    stored = replace_partitions(rows, folder, ["db_type"], order, covers=lambda name: perimeter in (None, name))
     return stored if perimeter is None else stored.where(F.col("db_type") == perimeter)
 
 

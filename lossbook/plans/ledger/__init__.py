@@ -1,0 +1 @@
+"""What was each ticket's loss on each day, net of the money still expected back?"""

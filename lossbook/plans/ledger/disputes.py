@@ -1,0 +1,91 @@
+"""Disputes over time: their daily states, each party's refund rate, and each ticket's exposure."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Period, RecoveryPolicy
+from lossbook.functions.columns import columns, named
+from lossbook.functions.money import divide, rounded
+from lossbook.functions.payments import dispute_status
+from lossbook.operators.currency import USD, with_dollar_rate
+from lossbook.operators.intervals import balances, expand_days, movements
+from lossbook.operators.joins import skew_join
+from lossbook.operators.versions import end_of_day_versions, with_valid_to
+from lossbook.sources.warehouse import Warehouse
+
+# The two dispute systems reuse each other's ids.
+DISPUTE = ["generation", "dispute_id"]
+PARTY = ["party_type", "party_name"]
+STATUS_SUMS = {"refunded": "Refunded", "pending": "Pending", "rejected": "Not refunded", "frozen": "Frozen"}
+
+
+def party_columns() -> dict[str, Column]:
+    """Whom a dispute version claims from. Guests are counted with the partners they booked through."""
+    return columns(
+        party_type="IF(refunded_by = 'Guest', 'Partner', refunded_by)",
+        party_name="lower(coalesce(refunded_by_name, IF(generation = 'new', supplier_id, NULL), 'undefined'))",
+    )
+
+
+def timeline(versions: DataFrame, tickets: DataFrame, tables: Warehouse, as_of: date) -> DataFrame:
+    """End-of-day states of the given tickets' disputes, in USD. A day without a dollar rate is passed over."""
+    in_scope = skew_join(versions, tickets.select("ticket_id"), ["ticket_id"], "left_semi")
+    days = end_of_day_versions(with_dollar_rate(in_scope, tables, "modified_dt", "inner"), DISPUTE)
+    converted = divide(F.expr("dispute_sum * dispute_sum_rate"), "dollar_rate", 6)
+    sum_usd = F.when(F.col("dispute_sum_currency") == USD, rounded("dispute_sum", 6)).otherwise(converted)
+    return with_valid_to(days, DISPUTE, as_of).select(
+        *DISPUTE,
+        "valid_from",
+        "valid_to",
+        "ticket_id",
+        "is_active",
+        *named(status=dispute_status(), sum_usd=sum_usd, **party_columns()),
+    )
+
+
+def recovery_rates(states: DataFrame, days: Period, policy: RecoveryPolicy) -> DataFrame:
+    """Per party and day, the refunded share of its decided money, where the sample can be trusted.
+
+    A rate moves only when one of the party's disputes does, so rates are worked out on those days and
+    only the trusted ones are spread over the calendar.
+    """
+    terms = columns(
+        disputes="1",
+        refunded="IF(status = 'Refunded', sum_usd, 0)",
+        decided="IF(status IN ('Refunded', 'Not refunded'), sum_usd, 0)",
+    )
+    counted = states.where("is_active AND sum_usd IS NOT NULL").withColumns(terms)
+    standing = balances(movements(counted, PARTY, list(terms)), PARTY, list(terms), days)
+    trusted = (
+        with_valid_to(standing.withColumnRenamed("state_date", "valid_from"), PARTY, days.end)
+        .withColumn("rate", F.coalesce(divide(rounded("refunded"), rounded("decided"), 3), F.lit(0)))
+        .withColumn("margin", F.expr("sqrt(double(rate) * (1 - double(rate)) / nullif(disputes, 0))") * policy.z_score)
+        .where(f"disputes > {policy.min_disputes} AND rate BETWEEN 0 AND 1 AND margin < {policy.max_margin}")
+    )
+    return expand_days(trusted, days).selectExpr(
+        "state_date", *PARTY, "disputes", "CAST(rate AS decimal(9,3)) AS rate", "margin"
+    )
+
+
+def with_lost_share(states: DataFrame, rates: DataFrame, party: list[str], policy: RecoveryPolicy) -> DataFrame:
+    """Add `lost_share`: 1 minus the party's rate on the day the state began, or minus the fallback rate."""
+    on_start = rates.selectExpr("state_date AS valid_from", *party, "rate")
+    rated = skew_join(states, on_start, ["valid_from", *party], "left")
+    return rated.withColumn("lost_share", F.expr(f"CAST(1 - coalesce(rate, {policy.fallback_rate}) AS decimal(4,3))"))
+
+
+def exposure(states: DataFrame, rates: DataFrame, days: Period, policy: RecoveryPolicy, scale: int) -> DataFrame:
+    """Each ticket's disputed money by status, on every day that one of its disputes starts a state.
+
+    `pending_adj` is the pending money expected to be lost. All sums are null without an active dispute.
+    """
+    sums = {name: f"IF(is_active AND status = '{status}', sum_usd, 0)" for name, status in STATUS_SUMS.items()}
+    sums["pending_adj"] = f"{sums['pending']} * lost_share"
+    terms = columns(active="IF(is_active, 1, 0)", **sums)
+    moves = movements(with_lost_share(states, rates, PARTY, policy).withColumns(terms), ["ticket_id"], list(terms))
+    reported = {name: rounded(F.expr(f"IF(active > 0, {name}, NULL)"), scale) for name in sums}
+    return balances(moves, ["ticket_id"], list(terms), days).select(
+        "ticket_id", "state_date", *named(has_dispute="active > 0", **reported)
+    )

@@ -1,0 +1,279 @@
+"""Entry points of the ledger. `as_of` is the last day of known history, by default the period's end."""
+
+import operator
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import DEFAULT_PERIOD, Period
+from lossbook.functions import labels
+from lossbook.functions.columns import columns, named
+from lossbook.functions.complaints import COMPLAINT_ROUTES, ComplaintRoute, problem_source
+from lossbook.functions.dates import month_start, week_start
+from lossbook.functions.money import in_base, rounded, total
+from lossbook.operators.histories import state_series
+from lossbook.operators.intervals import balances, calendar, clipped, movements
+from lossbook.operators.joins import union_all
+from lossbook.operators.versions import last_version
+from lossbook.plans.context import with_booking
+from lossbook.plans.ledger import weeks
+from lossbook.plans.ledger.ledger import VERSION_STATE, Ledger
+from lossbook.plans.ledger.profile import CLOSED, WEEKLY, ZERO_LOSS, LedgerProfile
+from lossbook.sources.sinks import replace_partitions, write_table
+from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.warehouse import Source, Warehouse
+
+RESEARCH_RANGES = (Period(date(2025, 3, 31), date(2025, 11, 2)), Period(date(2025, 11, 3), date(2026, 5, 3)))
+
+
+def loss_ledger(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    as_of: date | None = None,
+    profile: LedgerProfile = WEEKLY,
+) -> DataFrame:
+    """Every day on which a ticket's raw or recovery-adjusted loss changed, and by how much.
+
+    The table is kept by `report_month`. Each run rebuilds it from the histories, which takes in
+    versions that arrived late.
+    """
+    rows = _ledger(spark, source, period, as_of, profile).changes().select(
+        *"""ticket_id state_date change_no week_start report_month source has_dispute losses losses_delta adj_losses
+        adj_losses_delta adj_less_frozen adj_less_frozen_delta pending_adj pending_adj_delta""".split()
+    )
+    folder = Folder.for_output(spark, out_dir) / "loss_ledger"
+    return replace_partitions(rows, folder, ["report_month"], ["ticket_id", "state_date"], covers=lambda month: True)
+
+
+def weekly_new_losses(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    as_of: date | None = None,
+    profile: LedgerProfile = WEEKLY,
+    routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES,
+) -> DataFrame:
+    """One extract per week of the tickets whose loss first moved in it, as they stood when it ended."""
+    ledger = _ledger(spark, source, period, as_of, profile)
+    rows = (
+        weeks.with_contact(weeks.first_weeks(ledger, period), ledger.tables)
+        .withColumns(columns(supplier_id="upper(supplier_id)", problem_source=problem_source(routes)))
+        .withColumn("business_unit", labels.ledger_business_unit())
+        .select(
+            *"""ticket_id state_date week_start losses adj_losses has_dispute category order_id supplier_id brand
+            channel route owner team_name ticket_link problem_source business_unit""".split()
+        )
+    )
+    folder = Folder.for_output(spark, out_dir) / "weekly_new_losses"
+    return weeks.publish_weeks(rows, folder, period, "week_start", "state_date")
+
+
+def zero_loss_extract(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    as_of: date | None = None,
+    profile: LedgerProfile = ZERO_LOSS,
+) -> DataFrame:
+    """One extract per week of new payouts that refunds offset exactly, which never show up as a loss."""
+    ledger = _ledger(spark, source, period, as_of, profile)
+    offset = weeks.first_weeks(ledger, period).where("losses = 0 AND payout > 0")
+    rows = weeks.with_contact(offset, ledger.tables).select(
+        *"""ticket_id state_date week_start payout losses adj_losses category order_id supplier_id brand route owner
+        team_name ticket_link""".split()
+    )
+    rows = materialize(rows, "zero-losses")
+    weeks.require_zero_losses_in_week(rows)
+    folder = Folder.for_output(spark, out_dir) / "zero_loss_extract"
+    return weeks.publish_weeks(rows, folder, period, "week_start", "state_date")
+
+
+def closed_extract(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    as_of: date | None = None,
+    profile: LedgerProfile = CLOSED,
+) -> DataFrame:
+    """One extract per closing week of the tickets that had a loss before it, and were reviewed while open."""
+    tables = Warehouse.open(spark, source)
+    closed = tables["tickets"].where(period.holds("resolve_dt")).withColumn("closed_week", week_start("resolve_dt"))
+    ticket_weeks = weeks.ticket_weeks(Ledger.up_to(tables, as_of or period.end, profile))
+    earlier = ticket_weeks.join(closed, "ticket_id").where("week_start < closed_week")
+    rows = weeks.with_contact(last_version(earlier, ["ticket_id"], ["week_start"]), tables).select(
+        *"""ticket_id closed_week state_date min_weekly_change_counter losses adj_losses resolve_dt category source
+        owner team_name ticket_link""".split()
+    )
+    folder = Folder.for_output(spark, out_dir) / "closed_extract"
+    return weeks.publish_weeks(rows, folder, period, "closed_week", "resolve_dt")
+
+
+def research_base(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    ranges: Sequence[Period] = RESEARCH_RANGES,
+    period: Period = DEFAULT_PERIOD,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The tickets that the threshold research studies: each one's first loss week, with hotel and contract.
+
+    All report `ranges` are cut from one ledger of `period`, so they share their columns and recovery
+    rates, and a ticket comes once even where ranges overlap.
+    """
+    span = Period(min(part.start for part in (period, *ranges)), max(part.end for part in (period, *ranges)))
+    in_a_range = reduce(operator.or_, (part.holds("state_date") for part in ranges))
+    reported = columns(
+        report_dt="state_date",
+        report_month=month_start("state_date"),
+        report_week="weekofyear(state_date)",
+        supplier_id="upper(supplier_id)",
+    )
+    rows = weeks.first_weeks(_ledger(spark, source, span, as_of), span).where(in_a_range).withColumns(reported)
+    shown = """ticket_id report_dt report_month report_week changes losses week_losses_delta adj_losses
+        week_adj_losses_delta category cause supplier_id hotel_id country contract_name brand channel""".split()
+    return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "research_base")
+
+
+def weekly_loss_rollup(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Every week in which a ticket's loss moved, not only its first: the closing state and the week's movement."""
+    return weeks.ticket_weeks(_ledger(spark, source, period, as_of))
+
+
+def dispute_timeline(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Disputes of both systems as end-of-day states in USD, each with the days it is valid for."""
+    return _ledger(spark, source, period, as_of).dispute_timeline()
+
+
+def recovery_rates(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """The share of decided dispute money that each party had refunded, on each day it can be trusted."""
+    return _ledger(spark, source, period, as_of).recovery_rates()
+
+
+def dispute_exposure(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Each ticket's disputed money by status over time. A row holds until the ticket's next one."""
+    return _ledger(spark, source, period, as_of).dispute_exposure()
+
+
+def ticket_loss_timeline(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Each ticket's payout, loss and saving in USD as end-of-day states, with the days each is valid for."""
+    return _ledger(spark, source, period, as_of).ticket_timeline()
+
+
+def adjusted_loss_states(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Each distinct state of a ticket, valued net of the money it is still expected to recover."""
+    states = _ledger(spark, source, period, as_of).states()
+    return states.select(
+        *"ticket_id state_date source has_dispute expired payout losses frozen pending_adj adj_losses".split()
+    )
+
+
+def daily_loss_balance(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """The booked losses and the pending dispute money of the whole desk on every day of the ledger."""
+    ledger = _ledger(spark, source, period, as_of)
+    booked = ledger.ticket_timeline().withColumn("loss_tickets", F.expr("int(losses <> 0)"))
+    pending = ledger.dispute_timeline().where("is_active AND status = 'Pending'")
+    pending = pending.withColumns(columns(pending_disputes="1", pending="sum_usd"))
+    of_tickets, of_disputes = ["loss_tickets", "payout", "losses"], ["pending_disputes", "pending"]
+    moves = union_all(
+        calendar(spark, ledger.days),
+        movements(clipped(booked, ledger.days), [], of_tickets),
+        movements(clipped(pending, ledger.days), [], of_disputes),
+    )
+    days = balances(moves, [], of_tickets + of_disputes, ledger.days)
+    return days.withColumns({name: rounded(name) for name in ("payout", "losses", "pending")})
+
+
+def monthly_loss_report(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """The management view: each source's monthly movement of raw and adjusted losses, and its running balance."""
+    changes = _ledger(spark, source, period, as_of).changes().fillna("Empty", ["source"])
+    months = changes.groupBy("report_month", "source").agg(
+        *named(
+            changes="count(*)",
+            tickets="count(DISTINCT ticket_id)",
+            new_tickets="count_if(change_no = 1)",
+            losses_delta=total("losses_delta"),
+            adj_losses_delta=total("adj_losses_delta"),
+        )
+    )
+    so_far = "OVER (PARTITION BY source ORDER BY report_month)"
+    return months.withColumns(
+        {f"{name}_balance": rounded(F.expr(f"sum({name}_delta) {so_far}")) for name in ("losses", "adj_losses")}
+    )
+
+
+def complaint_source_remap(
+    spark: SparkSession, source: Source, *, routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES
+) -> DataFrame:
+    """Each complaint with the party it is really about. One that fits no route keeps its logged source."""
+    tables = Warehouse.open(spark, source)
+    complaints = with_booking(tables["tickets"].where("category = 'Complaint'"), tables, "left")
+    return complaints.withColumn("problem_source", problem_source(routes)).selectExpr(
+        *"ticket_id ticket_type subtype source cause brand problem_source".split(),
+        "NOT problem_source <=> source AS remapped",
+    )
+
+
+def ticket_state_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ticket's consecutive states with their times. `seen_before` marks the returns the ledger skips."""
+    series = state_series(Warehouse.open(spark, source)["ticket_history"], "ticket_id", VERSION_STATE)
+    return series.select("ticket_id", "state_no", "valid_from", "valid_to", "versions", *VERSION_STATE, "seen_before")
+
+
+def history_gap_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Tickets whose history does not end at today's sums, so that any figure rebuilt from it will be off."""
+    tables = Warehouse.open(spark, source)
+    today = tables["tickets"].select(
+        "ticket_id",
+        *named(current_losses=rounded(F.expr("coalesce(losses_sum, 0)")), current_payout="coalesce(compensation_sum, 0)"),
+    )
+    recorded = last_version(tables["ticket_history"], ["ticket_id"]).select(
+        "ticket_id",
+        *named(
+            history_losses=rounded(in_base("losses_sum", "losses_rate")),
+            history_payout="coalesce(compensation_sum, 0)",
+            last_version_at="modified_dt",
+        ),
+    )
+    problem = """CASE WHEN history_losses IS NULL THEN 'no_history'
+        WHEN current_losses IS NULL THEN 'no_ticket'
+        WHEN current_losses <> history_losses OR current_payout <> history_payout THEN 'stale' END AS problem"""
+    compared = today.join(recorded, "ticket_id", "full")
+    return compared.selectExpr("ticket_id", problem, "current_losses", "history_losses", "last_version_at").dropna(
+        subset="problem"
+    )
+
+
+def _ledger(
+    spark: SparkSession, source: Source, period: Period, as_of: date | None, profile: LedgerProfile = WEEKLY
+) -> Ledger:
+    return Ledger.for_period(Warehouse.open(spark, source), period, as_of, profile)

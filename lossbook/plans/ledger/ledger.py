@@ -1,0 +1,188 @@
+"""The loss ledger, stage by stage.
+
+A ticket's value can move only on the day of one of its versions, of one of its disputes' versions, or
+when its grace period ends. Only those days are evaluated, so the work follows the number of edits and
+not tickets times days. Histories are reduced to one row per day before any window over a ticket, so
+the calendar bounds every window even for a ticket with millions of edits.
+"""
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.config import Period
+from lossbook.functions import labels
+from lossbook.functions.columns import columns, named
+from lossbook.functions.dates import month_start, months_before, week_start
+from lossbook.functions.money import divide, rounded
+from lossbook.operators.currency import with_dollar_rate
+from lossbook.operators.intervals import clipped
+from lossbook.operators.joins import union_all
+from lossbook.operators.versions import end_of_day_versions, first_version, top_per_key, with_valid_to
+from lossbook.plans.context import with_booking
+from lossbook.plans.ledger import disputes
+from lossbook.plans.ledger.profile import WEEKLY, LedgerProfile
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Warehouse
+
+# The fields of a ticket version whose edits matter to the ledger.
+VERSION_STATE = ("compensation_sum", "losses_sum", "provider_refund_sum", "is_active", "source")
+MEASURES = ("payout", "losses", "adj_losses", "adj_less_frozen", "pending_adj")
+
+_TICKET_STATE = ("compensation_date", "payout", "losses", "saved", "source", "party", "anchor")
+
+
+class Ledger:
+    """One run of the ledger over the tickets created on `days`, valued on those days up to `as_of`."""
+
+    def __init__(self, tables: Warehouse, days: Period, as_of: date, profile: LedgerProfile = WEEKLY) -> None:
+        self.tables = tables
+        self.days = Period(days.start, min(days.end, as_of))
+        self.as_of = as_of
+        self.profile = profile
+
+    @classmethod
+    def for_period(cls, tables: Warehouse, period: Period, as_of: date | None, profile: LedgerProfile) -> "Ledger":
+        """The run that reports on a period: it looks back from the period's start."""
+        days = Period(months_before(period.start, profile.lookback_months), period.end)
+        return cls(tables, days, as_of or period.end, profile)
+
+    @classmethod
+    def up_to(cls, tables: Warehouse, as_of: date, profile: LedgerProfile) -> "Ledger":
+        """The run that looks back from the start of the month of `as_of`."""
+        return cls(tables, Period(months_before(as_of.replace(day=1), profile.lookback_months), as_of), as_of, profile)
+
+    def _tickets(self) -> DataFrame:
+        followed = self.tables["tickets"].where("is_active AND category IN ('Warning', 'Incident', 'Complaint')")
+        return followed.where(self.days.holds("created_dt")).select("ticket_id", "created_dt")
+
+    def _history(self, name: str) -> DataFrame:
+        return self.tables[name].withColumn("modified_dt", F.col(self.profile.version_time)).dropna(subset="modified_dt")
+
+    def dispute_timeline(self) -> DataFrame:
+        return disputes.timeline(self._history("dispute_history"), self._tickets(), self.tables, self.as_of)
+
+    def recovery_rates(self) -> DataFrame:
+        return disputes.recovery_rates(self.dispute_timeline(), self.days, self.profile.recovery)
+
+    @cached_property
+    def _stored_disputes(self) -> DataFrame:
+        return materialize(self.dispute_timeline().drop(*disputes.DISPUTE), "dispute-timeline")
+
+    @cached_property
+    def _stored_rates(self) -> DataFrame:
+        rates = disputes.recovery_rates(self._stored_disputes, self.days, self.profile.recovery)
+        return materialize(rates, "recovery-rates")
+
+    def dispute_exposure(self) -> DataFrame:
+        profile = self.profile
+        return disputes.exposure(self._stored_disputes, self._stored_rates, self.days, profile.recovery, profile.dispute_scale)
+
+    def ticket_timeline(self) -> DataFrame:
+        """End-of-day states of each ticket in USD, at the dollar rate of its compensation or creation date."""
+        versions = self._history("ticket_history")
+        if self.profile.keep_returns:
+            days = _unlike_previous(end_of_day_versions(versions, ["ticket_id"]), VERSION_STATE, "valid_from")
+        else:
+            days = end_of_day_versions(first_version(versions, ["ticket_id", *VERSION_STATE]), ["ticket_id"])
+        booked = with_booking(days, self.tables).join(self._tickets(), "ticket_id")
+        priced = with_dollar_rate(booked, self.tables, F.expr("coalesce(compensation_date, date(created_dt))"), "inner")
+
+        def in_usd(base: str):
+            return divide(F.expr(f"coalesce({base}, 0)"), "dollar_rate", self.profile.amount_scale)
+
+        return with_valid_to(priced, ["ticket_id"], self.as_of).select(
+            *"ticket_id valid_from valid_to source is_active compensation_date".split(),
+            *named(
+                payout=in_usd("compensation_sum * compensation_rate"),
+                losses=in_usd("losses_sum * coalesce(round(losses_rate, 2), 1)"),
+                saved=in_usd("provider_refund_sum * provider_refund_rate"),
+                anchor="IF(compensation_date > departure_date, compensation_date, departure_date)",
+                party=labels.responsible_party(self.profile.external_sources),
+            ),
+        )
+
+    def _turning_days(self) -> DataFrame:
+        """Each ticket's version and dispute sums on every day on which its value may move."""
+        recovery = self.profile.recovery
+        # A ticket names no party type, so it takes the rate that rests on the most disputes.
+        preference = [F.desc("disputes"), F.asc_nulls_last("party_type")]
+        by_name = top_per_key(self._stored_rates, ["state_date", "party_name"], preference)
+        rated = disputes.with_lost_share(
+            self.ticket_timeline(), by_name.withColumnRenamed("party_name", "party"), ["party"], recovery
+        )
+        expiry = f"date_add(anchor, {recovery.grace_days + 1})"
+        expires_within = f"{expiry} > valid_from AND {expiry} < valid_to"
+        version_days = clipped(rated, self.days).select(
+            "ticket_id",
+            *named(
+                state_date=f"explode(IF({expires_within}, array(valid_from, {expiry}), array(valid_from)))",
+                version=F.struct(*_TICKET_STATE, "is_active", "lost_share"),
+            ),
+        )
+        dispute_days = self.dispute_exposure().select(
+            "ticket_id", "state_date", F.struct(*disputes.STATUS_SUMS, "pending_adj").alias("exposure")
+        )
+        # The default frame includes all rows of the same day, so two rows of one day come out equal.
+        so_far = Window.partitionBy("ticket_id").orderBy("state_date")
+        filled = union_all(version_days, dispute_days).withColumns(
+            {name: F.last(name, ignorenulls=True).over(so_far) for name in ("version", "exposure")}
+        )
+        return filled.where("version IS NOT NULL").selectExpr(
+            "ticket_id",
+            "state_date",
+            "version.*",
+            "exposure.*",
+            "exposure.pending IS NOT NULL AS has_dispute",
+            f"datediff(state_date, version.anchor) > {recovery.grace_days} AS expired",
+        )
+
+    def states(self) -> DataFrame:
+        """The first day of each of a ticket's states, with `adj_losses`: the loss less what should come back.
+
+        Before a dispute is opened, and within the grace period, the party's refund rate applies to the
+        whole loss. While a dispute is pending it applies to the pending money.
+        """
+        profile = self.profile
+        days = self._turning_days()
+        if profile.active_days_only:
+            days = days.where("is_active")
+        state = [*_TICKET_STATE, *disputes.STATUS_SUMS, *(["expired"] if profile.expiry_is_a_state else [])]
+        if profile.keep_returns:
+            states = _unlike_previous(days, state, "state_date")
+        else:
+            states = top_per_key(days, ["ticket_id", *state], ["state_date"])
+
+        recoverable = F.col("source").isin(*profile.external_sources) & F.expr("losses > 0")
+        expected = F.expr(
+            """CASE WHEN NOT has_dispute AND NOT expired THEN losses * lost_share
+                    WHEN pending > 0 THEN payout - saved - refunded - pending + pending_adj
+                    ELSE losses END"""
+        )
+        adjusted = F.when(recoverable, expected).otherwise(F.col("losses"))
+        return states.withColumn("adj_losses", adjusted.cast(f"decimal(33,{profile.amount_scale + 3})"))
+
+    def changes(self) -> DataFrame:
+        """The states that move a measure, numbered per ticket. Deltas are taken exactly and rounded afterwards."""
+        scale = self.profile.report_scale
+        by_date = "OVER (PARTITION BY ticket_id ORDER BY state_date)"
+        exact = self.states().withColumns(
+            columns(adj_less_frozen="adj_losses - coalesce(frozen, 0)", pending_adj="coalesce(pending_adj, 0)")
+        )
+        deltas = {f"{name}_delta": f"{name} - lag({name}, 1, 0) {by_date}" for name in MEASURES}
+        deltas["pending_adj_delta"] = f"IF(has_dispute, {deltas['pending_adj_delta']}, NULL)"
+        reported = {name: rounded(value, scale) for name, value in columns(**deltas, **{m: m for m in MEASURES}).items()}
+        moved = " OR ".join(f"{name}_delta <> 0" for name in self.profile.change_measures)
+        calendar = columns(
+            change_no=f"row_number() {by_date}", week_start=week_start("state_date"), report_month=month_start("state_date")
+        )
+        return exact.withColumns(reported).where(moved).withColumns(calendar)
+
+
+def _unlike_previous(days: DataFrame, state, day: str) -> DataFrame:
+    """The days on which a ticket's state differs from that of its row before."""
+    current = F.struct(*state)
+    same = current.eqNullSafe(F.lag(current).over(Window.partitionBy("ticket_id").orderBy(day)))
+    return days.withColumn("_same", same).where("NOT _same").drop("_same")

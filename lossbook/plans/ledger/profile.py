@@ -1,0 +1,46 @@
+"""The switches in which the three ledger extracts differ."""
+
+from dataclasses import dataclass
+
+from lossbook.config import EXTERNAL_SOURCES, RecoveryPolicy
+
+
+@dataclass(frozen=True)
+class LedgerProfile:
+    """The defaults give the weekly ledger."""
+
+    # Months of history that are replayed before the reported period.
+    lookback_months: int = 24
+    recovery: RecoveryPolicy = RecoveryPolicy()
+    # The column that dates a version. Versions without it are ignored.
+    version_time: str = "modified_dt"
+    # Sources whose losses may be recovered from someone else.
+    external_sources: tuple[str, ...] = EXTERNAL_SOURCES
+    # Whether the days on which a ticket was deactivated are left out.
+    active_days_only: bool = False
+    # Whether the end of the grace period alone makes a new state.
+    expiry_is_a_state: bool = True
+    # Whether a return to an earlier state counts. If not, A, B, A ends as B.
+    keep_returns: bool = False
+    # Whether weeks with the same ISO number in different years count as one, as in older reports.
+    merge_week_numbers: bool = False
+    # Decimals of ticket amounts, of dispute sums, and of the reported measures.
+    amount_scale: int = 2
+    dispute_scale: int = 2
+    report_scale: int = 2
+    # A state is a change if it moves one of these.
+    change_measures: tuple[str, ...] = ("losses", "adj_losses", "adj_less_frozen", "pending_adj")
+
+
+WEEKLY = LedgerProfile()
+ZERO_LOSS = LedgerProfile(change_measures=(*WEEKLY.change_measures, "payout"))
+CLOSED = LedgerProfile(
+    version_time="version_created_at",
+    external_sources=("TPP", "Metasearch"),
+    active_days_only=True,
+    expiry_is_a_state=False,
+    amount_scale=6,
+    dispute_scale=3,
+    report_scale=0,
+    change_measures=("losses", "adj_losses", "adj_less_frozen"),
+)

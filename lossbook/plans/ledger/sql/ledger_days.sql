@@ -1,0 +1,2 @@
+-- Every day that the ledger values.
+SELECT unnest(generate_series(DATE '2023-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS state_date

@@ -1,0 +1,70 @@
+"""From the ledger's changes to the weekly extracts."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Period
+from lossbook.errors import InputRejected
+from lossbook.functions import labels
+from lossbook.functions.columns import named
+from lossbook.functions.dates import monday_of
+from lossbook.functions.money import total
+from lossbook.plans.context import with_booking, with_owner
+from lossbook.plans.ledger.ledger import Ledger
+from lossbook.sources.sinks import read_table, replace_partitions
+from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.warehouse import Warehouse
+
+
+def ticket_weeks(ledger: Ledger) -> DataFrame:
+    """One row per ticket and week with changes: the week's last state, summed deltas and first change number."""
+    week = F.weekofyear("state_date") if ledger.profile.merge_week_numbers else F.col("week_start")
+    last = {name: f"max_by({name}, state_date)" for name in ("payout", "losses", "adj_losses", "has_dispute")}
+    weeks = ledger.changes().groupBy("ticket_id", week.alias("week"))
+    return weeks.agg(
+        *named(
+            week_start="max(week_start)",
+            state_date="max(state_date)",
+            min_weekly_change_counter="min(change_no)",
+            changes="int(count(*))",
+            **last,
+            week_losses_delta=total("losses_delta"),
+            week_adj_losses_delta=total("adj_losses_delta"),
+        )
+    ).drop("week")
+
+
+def first_weeks(ledger: Ledger, period: Period) -> DataFrame:
+    """The week of each ticket's first change, if it ends in the period, with the ticket and its booking."""
+    weeks = ticket_weeks(ledger).where("min_weekly_change_counter = 1").where(period.holds("state_date"))
+    return with_booking(weeks.join(ledger.tables["tickets"], "ticket_id"), ledger.tables, "left")
+
+
+def with_contact(rows: DataFrame, tables: Warehouse) -> DataFrame:
+    """Add what a person needs to follow a ticket up: its owner, their team and the link."""
+    return with_owner(rows, tables).withColumn("ticket_link", labels.ticket_link(tables.company))
+
+
+def require_zero_losses_in_week(rows: DataFrame) -> None:
+    sound = "losses = 0 AND datediff(state_date, week_start) BETWEEN 0 AND 6"
+    faulty = [row.ticket_id for row in rows.where(f"({sound}) IS NOT TRUE").take(5)]
+    if faulty:
+        raise InputRejected(f"zero-loss rows have a loss or lie outside their week, such as tickets {faulty}")
+
+
+def publish_weeks(rows: DataFrame, folder: Folder, period: Period, week: str, dated_by: str) -> DataFrame:
+    """Keep one extract per `week`, replacing the rows whose `dated_by` lies in the period, and return those.
+
+    A week that the period covers only in part keeps the rows that earlier runs stored for its other days.
+    """
+    mondays = Period(monday_of(period.start), monday_of(period.end))
+    if folder.exists():
+        rows = materialize(rows, "weekly-extract")
+        edges = read_table(folder, rows.schema).where(F.col(week).isin(mondays.start, mondays.end))
+        kept = edges.where(~period.holds(dated_by)).join(rows, "ticket_id", "left_anti")
+        rows = rows.unionByName(materialize(kept, "other-days"))
+    order = [F.desc("losses"), "ticket_id"]
+    stored = replace_partitions(rows, folder, [week], order, lambda monday: date.fromisoformat(monday) in mondays)
+    return stored.where(mondays.holds(week) & period.holds(dated_by))

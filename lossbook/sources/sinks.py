@@ -11,14 +11,15 @@ from lossbook.sources.storage import Folder
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema))
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_table(folder: Folder, schema: StructType, missing_ok: bool = False) -> DataFrame:
     """A stored table with a declared schema. With `missing_ok`, one that was never written is empty."""
     if missing_ok and not folder.exists():
         return no_rows(folder.spark, schema)
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    return folder.spark.read.schema(schema).parquet(folder.path).selectExpr(*schema.names)
 
 
 def write_table(rows: DataFrame, folder: Folder, order: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -36,36 +37,29 @@ def clustered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
-def write_partitioned(
-    rows: DataFrame, folder: Folder, partition_by: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Replace a whole table that is kept in one subfolder per value of the partition columns."""
-    writer = clustered(rows, [*partition_by, *order]).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
-    return read_table(folder, rows.schema)
-
-
 def replace_partitions(
     rows: DataFrame,
     folder: Folder,
-    partition_by: str,
+    partition_by: Sequence[str],
     order: Sequence[ColumnOrName],
-    covers: Callable[[str], bool] | None = None,
+    covers: Callable[..., bool] | None = None,
 ) -> DataFrame:
     """Replace the partitions that the rows fall in, leave the others, and return the whole table.
 
-    Old rows stay in place until the new ones are fully written. `covers` says which partition values
-    the run is responsible for: one that had rows before and gets none now is rewritten as empty.
+    Old rows stay in place until the new ones are fully written. `covers` is given a partition's values
+    as text and says whether the run is responsible for it: a covered partition that had rows before
+    and gets none now is rewritten as empty.
     """
     earlier = set(read_table(folder, rows.schema).inputFiles()) if covers and folder.exists() else set()
-    writer = clustered(rows, [partition_by, *order]).write.partitionBy(partition_by)
+    writer = clustered(rows, [*partition_by, *order]).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
     stored = read_table(folder, rows.schema)
     if not earlier:
         return stored
 
-    untouched = {unquote(file.split("/")[-2]) for file in earlier.intersection(stored.inputFiles())}
-    outdated = [name for name in untouched if covers(unquote(name.removeprefix(f"{partition_by}=")))]
-    for name in outdated:
-        write_table(rows.drop(partition_by).limit(0), folder / name)
+    surviving = earlier.intersection(stored.inputFiles())
+    untouched = {tuple(unquote(file).split("/")[-len(partition_by) - 1 : -1]) for file in surviving}
+    outdated = [names for names in untouched if covers(*(unquote(name.partition("=")[2]) for name in names))]
+    for names in outdated:
+        write_table(rows.drop(*partition_by).limit(0), folder / "/".join(names))
     return read_table(folder, rows.schema) if outdated else stored
