@@ -1,0 +1,73 @@
+"""Following links over any number of steps, in a number of passes that grows with its logarithm.
+
+Each pass is stored in the shared checkpoint folder, so a lost executor costs one task and no more.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.operators.joins import skew_join
+from lossbook.sources.storage import materialize
+
+
+def follow_to_end(links: DataFrame) -> DataFrame:
+    """For `links` of (node, target), one per node: the `target` where each walk ends, and its `depth` in links.
+
+    Both are null for a walk that never ends. Every pass replaces a pointer by its target's pointer,
+    doubling the distance covered. Finite walks have every length up to the longest, so a pass that
+    ends no walk proves that only endless ones are left.
+    """
+    walks = links.selectExpr("node", "target", "bigint(1) AS depth", "false AS ended")
+    unfinished = None
+    while True:
+        onward = walks.selectExpr("node AS target", "struct(target, depth, ended) AS onward")
+        stepped = skew_join(walks.where("NOT ended"), onward, ["target"], "left").selectExpr(
+            "node",
+            "coalesce(onward.target, target) AS target",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "coalesce(onward.ended, true) AS ended",
+        )
+        walks = materialize(walks.where("ended").unionByName(stepped), "walks")
+        before, unfinished = unfinished, walks.where("NOT ended").count()
+        if unfinished in (0, before):
+            return walks.selectExpr("node", "IF(ended, target, NULL) AS target", "IF(ended, depth, NULL) AS depth")
+
+
+def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
+    """Edges (a, b) from every member of a group to its lowest one, which connect the group without pairing it."""
+    known = members.select(group, node).dropna()
+    centres = known.groupBy(group).agg(*named(b=f"min({node})", _last=f"max({node})")).where("b < _last")
+    return skew_join(known, centres, [group]).selectExpr(f"{node} AS a", "b").where("a <> b")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected `edges` (a, b): each `node` on an edge, and one node of its `component` as its label.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
+    into the lowest-hashed node among itself and its neighbours. The graph shrinks by a constant factor
+    per pass whatever its shape, and a hub is only ever aggregated or joined, never collected.
+    """
+    merges: list[DataFrame] = []
+    edges = edges.where("a <> b")
+    for step in count():
+        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        if edges.isEmpty():
+            break
+        # For a given step the hash of a bigint is a bijection, so there are no ties.
+        lower = f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b)"
+        ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
+        merged = ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({step}, lower)) AS component"))
+        merges.append(merged)
+        for end in ("a", "b"):
+            relabelled = skew_join(edges, merged.withColumnRenamed("node", end), [end])
+            edges = relabelled.drop(end).withColumnRenamed("component", end)
+        edges = edges.where("a <> b")
+
+    labels = edges.selectExpr("a AS node", "b AS component")
+    for merged in reversed(merges):
+        later = labels.selectExpr("node AS component", "component AS _final")
+        labels = skew_join(merged, later, ["component"], "left").selectExpr("node", "coalesce(_final, component) AS component")
+    return labels

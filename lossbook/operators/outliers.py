@@ -1,0 +1,95 @@
+"""Finding outliers by the gaps in a series of positive amounts, without sorting the series.
+
+A gap lies wherever an amount is at least `gap` times the next lower one. Amounts are grouped into
+logarithmic bins half a gap wide. No gap fits inside a bin, so each bin's count, lowest and highest
+amount decide everything exactly, and a series of any length shrinks to at most a few hundred rows.
+"""
+
+import math
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns, named
+
+DEFAULT_GAP = Decimal(2)
+
+
+def bin_of(gap: Decimal) -> Column:
+    """The bin of the column `amount`."""
+    if gap <= 1:
+        raise ValueError(f"a gap must be above 1, not {gap}")
+    return F.floor(F.log("amount") * (2 / math.log(gap)))
+
+
+def gap_bins(amounts: DataFrame, keys: Sequence[str], gap: Decimal = DEFAULT_GAP) -> DataFrame:
+    """The bins of each key's positive `amount` values.
+
+    A bin has its `size`, `highest` amount and `total`, the number of amounts `above` it, whether there is
+    a `gap_below` it, and its `group_no`, which counts the stretches between gaps from 1 at the top.
+    """
+    downward = f"PARTITION BY {', '.join(keys)} ORDER BY bin DESC"
+    higher = f"OVER ({downward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        amounts.where("amount > 0")
+        .groupBy(*keys, bin_of(gap).alias("bin"))
+        .agg(*named(size="count(*)", lowest="min(amount)", highest="max(amount)", total="sum(amount)"))
+        .withColumn("gap_below", F.expr(f"(lowest >= {gap} * lead(highest) OVER ({downward})) <=> true"))
+        .withColumns(
+            columns(group_no=f"int(1 + coalesce(sum(int(gap_below)) {higher}, 0))", above=f"coalesce(sum(size) {higher}, 0)")
+        )
+    )
+
+
+def body_limits(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`cap_limit` is the top of the body: the group with most amounts, the lower one on a tie.
+
+    It is null if the body is the top group. `outliers` counts the amounts above it, `events` all of
+    them, and `sum_before` and `sum_after` show what capping does.
+    """
+    groups = bins.groupBy(*keys, "group_no").agg(
+        *named(size="sum(size)", highest="max(highest)", above="min(above)", total="sum(total)")
+    )
+    groups = groups.withColumn("from_here", F.expr(f"sum(total) OVER (PARTITION BY {', '.join(keys)} ORDER BY group_no DESC)"))
+    series = groups.groupBy(*keys).agg(
+        *named(body="max(struct(size, group_no, highest, above, from_here))", events="sum(size)", total="sum(total)")
+    )
+    return _limits(series, keys)
+
+
+def top_run_limits(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `body_limits`, but outliers are only the unbroken run from the top in which each amount has a gap below."""
+    upward = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bin)"
+    series = (
+        bins.withColumn("from_here", F.expr(f"sum(total) {upward}"))
+        .groupBy(*keys)
+        .agg(
+            *named(
+                body="max(IF(size = 1 AND gap_below, NULL, struct(bin, highest, above, from_here)))",
+                events="sum(size)",
+                total="sum(total)",
+            )
+        )
+    )
+    return _limits(series, keys)
+
+
+def _limits(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return series.selectExpr(
+        *keys,
+        "IF(body.above > 0, body.highest, NULL) AS cap_limit",
+        "events",
+        "body.above AS outliers",
+        "CAST(total AS decimal(30,2)) AS sum_before",
+        "CAST(body.from_here + body.above * body.highest AS decimal(30,2)) AS sum_after",
+    )
+
+
+LIMIT_METHODS = {"body": body_limits, "top_run": top_run_limits}
+
+
+def capped(amount: str, limit: str) -> Column:
+    """The amount cut to the limit's size, sign kept. A null amount stays null, and a null limit cuts nothing."""
+    return F.expr(f"CASE WHEN {amount} > {limit} THEN {limit} WHEN {amount} < -{limit} THEN -{limit} ELSE {amount} END")

@@ -1,0 +1,65 @@
+"""Per-group statistics that never gather a group's values in one task."""
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.operators.joins import skew_join
+from lossbook.operators.scans import scan, slice_hot_keys
+from lossbook.operators.versions import top_per_key
+from lossbook.sources.storage import materialize
+
+# The distribution function of Poisson(1). Beyond 12 less than one draw in ten billion remains.
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+_DRAWS = 2**40
+
+
+def fixed_groups(spark: SparkSession, name: str, labels: Sequence[str]) -> DataFrame:
+    """One row per label. Stacked under the data, it gives a group without rows its line in a report."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, labels))).alias(name))
+
+
+def first_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, n: int, name: str) -> DataFrame:
+    """Per key, the first `n` values joined with commas, as examples for a report."""
+    first = top_per_key(rows, keys, order, n, rank="_rank")
+    return first.groupBy(*keys).agg(
+        F.expr(f"array_join(sort_array(collect_list(struct(_rank, string({value}) AS text))).text, ',')").alias(name)
+    )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each key's median as a double: the middle value, or the mean of the middle two.
+
+    Spark's own `median` keeps all of a group's values in one task's memory. This counts each value,
+    takes a running total of the counts, and keeps the values that cover the middle.
+    """
+    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).agg(*named(_copies="count(*)")), "value-counts")
+    ranked = scan(slice_hot_keys(counts, keys, [value]), keys, [value], totals={"_through": F.col("_copies")})
+    sizes = counts.groupBy(*keys).agg(*named(_size="sum(_copies)"))
+    middle = skew_join(ranked, sizes, keys).where("_size BETWEEN 2 * (_through - _copies) AND 2 * _through")
+    return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias(name))
+
+
+def bootstrap_means(rows: DataFrame, keys: Sequence[str], unit: str, value: str, resamples: int, seed: int) -> DataFrame:
+    """Each key's `mean` and `size` in every `resample`, numbered from 1. Resample 0 is the data itself.
+
+    This is the Poisson bootstrap: each unit enters each resample a Poisson(1) number of times. The
+    draws are hashes of the unit, so a retried task or another partitioning gives the same resamples,
+    and only one partial sum per resample leaves a task.
+    """
+    copies = " ".join(f"WHEN _draw < {int(p * _DRAWS)} THEN {k}" for k, p in enumerate(_POISSON_CDF))
+    drawn = rows.selectExpr(
+        *keys,
+        f"bigint({value} * 100) AS _cents",
+        f"xxhash64({seed}, {', '.join(keys)}, {unit}) AS _unit",
+    ).selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+    weighted = drawn.withColumn("_draw", F.expr(f"xxhash64(_unit, resample) & {_DRAWS - 1}")).withColumn(
+        "_copies", F.expr(f"CASE WHEN resample = 0 THEN 1 {copies} ELSE {len(_POISSON_CDF)} END")
+    )
+    return weighted.groupBy(*keys, "resample").agg(
+        *named(mean="try_divide(sum(_copies * _cents) / 100, sum(_copies))", size="sum(_copies)")
+    )

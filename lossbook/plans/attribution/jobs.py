@@ -74,6 +74,26 @@ def reconcile_corrections(
     return datasets.horizons_stacked(write_table(datasets.horizons_side_by_side(rows, horizons), folder), horizons)
 
 
+def horizon_totals(
+    spark: SparkSession, source: Source, *, study: str = RESEARCH_STUDY, reviewer: int = DEFAULT_REVIEWER
+) -> DataFrame:
+    """Whether one review week is enough: both derivations per horizon, and the volume that comes after that week."""
+    tables = Warehouse.open(spark, source)
+    horizons = datasets.reconciled(tables, datasets.listed(tables, [study]), reviewer).groupBy("horizon")
+    totals = horizons.agg(
+        *named(
+            tickets="count(*)",
+            touched_tickets="count_if(touched)",
+            payments_gross=total("payments_gross"),
+            losses_gross=total("losses_gross"),
+        )
+    )
+    # One row per horizon reaches this window.
+    first_week = "max(IF(horizon = '1w', payments_gross, NULL)) OVER ()"
+    gaps = {"gap": "payments_gross - losses_gross", "after_first_week": f"payments_gross - {first_week}"}
+    return totals.withColumns({name: rounded(F.expr(gap)) for name, gap in gaps.items()})
+
+
 def correction_dataset(
     spark: SparkSession,
     source: Source,

@@ -1,0 +1 @@
+"""What belongs together? Replacement bookings and their originals, and tickets that form one case."""

@@ -1,0 +1,67 @@
+"""Entry points for following links between bookings and between tickets."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import COMPANY_PAID_CONTRACTS, DEFAULT_PERIOD, Period
+from lossbook.functions.columns import named
+from lossbook.functions.money import total
+from lossbook.operators.graphs import connected_components, follow_to_end, star_edges
+from lossbook.operators.joins import skew_join
+from lossbook.plans.audit.watchlists import HAS_LIVE_PARENT, company_paid_without_original
+from lossbook.plans.links.originals import closest_originals
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Source, Warehouse
+
+
+def original_booking_candidates(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    contracts: Sequence[int] = COMPANY_PAID_CONTRACTS,
+    max_days: int = 3,
+) -> DataFrame:
+    """For each booking on the fraud watch, the earlier order of the same guest that it most likely replaces."""
+    tables = Warehouse.open(spark, source)
+    unlinked = company_paid_without_original(tables, period, contracts)
+    ordinary = tables["bookings"].where(~F.col("contract_id").isin(*contracts).eqNullSafe(True))
+    matches = closest_originals(unlinked, ordinary, max_days)
+    return unlinked.select("item_id").join(matches, "item_id", "left").fillna(0, ["candidates"])
+
+
+def rebooking_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each replacement booking's chain of parents ends: at a 'root', at a 'missing' booking, or in a 'loop'."""
+    bookings = Warehouse.open(spark, source)["bookings"]
+    walks = follow_to_end(bookings.where(HAS_LIVE_PARENT).selectExpr("item_id AS node", "parent_item_id AS target"))
+    roots = bookings.selectExpr("item_id AS target", "order_id", "true AS is_booking")
+    return skew_join(walks, roots, ["target"], "left").selectExpr(
+        "node AS item_id",
+        "CASE WHEN is_booking THEN 'root' WHEN target IS NULL THEN 'loop' ELSE 'missing' END AS outcome",
+        "target AS root_item_id",
+        "order_id AS root_order_id",
+        "int(depth) AS depth",
+    )
+
+
+def linked_ticket_cases(spark: SparkSession, source: Source) -> DataFrame:
+    """Tickets joined by a booking or a mail, over any number of steps, as cases with their total loss.
+
+    A loss split over several tickets can stay under the review threshold in each and exceed it as a case.
+    """
+    tables = Warehouse.open(spark, source)
+    tickets = tables["tickets"]
+    mail = tables["ticket_mail"].select("mail_id", "ticket_id").distinct()
+    known_mail = skew_join(mail, tickets.select("ticket_id"), ["ticket_id"], "left_semi")
+    edges = star_edges(tickets, "order_item_id", "ticket_id").union(star_edges(known_mail, "mail_id", "ticket_id"))
+    components = connected_components(edges).withColumnRenamed("node", "ticket_id")
+    members = tickets.join(components, "ticket_id", "left").selectExpr(
+        "ticket_id", "coalesce(component, ticket_id) AS component", "losses_sum"
+    )
+    members = materialize(members, "case-members")
+    cases = members.groupBy("component").agg(
+        *named(case_id="min(ticket_id)", case_size="count(*)", case_losses=total("losses_sum"))
+    )
+    return skew_join(members, cases, ["component"]).select("ticket_id", "case_id", "case_size", "case_losses")

@@ -1,0 +1,54 @@
+"""Finding the order that a replacement booking probably replaces, when nobody linked the two."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns, named
+from lossbook.functions.text import normalized_name
+from lossbook.operators.joins import skew_join, union_all
+from lossbook.operators.scans import scan, slice_hot_keys
+from lossbook.sources.storage import materialize
+
+_STAY = ["guest", "arrival_date", "departure_date"]
+
+
+def _stays(bookings: DataFrame) -> DataFrame:
+    return bookings.withColumn("guest", normalized_name("guest_name")).select("item_id", "created_at", *_STAY).dropna()
+
+
+def closest_originals(replacements: DataFrame, originals: DataFrame, max_days: int) -> DataFrame:
+    """Per replacement with any candidate: their number, the closest one, and its `day_gap`.
+
+    A candidate is an earlier original for the same guest, with arrival and departure each at most
+    `max_days` away. Bookings are never paired, as a placeholder name may stand on millions of them.
+    Each replacement instead takes its place in the time line of every nearby stay, and reads off how
+    many originals came before it and which came last.
+    """
+    seekers = _stays(replacements)
+    offered = materialize(skew_join(_stays(originals), seekers.select("guest").distinct(), ["guest"], "left_semi"), "originals")
+    shifted = seekers.selectExpr("*", f"explode(sequence(-{max_days}, {max_days})) AS shift").selectExpr(
+        "item_id", "created_at", "guest", "date_add(arrival_date, shift) AS arrival_date", "departure_date AS leaves", "shift"
+    )
+    visits = (
+        skew_join(shifted, offered.select(*_STAY).distinct(), ["guest", "arrival_date"])
+        .where(f"abs(datediff(departure_date, leaves)) <= {max_days}")
+        .selectExpr(*_STAY, "created_at", "item_id", "abs(shift) + abs(datediff(departure_date, leaves)) AS day_gap")
+    )
+    # At equal times a replacement sorts first, since only strictly earlier originals count, and the lowest id last.
+    order = ["created_at", "is_original", "descending_id"]
+    events = union_all(visits, offered).withColumns(columns(is_original="day_gap IS NULL", descending_id="~item_id"))
+    seen = scan(
+        slice_hot_keys(materialize(events, "stay-events"), _STAY, order),
+        _STAY,
+        order,
+        previous=columns(latest="IF(is_original, struct(created_at, descending_id), NULL)"),
+        totals=columns(earlier="int(is_original)"),
+    )
+    found = seen.where("NOT is_original AND earlier > 0").groupBy("item_id")
+    return found.agg(
+        *named(
+            candidates="sum(earlier)",
+            original_item_id="~max(struct(-day_gap, latest)).latest.descending_id",
+            day_gap="min(day_gap)",
+        )
+    )

@@ -1,0 +1 @@
+"""Can past outcomes do better than the fixed loss thresholds and the flat recovery rate?"""

@@ -1,0 +1,70 @@
+"""Labelled examples for the models. Features hold only what was known before the outcome."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import EXTERNAL_SOURCES
+from lossbook.functions.columns import columns, named
+from lossbook.operators.joins import skew_join
+from lossbook.operators.versions import first_version, last_version
+from lossbook.plans.attribution import datasets
+from lossbook.plans.ledger.disputes import DISPUTE, PARTY, party_columns
+from lossbook.sources.warehouse import Warehouse
+
+# Each step is a feature of its own, so neighbouring amounts share most of their weights.
+_LOSS_STEPS = (-1000, -200, -50, -10, 0, 50, 150, 300, 500, 1000, 2000)
+_DISPUTE_STEPS = (1_000, 3_000, 10_000, 30_000, 100_000)
+
+TICKET_FEATURES = (
+    *(f"loss_step_{n}" for n in range(len(_LOSS_STEPS))),
+    *"owner_id source is_external segment payments pays_supplier pays_client pays_out".split(),
+)
+DISPUTE_FEATURES = (*(f"sum_step_{n}" for n in range(len(_DISPUTE_STEPS))), *PARTY, "dispute_sum_currency")
+
+
+def _steps(name: str, amount: str, edges: tuple[int, ...]) -> dict[str, str]:
+    return {f"{name}_step_{n}": f"{amount} >= {edge}" for n, edge in enumerate(edges)}
+
+
+def reviewed_tickets(tables: Warehouse, study: str, reviewer: int, test_from: date) -> DataFrame:
+    """Each listed ticket as it stood before its review, and whether the review found an error."""
+    cohort = datasets.listed(tables, [study])
+    by_others = tables["payment_history"].where(f"NOT modified_by_id <=> {reviewer}")
+    entered = (
+        skew_join(by_others, cohort.select("ticket_id", "state_date"), ["ticket_id"])
+        .where("date(modified_dt) <= state_date")
+        .groupBy("ticket_id")
+        .agg(
+            *named(
+                payments="IF(min(payment_id) = max(payment_id), 'one', 'several')",
+                pays_supplier="bool_or(payment_party_type <=> 'Supplier')",
+                pays_client="bool_or(payment_party_type <=> 'Client')",
+                pays_out="bool_or(compensation_type <=> 'Money paid')",
+            )
+        )
+    )
+    described = columns(
+        split=f"IF(state_date < DATE '{test_from}', 'train', 'test')",
+        is_error="int(gross > 0)",
+        is_external=F.col("source").isin(*EXTERNAL_SOURCES),
+        **_steps("loss", "losses", _LOSS_STEPS),
+    )
+    tickets = datasets.corrections(tables, cohort, reviewer).join(entered, "ticket_id", "left")
+    return tickets.withColumns(described).select("ticket_id", "split", "is_error", "losses", *TICKET_FEATURES)
+
+
+def opened_disputes(tables: Warehouse, test_from: date) -> DataFrame:
+    """Each dispute as it was opened, and whether it ended refunded; null while it has no verdict."""
+    history = tables["dispute_history"]
+    endings = last_version(history, DISPUTE).selectExpr(
+        *DISPUTE, "IF(is_active, CASE status WHEN 'Refunded' THEN 1 WHEN 'Not refunded' THEN 0 END, NULL) AS refunded"
+    )
+    described = columns(
+        split=f"CASE WHEN refunded IS NULL THEN 'open' WHEN modified_dt < DATE '{test_from}' THEN 'train' ELSE 'test' END",
+        **party_columns(),
+        **_steps("sum", "dispute_sum * dispute_sum_rate", _DISPUTE_STEPS),
+    )
+    disputes = first_version(history, DISPUTE).join(endings, DISPUTE)
+    return disputes.withColumns(described).select(*DISPUTE, "split", "refunded", *DISPUTE_FEATURES)

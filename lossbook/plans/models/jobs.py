@@ -1,0 +1,56 @@
+"""Entry points of the models. Each saves its `model` and a `quality` report on the rows it did not learn from."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import DEFAULT_REVIEWER, RecoveryPolicy, Thresholds
+from lossbook.plans.attribution.datasets import RESEARCH_STUDY
+from lossbook.plans.models.examples import DISPUTE_FEATURES, TICKET_FEATURES, opened_disputes, reviewed_tickets
+from lossbook.plans.models.scoring import fit_and_score, held_out_quality
+from lossbook.sources.sinks import write_table
+from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.warehouse import Source, Warehouse
+
+
+def review_error_model(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    study: str = RESEARCH_STUDY,
+    reviewer: int = DEFAULT_REVIEWER,
+    test_from: date = date(2026, 1, 1),
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """Each listed ticket's `risk` of needing a correction, learned from the tickets listed before `test_from`.
+
+    The report holds the model against the fixed thresholds, which it could replace.
+    """
+    folder = Folder.for_output(spark, out_dir) / "review_error_model"
+    tickets = materialize(reviewed_tickets(Warehouse.open(spark, source), study, reviewer, test_from), "examples")
+    scored = fit_and_score(tickets, TICKET_FEATURES, "is_error", "risk", folder / "model", penalty=15.0, prior=0.5)
+    rivals = {"model": F.col("risk"), "thresholds": thresholds.beyond()}
+    write_table(held_out_quality(scored, "is_error", rivals), folder / "quality")
+    return scored.select("ticket_id", "split", "is_error", "risk")
+
+
+def dispute_recovery_model(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    test_from: date = date(2026, 4, 1),
+    policy: RecoveryPolicy = RecoveryPolicy(),
+) -> DataFrame:
+    """Each dispute's `chance` of a refund, learned from the decided disputes opened before `test_from`.
+
+    The report holds the model against the ledger's flat fallback rate, which it could replace.
+    """
+    folder, fallback = Folder.for_output(spark, out_dir) / "dispute_recovery_model", float(policy.fallback_rate)
+    disputes = materialize(opened_disputes(Warehouse.open(spark, source), test_from), "examples")
+    scored = fit_and_score(disputes, DISPUTE_FEATURES, "refunded", "chance", folder / "model", penalty=1.0, prior=fallback)
+    rivals = {"model": F.col("chance"), "fallback_rate": F.lit(fallback)}
+    write_table(held_out_quality(scored, "refunded", rivals), folder / "quality")
+    return scored.select("generation", "dispute_id", "split", "refunded", "chance")

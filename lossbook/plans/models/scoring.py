@@ -1,0 +1,60 @@
+"""Fitting, saving and judging a probability model over categorical features."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.sources.storage import Folder
+
+# Hashing keeps the model this size however many owners or parties there are, and scores unseen values.
+HASHED_FEATURES = 2**15
+# Far coarser than the floating-point noise of a distributed fit, so reruns agree.
+SCORE_DECIMALS = 4
+
+
+def fit_and_score(
+    examples: DataFrame, features: Sequence[str], label: str, score: str, folder: Folder, penalty: float, prior: float
+) -> DataFrame:
+    """Fit a logistic regression to the 'train' split, save it, and add `score` from the reloaded model.
+
+    The L2 `penalty` is on the whole fit rather than per row, so a rare value stays near the average
+    until it has the evidence to move. If training lacks one of the labels, every row gets the observed
+    share smoothed towards `prior`.
+    """
+    texts = {f"_{name}": F.expr(f"coalesce(string({name}), 'null')") for name in features}
+    inputs = examples.withColumns(texts)
+    train = inputs.where("split = 'train'")
+    size, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    if 0 < positives < size:
+        hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
+        stages = [hasher, LogisticRegression(labelCol=label, regParam=penalty / size, standardization=False, tol=1e-5)]
+    else:
+        stages = [SQLTransformer(statement=f"SELECT *, double({(positives + prior) / (size + 1)}) AS share FROM __THIS__")]
+    Pipeline(stages=stages).fit(train).write().overwrite().save(folder.path)
+
+    scored = PipelineModel.load(folder.path).transform(inputs)
+    chance = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("share")
+    return scored.select(*examples.columns, F.round(chance, SCORE_DECIMALS).alias(score))
+
+
+def held_out_quality(scored: DataFrame, label: str, predictors: Mapping[str, Column]) -> DataFrame:
+    """Per predictor, on the 'test' split: the area under the ROC curve, ties counting half, and the squared error."""
+    guesses = [F.struct(*named(predictor=F.lit(name), guess=guess.cast("double"))) for name, guess in predictors.items()]
+    tested = scored.where("split = 'test'").select(label, F.inline(F.array(*guesses)))
+    # Rounded scores leave at most 10,001 rows per predictor for the window.
+    levels = tested.groupBy("predictor", "guess").agg(*named(yes=f"count_if({label} = 1)", no=f"count_if({label} = 0)"))
+    ranked = levels.withColumn("beaten", F.expr("sum(no) OVER (PARTITION BY predictor ORDER BY guess) - no / 2"))
+    return ranked.groupBy("predictor").agg(
+        *named(
+            test_rows="sum(yes + no)",
+            positives="sum(yes)",
+            area_under_roc="try_divide(sum(yes * beaten), double(sum(yes)) * sum(no))",
+            mean_squared_error="sum(yes * pow(1 - guess, 2) + no * pow(guess, 2)) / sum(yes + no)",
+        )
+    )

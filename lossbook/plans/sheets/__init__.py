@@ -1,0 +1 @@
+"""From hand-edited review sheets to clean ticket lists (cohorts)."""

@@ -1,0 +1,118 @@
+"""Checks on review sheets. Each gives a report over all sheets; `reject_any` turns a report into a gate."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.errors import InputRejected
+from lossbook.functions.columns import columns, named
+from lossbook.functions.text import leading_date, trimmed
+from lossbook.operators.joins import skew_join
+from lossbook.plans.sheets.ingest import COUNTER, FILE, ROW, Sheets
+from lossbook.sources.sinks import write_table
+from lossbook.sources.storage import Folder
+
+DAILY, MAIN, CLOSED, ZERO_LOSSES, MARKS = "daily", "main", "closed", "zero_losses", "marks"
+WEEKLY_CATEGORIES = (MAIN, CLOSED, ZERO_LOSSES)
+
+_IS_DAILY = f"category = '{DAILY}'"
+# The columns that must be present and filled, and in which sheets.
+_REQUIRED = {
+    "ticket_id": "true",
+    "state_date": "true",
+    "ticket_link": _IS_DAILY,
+    COUNTER: f"category IN ('{MAIN}', '{CLOSED}')",
+}
+# Column, problem, and the test that finds it: in a sheet as a whole, and in single rows.
+_SHEET_CHECKS = [
+    *((name, "missing", f"{applies} AND at.{name} IS NULL") for name, applies in _REQUIRED.items()),
+    *((name, "missing", f"at.{name} IS NULL") for name in ("log", "com")),
+    ("folder", "unknown_category", f"category NOT IN {(DAILY, *WEEKLY_CATEGORIES)}"),
+]
+_ROW_CHECKS = [
+    *((name, "empty", f"{applies} AND at.{name} IS NOT NULL AND {name} IS NULL") for name, applies in _REQUIRED.items()),
+    ("ticket_link", "unknown_prefix", f"{_IS_DAILY} AND ticket_link IS NOT NULL AND db_type IS NULL"),
+    ("dop_check", "not_true", f"{_IS_DAILY} AND dop_check <> 'true'"),
+]
+
+
+def _finding(name: str, problem: str, test: str, bad_rows: str) -> str:
+    return f"IF({test}, struct('{name}' AS column_name, '{problem}' AS problem, {bad_rows} AS bad_rows), NULL)"
+
+
+def problems(sheets: Sheets) -> DataFrame:
+    """One row per sheet, column and problem. A sound sheet gives none."""
+    counts = sheets.rows().groupBy(*FILE).agg(
+        *named(file_rows="count(*)", **{f"bad_{n}": f"count_if({test})" for n, (_, _, test) in enumerate(_ROW_CHECKS)})
+    )
+    findings = [_finding(*check, bad_rows="bigint(NULL)") for check in _SHEET_CHECKS]
+    findings += [_finding(name, problem, f"bad_{n} > 0", f"bad_{n}") for n, (name, problem, _) in enumerate(_ROW_CHECKS)]
+    return (
+        sheets.files()
+        .join(counts, FILE, "left")
+        .selectExpr(*FILE, "coalesce(file_rows, 0) AS file_rows", f"array({', '.join(findings)}) AS findings")
+        .selectExpr(*FILE, "inline(array_compact(findings))", "file_rows")
+    )
+
+
+def reject_any(report: DataFrame, what: str) -> None:
+    """Stop the run if the report has a row, and show the first few."""
+    examples = [", ".join(map(str, row)) for row in report.take(5)]
+    if examples:
+        raise InputRejected(f"{what}, such as: {'; '.join(examples)}")
+
+
+def quarantine(sheets: Sheets, report: DataFrame, folder: Folder, strict: bool = False) -> Sheets:
+    """Set aside every sheet named in the report, with its problems, and return the sound sheets.
+
+    With `strict`, a single problem stops the run before anything is written.
+    """
+    if strict:
+        reject_any(report, "review files have problems")
+    rejected = write_table(report, folder / "problems").select(*FILE).distinct()
+    write_table(skew_join(sheets.cells, rejected, FILE, "left_semi").select(*ROW, "cells"), folder / "files")
+    return Sheets(skew_join(sheets.cells, rejected, FILE, "left_anti"), sheets.company)
+
+
+def header_differences(sheets: Sheets, expected: Sequence[str]) -> DataFrame:
+    """Each header, exactly as stored, against a fixed column list."""
+    wanted = F.array(*map(F.lit, expected))
+    return (
+        sheets.files()
+        .withColumns(columns(header="transform(coalesce(header, array()), name -> coalesce(name, ''))", wanted=wanted))
+        .withColumns(
+            columns(missing="array_except(wanted, header)", extra="filter(header, name -> NOT array_contains(wanted, name))")
+        )
+        .selectExpr(
+            *FILE,
+            "array_join(missing, ',') AS missing",
+            "array_join(extra, ',') AS extra",
+            "CASE WHEN header = wanted THEN 'ok' WHEN size(missing || extra) = 0 THEN 'reordered' ELSE 'different' END AS verdict",
+        )
+    )
+
+
+def with_file_period(rows: DataFrame) -> DataFrame:
+    """Add the period that the sheet's name gives, `<first date>_<last date>_...`, and how each row breaks it."""
+    name = F.col("file_name")
+    is_zero = trimmed("losses_sum_usd").rlike(r"\A0(\.0+)?\z").eqNullSafe(True)
+    return rows.withColumns({"period_start": leading_date(name), "period_end": leading_date(name.substr(12, 10))}).withColumns(
+        columns(
+            early="(state_date < period_start) <=> true",
+            late="(state_date > period_end) <=> true",
+            undated="state_date IS NULL",
+            nonzero=F.when(F.col("category") == ZERO_LOSSES, ~is_zero),
+        )
+    )
+
+
+def period_report(dated: DataFrame) -> DataFrame:
+    """Count the flags of `with_file_period` per sheet. `nonzero_rows` is null outside the zero-loss sheets."""
+    return dated.groupBy(*FILE, "period_start", "period_end").agg(
+        *named(
+            row_count="count(*)",
+            **{f"{flag}_rows": f"sum(int({flag}))" for flag in ("early", "late", "undated", "nonzero")},
+            passed="NOT bool_or(early OR late OR undated OR nonzero <=> true)",
+        )
+    )

@@ -1,0 +1,95 @@
+"""Reducing sheet rows to one row per ticket, and reporting on what was reduced."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.errors import InputRejected
+from lossbook.functions.columns import named
+from lossbook.functions.text import is_filled
+from lossbook.operators.statistics import first_values
+from lossbook.operators.versions import top_per_key
+from lossbook.plans.sheets import checks
+from lossbook.plans.sheets.ingest import COUNTER, INGESTED, ROW, Sheets
+from lossbook.sources.csv_files import read_csv, write_csv
+from lossbook.sources.schemas import DAY, ID, INT, TEXT, schema_of
+from lossbook.sources.sinks import write_table
+from lossbook.sources.storage import Folder, materialize
+
+SAMPLE_SIZE = 10
+DAILY_COHORT = schema_of(ticket_id=ID, state_date=DAY, log=TEXT, com=TEXT, db_type=TEXT, file_name=TEXT, row_no=INT)
+CATEGORY_COHORTS = schema_of(cohort=TEXT, ticket_id=ID, state_date=DAY, log=TEXT, com=TEXT, category=TEXT)
+
+
+def best_first() -> list[Column | str]:
+    """A ticket's marked row wins, so a review is never lost; then the earliest; then the order of the sheets."""
+    return [~is_filled("log"), "state_date", *ROW]
+
+
+def first_checks(sheets: Sheets) -> DataFrame:
+    """The rows of daily sheets, without the second looks at tickets that were reviewed before."""
+    return sheets.rows().where("NOT dop_check <=> 'true'")
+
+
+def publish_daily_cohort(sheets: Sheets, folder: Folder, strict: bool = False) -> DataFrame:
+    """Validate the daily sheets and write their `cohort`, `report` and `quarantine` into the folder."""
+    daily = sheets.only(checks.DAILY)
+    sound = checks.quarantine(daily, checks.problems(daily), folder / "quarantine", strict)
+    rows = materialize(first_checks(sound).select(*INGESTED), "daily-rows")
+    write_csv(top_per_key(rows, ["ticket_id"], best_first()).select(*DAILY_COHORT.names), folder / "cohort")
+    write_table(profile(rows, perimeter=F.col("db_type")), folder / "report")
+    return read_csv(folder / "cohort", DAILY_COHORT)
+
+
+def publish_category_cohorts(sheets: Sheets, folder: Folder, strict: bool = False) -> DataFrame:
+    """Validate the weekly sheets and write their `cohorts`, `report` and `quarantine` into the folder.
+
+    Main and closed sheets list a ticket in every week its loss moves; only its first week counts.
+    """
+    weekly = sheets.without(checks.DAILY, checks.MARKS)
+    first_week = f"category = '{checks.ZERO_LOSSES}' OR {COUNTER} = 1"
+    if strict and weekly.only(checks.MAIN).rows().where(first_week).isEmpty():
+        raise InputRejected("the main cohort would be empty")
+    sound = checks.quarantine(weekly, checks.problems(weekly), folder / "quarantine", strict)
+    rows = materialize(sound.rows().where(first_week).select(*INGESTED, "category"), "weekly-rows")
+    cohort = F.expr(f"explode(IF(category = '{checks.MAIN}', array('all', 'main'), array('all')))")
+    chosen = top_per_key(rows.withColumn("cohort", cohort), ["cohort", "ticket_id"], best_first())
+    write_csv(chosen.select(*CATEGORY_COHORTS.names), folder / "cohorts", ["cohort"], ["ticket_id"])
+    write_table(profile(rows, category=F.col("category")), folder / "report")
+    return read_csv(folder / "cohorts", CATEGORY_COHORTS)
+
+
+def profile(rows: DataFrame, **grains: Column) -> DataFrame:
+    """Rows, tickets, surplus duplicates, marked tickets and dates, per label of each grain and in total."""
+    labels = [F.struct(*named(grain=F.lit(name), label=label)) for name, label in {**grains, "total": F.lit("all")}.items()]
+    tickets = (
+        rows.where("ticket_id IS NOT NULL")
+        .select("ticket_id", "state_date", is_filled("log").alias("marked"), F.inline(F.array(*labels)))
+        .groupBy("grain", "label", "ticket_id")
+        .agg(*named(listed="count(*)", marked="bool_or(marked)", first_date="min(state_date)", last_date="max(state_date)"))
+    )
+    return tickets.groupBy("grain", "label").agg(
+        *named(
+            row_count="sum(listed)",
+            tickets="count(*)",
+            surplus="sum(listed - 1)",
+            marked_tickets="count_if(marked)",
+            first_date="min(first_date)",
+            last_date="max(last_date)",
+        )
+    )
+
+
+def duplicates(rows: DataFrame, source: str, within: Sequence[str] = ()) -> DataFrame:
+    """Tickets that have several rows, counted by the combination of their rows' `source`, with examples."""
+    per_source = rows.where("ticket_id IS NOT NULL").groupBy(*within, "ticket_id", source).agg(*named(copies="count(*)"))
+    # A ticket's list has one entry per source, however many rows it has there.
+    tickets = per_source.groupBy(*within, "ticket_id").agg(
+        *named(seen=f"sort_array(collect_list(struct({source} AS name, copies)))", listed="sum(copies)")
+    )
+    spelled_out = "array_join(flatten(transform(seen, entry -> array_repeat(entry.name, int(entry.copies)))), ' + ')"
+    repeated = tickets.where("listed > 1").withColumn("sources", F.expr(spelled_out))
+    keys = [*within, "sources"]
+    counts = repeated.groupBy(*keys).agg(*named(tickets="count(*)", row_count="sum(listed)"))
+    return counts.join(first_values(repeated, keys, ["ticket_id"], "ticket_id", SAMPLE_SIZE, "sample_ids"), keys)

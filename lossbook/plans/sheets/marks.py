@@ -1,0 +1,100 @@
+"""A colleague's mark sheets, which name tickets only by link, and their way into the zero-loss sheets."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns, named
+from lossbook.functions.text import DIGITS, is_filled, number_in, trimmed
+from lossbook.operators.joins import skew_join, union_all
+from lossbook.operators.statistics import first_values
+from lossbook.operators.versions import top_per_key
+from lossbook.plans.sheets.checks import MARKS
+from lossbook.plans.sheets.cohorts import SAMPLE_SIZE
+from lossbook.plans.sheets.ingest import FILE, ROW, Sheets
+from lossbook.sources.storage import materialize
+
+MARK = ["file_name", "ticket_id"]
+
+
+def linked_rows(sheets: Sheets) -> DataFrame:
+    """Rows of mark sheets with the `ticket_id` that their link ends in, and trimmed marks that are never null."""
+    marks = {name: F.coalesce(trimmed(name), F.lit("")) for name in ("log", "com")}
+    return sheets.rows().withColumns({"ticket_id": number_in("ticket_link", rf"/tickets/{DIGITS}/?\z"), **marks})
+
+
+def mark_problems(sheets: Sheets) -> DataFrame:
+    """The mark sheets that lack a column or have an unreadable link, with examples of either."""
+    lacking = "concat_ws(',', " + ", ".join(f"IF(at.{n} IS NULL, '{n}', NULL)" for n in ("ticket_link", "log", "com")) + ")"
+    incomplete = sheets.files().selectExpr(*FILE, "'missing' AS problem", f"{lacking} AS examples").where("examples <> ''")
+    unreadable = linked_rows(sheets).where("ticket_id IS NULL").fillna("(empty)", ["ticket_link"])
+    bad_links = first_values(unreadable, FILE, ["row_no"], "ticket_link", SAMPLE_SIZE, "examples")
+    return union_all(incomplete, bad_links.withColumn("problem", F.lit("unreadable_link")))
+
+
+def one_per_ticket(linked: DataFrame) -> DataFrame:
+    """One mark per file name and ticket: a filled one wins, then the first."""
+    return top_per_key(linked, MARK, [F.expr("log = ''"), "folder", "row_no"]).select(*MARK, "row_no", "log", "com")
+
+
+def clean_marks(sheets: Sheets) -> DataFrame:
+    """The marks of a batch's sound mark sheets, stored for repeated use."""
+    marks = sheets.only(MARKS)
+    sound = skew_join(linked_rows(marks), mark_problems(marks), FILE, "left_anti")
+    return materialize(one_per_ticket(sound), "marks")
+
+
+def with_new_marks(extracts: Sheets, marks: DataFrame) -> DataFrame:
+    """Every data row of the extracts with its `action` and the `log` and `com` that result from it.
+
+    An extract that has marks under its name loses its old ones: a row is 'matched' or 'cleared'. Any
+    other extract is 'skipped'.
+    """
+    names = marks.select("file_name").distinct().withColumn("has_marks", F.lit(True))
+    rows = skew_join(extracts.all_rows, names, ["file_name"], "left")
+    rows = skew_join(rows, marks.selectExpr(*MARK, "struct(log, com) AS mark"), MARK, "left")
+    return rows.withColumns(
+        columns(
+            action="CASE WHEN mark IS NOT NULL THEN 'matched' WHEN has_marks THEN 'cleared' ELSE 'skipped' END",
+            **{name: f"IF(has_marks, coalesce(mark.{name}, ''), {name})" for name in ("log", "com")},
+        )
+    ).drop("mark", "has_marks")
+
+
+def rewritten_sheets(extracts: Sheets, marked: DataFrame) -> DataFrame:
+    """The extracts as sheets again, with the new marks in their cells. Absent mark columns are appended."""
+    added = "array_compact(array(IF(at.log IS NULL, 'log', NULL), IF(at.com IS NULL, 'com', NULL)))"
+    updated = marked.where("action <> 'skipped'").withColumn("new_header", F.expr(f"header || {added}"))
+    cell = """CASE i + 1 WHEN coalesce(at.log, size(header) + 1) THEN log
+        WHEN coalesce(at.com, size(new_header)) THEN com ELSE get(cells, i) END"""
+    headers = updated.selectExpr(*FILE, "0 AS row_no", "new_header AS cells").distinct()
+    return union_all(
+        skew_join(extracts.cells, headers.select(*FILE), FILE, "left_anti").select(*ROW, "cells"),
+        headers,
+        updated.selectExpr(*ROW, f"transform(new_header, (name, i) -> {cell}) AS cells"),
+    )
+
+
+def orphans(marks: DataFrame, extract_rows: DataFrame) -> DataFrame:
+    """Per mark file: its marks, and the filled ones whose ticket is not in the extract of the same name."""
+    listed = extract_rows.select(*MARK).distinct().withColumn("listed", F.lit(True))
+    judged = marks.join(listed, MARK, "left").withColumn("orphan", F.expr("log <> '' AND listed IS NULL"))
+    counts = judged.groupBy("file_name").agg(
+        *named(marks="count(*)", filled_marks="count_if(log <> '')", orphans="count_if(orphan)")
+    )
+    examples = first_values(judged.where("orphan"), ["file_name"], ["row_no", "ticket_id"], "ticket_id", SAMPLE_SIZE, "sample_ids")
+    return counts.join(examples, "file_name", "left").fillna("", ["sample_ids"])
+
+
+def transfer_report(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per extract: whether it had a marks file, its tickets, the marked ones, and marks that found no ticket."""
+    tickets = rows.groupBy(*FILE, "ticket_id").agg(
+        *named(skipped="bool_or(action = 'skipped')", marked=F.bool_or(is_filled("log")))
+    )
+    files = tickets.groupBy(*FILE).agg(
+        *named(
+            has_marks_file="NOT bool_or(skipped)",
+            tickets="count(ticket_id)",
+            marked_tickets="count_if(marked AND ticket_id IS NOT NULL)",
+        )
+    )
+    return files.join(orphans(marks, rows).select("file_name", "orphans"), "file_name", "left").fillna(0, ["orphans"])

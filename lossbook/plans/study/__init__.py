@@ -1,0 +1 @@
+"""Did the change of review workflow pay off? Period datasets, outlier capping and the comparison."""

@@ -1,0 +1,63 @@
+"""Capping a period dataset, so that one booking priced in the wrong currency cannot decide a comparison."""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import columns, named
+from lossbook.functions.money import ratio
+from lossbook.operators.joins import broadcast_if_small, skew_join
+from lossbook.operators.outliers import DEFAULT_GAP, LIMIT_METHODS, bin_of, body_limits, capped, gap_bins
+from lossbook.operators.scans import scan, slice_hot_keys
+from lossbook.operators.versions import top_per_key
+from lossbook.sources.storage import materialize
+
+SERIES = ["study", "measure"]
+# Each capped column, and the measure whose limit caps it.
+CAPPED_BY = {"net": "gross", "gross": "gross", "mail_sum": "mail_sum", "dispute_sum": "dispute_sum"}
+MEASURES = list(dict.fromkeys(CAPPED_BY.values()))
+# How many ordinary values the outlier report shows below the outliers.
+SHOWN_BELOW = 5
+
+
+def _amounts(dataset: DataFrame) -> DataFrame:
+    return dataset.unpivot(["study", "ticket_id"], MEASURES, "measure", "amount").where("amount > 0")
+
+
+def limits(dataset: DataFrame, method: str = "body", gap: Decimal = DEFAULT_GAP) -> DataFrame:
+    """The cap of each study and measure, with what it cuts. `method` is 'body' or 'top_run'."""
+    return LIMIT_METHODS[method](gap_bins(_amounts(dataset), SERIES, gap), SERIES)
+
+
+def with_caps(dataset: DataFrame, stored_limits: DataFrame) -> DataFrame:
+    """Apply stored `limits`, and add whether the row was `capped`. Flags, signs, zeros and nulls stay."""
+    per_study = stored_limits.groupBy("study").agg(
+        *named(**{f"{name}_limit": f"max(IF(measure = '{name}', cap_limit, NULL))" for name in MEASURES})
+    )
+    beyond = " OR ".join(f"abs({name}) > {measure}_limit" for name, measure in CAPPED_BY.items())
+    caps = {name: capped(name, f"{measure}_limit") for name, measure in CAPPED_BY.items()}
+    joined = skew_join(dataset, broadcast_if_small(per_study), ["study"], "left")
+    return joined.withColumns(columns(**caps, capped=f"({beyond}) <=> true")).select(*dataset.columns, "capped")
+
+
+def cap_outliers(dataset: DataFrame, method: str = "body", gap: Decimal = DEFAULT_GAP) -> DataFrame:
+    """Find each study's limits and apply them."""
+    stored = materialize(dataset, "uncapped")
+    return with_caps(stored, materialize(limits(stored, method, gap), "limits"))
+
+
+def top_of_each_series(dataset: DataFrame, gap: Decimal = DEFAULT_GAP) -> DataFrame:
+    """Each measure's outliers and the few values below them, with their `place` and `ratio` to the next."""
+    amounts = materialize(_amounts(dataset), "amounts")
+    bins = gap_bins(amounts, SERIES, gap)
+    judged = bins.join(body_limits(bins, SERIES), SERIES).withColumn("shown", F.expr(f"greatest(outliers, 1) + {SHOWN_BELOW}"))
+    leading = broadcast_if_small(materialize(judged.where("above <= shown"), "leading-bins"))
+    rows = skew_join(amounts.withColumns(columns(bin=bin_of(gap), descending="-amount")), leading, [*SERIES, "bin"])
+
+    # The body may be huge and only its head is shown. Outliers are all shown, however many there are.
+    order = ["descending", "ticket_id"]
+    head = top_per_key(rows.where("above >= outliers"), SERIES, order, SHOWN_BELOW + 2)
+    candidates = slice_hot_keys(materialize(rows.where("above < outliers").unionByName(head), "top-amounts"), SERIES, order)
+    ranked = scan(candidates, SERIES, order, following=columns(next_amount="amount"), totals=columns(place="1"))
+    return ranked.where("place <= shown").withColumn("ratio", ratio("amount", "next_amount"))

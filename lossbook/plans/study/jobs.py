@@ -1,0 +1,177 @@
+"""Entry points of the before-and-after study. `studies` names the earlier period, then the later one."""
+
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import DEFAULT_PERIOD, DEFAULT_REVIEWER, Period, Thresholds
+from lossbook.functions.columns import named
+from lossbook.functions.money import ratio, total
+from lossbook.operators.outliers import DEFAULT_GAP
+from lossbook.operators.statistics import bootstrap_means
+from lossbook.plans.attribution import datasets
+from lossbook.plans.attribution.datasets import PERIOD_STUDIES, PERIOD_WEEKS
+from lossbook.plans.attribution.jobs import review_outcomes
+from lossbook.plans.audit import extract
+from lossbook.plans.audit.rulebook import Rulebook
+from lossbook.plans.study import capping, measures, publishing
+from lossbook.plans.study.stages import Study
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Source, Warehouse
+
+
+def finalize_period(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    results_dir: str | None = None,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    reviewer: int = DEFAULT_REVIEWER,
+    method: str = "body",
+    gap: Decimal = DEFAULT_GAP,
+) -> DataFrame:
+    """Each study's final dataset: its perimeters' results, checked, merged and with outliers capped.
+
+    `results_dir` is where `review_outcomes` published them; without it they are computed first. Only the
+    named studies are replaced, and only after every check has passed.
+    """
+    tables, folder = Warehouse.open(spark, source), Folder.for_output(spark, out_dir)
+    if results_dir is None:
+        review_outcomes(spark, tables, folder.path, studies=studies, reviewer=reviewer)
+    results = Folder(spark, results_dir or folder) / "review_outcomes"
+    stored = publishing.publish_final_datasets(results, datasets.listed(tables, studies), folder / "periods", method, gap)
+    return stored.where(F.col("study").isin(*studies))
+
+
+def compare_periods(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    datasets_dir: str | None = None,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    reviewer: int = DEFAULT_REVIEWER,
+) -> DataFrame:
+    """The before-and-after table of review volume and value, in 22 lines.
+
+    `datasets_dir` is where `finalize_period` published both datasets; without it they are computed first.
+    """
+    folder = Folder.for_output(spark, out_dir)
+    if datasets_dir is None:
+        finalize_period(spark, source, folder.path, studies=studies, reviewer=reviewer)
+    stored = Folder(spark, datasets_dir or folder) / "periods" / "datasets"
+    return publishing.publish_comparison(stored, studies, folder / "comparison")
+
+
+def before_after_study(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    reviewer: int = DEFAULT_REVIEWER,
+    weeks: int = PERIOD_WEEKS,
+) -> DataFrame:
+    """The comparison straight from the review sheets: the weekly workflow's against the daily one's.
+
+    Run again with the same `out_dir`, it skips finished stages and redoes one that was cut short.
+    """
+    study = Study(Warehouse.open(spark, source), Folder.for_output(spark, out_dir) / "study", reviewer, weeks, sheets_dir)
+    study.run()
+    return study.comparison()
+
+
+def period_stats(
+    spark: SparkSession, source: Source, *, studies: Sequence[str] = PERIOD_STUDIES, reviewer: int = DEFAULT_REVIEWER
+) -> DataFrame:
+    """How much each period reviewed and what that was worth, with outliers capped."""
+    return measures.period_measures(capping.cap_outliers(_outcomes(spark, source, studies, reviewer)), studies)
+
+
+def cap_top_outliers(
+    spark: SparkSession, source: Source, *, studies: Sequence[str] = PERIOD_STUDIES, reviewer: int = DEFAULT_REVIEWER
+) -> DataFrame:
+    """The period amounts under the milder, earlier rule, which caps only a run of doublings at the very top."""
+    amounts = _outcomes(spark, source, studies, reviewer).select("study", "ticket_id", *capping.CAPPED_BY)
+    return capping.cap_outliers(amounts, "top_run")
+
+
+def outlier_report(
+    spark: SparkSession, source: Source, *, studies: Sequence[str] = PERIOD_STUDIES, reviewer: int = DEFAULT_REVIEWER
+) -> DataFrame:
+    """The top of each capped measure, so that a person can judge the cap and look up the tickets it cuts."""
+    return capping.top_of_each_series(_outcomes(spark, source, studies, reviewer)).select(
+        *"study measure place ticket_id amount ratio group_no cap_limit events outliers sum_before sum_after".split(),
+        *named(mean_before=ratio("sum_before", "events"), mean_after=ratio("sum_after", "events")),
+    )
+
+
+def robustness_check(
+    spark: SparkSession,
+    source: Source,
+    *,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    reviewer: int = DEFAULT_REVIEWER,
+    top: int = 10,
+    large: int = 500,
+) -> DataFrame:
+    """Whether the growth in review value is broad, or rests on each period's few largest corrections."""
+    dataset = capping.cap_outliers(_outcomes(spark, source, studies, reviewer))
+    return measures.with_and_without_top(dataset.select("study", "ticket_id", "gross", "net"), *studies, top, large)
+
+
+def rvi_bootstrap(
+    spark: SparkSession,
+    source: Source,
+    *,
+    studies: Sequence[str] = PERIOD_STUDIES,
+    reviewer: int = DEFAULT_REVIEWER,
+    resamples: int = 400,
+    seed: int = 1,
+) -> DataFrame:
+    """Each period's review value with its standard error and a 95% range, from resampling its tickets."""
+    dataset = capping.cap_outliers(_outcomes(spark, source, studies, reviewer))
+    resampled = "IF(resample > 0, mean, NULL)"
+    return bootstrap_means(dataset, ["study"], "ticket_id", "gross", resamples, seed).groupBy("study").agg(
+        *named(
+            pool="min_by(size, resample)",
+            rvi="min_by(mean, resample)",
+            std_error=f"round(stddev_samp({resampled}), 9)",
+            low=f"percentile({resampled}, 0.025)",
+            high=f"percentile({resampled}, 0.975)",
+        )
+    )
+
+
+def alert_hit_rates(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    study: str = PERIOD_STUDIES[-1],
+    reviewer: int = DEFAULT_REVIEWER,
+    thresholds: Thresholds = Thresholds(),
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """How often each alert led to a real correction, inside and beyond the loss thresholds.
+
+    The row for alert 'none' inside the thresholds is what the review leaves out.
+    """
+    tables = Warehouse.open(spark, source)
+    audited = extract.verdicts(tables, period, rulebook).select(
+        "ticket_id", *named(alert="coalesce(check_code, 'none')", beyond_threshold=thresholds.beyond())
+    )
+    reviewed = audited.join(_outcomes(spark, tables, [study], reviewer), "ticket_id")
+    alerts = reviewed.groupBy("alert", "beyond_threshold").agg(
+        *named(tickets="count(*)", checked="sum(is_checked)", errors="sum(is_error)", gross=total("gross"))
+    )
+    # At most two rows per rule reach this window.
+    return alerts.withColumns({"hit_rate": ratio("errors", "tickets"), "gross_share": ratio("gross", F.expr("sum(gross) OVER ()"))})
+
+
+def _outcomes(spark: SparkSession, source: Source, studies: Sequence[str], reviewer: int) -> DataFrame:
+    tables = Warehouse.open(spark, source)
+    return datasets.outcomes(tables, datasets.listed(tables, studies), reviewer).drop("db_type", "state_date", "log", "com")

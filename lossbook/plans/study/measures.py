@@ -1,0 +1,89 @@
+"""The measures of a period's review, and their comparison between two periods."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.functions.money import ratio, total
+from lossbook.operators.joins import union_all
+from lossbook.operators.statistics import fixed_groups
+from lossbook.operators.versions import top_per_key
+
+# Counts that grow with the pool, and so are also compared per listed ticket.
+POOL_COUNTS = ("checked", "errors", "mails", "disputes")
+
+
+def period_measures(dataset: DataFrame, studies: Sequence[str]) -> DataFrame:
+    """One row per study. `rvi`, the review value index, is the correction to expect per listed ticket."""
+
+    def mean(amount: str):
+        return ratio(F.expr(f"sum({amount})"), F.expr(f"count({amount})"))
+
+    rows = union_all(dataset, fixed_groups(dataset.sparkSession, "study", studies))
+    return rows.groupBy("study").agg(
+        *named(
+            pool="count(ticket_id)",
+            checked="count_if(is_checked = 1)",
+            errors="count_if(is_error = 1)",
+            gross_sum=total("gross"),
+            gross_avg=mean("IF(is_error = 1, gross, NULL)"),
+            net_sum=total("net"),
+            net_avg=mean("IF(is_error = 1, net, NULL)"),
+            rvi=ratio(total("gross"), F.count("ticket_id")),
+            mails="count_if(is_mail = 1)",
+            mail_sum=total("mail_sum"),
+            mail_avg=mean("mail_sum"),
+            disputes="count_if(is_dispute = 1)",
+            dispute_sum=total("dispute_sum"),
+            dispute_avg=mean("dispute_sum"),
+        )
+    )
+
+
+def comparison(measures: DataFrame, before: str, after: str) -> DataFrame:
+    """Two studies' measures line by line.
+
+    A pool-adjusted line holds the later count against what the earlier period would have given with
+    the later pool, which separates a change in the review from a change in the number of tickets.
+    """
+    names = [name for name in measures.columns if name != "study"]
+    as_doubles = F.struct(*named(**{name: f"double({name})" for name in names}))
+    sides = measures.agg(
+        F.max(F.when(F.col("study") == before, as_doubles)).alias("b"),
+        F.max(F.when(F.col("study") == after, as_doubles)).alias("a"),
+    )
+    lines = []
+    for name in names:
+        lines.append(f"'{name}', b.{name}, a.{name}, a.{name} - b.{name}, try_divide(a.{name} - b.{name}, b.{name})")
+        if name in POOL_COUNTS:
+            expected = f"try_divide(a.pool * b.{name}, b.pool)"
+            lines.append(f"'{name}_pool_adjusted', NULL, NULL, a.{name} - {expected}, try_divide(a.{name}, {expected}) - 1")
+            lines.append(f"'{name}_share', try_divide(b.{name}, b.pool), try_divide(a.{name}, a.pool), NULL, NULL")
+    cells = ", ".join(f"{line_no}, {line}" for line_no, line in enumerate(lines, 1))
+    return sides.selectExpr(f"stack({len(lines)}, {cells}) AS (line_no, metric, before_value, after_value, diff, pct)")
+
+
+def with_and_without_top(dataset: DataFrame, before: str, after: str, top: int, large: int) -> DataFrame:
+    """Each study's totals over all tickets, and without the `top` tickets by gross."""
+    trimmed = f"without_top_{top}"
+    everything = union_all(dataset.withColumn("weight", F.lit(1)), fixed_groups(dataset.sparkSession, "study", [before, after]))
+    largest = top_per_key(dataset, ["study"], [F.desc("gross"), "ticket_id"], top)
+    # The largest tickets are subtracted from the full totals, so the others are never ranked.
+    weighted = union_all(
+        everything.withColumn("variant", F.expr(f"explode(array('all', '{trimmed}'))")),
+        largest.withColumns({"weight": F.lit(-1), "variant": F.lit(trimmed)}),
+    )
+    totals = weighted.groupBy("study", "variant").agg(
+        *named(
+            pool="coalesce(sum(weight), 0)",
+            errors="sum(IF(gross > 0, weight, 0))",
+            large_errors=f"sum(IF(gross >= {large}, weight, 0))",
+            gross_sum=total(F.expr("gross * weight")),
+            net_sum=total(F.expr("net * weight")),
+        )
+    )
+    study, rvi = F.col("study"), ratio("gross_sum", "pool")
+    earlier = F.max(F.when(study == before, rvi)).over(Window.partitionBy("variant"))
+    return totals.withColumns({"rvi": rvi, "rvi_growth": F.when(study == after, ratio(rvi, earlier) - 1)})

@@ -1,0 +1,56 @@
+"""From the perimeters' stored results to each study's final dataset, and on to the comparison."""
+
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lossbook.errors import InputRejected
+from lossbook.operators.joins import union_all
+from lossbook.operators.outliers import DEFAULT_GAP
+from lossbook.plans.sheets.cohorts import duplicates
+from lossbook.plans.study import capping, measures
+from lossbook.sources.schemas import PERIOD_DATASET, TEXT, require_exact_columns, schema_of
+from lossbook.sources.sinks import no_rows, partitions_in, read_table, replace_partitions, write_table
+from lossbook.sources.storage import Folder
+
+FINAL_DATASET = StructType([*schema_of(study=TEXT), *PERIOD_DATASET])
+_RESULTS = StructType([*FINAL_DATASET, *schema_of(db_type=TEXT)])
+
+
+def merged_results(results: Folder, cohort: DataFrame) -> DataFrame:
+    """The stored result of every study and perimeter in the cohort, refusing an absent or misshapen one."""
+    spark = results.spark
+    parts = [no_rows(spark, _RESULTS)]
+    # One pair per period and legal entity, however many tickets there are.
+    for study, perimeter in cohort.select("study", "db_type").distinct().collect():
+        study_folder = partitions_in(results).get(study)
+        part = partitions_in(study_folder).get(perimeter) if study_folder else None
+        what = f"the result of study {study} in perimeter {perimeter}"
+        if part is None:
+            raise InputRejected(f"{what} is missing")
+        require_exact_columns(spark.read.parquet(part.path), PERIOD_DATASET, what)
+        parts.append(read_table(part, PERIOD_DATASET).withColumns({"study": F.lit(study), "db_type": F.lit(perimeter)}))
+    return union_all(*parts)
+
+
+def publish_final_datasets(
+    results: Folder, cohort: DataFrame, folder: Folder, method: str = "body", gap: Decimal = DEFAULT_GAP
+) -> DataFrame:
+    """Check, merge and cap the results, replace those studies in `<folder>/datasets`, and return that table.
+
+    The run's `limits` and `repeated_tickets` are reported beside it. Repeated tickets are kept.
+    """
+    merged = merged_results(results, cohort)
+    write_table(duplicates(merged, "db_type", within=["study"]), folder / "repeated_tickets")
+    limits = write_table(capping.limits(merged, method, gap), folder / "limits")
+    final = capping.with_caps(merged, limits).select(*FINAL_DATASET.names)
+    return replace_partitions(final, folder / "datasets", ["study"], ["ticket_id"])
+
+
+def publish_comparison(datasets: Folder, studies: Sequence[str], folder: Folder) -> DataFrame:
+    """Compare two stored final datasets, the earlier study first, and write the table in line order."""
+    rows = read_table(datasets, FINAL_DATASET).where(F.col("study").isin(*studies))
+    return write_table(measures.comparison(measures.period_measures(rows, studies), *studies), folder, ["line_no"])

@@ -1,0 +1,67 @@
+"""The whole before-and-after study as stages that can be stopped and resumed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.operators.joins import union_all
+from lossbook.plans.attribution.datasets import PERIOD_STUDIES
+from lossbook.plans.attribution.jobs import review_outcomes
+from lossbook.plans.sheets import cohorts
+from lossbook.plans.sheets.jobs import open_sheets
+from lossbook.plans.study import publishing
+from lossbook.sources.schemas import TABLES
+from lossbook.sources.sinks import read_table, write_table
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Warehouse
+
+STAGES = ("cohorts", "outcomes", "datasets", "comparison")
+
+
+class Study:
+    """Each stage reads only what the one before it stored in the folder, and is marked done after its last write."""
+
+    def __init__(self, tables: Warehouse, folder: Folder, reviewer: int, weeks: int, sheets_dir: str | None) -> None:
+        self._tables = tables
+        self._folder = folder
+        self._reviewer = reviewer
+        self._weeks = weeks
+        self._sheets_dir = sheets_dir
+
+    def run(self, through: str = STAGES[-1]) -> list[str]:
+        """Run the first unfinished stage and all after it, up to `through`. Returns the stages that ran."""
+        steps = (self._build_cohorts, self._attribute, self._finalize, self._compare)
+        ran: list[str] = []
+        for stage, step in zip(STAGES[: STAGES.index(through) + 1], steps):
+            marker = self._folder / "finished" / stage
+            if ran or not marker.is_complete():
+                step()
+                marker.mark_complete()
+                ran.append(stage)
+        return ran
+
+    def comparison(self) -> DataFrame:
+        return self._tables.spark.read.parquet((self._folder / "comparison").path)
+
+    def _cohort(self) -> DataFrame:
+        return read_table(self._folder / "cohort", TABLES["review_cohort"])
+
+    def _build_cohorts(self) -> None:
+        sheets = open_sheets(self._tables.spark, self._tables, self._sheets_dir)
+        before, after = PERIOD_STUDIES
+        weekly = cohorts.publish_category_cohorts(sheets, self._folder / "category_cohorts").where("cohort = 'all'")
+        daily = cohorts.publish_daily_cohort(sheets, self._folder / "daily_cohort")
+        # The weekly workflow dates from before the perimeters had separate ticket systems.
+        both = union_all(
+            weekly.withColumns({"study": F.lit(before), "db_type": F.lit("all")}), daily.withColumn("study", F.lit(after))
+        )
+        write_table(both.select(*TABLES["review_cohort"].names), self._folder / "cohort")
+
+    def _attribute(self) -> None:
+        tables = self._tables
+        review_outcomes(tables.spark, tables, self._folder.path, cohort=self._cohort(), reviewer=self._reviewer, weeks=self._weeks)
+
+    def _finalize(self) -> None:
+        publishing.publish_final_datasets(self._folder / "review_outcomes", self._cohort(), self._folder / "periods")
+
+    def _compare(self) -> None:
+        publishing.publish_comparison(self._folder / "periods" / "datasets", PERIOD_STUDIES, self._folder / "comparison")

@@ -1,0 +1 @@
+"""Where should the loss threshold for review lie? What each choice costs in effort and misses in money."""

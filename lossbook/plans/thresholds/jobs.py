@@ -1,0 +1,215 @@
+"""Entry points of the threshold research.
+
+Each analysis takes the dataset that the named job stored as `dataset`, or derives it from the warehouse.
+Windows without a partition run over a report's few rows, never over tickets.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.config import DEFAULT_REVIEWER, Thresholds
+from lossbook.functions.buckets import LossBuckets
+from lossbook.functions.columns import columns, named
+from lossbook.functions.money import ratio, rounded, total
+from lossbook.operators.scans import scan, slice_hot_keys
+from lossbook.operators.statistics import exact_medians
+from lossbook.plans.attribution import datasets
+from lossbook.plans.ledger.jobs import research_base
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Source, Warehouse
+
+# Which tickets each policy reviews, as SQL over their USD losses.
+POLICIES = {
+    "all": "true",
+    "option_1": "losses <= -30 OR losses >= 700",
+    "option_2": "losses < 0 OR losses >= 500",
+    "adopted": "losses <= -50 OR losses >= 500",
+}
+# The length of the research period.
+RESEARCH_MONTHS, RESEARCH_WEEKS = 13, 56
+SAVING_KINDS = ("mail", "dispute", "ora")
+
+
+def bucket_review_value(
+    spark: SparkSession, source: Source, *, dataset: DataFrame | None = None, buckets: LossBuckets = LossBuckets()
+) -> DataFrame:
+    """Per loss range of `correction_dataset`: how often review finds an error, its size, and their product.
+
+    The product is the value of reviewing one ticket. It is given by the median and, as a check, by the mean.
+    """
+    tickets = _corrections(spark, source, dataset).select(buckets.number().alias("bucket"), "gross")
+    tickets = materialize(tickets, "bucketed")
+    counts = tickets.groupBy("bucket").agg(*named(tickets="count(*)", errors="count_if(gross > 0)", gross="sum(gross)"))
+    medians = exact_medians(tickets.where("gross > 0"), ["bucket"], "gross", "median_impact")
+    error_rate, mean_impact = ratio("errors", "tickets"), ratio("gross", "errors")
+    return counts.join(medians, "bucket", "left").select(
+        "bucket",
+        buckets.lower_edge().alias("lower_edge"),
+        "tickets",
+        "errors",
+        *named(
+            error_rate=error_rate,
+            median_impact="median_impact",
+            mean_impact=mean_impact,
+            rvi_median=F.coalesce(error_rate * F.col("median_impact"), F.lit(0)),
+            rvi_mean=F.coalesce(error_rate * mean_impact, F.lit(0)),
+        ),
+    )
+
+
+def approx_bucket_impact(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dataset: DataFrame | None = None,
+    buckets: LossBuckets = LossBuckets(),
+    accuracy: int = 1000,
+) -> DataFrame:
+    """Review value per brand and loss range in one pass, from a median whose rank is off by 1 / `accuracy` at most."""
+    groups = _corrections(spark, source, dataset).groupBy("brand", buckets.number().alias("bucket"))
+    impact = groups.agg(
+        *named(
+            tickets="count(*)",
+            errors="count_if(gross > 0)",
+            median_impact=f"percentile_approx(IF(gross > 0, gross, NULL), 0.5, {accuracy})",
+        )
+    )
+    return impact.withColumn("rvi_median", F.expr("coalesce(errors / tickets * double(median_impact), 0)"))
+
+
+def threshold_policies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dataset: DataFrame | None = None,
+    policies: Mapping[str, str] = POLICIES,
+    baseline: str = "option_1",
+    months: int = RESEARCH_MONTHS,
+    weeks: int = RESEARCH_WEEKS,
+) -> DataFrame:
+    """Per review policy: the tickets it takes, the corrections it misses, and both against the `baseline` policy."""
+    outcomes = [
+        F.struct(
+            *named(
+                policy=F.lit(name),
+                reviewed=f"count_if({reviews})",
+                missed_gross=total(F.expr(f"IF({reviews}, 0, gross)")),
+                missed_net=total(F.expr(f"IF({reviews}, 0, net)")),
+            )
+        )
+        for name, reviews in policies.items()
+    ]
+    summary = _corrections(spark, source, dataset).agg(*named(tickets="count(*)", outcomes=F.array(*outcomes)))
+    rows = summary.selectExpr("tickets", f"outcomes[{list(policies).index(baseline)}] AS base", "inline(outcomes)")
+    return rows.selectExpr(
+        "policy",
+        "reviewed",
+        f"reviewed / {months} AS per_month",
+        f"reviewed / {weeks} AS per_week",
+        "1 - try_divide(reviewed, tickets) AS reduction",
+        "missed_gross",
+        "missed_net",
+        f"double(missed_net) / {months} AS missed_net_per_month",
+        "reviewed - base.reviewed AS extra_reviewed",
+        "CAST(missed_net - base.missed_net AS decimal(30,2)) AS extra_missed_net",
+    )
+
+
+def threshold_sweep(
+    spark: SparkSession, source: Source, *, dataset: DataFrame | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Effort against corrections caught, for every positive loss as the upper threshold. The lower one stays."""
+    side = f"CASE WHEN losses > 0 THEN 'upper' WHEN losses <= {thresholds.low} THEN 'lower' ELSE 'never' END"
+    grouped = _corrections(spark, source, dataset).groupBy(*named(side=side, threshold="IF(losses > 0, losses, NULL)"))
+    steps = materialize(grouped.agg(*named(tickets="count(*)", errors="count_if(gross > 0)", gross=total("gross"))), "steps")
+    all_tickets, all_gross = steps.agg(F.sum("tickets"), F.sum("gross")).first()
+
+    # The step of the lower threshold has no `threshold`, so it sorts first and is in every running total.
+    curve = steps.withColumns(columns(on_curve="side <> 'never'", descending="-threshold"))
+    sliced = slice_hot_keys(curve, ["on_curve"], ["descending"])
+    swept = scan(sliced, ["on_curve"], ["descending"], totals=columns(reviewed="tickets", errors_caught="errors", caught="gross"))
+    return swept.where("side = 'upper'").select(
+        "threshold",
+        "reviewed",
+        "errors_caught",
+        *named(
+            gross_caught=rounded("caught"),
+            reviewed_share=ratio("reviewed", F.lit(all_tickets)),
+            gross_share=ratio("caught", F.lit(all_gross)),
+        ),
+    )
+
+
+def loss_pareto(
+    spark: SparkSession, source: Source, *, dataset: DataFrame | None = None, buckets: LossBuckets = LossBuckets()
+) -> DataFrame:
+    """How the adjusted losses of `research_base` pile up from the cheapest tickets, which a threshold leaves unread."""
+    tickets = (research_base(spark, source) if dataset is None else dataset).where("losses > 0")
+    ranges = tickets.groupBy(buckets.number().alias("bucket")).agg(*named(tickets="count(*)", adj_losses=total("adj_losses")))
+    overall = F.expr("sum(adj_losses) OVER ()")
+    return ranges.select(
+        buckets.lower_edge().alias("lower_edge"),
+        "tickets",
+        "adj_losses",
+        *named(
+            mean_adj_losses=ratio("adj_losses", "tickets"),
+            share=ratio("adj_losses", overall),
+            cumulative_share=ratio(F.expr("sum(adj_losses) OVER (ORDER BY bucket)"), overall),
+        ),
+    )
+
+
+def brand_efficiency(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dataset: DataFrame | None = None,
+    limits: Sequence[int] = (200, 500, 700),
+    months: int = RESEARCH_MONTHS,
+) -> DataFrame:
+    """Whether a brand needs its own threshold: the corrected money above and below each limit, on positive losses."""
+    tickets = _corrections(spark, source, dataset).where("losses > 0")
+    tested = tickets.withColumn("loss_limit", F.explode(F.array(*map(F.lit, limits))))
+    sums = tested.groupBy("brand", "loss_limit").agg(
+        *named(
+            reviewed="count_if(losses >= loss_limit)",
+            gross_above=total(F.expr("IF(losses >= loss_limit, gross, 0)")),
+            gross_below=total(F.expr("IF(losses < loss_limit, gross, 0)")),
+        )
+    )
+    gain = "gross_above - lead(gross_above) OVER (PARTITION BY brand ORDER BY loss_limit)"
+    return sums.withColumns(
+        columns(efficiency=ratio(F.expr("gross_above - gross_below"), "gross_above"), monthly_gain=f"double({gain}) / {months}")
+    )
+
+
+def savings_coverage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dataset: DataFrame | None = None,
+    buckets: LossBuckets = LossBuckets(),
+    limit: int = Thresholds().high,
+) -> DataFrame:
+    """In which loss ranges of `savings_dataset` cash is saved, and the share lost by reviewing only from `limit` up."""
+    if dataset is None:
+        tables = Warehouse.open(spark, source)
+        dataset = datasets.savings(tables, datasets.listed(tables, [datasets.RESEARCH_STUDY]), DEFAULT_REVIEWER)
+    kinds = ", ".join(f"'{kind}', {kind}_count, {kind}_sum" for kind in SAVING_KINDS)
+    savings = dataset.dropna(subset="losses").selectExpr("losses", f"stack({len(SAVING_KINDS)}, {kinds}) AS (kind, events, amount)")
+    ranges = savings.groupBy("kind", buckets.number().alias("bucket")).agg(
+        *named(events="coalesce(sum(events), 0)", amount=total("amount"), lost=total(F.expr(f"IF(losses < {limit}, amount, 0)")))
+    )
+    of_kind = F.expr("sum(amount) OVER (PARTITION BY kind)")
+    shares = {"amount_share": ratio("amount", of_kind), "lost_share": ratio(F.expr("sum(lost) OVER (PARTITION BY kind)"), of_kind)}
+    return ranges.withColumns(shares).drop("lost")
+
+
+def _corrections(spark: SparkSession, source: Source, dataset: DataFrame | None) -> DataFrame:
+    """The research tickets whose loss is known."""
+    if dataset is None:
+        tables = Warehouse.open(spark, source)
+        dataset = datasets.corrections(tables, datasets.listed(tables, [datasets.RESEARCH_STUDY]), DEFAULT_REVIEWER)
+    return dataset.dropna(subset="losses")

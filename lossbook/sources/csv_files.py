@@ -1,0 +1,76 @@
+"""Semicolon-separated UTF-8 files, the format in which people exchange cohorts and review sheets."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lossbook.errors import InputRejected
+from lossbook.functions.columns import named
+from lossbook.operators.joins import skew_join
+from lossbook.sources.sinks import clustered
+from lossbook.sources.storage import Folder, materialize
+
+# A spreadsheet program's lock file, left beside a sheet that someone has open.
+LOCK_FILE_PREFIX = "~$"
+
+# Quotes are doubled as spreadsheets do it, so a backslash is an ordinary character.
+_DIALECT = {
+    "sep": ";",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+    """Replace the folder's files. Each has a header; a zero-length text reads back as null."""
+    laid_out = clustered(rows, [*partition_by, *order]) if partition_by else rows
+    writer = laid_out.write.options(**_DIALECT, header=True, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).mode("overwrite").csv(folder.path)
+
+
+def read_csv(folder: Folder, schema: StructType) -> DataFrame:
+    """Files with a declared schema. A header or row that does not fit it fails the read."""
+    reader = folder.spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(folder.path).selectExpr(*schema.names)
+
+
+def read_sheet_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every `*.csv` under a folder tree in the form of the table `review_files`: one row of cells per record.
+
+    Nothing is assumed about headers, so each file can be read by its own. `folder` is the path from the
+    root to the file's directory. Completely empty lines are not numbered.
+    """
+    files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    lines = spark.read.options(**files).text(root)
+    width = lines.agg(F.expr("max(size(split(value, ';')))")).first()[0]
+    if width is None:
+        raise InputRejected(f"there is no file to read under {root}")
+
+    names = [f"c{position}" for position in range(width)]
+    records = spark.read.options(**_DIALECT, **files, multiLine=True).schema(", ".join(f"{name} string" for name in names))
+    # A file whose cells may hold line breaks is never split, so its records get consecutive ids.
+    numbered = materialize(
+        records.csv(root).selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+            "monotonically_increasing_id() AS record_id",
+            f"array({', '.join(names)}) AS cells",
+        ),
+        "sheet-records",
+    )
+    starts = numbered.groupBy("path").agg(*named(first_id="min(record_id)"))
+    depth = len([part for part in Folder(spark, root).qualified().split("/") if part])
+    return (
+        skew_join(numbered, starts, ["path"])
+        .withColumn("parts", F.expr("array_remove(split(path, '/'), '')"))
+        .selectExpr(
+            f"array_join(slice(parts, {depth + 1}, size(parts) - {depth + 1}), '/') AS folder",
+            "element_at(parts, -1) AS file_name",
+            "int(record_id - first_id) AS row_no",
+            "cells",
+        )
+    )

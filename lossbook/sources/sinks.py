@@ -22,6 +22,15 @@ def read_table(folder: Folder, schema: StructType, missing_ok: bool = False) ->
     return folder.spark.read.schema(schema).parquet(folder.path).selectExpr(*schema.names)
 
 
+def _partition_value(name: str) -> str:
+    return unquote(name.partition("=")[2])
+
+
+def partitions_in(folder: Folder) -> dict[str, Folder]:
+    """The subfolders of a partitioned table by the value of its first partition column."""
+    return {_partition_value(name): folder / name for name in folder.names() if "=" in name}
+
+
 def write_table(rows: DataFrame, folder: Folder, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Replace a whole table. With an `order`, reading its files by name gives the rows in that order."""
     (rows.orderBy(*order) if order else rows).write.mode("overwrite").parquet(folder.path)
@@ -59,7 +68,7 @@ def replace_partitions(
 
     surviving = earlier.intersection(stored.inputFiles())
     untouched = {tuple(unquote(file).split("/")[-len(partition_by) - 1 : -1]) for file in surviving}
-    outdated = [names for names in untouched if covers(*(unquote(name.partition("=")[2]) for name in names))]
+    outdated = [names for names in untouched if covers(*map(_partition_value, names))]
     for names in outdated:
         write_table(rows.drop(*partition_by).limit(0), folder / "/".join(names))
     return read_table(folder, rows.schema) if outdated else stored

@@ -25,6 +25,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files inside."""
+        files, location = self._open()
+        return files.makeQualified(location).toString()
+
     def exists(self) -> bool:
         files, location = self._open()
         return files.exists(location)
@@ -42,7 +47,7 @@ class Folder:
 
     def mark_complete(self) -> None:
         files, location = (self / "_SUCCESS")._open()
-        files.create(location, True).close()
+        files.createNewFile(location)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":

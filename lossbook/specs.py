@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, written for DuckDB.
 
 Each `plans/*/sql/<name>.sql` states one result in the most direct way, without regard for speed. A file
-that builds on other results lists them in a `-- uses:` line. The tests hold the jobs against these.
+that builds on other results lists them in a `-- uses:` line, where `a as b` lets the result `a` stand in
+for the table `b`. The tests hold the jobs against these.
 """
 
 from pathlib import Path
@@ -26,11 +27,12 @@ def with_parts(statement: str) -> str:
     def add_parts_of(text: str) -> None:
         for line in text.splitlines():
             if line.startswith(_USES):
-                for name in line.removeprefix(_USES).replace(",", " ").split():
-                    if name not in parts:
+                for entry in line.removeprefix(_USES).split(","):
+                    name, _, alias = entry.strip().partition(" as ")
+                    if (alias or name) not in parts:
                         part = files[name].read_text(encoding="utf-8")
                         add_parts_of(part)
-                        parts[name] = part
+                        parts[alias or name] = part
 
     add_parts_of(statement)
     if not parts:

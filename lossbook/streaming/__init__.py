@@ -1,0 +1 @@
+"""Keeping results current as versions, mails and review files arrive."""

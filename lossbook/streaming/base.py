@@ -1,0 +1,73 @@
+"""What all stream jobs share: reading arrivals, saving progress, and running."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from lossbook.sources.schemas import TABLES
+from lossbook.sources.storage import Folder
+
+# A version may arrive weeks late and must still count, so no job has a watermark and state is never
+# dropped. It therefore lives on disk, and each batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in `<inbox>/<table>`, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(TABLES[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{inbox}/{table}")
+
+
+class StreamJob(ABC):
+    """Keeps tables in a folder up to date from streams. A new job on the same folder resumes where the last stopped."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose new or updated rows reach `apply`."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch. Applying it again must change nothing."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as it stands."""
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Take a batch at an interval such as '5 minutes', or without one take what has arrived and stop."""
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with _state_on_disk(self.folder.spark):
+            return writer.option("checkpointLocation", (self.folder / "progress").path).start()
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Take everything that has arrived since the last stop, and return the result."""
+        self.start(*streams).awaitTermination()
+        return self.result()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open. A query copies them when it starts."""
+    supplied = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in supplied:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in supplied:
+            spark.conf.unset(key)

@@ -1,0 +1,64 @@
+"""The job on the stream of daily review sheets."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.config import Company
+from lossbook.functions.columns import columns, named
+from lossbook.operators.joins import skew_join
+from lossbook.plans.sheets import checks, cohorts
+from lossbook.plans.sheets.ingest import FILE, ROW, Sheets
+from lossbook.sources.schemas import DAY, ID, INT, TEXT, schema_of
+from lossbook.sources.storage import Folder, materialize
+from lossbook.streaming.base import StreamJob
+from lossbook.streaming.keyed_table import KeyedTable
+
+_LISTED = schema_of(
+    ticket_id=ID,
+    state_date=DAY,
+    log=TEXT,
+    com=TEXT,
+    db_type=TEXT,
+    times_listed=ID,
+    last_listed=DAY,
+    folder=TEXT,
+    file_name=TEXT,
+    row_no=INT,
+)
+
+
+class CohortUpsert(StreamJob):
+    """The daily cohort, merged by ticket as sheets arrive. A sheet must arrive whole within one batch.
+
+    An accepted sheet is never taken again. A rejected one is quarantined, and may come back corrected.
+    """
+
+    def __init__(self, folder: Folder, company: Company = Company()) -> None:
+        super().__init__(folder)
+        self._company = company
+        self._taken = KeyedTable(folder / "taken", schema_of(folder=TEXT, file_name=TEXT), FILE)
+        self._cohort = KeyedTable(folder / "cohort", _LISTED, ["ticket_id"])
+
+    def transform(self, cells: DataFrame) -> DataFrame:
+        return Sheets(cells, self._company).only(checks.DAILY).cells
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        unseen = skew_join(batch, self._taken.read(batch_id), FILE, "left_anti").distinct()
+        sheets = Sheets(materialize(unseen, "arrived-sheets"), self._company)
+        sound = checks.quarantine(sheets, checks.problems(sheets), self.folder / "quarantine" / str(batch_id))
+
+        listings = cohorts.first_checks(sound).withColumns(columns(times_listed="1", last_listed="state_date"))
+        listings = listings.select(*_LISTED.names)
+        rows = listings.unionByName(self._cohort.read(batch_id, among=listings.select("ticket_id")))
+        merged = rows.groupBy("ticket_id").agg(
+            *named(
+                best=F.min_by(F.struct("state_date", "log", "com", "db_type", *ROW), F.struct(*cohorts.best_first())),
+                times_listed="sum(times_listed)",
+                last_listed="max(last_listed)",
+            )
+        )
+        self._cohort.upsert(merged.select("*", "best.*"), batch_id)
+        self._taken.upsert(sound.cells.select(*FILE).distinct(), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._cohort.read().drop(*ROW)

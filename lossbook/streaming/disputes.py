@@ -1,0 +1,56 @@
+"""The job on the stream of dispute versions."""
+
+from pyspark.sql import DataFrame
+
+from lossbook.functions.columns import named
+from lossbook.functions.payments import dispute_status
+from lossbook.plans.ledger.disputes import DISPUTE
+from lossbook.sources.schemas import FLAG, ID, INT, MOMENT, TEXT, schema_of
+from lossbook.sources.storage import Folder
+from lossbook.streaming.base import StreamJob
+from lossbook.streaming.keyed_table import KeyedTable
+
+_DISPUTE_STATUS = schema_of(
+    generation=TEXT,
+    dispute_id=ID,
+    ticket_id=ID,
+    status=TEXT,
+    is_active=FLAG,
+    versions=ID,
+    opened_at=MOMENT,
+    first_verdict_at=MOMENT,
+    days_to_verdict=INT,
+    reopened=FLAG,
+)
+
+
+class DisputeStatus(StreamJob):
+    """Each dispute from opening to verdict. The state is a count and a few extremes, so arrival order cannot matter."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._disputes = KeyedTable(folder / "disputes", _DISPUTE_STATUS, DISPUTE)
+
+    def transform(self, versions: DataFrame) -> DataFrame:
+        once = versions.dropDuplicates(["row_version_id"]).withColumn("status", dispute_status())
+        so_far = once.groupBy(*DISPUTE).agg(
+            *named(
+                last="max_by(struct(ticket_id, status, is_active), struct(modified_dt, row_version_id))",
+                versions="count(*)",
+                opened_at="min(modified_dt)",
+                first_verdict_at="min(IF(status IN ('Refunded', 'Not refunded'), modified_dt, NULL))",
+                last_pending_at="max(IF(status = 'Pending', modified_dt, NULL))",
+            )
+        )
+        return so_far.selectExpr(
+            "*",
+            "last.*",
+            "datediff(date(first_verdict_at), date(opened_at)) AS days_to_verdict",
+            "(last_pending_at > first_verdict_at) IS TRUE AS reopened",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._disputes.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._disputes.read()

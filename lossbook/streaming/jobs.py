@@ -1,0 +1,71 @@
+"""Entry points of the streams.
+
+Each takes the Parquet files that have landed in `<inbox>/<table>` since its last run on the same
+`out_dir`, then returns its stored result. For a job that keeps running, or another kind of source, call
+`start` on its class with any streaming DataFrame.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lossbook.config import Thresholds
+from lossbook.sources.storage import Folder
+from lossbook.sources.warehouse import Source, Warehouse
+from lossbook.streaming.base import read_arrivals
+from lossbook.streaming.cohort import CohortUpsert
+from lossbook.streaming.disputes import DisputeStatus
+from lossbook.streaming.payments import CurrentPayments, ThresholdWatch, WeeklyEditCounts
+from lossbook.streaming.refunds import RefundsWithoutMail
+
+
+def stream_current_payments(
+    spark: SparkSession, out_dir: str, *, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The table of current payments, kept up to date from arriving payment versions."""
+    job = CurrentPayments(Folder(spark, out_dir) / "current_payments")
+    return job.catch_up(read_arrivals(spark, inbox, "payment_history", files_per_batch))
+
+
+def stream_weekly_edit_counts(
+    spark: SparkSession, out_dir: str, *, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each author's payment edits per week, with the flagged, deactivating and late-stored ones counted apart."""
+    job = WeeklyEditCounts(Folder(spark, out_dir) / "weekly_edit_counts")
+    return job.catch_up(read_arrivals(spark, inbox, "payment_history", files_per_batch))
+
+
+def stream_dispute_status(
+    spark: SparkSession, out_dir: str, *, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Where every dispute stands, how long its verdict took, and whether it was reopened afterwards."""
+    job = DisputeStatus(Folder(spark, out_dir) / "dispute_status")
+    return job.catch_up(read_arrivals(spark, inbox, "dispute_history", files_per_batch))
+
+
+def stream_threshold_watch(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str,
+    *,
+    inbox: str,
+    files_per_batch: int | None = None,
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """A live list of the tickets beyond a review threshold, so that a large error is seen before the ticket closes."""
+    job = ThresholdWatch(Folder(spark, out_dir) / "threshold_watch", Warehouse.open(spark, source), thresholds)
+    return job.catch_up(read_arrivals(spark, inbox, "payment_history", files_per_batch))
+
+
+def stream_refunds_without_mail(
+    spark: SparkSession, source: Source, out_dir: str, *, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Full refunds on direct bookings for which nobody told finance, so that the hotel would still be paid."""
+    job = RefundsWithoutMail(Folder(spark, out_dir) / "refunds_without_mail", Warehouse.open(spark, source))
+    return job.catch_up(*(read_arrivals(spark, inbox, name, files_per_batch) for name in ("payment_history", "ticket_mail")))
+
+
+def stream_cohort_upsert(
+    spark: SparkSession, source: Source, out_dir: str, *, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The daily cohort, kept up to date as review sheets arrive, with how often each ticket was listed."""
+    job = CohortUpsert(Folder(spark, out_dir) / "cohort_upsert", Warehouse.open(spark, source).company)
+    return job.catch_up(read_arrivals(spark, inbox, "review_files", files_per_batch))

@@ -1,0 +1,69 @@
+"""An upsert target for streams that needs nothing but Parquet."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from lossbook.operators.joins import skew_join
+from lossbook.operators.versions import last_version
+from lossbook.sources.schemas import FLAG, ID, schema_of
+from lossbook.sources.sinks import no_rows
+from lossbook.sources.storage import Folder
+
+
+class KeyedTable:
+    """One row per key, stored as a snapshot plus one folder of changed rows per later batch.
+
+    A batch writes only what it changed, and only into its own folder. Half a write is never read, and
+    a replayed batch sees the table as it was before its first attempt, so it comes out the same.
+    Folders older than the newest snapshot are not read any more and may be expired by the storage.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], snapshot_every: int = 16) -> None:
+        self._changes, self._snapshots = folder / "changes", folder / "snapshots"
+        self._schema = schema
+        self._stored = StructType([*schema, *schema_of(_batch=ID, _removed=FLAG)])
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+
+    def upsert(self, rows: DataFrame, batch_id: int, remove_if: str = "false") -> DataFrame:
+        """Store a batch's rows, at most one per key, and return them. Keys that meet `remove_if` leave the table."""
+        target = self._changes / str(batch_id)
+        self._write(rows, target, batch_id, remove_if)
+        if (batch_id + 1) % self._snapshot_every == 0 and not (self._snapshots / str(batch_id)).is_complete():
+            self._write(self.read(before=batch_id + 1), self._snapshots / str(batch_id), batch_id, "false")
+        return self._load([target]).selectExpr(*self._schema.names)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that stood before a batch. `among` keeps the rows that match it on its columns."""
+        snapshot = next((n for n in reversed(_batches(self._snapshots, before)) if self._is_snapshot(n)), -1)
+        folders = [self._snapshots / str(snapshot)] if snapshot >= 0 else []
+        later = [self._changes / str(n) for n in _batches(self._changes, before) if n > snapshot]
+        folders += [folder for folder in later if folder.is_complete()]
+        if not folders:
+            return no_rows(self._changes.spark, self._schema)
+
+        rows = self._load(folders)
+        if among is not None:
+            rows = skew_join(rows, among.distinct(), among.columns, "left_semi")
+        if len(folders) > 1:
+            rows = last_version(rows, self._keys, ["_batch"])
+        return rows.where("NOT _removed").selectExpr(*self._schema.names)
+
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return (self._snapshots / str(batch_id)).is_complete()
+
+    def _write(self, rows: DataFrame, folder: Folder, batch_id: int, remove_if: str) -> None:
+        stamped = rows.selectExpr("*", f"{batch_id} AS _batch", f"({remove_if}) IS TRUE AS _removed")
+        typed = stamped.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._stored))
+        typed.write.mode("overwrite").parquet(folder.path)
+        folder.mark_complete()
+
+    def _load(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._changes.spark.read.schema(self._stored).parquet(*map(str, folders))
+
+
+def _batches(folder: Folder, before: int | None) -> list[int]:
+    numbers = sorted(int(name) for name in folder.names() if name.isdigit())
+    return [number for number in numbers if before is None or number < before]

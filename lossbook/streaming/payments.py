@@ -1,0 +1,112 @@
+"""Jobs on the stream of payment versions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lossbook.config import Thresholds
+from lossbook.functions.columns import named
+from lossbook.functions.dates import week_start
+from lossbook.operators.joins import union_all
+from lossbook.operators.versions import VERSION_ORDER, last_version
+from lossbook.plans.audit.money import described_payments, with_usd_terms
+from lossbook.sources.schemas import DAY, FLAG, ID, INT, MOMENT, TABLES, TOTAL, schema_of
+from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.warehouse import Warehouse
+from lossbook.streaming.base import StreamJob
+from lossbook.streaming.keyed_table import KeyedTable
+
+_NOT_AUDITED = ("version_created_at", "paid_currency_rate", "received_currency_rate")
+_PAYMENT = StructType([field for field in TABLES["payment_history"] if field.name not in _NOT_AUDITED])
+_SHARE = schema_of(ticket_id=ID, payments=ID, payout=TOTAL, refund=TOTAL)
+
+
+class CurrentPayments(StreamJob):
+    """The last version of every payment. A late version counts, but never replaces a newer one."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._payments = KeyedTable(folder / "payments", _PAYMENT, ["payment_id"])
+        self._fields = [name for name in _PAYMENT.names if name != "payment_id"]
+
+    def transform(self, versions: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*self._fields), F.struct(*VERSION_ORDER))
+        return versions.groupBy("payment_id").agg(last.alias("last")).select("payment_id", "last.*")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._payments.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._payments.read().select("payment_id", *self._fields)
+
+
+class WeeklyEditCounts(StreamJob):
+    """Payment edits per week and author. A version counts once, in the week it was made, whenever it arrives."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        schema = schema_of(week_start=DAY, modified_by_id=ID, edits=ID, flagged=ID, deactivated=ID, late=ID, last_edit_at=MOMENT)
+        self._weeks = KeyedTable(folder / "weeks", schema, ["week_start", "modified_by_id"])
+
+    def transform(self, versions: DataFrame) -> DataFrame:
+        once = versions.dropDuplicates(["row_version_id"])
+        return once.groupBy(week_start("modified_dt").alias("week_start"), "modified_by_id").agg(
+            *named(
+                edits="count(*)",
+                flagged="count_if(is_dispute)",
+                deactivated="count_if(NOT is_active)",
+                late="count_if(version_created_at > modified_dt + INTERVAL 24 HOURS)",
+                last_edit_at="max(modified_dt)",
+            )
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._weeks.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._weeks.read()
+
+
+class ThresholdWatch(StreamJob):
+    """The tickets whose losses are beyond a review threshold right now.
+
+    A payment's new version adds its share to a ticket and takes back the share of the version it
+    replaces. A ticket's other payments are never read again, however many it has.
+    """
+
+    def __init__(self, folder: Folder, tables: Warehouse, thresholds: Thresholds = Thresholds()) -> None:
+        super().__init__(folder)
+        self._tables = tables
+        self._thresholds = thresholds
+        shares = schema_of(payment_id=ID, version=schema_of(modified_dt=MOMENT, row_version_id=ID), share=_SHARE, replaced=_SHARE)
+        self._shares = KeyedTable(folder / "shares", shares, ["payment_id"])
+        self._totals = KeyedTable(folder / "totals", StructType([*_SHARE, *schema_of(was_listed=FLAG)]), ["ticket_id"])
+        self._listed = KeyedTable(folder / "listed", StructType([*_SHARE, *schema_of(losses=TOTAL, tier=INT)]), ["ticket_id"])
+
+    def transform(self, versions: DataFrame) -> DataFrame:
+        return with_usd_terms(described_payments(versions), self._tables).selectExpr(
+            "payment_id",
+            "struct(modified_dt, row_version_id) AS version",
+            "struct(ticket_id, bigint(counted) AS payments, payout, refund) AS share",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(last_version(batch, ["payment_id"], ["version"]), "arrived-payments")
+        held = self._shares.read(batch_id, among=arrived.select("payment_id"))
+        compared = arrived.join(held.selectExpr("payment_id", "version AS held", "share AS replaced"), "payment_id", "left")
+        changed = self._shares.upsert(compared.where("held IS NULL OR version > held"), batch_id)
+
+        sums = _SHARE.names[1:]
+        taken_back = changed.selectExpr("replaced.ticket_id", *(f"-replaced.{name} AS {name}" for name in sums))
+        moves = changed.select("share.*").unionByName(taken_back).where("ticket_id IS NOT NULL AND payments <> 0")
+        before = self._with_tier(self._totals.read(batch_id, among=moves.select("ticket_id")))
+        after = union_all(before, moves).groupBy("ticket_id")
+        after = after.agg(*named(**{name: f"sum({name})" for name in sums}, was_listed="count(tier) > 0"))
+        touched = self._with_tier(self._totals.upsert(after, batch_id))
+        self._listed.upsert(touched.where("was_listed OR tier IS NOT NULL"), batch_id, remove_if="tier IS NULL")
+
+    def _with_tier(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn("losses", F.expr("payout - refund")).withColumn("tier", self._thresholds.tier())
+
+    def result(self) -> DataFrame:
+        return self._listed.read()

@@ -1,0 +1,75 @@
+"""The job that holds the stream of refunds against the stream of mails."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import named
+from lossbook.operators.joins import skew_join, union_all
+from lossbook.plans.audit.evidence import is_reconciliation_mail
+from lossbook.plans.context import with_booking
+from lossbook.sources.schemas import ID, MOMENT, MONEY, TEXT, schema_of
+from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.warehouse import Warehouse
+from lossbook.streaming.base import StreamJob
+from lossbook.streaming.keyed_table import KeyedTable
+
+_SLOT = ["ticket_id", "slot"]
+_COVER = schema_of(ticket_id=ID, slot=ID, covered_until=MOMENT, covered_from=MOMENT)
+_ALERT = schema_of(
+    row_version_id=ID, payment_id=ID, ticket_id=ID, modified_dt=MOMENT, received_sum=MONEY, received_currency=TEXT, slot=ID
+)
+
+
+class RefundsWithoutMail(StreamJob):
+    """Open alerts: full refunds on direct bookings with no reconciliation mail within `days` either way.
+
+    Time is cut into slots of that length. A mail covers its own slot whole, the end of the one before
+    and the start of the one after, so two moments per ticket and slot stand for any number of mails,
+    and refunds are never paired with mails. A mail closes an alert however late it arrives.
+    """
+
+    def __init__(self, folder: Folder, tables: Warehouse, days: int = 7) -> None:
+        super().__init__(folder)
+        self._tables = tables
+        self._days = days
+        self._cover = KeyedTable(folder / "cover", _COVER, _SLOT)
+        self._alerts = KeyedTable(folder / "alerts", _ALERT, ["row_version_id"])
+
+    @cached_property
+    def _direct_prices(self) -> DataFrame:
+        direct = with_booking(self._tables["tickets"], self._tables).where("segment = 'DIRECT'")
+        prices = "explode(array_distinct(array(original_amount_sell, amount_sell))) AS received_sum"
+        return materialize(direct.selectExpr("ticket_id", prices), "direct-prices")
+
+    def transform(self, versions: DataFrame, mails: DataFrame) -> DataFrame:
+        refunds = versions.where("is_active AND compensation_type = 'Money received' AND payment_type = 'Refund'")
+        sent = mails.where(is_reconciliation_mail(self._tables)).select("ticket_id", "created_dt")
+        slot = F.expr(f"floor(unix_date(date(coalesce(modified_dt, created_dt))) / {self._days})")
+        events = union_all(refunds, sent).where("ticket_id IS NOT NULL").withColumn("slot", slot)
+        return events.select(*_ALERT.names, "created_dt")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        events = materialize(batch, "arrived-events")
+        reach = f"INTERVAL {self._days} DAYS"
+        spans = events.where("created_dt IS NOT NULL").selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
+            "ticket_id",
+            "slot + step AS slot",
+            f"IF(step >= 0, created_dt + {reach}, NULL) AS covered_until",
+            f"IF(step < 0, created_dt - {reach}, NULL) AS covered_from",
+        )
+        merged = spans.unionByName(self._cover.read(batch_id, among=spans.select(*_SLOT))).groupBy(*_SLOT)
+        widened = self._cover.upsert(
+            merged.agg(*named(covered_until="max(covered_until)", covered_from="min(covered_from)")), batch_id
+        )
+
+        full_refunds = skew_join(events, self._direct_prices, ["ticket_id", "received_sum"], "left_semi")
+        waiting = self._alerts.read(batch_id, among=widened.select(*_SLOT))
+        refunds = full_refunds.drop("created_dt").unionByName(waiting).distinct()
+        cover = self._cover.read(batch_id + 1, among=events.select("ticket_id"))
+        covered = "modified_dt <= covered_until OR modified_dt >= covered_from"
+        self._alerts.upsert(skew_join(refunds, cover, _SLOT, "left"), batch_id, remove_if=covered)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read().drop("slot")
