@@ -13,8 +13,11 @@ from lossbook.operators.versions import VERSION_ORDER
 
 def _versions(history: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
     """Each version once and ready to scan. Copies are merged map-side before any shuffle."""
-    sliced = slice_hot_keys(history, [key], VERSION_ORDER)
-    return (sliced if among is None else skew_join(sliced, among, [key], "left_semi")).distinct()
+
+    def thin_out(rows: DataFrame) -> DataFrame:
+        return (rows if among is None else skew_join(rows, among, [key], "left_semi")).distinct()
+
+    return slice_hot_keys(history, [key], VERSION_ORDER, thin_out)
 
 
 def with_steps(history: DataFrame, key: str, value: str) -> DataFrame:
@@ -43,11 +46,11 @@ def state_series(history: DataFrame, key: str, state: Sequence[str]) -> DataFram
     `versions`, the state, and whether an earlier series had that state too (`seen_before`).
     """
     versions = _versions(history.select(key, *VERSION_ORDER, *state), key).withColumn("_state", F.struct(*state))
-    versions = scan(versions, [key, "_state"], VERSION_ORDER, totals={"_repeat_no": F.lit(1)})
     versions = scan(
         versions, [key], VERSION_ORDER, previous=columns(_before="_state"), following=columns(_next_at="modified_dt")
     )
     numbered = scan(versions, [key], VERSION_ORDER, totals=columns(state_no="int(NOT _state <=> _before)"))
+    numbered = scan(numbered, [key, "_state"], VERSION_ORDER, totals=columns(_repeat_no="1"))
     return numbered.groupBy(key, "state_no", *state).agg(
         *named(
             valid_from="min(modified_dt)",

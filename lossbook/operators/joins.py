@@ -6,19 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.sources.storage import stored_bytes
+
 BROADCAST_BYTES_SETTING = "spark.lossbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size of the rows is within the broadcast limit. An unknown size counts as large."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small. A larger one is joined by shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Mark a stored table for broadcast if it is within the limit. A larger one is joined by shuffle."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(rows) if stored_bytes(rows) <= limit else rows
 
 
 def skew_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -49,14 +49,12 @@ class RuleList:
 
     def first_match(self) -> Column:
         """The code of the first rule that fires for the row's `segment`; null if none does."""
-        verdict = F
-        for segment in dict.fromkeys(rule.segment for rule in self):
-            chain = F
-            for rule in self:
-                if rule.segment == segment:
-                    chain = chain.when(F.expr(rule.condition), rule.code)
-            verdict = verdict.when(F.col("segment") == segment, chain)
-        return verdict
+        return F.coalesce(*(F.when(F.expr(f"segment = '{r.segment}' AND ({r.condition})"), r.code) for r in self))
+
+    def meaning(self, code: str) -> Column:
+        """What the rule named in the column `code` means."""
+        meanings = F.create_map(*(F.lit(text) for rule in self for text in (rule.code, rule.meaning)))
+        return F.try_element_at(meanings, code)
 
     def is_alert(self, code: str) -> Column:
         """Whether the column `code` names a rule that raises an alert. Never null."""

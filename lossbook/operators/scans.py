@@ -5,52 +5,65 @@ slices. The window runs within each slice, and one summary row per slice carries
 cuts. Results never depend on where the cuts fall, and data without hot keys gets the plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import named
+from lossbook.operators.joins import union_all
 from lossbook.sources.storage import materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.lossbook.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-# The bound on what is collected and broadcast. With more data the slices grow instead.
-MAX_CUTS = 50_000
+# The bound on the cuts that are collected and broadcast. With more data the slices grow instead.
+MAX_CUTS = 25_000
+_SAMPLES_PER_SLICE = 16
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def slice_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Number the slices of every hot key in the column `SLICE`; other keys get null.
 
-    One in `spark.lossbook.sliceRows` rows, chosen by hash, becomes a cut, and a key with several cuts
-    is hot. Cuts are whole `order` values, so even a burst within one instant is split. Finding them
-    takes one pass over the key and order columns. Without a hot key the rows are returned as they are.
+    A key is hot if it would fill two slices of about `spark.lossbook.sliceRows` rows. Its rows are
+    stored with their slice numbers, so that scans can summarise them without reading the others.
+    Without a hot key no column is added. `thin_out` is a step such as `distinct` that is too costly
+    to run for the sample as well; it is applied after the split.
     """
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    position, draw = F.struct(*order), F.xxhash64(*keys, *order)
-    cuts = (
-        rows.where(draw % slice_rows == 0)
-        .select(*keys, *order)
-        .distinct()
-        .orderBy(draw)
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-        .where("size(_cuts) > 2")
-    )
+    cuts = _sampled_cuts(rows, keys, order)
     found = cuts.toArrow()
     if not found.num_rows:
-        return rows
+        return thin_out(rows)
 
-    sliced = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
-    sliced = sliced.withColumns({"_position": position, SLICE: F.expr("IF(_cuts IS NULL, NULL, 0)")})
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
+    hot = rows.join(hot_keys, list(keys)).withColumns({"_position": F.struct(*order), SLICE: F.lit(0)})
     # A binary search for the number of cuts at or before the row, one bit per step.
     for bit in reversed(range(max(map(len, found["_cuts"])).bit_length())):
         probe = f"{SLICE} + {1 << bit}"
-        sliced = sliced.withColumn(SLICE, F.expr(f"IF(try_element_at(_cuts, {probe}) <= _position, {probe}, {SLICE})"))
-    return sliced.drop("_cuts", "_position")
+        hot = hot.withColumn(SLICE, F.expr(f"IF(try_element_at(_cuts, {probe}) <= _position, {probe}, {SLICE})"))
+    sliced = materialize(thin_out(hot.drop("_cuts", "_position")), "hot-keys")
+    return union_all(thin_out(rows.join(hot_keys, list(keys), "left_anti")), sliced)
+
+
+def _sampled_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per hot key, evenly spaced `order` values from a hash sample. Whole values split even a one-instant burst."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    draw = F.xxhash64(*keys, *order)
+    sample = rows.where(draw % (slice_rows // per_slice) == 0).select(*keys, *order).distinct()
+    return (
+        sample.orderBy(draw)
+        .limit(MAX_CUTS * per_slice)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
+        .where(f"size(_sample) >= {2 * per_slice}")
+        .selectExpr(*keys, f"filter(_sample, (position, n) -> n > 0 AND n % {per_slice} = 0) AS _cuts")
+    )
 
 
 def scan(

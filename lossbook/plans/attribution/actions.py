@@ -58,20 +58,25 @@ class ReviewActions:
         )
         return self._windows.join(totals, self._keys, "left")
 
-    def payment_corrections(self) -> DataFrame:
+    def payment_corrections(self, null_as_zero: bool = True) -> DataFrame:
         """Per edited payment, the last edit against what someone else had entered before it.
 
-        The baseline may lie before the window. Deactivating a payment takes its whole value back.
+        The baseline may lie before the window. Deactivating a payment takes its whole value back, and so
+        does emptying its sum. Without `null_as_zero`, an emptied sum gives an unknown delta instead.
         """
         payment = [*self._keys, "payment_id"]
-        standing = F.expr("is_active IS NOT FALSE")
+
+        def edited(value: Column, amount: str) -> Column:
+            known = value if null_as_zero else F.when(F.col(amount).isNotNull(), value)
+            return F.when(F.expr("is_active IS NOT FALSE"), known).otherwise(0)
+
         edits = self._last_payment_edits().select(
             *payment,
             *named(
                 edit_id="row_version_id",
                 edited_at="modified_dt",
-                edit_paid=F.when(standing, paid_value()).otherwise(0),
-                edit_received=F.when(standing, received_value()).otherwise(0),
+                edit_paid=edited(paid_value(), "paid_sum"),
+                edit_received=edited(received_value(), "received_sum"),
             ),
         )
         # An edit also meets its own version. That keeps edits without a baseline in an inner join,

@@ -107,9 +107,9 @@ def reconciled(
             touched="paid_delta IS NOT NULL",
             paid_delta=in_usd("paid_delta"),
             received_delta=in_usd("received_delta"),
-            payments_gross=F.coalesce(in_usd("abs(paid_delta + received_delta)"), F.lit(0)),
+            payments_gross=F.coalesce(F.abs(in_usd("paid_delta + received_delta")), F.lit(0)),
             losses_delta=in_usd("losses_delta"),
-            losses_gross=in_usd("abs(losses_delta)"),
+            losses_gross=F.abs(in_usd("losses_delta")),
         ),
     )
 

@@ -49,7 +49,6 @@ def review_outcomes(
         rows,
         Folder.for_output(spark, out_dir) / "review_outcomes",
         ["study", "db_type"],
-        ["ticket_id"],
         covers=lambda study, db_type: study in studies and perimeter in (None, db_type),
     )
     return stored.where(covered)
@@ -128,10 +127,15 @@ def savings_dataset(
 
 
 def payment_corrections(
-    spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER, weeks: int = PERIOD_WEEKS
+    spark: SparkSession,
+    source: Source,
+    *,
+    reviewer: int = DEFAULT_REVIEWER,
+    weeks: int = PERIOD_WEEKS,
+    null_as_zero: bool = True,
 ) -> DataFrame:
     """Each payment edited in a review, with the change in base currency against someone else's earlier entry."""
-    rows = _actions_on_every_list(spark, source, reviewer, weeks).payment_corrections()
+    rows = _actions_on_every_list(spark, source, reviewer, weeks).payment_corrections(null_as_zero)
     return rows.withColumns({name: F.col(name).cast(_UNROUNDED) for name in ("paid_delta", "received_delta")})
 
 

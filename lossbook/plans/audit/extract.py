@@ -11,6 +11,7 @@ from lossbook.operators.scans import with_row_number
 from lossbook.plans.audit import evidence, markers
 from lossbook.plans.audit.money import money_columns, resolved_tickets
 from lossbook.plans.audit.rulebook import Rulebook
+from lossbook.plans.audit.scope import narrowed_to_period
 from lossbook.plans.context import labelled_bookings, with_owner
 from lossbook.sources.storage import materialize
 from lossbook.sources.warehouse import Warehouse
@@ -28,6 +29,7 @@ def ticket_markers(
     A ticket is audited if it was resolved in the period, has a booking, and moved money or was amended.
     Every other table is reduced to one row per ticket or booking before it is joined.
     """
+    tables = narrowed_to_period(tables, period)
     tickets = resolved_tickets(tables, period, perimeter)
     bookings = markers.with_prices(labelled_bookings(tables), tables)
     if segment is not None:

@@ -148,10 +148,12 @@ def unlinked_bookings(
     return write_table(rows, folder, ["created_at", "item_id"]).drop("created_at")
 
 
-def ticket_money(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def ticket_money(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, amendment_fanout: bool = False
+) -> DataFrame:
     """USD payout, refund and loss of each ticket resolved in the period that moved money or was amended."""
     tables = Warehouse.open(spark, source)
-    tickets = money.with_money(money.resolved_tickets(tables, period), tables)
+    tickets = money.with_money(money.resolved_tickets(tables, period), tables, amendment_fanout)
     return tickets.select("ticket_id", "resolve_date", "payout", "refund", "losses")
 
 
@@ -272,6 +274,22 @@ def rule_change_impact(
     return moves.agg(*named(tickets="count(*)", losses=total("losses")))
 
 
+def monthly_alert_summary(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = DEFAULT_PERIOD,
+    thresholds: Thresholds = Thresholds(),
+    rulebook: Rulebook = Rulebook(),
+) -> DataFrame:
+    """How often each alert fires per month, in words, and how many tickets it alone adds to the review."""
+    alerts = extract.verdicts(Warehouse.open(spark, source), period, rulebook).where("check_code IS NOT NULL")
+    months = alerts.groupBy(month_start("resolve_date").alias("report_month"), "check_code").agg(
+        *named(tickets="count(*)", added_to_review=F.count_if(~thresholds.beyond()), losses=total("losses"))
+    )
+    return months.withColumn("meaning", rulebook.rules.meaning("check_code"))
+
+
 def team_loss_rollup(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:

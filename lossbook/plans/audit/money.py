@@ -66,16 +66,18 @@ def money_columns() -> dict[str, Column]:
 
 
 def latest_amendments(tables: Warehouse) -> DataFrame:
-    """Per ticket: its latest live amendment, and whether any live one `sets_amounts`."""
+    """Per ticket: the latest of its live `amendments`, and whether any of them `sets_amounts`."""
     live = tables["amendments"].where("is_row_deleted IS NOT TRUE")
     summary = live.groupBy("ticket_id").agg(
         *named(
             latest="max(struct(created_dt, amendment_id, amount_buy, supplier_penalty, is_synced))",
+            amendments="count(*)",
             sets_amounts="bool_or(coalesce(amount_buy, amount_sell, supplier_penalty) IS NOT NULL)",
         )
     )
     return summary.selectExpr(
         "ticket_id",
+        "amendments",
         "sets_amounts",
         "latest.amount_buy AS amend_buy",
         "latest.supplier_penalty AS amend_penalty",
@@ -83,11 +85,13 @@ def latest_amendments(tables: Warehouse) -> DataFrame:
     )
 
 
-def with_money(tickets: DataFrame, tables: Warehouse) -> DataFrame:
+def with_money(tickets: DataFrame, tables: Warehouse, amendment_fanout: bool = False) -> DataFrame:
     """The tickets that moved money or were amended, with `payout`, `refund` and `losses`.
 
     Payments and amendments are each reduced to one row per ticket first, so neither multiplies the other.
+    `amendment_fanout` counts the payments once per amendment instead, to reconcile with reports that did.
     """
+    repeats = "coalesce(int(amendments), 1)" if amendment_fanout else "1"
     sums = (
         with_usd_terms(current_payments(tables), tables)
         .where("counted")
@@ -98,6 +102,7 @@ def with_money(tickets: DataFrame, tables: Warehouse) -> DataFrame:
         tickets.join(sums, "ticket_id", "left")
         .join(latest_amendments(tables), "ticket_id", "left")
         .where("payout IS NOT NULL OR sets_amounts")
+        .withColumns(columns(payout=f"payout * {repeats}", refund=f"refund * {repeats}"))
         .withColumns({**money_columns(), "resolve_date": day_of("resolve_dt")})
     )
 

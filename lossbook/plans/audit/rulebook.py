@@ -1,5 +1,6 @@
 """The audit rules. Conditions are SQL over the columns of `extract.ticket_markers`."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -103,6 +104,21 @@ class Rulebook:
     # Amendments do not reach bookings bought in the other perimeter, so their checks are skipped.
     skip_cross: bool = True
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> "Rulebook":
+        """The standard rulebook with the edits of a settings file.
+
+        All keys are optional: `skip_cross`, `tolerances`, `remove` (codes) and `add` (rules, each with the
+        code that it goes `before`).
+        """
+        unknown = set(settings) - {"skip_cross", "tolerances", "remove", "add"}
+        if unknown:
+            raise ValueError(f"unknown rulebook settings: {', '.join(sorted(unknown))}")
+        rules = STANDARD_RULES.without(*settings.get("remove", ()))
+        for entry in settings.get("add", ()):
+            rules = rules.with_rule(Rule(**{key: entry[key] for key in entry if key != "before"}), entry["before"])
+        return cls(rules, Tolerances(**settings.get("tolerances", {})), settings.get("skip_cross", True))
+
     def judge(self, markers: DataFrame, company: Company, name: str = "code") -> DataFrame:
         """Add the code of the deciding rule, silent or not, as the column `name`."""
         crosses = F.expr("route IN ('i2r', 'r2i')") | contains_any("supplier_type", [company.cross_supplier])

@@ -1,0 +1,42 @@
+"""Cutting the warehouse down to what a short audit period touches."""
+
+from pyspark.sql import DataFrame
+
+from lossbook.config import Period
+from lossbook.operators.joins import broadcast_if_small, skew_join
+from lossbook.plans.audit.money import resolved_tickets
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Warehouse
+
+# A longer period touches too much of the warehouse for the extra scans to pay.
+SHORT_PERIOD_DAYS = 62
+
+
+def narrowed_to_period(tables: Warehouse, period: Period) -> Warehouse:
+    """A warehouse that gives the same audit of the period, holding only the rows that bear on it.
+
+    The ids involved are stored first. While they are small enough to broadcast, every table is filtered
+    where it is read, so a daily run shuffles a day's rows and not the whole history.
+    """
+    if (period.end - period.start).days >= SHORT_PERIOD_DAYS:
+        return tables
+
+    def ids(rows: DataFrame, *names: str) -> DataFrame:
+        return broadcast_if_small(materialize(rows.select(*names).distinct(), "audit-scope"))
+
+    def having(table: str, key: str, wanted: DataFrame) -> DataFrame:
+        return skew_join(tables[table], wanted.select(key).distinct(), [key], "left_semi")
+
+    audited = ids(resolved_tickets(tables, period), "ticket_id", "order_item_id")
+    related = having("tickets", "order_item_id", audited)
+    frames = {
+        "tickets": related,
+        "bookings": having("bookings", "item_id", audited.withColumnRenamed("order_item_id", "item_id")),
+        "ticket_comments": having("ticket_comments", "ticket_id", ids(related, "ticket_id")),
+        "amendments": having("amendments", "ticket_id", audited),
+        "ticket_mail": having("ticket_mail", "ticket_id", audited),
+    }
+    # A later version may move a payment or dispute to another ticket, so their histories stay whole.
+    for history, key in (("payment_history", "payment_id"), ("dispute_history", "dispute_id")):
+        frames[history] = having(history, key, ids(having(history, "ticket_id", audited), key))
+    return Warehouse(tables.spark, lambda name: frames[name] if name in frames else tables[name], tables.company)

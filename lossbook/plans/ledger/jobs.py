@@ -48,7 +48,7 @@ def loss_ledger(
         adj_losses_delta adj_less_frozen adj_less_frozen_delta pending_adj pending_adj_delta""".split()
     )
     folder = Folder.for_output(spark, out_dir) / "loss_ledger"
-    return replace_partitions(rows, folder, ["report_month"], ["ticket_id", "state_date"], covers=lambda month: True)
+    return replace_partitions(rows, folder, ["report_month"], covers=lambda month: True)
 
 
 def weekly_new_losses(
@@ -231,6 +231,22 @@ def monthly_loss_report(
     )
 
 
+def ledger_missed_returns(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, as_of: date | None = None
+) -> DataFrame:
+    """Tickets that the ledger leaves at the wrong loss, because their last edit went back to an earlier state."""
+    tables = Warehouse.open(spark, source)
+
+    def closing_losses(profile: LedgerProfile, name: str) -> DataFrame:
+        ledger = Ledger.for_period(tables, period, as_of, profile)
+        last_day = Period(ledger.days.end, ledger.days.end)
+        return clipped(ledger.ticket_timeline(), last_day).selectExpr("ticket_id", f"losses AS {name}")
+
+    booked = closing_losses(WEEKLY, "ledger_losses")
+    compared = booked.join(closing_losses(LedgerProfile(keep_returns=True), "actual_losses"), "ticket_id")
+    return compared.withColumn("overstated", rounded(F.expr("ledger_losses - actual_losses"))).where("overstated <> 0")
+
+
 def complaint_source_remap(
     spark: SparkSession, source: Source, *, routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES
 ) -> DataFrame:

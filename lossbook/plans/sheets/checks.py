@@ -70,9 +70,9 @@ def quarantine(sheets: Sheets, report: DataFrame, folder: Folder, strict: bool =
     """
     if strict:
         reject_any(report, "review files have problems")
-    rejected = write_table(report, folder / "problems").select(*FILE).distinct()
+    rejected = write_table(report, folder / "problems").select(*FILE)
     write_table(skew_join(sheets.cells, rejected, FILE, "left_semi").select(*ROW, "cells"), folder / "files")
-    return Sheets(skew_join(sheets.cells, rejected, FILE, "left_anti"), sheets.company)
+    return sheets.without_files(rejected)
 
 
 def header_differences(sheets: Sheets, expected: Sequence[str]) -> DataFrame:

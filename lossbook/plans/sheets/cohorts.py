@@ -11,11 +11,12 @@ from lossbook.functions.text import is_filled
 from lossbook.operators.statistics import first_values
 from lossbook.operators.versions import top_per_key
 from lossbook.plans.sheets import checks
-from lossbook.plans.sheets.ingest import COUNTER, INGESTED, ROW, Sheets
+from lossbook.plans.sheets.ingest import COUNTER, ROW, Sheets
+from lossbook.session import run_together
 from lossbook.sources.csv_files import read_csv, write_csv
 from lossbook.sources.schemas import DAY, ID, INT, TEXT, schema_of
 from lossbook.sources.sinks import write_table
-from lossbook.sources.storage import Folder, materialize
+from lossbook.sources.storage import Folder
 
 SAMPLE_SIZE = 10
 DAILY_COHORT = schema_of(ticket_id=ID, state_date=DAY, log=TEXT, com=TEXT, db_type=TEXT, file_name=TEXT, row_no=INT)
@@ -34,11 +35,14 @@ def first_checks(sheets: Sheets) -> DataFrame:
 
 def publish_daily_cohort(sheets: Sheets, folder: Folder, strict: bool = False) -> DataFrame:
     """Validate the daily sheets and write their `cohort`, `report` and `quarantine` into the folder."""
-    daily = sheets.only(checks.DAILY)
-    sound = checks.quarantine(daily, checks.problems(daily), folder / "quarantine", strict)
-    rows = materialize(first_checks(sound).select(*INGESTED), "daily-rows")
-    write_csv(top_per_key(rows, ["ticket_id"], best_first()).select(*DAILY_COHORT.names), folder / "cohort")
-    write_table(profile(rows, perimeter=F.col("db_type")), folder / "report")
+    daily = sheets.only(checks.DAILY).stored()
+    rows = first_checks(checks.quarantine(daily, checks.problems(daily), folder / "quarantine", strict))
+    chosen = top_per_key(rows, ["ticket_id"], best_first())
+    run_together(
+        folder.spark,
+        lambda: write_csv(chosen.select(*DAILY_COHORT.names), folder / "cohort"),
+        lambda: write_table(profile(rows, perimeter=F.col("db_type")), folder / "report"),
+    )
     return read_csv(folder / "cohort", DAILY_COHORT)
 
 
@@ -47,16 +51,18 @@ def publish_category_cohorts(sheets: Sheets, folder: Folder, strict: bool = Fals
 
     Main and closed sheets list a ticket in every week its loss moves; only its first week counts.
     """
-    weekly = sheets.without(checks.DAILY, checks.MARKS)
+    weekly = sheets.without(checks.DAILY, checks.MARKS).stored()
     first_week = f"category = '{checks.ZERO_LOSSES}' OR {COUNTER} = 1"
     if strict and weekly.only(checks.MAIN).rows().where(first_week).isEmpty():
         raise InputRejected("the main cohort would be empty")
-    sound = checks.quarantine(weekly, checks.problems(weekly), folder / "quarantine", strict)
-    rows = materialize(sound.rows().where(first_week).select(*INGESTED, "category"), "weekly-rows")
+    rows = checks.quarantine(weekly, checks.problems(weekly), folder / "quarantine", strict).rows().where(first_week)
     cohort = F.expr(f"explode(IF(category = '{checks.MAIN}', array('all', 'main'), array('all')))")
     chosen = top_per_key(rows.withColumn("cohort", cohort), ["cohort", "ticket_id"], best_first())
-    write_csv(chosen.select(*CATEGORY_COHORTS.names), folder / "cohorts", ["cohort"], ["ticket_id"])
-    write_table(profile(rows, category=F.col("category")), folder / "report")
+    run_together(
+        folder.spark,
+        lambda: write_csv(chosen.select(*CATEGORY_COHORTS.names), folder / "cohorts", ["cohort"]),
+        lambda: write_table(profile(rows, category=F.col("category")), folder / "report"),
+    )
     return read_csv(folder / "cohorts", CATEGORY_COHORTS)
 
 

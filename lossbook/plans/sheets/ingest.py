@@ -1,16 +1,19 @@
 """Reading sheets whose columns were renamed, moved and padded by hand, each by its own header."""
 
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.config import Company
 from lossbook.errors import InputRejected
-from lossbook.functions.columns import columns, named
+from lossbook.functions.columns import columns
 from lossbook.functions.text import DIGITS, WHITE_SPACE, leading_date, number_in, trimmed, trimmed_or_null
 from lossbook.operators.joins import skew_join
-from lossbook.sources.csv_files import LOCK_FILE_PREFIX
+from lossbook.sources.csv_files import read_sheet_folder
+from lossbook.sources.storage import materialize
+from lossbook.sources.warehouse import Warehouse
 
 FILE = ["folder", "file_name"]
 ROW = [*FILE, "row_no"]
@@ -18,81 +21,105 @@ COUNTER = "min_weekly_change_counter"
 KNOWN_COLUMNS = ("ticket_id", "state_date", "ticket_link", "log", "com", "dop_check", COUNTER, "losses_sum_usd")
 HEADER_ALIASES = {"comm": "com", "resolve_date": "state_date"}
 INGESTED = [*ROW, "ticket_id", "state_date", "ticket_link", "db_type", "log", "com", "dop_check", COUNTER]
+# A spreadsheet program leaves such a file beside a sheet that someone has open.
+LOCK_FILE_PREFIX = "~$"
 
 
+@dataclass(frozen=True)
 class Sheets:
-    """A batch of sheets, given as rows of (folder, file_name, row_no, cells) where row 0 is the header.
+    """A batch of sheets in three views. Each has the sheet's `category`, its lower-cased folder.
 
-    A sheet's `category` is its lower-cased folder. Lock files are never part of a batch.
+    - `cells`: the rows as they were given, where row 0 is the header.
+    - `headers`: the `header` as stored, and `at`, each known column's position from 1 or null.
+    - `all_rows`: the data rows, typed. An unreadable cell is null.
     """
 
-    def __init__(self, cells: DataFrame, company: Company) -> None:
-        self.company = company
-        self.cells = cells.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX)).withColumn("category", F.lower("folder"))
+    cells: DataFrame
+    headers: DataFrame
+    all_rows: DataFrame
+
+    @classmethod
+    def parse(cls, cells: DataFrame, company: Company) -> "Sheets":
+        """Read rows of (folder, file_name, row_no, cells), leaving lock files out."""
+        cells = cells.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX)).withColumn("category", F.lower("folder"))
+        headers = _headers(cells)
+        return cls(cells, headers, _typed_rows(cells, headers, company))
+
+    @classmethod
+    def open(cls, tables: Warehouse, sheets_dir: str | None = None) -> "Sheets":
+        """The `;`-separated files in a folder tree, or without one the warehouse table `review_files`."""
+        cells = tables["review_files"] if sheets_dir is None else read_sheet_folder(tables.spark, sheets_dir)
+        return cls.parse(cells, tables.company)
+
+    def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Sheets":
+        return Sheets(keep(self.cells), keep(self.headers), keep(self.all_rows))
 
     def only(self, *categories: str) -> "Sheets":
-        return Sheets(self.cells.where(F.col("category").isin(*categories)), self.company)
+        return self._narrowed(lambda view: view.where(F.col("category").isin(*categories)))
 
     def without(self, *categories: str) -> "Sheets":
-        return Sheets(self.cells.where(~F.col("category").isin(*categories)), self.company)
+        return self._narrowed(lambda view: view.where(~F.col("category").isin(*categories)))
+
+    def without_files(self, files: DataFrame) -> "Sheets":
+        return self._narrowed(lambda view: skew_join(view, files.select(*FILE), FILE, "left_anti"))
+
+    def stored(self) -> "Sheets":
+        """The same batch with its rows typed once, for a job that reads them several times."""
+        return Sheets(self.cells, self.headers, materialize(self.all_rows.drop("cells", "header"), "sheet-rows"))
 
     def require_any(self) -> "Sheets":
         if self.cells.isEmpty():
             raise InputRejected("there is no review file to read")
         return self
 
-    @cached_property
-    def headers(self) -> DataFrame:
-        """Per sheet with a header: the `header` as stored, and `at`, the position of each known column.
-
-        Positions count from 1 and are null for an absent column; of equal names the leftmost counts.
-        """
-        aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
-
-        def column_name(cell: Column) -> Column:
-            return F.coalesce(F.try_element_at(aliases, trimmed(cell)), trimmed(cell), F.lit(""))
-
-        positions = ", ".join(f"nullif(int(array_position(names, '{name}')), 0) AS {name}" for name in KNOWN_COLUMNS)
-        return (
-            self.cells.where("row_no = 0")
-            .withColumn("names", F.transform("cells", column_name))
-            .selectExpr(
-                *FILE,
-                "cells AS header",
-                f"struct({positions}) AS at",
-                "transform(names, name -> name <> 'state_date') AS holds_content",
-            )
-        )
-
     def files(self) -> DataFrame:
         """One row per sheet with its `headers` columns, which are null if it has no header."""
-        return self.cells.select(*FILE, "category").distinct().join(self.headers, FILE, "left")
-
-    @cached_property
-    def all_rows(self) -> DataFrame:
-        """Every data row, typed. An unreadable cell is null; a row `has_content` if it holds more than a date."""
-        rows = skew_join(self.cells.where("row_no > 0"), self.headers, FILE).withColumns(
-            columns(
-                **{name: f"nullif(try_element_at(cells, at.{name}), '')" for name in KNOWN_COLUMNS},
-                has_content="array_contains(zip_with(cells, holds_content, (cell, counts) -> counts AND cell <> ''), true)",
-            )
-        )
-        # Spreadsheets export whole numbers as 12.0, and links as formulas.
-        whole_number = rf"\A{DIGITS}(?:\.0)?\z"
-        link = trimmed_or_null("ticket_link")
-        formula_target = F.regexp_extract(link, rf'(?i)\A=HYPERLINK\([{WHITE_SPACE}]*"([^"]+)"', 1)
-        typed = rows.withColumns(
-            {
-                "ticket_id": number_in(trimmed("ticket_id"), whole_number),
-                COUNTER: number_in(trimmed(COUNTER), whole_number),
-                "state_date": leading_date(trimmed("state_date")),
-                "ticket_link": F.coalesce(F.nullif(formula_target, F.lit("")), link),
-                "dop_check": F.lower(trimmed_or_null("dop_check")),
-            }
-        )
-        sites = [F.when(F.col("ticket_link").startswith(self.company.site(name)), name) for name in self.company.perimeters]
-        return typed.select("*", *named(db_type=F.coalesce(*sites)))
+        return self.cells.select(*FILE, "category").distinct().join(self.headers, [*FILE, "category"], "left")
 
     def rows(self) -> DataFrame:
-        """The typed rows that have content."""
+        """The typed rows that hold more than a date."""
         return self.all_rows.where("has_content")
+
+
+def _headers(cells: DataFrame) -> DataFrame:
+    """Names are trimmed and read through their aliases; of equal names the leftmost counts."""
+    aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
+
+    def column_name(cell: Column) -> Column:
+        return F.coalesce(F.try_element_at(aliases, trimmed(cell)), trimmed(cell), F.lit(""))
+
+    positions = ", ".join(f"nullif(int(array_position(names, '{name}')), 0) AS {name}" for name in KNOWN_COLUMNS)
+    return (
+        cells.where("row_no = 0")
+        .withColumn("names", F.transform("cells", column_name))
+        .selectExpr(
+            *FILE,
+            "category",
+            "cells AS header",
+            f"struct({positions}) AS at",
+            "transform(names, name -> name <> 'state_date') AS holds_content",
+        )
+    )
+
+
+def _typed_rows(cells: DataFrame, headers: DataFrame, company: Company) -> DataFrame:
+    filled = "zip_with(cells, holds_content, (cell, counts) -> counts AND cell <> '')"
+    by_name = {name: f"nullif(try_element_at(cells, at.{name}), '')" for name in KNOWN_COLUMNS}
+    rows = skew_join(cells.where("row_no > 0"), headers.drop("category"), FILE)
+    rows = rows.withColumns(columns(**by_name, has_content=f"array_contains({filled}, true)")).drop("holds_content")
+
+    # Spreadsheets export whole numbers as 12.0, and links as formulas.
+    whole_number = rf"\A{DIGITS}(?:\.0)?\z"
+    link = trimmed_or_null("ticket_link")
+    formula_target = F.regexp_extract(link, rf'(?i)\A=HYPERLINK\([{WHITE_SPACE}]*"([^"]+)"', 1)
+    typed = rows.withColumns(
+        {
+            "ticket_id": number_in(trimmed("ticket_id"), whole_number),
+            COUNTER: number_in(trimmed(COUNTER), whole_number),
+            "state_date": leading_date(trimmed("state_date")),
+            "ticket_link": F.coalesce(F.nullif(formula_target, F.lit("")), link),
+            "dop_check": F.lower(trimmed_or_null("dop_check")),
+        }
+    )
+    sites = [F.when(F.col("ticket_link").startswith(company.site(name)), name) for name in company.perimeters]
+    return typed.withColumn("db_type", F.coalesce(*sites))

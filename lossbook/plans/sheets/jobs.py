@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lossbook.functions.columns import named
 from lossbook.plans.sheets import checks, cohorts, marks
 from lossbook.plans.sheets.ingest import INGESTED, ROW, Sheets
-from lossbook.sources.csv_files import read_csv, read_sheet_folder, write_csv
+from lossbook.session import run_together
+from lossbook.sources.csv_files import read_csv, write_csv
 from lossbook.sources.schemas import TABLES
 from lossbook.sources.sinks import replace_partitions, write_table
 from lossbook.sources.storage import Folder, materialize
@@ -21,16 +22,11 @@ from lossbook.sources.warehouse import Source, Warehouse
 DAILY_HEADER = ("ticket_id", "state_date", "ticket_link", "log", "com")
 
 
-def open_sheets(spark: SparkSession, source: Source, sheets_dir: str | None = None) -> Sheets:
-    tables = Warehouse.open(spark, source)
-    return Sheets(tables["review_files"] if sheets_dir is None else read_sheet_folder(spark, sheets_dir), tables.company)
-
-
 def ingest_extracts(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, sheets_dir: str | None = None
 ) -> DataFrame:
     """All sheets as one typed table that says where each row came from. Fails if there is no sheet."""
-    rows = open_sheets(spark, source, sheets_dir).require_any().rows()
+    rows = _sheets(spark, source, sheets_dir).require_any().rows()
     return write_table(rows.select(*INGESTED), Folder.for_output(spark, out_dir) / "ingested_extracts")
 
 
@@ -42,7 +38,7 @@ def validate_extracts(
     With `strict`, any problem raises once the report is written. On the command line any problem gives
     exit status 1.
     """
-    sheets = open_sheets(spark, source, sheets_dir).without(checks.MARKS).require_any()
+    sheets = _sheets(spark, source, sheets_dir).without(checks.MARKS).require_any()
     report = write_table(checks.problems(sheets), Folder.for_output(spark, out_dir) / "extract_problems")
     if strict:
         checks.reject_any(report, "review files have problems")
@@ -57,7 +53,7 @@ def build_cohort(
     A sheet with a problem is quarantined whole; with `strict` it stops the run instead.
     """
     folder = Folder.for_output(spark, out_dir) / "daily_cohort"
-    return cohorts.publish_daily_cohort(open_sheets(spark, source, sheets_dir), folder, strict)
+    return cohorts.publish_daily_cohort(_sheets(spark, source, sheets_dir), folder, strict)
 
 
 def build_category_cohorts(
@@ -68,7 +64,7 @@ def build_category_cohorts(
     A sheet with a problem is quarantined whole; with `strict` it, or an empty main list, stops the run.
     """
     folder = Folder.for_output(spark, out_dir) / "category_cohorts"
-    return cohorts.publish_category_cohorts(open_sheets(spark, source, sheets_dir), folder, strict)
+    return cohorts.publish_category_cohorts(_sheets(spark, source, sheets_dir), folder, strict)
 
 
 def export_marks(
@@ -79,13 +75,15 @@ def export_marks(
     A sheet that lacks a column or has an unreadable link is quarantined; with `strict` it stops the run.
     """
     folder = Folder.for_output(spark, out_dir) / "marks"
-    sheets = open_sheets(spark, source, sheets_dir).only(checks.MARKS)
-    sound = checks.quarantine(sheets, marks.mark_problems(sheets), folder / "quarantine", strict)
-    rows = materialize(marks.linked_rows(sound).select(*ROW, "ticket_id", "log", "com"), "mark-rows")
+    sheets = _sheets(spark, source, sheets_dir).only(checks.MARKS).stored()
+    rows = marks.linked_rows(checks.quarantine(sheets, marks.mark_problems(sheets), folder / "quarantine", strict))
     exported = marks.one_per_ticket(rows)
-    write_csv(exported, folder / "files", ["file_name"], ["row_no"])
     counts = rows.groupBy("file_name").agg(*named(row_count="count(*)", tickets="count(DISTINCT ticket_id)"))
-    write_table(counts.selectExpr("*", "row_count - tickets AS duplicates_removed"), folder / "report")
+    run_together(
+        spark,
+        lambda: write_csv(exported, folder / "files", ["file_name"]),
+        lambda: write_table(counts.selectExpr("*", "row_count - tickets AS duplicates_removed"), folder / "report"),
+    )
     return exported
 
 
@@ -97,12 +95,15 @@ def transfer_marks(
     Stores the updated `sheets` with all their other columns, and a `report`. Repeating it changes nothing.
     """
     folder = Folder.for_output(spark, out_dir) / "marked_zero_losses"
-    sheets = open_sheets(spark, source, sheets_dir)
+    sheets = _sheets(spark, source, sheets_dir)
     extracts, new_marks = sheets.only(checks.ZERO_LOSSES), marks.clean_marks(sheets)
     marked = materialize(marks.with_new_marks(extracts, new_marks), "marked-rows")
     rows = marked.where("has_content")
-    write_table(marks.rewritten_sheets(extracts, marked), folder / "sheets")
-    write_table(marks.transfer_report(rows, new_marks), folder / "report")
+    run_together(
+        spark,
+        lambda: write_table(marks.rewritten_sheets(extracts, marked), folder / "sheets"),
+        lambda: write_table(marks.transfer_report(rows, new_marks), folder / "report"),
+    )
     return rows.select(*ROW, "ticket_id", "state_date", "log", "com", "action")
 
 
@@ -119,18 +120,18 @@ def cohort_csv_round_trip(spark: SparkSession, source: Source, out_dir: str | No
 def load_cohort_files(spark: SparkSession, files_dir: str | Folder, out_dir: str | Folder) -> DataFrame:
     """Load cohort files into `<out_dir>/cohorts`. A row that does not fit fails the load and changes nothing."""
     rows = read_csv(Folder(spark, files_dir), TABLES["review_cohort"])
-    return replace_partitions(rows, Folder(spark, out_dir) / "cohorts", ["study"], ["ticket_id"])
+    return replace_partitions(rows, Folder(spark, out_dir) / "cohorts", ["study"])
 
 
 def ingest_profile(spark: SparkSession, source: Source, *, sheets_dir: str | None = None) -> DataFrame:
     """The size of a batch of sheets by category and perimeter: rows, tickets, duplicates, marks and dates."""
-    rows = open_sheets(spark, source, sheets_dir).rows()
+    rows = _sheets(spark, source, sheets_dir).rows()
     return cohorts.profile(rows, category=F.col("category"), perimeter=F.expr("coalesce(db_type, 'unknown')"))
 
 
 def duplicate_report(spark: SparkSession, source: Source, *, sheets_dir: str | None = None) -> DataFrame:
     """Which extracts list the same tickets again, and how often. Nothing is removed."""
-    return cohorts.duplicates(open_sheets(spark, source, sheets_dir).rows(), "category")
+    return cohorts.duplicates(_sheets(spark, source, sheets_dir).rows(), "category")
 
 
 def extract_period_check(
@@ -141,7 +142,7 @@ def extract_period_check(
     Rows inside their period are stored as `within`; early, late and undated ones as `trimmed`.
     """
     folder = Folder.for_output(spark, out_dir) / "period_check"
-    rows = checks.with_file_period(open_sheets(spark, source, sheets_dir).without(checks.MARKS).rows())
+    rows = checks.with_file_period(_sheets(spark, source, sheets_dir).without(checks.MARKS).rows())
     flags = ["period_start", "period_end", "early", "late", "undated", "nonzero"]
     dated = materialize(rows.select(*INGESTED, *flags), "dated-rows")
     outside = F.expr("early OR late OR undated")
@@ -152,7 +153,7 @@ def extract_period_check(
 
 def orphan_marks(spark: SparkSession, source: Source, *, sheets_dir: str | None = None) -> DataFrame:
     """Marks that a transfer would lose, because their ticket is not in the zero-loss sheet of that name."""
-    sheets = open_sheets(spark, source, sheets_dir)
+    sheets = _sheets(spark, source, sheets_dir)
     return marks.orphans(marks.clean_marks(sheets), sheets.only(checks.ZERO_LOSSES).rows())
 
 
@@ -165,7 +166,11 @@ def header_contract_check(
     strict: bool = False,
 ) -> DataFrame:
     """How each daily sheet's header differs from the agreed one. With `strict`, any difference raises."""
-    report = checks.header_differences(open_sheets(spark, source, sheets_dir).only(checks.DAILY), expected)
+    report = checks.header_differences(_sheets(spark, source, sheets_dir).only(checks.DAILY), expected)
     if strict:
         checks.reject_any(report.where("verdict <> 'ok'"), "headers differ from the agreed columns")
     return report
+
+
+def _sheets(spark: SparkSession, source: Source, sheets_dir: str | None) -> Sheets:
+    return Sheets.open(Warehouse.open(spark, source), sheets_dir)

@@ -38,9 +38,8 @@ def one_per_ticket(linked: DataFrame) -> DataFrame:
 
 def clean_marks(sheets: Sheets) -> DataFrame:
     """The marks of a batch's sound mark sheets, stored for repeated use."""
-    marks = sheets.only(MARKS)
-    sound = skew_join(linked_rows(marks), mark_problems(marks), FILE, "left_anti")
-    return materialize(one_per_ticket(sound), "marks")
+    marks = sheets.only(MARKS).stored()
+    return materialize(one_per_ticket(linked_rows(marks.without_files(mark_problems(marks)))), "marks")
 
 
 def with_new_marks(extracts: Sheets, marks: DataFrame) -> DataFrame:
@@ -97,4 +96,5 @@ def transfer_report(rows: DataFrame, marks: DataFrame) -> DataFrame:
             marked_tickets="count_if(marked AND ticket_id IS NOT NULL)",
         )
     )
-    return files.join(orphans(marks, rows).select("file_name", "orphans"), "file_name", "left").fillna(0, ["orphans"])
+    report = files.join(orphans(marks, rows), "file_name", "left")
+    return report.selectExpr(*files.columns, "coalesce(orphans, 0) AS orphans")

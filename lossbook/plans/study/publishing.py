@@ -12,6 +12,7 @@ from lossbook.operators.joins import union_all
 from lossbook.operators.outliers import DEFAULT_GAP
 from lossbook.plans.sheets.cohorts import duplicates
 from lossbook.plans.study import capping, measures
+from lossbook.session import run_together
 from lossbook.sources.schemas import PERIOD_DATASET, TEXT, require_exact_columns, schema_of
 from lossbook.sources.sinks import no_rows, partitions_in, read_table, replace_partitions, write_table
 from lossbook.sources.storage import Folder
@@ -31,7 +32,7 @@ def merged_results(results: Folder, cohort: DataFrame) -> DataFrame:
         what = f"the result of study {study} in perimeter {perimeter}"
         if part is None:
             raise InputRejected(f"{what} is missing")
-        require_exact_columns(spark.read.parquet(part.path), PERIOD_DATASET, what)
+        require_exact_columns(spark.read.parquet(part.path).columns, PERIOD_DATASET, what)
         parts.append(read_table(part, PERIOD_DATASET).withColumns({"study": F.lit(study), "db_type": F.lit(perimeter)}))
     return union_all(*parts)
 
@@ -44,13 +45,18 @@ def publish_final_datasets(
     The run's `limits` and `repeated_tickets` are reported beside it. Repeated tickets are kept.
     """
     merged = merged_results(results, cohort)
-    write_table(duplicates(merged, "db_type", within=["study"]), folder / "repeated_tickets")
-    limits = write_table(capping.limits(merged, method, gap), folder / "limits")
+    limits, _ = run_together(
+        folder.spark,
+        lambda: write_table(capping.limits(merged, method, gap), folder / "limits"),
+        lambda: write_table(duplicates(merged, "db_type", within=["study"]), folder / "repeated_tickets"),
+    )
     final = capping.with_caps(merged, limits).select(*FINAL_DATASET.names)
-    return replace_partitions(final, folder / "datasets", ["study"], ["ticket_id"])
+    return replace_partitions(final, folder / "datasets", ["study"])
 
 
 def publish_comparison(datasets: Folder, studies: Sequence[str], folder: Folder) -> DataFrame:
     """Compare two stored final datasets, the earlier study first, and write the table in line order."""
     rows = read_table(datasets, FINAL_DATASET).where(F.col("study").isin(*studies))
-    return write_table(measures.comparison(measures.period_measures(rows, studies), *studies), folder, ["line_no"])
+    lines = measures.comparison(measures.period_measures(rows, studies), *studies)
+    # The lines come from a single aggregate row, so they share one partition.
+    return write_table(lines.sortWithinPartitions("line_no"), folder)

@@ -7,8 +7,9 @@ from lossbook.operators.joins import union_all
 from lossbook.plans.attribution.datasets import PERIOD_STUDIES
 from lossbook.plans.attribution.jobs import review_outcomes
 from lossbook.plans.sheets import cohorts
-from lossbook.plans.sheets.jobs import open_sheets
+from lossbook.plans.sheets.ingest import Sheets
 from lossbook.plans.study import publishing
+from lossbook.session import run_together
 from lossbook.sources.schemas import TABLES
 from lossbook.sources.sinks import read_table, write_table
 from lossbook.sources.storage import Folder
@@ -46,14 +47,16 @@ class Study:
         return read_table(self._folder / "cohort", TABLES["review_cohort"])
 
     def _build_cohorts(self) -> None:
-        sheets = open_sheets(self._tables.spark, self._tables, self._sheets_dir)
+        sheets = Sheets.open(self._tables, self._sheets_dir)
         before, after = PERIOD_STUDIES
-        weekly = cohorts.publish_category_cohorts(sheets, self._folder / "category_cohorts").where("cohort = 'all'")
-        daily = cohorts.publish_daily_cohort(sheets, self._folder / "daily_cohort")
-        # The weekly workflow dates from before the perimeters had separate ticket systems.
-        both = union_all(
-            weekly.withColumns({"study": F.lit(before), "db_type": F.lit("all")}), daily.withColumn("study", F.lit(after))
+        weekly, daily = run_together(
+            self._tables.spark,
+            lambda: cohorts.publish_category_cohorts(sheets, self._folder / "category_cohorts"),
+            lambda: cohorts.publish_daily_cohort(sheets, self._folder / "daily_cohort"),
         )
+        # Weekly sheets need no links, so their tickets are not told apart by perimeter.
+        weekly = weekly.where("cohort = 'all'").withColumns({"study": F.lit(before), "db_type": F.lit("all")})
+        both = union_all(weekly, daily.withColumn("study", F.lit(after)))
         write_table(both.select(*TABLES["review_cohort"].names), self._folder / "cohort")
 
     def _attribute(self) -> None:

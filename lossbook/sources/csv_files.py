@@ -12,9 +12,6 @@ from lossbook.operators.joins import skew_join
 from lossbook.sources.sinks import clustered
 from lossbook.sources.storage import Folder, materialize
 
-# A spreadsheet program's lock file, left beside a sheet that someone has open.
-LOCK_FILE_PREFIX = "~$"
-
 # Quotes are doubled as spreadsheets do it, so a backslash is an ordinary character.
 _DIALECT = {
     "sep": ";",
@@ -26,9 +23,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder's files. Each has a header; a zero-length text reads back as null."""
-    laid_out = clustered(rows, [*partition_by, *order]) if partition_by else rows
+    laid_out = clustered(rows, partition_by) if partition_by else rows
     writer = laid_out.write.options(**_DIALECT, header=True, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").csv(folder.path)
 
@@ -43,7 +40,7 @@ def read_sheet_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every `*.csv` under a folder tree in the form of the table `review_files`: one row of cells per record.
 
     Nothing is assumed about headers, so each file can be read by its own. `folder` is the path from the
-    root to the file's directory. Completely empty lines are not numbered.
+    root to the file's directory. Empty lines are not numbered, and a record ends at its last filled cell.
     """
     files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     lines = spark.read.options(**files).text(root)
@@ -71,6 +68,6 @@ def read_sheet_folder(spark: SparkSession, root: str) -> DataFrame:
             f"array_join(slice(parts, {depth + 1}, size(parts) - {depth + 1}), '/') AS folder",
             "element_at(parts, -1) AS file_name",
             "int(record_id - first_id) AS row_no",
-            "cells",
+            "slice(cells, 1, array_max(transform(cells, (cell, n) -> IF(cell IS NULL, 0, n + 1)))) AS cells",
         )
     )

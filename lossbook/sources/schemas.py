@@ -1,6 +1,7 @@
 """Declared schemas of the input tables and of the datasets that jobs hand to each other."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -179,19 +180,19 @@ PERIOD_DATASET = schema_of(
 )
 
 
-def require_columns(rows: DataFrame, schema: StructType, what: str) -> None:
-    """Reject rows that lack a declared column. Spark would read it as all nulls without a word."""
-    present = {name.lower() for name in rows.columns}
+def require_columns(found: Sequence[str], schema: StructType, what: str) -> None:
+    """Reject an input that lacks a declared column. Spark would read it as all nulls without a word."""
+    present = {name.lower() for name in found}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise InputRejected(f"{what} lacks the columns {', '.join(missing)}")
 
 
-def require_exact_columns(rows: DataFrame, schema: StructType, what: str) -> None:
-    """Reject rows whose columns are not exactly the declared ones, in their order."""
-    require_columns(rows, schema, what)
-    extra = [name for name in rows.columns if name not in schema.names]
+def require_exact_columns(found: Sequence[str], schema: StructType, what: str) -> None:
+    """Reject an input whose columns are not exactly the declared ones, in their order."""
+    require_columns(found, schema, what)
+    extra = [name for name in found if name not in schema.names]
     if extra:
         raise InputRejected(f"{what} has the extra columns {', '.join(extra)}")
-    if rows.columns != schema.names:
-        raise InputRejected(f"{what} has its columns reordered: {', '.join(rows.columns)}")
+    if list(found) != schema.names:
+        raise InputRejected(f"{what} has its columns reordered: {', '.join(found)}")

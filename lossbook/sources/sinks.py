@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lossbook.functions.columns import ColumnOrName
-from lossbook.sources.storage import Folder
+from lossbook.sources.storage import Folder, materialize, stored_bytes
+
+_BYTES_PER_WRITER = 64 * 1024 * 1024
+_MIN_WRITERS = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,24 +36,30 @@ def partitions_in(folder: Folder) -> dict[str, Folder]:
 
 def write_table(rows: DataFrame, folder: Folder, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Replace a whole table. With an `order`, reading its files by name gives the rows in that order."""
-    (rows.orderBy(*order) if order else rows).write.mode("overwrite").parquet(folder.path)
+    laid_out = _for_sorting(rows).orderBy(*order) if order else rows
+    laid_out.write.mode("overwrite").parquet(folder.path)
     return read_table(folder, rows.schema)
 
 
-def clustered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Lay rows out for a partitioned write, given the partition columns followed by a finer sort key.
+def _for_sorting(rows: DataFrame) -> DataFrame:
+    """A sort reads its input twice, first to sample range bounds. Storing it spares computing it twice."""
+    return materialize(rows, "unsorted")
 
-    Ranges give a small partition one file and spread a large one over as many tasks as it needs.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+def clustered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Lay rows out so that a small partition gets one file and a large one is spread over many tasks."""
+    if not order:
+        return rows.hint("rebalance", *partition_by)
+    stored = _for_sorting(rows)
+    writers = max(_MIN_WRITERS, stored_bytes(stored) // _BYTES_PER_WRITER)
+    return stored.repartitionByRange(writers, *partition_by, *order).sortWithinPartitions(*partition_by, *order)
 
 
 def replace_partitions(
     rows: DataFrame,
     folder: Folder,
     partition_by: Sequence[str],
-    order: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName] = (),
     covers: Callable[..., bool] | None = None,
 ) -> DataFrame:
     """Replace the partitions that the rows fall in, leave the others, and return the whole table.
@@ -60,7 +69,7 @@ def replace_partitions(
     and gets none now is rewritten as empty.
     """
     earlier = set(read_table(folder, rows.schema).inputFiles()) if covers and folder.exists() else set()
-    writer = clustered(rows, [*partition_by, *order]).write.partitionBy(*partition_by)
+    writer = clustered(rows, partition_by, order).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
     stored = read_table(folder, rows.schema)
     if not earlier:

@@ -75,6 +75,31 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """A table's size as the planner knows it from its files or statistics; huge if it does not."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def stored_columns(table: DataFrame) -> list[str]:
+    """The columns that a Parquet table really has, whatever schema it was opened with.
+
+    They come from one file's footer and partition folders. Inferring the schema would tell the same,
+    but at the price of a Spark job and a second listing of the table.
+    """
+    files = table._jdf.inputFiles()
+    if not len(files):
+        return []
+    spark, first = table.sparkSession, files[0]
+    jvm = spark._jvm
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(first))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), location)
+    try:
+        names = [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    finally:
+        reader.close()
+    return names + [part.partition("=")[0] for part in first.split("/") if "=" in part]
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a shared working table and read them from there.
 

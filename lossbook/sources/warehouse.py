@@ -8,6 +8,7 @@ from lossbook.config import Company
 from lossbook.errors import InputRejected
 from lossbook.operators.joins import broadcast_if_small
 from lossbook.sources.schemas import TABLES, require_columns
+from lossbook.sources.storage import stored_columns
 
 # Tables that grow with the calendar and the staff, not with the tickets.
 LOOKUP_TABLES = ("fx_rates", "team_history")
@@ -36,9 +37,9 @@ class Warehouse:
         """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
 
         def load(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
-            require_columns(spark.read.parquet(path), TABLES[name], f"table {name}")
-            return spark.read.schema(TABLES[name]).parquet(path)
+            rows = spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+            require_columns(stored_columns(rows), TABLES[name], f"table {name}")
+            return rows
 
         return cls(spark, load, company)
 
@@ -70,5 +71,5 @@ Source = str | Warehouse
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:
-    require_columns(rows, TABLES[name], f"table {name}")
+    require_columns(rows.columns, TABLES[name], f"table {name}")
     return rows.to(TABLES[name])

@@ -40,11 +40,11 @@ class CohortUpsert(StreamJob):
         self._cohort = KeyedTable(folder / "cohort", _LISTED, ["ticket_id"])
 
     def transform(self, cells: DataFrame) -> DataFrame:
-        return Sheets(cells, self._company).only(checks.DAILY).cells
+        return cells.where(F.lower("folder") == checks.DAILY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = skew_join(batch, self._taken.read(batch_id), FILE, "left_anti").distinct()
-        sheets = Sheets(materialize(unseen, "arrived-sheets"), self._company)
+        sheets = Sheets.parse(materialize(unseen, "arrived-sheets"), self._company).stored()
         sound = checks.quarantine(sheets, checks.problems(sheets), self.folder / "quarantine" / str(batch_id))
 
         listings = cohorts.first_checks(sound).withColumns(columns(times_listed="1", last_listed="state_date"))

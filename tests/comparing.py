@@ -1,6 +1,8 @@
 """Holding a Spark result against a DuckDB statement over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,10 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> int:
     rows = result.collect()
     assert_same_rows(rows, expected.fetchall(), frozenset(i for i, kind in enumerate(types) if kind == "double"))
     return len(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` shows it: the final one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue()

@@ -17,3 +17,21 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -1,0 +1,86 @@
+"""Opening tables, working folders, and what the plans ask of them."""
+
+import re
+from types import SimpleNamespace
+
+import pytest
+
+from lossbook import Company, InputRejected, Warehouse
+from lossbook.cli import all_jobs
+from lossbook.plans.audit.jobs import booking_classes, ticket_money
+from lossbook.session import run_together
+from lossbook.sources.sinks import replace_partitions
+from lossbook.sources.storage import SHARED_FOLDER_SETTING, Folder, materialize
+from tests.building import booking, frame, ticket, tuples
+from tests.comparing import physical_plan
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    tickets = frame(spark, "tickets", [ticket(1)]).drop("cause")
+    tickets.write.parquet(str(tmp_path / "tickets.parquet"))
+    for tables in (Warehouse.from_folder(spark, str(tmp_path)), Warehouse.from_frames(spark, {"tickets": tickets})):
+        with pytest.raises(InputRejected, match="tickets lacks the columns cause"):
+            tables["tickets"]
+
+
+def test_a_partitioned_table_is_read_whole(spark, tmp_path):
+    folder = tmp_path / "ware house"
+    tickets = frame(spark, "tickets", [ticket(1), ticket(2, db_type="ru")])
+    tickets.write.partitionBy("db_type").parquet(str(folder / "tickets.parquet"))
+    assert tuples(Warehouse.from_folder(spark, str(folder))["tickets"], *tickets.columns) == tuples(tickets)
+
+
+def test_a_catalog_table_with_another_company_s_names(spark):
+    frame(spark, "bookings", [booking(1, supplier_id="OWN", perimeter="eu", country="Utopia")]).createOrReplaceTempView("items")
+    company = Company(home_perimeter="eu", home_countries=("Utopia",), direct_suppliers=("OWN",))
+    classes = booking_classes(spark, Warehouse.from_catalog(spark, {"bookings": "items"}, company))
+    assert tuples(classes, "segment", "hotel_side", "route") == [("DIRECT", "eu", "r2r")]
+
+
+def test_working_tables_go_to_the_shared_folder(spark, tmp_path):
+    cluster = SimpleNamespace(
+        conf={SHARED_FOLDER_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc
+    )
+    assert Folder.scratch(cluster, "trial").path.startswith(f"{tmp_path}/trial-")
+    assert "Scan parquet" in physical_plan(materialize(spark.range(3), "numbers"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        Folder.scratch(cluster, "trial")
+
+
+def test_a_failed_write_leaves_the_old_partitions(spark, tmp_path):
+    def publish(value: str, part: str, covers=None) -> list[tuple]:
+        rows = spark.range(1).selectExpr(f"{value} AS value", f"'{part}' AS part")
+        return tuples(replace_partitions(rows, Folder(spark, tmp_path / "t"), ["part"], covers=covers))
+
+    publish("1", "a b/100%")
+    with pytest.raises(Exception, match="made-up crash"):
+        publish("int(raise_error('made-up crash'))", "a b/100%")
+    assert publish("2", "c") == [(1, "a b/100%"), (2, "c")]
+    assert publish("3", "d", covers=lambda part: part == "a b/100%") == [(2, "c"), (3, "d")]
+
+
+def test_steps_run_together_report_results_and_failures(spark):
+    assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_filters_and_column_choice_reach_the_scans(spark, data_root, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = physical_plan(ticket_money(spark, str(data_root / "sf0.001")))
+    assert "EqualTo(product,Hotel)" in plan and "GreaterThanOrEqual(resolve_dt," in plan
+    assert "cause_comment" not in plan and "payment_method" not in plan
+    assert re.search(r"WindowGroupLimit \[payment_id.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name", "rule_change_impact monthly_loss_report savings_coverage horizon_totals duplicate_report".split()
+)
+def test_plans_stay_in_the_jvm_and_join_on_keys(spark, data_root, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = physical_plan(all_jobs()[name](spark, str(data_root / "sf0.001")))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
