@@ -17,15 +17,13 @@ class LossBuckets:
         if 0 not in self.edges or list(self.edges) != sorted(set(self.edges)):
             raise ValueError("bucket edges must rise strictly and include 0")
 
-    def _entries(self, losses: str) -> list[tuple[int, str]]:
-        """The lower edge of each bucket after the first, with the test for having reached it."""
-        reached = ">=" if self.include_lower_edge else ">"
-        return [(edge, f"{losses} {test} {edge}") for edge in self.edges for test in ([reached] if edge else [">=", ">"])]
-
     def number(self, losses: str = "losses") -> Column:
-        return F.expr(" + ".join(["1", *(f"int({test})" for _, test in self._entries(losses))]))
+        """One more than the edges that the loss has passed, where 0 is first reached and then left."""
+        passes = ">=" if self.include_lower_edge else ">"
+        tests = [">= 0", "> 0", *(f"{passes} {edge}" for edge in self.edges if edge != 0)]
+        return F.expr(" + ".join(["1", *(f"int({losses} {test})" for test in tests)]))
 
     def lower_edge(self, bucket: str = "bucket") -> Column:
         """The lower edge of a numbered bucket; null for the first, which has none."""
-        edges = ", ".join(str(edge) for edge, _ in self._entries(bucket))
+        edges = ", ".join(map(str, sorted([*self.edges, 0])))
         return F.expr(f"element_at(array(NULL, {edges}), {bucket})")

@@ -19,6 +19,11 @@ def rounded(amount: ColumnOrName, scale: int = 2) -> Column:
     return as_column(amount).cast(f"decimal(30,{scale})")
 
 
+def compact(amount: ColumnOrName, scale: int = 2) -> Column:
+    """A rounded amount in the 16 whole digits that the tables allow. Spark holds such cents in one machine word."""
+    return as_column(amount).cast(f"decimal({16 + scale},{scale})")
+
+
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the sum in cents, 0 if there is nothing to add."""
     return rounded(F.coalesce(F.sum(amount), F.lit(0)))

@@ -19,7 +19,8 @@ def with_pair_rate(
     rows: DataFrame, tables: Warehouse, currency: ColumnOrName, on: ColumnOrName, target: str, name: str
 ) -> DataFrame:
     """Add the column `name`: units of `target` per unit of `currency` on a day. Equal currencies need a rate too."""
-    rates = pair_rates(tables, target).selectExpr("actual_date AS _day", "currency_from AS _from", f"avg_rate AS {name}")
+    renamed = {"actual_date": "_day", "currency_from": "_from", "avg_rate": name}
+    rates = pair_rates(tables, target).drop("currency_to").withColumnsRenamed(renamed)
     matches = (day_of(on) == F.col("_day")) & (as_column(currency) == F.col("_from"))
     return rows.join(rates, matches, "left").drop("_day", "_from")
 

@@ -69,5 +69,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS _final")
-        labels = skew_join(merged, later, ["component"], "left").selectExpr("node", "coalesce(_final, component) AS component")
+        traced = skew_join(merged, later, ["component"], "left")
+        labels = traced.selectExpr("node", "coalesce(_final, component) AS component")
     return labels

@@ -35,7 +35,7 @@ def rising_edges(history: DataFrame, key: str, flag: str, where: Column | None =
     wanted = F.col(flag) if where is None else F.col(flag) & where
     candidates = None if where is None else history.where(wanted).select(key).distinct()
     versions = _versions(history, key, candidates)
-    scanned = scan(versions, [key], VERSION_ORDER, previous=columns(_was_on=f"{flag} <=> true"))
+    scanned = scan(versions, [key], VERSION_ORDER, previous=columns(_was_on=f"{flag} IS TRUE"))
     return scanned.where(wanted).where("_was_on IS NOT TRUE").drop("_was_on", SLICE)
 
 

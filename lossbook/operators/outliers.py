@@ -27,8 +27,8 @@ def bin_of(gap: Decimal) -> Column:
 def gap_bins(amounts: DataFrame, keys: Sequence[str], gap: Decimal = DEFAULT_GAP) -> DataFrame:
     """The bins of each key's positive `amount` values.
 
-    A bin has its `size`, `highest` amount and `total`, the number of amounts `above` it, whether there is
-    a `gap_below` it, and its `group_no`, which counts the stretches between gaps from 1 at the top.
+    A bin has its `size` and `highest` amount, the number of amounts `above` it, the total `from_here` down,
+    whether there is a `gap_below` it, and its `group_no`, which counts the stretches between gaps from the top.
     """
     downward = f"PARTITION BY {', '.join(keys)} ORDER BY bin DESC"
     higher = f"OVER ({downward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -36,9 +36,13 @@ def gap_bins(amounts: DataFrame, keys: Sequence[str], gap: Decimal = DEFAULT_GAP
         amounts.where("amount > 0")
         .groupBy(*keys, bin_of(gap).alias("bin"))
         .agg(*named(size="count(*)", lowest="min(amount)", highest="max(amount)", total="sum(amount)"))
-        .withColumn("gap_below", F.expr(f"(lowest >= {gap} * lead(highest) OVER ({downward})) <=> true"))
+        .withColumn("gap_below", F.expr(f"(lowest >= {gap} * lead(highest) OVER ({downward})) IS TRUE"))
         .withColumns(
-            columns(group_no=f"int(1 + coalesce(sum(int(gap_below)) {higher}, 0))", above=f"coalesce(sum(size) {higher}, 0)")
+            columns(
+                group_no=f"int(1 + count_if(gap_below) {higher})",
+                above=f"coalesce(sum(size) {higher}, 0)",
+                from_here=f"sum(total) OVER ({downward} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)",
+            )
         )
     )
 
@@ -50,33 +54,20 @@ def body_limits(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     them, and `sum_before` and `sum_after` show what capping does.
     """
     groups = bins.groupBy(*keys, "group_no").agg(
-        *named(size="sum(size)", highest="max(highest)", above="min(above)", total="sum(total)")
-    )
-    groups = groups.withColumn("from_here", F.expr(f"sum(total) OVER (PARTITION BY {', '.join(keys)} ORDER BY group_no DESC)"))
-    series = groups.groupBy(*keys).agg(
-        *named(body="max(struct(size, group_no, highest, above, from_here))", events="sum(size)", total="sum(total)")
+        *named(size="sum(size)", highest="max(highest)", above="min(above)", from_here="max(from_here)")
     )
-    return _limits(series, keys)
+    return _limits(groups, keys, body_rank="struct(size, group_no)")
 
 
 def top_run_limits(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `body_limits`, but outliers are only the unbroken run from the top in which each amount has a gap below."""
-    upward = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bin)"
-    series = (
-        bins.withColumn("from_here", F.expr(f"sum(total) {upward}"))
-        .groupBy(*keys)
-        .agg(
-            *named(
-                body="max(IF(size = 1 AND gap_below, NULL, struct(bin, highest, above, from_here)))",
-                events="sum(size)",
-                total="sum(total)",
-            )
-        )
-    )
-    return _limits(series, keys)
+    return _limits(bins, keys, body_rank="IF(size = 1 AND gap_below, NULL, bin)")
 
 
-def _limits(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _limits(stretches: DataFrame, keys: Sequence[str], body_rank: str) -> DataFrame:
+    """Cap each series at the top of its stretch with the highest `body_rank`."""
+    body = f"max_by(struct(highest, above, from_here), {body_rank})"
+    series = stretches.groupBy(*keys).agg(*named(body=body, events="sum(size)", total="max(from_here)"))
     return series.selectExpr(
         *keys,
         "IF(body.above > 0, body.highest, NULL) AS cap_limit",

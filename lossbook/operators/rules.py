@@ -1,5 +1,6 @@
 """Ordered first-match rules, kept as data so that a desk can edit and compare rule lists."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -49,7 +50,10 @@ class RuleList:
 
     def first_match(self) -> Column:
         """The code of the first rule that fires for the row's `segment`; null if none does."""
-        return F.coalesce(*(F.when(F.expr(f"segment = '{r.segment}' AND ({r.condition})"), r.code) for r in self))
+        tests = defaultdict(list)
+        for rule in self:
+            tests[rule.segment].append(F.when(F.expr(rule.condition), rule.code))
+        return F.coalesce(*(F.when(F.col("segment") == name, F.coalesce(*chain)) for name, chain in tests.items()))
 
     def meaning(self, code: str) -> Column:
         """What the rule named in the column `code` means."""

@@ -23,7 +23,9 @@ def fixed_groups(spark: SparkSession, name: str, labels: Sequence[str]) -> DataF
     return spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, labels))).alias(name))
 
 
-def first_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, n: int, name: str) -> DataFrame:
+def first_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, n: int = 10
+) -> DataFrame:
     """Per key, the first `n` values joined with commas, as examples for a report."""
     first = top_per_key(rows, keys, order, n, rank="_rank")
     return first.groupBy(*keys).agg(
@@ -37,15 +39,18 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     Spark's own `median` keeps all of a group's values in one task's memory. This counts each value,
     takes a running total of the counts, and keeps the values that cover the middle.
     """
-    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).agg(*named(_copies="count(*)")), "value-counts")
+    distinct_values = rows.dropna(subset=value).groupBy(*keys, value)
+    counts = materialize(distinct_values.agg(*named(_copies="count(*)")), "value-counts")
     ranked = scan(slice_hot_keys(counts, keys, [value]), keys, [value], totals={"_through": F.col("_copies")})
     sizes = counts.groupBy(*keys).agg(*named(_size="sum(_copies)"))
     middle = skew_join(ranked, sizes, keys).where("_size BETWEEN 2 * (_through - _copies) AND 2 * _through")
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias(name))
 
 
-def bootstrap_means(rows: DataFrame, keys: Sequence[str], unit: str, value: str, resamples: int, seed: int) -> DataFrame:
-    """Each key's `mean` and `size` in every `resample`, numbered from 1. Resample 0 is the data itself.
+def bootstrap_means(
+    rows: DataFrame, keys: Sequence[str], unit: str, amount: str, resamples: int, seed: int
+) -> DataFrame:
+    """Each key's `mean` amount and `size` in every `resample`, numbered from 1. Resample 0 is the data itself.
 
     This is the Poisson bootstrap: each unit enters each resample a Poisson(1) number of times. The
     draws are hashes of the unit, so a retried task or another partitioning gives the same resamples,
@@ -54,7 +59,7 @@ def bootstrap_means(rows: DataFrame, keys: Sequence[str], unit: str, value: str,
     copies = " ".join(f"WHEN _draw < {int(p * _DRAWS)} THEN {k}" for k, p in enumerate(_POISSON_CDF))
     drawn = rows.selectExpr(
         *keys,
-        f"bigint({value} * 100) AS _cents",
+        f"bigint({amount} * 100) AS _cents",
         f"xxhash64({seed}, {', '.join(keys)}, {unit}) AS _unit",
     ).selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
     weighted = drawn.withColumn("_draw", F.expr(f"xxhash64(_unit, resample) & {_DRAWS - 1}")).withColumn(

@@ -81,19 +81,23 @@ class ReviewActions:
         )
         # An edit also meets its own version. That keeps edits without a baseline in an inner join,
         # which unlike an outer one can be split on the history's side.
+        is_baseline = F.expr(f"(modified_by_id <> {self._reviewer} AND modified_dt < edited_at) IS TRUE")
         met = (
             skew_join(eligible_versions(self._tables), edits, ["ticket_id", "payment_id"])
-            .withColumn("is_baseline", F.expr(f"(modified_by_id <> {self._reviewer} AND modified_dt < edited_at) <=> true"))
+            .withColumn("is_baseline", is_baseline)
             .where("is_baseline OR row_version_id = edit_id")
         )
-        is_baseline = F.col("is_baseline")
+
+        def baseline(value: Column) -> Column:
+            return F.when(F.col("is_baseline"), value).otherwise(0)
+
         return last_version(met, payment, ["is_baseline", *VERSION_ORDER]).select(
             *payment,
             "edited_at",
             *named(
                 baseline_at="IF(is_baseline, modified_dt, NULL)",
-                paid_delta=(F.col("edit_paid") - F.when(is_baseline, paid_value()).otherwise(0)).cast(EXACT),
-                received_delta=(F.when(is_baseline, received_value()).otherwise(0) - F.col("edit_received")).cast(EXACT),
+                paid_delta=(F.col("edit_paid") - baseline(paid_value())).cast(EXACT),
+                received_delta=(baseline(received_value()) - F.col("edit_received")).cast(EXACT),
             ),
         )
 
@@ -125,8 +129,8 @@ class ReviewActions:
 
     def reconciliation_mails(self) -> DataFrame:
         """`mail_count` different mails that stop a payment to the hotel, and `mail_sum`: the booking's USD price."""
-        mails = self._own(self._tables["ticket_mail"], "created_by_id")
-        sent = self._in_window(mails.where(contains_any("subject", self._tables.company.reconciliation_subjects)), "created_dt")
+        mails = self._tables["ticket_mail"].where(contains_any("subject", self._tables.company.reconciliation_subjects))
+        sent = self._in_window(self._own(mails, "created_by_id"), "created_dt")
         counts = sent.groupBy(*self._keys).agg(*named(mail_count="int(count(DISTINCT mail_id))"))
         prices = self._tables["bookings"].selectExpr("item_id AS order_item_id", "amount_sell_usd")
         booked = skew_join(counts.join(self._tables["tickets"], "ticket_id", "left"), prices, ["order_item_id"], "left")
@@ -154,14 +158,13 @@ class ReviewActions:
         baseline away, so a baseline before the window counts as none.
         """
         edits = versions_in_runs(self._tables["ticket_history"], "ticket_id", self._reviewer, "losses_sum")
-        return last_version(self._in_window(edits), self._keys).selectExpr(
-            *self._keys, "losses_sum - coalesce(IF(date(baseline_at) >= window_start, baseline, NULL), 0) AS losses_delta"
-        )
+        baseline = "coalesce(IF(date(baseline_at) >= window_start, baseline, NULL), 0)"
+        last = last_version(self._in_window(edits), self._keys)
+        return last.selectExpr(*self._keys, f"losses_sum - {baseline} AS losses_delta")
 
     def losses_when_listed(self) -> DataFrame:
         """`listed_losses`: the ticket's loss at the end of the day it came up for review."""
         listed = self._windows.select(*self._keys, "state_date")
-        earlier = skew_join(self._tables["ticket_history"], listed, ["ticket_id"]).where("date(modified_dt) <= state_date")
-        return last_version(earlier, self._keys).select(
-            *self._keys, in_base("losses_sum", "losses_rate").alias("listed_losses")
-        )
+        versions = skew_join(self._tables["ticket_history"], listed, ["ticket_id"])
+        last = last_version(versions.where("date(modified_dt) <= state_date"), self._keys)
+        return last.select(*self._keys, in_base("losses_sum", "losses_rate").alias("listed_losses"))

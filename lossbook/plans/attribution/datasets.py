@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions import labels
@@ -32,8 +32,8 @@ def listed(tables: Warehouse, studies: Sequence[str], cohort: DataFrame | None =
 
 def _with_net(rows: DataFrame, tables: Warehouse) -> DataFrame:
     """`net` is the signed USD effect of the review on the ticket's loss, and `gross` its size."""
-    priced = with_dollar_rate(rows, tables, "state_date")
-    return priced.withColumn("net", F.coalesce(divide("moved", "dollar_rate"), F.lit(0))).withColumn("gross", F.abs("net"))
+    net = F.coalesce(divide("moved", "dollar_rate"), F.lit(0))
+    return with_dollar_rate(rows, tables, "state_date").withColumn("net", net).withColumn("gross", F.abs("net"))
 
 
 def outcomes_in(tables: Warehouse, windows: DataFrame, keys: Sequence[str], reviewer: int) -> DataFrame:
@@ -96,7 +96,7 @@ def reconciled(
     actions = ReviewActions(tables, with_horizons(cohort, "horizon", horizons), ["ticket_id", "horizon"], reviewer)
     rows = with_dollar_rate(actions.summed(actions.payment_deltas(), actions.loss_field_deltas()), tables, "state_date")
 
-    def in_usd(amount: str):
+    def in_usd(amount: str) -> Column:
         return divide(F.expr(amount), "dollar_rate")
 
     return rows.select(
@@ -116,14 +116,17 @@ def reconciled(
 
 def horizons_side_by_side(rows: DataFrame, horizons: Sequence[str]) -> DataFrame:
     """One row per ticket, with the six reconciled columns once per horizon, as in `touched_1w`."""
-    cells = {f"{name}_{label}": f"max(IF(horizon = '{label}', {name}, NULL))" for label in horizons for name in RECONCILED}
+    cells = {
+        f"{name}_{label}": f"max(IF(horizon = '{label}', {name}, NULL))" for label in horizons for name in RECONCILED
+    }
     return rows.groupBy("ticket_id", "state_date").agg(*named(**cells))
 
 
 def horizons_stacked(rows: DataFrame, horizons: Sequence[str]) -> DataFrame:
     """The inverse of `horizons_side_by_side`."""
-    parts = [
-        F.struct(*named(horizon=F.lit(label), state_date="state_date", **{name: f"{name}_{label}" for name in RECONCILED}))
-        for label in horizons
-    ]
-    return rows.select("ticket_id", F.inline(F.array(*parts)))
+
+    def row_of(label: str) -> Column:
+        cells = {name: f"{name}_{label}" for name in RECONCILED}
+        return F.struct(F.lit(label).alias("horizon"), "state_date", *named(**cells))
+
+    return rows.select("ticket_id", F.inline(F.array(*map(row_of, horizons))))

@@ -28,7 +28,8 @@ from_field AS (
     QUALIFY row_number() OVER (PARTITION BY r.ticket_id, r.weeks ORDER BY b.modified_dt DESC, b.row_version_id DESC) = 1
 ),
 from_payments AS (
-    SELECT study, weeks, ticket_id, sum(paid_delta)::DECIMAL(24, 10) AS paid, sum(received_delta)::DECIMAL(24, 10) AS received
+    SELECT study, weeks, ticket_id, sum(paid_delta)::DECIMAL(24, 10) AS paid, sum(received_delta)::DECIMAL(24, 10)
+        AS received
     FROM window_corrections
     GROUP BY ALL
 )

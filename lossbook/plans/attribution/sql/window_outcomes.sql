@@ -33,7 +33,8 @@ flagged AS (
     GROUP BY ALL
 ),
 prices AS (
-    SELECT ticket_id, amount_sell_usd::DECIMAL(30, 2) AS amount_sell FROM tickets JOIN bookings ON item_id = order_item_id
+    SELECT ticket_id, amount_sell_usd::DECIMAL(30, 2) AS amount_sell
+    FROM tickets JOIN bookings ON item_id = order_item_id
 )
 SELECT
     study, db_type, ticket_id, state_date, log, com,

@@ -56,11 +56,13 @@ def reports_by_booking(tickets: DataFrame, notes: DataFrame | None = None) -> Da
     if notes is not None:
         reports = reports.join(notes, "ticket_id", "left")
         kinds |= _NOTE_KINDS
-    ends = {f"{kind}_{end}": f"{end}(IF({test}, ticket_id, NULL))" for kind, test in kinds.items() for end in ("min", "max")}
-    return reports.groupBy("order_item_id").agg(*named(**ends))
+    lowest = {f"{kind}_min": f"min(IF({test}, ticket_id, NULL))" for kind, test in kinds.items()}
+    highest = {f"{kind}_max": f"max(IF({test}, ticket_id, NULL))" for kind, test in kinds.items()}
+    return reports.groupBy("order_item_id").agg(*named(**lowest, **highest))
 
 
 def _another(kind: str) -> str:
+    """Whether the booking has a report of this kind other than the ticket itself."""
     return f"coalesce({kind}_min <> ticket_id OR {kind}_max <> ticket_id, false)"
 
 
@@ -74,8 +76,11 @@ def with_fault(tickets: DataFrame) -> DataFrame:
         for kind in ("bug", "mismatch")
     }
     source = F.col("source")
-    fault = F.when(source.isin(*EXTERNAL_SOURCES), source).otherwise(
-        F.expr("CASE WHEN source IS NULL THEN 'Empty' WHEN 'TPP' IN (bug_verdict, mismatch_verdict) THEN 'TPP' ELSE 'OWN' END")
+    fault = (
+        F.when(source.isin(*EXTERNAL_SOURCES), source)
+        .when(source.isNull(), "Empty")
+        .when(F.expr("'TPP' IN (bug_verdict, mismatch_verdict)"), "TPP")
+        .otherwise("OWN")
     )
     return tickets.withColumns(columns(**verdicts)).withColumn("fault", fault)
 

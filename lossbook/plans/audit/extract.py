@@ -62,7 +62,7 @@ def presented(judged: DataFrame, tables: Warehouse) -> DataFrame:
 
 def explained(judged: DataFrame) -> DataFrame:
     """Name every outcome. An open ticket has no final decision yet, which comes before any rule."""
-    is_open = "(status NOT IN ('Closed', 'Terminated')) <=> true"
+    is_open = "(status NOT IN ('Closed', 'Terminated')) IS TRUE"
     return judged.selectExpr(
         "ticket_id",
         "segment",

@@ -203,16 +203,16 @@ def ticket_evidence(spark: SparkSession, source: Source) -> DataFrame:
     reports = evidence.reports_by_booking(tables["tickets"], evidence.noted_tickets(tables))
     reported = skew_join(tables["tickets"], reports, ["order_item_id"], "left")
     noted = reported.select("ticket_id", evidence.no_dispute_note().alias("no_dispute_note"))
-    return evidence.with_mail_and_dispute(noted, tables).select("ticket_id", "has_mail", "has_dispute", "no_dispute_note")
+    found = evidence.with_mail_and_dispute(noted, tables)
+    return found.select("ticket_id", "has_mail", "has_dispute", "no_dispute_note")
 
 
 def transit_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The payout on a ticket that only hands a supplier's refund on, and so needs no dispute."""
     tables = Warehouse.open(spark, source)
-    return (
-        markers.payment_summaries(_priced_tickets(tables), tables)
-        .where("transit_candidates > 0")
-        .selectExpr("ticket_id", "transit_id AS payment_id", "transit_sum AS paid_sum", "transit_candidates AS candidates")
+    found = markers.payment_summaries(_priced_tickets(tables), tables).where("transit_candidates > 0")
+    return found.selectExpr(
+        "ticket_id", "transit_id AS payment_id", "transit_sum AS paid_sum", "transit_candidates AS candidates"
     )
 
 
@@ -240,7 +240,8 @@ def refund_markers(spark: SparkSession, source: Source, *, tolerances: Tolerance
     """Whether each ticket's refunds are partial or full, and whether its amendment agrees with them."""
     tables = Warehouse.open(spark, source)
     priced = _priced_tickets(tables)
-    rows = markers.with_payment_markers(markers.with_amendment(priced, tables), markers.payment_summaries(priced, tables))
+    amended = markers.with_amendment(priced, tables)
+    rows = markers.with_payment_markers(amended, markers.payment_summaries(priced, tables))
     in_range = markers.refund_in_range(tolerances).alias("in_range")
     return rows.select("ticket_id", "partial_refund", "full_refund", "needs_mail", "cancel_residue", in_range)
 
@@ -332,8 +333,8 @@ def approx_loss_quantiles(spark: SparkSession, source: Source, *, accuracy: int
     Each is a real loss whose rank is off by at most 1 / `accuracy` of the month's tickets.
     """
     tables = Warehouse.open(spark, source)
-    tickets = with_dollar_rate(money.hotel_tickets(tables).where("losses_sum IS NOT NULL"), tables, "resolve_dt", "inner")
-    losses = tickets.select(
+    tickets = money.hotel_tickets(tables).where("losses_sum IS NOT NULL")
+    losses = with_dollar_rate(tickets, tables, "resolve_dt", "inner").select(
         "db_type", *named(report_month=month_start("resolve_dt"), loss=divide("losses_sum", "dollar_rate"))
     )
     months = losses.groupBy("db_type", "report_month").agg(

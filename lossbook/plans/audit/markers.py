@@ -18,6 +18,7 @@ from lossbook.sources.warehouse import Warehouse
 
 _TOPUP = "paid AND is_additional AND by_credit"
 _REFUND = "received AND is_refund"
+_BELOW_PRICE = "CASE segment WHEN 'TPP' THEN base < sell_base WHEN 'DIRECT' THEN amount < original_amount_sell END"
 
 # True if some active payment of the ticket passes the test.
 _FLAGS = {
@@ -26,7 +27,7 @@ _FLAGS = {
     "credit_received": "received AND by_credit AND amount IS NOT NULL",
     "paid_client": "paid AND to_client",
     "paid_non_client": "paid AND NOT to_client",
-    "partial_refund": f"{_REFUND} AND decode(segment, 'TPP', base < sell_base, 'DIRECT', amount < original_amount_sell)",
+    "partial_refund": f"{_REFUND} AND {_BELOW_PRICE}",
     "full_refund": f"{_REFUND} AND segment = 'TPP' AND amount = original_amount_sell",
     "needs_mail": f"{_REFUND} AND segment = 'DIRECT' AND amount IN (original_amount_sell, amount_sell)",
 }
@@ -121,7 +122,7 @@ def with_payment_markers(priced: DataFrame, summaries: DataFrame) -> DataFrame:
     """Join `payment_summaries` to their tickets. Without payments, flags are false and sums are 0."""
     joined = priced.join(summaries, "ticket_id", "left").withColumns(
         columns(
-            **{name: f"{name} <=> true" for name in _FLAGS},
+            **{name: f"{name} IS TRUE" for name in _FLAGS},
             **{name: f"coalesce({name}, 0)" for name in _COUNTS},
             **{
                 name: f"CAST(IF(n_payments > 0, {name}, 0) AS {EXACT if term == 'base' else 'decimal(30,2)'})"
@@ -134,9 +135,9 @@ def with_payment_markers(priced: DataFrame, summaries: DataFrame) -> DataFrame:
     return joined.withColumns(
         columns(
             all_business="n_paid > 0 AND n_business = n_paid",
-            all_disputed="(paid_besides_transit > 0 AND disputed_besides_transit = paid_besides_transit) <=> true",
+            all_disputed="(paid_besides_transit > 0 AND disputed_besides_transit = paid_besides_transit) IS TRUE",
             cancel_residue="""(booking_status = 'cancelled' AND cancelled_at < free_cancellation_before
-                AND paid_raw <> received_raw AND NOT (n_payments = 1 AND paid_client)) <=> true""",
+                AND paid_raw <> received_raw AND NOT (n_payments = 1 AND paid_client)) IS TRUE""",
         )
     )
 

@@ -30,7 +30,7 @@ def described_payments(versions: DataFrame) -> DataFrame:
         columns(
             **payment_side(),
             eligible=is_eligible(),
-            by_credit="contains(lower(payment_method), 'credit line') <=> true",
+            by_credit="contains(lower(payment_method), 'credit line') IS TRUE",
             is_refund="payment_type <=> 'Refund'",
             is_additional="payment_type <=> 'Additional payment'",
             to_client="payment_party_type = 'Client'",
@@ -51,7 +51,7 @@ def with_usd_terms(payments: DataFrame, tables: Warehouse) -> DataFrame:
     """
     priced = with_pair_rate(payments, tables, "currency", "modified_dt", USD, "usd_rate")
     priced = priced.withColumns(
-        columns(counted="(eligible AND amount > 0) <=> true", usd=rounded(F.expr("coalesce(amount * usd_rate, 0)")))
+        columns(counted="(eligible AND amount > 0) IS TRUE", usd=rounded(F.expr("coalesce(amount * usd_rate, 0)")))
     )
     return priced.withColumns(columns(payout="IF(counted AND paid, usd, 0)", refund="IF(counted AND received, usd, 0)"))
 

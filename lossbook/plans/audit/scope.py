@@ -39,4 +39,4 @@ def narrowed_to_period(tables: Warehouse, period: Period) -> Warehouse:
     # A later version may move a payment or dispute to another ticket, so their histories stay whole.
     for history, key in (("payment_history", "payment_id"), ("dispute_history", "dispute_id")):
         frames[history] = having(history, key, ids(having(history, "ticket_id", audited), key))
-    return Warehouse(tables.spark, lambda name: frames[name] if name in frames else tables[name], tables.company)
+    return tables.with_tables(**frames)

@@ -9,7 +9,8 @@ SELECT
     ticket_id,
     b.order_id,
     round(decimal_division(t.losses_sum::DECIMAL(24, 10), dollar_rate, 16), 0)::DECIMAL(30, 0) AS losses,
-    b.supplier_id, b.cancellation_reason, b.cancelled_at, first_payout_at, owner, team_name, t.db_type, b.perimeter, route,
+    b.supplier_id, b.cancellation_reason, b.cancelled_at, first_payout_at, owner, team_name, t.db_type, b.perimeter,
+        route,
     if(b.supplier_id = 'XPG' AND regexp_full_match(b.external_id, '[0-9]{1,18}'), b.external_id, NULL)::BIGINT
         AS external_id,
     'https://' || t.db_type || '.example.com/tickets/' || ticket_id AS ticket_link

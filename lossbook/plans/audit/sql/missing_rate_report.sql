@@ -9,5 +9,6 @@ WITH gaps AS (
 )
 SELECT g.*, r.rate_day AS last_rate_date, round(g.amount * r.rate, 2)::DECIMAL(30, 2) AS estimated_usd
 FROM gaps g
-LEFT JOIN pair_rates r ON r.currency_from = g.currency AND r.currency_to = 'USD' AND r.rate > 0 AND r.rate_day < g.rate_date
+LEFT JOIN pair_rates r ON r.currency_from = g.currency AND r.currency_to = 'USD' AND r.rate > 0
+    AND r.rate_day < g.rate_date
 QUALIFY row_number() OVER (PARTITION BY g.rate_date, g.currency ORDER BY r.rate_day DESC) = 1

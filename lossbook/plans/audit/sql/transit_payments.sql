@@ -1,5 +1,6 @@
 -- uses: current_payments
-SELECT t.ticket_id, min(p.payment_id) AS payment_id, arg_min(p.paid_sum, p.payment_id) AS paid_sum, count(*) AS candidates
+SELECT t.ticket_id, min(p.payment_id) AS payment_id, arg_min(p.paid_sum, p.payment_id) AS paid_sum, count(*)
+    AS candidates
 FROM tickets t
 JOIN bookings b ON b.item_id = t.order_item_id
 JOIN current_payments p ON p.ticket_id = t.ticket_id

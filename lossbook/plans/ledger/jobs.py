@@ -188,9 +188,8 @@ def adjusted_loss_states(
 ) -> DataFrame:
     """Each distinct state of a ticket, valued net of the money it is still expected to recover."""
     states = _ledger(spark, source, period, as_of).states()
-    return states.select(
-        *"ticket_id state_date source has_dispute expired payout losses frozen pending_adj adj_losses".split()
-    )
+    amounts = {name: rounded(name) for name in ("payout", "losses", "frozen", "pending_adj")}
+    return states.select("ticket_id", "state_date", "source", "has_dispute", "expired", *named(**amounts), "adj_losses")
 
 
 def daily_loss_balance(
@@ -270,7 +269,10 @@ def history_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse.open(spark, source)
     today = tables["tickets"].select(
         "ticket_id",
-        *named(current_losses=rounded(F.expr("coalesce(losses_sum, 0)")), current_payout="coalesce(compensation_sum, 0)"),
+        *named(
+            current_losses=rounded(F.expr("coalesce(losses_sum, 0)")),
+            current_payout="coalesce(compensation_sum, 0)",
+        ),
     )
     recorded = last_version(tables["ticket_history"], ["ticket_id"]).select(
         "ticket_id",
@@ -283,9 +285,10 @@ def history_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     problem = """CASE WHEN history_losses IS NULL THEN 'no_history'
         WHEN current_losses IS NULL THEN 'no_ticket'
         WHEN current_losses <> history_losses OR current_payout <> history_payout THEN 'stale' END AS problem"""
-    compared = today.join(recorded, "ticket_id", "full")
-    return compared.selectExpr("ticket_id", problem, "current_losses", "history_losses", "last_version_at").dropna(
-        subset="problem"
+    return (
+        today.join(recorded, "ticket_id", "full")
+        .selectExpr("ticket_id", problem, "current_losses", "history_losses", "last_version_at")
+        .where("problem IS NOT NULL")
     )
 
 

@@ -6,17 +6,18 @@ not tickets times days. Histories are reduced to one row per day before any wind
 the calendar bounds every window even for a ticket with millions of edits.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.config import Period
 from lossbook.functions import labels
 from lossbook.functions.columns import columns, named
 from lossbook.functions.dates import month_start, months_before, week_start
-from lossbook.functions.money import divide, rounded
+from lossbook.functions.money import compact, divide, rounded
 from lossbook.operators.currency import with_dollar_rate
 from lossbook.operators.intervals import clipped
 from lossbook.operators.joins import union_all
@@ -31,7 +32,8 @@ from lossbook.sources.warehouse import Warehouse
 VERSION_STATE = ("compensation_sum", "losses_sum", "provider_refund_sum", "is_active", "source")
 MEASURES = ("payout", "losses", "adj_losses", "adj_less_frozen", "pending_adj")
 
-_TICKET_STATE = ("compensation_date", "payout", "losses", "saved", "source", "party", "anchor")
+_AMOUNTS = ("payout", "losses", "saved")
+_TICKET_STATE = ("compensation_date", *_AMOUNTS, "source", "party", "anchor")
 
 
 class Ledger:
@@ -59,7 +61,9 @@ class Ledger:
         return followed.where(self.days.holds("created_dt")).select("ticket_id", "created_dt")
 
     def _history(self, name: str) -> DataFrame:
-        return self.tables[name].withColumn("modified_dt", F.col(self.profile.version_time)).dropna(subset="modified_dt")
+        """A history table whose `modified_dt` is the time that this profile dates versions by."""
+        dated = self.tables[name].withColumn("modified_dt", F.col(self.profile.version_time))
+        return dated.where("modified_dt IS NOT NULL")
 
     def dispute_timeline(self) -> DataFrame:
         return disputes.timeline(self._history("dispute_history"), self._tickets(), self.tables, self.as_of)
@@ -77,8 +81,8 @@ class Ledger:
         return materialize(rates, "recovery-rates")
 
     def dispute_exposure(self) -> DataFrame:
-        profile = self.profile
-        return disputes.exposure(self._stored_disputes, self._stored_rates, self.days, profile.recovery, profile.dispute_scale)
+        recovery, scale = self.profile.recovery, self.profile.dispute_scale
+        return disputes.exposure(self._stored_disputes, self._stored_rates, self.days, recovery, scale)
 
     def ticket_timeline(self) -> DataFrame:
         """End-of-day states of each ticket in USD, at the dollar rate of its compensation or creation date."""
@@ -90,7 +94,7 @@ class Ledger:
         booked = with_booking(days, self.tables).join(self._tickets(), "ticket_id")
         priced = with_dollar_rate(booked, self.tables, F.expr("coalesce(compensation_date, date(created_dt))"), "inner")
 
-        def in_usd(base: str):
+        def in_usd(base: str) -> Column:
             return divide(F.expr(f"coalesce({base}, 0)"), "dollar_rate", self.profile.amount_scale)
 
         return with_valid_to(priced, ["ticket_id"], self.as_of).select(
@@ -104,30 +108,34 @@ class Ledger:
             ),
         )
 
-    def _turning_days(self) -> DataFrame:
-        """Each ticket's version and dispute sums on every day on which its value may move."""
+    def _version_days(self) -> DataFrame:
+        """Each ticket state, packed as `version`, on its first day and on the day after its grace period."""
         recovery = self.profile.recovery
         # A ticket names no party type, so it takes the rate that rests on the most disputes.
         preference = [F.desc("disputes"), F.asc_nulls_last("party_type")]
-        by_name = top_per_key(self._stored_rates, ["state_date", "party_name"], preference)
-        rated = disputes.with_lost_share(
-            self.ticket_timeline(), by_name.withColumnRenamed("party_name", "party"), ["party"], recovery
-        )
+        rates = self._stored_rates.withColumnRenamed("party_name", "party")
+        rates = top_per_key(rates, ["state_date", "party"], preference)
+        amounts = {name: compact(name, self.profile.amount_scale) for name in _AMOUNTS}
+        rated = disputes.with_lost_share(self.ticket_timeline().withColumns(amounts), rates, ["party"], recovery)
+
         expiry = f"date_add(anchor, {recovery.grace_days + 1})"
         expires_within = f"{expiry} > valid_from AND {expiry} < valid_to"
-        version_days = clipped(rated, self.days).select(
+        return clipped(rated, self.days).select(
             "ticket_id",
             *named(
                 state_date=f"explode(IF({expires_within}, array(valid_from, {expiry}), array(valid_from)))",
                 version=F.struct(*_TICKET_STATE, "is_active", "lost_share"),
             ),
         )
-        dispute_days = self.dispute_exposure().select(
-            "ticket_id", "state_date", F.struct(*disputes.STATUS_SUMS, "pending_adj").alias("exposure")
-        )
+
+    def _turning_days(self) -> DataFrame:
+        """Each ticket's version and dispute sums on every day on which its value may move."""
+        sums = {name: compact(name, self.profile.dispute_scale) for name in (*disputes.STATUS_SUMS, "pending_adj")}
+        exposure = F.struct(*named(**sums)).alias("exposure")
+        dispute_days = self.dispute_exposure().select("ticket_id", "state_date", exposure)
         # The default frame includes all rows of the same day, so two rows of one day come out equal.
         so_far = Window.partitionBy("ticket_id").orderBy("state_date")
-        filled = union_all(version_days, dispute_days).withColumns(
+        filled = union_all(self._version_days(), dispute_days).withColumns(
             {name: F.last(name, ignorenulls=True).over(so_far) for name in ("version", "exposure")}
         )
         return filled.where("version IS NOT NULL").selectExpr(
@@ -136,7 +144,7 @@ class Ledger:
             "version.*",
             "exposure.*",
             "exposure.pending IS NOT NULL AS has_dispute",
-            f"datediff(state_date, version.anchor) > {recovery.grace_days} AS expired",
+            f"datediff(state_date, version.anchor) > {self.profile.recovery.grace_days} AS expired",
         )
 
     def states(self) -> DataFrame:
@@ -173,15 +181,18 @@ class Ledger:
         )
         deltas = {f"{name}_delta": f"{name} - lag({name}, 1, 0) {by_date}" for name in MEASURES}
         deltas["pending_adj_delta"] = f"IF(has_dispute, {deltas['pending_adj_delta']}, NULL)"
-        reported = {name: rounded(value, scale) for name, value in columns(**deltas, **{m: m for m in MEASURES}).items()}
+        reported = {name: rounded(name, scale) for name in MEASURES}
+        reported |= {name: rounded(F.expr(delta), scale) for name, delta in deltas.items()}
         moved = " OR ".join(f"{name}_delta <> 0" for name in self.profile.change_measures)
         calendar = columns(
-            change_no=f"row_number() {by_date}", week_start=week_start("state_date"), report_month=month_start("state_date")
+            change_no=f"row_number() {by_date}",
+            week_start=week_start("state_date"),
+            report_month=month_start("state_date"),
         )
         return exact.withColumns(reported).where(moved).withColumns(calendar)
 
 
-def _unlike_previous(days: DataFrame, state, day: str) -> DataFrame:
+def _unlike_previous(days: DataFrame, state: Sequence[str], day: str) -> DataFrame:
     """The days on which a ticket's state differs from that of its row before."""
     current = F.struct(*state)
     same = current.eqNullSafe(F.lag(current).over(Window.partitionBy("ticket_id").orderBy(day)))

@@ -26,7 +26,8 @@ spans AS (
         round(decimal_division(payout_base, dollar_rate, 16), 6)::DECIMAL(24, 6) AS payout,
         round(decimal_division(losses_base, dollar_rate, 16), 6)::DECIMAL(24, 6) AS losses,
         round(decimal_division(saved_base, dollar_rate, 16), 6)::DECIMAL(24, 6) AS saved,
-        if(departure_date IS NULL, NULL, greatest(departure_date, coalesce(compensation_date, departure_date))) AS anchor,
+        if(departure_date IS NULL, NULL, greatest(departure_date, coalesce(compensation_date, departure_date)))
+            AS anchor,
         CASE source WHEN 'TPP' THEN supplier WHEN 'Metasearch' THEN site END AS party
     FROM end_of_day
     JOIN (bookings JOIN booking_parties USING (item_id)) ON item_id = order_item_id

@@ -10,7 +10,8 @@ WITH booked AS (
     GROUP BY state_date
 ),
 disputed AS (
-    SELECT state_date, count(dispute_id) AS pending_disputes, round(coalesce(sum(sum_usd), 0), 2)::DECIMAL(30, 2) AS pending
+    SELECT state_date, count(dispute_id) AS pending_disputes, round(coalesce(sum(sum_usd), 0), 2)::DECIMAL(30, 2)
+        AS pending
     FROM ledger_days
     LEFT JOIN (FROM dispute_timeline WHERE is_active AND status = 'Pending')
         ON valid_from <= state_date AND state_date < valid_to

@@ -25,9 +25,12 @@ def closest_originals(replacements: DataFrame, originals: DataFrame, max_days: i
     many originals came before it and which came last.
     """
     seekers = _stays(replacements)
-    offered = materialize(skew_join(_stays(originals), seekers.select("guest").distinct(), ["guest"], "left_semi"), "originals")
-    shifted = seekers.selectExpr("*", f"explode(sequence(-{max_days}, {max_days})) AS shift").selectExpr(
-        "item_id", "created_at", "guest", "date_add(arrival_date, shift) AS arrival_date", "departure_date AS leaves", "shift"
+    of_these_guests = skew_join(_stays(originals), seekers.select("guest").distinct(), ["guest"], "left_semi")
+    offered = materialize(of_these_guests, "originals")
+    shifted = (
+        seekers.withColumn("shift", F.expr(f"explode(sequence(-{max_days}, {max_days}))"))
+        .withColumn("arrival_date", F.date_add("arrival_date", "shift"))
+        .withColumnRenamed("departure_date", "leaves")
     )
     visits = (
         skew_join(shifted, offered.select(*_STAY).distinct(), ["guest", "arrival_date"])

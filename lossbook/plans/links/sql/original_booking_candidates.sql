@@ -1,6 +1,7 @@
 -- uses: unlinked_bookings
 WITH stays AS (
-    SELECT *, nullif(regexp_replace(lower(trim(guest_name, E' \t\r\n')), '[ \t\r\n]+', ' ', 'g'), '') AS guest FROM bookings
+    SELECT *, nullif(regexp_replace(lower(trim(guest_name, E' \t\r\n')), '[ \t\r\n]+', ' ', 'g'), '') AS guest
+    FROM bookings
 )
 SELECT
     u.item_id,

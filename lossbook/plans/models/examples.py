@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.config import EXTERNAL_SOURCES
@@ -28,6 +28,10 @@ def _steps(name: str, amount: str, edges: tuple[int, ...]) -> dict[str, str]:
     return {f"{name}_step_{n}": f"{amount} >= {edge}" for n, edge in enumerate(edges)}
 
 
+def _split(moment: str, test_from: date) -> Column:
+    return F.when(F.col(moment) < test_from, "train").otherwise("test")
+
+
 def reviewed_tickets(tables: Warehouse, study: str, reviewer: int, test_from: date) -> DataFrame:
     """Each listed ticket as it stood before its review, and whether the review found an error."""
     cohort = datasets.listed(tables, [study])
@@ -46,7 +50,7 @@ def reviewed_tickets(tables: Warehouse, study: str, reviewer: int, test_from: da
         )
     )
     described = columns(
-        split=f"IF(state_date < DATE '{test_from}', 'train', 'test')",
+        split=_split("state_date", test_from),
         is_error="int(gross > 0)",
         is_external=F.col("source").isin(*EXTERNAL_SOURCES),
         **_steps("loss", "losses", _LOSS_STEPS),
@@ -62,7 +66,7 @@ def opened_disputes(tables: Warehouse, test_from: date) -> DataFrame:
         *DISPUTE, "IF(is_active, CASE status WHEN 'Refunded' THEN 1 WHEN 'Not refunded' THEN 0 END, NULL) AS refunded"
     )
     described = columns(
-        split=f"CASE WHEN refunded IS NULL THEN 'open' WHEN modified_dt < DATE '{test_from}' THEN 'train' ELSE 'test' END",
+        split=F.when(F.isnull("refunded"), "open").otherwise(_split("modified_dt", test_from)),
         **party_columns(),
         **_steps("sum", "dispute_sum * dispute_sum_rate", _DISPUTE_STEPS),
     )

@@ -50,7 +50,9 @@ def dispute_recovery_model(
     """
     folder, fallback = Folder.for_output(spark, out_dir) / "dispute_recovery_model", float(policy.fallback_rate)
     disputes = materialize(opened_disputes(Warehouse.open(spark, source), test_from), "examples")
-    scored = fit_and_score(disputes, DISPUTE_FEATURES, "refunded", "chance", folder / "model", penalty=1.0, prior=fallback)
+    scored = fit_and_score(
+        disputes, DISPUTE_FEATURES, "refunded", "chance", folder / "model", penalty=1.0, prior=fallback
+    )
     rivals = {"model": F.col("chance"), "fallback_rate": F.lit(fallback)}
     write_table(held_out_quality(scored, "refunded", rivals), folder / "quality")
     return scored.select("generation", "dispute_id", "split", "refunded", "chance")

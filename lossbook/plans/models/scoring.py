@@ -35,7 +35,8 @@ def fit_and_score(
         hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
         stages = [hasher, LogisticRegression(labelCol=label, regParam=penalty / size, standardization=False, tol=1e-5)]
     else:
-        stages = [SQLTransformer(statement=f"SELECT *, double({(positives + prior) / (size + 1)}) AS share FROM __THIS__")]
+        share = (positives + prior) / (size + 1)
+        stages = [SQLTransformer(statement=f"SELECT *, double({share}) AS share FROM __THIS__")]
     Pipeline(stages=stages).fit(train).write().overwrite().save(folder.path)
 
     scored = PipelineModel.load(folder.path).transform(inputs)
@@ -45,8 +46,8 @@ def fit_and_score(
 
 def held_out_quality(scored: DataFrame, label: str, predictors: Mapping[str, Column]) -> DataFrame:
     """Per predictor, on the 'test' split: the area under the ROC curve, ties counting half, and the squared error."""
-    guesses = [F.struct(*named(predictor=F.lit(name), guess=guess.cast("double"))) for name, guess in predictors.items()]
-    tested = scored.where("split = 'test'").select(label, F.inline(F.array(*guesses)))
+    guesses = {name: guess.cast("double") for name, guess in predictors.items()}
+    tested = scored.where("split = 'test'").withColumns(guesses).unpivot(label, list(guesses), "predictor", "guess")
     # Rounded scores leave at most 10,001 rows per predictor for the window.
     levels = tested.groupBy("predictor", "guess").agg(*named(yes=f"count_if({label} = 1)", no=f"count_if({label} = 0)"))
     ranked = levels.withColumn("beaten", F.expr("sum(no) OVER (PARTITION BY predictor ORDER BY guess) - no / 2"))

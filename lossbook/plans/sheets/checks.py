@@ -31,7 +31,7 @@ _SHEET_CHECKS = [
     ("folder", "unknown_category", f"category NOT IN {(DAILY, *WEEKLY_CATEGORIES)}"),
 ]
 _ROW_CHECKS = [
-    *((name, "empty", f"{applies} AND at.{name} IS NOT NULL AND {name} IS NULL") for name, applies in _REQUIRED.items()),
+    *((name, "empty", f"{applies} AND at.{name} > 0 AND {name} IS NULL") for name, applies in _REQUIRED.items()),
     ("ticket_link", "unknown_prefix", f"{_IS_DAILY} AND ticket_link IS NOT NULL AND db_type IS NULL"),
     ("dop_check", "not_true", f"{_IS_DAILY} AND dop_check <> 'true'"),
 ]
@@ -43,11 +43,13 @@ def _finding(name: str, problem: str, test: str, bad_rows: str) -> str:
 
 def problems(sheets: Sheets) -> DataFrame:
     """One row per sheet, column and problem. A sound sheet gives none."""
-    counts = sheets.rows().groupBy(*FILE).agg(
-        *named(file_rows="count(*)", **{f"bad_{n}": f"count_if({test})" for n, (_, _, test) in enumerate(_ROW_CHECKS)})
-    )
     findings = [_finding(*check, bad_rows="bigint(NULL)") for check in _SHEET_CHECKS]
-    findings += [_finding(name, problem, f"bad_{n} > 0", f"bad_{n}") for n, (name, problem, _) in enumerate(_ROW_CHECKS)]
+    tallies = {"file_rows": "count(*)"}
+    for name, problem, test in _ROW_CHECKS:
+        bad_rows = f"{name}_{problem}"
+        tallies[bad_rows] = f"count_if({test})"
+        findings.append(_finding(name, problem, f"{bad_rows} > 0", bad_rows))
+    counts = sheets.rows().groupBy(*FILE).agg(*named(**tallies))
     return (
         sheets.files()
         .join(counts, FILE, "left")
@@ -78,18 +80,16 @@ def quarantine(sheets: Sheets, report: DataFrame, folder: Folder, strict: bool =
 def header_differences(sheets: Sheets, expected: Sequence[str]) -> DataFrame:
     """Each header, exactly as stored, against a fixed column list."""
     wanted = F.array(*map(F.lit, expected))
-    return (
-        sheets.files()
-        .withColumns(columns(header="transform(coalesce(header, array()), name -> coalesce(name, ''))", wanted=wanted))
-        .withColumns(
-            columns(missing="array_except(wanted, header)", extra="filter(header, name -> NOT array_contains(wanted, name))")
-        )
-        .selectExpr(
-            *FILE,
-            "array_join(missing, ',') AS missing",
-            "array_join(extra, ',') AS extra",
-            "CASE WHEN header = wanted THEN 'ok' WHEN size(missing || extra) = 0 THEN 'reordered' ELSE 'different' END AS verdict",
-        )
+    header = "transform(coalesce(header, array()), name -> coalesce(name, ''))"
+    missing, extra = "array_except(wanted, header)", "filter(header, name -> NOT array_contains(wanted, name))"
+    headers = sheets.files().withColumns(columns(header=header, wanted=wanted))
+    return headers.selectExpr(
+        *FILE,
+        f"array_join({missing}, ',') AS missing",
+        f"array_join({extra}, ',') AS extra",
+        f"""CASE WHEN header = wanted THEN 'ok'
+                 WHEN size({missing}) + size({extra}) = 0 THEN 'reordered'
+                 ELSE 'different' END AS verdict""",
     )
 
 
@@ -97,10 +97,11 @@ def with_file_period(rows: DataFrame) -> DataFrame:
     """Add the period that the sheet's name gives, `<first date>_<last date>_...`, and how each row breaks it."""
     name = F.col("file_name")
     is_zero = trimmed("losses_sum_usd").rlike(r"\A0(\.0+)?\z").eqNullSafe(True)
-    return rows.withColumns({"period_start": leading_date(name), "period_end": leading_date(name.substr(12, 10))}).withColumns(
+    period = {"period_start": leading_date(name), "period_end": leading_date(name.substr(12, 10))}
+    return rows.withColumns(period).withColumns(
         columns(
-            early="(state_date < period_start) <=> true",
-            late="(state_date > period_end) <=> true",
+            early="(state_date < period_start) IS TRUE",
+            late="(state_date > period_end) IS TRUE",
             undated="state_date IS NULL",
             nonzero=F.when(F.col("category") == ZERO_LOSSES, ~is_zero),
         )
@@ -113,6 +114,6 @@ def period_report(dated: DataFrame) -> DataFrame:
         *named(
             row_count="count(*)",
             **{f"{flag}_rows": f"sum(int({flag}))" for flag in ("early", "late", "undated", "nonzero")},
-            passed="NOT bool_or(early OR late OR undated OR nonzero <=> true)",
+            passed="NOT bool_or(early OR late OR undated OR nonzero IS TRUE)",
         )
     )

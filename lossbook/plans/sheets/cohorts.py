@@ -18,7 +18,6 @@ from lossbook.sources.schemas import DAY, ID, INT, TEXT, schema_of
 from lossbook.sources.sinks import write_table
 from lossbook.sources.storage import Folder
 
-SAMPLE_SIZE = 10
 DAILY_COHORT = schema_of(ticket_id=ID, state_date=DAY, log=TEXT, com=TEXT, db_type=TEXT, file_name=TEXT, row_no=INT)
 CATEGORY_COHORTS = schema_of(cohort=TEXT, ticket_id=ID, state_date=DAY, log=TEXT, com=TEXT, category=TEXT)
 
@@ -68,12 +67,16 @@ def publish_category_cohorts(sheets: Sheets, folder: Folder, strict: bool = Fals
 
 def profile(rows: DataFrame, **grains: Column) -> DataFrame:
     """Rows, tickets, surplus duplicates, marked tickets and dates, per label of each grain and in total."""
-    labels = [F.struct(*named(grain=F.lit(name), label=label)) for name, label in {**grains, "total": F.lit("all")}.items()]
-    tickets = (
-        rows.where("ticket_id IS NOT NULL")
-        .select("ticket_id", "state_date", is_filled("log").alias("marked"), F.inline(F.array(*labels)))
-        .groupBy("grain", "label", "ticket_id")
-        .agg(*named(listed="count(*)", marked="bool_or(marked)", first_date="min(state_date)", last_date="max(state_date)"))
+    grains["total"] = F.lit("all")
+    labels = [F.struct(*named(grain=F.lit(name), label=label)) for name, label in grains.items()]
+    labelled = rows.where("ticket_id IS NOT NULL").select("ticket_id", "state_date", "log", F.inline(F.array(*labels)))
+    tickets = labelled.groupBy("grain", "label", "ticket_id").agg(
+        *named(
+            listed="count(*)",
+            marked=F.bool_or(is_filled("log")),
+            first_date="min(state_date)",
+            last_date="max(state_date)",
+        )
     )
     return tickets.groupBy("grain", "label").agg(
         *named(
@@ -89,7 +92,8 @@ def profile(rows: DataFrame, **grains: Column) -> DataFrame:
 
 def duplicates(rows: DataFrame, source: str, within: Sequence[str] = ()) -> DataFrame:
     """Tickets that have several rows, counted by the combination of their rows' `source`, with examples."""
-    per_source = rows.where("ticket_id IS NOT NULL").groupBy(*within, "ticket_id", source).agg(*named(copies="count(*)"))
+    known = rows.where("ticket_id IS NOT NULL")
+    per_source = known.groupBy(*within, "ticket_id", source).agg(*named(copies="count(*)"))
     # A ticket's list has one entry per source, however many rows it has there.
     tickets = per_source.groupBy(*within, "ticket_id").agg(
         *named(seen=f"sort_array(collect_list(struct({source} AS name, copies)))", listed="sum(copies)")
@@ -98,4 +102,4 @@ def duplicates(rows: DataFrame, source: str, within: Sequence[str] = ()) -> Data
     repeated = tickets.where("listed > 1").withColumn("sources", F.expr(spelled_out))
     keys = [*within, "sources"]
     counts = repeated.groupBy(*keys).agg(*named(tickets="count(*)", row_count="sum(listed)"))
-    return counts.join(first_values(repeated, keys, ["ticket_id"], "ticket_id", SAMPLE_SIZE, "sample_ids"), keys)
+    return counts.join(first_values(repeated, keys, ["ticket_id"], "ticket_id", "sample_ids"), keys)

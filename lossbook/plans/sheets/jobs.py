@@ -31,7 +31,12 @@ def ingest_extracts(
 
 
 def validate_extracts(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, sheets_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Every problem in every review sheet, so that all can be fixed in one go before a cohort is built.
 
@@ -46,7 +51,12 @@ def validate_extracts(
 
 
 def build_cohort(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, sheets_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The ticket list of the daily workflow: each ticket once, with its perimeter and its best mark.
 
@@ -57,7 +67,12 @@ def build_cohort(
 
 
 def build_category_cohorts(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, sheets_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The two ticket lists of the weekly workflow: 'all' from its three extracts, 'main' from the main one.
 
@@ -68,7 +83,12 @@ def build_category_cohorts(
 
 
 def export_marks(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, sheets_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Clean mark files, one per mark sheet's name, with each ticket once and its id read from the link.
 

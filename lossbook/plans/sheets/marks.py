@@ -9,7 +9,6 @@ from lossbook.operators.joins import skew_join, union_all
 from lossbook.operators.statistics import first_values
 from lossbook.operators.versions import top_per_key
 from lossbook.plans.sheets.checks import MARKS
-from lossbook.plans.sheets.cohorts import SAMPLE_SIZE
 from lossbook.plans.sheets.ingest import FILE, ROW, Sheets
 from lossbook.sources.storage import materialize
 
@@ -24,10 +23,10 @@ def linked_rows(sheets: Sheets) -> DataFrame:
 
 def mark_problems(sheets: Sheets) -> DataFrame:
     """The mark sheets that lack a column or have an unreadable link, with examples of either."""
-    lacking = "concat_ws(',', " + ", ".join(f"IF(at.{n} IS NULL, '{n}', NULL)" for n in ("ticket_link", "log", "com")) + ")"
-    incomplete = sheets.files().selectExpr(*FILE, "'missing' AS problem", f"{lacking} AS examples").where("examples <> ''")
+    lacking = F.concat_ws(",", *(F.when(F.isnull(f"at.{name}"), name) for name in ("ticket_link", "log", "com")))
+    incomplete = sheets.files().select(*FILE, *named(problem="'missing'", examples=lacking)).where("examples <> ''")
     unreadable = linked_rows(sheets).where("ticket_id IS NULL").fillna("(empty)", ["ticket_link"])
-    bad_links = first_values(unreadable, FILE, ["row_no"], "ticket_link", SAMPLE_SIZE, "examples")
+    bad_links = first_values(unreadable, FILE, ["row_no"], "ticket_link", "examples")
     return union_all(incomplete, bad_links.withColumn("problem", F.lit("unreadable_link")))
 
 
@@ -80,7 +79,7 @@ def orphans(marks: DataFrame, extract_rows: DataFrame) -> DataFrame:
     counts = judged.groupBy("file_name").agg(
         *named(marks="count(*)", filled_marks="count_if(log <> '')", orphans="count_if(orphan)")
     )
-    examples = first_values(judged.where("orphan"), ["file_name"], ["row_no", "ticket_id"], "ticket_id", SAMPLE_SIZE, "sample_ids")
+    examples = first_values(judged.where("orphan"), ["file_name"], ["row_no", "ticket_id"], "ticket_id", "sample_ids")
     return counts.join(examples, "file_name", "left").fillna("", ["sample_ids"])
 
 

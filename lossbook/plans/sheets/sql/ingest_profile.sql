@@ -1,6 +1,7 @@
 -- uses: ingest_extracts
 SELECT
-    CASE WHEN category IS NOT NULL THEN 'category' WHEN perimeter IS NOT NULL THEN 'perimeter' ELSE 'total' END AS grain,
+    CASE WHEN category IS NOT NULL THEN 'category' WHEN perimeter IS NOT NULL THEN 'perimeter' ELSE 'total' END
+        AS grain,
     coalesce(category, perimeter, 'all') AS label,
     count(*) AS row_count,
     count(DISTINCT ticket_id) AS tickets,

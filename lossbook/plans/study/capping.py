@@ -38,7 +38,7 @@ def with_caps(dataset: DataFrame, stored_limits: DataFrame) -> DataFrame:
     beyond = " OR ".join(f"abs({name}) > {measure}_limit" for name, measure in CAPPED_BY.items())
     caps = {name: capped(name, f"{measure}_limit") for name, measure in CAPPED_BY.items()}
     joined = skew_join(dataset, broadcast_if_small(per_study), ["study"], "left")
-    return joined.withColumns(columns(**caps, capped=f"({beyond}) <=> true")).select(*dataset.columns, "capped")
+    return joined.withColumns(columns(**caps, capped=f"({beyond}) IS TRUE")).select(*dataset.columns, "capped")
 
 
 def cap_outliers(dataset: DataFrame, method: str = "body", gap: Decimal = DEFAULT_GAP) -> DataFrame:
@@ -51,13 +51,15 @@ def top_of_each_series(dataset: DataFrame, gap: Decimal = DEFAULT_GAP) -> DataFr
     """Each measure's outliers and the few values below them, with their `place` and `ratio` to the next."""
     amounts = materialize(_amounts(dataset), "amounts")
     bins = gap_bins(amounts, SERIES, gap)
-    judged = bins.join(body_limits(bins, SERIES), SERIES).withColumn("shown", F.expr(f"greatest(outliers, 1) + {SHOWN_BELOW}"))
+    shown = F.expr(f"greatest(outliers, 1) + {SHOWN_BELOW}")
+    judged = bins.join(body_limits(bins, SERIES), SERIES).withColumn("shown", shown)
     leading = broadcast_if_small(materialize(judged.where("above <= shown"), "leading-bins"))
     rows = skew_join(amounts.withColumns(columns(bin=bin_of(gap), descending="-amount")), leading, [*SERIES, "bin"])
 
     # The body may be huge and only its head is shown. Outliers are all shown, however many there are.
     order = ["descending", "ticket_id"]
     head = top_per_key(rows.where("above >= outliers"), SERIES, order, SHOWN_BELOW + 2)
-    candidates = slice_hot_keys(materialize(rows.where("above < outliers").unionByName(head), "top-amounts"), SERIES, order)
-    ranked = scan(candidates, SERIES, order, following=columns(next_amount="amount"), totals=columns(place="1"))
+    candidates = materialize(rows.where("above < outliers").unionByName(head), "top-amounts")
+    sliced = slice_hot_keys(candidates, SERIES, order)
+    ranked = scan(sliced, SERIES, order, following=columns(next_amount="amount"), totals=columns(place="1"))
     return ranked.where("place <= shown").withColumn("ratio", ratio("amount", "next_amount"))

@@ -42,7 +42,8 @@ def finalize_period(
     if results_dir is None:
         review_outcomes(spark, tables, folder.path, studies=studies, reviewer=reviewer)
     results = Folder(spark, results_dir or folder) / "review_outcomes"
-    stored = publishing.publish_final_datasets(results, datasets.listed(tables, studies), folder / "periods", method, gap)
+    cohort = datasets.listed(tables, studies)
+    stored = publishing.publish_final_datasets(results, cohort, folder / "periods", method, gap)
     return stored.where(F.col("study").isin(*studies))
 
 
@@ -77,9 +78,10 @@ def before_after_study(
 ) -> DataFrame:
     """The comparison straight from the review sheets: the weekly workflow's against the daily one's.
 
-    Run again with the same `out_dir`, it skips finished stages and redoes one that was cut short.
+    Run again with the same arguments, it skips finished stages and redoes one that was cut short.
     """
-    study = Study(Warehouse.open(spark, source), Folder.for_output(spark, out_dir) / "study", reviewer, weeks, sheets_dir)
+    folder = Folder.for_output(spark, out_dir) / "study" / f"user_{reviewer}_weeks_{weeks}"
+    study = Study(Warehouse.open(spark, source), folder, reviewer, weeks, sheets_dir)
     study.run()
     return study.comparison()
 
@@ -169,9 +171,11 @@ def alert_hit_rates(
         *named(tickets="count(*)", checked="sum(is_checked)", errors="sum(is_error)", gross=total("gross"))
     )
     # At most two rows per rule reach this window.
-    return alerts.withColumns({"hit_rate": ratio("errors", "tickets"), "gross_share": ratio("gross", F.expr("sum(gross) OVER ()"))})
+    overall = F.expr("sum(gross) OVER ()")
+    return alerts.withColumns({"hit_rate": ratio("errors", "tickets"), "gross_share": ratio("gross", overall)})
 
 
 def _outcomes(spark: SparkSession, source: Source, studies: Sequence[str], reviewer: int) -> DataFrame:
     tables = Warehouse.open(spark, source)
-    return datasets.outcomes(tables, datasets.listed(tables, studies), reviewer).drop("db_type", "state_date", "log", "com")
+    rows = datasets.outcomes(tables, datasets.listed(tables, studies), reviewer)
+    return rows.drop("db_type", "state_date", "log", "com")

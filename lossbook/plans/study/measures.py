@@ -59,7 +59,8 @@ def comparison(measures: DataFrame, before: str, after: str) -> DataFrame:
         lines.append(f"'{name}', b.{name}, a.{name}, a.{name} - b.{name}, try_divide(a.{name} - b.{name}, b.{name})")
         if name in POOL_COUNTS:
             expected = f"try_divide(a.pool * b.{name}, b.pool)"
-            lines.append(f"'{name}_pool_adjusted', NULL, NULL, a.{name} - {expected}, try_divide(a.{name}, {expected}) - 1")
+            surplus = f"a.{name} - {expected}, try_divide(a.{name}, {expected}) - 1"
+            lines.append(f"'{name}_pool_adjusted', NULL, NULL, {surplus}")
             lines.append(f"'{name}_share', try_divide(b.{name}, b.pool), try_divide(a.{name}, a.pool), NULL, NULL")
     cells = ", ".join(f"{line_no}, {line}" for line_no, line in enumerate(lines, 1))
     return sides.selectExpr(f"stack({len(lines)}, {cells}) AS (line_no, metric, before_value, after_value, diff, pct)")
@@ -68,7 +69,8 @@ def comparison(measures: DataFrame, before: str, after: str) -> DataFrame:
 def with_and_without_top(dataset: DataFrame, before: str, after: str, top: int, large: int) -> DataFrame:
     """Each study's totals over all tickets, and without the `top` tickets by gross."""
     trimmed = f"without_top_{top}"
-    everything = union_all(dataset.withColumn("weight", F.lit(1)), fixed_groups(dataset.sparkSession, "study", [before, after]))
+    studies = fixed_groups(dataset.sparkSession, "study", [before, after])
+    everything = union_all(dataset.withColumn("weight", F.lit(1)), studies)
     largest = top_per_key(dataset, ["study"], [F.desc("gross"), "ticket_id"], top)
     # The largest tickets are subtracted from the full totals, so the others are never ranked.
     weighted = union_all(

@@ -6,7 +6,8 @@ WITH limits AS (
         max(cap) FILTER (measure = 'gross') AS gross_cap,
         max(cap) FILTER (measure = 'mail_sum') AS mail_cap,
         max(cap) FILTER (measure = 'dispute_sum') AS dispute_cap
-    FROM (SELECT *, unnest(['body', 'top_run']) AS method, unnest([body_limit, top_run_limit]) AS cap FROM ranked_amounts)
+    FROM (SELECT *, unnest(['body', 'top_run']) AS method, unnest([body_limit, top_run_limit]) AS cap
+    FROM ranked_amounts)
     GROUP BY ALL
 )
 SELECT

@@ -24,6 +24,7 @@ lines(place, kind, metric, before_value, after_value, diff, pct) AS (
     SELECT place, 1, metric || '_pool_adjusted', NULL, NULL, later - expected, later / nullif(expected, 0) - 1
     FROM paired WHERE is_count
     UNION ALL
-    SELECT place, 2, metric || '_share', earlier / earlier_pool, later / later_pool, NULL, NULL FROM paired WHERE is_count
+    SELECT place, 2, metric || '_share', earlier / earlier_pool, later / later_pool, NULL, NULL
+    FROM paired WHERE is_count
 )
 SELECT row_number() OVER (ORDER BY place, kind)::INTEGER AS line_no, * EXCLUDE (place, kind) FROM lines

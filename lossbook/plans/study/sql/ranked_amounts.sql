@@ -24,5 +24,6 @@ SELECT
     *,
     first_value(if(group_no = 1, NULL, amount))
         OVER (PARTITION BY study, measure ORDER BY group_size DESC, group_no DESC, place) AS body_limit,
-    first_value(if(place = 1, NULL, amount)) OVER (PARTITION BY study, measure ORDER BY gap_below, place) AS top_run_limit
+    first_value(if(place = 1, NULL, amount)) OVER (PARTITION BY study, measure ORDER BY gap_below, place)
+        AS top_run_limit
 FROM (SELECT *, count(*) OVER (PARTITION BY study, measure, group_no) AS group_size FROM grouped)

@@ -8,7 +8,8 @@ WITH totals AS (
         coalesce(sum(gross), 0)::DECIMAL(30, 2) AS gross_sum,
         coalesce(sum(net), 0)::DECIMAL(30, 2) AS net_sum,
         avg(gross) AS rvi
-    FROM (VALUES ('before', 'all', 0), ('after', 'all', 0), ('before', 'without_top_10', 10), ('after', 'without_top_10', 10))
+    FROM (VALUES ('before', 'all', 0), ('after', 'all', 0), ('before', 'without_top_10', 10),
+        ('after', 'without_top_10', 10))
         v(study, variant, left_out)
     LEFT JOIN (
         SELECT *, row_number() OVER (PARTITION BY study ORDER BY gross DESC, ticket_id) AS place FROM finalize_period

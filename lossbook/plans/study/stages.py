@@ -60,11 +60,12 @@ class Study:
         write_table(both.select(*TABLES["review_cohort"].names), self._folder / "cohort")
 
     def _attribute(self) -> None:
-        tables = self._tables
-        review_outcomes(tables.spark, tables, self._folder.path, cohort=self._cohort(), reviewer=self._reviewer, weeks=self._weeks)
+        spark, out_dir = self._tables.spark, self._folder.path
+        review_outcomes(spark, self._tables, out_dir, cohort=self._cohort(), reviewer=self._reviewer, weeks=self._weeks)
 
     def _finalize(self) -> None:
         publishing.publish_final_datasets(self._folder / "review_outcomes", self._cohort(), self._folder / "periods")
 
     def _compare(self) -> None:
-        publishing.publish_comparison(self._folder / "periods" / "datasets", PERIOD_STUDIES, self._folder / "comparison")
+        datasets = self._folder / "periods" / "datasets"
+        publishing.publish_comparison(datasets, PERIOD_STUDIES, self._folder / "comparison")

@@ -123,13 +123,15 @@ def threshold_sweep(
     """Effort against corrections caught, for every positive loss as the upper threshold. The lower one stays."""
     side = f"CASE WHEN losses > 0 THEN 'upper' WHEN losses <= {thresholds.low} THEN 'lower' ELSE 'never' END"
     grouped = _corrections(spark, source, dataset).groupBy(*named(side=side, threshold="IF(losses > 0, losses, NULL)"))
-    steps = materialize(grouped.agg(*named(tickets="count(*)", errors="count_if(gross > 0)", gross=total("gross"))), "steps")
+    counted = grouped.agg(*named(tickets="count(*)", errors="count_if(gross > 0)", gross=total("gross")))
+    steps = materialize(counted, "threshold-steps")
     all_tickets, all_gross = steps.agg(F.sum("tickets"), F.sum("gross")).first()
 
     # The step of the lower threshold has no `threshold`, so it sorts first and is in every running total.
     curve = steps.withColumns(columns(on_curve="side <> 'never'", descending="-threshold"))
-    sliced = slice_hot_keys(curve, ["on_curve"], ["descending"])
-    swept = scan(sliced, ["on_curve"], ["descending"], totals=columns(reviewed="tickets", errors_caught="errors", caught="gross"))
+    keys, order = ["on_curve"], ["descending"]
+    totals = columns(reviewed="tickets", errors_caught="errors", caught="gross")
+    swept = scan(slice_hot_keys(curve, keys, order), keys, order, totals=totals)
     return swept.where("side = 'upper'").select(
         "threshold",
         "reviewed",
@@ -147,7 +149,9 @@ def loss_pareto(
 ) -> DataFrame:
     """How the adjusted losses of `research_base` pile up from the cheapest tickets, which a threshold leaves unread."""
     tickets = (research_base(spark, source) if dataset is None else dataset).where("losses > 0")
-    ranges = tickets.groupBy(buckets.number().alias("bucket")).agg(*named(tickets="count(*)", adj_losses=total("adj_losses")))
+    ranges = tickets.groupBy(buckets.number().alias("bucket")).agg(
+        *named(tickets="count(*)", adj_losses=total("adj_losses"))
+    )
     overall = F.expr("sum(adj_losses) OVER ()")
     return ranges.select(
         buckets.lower_edge().alias("lower_edge"),
@@ -180,9 +184,8 @@ def brand_efficiency(
         )
     )
     gain = "gross_above - lead(gross_above) OVER (PARTITION BY brand ORDER BY loss_limit)"
-    return sums.withColumns(
-        columns(efficiency=ratio(F.expr("gross_above - gross_below"), "gross_above"), monthly_gain=f"double({gain}) / {months}")
-    )
+    efficiency = ratio(F.expr("gross_above - gross_below"), "gross_above")
+    return sums.withColumns(columns(efficiency=efficiency, monthly_gain=f"double({gain}) / {months}"))
 
 
 def savings_coverage(
@@ -198,12 +201,17 @@ def savings_coverage(
         tables = Warehouse.open(spark, source)
         dataset = datasets.savings(tables, datasets.listed(tables, [datasets.RESEARCH_STUDY]), DEFAULT_REVIEWER)
     kinds = ", ".join(f"'{kind}', {kind}_count, {kind}_sum" for kind in SAVING_KINDS)
-    savings = dataset.dropna(subset="losses").selectExpr("losses", f"stack({len(SAVING_KINDS)}, {kinds}) AS (kind, events, amount)")
+    by_kind = f"stack({len(SAVING_KINDS)}, {kinds}) AS (kind, events, amount)"
+    savings = dataset.dropna(subset="losses").selectExpr("losses", by_kind)
     ranges = savings.groupBy("kind", buckets.number().alias("bucket")).agg(
-        *named(events="coalesce(sum(events), 0)", amount=total("amount"), lost=total(F.expr(f"IF(losses < {limit}, amount, 0)")))
+        *named(
+            events="coalesce(sum(events), 0)",
+            amount=total("amount"),
+            lost=total(F.expr(f"IF(losses < {limit}, amount, 0)")),
+        )
     )
-    of_kind = F.expr("sum(amount) OVER (PARTITION BY kind)")
-    shares = {"amount_share": ratio("amount", of_kind), "lost_share": ratio(F.expr("sum(lost) OVER (PARTITION BY kind)"), of_kind)}
+    saved, lost = (F.expr(f"sum({name}) OVER (PARTITION BY kind)") for name in ("amount", "lost"))
+    shares = {"amount_share": ratio("amount", saved), "lost_share": ratio(lost, saved)}
     return ranges.withColumns(shares).drop("lost")
 
 

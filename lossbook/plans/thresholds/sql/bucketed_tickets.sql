@@ -3,7 +3,8 @@
 WITH edges AS (
     SELECT
         unnest(range(1, 20))::INTEGER AS bucket,
-        unnest([NULL, -1000, -100, -50, -30, 0, 0, 100, 200, 300, 400, 500, 600, 700, 800, 900, 1000, 1500, 5000]) AS lower_edge
+        unnest([NULL, -1000, -100, -50, -30, 0, 0, 100, 200, 300, 400, 500, 600, 700, 800, 900, 1000, 1500, 5000])
+            AS lower_edge
 )
 SELECT *
 FROM correction_dataset

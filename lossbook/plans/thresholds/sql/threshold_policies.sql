@@ -1,7 +1,8 @@
 -- uses: bucketed_tickets
 WITH judged AS (
     SELECT policy, t.*, losses <= low OR losses >= high AS taken
-    FROM (VALUES ('all', 0, 0), ('option_1', -30, 700), ('option_2', -0.01, 500), ('adopted', -50, 500)) p(policy, low, high)
+    FROM (VALUES ('all', 0, 0), ('option_1', -30, 700), ('option_2', -0.01, 500),
+        ('adopted', -50, 500)) p(policy, low, high)
     LEFT JOIN bucketed_tickets t ON true
 ),
 totals AS (

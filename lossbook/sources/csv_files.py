@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from lossbook.errors import InputRejected
 from lossbook.functions.columns import named
 from lossbook.operators.joins import skew_join
-from lossbook.sources.sinks import clustered
+from lossbook.sources.schemas import TEXT, schema_of
+from lossbook.sources.sinks import clustered, ready_to_replace
 from lossbook.sources.storage import Folder, materialize
 
 # Quotes are doubled as spreadsheets do it, so a backslash is an ordinary character.
@@ -25,6 +26,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder's files. Each has a header; a zero-length text reads back as null."""
+    rows = ready_to_replace(rows, folder)
     laid_out = clustered(rows, partition_by) if partition_by else rows
     writer = laid_out.write.options(**_DIALECT, header=True, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").csv(folder.path)
@@ -49,7 +51,7 @@ def read_sheet_folder(spark: SparkSession, root: str) -> DataFrame:
         raise InputRejected(f"there is no file to read under {root}")
 
     names = [f"c{position}" for position in range(width)]
-    records = spark.read.options(**_DIALECT, **files, multiLine=True).schema(", ".join(f"{name} string" for name in names))
+    records = spark.read.options(**_DIALECT, **files, multiLine=True).schema(schema_of(**dict.fromkeys(names, TEXT)))
     # A file whose cells may hold line breaks is never split, so its records get consecutive ids.
     numbered = materialize(
         records.csv(root).selectExpr(

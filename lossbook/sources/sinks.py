@@ -34,9 +34,17 @@ def partitions_in(folder: Folder) -> dict[str, Folder]:
     return {_partition_value(name): folder / name for name in folder.names() if "=" in name}
 
 
+def ready_to_replace(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Spark clears a table before it computes the new rows. If there is one, they are computed first.
+
+    A run that fails then leaves the old table as it was, and a job may take its own output as input.
+    """
+    return materialize(rows, "replacement") if folder.exists() else rows
+
+
 def write_table(rows: DataFrame, folder: Folder, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Replace a whole table. With an `order`, reading its files by name gives the rows in that order."""
-    laid_out = _for_sorting(rows).orderBy(*order) if order else rows
+    laid_out = _for_sorting(rows).orderBy(*order) if order else ready_to_replace(rows, folder)
     laid_out.write.mode("overwrite").parquet(folder.path)
     return read_table(folder, rows.schema)
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["Folder"]] = ContextVar("scratch folders")
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk, reached through Hadoop's file system API."""
@@ -56,6 +61,7 @@ class Folder:
         files, location = folder._open()
         files.mkdirs(location)
         files.deleteOnExit(location)
+        _made_in_scope.get([]).append(folder)
         return folder
 
     @classmethod
@@ -64,6 +70,24 @@ class Folder:
         return cls.scratch(spark, "output") if out_dir is None else cls(spark, out_dir)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block as it ends, so a long-lived application does not pile them up.
+
+    DataFrames from within the block may rest on those folders, so only what was published outlives it.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files, location = folder._open()
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -32,6 +32,10 @@ class Warehouse:
             self._opened[name] = broadcast_if_small(rows) if name in LOOKUP_TABLES else rows
         return self._opened[name]
 
+    def with_tables(self, **frames: DataFrame) -> "Warehouse":
+        """The same warehouse with some tables replaced."""
+        return Warehouse(self.spark, lambda name: frames[name] if name in frames else self[name], self.company)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, company: Company = Company()) -> "Warehouse":
         """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.sources.schemas import TABLES
-from lossbook.sources.storage import Folder
+from lossbook.sources.storage import Folder, scratch_scope
 
 # A version may arrive weeks late and must still count, so no job has a watermark and state is never
 # dropped. It therefore lives on disk, and each batch saves only its changes.
@@ -49,11 +49,15 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at an interval such as '5 minutes', or without one take what has arrived and stop."""
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._apply_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.folder.spark):
             return writer.option("checkpointLocation", (self.folder / "progress").path).start()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take everything that has arrived since the last stop, and return the result."""
         self.start(*streams).awaitTermination()

@@ -60,7 +60,8 @@ def stream_refunds_without_mail(
 ) -> DataFrame:
     """Full refunds on direct bookings for which nobody told finance, so that the hotel would still be paid."""
     job = RefundsWithoutMail(Folder(spark, out_dir) / "refunds_without_mail", Warehouse.open(spark, source))
-    return job.catch_up(*(read_arrivals(spark, inbox, name, files_per_batch) for name in ("payment_history", "ticket_mail")))
+    versions = read_arrivals(spark, inbox, "payment_history", files_per_batch)
+    return job.catch_up(versions, read_arrivals(spark, inbox, "ticket_mail", files_per_batch))
 
 
 def stream_cohort_upsert(

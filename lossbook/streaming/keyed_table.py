@@ -56,8 +56,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: Folder, batch_id: int, remove_if: str) -> None:
         stamped = rows.selectExpr("*", f"{batch_id} AS _batch", f"({remove_if}) IS TRUE AS _removed")
-        typed = stamped.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._stored))
-        typed.write.mode("overwrite").parquet(folder.path)
+        stamped.to(self._stored).write.mode("overwrite").parquet(folder.path)
         folder.mark_complete()
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:

@@ -11,6 +11,7 @@ from lossbook.operators.joins import union_all
 from lossbook.operators.versions import VERSION_ORDER, last_version
 from lossbook.plans.audit.money import described_payments, with_usd_terms
 from lossbook.sources.schemas import DAY, FLAG, ID, INT, MOMENT, TABLES, TOTAL, schema_of
+from lossbook.sources.sinks import no_rows
 from lossbook.sources.storage import Folder, materialize
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.base import StreamJob
@@ -19,6 +20,11 @@ from lossbook.streaming.keyed_table import KeyedTable
 _NOT_AUDITED = ("version_created_at", "paid_currency_rate", "received_currency_rate")
 _PAYMENT = StructType([field for field in TABLES["payment_history"] if field.name not in _NOT_AUDITED])
 _SHARE = schema_of(ticket_id=ID, payments=ID, payout=TOTAL, refund=TOTAL)
+_VERSION = schema_of(modified_dt=MOMENT, row_version_id=ID)
+_PAYMENT_SHARE = schema_of(payment_id=ID, version=_VERSION, share=_SHARE, replaced=_SHARE)
+_TICKET_TOTAL = StructType([*_SHARE, *schema_of(was_listed=FLAG)])
+_LISTED_TICKET = StructType([*_SHARE, *schema_of(losses=TOTAL, tier=INT)])
+_WEEK = schema_of(week_start=DAY, modified_by_id=ID, edits=ID, flagged=ID, deactivated=ID, late=ID, last_edit_at=MOMENT)
 
 
 class CurrentPayments(StreamJob):
@@ -39,14 +45,18 @@ class CurrentPayments(StreamJob):
     def result(self) -> DataFrame:
         return self._payments.read().select("payment_id", *self._fields)
 
+    def for_audit(self, tables: Warehouse) -> Warehouse:
+        """The warehouse with this table as its payment history, which is all of it that the main audit needs."""
+        history = union_all(no_rows(tables.spark, TABLES["payment_history"]), self.result())
+        return tables.with_tables(payment_history=history)
+
 
 class WeeklyEditCounts(StreamJob):
     """Payment edits per week and author. A version counts once, in the week it was made, whenever it arrives."""
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        schema = schema_of(week_start=DAY, modified_by_id=ID, edits=ID, flagged=ID, deactivated=ID, late=ID, last_edit_at=MOMENT)
-        self._weeks = KeyedTable(folder / "weeks", schema, ["week_start", "modified_by_id"])
+        self._weeks = KeyedTable(folder / "weeks", _WEEK, ["week_start", "modified_by_id"])
 
     def transform(self, versions: DataFrame) -> DataFrame:
         once = versions.dropDuplicates(["row_version_id"])
@@ -78,10 +88,9 @@ class ThresholdWatch(StreamJob):
         super().__init__(folder)
         self._tables = tables
         self._thresholds = thresholds
-        shares = schema_of(payment_id=ID, version=schema_of(modified_dt=MOMENT, row_version_id=ID), share=_SHARE, replaced=_SHARE)
-        self._shares = KeyedTable(folder / "shares", shares, ["payment_id"])
-        self._totals = KeyedTable(folder / "totals", StructType([*_SHARE, *schema_of(was_listed=FLAG)]), ["ticket_id"])
-        self._listed = KeyedTable(folder / "listed", StructType([*_SHARE, *schema_of(losses=TOTAL, tier=INT)]), ["ticket_id"])
+        self._shares = KeyedTable(folder / "shares", _PAYMENT_SHARE, ["payment_id"])
+        self._totals = KeyedTable(folder / "totals", _TICKET_TOTAL, ["ticket_id"])
+        self._listed = KeyedTable(folder / "listed", _LISTED_TICKET, ["ticket_id"])
 
     def transform(self, versions: DataFrame) -> DataFrame:
         return with_usd_terms(described_payments(versions), self._tables).selectExpr(
@@ -91,19 +100,26 @@ class ThresholdWatch(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        totals = self._with_tier(self._update_totals(self._update_shares(batch, batch_id), batch_id))
+        self._listed.upsert(totals.where("was_listed OR tier IS NOT NULL"), batch_id, remove_if="tier IS NULL")
+
+    def _update_shares(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the payments that got a newer version, each with the share it `replaced`."""
         arrived = materialize(last_version(batch, ["payment_id"], ["version"]), "arrived-payments")
         held = self._shares.read(batch_id, among=arrived.select("payment_id"))
-        compared = arrived.join(held.selectExpr("payment_id", "version AS held", "share AS replaced"), "payment_id", "left")
-        changed = self._shares.upsert(compared.where("held IS NULL OR version > held"), batch_id)
+        held = held.selectExpr("payment_id", "version AS held_version", "share AS replaced")
+        newer = arrived.join(held, "payment_id", "left").where("held_version IS NULL OR version > held_version")
+        return self._shares.upsert(newer, batch_id)
 
-        sums = _SHARE.names[1:]
+    def _update_totals(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the totals of the tickets that the changed payments joined or left."""
+        sums = ("payments", "payout", "refund")
         taken_back = changed.selectExpr("replaced.ticket_id", *(f"-replaced.{name} AS {name}" for name in sums))
         moves = changed.select("share.*").unionByName(taken_back).where("ticket_id IS NOT NULL AND payments <> 0")
         before = self._with_tier(self._totals.read(batch_id, among=moves.select("ticket_id")))
-        after = union_all(before, moves).groupBy("ticket_id")
-        after = after.agg(*named(**{name: f"sum({name})" for name in sums}, was_listed="count(tier) > 0"))
-        touched = self._with_tier(self._totals.upsert(after, batch_id))
-        self._listed.upsert(touched.where("was_listed OR tier IS NOT NULL"), batch_id, remove_if="tier IS NULL")
+        tickets = union_all(before, moves).groupBy("ticket_id")
+        after = tickets.agg(*named(**{name: f"sum({name})" for name in sums}, was_listed="count(tier) > 0"))
+        return self._totals.upsert(after, batch_id)
 
     def _with_tier(self, totals: DataFrame) -> DataFrame:
         return totals.withColumn("losses", F.expr("payout - refund")).withColumn("tier", self._thresholds.tier())

@@ -1,7 +1,5 @@
 """The job that holds the stream of refunds against the stream of mails."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,13 @@ from lossbook.streaming.keyed_table import KeyedTable
 _SLOT = ["ticket_id", "slot"]
 _COVER = schema_of(ticket_id=ID, slot=ID, covered_until=MOMENT, covered_from=MOMENT)
 _ALERT = schema_of(
-    row_version_id=ID, payment_id=ID, ticket_id=ID, modified_dt=MOMENT, received_sum=MONEY, received_currency=TEXT, slot=ID
+    row_version_id=ID,
+    payment_id=ID,
+    ticket_id=ID,
+    modified_dt=MOMENT,
+    received_sum=MONEY,
+    received_currency=TEXT,
+    slot=ID,
 )
 
 
@@ -36,12 +40,9 @@ class RefundsWithoutMail(StreamJob):
         self._days = days
         self._cover = KeyedTable(folder / "cover", _COVER, _SLOT)
         self._alerts = KeyedTable(folder / "alerts", _ALERT, ["row_version_id"])
-
-    @cached_property
-    def _direct_prices(self) -> DataFrame:
-        direct = with_booking(self._tables["tickets"], self._tables).where("segment = 'DIRECT'")
+        direct = with_booking(tables["tickets"], tables).where("segment = 'DIRECT'")
         prices = "explode(array_distinct(array(original_amount_sell, amount_sell))) AS received_sum"
-        return materialize(direct.selectExpr("ticket_id", prices), "direct-prices")
+        self._direct_prices = materialize(direct.selectExpr("ticket_id", prices), "direct-prices")
 
     def transform(self, versions: DataFrame, mails: DataFrame) -> DataFrame:
         refunds = versions.where("is_active AND compensation_type = 'Money received' AND payment_type = 'Refund'")
@@ -52,18 +53,7 @@ class RefundsWithoutMail(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch, "arrived-events")
-        reach = f"INTERVAL {self._days} DAYS"
-        spans = events.where("created_dt IS NOT NULL").selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
-            "ticket_id",
-            "slot + step AS slot",
-            f"IF(step >= 0, created_dt + {reach}, NULL) AS covered_until",
-            f"IF(step < 0, created_dt - {reach}, NULL) AS covered_from",
-        )
-        merged = spans.unionByName(self._cover.read(batch_id, among=spans.select(*_SLOT))).groupBy(*_SLOT)
-        widened = self._cover.upsert(
-            merged.agg(*named(covered_until="max(covered_until)", covered_from="min(covered_from)")), batch_id
-        )
-
+        widened = self._widen_cover(events.where("created_dt IS NOT NULL"), batch_id)
         full_refunds = skew_join(events, self._direct_prices, ["ticket_id", "received_sum"], "left_semi")
         waiting = self._alerts.read(batch_id, among=widened.select(*_SLOT))
         refunds = full_refunds.drop("created_dt").unionByName(waiting).distinct()
@@ -71,5 +61,18 @@ class RefundsWithoutMail(StreamJob):
         covered = "modified_dt <= covered_until OR modified_dt >= covered_from"
         self._alerts.upsert(skew_join(refunds, cover, _SLOT, "left"), batch_id, remove_if=covered)
 
+    def _widen_cover(self, mails: DataFrame, batch_id: int) -> DataFrame:
+        """Store what the new mails cover, and return the slots that they reach."""
+        reach = f"INTERVAL {self._days} DAYS"
+        spans = mails.selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
+            "ticket_id",
+            "slot + step AS slot",
+            f"IF(step >= 0, created_dt + {reach}, NULL) AS covered_until",
+            f"IF(step < 0, created_dt - {reach}, NULL) AS covered_from",
+        )
+        slots = spans.unionByName(self._cover.read(batch_id, among=spans.select(*_SLOT))).groupBy(*_SLOT)
+        widest = slots.agg(*named(covered_until="max(covered_until)", covered_from="min(covered_from)"))
+        return self._cover.upsert(widest, batch_id)
+
     def result(self) -> DataFrame:
         return self._alerts.read().drop("slot")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from lossbook.plans.attribution import jobs
-from tests.building import AGENT, REVIEWER, booking, by_key, flat_rates, paid, received, ticket, tuples, warehouse
+from tests.building import AGENT, REVIEWER, booking, by_key, flat_rates, paid, received, tuples, warehouse
 
 MINE = dict(modified_by_id=REVIEWER)
 FLAGGED = dict(MINE, is_dispute=True)
@@ -65,7 +65,9 @@ def test_an_emptied_sum_is_unknown_only_if_asked_for(spark, tables):
 
 def test_windows_run_from_monday_through_their_last_sunday(spark):
     moments = ["03-02 23:59:59", "03-03", "03-16 23:59:59", "03-17", "03-30 23:59:59", "03-31"]
-    versions = [paid(10**n, ticket_id=0, payment_id=n, modified_dt=f"2025-{at}", **MINE) for n, at in enumerate(moments)]
+    versions = [
+        paid(10**n, ticket_id=0, payment_id=n, modified_dt=f"2025-{at}", **MINE) for n, at in enumerate(moments)
+    ]
     totals = jobs.review_window_sensitivity(spark, warehouse(spark, review_cohort=listing(1), payment_history=versions))
     assert by_key(totals, "weeks", "net_sum") == {1: 110, 3: 11_110, 5: 111_110}
 
@@ -86,7 +88,8 @@ def test_runs_end_at_any_other_author_and_look_back_past_ties(spark):
     tables = warehouse(spark, review_cohort=listing(1), ticket_history=versions)
     runs = jobs.reviewer_edit_runs(spark, tables)
     assert tuples(runs, "run_no", "edits", "losses_before", "losses_after") == [(1, 2, 10, 40), (2, 1, 20, 60)]
-    assert by_key(jobs.reconcile_corrections(spark, tables), "horizon", "losses_delta") == {"all": 40, "1w": 60, "2w": 60}
+    reconciled = jobs.reconcile_corrections(spark, tables)
+    assert by_key(reconciled, "horizon", "losses_delta") == {"all": 40, "1w": 60, "2w": 60}
 
 
 def test_amendment_savings(spark):
@@ -96,8 +99,6 @@ def test_amendment_savings(spark):
         for n, term in enumerate(terms)
     ]
     amendments.append(dict(amendments[0], ticket_id=4, is_row_deleted=None))
-    tables = warehouse(
-        spark, review_cohort=listing(5), amendments=amendments, tickets=[ticket(1)], bookings=[booking(1, amount_buy=850)]
-    )
+    tables = warehouse(spark, review_cohort=listing(5), amendments=amendments, bookings=[booking(1, amount_buy=850)])
     savings = jobs.amendment_savings(spark, tables).where("study = 'research'")
     assert by_key(savings, "ticket_id", "saved_usd") == {0: 850, 1: 800, 2: -50, 3: 0}

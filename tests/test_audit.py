@@ -107,7 +107,8 @@ def test_every_rule_decides_its_witness(spark, witnesses):
 
 
 def test_a_rulebook_from_settings_moves_only_the_tickets_it_should(spark, witnesses):
-    added = dict(code="2.16", segment="DIRECT", condition="partial_refund AND NOT has_amend", meaning="x", before="2.12")
+    unamended = "partial_refund AND NOT has_amend"
+    added = dict(code="2.16", segment="DIRECT", condition=unamended, meaning="No amendment", before="2.12")
     settings = dict(skip_cross=False, tolerances=dict(refund_excess=Decimal("0.02")), remove=["1.23"], add=[added])
     moves = jobs.rule_change_impact(spark, witnesses, proposed=Rulebook.from_settings(settings))
     changed = {old: new for old, new in by_key(moves, "old_code", "new_code").items() if old != new}
@@ -151,9 +152,9 @@ def test_only_the_first_transit_payment_is_excused_from_dispute(spark):
         case(paid(None), received(5)),
         case(),
     ]
-    markers = by_key(jobs.payment_markers(spark, cases_warehouse(spark, cases)), "ticket_id", "all_disputed", "paid_raw")
+    markers = jobs.payment_markers(spark, cases_warehouse(spark, cases))
     expected = [(True, 200), (False, 200), (False, 100), (False, 2100), (False, None), (False, 0), (False, 0)]
-    assert markers == dict(enumerate(expected))
+    assert by_key(markers, "ticket_id", "all_disputed", "paid_raw") == dict(enumerate(expected))
 
 
 def test_ticket_money_counts_payments_once_whatever_else_the_ticket_has(spark):
@@ -165,7 +166,8 @@ def test_ticket_money_counts_payments_once_whatever_else_the_ticket_has(spark):
     ]
     tables = cases_warehouse(spark, cases)
     assert by_key(jobs.ticket_money(spark, tables), "ticket_id", "losses") == {0: 100, 1: 70, 2: 0}
-    assert by_key(jobs.ticket_money(spark, tables, amendment_fanout=True), "ticket_id", "losses") == {0: 200, 1: 70, 2: 0}
+    fanned_out = jobs.ticket_money(spark, tables, amendment_fanout=True)
+    assert by_key(fanned_out, "ticket_id", "losses") == {0: 200, 1: 70, 2: 0}
 
 
 def test_a_note_counts_only_among_the_last_three_different_comments_of_every_report(spark):

@@ -29,7 +29,8 @@ def test_loss_quantiles_are_real_losses_at_the_right_ranks(spark):
     dice = random.Random(1)
     losses = sorted(dice.choice([0, dice.randrange(-5_000, 100_000)]) for _ in range(5000))
     tickets = [ticket(n, losses_sum=loss) for n, loss in enumerate(dice.sample(losses, len(losses)))]
-    tickets += [ticket(-1), ticket(-2, losses_sum=5, resolve_dt=None), ticket(-3, losses_sum=5, resolve_dt="2025-03-09")]
+    tickets += [ticket(-1), ticket(-2, losses_sum=5, resolve_dt=None)]
+    tickets += [ticket(-3, losses_sum=5, resolve_dt="2025-03-09")]
     tables = warehouse(spark, tickets=tickets, fx_rates=flat_rates(without=("2025-03-09",)))
     [(_, _, count, *quantiles)] = tuples(approx_loss_quantiles(spark, tables, accuracy=2000))
     assert count == len(losses)
@@ -84,8 +85,10 @@ def area_under_roc(rows: list[tuple]) -> float:
 def test_the_error_model_beats_the_thresholds_on_later_tickets(spark, data_root, tmp_path):
     scores = review_error_model(spark, str(data_root / "sf0.1"), tmp_path)
     assert scores.where("risk IS NULL OR risk NOT BETWEEN 0 AND 1").isEmpty()
-    reported = by_key(spark.read.parquet(str(tmp_path / "review_error_model" / "quality")), "predictor", "area_under_roc")
-    assert reported["model"] == pytest.approx(area_under_roc(tuples(scores.where("split = 'test'"), "is_error", "risk")))
+    tested = tuples(scores.where("split = 'test'"), "is_error", "risk")
+    quality = spark.read.parquet(str(tmp_path / "review_error_model" / "quality"))
+    reported = by_key(quality, "predictor", "area_under_roc")
+    assert reported["model"] == pytest.approx(area_under_roc(tested))
     assert reported["model"] > max(reported["thresholds"], 0.65)
 
 

@@ -15,7 +15,8 @@ from tests.building import booking, by_key, frame, ticket, tuples, warehouse
 
 def version(ticket_id: int, day: str, losses, source: str = "Client", **fields) -> dict:
     usual = dict(order_item_id=ticket_id, modified_dt=day, version_created_at=day, source=source, is_active=True)
-    return {"ticket_id": ticket_id, "losses_sum": losses, "compensation_sum": 100, "compensation_rate": 1, **usual, **fields}
+    usual |= dict(losses_sum=losses, compensation_sum=100, compensation_rate=1)
+    return {"ticket_id": ticket_id, **usual, **fields}
 
 
 def dispute(dispute_id: int, ticket_id: int, day: str, status: str, amount=80, party: str = "nobody", **fields) -> dict:
@@ -84,7 +85,8 @@ def test_weeks_of_different_years_merge_only_if_asked_for(spark, tables):
 
 
 def test_a_payout_offset_within_its_week_is_a_zero_loss(spark, tables):
-    assert tuples(jobs.zero_loss_extract(spark, tables), "ticket_id", "state_date", "payout") == [(4, "2025-03-09", 100)]
+    extract = jobs.zero_loss_extract(spark, tables)
+    assert tuples(extract, "ticket_id", "state_date", "payout") == [(4, "2025-03-09", 100)]
 
 
 def test_the_closing_ledger_ignores_expiry_and_gives_whole_dollars(spark, tables):
@@ -102,7 +104,8 @@ def test_a_rate_needs_enough_disputes_and_a_narrow_margin(spark):
     parties = {"thirty": ["Pending"] * 30, "silent": ["Pending"] * 31, "wide": half, "narrow": [*half, "Frozen"]}
     claims = [(party, status) for party, statuses in parties.items() for status in statuses]
     disputes = [dispute(n, 1, "2025-03-05", status, party=party) for n, (party, status) in enumerate(claims)]
-    rates = jobs.recovery_rates(spark, warehouse(spark, tickets=[ticket(1)], dispute_history=disputes), as_of=date(2025, 3, 5))
+    tables = warehouse(spark, tickets=[ticket(1)], dispute_history=disputes)
+    rates = jobs.recovery_rates(spark, tables, as_of=date(2025, 3, 5))
     assert by_key(rates, "party_name", "disputes", "rate") == {"silent": (31, 0), "narrow": (97, Decimal("0.5"))}
 
 
@@ -113,9 +116,9 @@ def extract_rows(spark, *rows: tuple):
 
 def test_a_weekly_rerun_replaces_only_the_days_it_covers(spark, tmp_path):
     def publish(start: int, end: int, *rows: tuple) -> list[int]:
-        period = Period(date(2025, 3, start), date(2025, 3, end))
-        weeks.publish_weeks(extract_rows(spark, *rows), Folder(spark, tmp_path / "x"), period, "week_start", "state_date")
-        return [row[0] for row in tuples(spark.read.parquet(str(tmp_path / "x")), "ticket_id")]
+        folder, period = Folder(spark, tmp_path / "weeks"), Period(date(2025, 3, start), date(2025, 3, end))
+        weeks.publish_weeks(extract_rows(spark, *rows), folder, period, "week_start", "state_date")
+        return [row[0] for row in tuples(spark.read.parquet(folder.path), "ticket_id")]
 
     days_and_mondays = [(4, 3), (10, 10), (13, 10), (18, 17), (25, 24)]
     first = [(n, date(2025, 3, day), date(2025, 3, monday), 1) for n, (day, monday) in enumerate(days_and_mondays)]

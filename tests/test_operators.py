@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook import Period
@@ -21,7 +22,7 @@ from tests.building import by_key, frame, tuples
 from tests.comparing import physical_plan
 
 
-def numbers(spark, names: str, rows) -> object:
+def numbers(spark, names: str, rows) -> DataFrame:
     return frame(spark, schema_of(**dict.fromkeys(names.split(), ID)), [dict(zip(names.split(), row)) for row in rows])
 
 
@@ -160,7 +161,8 @@ def test_binned_outlier_limits_equal_those_of_a_full_sort(spark):
 
 def test_capping_keeps_signs_and_nulls(spark):
     rows = numbers(spark, "n amount cap", [(1, 9, 5), (2, -9, 5), (3, None, 5), (4, 9, None), (5, 0, 5)])
-    assert by_key(rows.withColumn("x", outliers.capped("amount", "cap")), "n", "x") == {1: 5, 2: -5, 3: None, 4: 9, 5: 0}
+    capped = rows.withColumn("amount", outliers.capped("amount", "cap"))
+    assert by_key(capped, "n", "amount") == {1: 5, 2: -5, 3: None, 4: 9, 5: 0}
 
 
 def test_exact_medians_with_a_hot_group(spark, configure):
@@ -191,7 +193,8 @@ def test_walks_end_where_following_each_link_ends(spark):
         while node in links and depth <= len(links):
             node, depth = links[node], depth + 1
         expected[start] = (None, None) if node in links else (node, depth)
-    assert by_key(graphs.follow_to_end(numbers(spark, "node target", links.items())), "node", "target", "depth") == expected
+    walks = graphs.follow_to_end(numbers(spark, "node target", links.items()))
+    assert by_key(walks, "node", "target", "depth") == expected
 
 
 def test_components_equal_those_of_a_flood_fill(spark):

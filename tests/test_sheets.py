@@ -70,7 +70,8 @@ def test_the_cohort_keeps_the_marked_row_and_quarantines_faulty_sheets(spark, tm
         jobs.build_cohort(spark, tables, tmp_path, strict=True)
     assert not any(tmp_path.iterdir())
 
-    assert tuples(jobs.build_cohort(spark, tables, tmp_path)) == [(1, "2026-01-09", "fixed ", "a;b", "global", "b.csv", 1)]
+    cohort = jobs.build_cohort(spark, tables, tmp_path)
+    assert tuples(cohort) == [(1, "2026-01-09", "fixed ", "a;b", "global", "b.csv", 1)]
     stored = tmp_path / "daily_cohort"
     assert '1;2026-01-09;fixed ;"a;b";global' in "".join(file.read_text() for file in stored.glob("cohort/*.csv"))
     quarantined = spark.read.parquet(str(stored / "quarantine" / "files"))
@@ -89,8 +90,8 @@ def test_the_two_weekly_cohorts_are_reduced_separately(spark):
 
 
 MARKS = [
-    *sheet("marks", "a.csv", ["ticket_link", "log", "com"], [link(1), "", "x"], [link(1) + "/", " ok "], [link(9), "lost"]),
-    *sheet("marks", "b.csv", ["ticket_link", "log", "com"], [link(3), "ok"], ["see above", "ok"]),
+    *sheet("marks", "a.csv", HEADER[2:], [link(1), "", "x"], [link(1) + "/", " ok "], [link(9), "lost"]),
+    *sheet("marks", "b.csv", HEADER[2:], [link(3), "ok"], ["see above", "ok"]),
 ]
 
 
@@ -98,7 +99,8 @@ def test_a_mark_sheet_with_an_unreadable_link_is_rejected_whole(spark, tmp_path)
     tables = warehouse(spark, review_files=MARKS)
     with pytest.raises(InputRejected, match="see above"):
         jobs.export_marks(spark, tables, tmp_path, strict=True)
-    assert tuples(jobs.export_marks(spark, tables, tmp_path)) == [("a.csv", 1, 2, "ok", ""), ("a.csv", 9, 3, "lost", "")]
+    exported = jobs.export_marks(spark, tables, tmp_path)
+    assert tuples(exported) == [("a.csv", 1, 2, "ok", ""), ("a.csv", 9, 3, "lost", "")]
     assert tuples(spark.read.parquet(str(tmp_path / "marks" / "report"))) == [("a.csv", 3, 2, 1)]
     assert [folder.name for folder in tmp_path.glob("marks/files/file_name=*")] == ["file_name=a.csv"]
 
@@ -109,7 +111,8 @@ def test_transferring_marks_keeps_other_columns_and_can_be_repeated(spark, tmp_p
         *sheet("zero_losses", "b.csv", ["ticket_id", "log"], ["3", "old"]),
     ]
     first = jobs.transfer_marks(spark, warehouse(spark, review_files=MARKS + extracts), tmp_path)
-    assert by_key(first, "ticket_id", "action", "log") == {1: ("matched", "ok"), 2: ("cleared", ""), 3: ("skipped", "old")}
+    actions = by_key(first, "ticket_id", "action", "log")
+    assert actions == {1: ("matched", "ok"), 2: ("cleared", ""), 3: ("skipped", "old")}
 
     def stored(name: str):
         return spark.read.parquet(str(tmp_path / "marked_zero_losses" / name))
@@ -130,8 +133,8 @@ def test_transferring_marks_keeps_other_columns_and_can_be_repeated(spark, tmp_p
 
 
 def test_free_text_survives_the_cohort_files(spark):
-    texts = ["a;b", '"', '""', 'say "hi"', "end\\", '\\"', "two\nlines", "\r\n", "a\rb", " pad\t", " ", "NULL", "ждём ✓", "#x"]
-    texts += ["\x00", "\ufeffx", "x" * 100_000, "", None]
+    texts = ["a;b", '"', '""', 'say "hi"', "end\\", '\\"', "two\nlines", "\r\n", "a\rb", " pad\t", " "]
+    texts += ["NULL", "ждём ✓", "#x", "\x00", "\ufeffx", "x" * 100_000, "", None]
     rows = [
         dict(ticket_id=n, study="a b/c", state_date="2025-03-05", db_type="ru", log=text, com=text)
         for n, text in enumerate(texts)
@@ -154,7 +157,8 @@ def test_loading_cohort_files_replaces_their_studies_unless_a_row_does_not_fit(s
 
 
 def test_rows_outside_the_period_in_the_name_are_trimmed_off(spark, tmp_path):
-    rows = [["1", "2025-01-05", "0"], ["2", "2025-01-06", "0.00"], ["3", "2025-01-12", "0.01"], ["4", "2025-01-13"], ["5"]]
+    rows = [["1", "2025-01-05", "0"], ["2", "2025-01-06", "0.00"], ["3", "2025-01-12", "0.01"]]
+    rows += [["4", "2025-01-13"], ["5"]]
     cells = sheet("zero_losses", "2025-01-06_2025-01-12_x.csv", ["ticket_id", "state_date", "losses_sum_usd"], *rows)
     report = jobs.extract_period_check(spark, warehouse(spark, review_files=cells), tmp_path)
     assert [row[4:] for row in tuples(report)] == [(5, 1, 1, 1, 3, False)]

@@ -10,7 +10,7 @@ from lossbook.cli import all_jobs
 from lossbook.plans.audit.jobs import booking_classes, ticket_money
 from lossbook.session import run_together
 from lossbook.sources.sinks import replace_partitions
-from lossbook.sources.storage import SHARED_FOLDER_SETTING, Folder, materialize
+from lossbook.sources.storage import SHARED_FOLDER_SETTING, Folder, materialize, scratch_scope
 from tests.building import booking, frame, ticket, tuples
 from tests.comparing import physical_plan
 
@@ -31,7 +31,8 @@ def test_a_partitioned_table_is_read_whole(spark, tmp_path):
 
 
 def test_a_catalog_table_with_another_company_s_names(spark):
-    frame(spark, "bookings", [booking(1, supplier_id="OWN", perimeter="eu", country="Utopia")]).createOrReplaceTempView("items")
+    bookings = frame(spark, "bookings", [booking(1, supplier_id="OWN", perimeter="eu", country="Utopia")])
+    bookings.createOrReplaceTempView("items")
     company = Company(home_perimeter="eu", home_countries=("Utopia",), direct_suppliers=("OWN",))
     classes = booking_classes(spark, Warehouse.from_catalog(spark, {"bookings": "items"}, company))
     assert tuples(classes, "segment", "hotel_side", "route") == [("DIRECT", "eu", "r2r")]
@@ -45,6 +46,13 @@ def test_working_tables_go_to_the_shared_folder(spark, tmp_path):
     assert "Scan parquet" in physical_plan(materialize(spark.range(3), "numbers"))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark, tmp_path):
+    earlier = Folder.scratch(spark, "earlier")
+    with scratch_scope():
+        inner, published = Folder.scratch(spark, "inner"), Folder.for_output(spark, str(tmp_path))
+    assert (earlier.exists(), inner.exists(), published.exists()) == (True, False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

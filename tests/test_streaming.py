@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lossbook.plans.audit.jobs import ticket_money
 from lossbook.sources.schemas import ID, TABLES, schema_of
 from lossbook.sources.storage import Folder
 from lossbook.streaming import jobs
 from lossbook.streaming.base import read_arrivals
 from lossbook.streaming.keyed_table import KeyedTable
-from lossbook.streaming.payments import ThresholdWatch
+from lossbook.streaming.payments import CurrentPayments, ThresholdWatch
 from tests.building import arrow_table, booking, by_key, frame, link, paid, received, sheet, ticket, tuples, warehouse
 
 
@@ -56,19 +57,24 @@ def test_keyed_table_upserts_removes_and_snapshots(spark, tmp_path):
 def test_a_late_version_never_replaces_a_newer_one(spark, inbox):
     inbox.deliver("payment_history", version(5, 1, 10, paid(None)), version(6, 2, 10, paid(20)))
     assert by_key(jobs.stream_current_payments(spark, **inbox.options), "payment_id", "paid_sum") == {1: None, 2: 20}
-    inbox.deliver("payment_history", version(9, 1, 9, paid(11)), version(7, 2, 10, paid(21)), version(1, 3, 1, paid(30)))
+    inbox.deliver("payment_history", version(9, 1, 9, paid(11)), version(7, 2, 10, paid(21)))
+    inbox.deliver("payment_history", version(1, 3, 1, paid(30)))
     current = jobs.stream_current_payments(spark, **inbox.options)
     assert by_key(current, "payment_id", "paid_sum") == {1: None, 2: 21, 3: 30}
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
+    stream = CurrentPayments(Folder(spark, inbox.options["out_dir"]) / "current_payments")
+    audited = ticket_money(spark, stream.for_audit(warehouse(spark, tickets=[ticket(1)])))
+    assert by_key(audited, "ticket_id", "losses") == {1: 51}
+
 
 def test_edits_count_once_and_in_their_own_week(spark, inbox):
     sunday = version(1, 1, 9, paid(1, modified_by_id=None, version_created_at="2025-03-10"))
     inbox.deliver("payment_history", sunday, version(2, 1, 31, paid(1, is_dispute=True)))
     jobs.stream_weekly_edit_counts(spark, **inbox.options)
     inbox.deliver("payment_history", sunday, dict(sunday, row_version_id=3, version_created_at="2025-03-10 00:00:01"))
-    counts = jobs.stream_weekly_edit_counts(spark, **inbox.options)
-    assert tuples(counts, "week_start", "edits", "flagged", "late") == [("2025-03-03", 2, 0, 1), ("2025-03-31", 1, 1, 0)]
+    counts = tuples(jobs.stream_weekly_edit_counts(spark, **inbox.options), "week_start", "edits", "flagged", "late")
+    assert counts == [("2025-03-03", 2, 0, 1), ("2025-03-31", 1, 1, 0)]
 
 
 def test_disputes_are_followed_by_time_and_not_by_arrival(spark, inbox):
@@ -94,11 +100,12 @@ def test_the_watch_list_follows_moved_payments_and_survives_a_crash(spark, inbox
             super().apply(batch, batch_id)
             raise RuntimeError("made-up crash after the tables were written")
 
-    inbox.deliver("payment_history", version(1, 1, 3, paid(500)), version(2, 2, 3, received(50), 2), version(3, 3, 3, paid(300), 3))
+    small = version(3, 3, 3, paid(300), 3)
+    inbox.deliver("payment_history", version(1, 1, 3, paid(500)), version(2, 2, 3, received(50), 2), small)
     listed = jobs.stream_threshold_watch(spark, tables, **inbox.options)
     assert by_key(listed, "ticket_id", "losses", "tier") == {1: (500, 1), 2: (-50, 2)}
 
-    inbox.deliver("payment_history", version(4, 1, 4, paid(250), 3), version(5, 2, 1, received(1), 2), version(3, 3, 3, paid(300), 3))
+    inbox.deliver("payment_history", version(4, 1, 4, paid(250), 3), version(5, 2, 1, received(1), 2), small)
     crashing = Crashing(Folder(spark, inbox.options["out_dir"]) / "threshold_watch", tables)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing.catch_up(read_arrivals(spark, inbox.options["inbox"], "payment_history"))
@@ -116,7 +123,8 @@ def test_a_mail_within_a_week_closes_an_alert_however_late_it_arrives(spark, inb
         return [row[0] for row in tuples(jobs.stream_refunds_without_mail(spark, tables, **inbox.options))]
 
     refunds = [version(day, day, day, received(1000)) for day in range(1, 32)]
-    inbox.deliver("payment_history", *refunds[:20], version(98, 98, 1, received(999)), version(99, 99, 1, received(1000), 2))
+    partial, not_direct = version(98, 98, 1, received(999)), version(99, 99, 1, received(1000), 2)
+    inbox.deliver("payment_history", *refunds[:20], partial, not_direct)
     inbox.deliver("ticket_mail", mail("2025-04-05 00:00:01"), mail("2025-03-01", "guest@example.net"))
     assert open_alerts() == list(range(1, 21))
     inbox.deliver("payment_history", *refunds[15:])

@@ -25,7 +25,8 @@ def period(study: str, pool: int, checked: int, nets: list[int], mails: list[int
 
 
 def compare(spark, rows: list[dict]) -> dict:
-    table = measures.comparison(measures.period_measures(frame(spark, publishing.FINAL_DATASET, rows), STUDIES), *STUDIES)
+    dataset = frame(spark, publishing.FINAL_DATASET, rows)
+    table = measures.comparison(measures.period_measures(dataset, STUDIES), *STUDIES)
     return by_key(table, "metric", "before_value", "after_value", "diff", "pct")
 
 

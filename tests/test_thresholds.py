@@ -14,7 +14,8 @@ TICKETS = {-50: 1, -30: -2, 0: 4, "499.99": 8, 500: -16, "500.00": 0, 700: 32, N
 
 def run(job, spark, tickets: dict = TICKETS):
     rows = [dict(losses=losses, net=net, gross=abs(net), brand="CTM Ru") for losses, net in tickets.items()]
-    return job(spark, warehouse(spark), dataset=frame(spark, schema_of(losses=TOTAL, net=TOTAL, gross=TOTAL, brand=TEXT), rows))
+    dataset = frame(spark, schema_of(losses=TOTAL, net=TOTAL, gross=TOTAL, brand=TEXT), rows)
+    return job(spark, warehouse(spark), dataset=dataset)
 
 
 def test_policies_differ_at_their_boundaries(spark):
@@ -40,5 +41,6 @@ def test_brand_efficiency_looks_at_positive_losses_only(spark):
 
 def test_review_value_by_median_resists_one_large_correction(spark):
     tickets = {110: 0, 120: 10, 130: 20, 140: -30, 150: 940, 210: 0}
-    found = by_key(run(jobs.bucket_review_value, spark, tickets), "lower_edge", "median_impact", "rvi_median", "rvi_mean")
+    buckets = run(jobs.bucket_review_value, spark, tickets)
+    found = by_key(buckets, "lower_edge", "median_impact", "rvi_median", "rvi_mean")
     assert found == {100: (25, 20, 200), 200: (None, 0, 0)}
