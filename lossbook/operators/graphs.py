@@ -56,10 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
         if edges.isEmpty():
             break
-        # For a given step the hash of a bigint is a bijection, so there are no ties.
-        lower = f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b)"
+        # For a given seed the hash of a bigint is a bijection, so there are no ties.
+        seed = f"'pass {step}'"
+        lower = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
-        merged = ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({step}, lower)) AS component"))
+        merged = ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
         merges.append(merged)
         for end in ("a", "b"):
             relabelled = skew_join(edges, merged.withColumnRenamed("node", end), [end])

@@ -105,7 +105,7 @@ def correction_dataset(
     """The input of the threshold analyses: each ticket's loss, and the money its first review week moved."""
     tables = Warehouse.open(spark, source)
     rows = datasets.corrections(tables, datasets.listed(tables, [study], cohort), reviewer)
-    shown = "ticket_id state_date report_month report_week losses brand gross net".split()
+    shown = ["ticket_id", "state_date", "report_month", "report_week", "losses", "brand", "gross", "net"]
     return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "correction_dataset")
 
 
@@ -121,8 +121,10 @@ def savings_dataset(
     """Corrections only fix the books. This adds the cash that mails, dispute flags and amendments saved."""
     tables = Warehouse.open(spark, source)
     rows = datasets.savings(tables, datasets.listed(tables, [study], cohort), reviewer)
-    shown = """ticket_id state_date losses brand amount_sell gross net mail_count mail_sum dispute_count dispute_sum
-        ora_count ora_sum""".split()
+    shown = [
+        "ticket_id", "state_date", "losses", "brand", "amount_sell", "gross", "net", "mail_count", "mail_sum",
+        "dispute_count", "dispute_sum", "ora_count", "ora_sum",
+    ]
     return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "savings_dataset")
 
 

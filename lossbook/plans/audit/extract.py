@@ -16,21 +16,31 @@ from lossbook.plans.context import labelled_bookings, with_owner
 from lossbook.sources.storage import materialize
 from lossbook.sources.warehouse import Warehouse
 
-EXTRACT_COLUMNS = """resolve_date ticket_id order_id payout refund losses brand supplier_id business_unit category
-    ticket_type subtype source cause cause_comment owner team_name has_dispute partner_region perimeter route
-    external_id ticket_link check_code segment db_type""".split()
+EXTRACT_COLUMNS = [
+    "resolve_date", "ticket_id", "order_id", "payout", "refund", "losses", "brand", "supplier_id", "business_unit",
+    "category", "ticket_type", "subtype", "source", "cause", "cause_comment", "owner", "team_name", "has_dispute",
+    "partner_region", "perimeter", "route", "external_id", "ticket_link", "check_code", "segment", "db_type",
+]
 
 
 def ticket_markers(
-    tables: Warehouse, period: Period, perimeter: str | None = None, segment: str | None = None
+    tables: Warehouse,
+    period: Period,
+    *,
+    perimeter: str | None = None,
+    segment: str | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """One row per audited ticket, with its booking and everything that rules may test.
 
     A ticket is audited if it was resolved in the period, has a booking, and moved money or was amended.
+    The keywords keep one perimeter, one segment, or the tickets `among` those of a list.
     Every other table is reduced to one row per ticket or booking before it is joined.
     """
     tables = narrowed_to_period(tables, period)
     tickets = resolved_tickets(tables, period, perimeter)
+    if among is not None:
+        tickets = tickets.join(among, "ticket_id", "left_semi")
     bookings = markers.with_prices(labelled_bookings(tables), tables)
     if segment is not None:
         bookings = bookings.where(F.col("segment") == segment)
@@ -46,11 +56,9 @@ def ticket_markers(
     return rows.withColumns({**money_columns(), "resolve_date": day_of("resolve_dt")})
 
 
-def verdicts(
-    tables: Warehouse, period: Period, rulebook: Rulebook, perimeter: str | None = None, segment: str | None = None
-) -> DataFrame:
-    """Audited tickets with the deciding rule's `code`, and `check_code` if that rule raises an alert."""
-    judged = rulebook.judge(ticket_markers(tables, period, perimeter, segment), tables.company)
+def verdicts(tables: Warehouse, period: Period, rulebook: Rulebook, **selection) -> DataFrame:
+    """`ticket_markers` with the deciding rule's `code`, and `check_code` if that rule raises an alert."""
+    judged = rulebook.judge(ticket_markers(tables, period, **selection), tables.company)
     return judged.withColumn("check_code", F.when(rulebook.rules.is_alert("code"), F.col("code")))
 
 

@@ -37,7 +37,7 @@ def audit_extract(
     the perimeters it covers. The rulebook holds the rules, the tolerances and the skip switch.
     """
     tables = Warehouse.open(spark, source)
-    rows = extract.presented(extract.verdicts(tables, period, rulebook, perimeter), tables)
+    rows = extract.presented(extract.verdicts(tables, period, rulebook, perimeter=perimeter), tables)
     folder = _period_folder(spark, out_dir, "audit_extract", period)
     return _publish_by_perimeter(rows, folder, [F.desc("losses"), "ticket_id"], perimeter)
 
@@ -69,8 +69,8 @@ def review_queue(
 
     Each perimeter's stored queue has empty `log` and `com` columns for the marks of whoever works it.
     """
-    queue = extract.queued(extract.verdicts(Warehouse.open(spark, source), period, rulebook, perimeter), thresholds)
-    sheet = queue.selectExpr("*", "'' AS log", "'' AS com")
+    judged = extract.verdicts(Warehouse.open(spark, source), period, rulebook, perimeter=perimeter)
+    sheet = extract.queued(judged, thresholds).selectExpr("*", "'' AS log", "'' AS com")
     folder = _period_folder(spark, out_dir, "review_queue", period)
     return _publish_by_perimeter(sheet, folder, ["queue_position"], perimeter).drop("log", "com")
 
@@ -120,8 +120,8 @@ def cancelled_extract(
     There is one extract, largest losses first; each run, usually over a wider period, replaces it.
     """
     rows = watchlists.compensated_then_cancelled(Warehouse.open(spark, source), period).select(
-        *"""ticket_id order_id losses supplier_id cancellation_reason cancelled_at first_payout_at owner team_name
-        db_type perimeter route external_id ticket_link""".split()
+        "ticket_id", "order_id", "losses", "supplier_id", "cancellation_reason", "cancelled_at", "first_payout_at",
+        "owner", "team_name", "db_type", "perimeter", "route", "external_id", "ticket_link",
     )
     return write_table(rows, Folder.for_output(spark, out_dir) / "cancelled_extract", [F.desc("losses"), "ticket_id"])
 
@@ -137,8 +137,10 @@ def unlinked_bookings(
     """Fraud watch: the company pays only for replacement stays, and these bookings replace nothing."""
     tables = Warehouse.open(spark, source)
     orders = tables.company.site(tables.company.foreign_perimeter) + "orders/"
-    shown = """item_id order_link created_date arrival_date departure_date amount_sell_usd status hotel_id hotel_name
-        supplier_id partner_order_ref contract_name""".split()
+    shown = [
+        "item_id", "order_link", "created_date", "arrival_date", "departure_date", "amount_sell_usd", "status",
+        "hotel_id", "hotel_name", "supplier_id", "partner_order_ref", "contract_name",
+    ]
     rows = (
         watchlists.company_paid_without_original(tables, period, contracts)
         .withColumns({"order_link": F.concat(F.lit(orders), "order_id"), "created_date": day_of("created_at")})
@@ -220,7 +222,7 @@ def ticket_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket's latest amendment beside its booking's prices, in the base currency that rules compare."""
     tables = Warehouse.open(spark, source)
     return markers.with_amendment(_priced_tickets(tables), tables).selectExpr(
-        *"ticket_id has_amend amend_buy amend_penalty amend_synced".split(),
+        "ticket_id", "has_amend", "amend_buy", "amend_penalty", "amend_synced",
         *_unrounded("sell_base", "buy_base", "amend_buy_base", "effective_buy_base"),
     )
 
@@ -230,8 +232,8 @@ def payment_markers(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse.open(spark, source)
     priced = _priced_tickets(tables)
     return markers.with_payment_markers(priced, markers.payment_summaries(priced, tables)).selectExpr(
-        *"""ticket_id n_payments topup has_refund credit_received paid_client paid_non_client all_business all_disputed
-        paid_raw received_raw""".split(),
+        "ticket_id", "n_payments", "topup", "has_refund", "credit_received", "paid_client", "paid_non_client",
+        "all_business", "all_disputed", "paid_raw", "received_raw",
         *_unrounded("paid_base", "received_base", "topup_base", "credit_refund_base"),
     )
 
@@ -318,7 +320,8 @@ def team_loss_rollup(
 def payments_in_usd(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment in USD as the audit converts it and as the ledger does, and the gap between the two."""
     return money.both_conversions(Warehouse.open(spark, source)).select(
-        *"payment_id ticket_id rate_date currency amount usd_by_pair usd_via_base gap rate_missing".split()
+        "payment_id", "ticket_id", "rate_date", "currency", "amount", "usd_by_pair", "usd_via_base", "gap",
+        "rate_missing",
     )
 
 

@@ -44,8 +44,9 @@ def loss_ledger(
     versions that arrived late.
     """
     rows = _ledger(spark, source, period, as_of, profile).changes().select(
-        *"""ticket_id state_date change_no week_start report_month source has_dispute losses losses_delta adj_losses
-        adj_losses_delta adj_less_frozen adj_less_frozen_delta pending_adj pending_adj_delta""".split()
+        "ticket_id", "state_date", "change_no", "week_start", "report_month", "source", "has_dispute", "losses",
+        "losses_delta", "adj_losses", "adj_losses_delta", "adj_less_frozen", "adj_less_frozen_delta", "pending_adj",
+        "pending_adj_delta",
     )
     folder = Folder.for_output(spark, out_dir) / "loss_ledger"
     return replace_partitions(rows, folder, ["report_month"], covers=lambda month: True)
@@ -68,8 +69,9 @@ def weekly_new_losses(
         .withColumns(columns(supplier_id="upper(supplier_id)", problem_source=problem_source(routes)))
         .withColumn("business_unit", labels.ledger_business_unit())
         .select(
-            *"""ticket_id state_date week_start losses adj_losses has_dispute category order_id supplier_id brand
-            channel route owner team_name ticket_link problem_source business_unit""".split()
+            "ticket_id", "state_date", "week_start", "losses", "adj_losses", "has_dispute", "category", "order_id",
+            "supplier_id", "brand", "channel", "route", "owner", "team_name", "ticket_link", "problem_source",
+            "business_unit",
         )
     )
     folder = Folder.for_output(spark, out_dir) / "weekly_new_losses"
@@ -89,8 +91,8 @@ def zero_loss_extract(
     ledger = _ledger(spark, source, period, as_of, profile)
     offset = weeks.first_weeks(ledger, period).where("losses = 0 AND payout > 0")
     rows = weeks.with_contact(offset, ledger.tables).select(
-        *"""ticket_id state_date week_start payout losses adj_losses category order_id supplier_id brand route owner
-        team_name ticket_link""".split()
+        "ticket_id", "state_date", "week_start", "payout", "losses", "adj_losses", "category", "order_id",
+        "supplier_id", "brand", "route", "owner", "team_name", "ticket_link",
     )
     rows = materialize(rows, "zero-losses")
     weeks.require_zero_losses_in_week(rows)
@@ -113,8 +115,8 @@ def closed_extract(
     ticket_weeks = weeks.ticket_weeks(Ledger.up_to(tables, as_of or period.end, profile))
     earlier = ticket_weeks.join(closed, "ticket_id").where("week_start < closed_week")
     rows = weeks.with_contact(last_version(earlier, ["ticket_id"], ["week_start"]), tables).select(
-        *"""ticket_id closed_week state_date min_weekly_change_counter losses adj_losses resolve_dt category source
-        owner team_name ticket_link""".split()
+        "ticket_id", "closed_week", "state_date", "min_weekly_change_counter", "losses", "adj_losses", "resolve_dt",
+        "category", "source", "owner", "team_name", "ticket_link",
     )
     folder = Folder.for_output(spark, out_dir) / "closed_extract"
     return weeks.publish_weeks(rows, folder, period, "closed_week", "resolve_dt")
@@ -143,8 +145,11 @@ def research_base(
         supplier_id="upper(supplier_id)",
     )
     rows = weeks.first_weeks(_ledger(spark, source, span, as_of), span).where(in_a_range).withColumns(reported)
-    shown = """ticket_id report_dt report_month report_week changes losses week_losses_delta adj_losses
-        week_adj_losses_delta category cause supplier_id hotel_id country contract_name brand channel""".split()
+    shown = [
+        "ticket_id", "report_dt", "report_month", "report_week", "changes", "losses", "week_losses_delta", "adj_losses",
+        "week_adj_losses_delta", "category", "cause", "supplier_id", "hotel_id", "country", "contract_name", "brand",
+        "channel",
+    ]
     return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "research_base")
 
 
@@ -253,7 +258,7 @@ def complaint_source_remap(
     tables = Warehouse.open(spark, source)
     complaints = with_booking(tables["tickets"].where("category = 'Complaint'"), tables, "left")
     return complaints.withColumn("problem_source", problem_source(routes)).selectExpr(
-        *"ticket_id ticket_type subtype source cause brand problem_source".split(),
+        "ticket_id", "ticket_type", "subtype", "source", "cause", "brand", "problem_source",
         "NOT problem_source <=> source AS remapped",
     )
 

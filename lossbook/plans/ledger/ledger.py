@@ -98,7 +98,7 @@ class Ledger:
             return divide(F.expr(f"coalesce({base}, 0)"), "dollar_rate", self.profile.amount_scale)
 
         return with_valid_to(priced, ["ticket_id"], self.as_of).select(
-            *"ticket_id valid_from valid_to source is_active compensation_date".split(),
+            "ticket_id", "valid_from", "valid_to", "source", "is_active", "compensation_date",
             *named(
                 payout=in_usd("compensation_sum * compensation_rate"),
                 losses=in_usd("losses_sum * coalesce(round(losses_rate, 2), 1)"),

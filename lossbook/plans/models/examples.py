@@ -19,7 +19,7 @@ _DISPUTE_STEPS = (1_000, 3_000, 10_000, 30_000, 100_000)
 
 TICKET_FEATURES = (
     *(f"loss_step_{n}" for n in range(len(_LOSS_STEPS))),
-    *"owner_id source is_external segment payments pays_supplier pays_client pays_out".split(),
+    "owner_id", "source", "is_external", "segment", "payments", "pays_supplier", "pays_client", "pays_out",
 )
 DISPUTE_FEATURES = (*(f"sum_step_{n}" for n in range(len(_DISPUTE_STEPS))), *PARTY, "dispute_sum_currency")
 

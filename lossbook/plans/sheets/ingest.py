@@ -97,16 +97,16 @@ def _headers(cells: DataFrame) -> DataFrame:
             "category",
             "cells AS header",
             f"struct({positions}) AS at",
-            "transform(names, name -> name <> 'state_date') AS holds_content",
+            "array_compact(transform(names, (name, n) -> IF(name <> 'state_date', n + 1, NULL))) AS content_at",
         )
     )
 
 
 def _typed_rows(cells: DataFrame, headers: DataFrame, company: Company) -> DataFrame:
-    filled = "zip_with(cells, holds_content, (cell, counts) -> counts AND cell <> '')"
+    any_filled = "exists(content_at, place -> (try_element_at(cells, place) <> '') IS TRUE)"
     by_name = {name: f"nullif(try_element_at(cells, at.{name}), '')" for name in KNOWN_COLUMNS}
     rows = skew_join(cells.where("row_no > 0"), headers.drop("category"), FILE)
-    rows = rows.withColumns(columns(**by_name, has_content=f"array_contains({filled}, true)")).drop("holds_content")
+    rows = rows.withColumns(columns(**by_name, has_content=any_filled)).drop("content_at")
 
     # Spreadsheets export whole numbers as 12.0, and links as formulas.
     whole_number = rf"\A{DIGITS}(?:\.0)?\z"

@@ -101,7 +101,7 @@ def export_marks(
     counts = rows.groupBy("file_name").agg(*named(row_count="count(*)", tickets="count(DISTINCT ticket_id)"))
     run_together(
         spark,
-        lambda: write_csv(exported, folder / "files", ["file_name"]),
+        lambda: write_csv(exported, folder / "files", ["file_name"], ["row_no"]),
         lambda: write_table(counts.selectExpr("*", "row_count - tickets AS duplicates_removed"), folder / "report"),
     )
     return exported

@@ -104,9 +104,10 @@ def cap_top_outliers(
 def outlier_report(
     spark: SparkSession, source: Source, *, studies: Sequence[str] = PERIOD_STUDIES, reviewer: int = DEFAULT_REVIEWER
 ) -> DataFrame:
-    """The top of each capped measure, so that a person can judge the cap and look up the tickets it cuts."""
+    """The top of each capped measure, so that a person can check the cap and look up the tickets it cuts."""
     return capping.top_of_each_series(_outcomes(spark, source, studies, reviewer)).select(
-        *"study measure place ticket_id amount ratio group_no cap_limit events outliers sum_before sum_after".split(),
+        "study", "measure", "place", "ticket_id", "amount", "ratio", "group_no", "cap_limit", "events", "outliers",
+        "sum_before", "sum_after",
         *named(mean_before=ratio("sum_before", "events"), mean_after=ratio("sum_after", "events")),
     )
 
@@ -163,7 +164,7 @@ def alert_hit_rates(
     The row for alert 'none' inside the thresholds is what the review leaves out.
     """
     tables = Warehouse.open(spark, source)
-    audited = extract.verdicts(tables, period, rulebook).select(
+    audited = extract.verdicts(tables, period, rulebook, among=datasets.listed(tables, [study])).select(
         "ticket_id", *named(alert="coalesce(check_code, 'none')", beyond_threshold=thresholds.beyond())
     )
     reviewed = audited.join(_outcomes(spark, tables, [study], reviewer), "ticket_id")

@@ -24,10 +24,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
     """Replace the folder's files. Each has a header; a zero-length text reads back as null."""
     rows = ready_to_replace(rows, folder)
-    laid_out = clustered(rows, partition_by) if partition_by else rows
+    laid_out = clustered(rows, partition_by, order) if partition_by else rows
     writer = laid_out.write.options(**_DIALECT, header=True, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").csv(folder.path)
 
