@@ -65,11 +65,11 @@ _OPTIONS = {
     "thresholds": {"type": _thresholds, "metavar": "HIGH:LOW"},
     "stops": {**_DAY, "nargs": "+"},
     "strict": {"action": "store_true"},
-    "studies": {"nargs": "+"},
     "gap": {"type": Decimal},
     "method": {"choices": ["body", "top_run"]},
     "cohort": {"metavar": "PATH", "help": "';'-separated files with the columns of review_cohort"},
     "dataset": {"metavar": "PATH", "help": "a dataset that an earlier job stored"},
+    **dict.fromkeys(("studies", "details"), {"nargs": "+"}),
     **dict.fromkeys(("as_of", "today", "redo_from", "first_day", "test_from"), _DAY),
     **dict.fromkeys(("rulebook", "proposed"), {"type": _rulebook, "metavar": "JSON_FILE"}),
     **dict.fromkeys(("contracts", "limits", "window_weeks"), {"type": int, "nargs": "+"}),

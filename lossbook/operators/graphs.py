@@ -12,6 +12,9 @@ from lossbook.functions.columns import named
 from lossbook.operators.joins import skew_join
 from lossbook.sources.storage import materialize
 
+# How many passes are traced back in one query, which keeps its plan small.
+_PASSES_PER_PLAN = 12
+
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """For `links` of (node, target), one per node: the `target` where each walk ends, and its `depth` in links.
@@ -68,8 +71,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.where("a <> b")
 
     labels = edges.selectExpr("a AS node", "b AS component")
-    for merged in reversed(merges):
+    for undone, merged in enumerate(reversed(merges), 1):
         later = labels.selectExpr("node AS component", "component AS _final")
         traced = skew_join(merged, later, ["component"], "left")
         labels = traced.selectExpr("node", "coalesce(_final, component) AS component")
+        if undone % _PASSES_PER_PLAN == 0:
+            labels = materialize(labels, "components")
     return labels

@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import columns, named
-from lossbook.operators.joins import skew_join
+from lossbook.operators.joins import is_small, key_set, restrict_to
 from lossbook.operators.scans import SLICE, scan, slice_hot_keys
 from lossbook.operators.versions import VERSION_ORDER
+from lossbook.sources.storage import materialize
 
 
-def _versions(history: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
-    """Each version once and ready to scan. Copies are merged map-side before any shuffle."""
+def cut_down_to(history: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """A history that holds at least every version of the `wanted` entities, for work that reads it repeatedly.
+
+    A large history is filtered once and stored. A small one is not worth that, and is returned whole.
+    """
+    return history if is_small(history) else materialize(restrict_to(history, key_set(wanted, key)), "histories")
 
-    def thin_out(rows: DataFrame) -> DataFrame:
-        return (rows if among is None else skew_join(rows, among, [key], "left_semi")).distinct()
 
-    return slice_hot_keys(history, [key], VERSION_ORDER, thin_out)
+def _versions(history: DataFrame, key: str) -> DataFrame:
+    """Each version once and ready to scan. Copies are merged map-side before any shuffle."""
+    return slice_hot_keys(history, [key], VERSION_ORDER, distinct=True)
 
 
 def with_steps(history: DataFrame, key: str, value: str) -> DataFrame:
@@ -27,16 +32,10 @@ def with_steps(history: DataFrame, key: str, value: str) -> DataFrame:
     return scanned.withColumns(steps).drop("_before", SLICE)
 
 
-def rising_edges(history: DataFrame, key: str, flag: str, where: Column | None = None) -> DataFrame:
-    """The versions that turn a flag on: it is true, and was false, null or absent just before.
-
-    `where` picks the edges of interest. Entities without such a version are left out before the scan.
-    """
-    wanted = F.col(flag) if where is None else F.col(flag) & where
-    candidates = None if where is None else history.where(wanted).select(key).distinct()
-    versions = _versions(history, key, candidates)
-    scanned = scan(versions, [key], VERSION_ORDER, previous=columns(_was_on=f"{flag} IS TRUE"))
-    return scanned.where(wanted).where("_was_on IS NOT TRUE").drop("_was_on", SLICE)
+def rising_edges(history: DataFrame, key: str, flag: str) -> DataFrame:
+    """The versions that turn a flag on: it is true, and was false, null or absent just before."""
+    scanned = scan(_versions(history, key), [key], VERSION_ORDER, previous=columns(_was_on=f"{flag} IS TRUE"))
+    return scanned.where(f"{flag} AND _was_on IS NOT TRUE").drop("_was_on", SLICE)
 
 
 def state_series(history: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
@@ -71,7 +70,8 @@ def versions_in_runs(history: DataFrame, key: str, author: int, value: str) -> D
     opens_instant = "NOT _before.modified_dt <=> modified_dt"
     opens_run = f"{mine} AND NOT _before.{mine}"
 
-    rows = _versions(history.select(key, *VERSION_ORDER, "modified_by_id", value), key)
+    history = history.select(key, *VERSION_ORDER, "modified_by_id", value)
+    rows = _versions(cut_down_to(history, key, history.where(mine)), key)
     earlier = columns(
         _before="struct(modified_dt, modified_by_id)",
         _other=f"IF(modified_by_id <> {author}, struct(modified_dt, {value}), NULL)",

@@ -6,16 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.sources.storage import stored_bytes
+from lossbook.sources.storage import materialize, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.lossbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table is within the broadcast limit."""
+    return stored_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is within the limit. A larger one is joined by shuffle."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if stored_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def skew_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +38,16 @@ def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
+def key_set(rows: DataFrame, *names: str) -> DataFrame:
+    """The distinct values of some columns, stored so that their true size is known, for `restrict_to`."""
+    return broadcast_if_small(materialize(rows.select(*names).distinct(), "keys"))
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match `keys` on its columns. A small `key_set` filters them where they are read."""
+    return skew_join(rows, keys, keys.columns, "left_semi")
+
+
 def as_of_join(events: DataFrame, spells: DataFrame, key: str, event_time: str, spell_start: str) -> DataFrame:
     """Give each event the key's latest spell that started at or before it; nulls if there is none.
 

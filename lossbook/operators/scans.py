@@ -5,7 +5,7 @@ slices. The window runs within each slice, and one summary row per slice carries
 cuts. Results never depend on where the cuts fall, and data without hot keys gets the plain window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,23 +22,21 @@ MAX_CUTS = 25_000
 _SAMPLES_PER_SLICE = 16
 
 
-def slice_hot_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
     """Number the slices of every hot key in the column `SLICE`; other keys get null.
 
     A key is hot if it would fill two slices of about `spark.lossbook.sliceRows` rows. Its rows are
     stored with their slice numbers, so that scans can summarise them without reading the others.
-    Without a hot key no column is added. `thin_out` is a step such as `distinct` that is too costly
-    to run for the sample as well; it is applied after the split.
+    Without a hot key no column is added. With `distinct`, copies of a row are merged on the way.
     """
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.distinct() if distinct else part
+
     cuts = _sampled_cuts(rows, keys, order)
     found = cuts.toArrow()
     if not found.num_rows:
-        return thin_out(rows)
+        return merged(rows)
 
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
     hot = rows.join(hot_keys, list(keys)).withColumns({"_position": F.struct(*order), SLICE: F.lit(0)})
@@ -46,8 +44,8 @@ def slice_hot_keys(
     for bit in reversed(range(max(map(len, found["_cuts"])).bit_length())):
         probe = f"{SLICE} + {1 << bit}"
         hot = hot.withColumn(SLICE, F.expr(f"IF(try_element_at(_cuts, {probe}) <= _position, {probe}, {SLICE})"))
-    sliced = materialize(thin_out(hot.drop("_cuts", "_position")), "hot-keys")
-    return union_all(thin_out(rows.join(hot_keys, list(keys), "left_anti")), sliced)
+    sliced = materialize(merged(hot.drop("_cuts", "_position")), "hot-keys")
+    return union_all(merged(rows.join(hot_keys, list(keys), "left_anti")), sliced)
 
 
 def _sampled_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """What one person did to the listed tickets within their review windows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,23 @@ from lossbook.functions.money import EXACT, in_base, rounded
 from lossbook.functions.payments import is_eligible, paid_value, received_value
 from lossbook.functions.text import contains_any
 from lossbook.operators.currency import USD, with_pair_rate
-from lossbook.operators.histories import rising_edges, versions_in_runs
+from lossbook.operators.histories import cut_down_to, rising_edges, versions_in_runs
 from lossbook.operators.joins import skew_join, union_all
 from lossbook.operators.versions import VERSION_ORDER, last_version
 from lossbook.sources.warehouse import Warehouse
 
+_EDIT = ("row_version_id", "payment_id", "ticket_id", "modified_by_id", "modified_dt", "is_active")
+_PAID, _RECEIVED = ("paid_sum", "paid_currency_rate"), ("received_sum", "received_currency_rate")
+
 
 def eligible_versions(tables: Warehouse) -> DataFrame:
     return tables["payment_history"].where(is_eligible())
 
 
-def flag_edges(tables: Warehouse, where: Column | None = None) -> DataFrame:
+def flag_edges(versions: DataFrame) -> DataFrame:
     """The payment versions that turned the dispute flag on, with their paid value as `paid_base`."""
-    shown = ["row_version_id", "payment_id", "ticket_id", "modified_by_id", "modified_dt", "is_active"]
-    versions = eligible_versions(tables).select(*shown, "is_dispute", "paid_sum", "paid_currency_rate")
-    return rising_edges(versions, "payment_id", "is_dispute", where).select(*shown, paid_value().alias("paid_base"))
+    edges = rising_edges(versions.select(*_EDIT, "is_dispute", *_PAID), "payment_id", "is_dispute")
+    return edges.select(*_EDIT, paid_value().alias("paid_base"))
 
 
 class ReviewActions:
@@ -46,8 +49,14 @@ class ReviewActions:
     def _own(self, events: DataFrame, author: str = "modified_by_id") -> DataFrame:
         return events.where(F.col(author) == self._reviewer)
 
+    @cached_property
+    def _edited_payments(self) -> DataFrame:
+        """The versions to work from. Few payments are edited in a review, so most of the history can go."""
+        versions = eligible_versions(self._tables).select(*_EDIT, "is_dispute", *_PAID, *_RECEIVED)
+        return cut_down_to(versions, "payment_id", self._in_window(self._own(versions)))
+
     def _last_payment_edits(self) -> DataFrame:
-        return last_version(self._in_window(self._own(eligible_versions(self._tables))), [*self._keys, "payment_id"])
+        return last_version(self._in_window(self._own(self._edited_payments)), [*self._keys, "payment_id"])
 
     def summed(self, *actions: DataFrame) -> DataFrame:
         """Every window with the total of each measure, null where it has none. All kinds share one shuffle."""
@@ -83,7 +92,7 @@ class ReviewActions:
         # which unlike an outer one can be split on the history's side.
         is_baseline = F.expr(f"(modified_by_id <> {self._reviewer} AND modified_dt < edited_at) IS TRUE")
         met = (
-            skew_join(eligible_versions(self._tables), edits, ["ticket_id", "payment_id"])
+            skew_join(self._edited_payments, edits, ["ticket_id", "payment_id"])
             .withColumn("is_baseline", is_baseline)
             .where("is_baseline OR row_version_id = edit_id")
         )
@@ -114,7 +123,7 @@ class ReviewActions:
         )
 
     def _raised_flags(self) -> DataFrame:
-        return self._in_window(flag_edges(self._tables, F.col("modified_by_id") == self._reviewer))
+        return self._in_window(self._own(flag_edges(self._edited_payments)))
 
     def every_raised_flag(self) -> DataFrame:
         """`flagged`: an active payment's value, each time its dispute flag was raised."""

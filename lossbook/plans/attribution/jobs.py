@@ -150,7 +150,8 @@ def amendment_savings(
 
 def dispute_flag_edges(spark: SparkSession, source: Source) -> DataFrame:
     """Every edit, by anyone, that marked a payment for dispute."""
-    return flag_edges(Warehouse.open(spark, source)).withColumn("paid_base", F.col("paid_base").cast(_UNROUNDED))
+    edges = flag_edges(eligible_versions(Warehouse.open(spark, source)))
+    return edges.withColumn("paid_base", F.col("paid_base").cast(_UNROUNDED))
 
 
 def reviewer_edit_runs(spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER) -> DataFrame:

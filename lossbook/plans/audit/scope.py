@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lossbook.config import Period
-from lossbook.operators.joins import broadcast_if_small, skew_join
+from lossbook.operators.joins import key_set, restrict_to
 from lossbook.plans.audit.money import resolved_tickets
-from lossbook.sources.storage import materialize
 from lossbook.sources.warehouse import Warehouse
 
 # A longer period touches too much of the warehouse for the extra scans to pay.
@@ -21,22 +20,20 @@ def narrowed_to_period(tables: Warehouse, period: Period) -> Warehouse:
     if (period.end - period.start).days >= SHORT_PERIOD_DAYS:
         return tables
 
-    def ids(rows: DataFrame, *names: str) -> DataFrame:
-        return broadcast_if_small(materialize(rows.select(*names).distinct(), "audit-scope"))
-
-    def having(table: str, key: str, wanted: DataFrame) -> DataFrame:
-        return skew_join(tables[table], wanted.select(key).distinct(), [key], "left_semi")
-
-    audited = ids(resolved_tickets(tables, period), "ticket_id", "order_item_id")
-    related = having("tickets", "order_item_id", audited)
-    frames = {
-        "tickets": related,
-        "bookings": having("bookings", "item_id", audited.withColumnRenamed("order_item_id", "item_id")),
-        "ticket_comments": having("ticket_comments", "ticket_id", ids(related, "ticket_id")),
-        "amendments": having("amendments", "ticket_id", audited),
-        "ticket_mail": having("ticket_mail", "ticket_id", audited),
-    }
-    # A later version may move a payment or dispute to another ticket, so their histories stay whole.
-    for history, key in (("payment_history", "payment_id"), ("dispute_history", "dispute_id")):
-        frames[history] = having(history, key, ids(having(history, "ticket_id", audited), key))
-    return tables.with_tables(**frames)
+    audited = key_set(resolved_tickets(tables, period), "ticket_id", "order_item_id")
+    tickets, items = audited.select("ticket_id"), audited.select("order_item_id").distinct()
+    related = restrict_to(tables["tickets"], items)
+
+    def whole_histories(table: str, key: str) -> DataFrame:
+        """A later version may move a payment or dispute to another ticket, so no version is left out."""
+        return restrict_to(tables[table], key_set(restrict_to(tables[table], tickets), key))
+
+    return tables.with_tables(
+        tickets=related,
+        bookings=restrict_to(tables["bookings"], items.toDF("item_id")),
+        ticket_comments=restrict_to(tables["ticket_comments"], key_set(related, "ticket_id")),
+        amendments=restrict_to(tables["amendments"], tickets),
+        ticket_mail=restrict_to(tables["ticket_mail"], tickets),
+        payment_history=whole_histories("payment_history", "payment_id"),
+        dispute_history=whole_histories("dispute_history", "dispute_id"),
+    )

@@ -1,4 +1,8 @@
-"""Entry points of the ledger. `as_of` is the last day of known history, by default the period's end."""
+"""Entry points of the ledger.
+
+`as_of` is the last day of known history, by default the period's end. `details` names further columns of
+the ticket or its booking for an extract to show, such as `cause_comment` or `country`.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -61,6 +65,7 @@ def weekly_new_losses(
     as_of: date | None = None,
     profile: LedgerProfile = WEEKLY,
     routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """One extract per week of the tickets whose loss first moved in it, as they stood when it ended."""
     ledger = _ledger(spark, source, period, as_of, profile)
@@ -71,7 +76,7 @@ def weekly_new_losses(
         .select(
             "ticket_id", "state_date", "week_start", "losses", "adj_losses", "has_dispute", "category", "order_id",
             "supplier_id", "brand", "channel", "route", "owner", "team_name", "ticket_link", "problem_source",
-            "business_unit",
+            "business_unit", *details,
         )
     )
     folder = Folder.for_output(spark, out_dir) / "weekly_new_losses"
@@ -86,13 +91,14 @@ def zero_loss_extract(
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
     profile: LedgerProfile = ZERO_LOSS,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """One extract per week of new payouts that refunds offset exactly, which never show up as a loss."""
     ledger = _ledger(spark, source, period, as_of, profile)
     offset = weeks.first_weeks(ledger, period).where("losses = 0 AND payout > 0")
     rows = weeks.with_contact(offset, ledger.tables).select(
         "ticket_id", "state_date", "week_start", "payout", "losses", "adj_losses", "category", "order_id",
-        "supplier_id", "brand", "route", "owner", "team_name", "ticket_link",
+        "supplier_id", "brand", "route", "owner", "team_name", "ticket_link", *details,
     )
     rows = materialize(rows, "zero-losses")
     weeks.require_zero_losses_in_week(rows)
@@ -108,15 +114,17 @@ def closed_extract(
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
     profile: LedgerProfile = CLOSED,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """One extract per closing week of the tickets that had a loss before it, and were reviewed while open."""
     tables = Warehouse.open(spark, source)
     closed = tables["tickets"].where(period.holds("resolve_dt")).withColumn("closed_week", week_start("resolve_dt"))
     ticket_weeks = weeks.ticket_weeks(Ledger.up_to(tables, as_of or period.end, profile))
     earlier = ticket_weeks.join(closed, "ticket_id").where("week_start < closed_week")
-    rows = weeks.with_contact(last_version(earlier, ["ticket_id"], ["week_start"]), tables).select(
+    last = weeks.with_contact(last_version(earlier, ["ticket_id"], ["week_start"]), tables)
+    rows = (with_booking(last, tables, "left") if details else last).select(
         "ticket_id", "closed_week", "state_date", "min_weekly_change_counter", "losses", "adj_losses", "resolve_dt",
-        "category", "source", "owner", "team_name", "ticket_link",
+        "category", "source", "owner", "team_name", "ticket_link", *details,
     )
     folder = Folder.for_output(spark, out_dir) / "closed_extract"
     return weeks.publish_weeks(rows, folder, period, "closed_week", "resolve_dt")
@@ -130,6 +138,7 @@ def research_base(
     ranges: Sequence[Period] = RESEARCH_RANGES,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """The tickets that the threshold research studies: each one's first loss week, with hotel and contract.
 
@@ -150,7 +159,7 @@ def research_base(
         "week_adj_losses_delta", "category", "cause", "supplier_id", "hotel_id", "country", "contract_name", "brand",
         "channel",
     ]
-    return write_table(rows.select(*shown), Folder.for_output(spark, out_dir) / "research_base")
+    return write_table(rows.select(*shown, *details), Folder.for_output(spark, out_dir) / "research_base")
 
 
 def weekly_loss_rollup(

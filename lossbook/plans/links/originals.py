@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.columns import columns, named
 from lossbook.functions.text import normalized_name
-from lossbook.operators.joins import skew_join, union_all
+from lossbook.operators.joins import restrict_to, skew_join, union_all
 from lossbook.operators.scans import scan, slice_hot_keys
 from lossbook.sources.storage import materialize
 
@@ -25,7 +25,7 @@ def closest_originals(replacements: DataFrame, originals: DataFrame, max_days: i
     many originals came before it and which came last.
     """
     seekers = _stays(replacements)
-    of_these_guests = skew_join(_stays(originals), seekers.select("guest").distinct(), ["guest"], "left_semi")
+    of_these_guests = restrict_to(_stays(originals), seekers.select("guest").distinct())
     offered = materialize(of_these_guests, "originals")
     shifted = (
         seekers.withColumn("shift", F.expr(f"explode(sequence(-{max_days}, {max_days}))"))

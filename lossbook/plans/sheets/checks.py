@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.errors import InputRejected
 from lossbook.functions.columns import columns, named
 from lossbook.functions.text import leading_date, trimmed
-from lossbook.operators.joins import skew_join
+from lossbook.operators.joins import restrict_to
 from lossbook.plans.sheets.ingest import COUNTER, FILE, ROW, Sheets
 from lossbook.sources.sinks import write_table
 from lossbook.sources.storage import Folder
@@ -73,7 +73,7 @@ def quarantine(sheets: Sheets, report: DataFrame, folder: Folder, strict: bool =
     if strict:
         reject_any(report, "review files have problems")
     rejected = write_table(report, folder / "problems").select(*FILE)
-    write_table(skew_join(sheets.cells, rejected, FILE, "left_semi").select(*ROW, "cells"), folder / "files")
+    write_table(restrict_to(sheets.cells, rejected).select(*ROW, "cells"), folder / "files")
     return sheets.without_files(rejected)
 
 

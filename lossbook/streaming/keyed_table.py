@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lossbook.operators.joins import skew_join
+from lossbook.operators.joins import restrict_to
 from lossbook.operators.versions import last_version
 from lossbook.sources.schemas import FLAG, ID, schema_of
 from lossbook.sources.sinks import no_rows
@@ -46,7 +46,7 @@ class KeyedTable:
 
         rows = self._load(folders)
         if among is not None:
-            rows = skew_join(rows, among.distinct(), among.columns, "left_semi")
+            rows = restrict_to(rows, among.distinct())
         if len(folders) > 1:
             rows = last_version(rows, self._keys, ["_batch"])
         return rows.where("NOT _removed").selectExpr(*self._schema.names)

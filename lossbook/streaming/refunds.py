@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import named
-from lossbook.operators.joins import skew_join, union_all
+from lossbook.operators.joins import restrict_to, skew_join, union_all
 from lossbook.plans.audit.evidence import is_reconciliation_mail
 from lossbook.plans.context import with_booking
 from lossbook.sources.schemas import ID, MOMENT, MONEY, TEXT, schema_of
@@ -54,7 +54,7 @@ class RefundsWithoutMail(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch, "arrived-events")
         widened = self._widen_cover(events.where("created_dt IS NOT NULL"), batch_id)
-        full_refunds = skew_join(events, self._direct_prices, ["ticket_id", "received_sum"], "left_semi")
+        full_refunds = restrict_to(events, self._direct_prices)
         waiting = self._alerts.read(batch_id, among=widened.select(*_SLOT))
         refunds = full_refunds.drop("created_dt").unionByName(waiting).distinct()
         cover = self._cover.read(batch_id + 1, among=events.select("ticket_id"))

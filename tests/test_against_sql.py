@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lossbook.cli import all_jobs
+from lossbook.operators.joins import BROADCAST_BYTES_SETTING
 from lossbook.operators.scans import SLICE_ROWS_SETTING
 from lossbook.plans.audit.jobs import monthly_alert_summary
 from lossbook.plans.audit.rulebook import STANDARD_RULES
@@ -24,12 +25,15 @@ ON_ROUGH_DATA = """audit_extract review_queue refund_markers payment_markers tra
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, running a few at a time because small jobs leave most cores idle."""
-    sliced = spark.newSession()
-    sliced.conf.set(SLICE_ROWS_SETTING, 20)
-    sliced.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    # In this session every table counts as large and any key with a few dozen rows as hot.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(BROADCAST_BYTES_SETTING, 0)
+    as_if_large.conf.set(SLICE_ROWS_SETTING, 20)
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    as_if_large.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     settings = {
         "sample": (spark, data_root / "sf0.01"),
-        "rough": (sliced, roughen(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))),
+        "rough": (as_if_large, roughen(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))),
     }
 
     def compare(data: str, name: str) -> int:

@@ -90,8 +90,9 @@ def test_a_payout_offset_within_its_week_is_a_zero_loss(spark, tables):
 
 
 def test_the_closing_ledger_ignores_expiry_and_gives_whole_dollars(spark, tables):
-    closed = by_key(jobs.closed_extract(spark, tables), "ticket_id", "losses", "adj_losses")
-    assert (closed[1], closed[6]) == ((100, 35), (101, 101))
+    extract = jobs.closed_extract(spark, tables, details=["country"])
+    closed = by_key(extract, "ticket_id", "losses", "adj_losses", "country")
+    assert (closed[1], closed[6]) == ((100, 35, "Elsewhere"), (101, 101, "Elsewhere"))
 
 
 def test_overlapping_research_ranges_give_each_ticket_once(spark, tables):

@@ -24,7 +24,9 @@ class Inbox:
     def deliver(self, table: str, *rows: dict) -> None:
         target = self.folder / table
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(TABLES[table], list(rows)), target / f"{len(list(target.iterdir()))}.parquet")
+        # Spark skips names that start with a dot, so the file appears only once it is whole.
+        pq.write_table(arrow_table(TABLES[table], list(rows)), target / ".incoming")
+        (target / ".incoming").rename(target / f"{len(list(target.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -68,6 +70,22 @@ def test_a_late_version_never_replaces_a_newer_one(spark, inbox):
     assert by_key(audited, "ticket_id", "losses") == {1: 51}
 
 
+def test_a_running_job_takes_files_as_they_land(spark, inbox):
+    inbox.deliver("payment_history", version(1, 1, 3, paid(10)))
+    job = CurrentPayments(Folder(spark, inbox.options["out_dir"]))
+    query = job.start(read_arrivals(spark, inbox.options["inbox"], "payment_history"), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert by_key(job.result(), "payment_id", "paid_sum") == {1: 10}
+        inbox.deliver("payment_history", version(2, 1, 4, paid(20)))
+        # A look for new files may already be under way, so wait for the one after it too.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert by_key(job.result(), "payment_id", "paid_sum") == {1: 20}
+    finally:
+        query.stop()
+
+
 def test_edits_count_once_and_in_their_own_week(spark, inbox):
     sunday = version(1, 1, 9, paid(1, modified_by_id=None, version_created_at="2025-03-10"))
     inbox.deliver("payment_history", sunday, version(2, 1, 31, paid(1, is_dispute=True)))
