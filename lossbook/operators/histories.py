@@ -67,21 +67,24 @@ def versions_in_runs(history: DataFrame, key: str, author: int, value: str) -> D
     that is timed strictly before the run began.
     """
     mine = f"modified_by_id <=> {author}"
-    opens_instant = "NOT _before.modified_dt <=> modified_dt"
-    opens_run = f"{mine} AND NOT _before.{mine}"
-
     history = history.select(key, *VERSION_ORDER, "modified_by_id", value)
-    rows = _versions(cut_down_to(history, key, history.where(mine)), key)
     earlier = columns(
-        _before="struct(modified_dt, modified_by_id)",
+        _was_mine=mine,
+        _previous_at="modified_dt",
         _other=f"IF(modified_by_id <> {author}, struct(modified_dt, {value}), NULL)",
     )
-    rows = scan(rows, [key], VERSION_ORDER, previous=earlier)
-    # Hold the other author's version as it stood when the instant began, then when the run began.
-    for opens, totals in ((opens_instant, None), (opens_run, columns(run_no=f"int({opens_run})"))):
-        held = columns(_held=f"IF({opens}, struct(_other), NULL)")
-        rows = scan(rows, [key], VERSION_ORDER, previous=held, totals=totals)
-        rows = rows.withColumn("_other", F.expr(f"IF({opens}, _other, _held._other)")).drop("_held")
+    rows = scan(_versions(cut_down_to(history, key, history.where(mine)), key), [key], VERSION_ORDER, previous=earlier)
+
+    # As of the first version of an instant, the other author's version is strictly earlier.
+    rows = _held_since(rows, key, "_other", opens="NOT _previous_at <=> modified_dt", number="_instant_no")
+    rows = _held_since(rows, key, "_other", opens=f"{mine} AND _was_mine IS NOT TRUE", number="run_no")
     return rows.where(mine).selectExpr(
         key, *VERSION_ORDER, value, "run_no", f"_other.{value} AS baseline", "_other.modified_dt AS baseline_at"
     )
+
+
+def _held_since(rows: DataFrame, key: str, name: str, opens: str, number: str) -> DataFrame:
+    """Cut each history into numbered stretches where `opens` holds, and keep a column at its stretch's first value."""
+    at_opening = columns(_held=f"IF({opens}, struct({name}), NULL)")
+    scanned = scan(rows, [key], VERSION_ORDER, previous=at_opening, totals={number: F.expr(f"int({opens})")})
+    return scanned.withColumn(name, F.expr(f"IF({opens}, {name}, _held.{name})")).drop("_held")

@@ -7,7 +7,7 @@ cuts. Results never depend on where the cuts fall, and data without hot keys get
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import named
@@ -21,9 +21,11 @@ DEFAULT_SLICE_ROWS = 100_000
 MAX_CUTS = 25_000
 _SAMPLES_PER_SLICE = 16
 
+Columns = Mapping[str, Column]
+
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
-    """Number the slices of every hot key in the column `SLICE`; other keys get null.
+    """Number the slices of every hot key in the column `SLICE`. Other keys, and null keys, get null.
 
     A key is hot if it would fill two slices of about `spark.lossbook.sliceRows` rows. Its rows are
     stored with their slice numbers, so that scans can summarise them without reading the others.
@@ -53,11 +55,11 @@ def _sampled_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     draw = F.xxhash64(*keys, *order)
-    sample = rows.where(draw % (slice_rows // per_slice) == 0).select(*keys, *order).distinct()
+    # Each of a fixed number of slots keeps one drawn row, which bounds the sample and merges copies.
+    slots = rows.where(draw % (slice_rows // per_slice) == 0).groupBy(F.pmod(F.hash(draw), MAX_CUTS * per_slice))
+    sample = slots.agg(F.min_by(F.struct(*keys, *order), draw).alias("_drawn")).select("_drawn.*")
     return (
-        sample.orderBy(draw)
-        .limit(MAX_CUTS * per_slice)
-        .groupBy(*keys)
+        sample.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
         .where(f"size(_sample) >= {2 * per_slice}")
         .selectExpr(*keys, f"filter(_sample, (position, n) -> n > 0 AND n % {per_slice} = 0) AS _cuts")
@@ -69,9 +71,9 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
+    previous: Columns | None = None,
+    following: Columns | None = None,
+    totals: Columns | None = None,
 ) -> DataFrame:
     """Add columns that look along each key's rows. Pass the rows through `slice_hot_keys` first.
 
@@ -109,7 +111,10 @@ def scan(
     return scanned.join(carries, groups, "left").withColumns(merged).drop(*across)
 
 
-def _looking_along(window, previous, following, totals, last_row: int) -> dict[str, Column]:
+def _looking_along(
+    window: WindowSpec, previous: Columns, following: Columns, totals: Columns, last_row: int
+) -> dict[str, Column]:
+    """The three kinds of column over one window, which holds either a slice's rows or a key's slices."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     summed = window.rowsBetween(Window.unboundedPreceding, last_row)
     return {

@@ -72,7 +72,8 @@ def review_queue(
     judged = extract.verdicts(Warehouse.open(spark, source), period, rulebook, perimeter=perimeter)
     sheet = extract.queued(judged, thresholds).selectExpr("*", "'' AS log", "'' AS com")
     folder = _period_folder(spark, out_dir, "review_queue", period)
-    return _publish_by_perimeter(sheet, folder, ["queue_position"], perimeter).drop("log", "com")
+    stored = _publish_by_perimeter(sheet, folder, ["queue_position"], perimeter)
+    return stored.drop("log", "com").orderBy("db_type", "queue_position")
 
 
 def audit_due_runs(

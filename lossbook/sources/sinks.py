@@ -11,6 +11,8 @@ from lossbook.sources.storage import Folder, materialize, stored_bytes
 
 _BYTES_PER_WRITER = 64 * 1024 * 1024
 _MIN_WRITERS = 8
+# The folder name that Spark gives an empty text, and reads back as null.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,7 +28,8 @@ def read_table(folder: Folder, schema: StructType, missing_ok: bool = False) ->
 
 
 def _partition_value(name: str) -> str:
-    return unquote(name.partition("=")[2])
+    value = unquote(name.partition("=")[2])
+    return "" if value == _EMPTY_PARTITION else value
 
 
 def partitions_in(folder: Folder) -> dict[str, Folder]:
@@ -74,12 +77,16 @@ def replace_partitions(
 
     Old rows stay in place until the new ones are fully written. `covers` is given a partition's values
     as text and says whether the run is responsible for it: a covered partition that had rows before
-    and gets none now is rewritten as empty.
+    and gets none now is rewritten as empty. Partition values must not be null.
     """
-    earlier = set(read_table(folder, rows.schema).inputFiles()) if covers and folder.exists() else set()
+
+    def read() -> DataFrame:
+        return read_table(folder, rows.schema).fillna("", list(partition_by))
+
+    earlier = set(read().inputFiles()) if covers and folder.exists() else set()
     writer = clustered(rows, partition_by, order).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
-    stored = read_table(folder, rows.schema)
+    stored = read()
     if not earlier:
         return stored
 
@@ -88,4 +95,4 @@ def replace_partitions(
     outdated = [names for names in untouched if covers(*map(_partition_value, names))]
     for names in outdated:
         write_table(rows.drop(*partition_by).limit(0), folder / "/".join(names))
-    return read_table(folder, rows.schema) if outdated else stored
+    return read() if outdated else stored

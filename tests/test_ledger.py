@@ -1,5 +1,6 @@
 """The ledger on hand-made histories."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -69,6 +70,26 @@ def test_a_return_to_an_earlier_state_counts_only_if_asked_for(spark, tables):
     assert tuples(jobs.ledger_missed_returns(spark, tables)) == [(3, 200, 100, 100)]
 
 
+def test_missed_returns_equal_a_replay_of_each_history(spark):
+    dice = random.Random(6)
+    histories = {n: [dice.choice([None, 0, -5, 100, 200]) for _ in range(dice.randrange(7))] for n in range(60)}
+    versions = [
+        version(n, f"2025-03-{10 + place // 2} 0{place}:00", losses)
+        for n, edits in histories.items()
+        for place, losses in enumerate(edits)
+    ]
+    numbered = [dict(row, row_version_id=number) for number, row in enumerate(versions)]
+    tables = warehouse(
+        spark,
+        tickets=[ticket(n) for n in histories],
+        bookings=[booking(n) for n in histories],
+        ticket_history=dice.sample(numbered * 2, 2 * len(numbered)),
+    )
+    endings = {n: (list(dict.fromkeys(edits))[-1] or 0, edits[-1] or 0) for n, edits in histories.items() if edits}
+    found = by_key(jobs.ledger_missed_returns(spark, tables), "ticket_id", "ledger_losses", "actual_losses")
+    assert found and found == {n: ending for n, ending in endings.items() if ending[0] != ending[1]}
+
+
 def test_a_rerun_as_of_an_earlier_day_replaces_the_whole_ledger(spark, tables, tmp_path):
     jobs.loss_ledger(spark, tables, tmp_path)
     assert (tmp_path / "loss_ledger" / "report_month=2026-03-01").is_dir()

@@ -69,6 +69,8 @@ def test_a_failed_write_leaves_the_old_partitions(spark, tmp_path):
         publish("int(raise_error('made-up crash'))", "a b/100%")
     assert publish("2", "c") == [(1, "a b/100%"), (2, "c")]
     assert publish("3", "d", covers=lambda part: part == "a b/100%") == [(2, "c"), (3, "d")]
+    assert publish("4", "")[-1] == (4, "")
+    assert publish("5", "c", covers=lambda part: part == "") == [(3, "d"), (5, "c")]
 
 
 def test_steps_run_together_report_results_and_failures(spark):
