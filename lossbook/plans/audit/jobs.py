@@ -67,13 +67,16 @@ def review_queue(
 ) -> DataFrame:
     """The tickets a person should check, in order: all beyond a threshold, then the rest with an alert.
 
-    Each perimeter's stored queue has empty `log` and `com` columns for the marks of whoever works it.
+    Each perimeter's stored queue also has the ticket's link, the alert in words, and empty `log` and `com`
+    columns for the marks of whoever works it.
     """
-    judged = extract.verdicts(Warehouse.open(spark, source), period, rulebook, perimeter=perimeter)
-    sheet = extract.queued(judged, thresholds).selectExpr("*", "'' AS log", "'' AS com")
+    tables = Warehouse.open(spark, source)
+    queue = extract.queued(extract.verdicts(tables, period, rulebook, perimeter=perimeter), thresholds)
+    aids = {"ticket_link": labels.ticket_link(tables.company), "alert": rulebook.rules.meaning("check_code")}
+    sheet = queue.withColumns({**aids, "log": F.lit(""), "com": F.lit("")})
     folder = _period_folder(spark, out_dir, "review_queue", period)
     stored = _publish_by_perimeter(sheet, folder, ["queue_position"], perimeter)
-    return stored.drop("log", "com").orderBy("db_type", "queue_position")
+    return stored.select(*queue.columns).orderBy("db_type", "queue_position")
 
 
 def audit_due_runs(

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.sources.schemas import TABLES
@@ -29,6 +30,17 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.parquet(f"{inbox}/{table}")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    On a stream, `dropDuplicates` sends all copies of a row to one task. An aggregation merges them before
+    the shuffle. It remembers the first batch by its timestamp, which a replay of the batch keeps.
+    """
+    copies = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    seen = copies.agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return seen.where("_first = _last").drop("_first", "_last")
+
+
 class StreamJob(ABC):
     """Keeps tables in a folder up to date from streams. A new job on the same folder resumes where the last stopped."""
 

@@ -2,55 +2,51 @@
 
 from pyspark.sql import DataFrame
 
-from lossbook.functions.columns import named
 from lossbook.functions.payments import dispute_status
 from lossbook.plans.ledger.disputes import DISPUTE
-from lossbook.sources.schemas import FLAG, ID, INT, MOMENT, TEXT, schema_of
+from lossbook.sources.schemas import FLAG, ID, MOMENT, TEXT, schema_of
 from lossbook.sources.storage import Folder
-from lossbook.streaming.base import StreamJob
+from lossbook.streaming.base import StreamJob, first_arrivals
 from lossbook.streaming.keyed_table import KeyedTable
 
-_DISPUTE_STATUS = schema_of(
+_VERSION = schema_of(modified_dt=MOMENT, row_version_id=ID, ticket_id=ID, status=TEXT, is_active=FLAG)
+_DISPUTE_SO_FAR = schema_of(
     generation=TEXT,
     dispute_id=ID,
-    ticket_id=ID,
-    status=TEXT,
-    is_active=FLAG,
+    last=_VERSION,
     versions=ID,
     opened_at=MOMENT,
     first_verdict_at=MOMENT,
-    days_to_verdict=INT,
-    reopened=FLAG,
+    last_pending_at=MOMENT,
 )
 
 
 class DisputeStatus(StreamJob):
-    """Each dispute from opening to verdict. The state is a count and a few extremes, so arrival order cannot matter."""
+    """Each dispute from opening to verdict. A count and a few extremes tell it all, in any order of arrival."""
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self._disputes = KeyedTable(folder / "disputes", _DISPUTE_STATUS, DISPUTE)
+        self._disputes = KeyedTable(folder / "disputes", _DISPUTE_SO_FAR, DISPUTE)
 
     def transform(self, versions: DataFrame) -> DataFrame:
-        once = versions.dropDuplicates(["row_version_id"]).withColumn("status", dispute_status())
-        so_far = once.groupBy(*DISPUTE).agg(
-            *named(
-                last="max_by(struct(ticket_id, status, is_active), struct(modified_dt, row_version_id))",
-                versions="count(*)",
-                opened_at="min(modified_dt)",
-                first_verdict_at="min(IF(status IN ('Refunded', 'Not refunded'), modified_dt, NULL))",
-                last_pending_at="max(IF(status = 'Pending', modified_dt, NULL))",
-            )
-        )
-        return so_far.selectExpr(
-            "*",
-            "last.*",
-            "datediff(date(first_verdict_at), date(opened_at)) AS days_to_verdict",
-            "(last_pending_at > first_verdict_at) IS TRUE AS reopened",
+        described = versions.withColumn("status", dispute_status()).select(*DISPUTE, *_VERSION.names)
+        return first_arrivals(described).selectExpr(
+            *DISPUTE,
+            f"struct({', '.join(_VERSION.names)}) AS last",
+            "1 AS versions",
+            "modified_dt AS opened_at",
+            "IF(status IN ('Refunded', 'Not refunded'), modified_dt, NULL) AS first_verdict_at",
+            "IF(status = 'Pending', modified_dt, NULL) AS last_pending_at",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._disputes.upsert(batch, batch_id)
+        self._disputes.merge(
+            batch, batch_id, last="max", versions="sum", opened_at="min", first_verdict_at="min", last_pending_at="max"
+        )
 
     def result(self) -> DataFrame:
-        return self._disputes.read()
+        return self._disputes.read().selectExpr(
+            *DISPUTE, "last.ticket_id", "last.status", "last.is_active", "versions", "opened_at", "first_verdict_at",
+            "datediff(date(first_verdict_at), date(opened_at)) AS days_to_verdict",
+            "(last_pending_at > first_verdict_at) IS TRUE AS reopened",
+        )

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossbook.functions.columns import named
 from lossbook.operators.joins import restrict_to
 from lossbook.operators.versions import last_version
 from lossbook.sources.schemas import FLAG, ID, schema_of
 from lossbook.sources.sinks import no_rows
-from lossbook.sources.storage import Folder
+from lossbook.sources.storage import Folder, materialize
 
 
 class KeyedTable:
@@ -35,6 +37,13 @@ class KeyedTable:
             self._write(self.read(before=batch_id + 1), self._snapshots / str(batch_id), batch_id, "false")
         return self._load([target]).selectExpr(*self._schema.names)
 
+    def merge(self, rows: DataFrame, batch_id: int, **combine: str) -> DataFrame:
+        """Fold a batch's rows into those stored for their keys, giving each column's aggregate such as 'sum'."""
+        merged = named(**{name: f"{function}({name})" for name, function in combine.items()})
+        arrived = materialize(rows.groupBy(*self._keys).agg(*merged), "arrived")
+        held = self.read(before=batch_id, among=arrived.select(*self._keys))
+        return self.upsert(arrived.unionByName(held).groupBy(*self._keys).agg(*merged), batch_id)
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that stood before a batch. `among` keeps the rows that match it on its columns."""
         snapshot = next((n for n in reversed(_batches(self._snapshots, before)) if self._is_snapshot(n)), -1)
@@ -46,7 +55,9 @@ class KeyedTable:
 
         rows = self._load(folders)
         if among is not None:
-            rows = restrict_to(rows, among.distinct())
+            # Keys are matched as structs, in which a null equals a null.
+            key = F.struct(*among.columns).alias("_key")
+            rows = restrict_to(rows.select("*", key), among.select(key).distinct())
         if len(folders) > 1:
             rows = last_version(rows, self._keys, ["_batch"])
         return rows.where("NOT _removed").selectExpr(*self._schema.names)

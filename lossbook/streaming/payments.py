@@ -14,7 +14,7 @@ from lossbook.sources.schemas import DAY, FLAG, ID, INT, MOMENT, TABLES, TOTAL,
 from lossbook.sources.sinks import no_rows
 from lossbook.sources.storage import Folder, materialize
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming.base import StreamJob
+from lossbook.streaming.base import StreamJob, first_arrivals
 from lossbook.streaming.keyed_table import KeyedTable
 
 _NOT_AUDITED = ("version_created_at", "paid_currency_rate", "received_currency_rate")
@@ -59,19 +59,20 @@ class WeeklyEditCounts(StreamJob):
         self._weeks = KeyedTable(folder / "weeks", _WEEK, ["week_start", "modified_by_id"])
 
     def transform(self, versions: DataFrame) -> DataFrame:
-        once = versions.dropDuplicates(["row_version_id"])
-        return once.groupBy(week_start("modified_dt").alias("week_start"), "modified_by_id").agg(
-            *named(
-                edits="count(*)",
-                flagged="count_if(is_dispute)",
-                deactivated="count_if(NOT is_active)",
-                late="count_if(version_created_at > modified_dt + INTERVAL 24 HOURS)",
-                last_edit_at="max(modified_dt)",
-            )
+        edits = versions.selectExpr(
+            "row_version_id",
+            "modified_by_id",
+            "modified_dt AS last_edit_at",
+            "IF(is_dispute, 1, 0) AS flagged",
+            "IF(NOT is_active, 1, 0) AS deactivated",
+            "IF(version_created_at > modified_dt + INTERVAL 24 HOURS, 1, 0) AS late",
         )
+        return first_arrivals(edits).withColumns({"week_start": week_start("last_edit_at"), "edits": F.lit(1)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._weeks.upsert(batch, batch_id)
+        self._weeks.merge(
+            batch, batch_id, edits="sum", flagged="sum", deactivated="sum", late="sum", last_edit_at="max"
+        )
 
     def result(self) -> DataFrame:
         return self._weeks.read()

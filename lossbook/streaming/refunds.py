@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.columns import named
 from lossbook.operators.joins import restrict_to, skew_join, union_all
 from lossbook.plans.audit.evidence import is_reconciliation_mail
 from lossbook.plans.context import with_booking
@@ -70,9 +69,7 @@ class RefundsWithoutMail(StreamJob):
             f"IF(step >= 0, created_dt + {reach}, NULL) AS covered_until",
             f"IF(step < 0, created_dt - {reach}, NULL) AS covered_from",
         )
-        slots = spans.unionByName(self._cover.read(batch_id, among=spans.select(*_SLOT))).groupBy(*_SLOT)
-        widest = slots.agg(*named(covered_until="max(covered_until)", covered_from="min(covered_from)"))
-        return self._cover.upsert(widest, batch_id)
+        return self._cover.merge(spans, batch_id, covered_until="max", covered_from="min")
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("slot")

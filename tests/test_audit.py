@@ -207,6 +207,8 @@ def test_review_queue_includes_both_thresholds_and_is_stored_in_order(spark, tmp
     ]
     stored = [row for file in sorted(tmp_path.rglob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
     assert [(row["queue_position"], row["log"], row["com"]) for row in stored] == [(n, "", "") for n in range(1, 7)]
+    assert stored[-1]["ticket_link"] == "https://global.example.com/tickets/6"
+    assert (stored[0]["alert"], stored[-1]["alert"]) == (None, "A top-up for our own fault has no amendment")
 
 
 def test_a_rerun_replaces_only_the_perimeters_it_covers(spark, tmp_path):

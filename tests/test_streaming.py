@@ -12,7 +12,7 @@ from lossbook.sources.storage import Folder
 from lossbook.streaming import jobs
 from lossbook.streaming.base import read_arrivals
 from lossbook.streaming.keyed_table import KeyedTable
-from lossbook.streaming.payments import CurrentPayments, ThresholdWatch
+from lossbook.streaming.payments import CurrentPayments, ThresholdWatch, WeeklyEditCounts
 from tests.building import arrow_table, booking, by_key, frame, link, paid, received, sheet, ticket, tuples, warehouse
 
 
@@ -39,6 +39,19 @@ def version(number: int, payment: int, day: int, row: dict, ticket_id: int | Non
     return dict(row, row_version_id=number, payment_id=payment, ticket_id=ticket_id, modified_dt=f"2025-03-{day:02}")
 
 
+def crash_once(job: type, spark, inbox: Inbox, name: str, *arguments) -> None:
+    """Let a job store its next batch and fail before it saves its progress, so that the batch is replayed."""
+
+    class Crashing(job):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise RuntimeError("made-up crash")
+
+    crashing = Crashing(Folder(spark, inbox.options["out_dir"]) / name, *arguments)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        crashing.catch_up(read_arrivals(spark, inbox.options["inbox"], "payment_history"))
+
+
 def test_keyed_table_upserts_removes_and_snapshots(spark, tmp_path):
     schema = schema_of(key=ID, value=ID)
     table = KeyedTable(Folder(spark, tmp_path), schema, ["key"], snapshot_every=3)
@@ -86,11 +99,12 @@ def test_a_running_job_takes_files_as_they_land(spark, inbox):
         query.stop()
 
 
-def test_edits_count_once_and_in_their_own_week(spark, inbox):
+def test_edits_count_once_and_in_their_own_week_through_a_crash(spark, inbox):
     sunday = version(1, 1, 9, paid(1, modified_by_id=None, version_created_at="2025-03-10"))
     inbox.deliver("payment_history", sunday, version(2, 1, 31, paid(1, is_dispute=True)))
     jobs.stream_weekly_edit_counts(spark, **inbox.options)
     inbox.deliver("payment_history", sunday, dict(sunday, row_version_id=3, version_created_at="2025-03-10 00:00:01"))
+    crash_once(WeeklyEditCounts, spark, inbox, "weekly_edit_counts")
     counts = tuples(jobs.stream_weekly_edit_counts(spark, **inbox.options), "week_start", "edits", "flagged", "late")
     assert counts == [("2025-03-03", 2, 0, 1), ("2025-03-31", 1, 1, 0)]
 
@@ -112,21 +126,13 @@ def test_disputes_are_followed_by_time_and_not_by_arrival(spark, inbox):
 
 def test_the_watch_list_follows_moved_payments_and_survives_a_crash(spark, inbox):
     tables = warehouse(spark)
-
-    class Crashing(ThresholdWatch):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            raise RuntimeError("made-up crash after the tables were written")
-
     small = version(3, 3, 3, paid(300), 3)
     inbox.deliver("payment_history", version(1, 1, 3, paid(500)), version(2, 2, 3, received(50), 2), small)
     listed = jobs.stream_threshold_watch(spark, tables, **inbox.options)
     assert by_key(listed, "ticket_id", "losses", "tier") == {1: (500, 1), 2: (-50, 2)}
 
     inbox.deliver("payment_history", version(4, 1, 4, paid(250), 3), version(5, 2, 1, received(1), 2), small)
-    crashing = Crashing(Folder(spark, inbox.options["out_dir"]) / "threshold_watch", tables)
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        crashing.catch_up(read_arrivals(spark, inbox.options["inbox"], "payment_history"))
+    crash_once(ThresholdWatch, spark, inbox, "threshold_watch", tables)
     listed = jobs.stream_threshold_watch(spark, tables, **inbox.options)
     assert by_key(listed, "ticket_id", "payments", "losses") == {2: (1, -50), 3: (2, 550)}
 
