@@ -3,6 +3,7 @@
 from lossbook.config import Company, Period, RecoveryPolicy, Thresholds, Tolerances
 from lossbook.errors import InputRejected
 from lossbook.session import build_session
+from lossbook.sources.storage import scratch_scope
 from lossbook.sources.warehouse import Warehouse
 
 __all__ = [
@@ -14,4 +15,5 @@ __all__ = [
     "Tolerances",
     "Warehouse",
     "build_session",
+    "scratch_scope",
 ]
