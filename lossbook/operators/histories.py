@@ -15,9 +15,11 @@ from lossbook.sources.storage import materialize
 def cut_down_to(history: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """A history that holds at least every version of the `wanted` entities, for work that reads it repeatedly.
 
-    A large history is filtered once and stored. A small one is not worth that, and is returned whole.
+    A large history is filtered once and stored without its copies. A small one is returned whole.
     """
-    return history if is_small(history) else materialize(restrict_to(history, key_set(wanted, key)), "histories")
+    if is_small(history):
+        return history
+    return materialize(restrict_to(history, key_set(wanted, key)).distinct(), "histories")
 
 
 def _versions(history: DataFrame, key: str) -> DataFrame:

@@ -53,7 +53,7 @@ class ReviewActions:
     def _edited_payments(self) -> DataFrame:
         """The versions to work from. Few payments are edited in a review, so most of the history can go."""
         versions = eligible_versions(self._tables).select(*_EDIT, "is_dispute", *_PAID, *_RECEIVED)
-        return cut_down_to(versions, "payment_id", self._in_window(self._own(versions)))
+        return cut_down_to(versions, "payment_id", self._in_window(self._own(versions).distinct()))
 
     def _last_payment_edits(self) -> DataFrame:
         return last_version(self._in_window(self._own(self._edited_payments)), [*self._keys, "payment_id"])
