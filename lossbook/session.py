@@ -1,11 +1,18 @@
 """A Spark session with the settings the jobs are tuned for. They also run on any other session."""
 
+import io
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lossbook.sources.storage import Folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
@@ -29,5 +38,21 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order once all have ended, or raises the first failure.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, whether or not it is installed on the executors."""
+    package = Path(__file__).parent
+    # A package that is not a folder was itself loaded from an archive that Spark distributes.
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    shared = Folder.for_application(spark, "library") / f"{package.name}-modules.zip"
+    shared.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(shared.qualified())
+    _shipped_to.add(spark.sparkContext)

@@ -3,14 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list["Folder"]] = ContextVar("scratch folders")
+# Stand-ins for the shared folder, for single-machine sessions that name none.
+_local_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 class Folder:
@@ -54,16 +58,35 @@ class Folder:
         files, location = (self / "_SUCCESS")._open()
         files.createNewFile(location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this path as a small file. It must not exist yet."""
+        files, location = self._open()
+        with closing(files.create(location, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        files, location = self._open()
+        with closing(files.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+    def for_application(cls, spark: SparkSession, purpose: str) -> "Folder":
         """A new folder in the cluster's shared checkpoint folder. It goes away when the application ends."""
-        folder = cls(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-        files, location = folder._open()
-        files.mkdirs(location)
-        files.deleteOnExit(location)
+        return (cls(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}")._made_until_exit()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """Like `for_application`, but within a `scratch_scope` the folder lasts only as long as the scope."""
+        folder = cls.for_application(spark, purpose)
         _made_in_scope.get([]).append(folder)
         return folder
 
+    def _made_until_exit(self) -> "Folder":
+        files, location = self._open()
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+        return self
+
     @classmethod
     def for_output(cls, spark: SparkSession, out_dir: "str | Folder | None") -> "Folder":
         """The caller's output folder, or a scratch folder for a trial run that names none."""
@@ -95,8 +118,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lossbook-"))
-    return context.getCheckpointDir()
+    if context not in _local_roots:
+        _local_roots[context] = Folder(spark, tempfile.mkdtemp(prefix="lossbook-"))._made_until_exit().path
+    return _local_roots[context]
 
 
 def stored_bytes(table: DataFrame) -> int:
