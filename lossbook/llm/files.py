@@ -1,0 +1,26 @@
+"""Binary files on shared storage, as tasks reach them."""
+
+from urllib.parse import quote
+
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
+
+# Hadoop's scheme names that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def create_file(path: str) -> NativeFile:
+    """Open a path of the form that `Folder.qualified` gives, for writing."""
+    files, location = _locate(path)
+    return files.open_output_stream(location, compression=None, buffer_size=1 << 20)
+
+
+def open_file(path: str) -> NativeFile:
+    """Open such a path for reading at any offset."""
+    files, location = _locate(path)
+    return files.open_input_file(location)

@@ -1,0 +1,99 @@
+"""DataFrame steps that the corpus operators share."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from lossbook.llm.arrays import Texts
+from lossbook.operators.joins import skew_join
+from lossbook.session import ship_library
+from lossbook.sources.storage import materialize
+
+# The columns by which `keyed` identifies and orders documents.
+DOCUMENT = ["doc", "tie"]
+
+_DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def text_function(spark: SparkSession, compute: Callable[[Texts], pa.Array], returns: DataType | str) -> Callable:
+    """A column function that gives texts to `compute` in slices of bounded size and takes one value per text."""
+    ship_library(spark)
+
+    @F.arrow_udf(returns)
+    def over_texts(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts) for texts in Texts.of(column).slices()])
+
+    return over_texts
+
+
+def packed(rows: DataFrame, *beside: Column) -> DataFrame:
+    """The caller's columns inside the struct `row`, where no working column can clash with them."""
+    return rows.select(F.struct("*").alias("row"), *beside)
+
+
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns inside `row` followed by `results`, which replace those of the same name in any case."""
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    return rows.select(
+        *(F.col("row")[name].alias(name) for name in own), *(value.alias(name) for name, value in results.items())
+    )
+
+
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that `judge` returns, with their own columns whatever it adds. It sees `doc_id` and `text`."""
+    return unpacked(judge(packed(docs, F.col("doc_id"), F.col("text"))))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """`packed` documents with the `DOCUMENT` columns, and their `text` with null as empty.
+
+    Documents are ordered by `doc_id`, nulls last. Different texts under one id are different documents,
+    ordered by a hash of the text. Rows with the same id and text are one document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return packed(docs, doc.alias("doc"), F.xxhash64(text).alias("tie"), text.alias("text"))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once. Spark would compute it anew for each element in a lambda."""
+    return F.transform(F.array(value), lambda once: body(once))[0]
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` the rows and free the shuffle files that led to them, which may be as large as the corpus."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLES_SETTING)
+    settings.set(_DROP_SHUFFLES_SETTING, "true")
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(_DROP_SHUFFLES_SETTING, before)
+
+
+def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once. Keys are counted before the shuffle, and a hot one is split."""
+    shared = rows.groupBy(key).count().where("count > 1").select(key)
+    return skew_join(rows, shared, [key], "left_semi")
+
+
+def later_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows with `DOCUMENT` and a `start` in it: those whose keys also occur at an earlier place."""
+    place = F.struct(*DOCUMENT, "start")
+    firsts = rows.groupBy(*keys).agg(F.min(place).alias("_first"), F.count("*").alias("_places"))
+    repeated = skew_join(rows, firsts.where("_places > 1").drop("_places"), keys)
+    return repeated.where(place > F.col("_first")).drop("_first")
+
+
+def bounded_sample(rows: DataFrame, limit: int, *by: str) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of the columns `by`, whatever the partitioning.
+
+    The rows are thinned where they are read, so what is sorted does not grow with the table.
+    """
+    scale = 1 << 40
+    draw = F.pmod(F.xxhash64(*by), F.lit(scale))
+    share = min(1.0, 2 * limit / max(rows.count(), 1))
+    return rows.where(draw < int(share * scale)).orderBy(draw, *by).limit(limit)

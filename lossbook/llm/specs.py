@@ -1,0 +1,7 @@
+"""Plain DuckDB statements of what some corpus jobs return, without regard for speed. The tests compare the two."""
+
+from pathlib import Path
+
+
+def spec_sql(name: str) -> str:
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,24 @@
+"""The parts of a URL. A null URL, or one without `://`, has an empty host and path."""
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossbook.functions.columns import ColumnOrName
+
+_PARTS = "://([^/?#]*)([^?#]*)"
+
+
+def lower_ascii(text: ColumnOrName) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def url_host(url: ColumnOrName) -> Column:
+    """What follows the first `://` up to `/`, `?`, `#` or the end, with A-Z lower-cased."""
+    return F.coalesce(lower_ascii(F.regexp_extract(url, _PARTS, 1)), F.lit(""))
+
+
+def url_path(url: ColumnOrName) -> Column:
+    """What follows the host up to `?`, `#` or the end."""
+    return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
