@@ -1,0 +1,123 @@
+"""Gradient-boosted trees for a yes/no label, with monotonic constraints, kept as flat node arrays."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The nodes of all trees side by side. A leaf is its own child, so every walk takes `depth` steps."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+    depth: int
+    bias: float
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        """For each row of features, the chance of a yes. All rows walk all trees at once."""
+        nodes = np.tile(self.roots, (len(features), 1))
+        for _ in range(self.depth):
+            goes_left = np.take_along_axis(features, self.feature[nodes], axis=1) <= self.threshold[nodes]
+            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+        return _sigmoid(self.bias + self.value[nodes].sum(axis=1))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Newton boosting of the logistic loss, with splits chosen among the quantiles of each feature."""
+
+    trees: int = 60
+    depth: int = 4
+    learning_rate: float = 0.2
+    bins: int = 128
+    min_leaf_rows: int = 5
+    shrinkage: float = 1.0
+
+    def fit(self, features: np.ndarray, labels: np.ndarray, directions: Sequence[int]) -> Trees:
+        """Fit the trees. A feature whose direction is 1 can only raise the result, and -1 only lower it.
+
+        Without rows the result is 0.5 everywhere.
+        """
+        bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        grower = _Grower(self, features, np.asarray(directions))
+        margins, roots = np.full(len(labels), bias), []
+        for _ in range(self.trees):
+            roots.append(len(grower.nodes))
+            predicted = _sigmoid(margins)
+            margins += grower.add_tree(labels - predicted, predicted * (1 - predicted))
+        return Trees(*map(np.array, zip(*grower.nodes)), np.array(roots), self.depth, bias)
+
+
+class _Grower:
+    """Appends trees to `nodes`, as tuples of (feature, threshold, left, right, value)."""
+
+    def __init__(self, settings: Boosting, features: np.ndarray, directions: np.ndarray) -> None:
+        self.settings = settings
+        self.directions = directions
+        self.nodes: list[tuple] = []
+        levels = np.linspace(0, 1, settings.bins + 1)[1:-1]
+        self.cuts = np.array([_cuts(column, levels) for column in features.T])
+        self.binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, features.T)])
+
+    def add_tree(self, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Grow one tree and return what it adds to the margin of each row."""
+        totals = np.stack([residuals, weights, np.ones(len(weights))])
+        steps = np.zeros(len(weights))
+
+        def grow(rows: np.ndarray, depth: int, low: float, high: float) -> int:
+            node = len(self.nodes)
+            steps[rows] = step = self.settings.learning_rate * self._best(totals[:, rows].sum(axis=1), low, high)[0]
+            self.nodes.append((0, 0.0, node, node, step))
+            split = self._best_split(rows, totals[:, rows], low, high) if depth < self.settings.depth else None
+            if split:
+                feature, cut, middle = split
+                # All leaves on one side stay below `middle` and all on the other above, which keeps the tree monotone.
+                below, above, free = (low, middle), (middle, high), (low, high)
+                limits = {1: (below, above), -1: (above, below), 0: (free, free)}[self.directions[feature]]
+                goes_left = self.binned[rows, feature] <= cut
+                left = grow(rows[goes_left], depth + 1, *limits[0])
+                right = grow(rows[~goes_left], depth + 1, *limits[1])
+                self.nodes[node] = (feature, self.cuts[feature, cut], left, right, 0.0)
+            return node
+
+        grow(np.arange(len(weights)), 0, -np.inf, np.inf)
+        return steps
+
+    def _best(self, sums: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best leaf value within the limits for summed residuals and weights, and the loss that it saves."""
+        residual, weight = sums[0], sums[1] + self.settings.shrinkage
+        value = np.clip(residual / weight, low, high)
+        return value, value * (residual - weight * value / 2)
+
+    def _best_split(self, rows: np.ndarray, totals: np.ndarray, low: float, high: float) -> tuple | None:
+        features, bins = len(self.directions), self.settings.bins
+        cells = (self.binned[rows] + np.arange(features) * bins).ravel()
+        histograms = [np.bincount(cells, np.repeat(total, features), features * bins) for total in totals]
+        running = np.reshape(histograms, (3, features, bins)).cumsum(axis=2)
+        whole, left = running[:, :, -1:], running[:, :, :-1]
+        right = whole - left
+        (left_value, left_saved), (right_value, right_saved) = self._best(left, low, high), self._best(right, low, high)
+        gain = left_saved + right_saved - self._best(whole, low, high)[1]
+        gain[np.minimum(left[2], right[2]) < self.settings.min_leaf_rows] = 0
+        gain[self.directions[:, None] * (right_value - left_value) < 0] = 0
+        best = np.unravel_index(gain.argmax(), gain.shape)
+        return (*best, (left_value[best] + right_value[best]) / 2) if gain[best] > 1e-9 else None
+
+
+def _cuts(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between each quantile and the next larger value."""
+    distinct = np.unique(values)
+    if not len(distinct):
+        return np.zeros(len(levels))
+    at = np.searchsorted(distinct, np.quantile(values, levels, method="lower"))
+    return (distinct[at] + distinct.take(at + 1, mode="clip")) / 2
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
