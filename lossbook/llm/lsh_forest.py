@@ -1,0 +1,99 @@
+"""A MinHash LSH forest (Bawa, Condie and Ganesan, 2005): which texts are worth comparing.
+
+In each tree a text has a label of several MinHash digits, and the sorted labels form a prefix trie. Two
+texts of similarity s share a prefix of d digits with probability s ** d. A text starts at its leaf and
+shortens its prefix until the target recall is reached; its candidates are the texts under that node.
+
+The target is per text: the chance that all its links are found. A text in a crowd has more links to lose,
+so it climbs higher than one with a single neighbour.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossbook.llm import arrays
+from lossbook.operators.joins import skew_join
+
+_LABEL_BITS = 63
+_MAX_DIGITS = 9
+# By how many digits a prefix may be shortened.
+_MAX_CLIMB = 3
+# As many shingles as fit the processor's cache, since each is hashed hundreds of times.
+_SHINGLES_PER_STEP = 1 << 16
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The forest that finds all links of at least `threshold` of a text with probability `recall`."""
+
+    threshold: float = 0.8
+    recall: float = 0.999
+    trees: int = 32
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.miss(1) <= 1 - self.recall):
+            raise ValueError(f"{self.trees} trees cannot reach recall {self.recall} at threshold {self.threshold}")
+
+    def miss(self, digits: int) -> float:
+        """The chance that a pair right at the threshold shares a prefix of this length in no tree."""
+        return (1 - self.threshold**digits) ** self.trees
+
+    @property
+    def digits(self) -> int:
+        """The length of a label: the longest prefix at which a single link is found often enough."""
+        return max(digits for digits in range(1, _MAX_DIGITS + 1) if self.miss(digits) <= 1 - self.recall)
+
+    @property
+    def digit_bits(self) -> int:
+        return _LABEL_BITS // self.digits
+
+    def labels(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each group of shingle hashes, its label in each tree. Empty groups get one that means nothing."""
+        multipliers = arrays.mix(np.arange(self.trees * self.digits)).astype(np.uint32) | np.uint32(1)
+        filled = np.flatnonzero(np.diff(bounds))
+        edges = np.append(bounds[filled], bounds[-1])
+        minima = np.zeros((len(multipliers), len(bounds) - 1), np.uint32)
+        for first, end in arrays.even_spans(edges, _SHINGLES_PER_STEP):
+            values, starts = shingles[edges[first] : edges[end]].astype(np.uint32), edges[first:end] - edges[first]
+            minima[:, filled[first:end]] = [np.minimum.reduceat(values * factor, starts) for factor in multipliers]
+        digits = (arrays.mix(minima.T) >> np.uint64(64 - self.digit_bits)).astype(np.int64)
+        places = self.digit_bits * np.arange(self.digits)
+        return (digits.reshape(-1, self.trees, self.digits) << places).sum(axis=2)
+
+    def leaders(self, labelled: DataFrame) -> DataFrame:
+        """For texts (node, labels) with a candidate: `leaders`, the lowest node under their prefix in each tree.
+
+        Two texts are candidates exactly if they have the same leader in some tree.
+        """
+        shortest = max(1, self.digits - _MAX_CLIMB)
+        leaves = labelled.select("node", F.posexplode("labels").alias("tree", "label"))
+        leaves = leaves.withColumn("root", self._prefix(shortest))
+        roots = leaves.groupBy("tree", "root").agg(F.count("*").alias("texts"), F.min("node").alias("leader"))
+        sharing = skew_join(leaves, roots.where("texts > 1"), ["tree", "root"])
+
+        # All texts under a crowded root climb up to it, so they need no sorting and are spread over the tasks.
+        crowded = self._falls_short(shortest + 1, F.col("texts"))
+        prefixes = {f"prefix_{digits}": self._prefix(digits) for digits in range(shortest + 1, self.digits + 1)}
+        tries = sharing.withColumns({"salt": F.when(crowded, F.col("node")), **prefixes})
+        leader, path = F.when(crowded, F.col("leader")), ["tree", "root", "salt"]
+        tries = tries.repartition(*path).sortWithinPartitions(*path, *prefixes)
+        for digits, prefix in enumerate(prefixes, shortest + 1):
+            path.append(prefix)
+            under = Window.partitionBy(*path)
+            stops = F.lit(digits == self.digits) | self._falls_short(digits + 1, F.count("*").over(under))
+            leader = leader.when(stops, F.min("node").over(under))
+        placed = tries.select("node", F.struct("tree", leader.otherwise(F.col("leader"))).alias("place"))
+
+        by_tree = placed.groupBy("node").agg(F.map_from_entries(F.collect_list("place")).alias("by_tree"))
+        each = (F.coalesce(F.try_element_at("by_tree", F.lit(tree)), "node") for tree in range(self.trees))
+        return by_tree.select("node", F.array(*each).alias("leaders"))
+
+    def _prefix(self, digits: int) -> Column:
+        return F.shiftright("label", self.digit_bits * (self.digits - digits))
+
+    def _falls_short(self, digits: int, texts_above: Column) -> Column:
+        """Whether a prefix of this length misses the target, if all texts one node higher are linked."""
+        return (texts_above - 1) * self.miss(digits) > 1 - self.recall

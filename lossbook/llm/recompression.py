@@ -1,0 +1,106 @@
+"""Recompression (Jeż, 2015): rounds that replace runs, then pairs, of symbols by new symbols.
+
+Equal passages are compressed alike except near their ends, where the text around them has a say. Every
+symbol therefore carries its context: the span of words that was consulted to make it. Wherever those
+words occur, the same symbol appears. A symbol whose context lies within a window is interior to it, and
+all copies of the window have the same interior symbols.
+
+A symbol's name is a hash of what it replaces, and a hash of the name says whether it is the left or the
+right half of a pair in a round. Names thus agree across the whole corpus without a shuffle per round.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from lossbook.llm.arrays import changes, mix, pair_hashes
+
+# Past this many rounds hardly any context still fits in a window.
+ROUNDS = 7
+
+_NONE = np.iinfo(np.uint64).max
+
+
+@dataclass(frozen=True)
+class Symbols:
+    """Symbol `i` stands for the words from `edges[i]` up to `edges[i + 1]`; its context is [low[i], high[i])."""
+
+    names: np.ndarray
+    edges: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: np.ndarray) -> "Symbols":
+        edges = np.arange(len(words) + 1, dtype=np.int32)
+        return cls(words, edges, edges[:-1], edges[1:])
+
+    def with_runs_named(self, words: np.ndarray) -> "Symbols":
+        """Replace each run of one symbol by a symbol for it and its length."""
+        first, last = _groups(changes(self.names))
+        names = self.names[first]
+        runs = np.flatnonzero(last > first)
+        names[runs] = pair_hashes(names[runs], mix(last[runs] - first[runs]))
+        # Mostly the one word next to a run shows that it ends there. Otherwise the whole neighbour is consulted.
+        start, end = self.edges[first], self.edges[last + 1]
+        unsure_before = words.take(start - 1, mode="clip") == words[end - 1]
+        unsure_after = words.take(end, mode="clip") == words[start]
+        low, high = self._context(first - unsure_before, last + unsure_after)
+        return self._replaced(first, names, np.minimum(low, start - 1), np.maximum(high, end + 1))
+
+    def with_pairs_named(self, pair_names: np.ndarray, round_number: int) -> "Symbols":
+        """Replace each left symbol that is followed by a right symbol, together with that one."""
+        is_left = (self.names >> np.uint64(round_number)) & np.uint64(1) == 1
+        first, last = _groups(np.concatenate([[True], ~is_left[:-1] | is_left[1:]]))
+        names = np.where(last > first, pair_names.take(first, mode="clip"), self.names[first])
+        # A symbol stays single because of the neighbour that it might have paired with.
+        return self._replaced(first, names, *self._context(first - ~is_left[first], last + is_left[last]))
+
+    def _context(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context of the symbols `first` to `last`. One beyond either end lies outside every window."""
+        beyond = self.edges[-1:] + 1
+        return np.concatenate([self.low, -beyond])[first], np.concatenate([self.high, beyond])[last]
+
+    def _replaced(self, first: np.ndarray, names: np.ndarray, low: np.ndarray, high: np.ndarray) -> "Symbols":
+        return Symbols(names, np.concatenate([self.edges[first], self.edges[-1:]]), low, high)
+
+
+def _groups(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last member of each group."""
+    first = np.flatnonzero(opens)
+    return first, np.append(first[1:], len(opens)) - 1
+
+
+def window_anchors(words: np.ndarray, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose for each window of word hashes an anchor: an interior pair of symbols of `min_words` or more.
+
+    Returns the names of all such pairs, and for each window start the number of its pair, or -1 if it has
+    none. The choice depends on the window's words alone. It prefers a narrow context, which many neighbouring
+    windows hold too, so that they share their anchor.
+    """
+    names, low, width = _long_pairs(words, window, min_words)
+    ranks = width.astype(np.uint64) << np.uint64(48) | names >> np.uint64(48) << np.uint64(32)
+    ranks |= np.arange(len(names), dtype=np.uint64)
+    best = np.full(len(words), _NONE)
+    for reach in range(min_words, window + 1):
+        best[:-1] = np.minimum(best[:-1], best[1:])
+        fitting = np.flatnonzero(width == reach)
+        np.minimum.at(best, low[fitting], ranks[fitting])
+    return names, best.astype(np.uint32).view(np.int32)
+
+
+def _long_pairs(words: np.ndarray, window: int, min_words: int) -> list[np.ndarray]:
+    """The name, context start and context width of the neighbouring symbols, from all rounds, that can be anchors."""
+    symbols = Symbols.of_words(words)
+    found = [(words[:0], symbols.low[:0], symbols.low[:0])]
+    for round_number in range(ROUNDS):
+        if len(symbols.names) > 1:
+            symbols = symbols.with_runs_named(words)
+        if len(symbols.names) < 2:
+            break
+        names = pair_hashes(symbols.names[:-1], symbols.names[1:])
+        low, width = symbols.low[:-1], symbols.high[1:] - symbols.low[:-1]
+        usable = np.flatnonzero((symbols.edges[2:] - symbols.edges[:-2] >= min_words) & (width <= window) & (low >= 0))
+        found.append((names[usable], low[usable], width[usable]))
+        symbols = symbols.with_pairs_named(names, round_number)
+    return [np.concatenate(parts) for parts in zip(*found)]
