@@ -1,0 +1,79 @@
+"""A table that tasks look strings up in without loading it: sorted 64-bit digests in memory-mapped files.
+
+Spark hashes, sorts and writes the shards as uncompressed Arrow files, and copies them once to each executor.
+All Python workers there map the same pages. A lookup is a vectorised binary search on the digests,
+confirmed against the stored string, so a hash collision can never give a wrong answer.
+"""
+
+import math
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossbook.llm.arrays import ranges
+from lossbook.llm.files import create_file
+from lossbook.session import ship_library
+from lossbook.sources.storage import Folder
+
+SHARD_BYTES = 64 << 20
+# The seed of Spark's xxhash64.
+_SEED = 42
+
+
+@dataclass(frozen=True)
+class DigestArray:
+    """The files of a built array, by shard number. Shard n has the digests that leave n modulo `shards`."""
+
+    files: tuple[tuple[int, str], ...]
+    shards: int
+    digest_bits: int
+
+    @classmethod
+    def build(cls, entries: DataFrame, size: int, digest_bits: int = 64) -> "DigestArray":
+        """Index rows of about `size` bytes in all by their distinct string `key`, and send the files out."""
+        spark = entries.sparkSession
+        ship_library(spark)
+        shards = max(1, math.ceil(size / SHARD_BYTES))
+        # Executors that start later fetch the files too, so they must last as long as the application.
+        root = Folder.for_application(spark, "digest-array").qualified()
+
+        def write(shard: pa.Table) -> pa.Table:
+            name = f"digests-{uuid.uuid4().hex}.arrow"
+            rows = shard.drop_columns("shard").sort_by("digest").combine_chunks()
+            with create_file(f"{root}/{name}") as file, pa.ipc.new_file(file, rows.schema) as writer:
+                writer.write_table(rows)
+            return pa.table({"shard": shard["shard"][:1], "file": [name]})
+
+        hashed = entries.withColumn("digest", F.shiftright(F.xxhash64("key"), 64 - digest_bits))
+        sharded = hashed.withColumn("shard", F.pmod("digest", F.lit(shards))).groupBy("shard")
+        files = tuple(map(tuple, sharded.applyInArrow(write, "shard long, file string").collect()))
+        for _, name in files:
+            spark.sparkContext.addFile(f"{root}/{name}")
+        return cls(files, shards, digest_bits)
+
+    def look_up(self, keys: list[str], column: str) -> Iterator[tuple[int, object]]:
+        """The position of each key that is stored, with its value in `column`."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(key, _SEED) for key in keys), np.uint64, len(keys))
+        digests = hashes.view(np.int64) >> (64 - self.digest_bits)
+        for shard, name in self.files:
+            rows = _mapped(SparkFiles.get(name))
+            stored, asked = rows["digest"].to_numpy(), np.flatnonzero(digests % self.shards == shard)
+            firsts = np.searchsorted(stored, digests[asked])
+            counts = np.searchsorted(stored, digests[asked], side="right") - firsts
+            asked, found = np.repeat(asked, counts), rows.take(ranges(firsts, counts))
+            same = pc.equal(found["key"], pa.array([keys[at] for at in asked], found["key"].type))
+            yield from zip(asked[same.to_numpy(zero_copy_only=False)], found[column].filter(same).to_pylist())
+
+
+@lru_cache(maxsize=256)
+def _mapped(path: str) -> pa.RecordBatch:
+    return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
