@@ -1,0 +1,106 @@
+"""The corpus operators applied to whole stored tables, each reduced to a report that is easy to compare.
+
+`source` is the folder that holds `documents.parquet`, `labels.parquet`, `benchmark.parquet` and
+`pages.parquet`. `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.llm.decontamination import find_contamination
+from lossbook.llm.html_extraction import extract_main_text
+from lossbook.llm.jaccard_join import link_similar
+from lossbook.llm.line_dedup import remove_repeated_lines
+from lossbook.llm.packing import as_pieces, pack_sequences
+from lossbook.llm.quality import COUNTS, score_quality, train_quality_model
+from lossbook.llm.substring_dedup import remove_repeated_passages
+from lossbook.llm.token_counts import UnigramVocabulary, count_tokens
+from lossbook.llm.token_store import read_token_store, write_token_store
+from lossbook.llm.tokenizing import Encoder, vocabulary_file
+from lossbook.llm.url_filter import filter_urls
+from lossbook.sources.storage import Folder
+
+# Each tokenizer's file, and the id that ends a document.
+PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
+STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+# The default URL rules, as (host, path, verdict).
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/{name}.parquet")
+
+
+def packing(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4096 ids, and list each piece with a checksum of its packed ids."""
+    encoder = Encoder.from_file(vocabulary_file(PACKING_TOKENIZER, tokenizer_dir))
+    sequences = pack_sequences(read_table(spark, source, "documents"), encoder, end_id=PACKING_END_ID)
+    return as_pieces(sequences).drop("ids")
+
+
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Learn quality from the labelled documents, and give every document its counts and verdict."""
+    docs = read_table(spark, source, "documents")
+    judged = score_quality(docs, train_quality_model(docs, read_table(spark, source, "labels")))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
+
+
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, how many of its words lie in benchmark passages, and a digest of those items' ids."""
+    found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    items = ["bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"]
+    return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def token_store(
+    spark: SparkSession, source: str, *, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' ids to a token store, and list each document as it is read back from there."""
+    encoder = Encoder.from_file(vocabulary_file(STORE_TOKENIZER, tokenizer_dir))
+    store = Folder.for_output(spark, out_dir) / "tokens"
+    write_token_store(read_table(spark, source, "documents"), encoder, store, end_id=STORE_END_ID)
+    return read_token_store(spark, store).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class and links, for five-word shingles and a similarity of 0.8 or more."""
+    return link_similar(read_table(spark, source, "documents"))
+
+
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the runs of three or more lines that occurred before."""
+    cleaned = remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def token_counts(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in unigram tokens."""
+    vocabulary = UnigramVocabulary.from_file(vocabulary_file(COUNTING_VOCABULARY, tokenizer_dir))
+    return count_tokens(read_table(spark, source, "documents"), vocabulary).select("doc_id", "n_tokens")
+
+
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, source, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_template_lines")
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, how many words lie in 20-word passages seen before, and a digest of the other words."""
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def url_filter(spark: SparkSession, source: str, *, rules: DataFrame | None = None) -> DataFrame:
+    """The verdict on every page's URL. A URL that no rule fits is allowed."""
+    if rules is None:
+        rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(read_table(spark, source, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
