@@ -1,17 +1,19 @@
-"""A Spark session with the settings the jobs are tuned for. They also run on any other session."""
+"""A Spark session with the settings the jobs are tuned for. They give the same results on any other session."""
 
 import io
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from contextvars import copy_context
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 from zipfile import ZipFile
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from lossbook.sources.storage import Folder
+from lossbook.storage import application_folder, hadoop_path
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,7 @@ SETTINGS = {
 }
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,14 +48,16 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed on the executors."""
     package = Path(__file__).parent
-    # A package that is not a folder was itself loaded from an archive that Spark distributes.
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = Folder.for_application(spark, "library") / f"{package.name}-modules.zip"
-    shared.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(shared.qualified())
-    _shipped_to.add(spark.sparkContext)
+    with _shipping:
+        # A package that is not a folder was itself loaded from an archive that Spark distributes.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        files, shared = hadoop_path(spark, f"{application_folder(spark)}/{package.name}-modules.zip")
+        with closing(files.create(shared, False)) as stream:
+            stream.write(content.getvalue())
+        spark.sparkContext.addPyFile(shared.toUri().toString())
+        _shipped_to.add(spark.sparkContext)
