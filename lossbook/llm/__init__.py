@@ -1,6 +1,11 @@
-"""Operators that turn a raw text corpus into training data.
+"""Jobs that turn a raw text corpus into training data, one module each.
 
-Each takes and returns DataFrames. Documents have a bigint `doc_id` and a string `text`; pages have a
-`url` and an `html`. Other columns pass through, except that a column named like a result is replaced.
-`lossbook.llm.jobs` applies the operators to stored tables.
+A module starts with its job, which reads tables from a `source` folder and reports on every row. The operator
+behind it follows, and takes and returns DataFrames. Documents have a bigint `doc_id` and a string `text`; pages
+have a `url` and an `html`. Other columns pass through, except that a column named like a result is replaced.
 """
+
+from pathlib import Path
+
+# Plain DuckDB statements of what some of the jobs return. The tests hold the jobs against them.
+SQL_FOLDER = Path(__file__).parent / "sql"

@@ -12,13 +12,17 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts, Words
-from lossbook.llm.frames import DOCUMENT, kept_by, keyed, stored, text_function, unpacked
-from lossbook.operators.joins import skew_join, union_all
+from lossbook.session import ship_library
+from lossbook.storage import scratch_path
+
+# How much of a benchmark is indexed and broadcast at a time.
+BLOCK_BYTES = 16 << 20
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LETTERS = arrays.byte_set([*(string.digits + string.ascii_lowercase).encode(), *range(0x80, 0x100)])
@@ -28,59 +32,94 @@ _HITS_PER_STEP = 1 << 19
 _FOUND = "struct<n_words: long, matches: array<struct<start: long, end: long, item_id: string>>>"
 
 
+def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, how many of its words lie in benchmark passages, and a digest of those items' ids."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
+    return find_contamination(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 6, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 6, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add to each document where it shares `window` consecutive words with a `benchmark` (item_id, text) item.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. An item of fewer words
     must occur whole, and one without words never occurs. The new columns are `n_words`, `n_hit` (the words
     inside a shared window), `item_ids` (distinct, as sorted strings), `contaminated`, and `matches`: the
-    spans of words [start, end) shared with each item.
+    spans of words [start, end) shared with each item. `gram`, the words per fingerprint, affects only the cost.
 
-    Rows are judged one by one, whatever their id, and a null text has no words. Items with the same id count
-    once; an item with a null id hits words but is not listed. The benchmark is broadcast in blocks of about
-    `block_bytes`, at the price of one pass over the documents for each.
+    Rows are judged one by one on their whole text, whatever their id, and a null text has no words. Items with
+    the same id count once; an item with a null id hits words but is not listed. A benchmark of over
+    `block_bytes` is broadcast in blocks of about that size, at the price of one pass over the documents for each.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be between 1 and window")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_BYTES)).first()[0]
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
 
-    def search(block: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(part, window, gram))
-        return text_function(docs.sparkSession, lambda texts: index.value.search(texts), _FOUND)("text")
+    def add_span(seen: Column, span: Column) -> Column:
+        end = F.greatest(seen.end, span.end)
+        return F.struct(end.alias("end"), (seen.words + end - F.greatest(seen.end, span.start)).alias("words"))
 
-    rows, matches = keyed(docs), F.col("found.matches")
-    if blocks > 1:
-        hits = [rows.select(*DOCUMENT, F.explode(search(block).matches).alias("hit")) for block in range(1, blocks)]
-        earlier = union_all(*(stored(part, "benchmark-hits") for part in hits))
-        rows = skew_join(rows, earlier.groupBy(*DOCUMENT).agg(F.collect_set("hit").alias("hits")), DOCUMENT, "left")
-        matches = F.concat(matches, F.coalesce("hits", F.array()))
-    searched = rows.withColumn("found", search(0)).withColumn("matches", F.sort_array(matches))
-    return unpacked(
-        searched,
-        n_words=F.col("found.n_words"),
-        n_hit=_covered_words("matches"),
-        item_ids=F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
-        contaminated=F.size("matches") > 0,
-        matches=F.col("matches"),
+    zero = F.lit(0).cast("long")
+    judged = (
+        F.col("row")
+        .withField("n_words", F.col("n_words"))
+        .withField("n_hit", F.aggregate("matches", F.struct(zero.alias("end"), zero.alias("words")), add_span).words)
+        .withField("item_ids", F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))))
+        .withField("contaminated", F.size("matches") > 0)
+        .withField("matches", F.col("matches"))
     )
+    return _searched(docs, benchmark, window, gram, block_bytes).select(judged.alias("row")).select("row.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 6, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents in which `find_contamination` finds nothing, unchanged."""
-    return kept_by(docs, lambda rows: find_contamination(rows, benchmark, **settings).where("NOT contaminated"))
+    return _searched(docs, benchmark, window, gram, block_bytes).where(F.size("matches") == 0).select("row.*")
 
 
-def _covered_words(sorted_spans: str) -> Column:
-    def add(seen: Column, span: Column) -> Column:
-        end = F.greatest(seen.end, span.end)
-        return F.struct(end.alias("end"), (seen.words + end - F.greatest(seen.end, span.start)).alias("words"))
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, block_bytes: int) -> DataFrame:
+    """Each document's columns in the struct `row`, where no name can clash, with `n_words` and sorted `matches`."""
+    if not 1 <= gram <= window:
+        raise ValueError("gram must be between 1 and window")
+    spark = docs.sparkSession
+    ship_library(spark)
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_BYTES)).first()[0]
+    blocks = max(1, math.ceil((size or 0) / block_bytes))
+
+    def indexed(block: int) -> Broadcast:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return spark.sparkContext.broadcast(BenchmarkIndex(part.toArrow(), window, gram))
+
+    def found_in(index: Broadcast) -> Column:
+        @F.arrow_udf(_FOUND)
+        def search(column: pa.Array) -> pa.Array:
+            return pa.concat_arrays([index.value.search(texts) for texts in Texts.of(column).slices()])
 
-    return F.aggregate(sorted_spans, F.expr("named_struct('end', 0L, 'words', 0L)"), add).words
+        return search("text")
+
+    rows = docs.select(F.struct("*").alias("row"), found_in(indexed(0)).alias("found"))
+    matches = F.col("found.matches")
+    if blocks > 1:
+        # The other blocks leave only their hits behind, under a digest of the text that has them.
+        work = scratch_path(spark, "benchmark-hits")
+        for block in range(1, blocks):
+            index = indexed(block)
+            hits = docs.select(F.sha2("text", 256).alias("digest"), F.explode(found_in(index).matches).alias("hit"))
+            hits.write.parquet(f"{work}/block={block}")
+            index.destroy()
+        earlier = spark.read.parquet(work).groupBy("digest").agg(F.collect_set("hit").alias("hits"))
+        # The rebalance parts the aggregate from the join, which lets Spark split a large group of copies.
+        rows = rows.withColumn("digest", F.sha2("row.text", 256)).join(earlier.hint("rebalance"), "digest", "left")
+        matches = F.concat(matches, F.coalesce("hits", F.array()))
+    return rows.select("row", "found.n_words", F.sort_array(matches).alias("matches"))
 
 
 def winnow(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:

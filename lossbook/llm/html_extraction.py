@@ -9,21 +9,25 @@ Only line hashes are sorted and paired. A host of any size is cut into ranges of
 """
 
 import os
+import re
+from collections import Counter
 from collections.abc import Iterator
+from enum import IntFlag
+from functools import lru_cache
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lossbook.llm.arrays import Texts
-from lossbook.llm.frames import packed, stored, text_function, unpacked
-from lossbook.llm.html_lines import Role, visible_lines
-from lossbook.llm.urls import url_host, url_path
-from lossbook.operators.joins import skew_join
-from lossbook.operators.scans import SLICE, scan
+from lossbook.llm.url_filter import url_host, url_path
+from lossbook.scans import SLICE, scan
+from lossbook.session import ship_library
+from lossbook.storage import releasing_shuffles, scratch_path
 
 # A neighbour that shares more of a page's text than this may be a copy of it, and a second one is asked.
 COPY_SHARE = 0.9
@@ -31,6 +35,13 @@ COPY_SHARE = 0.9
 _PAGE = ["host", "path", "digest"]
 _LINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("role", "u1")])
 _PARSED = pa.struct([("lines", pa.list_(pa.string())), ("outline", pa.binary())])
+_CHOSEN = pa.struct([("kept", pa.list_(pa.int32())), ("deleted", pa.int64())])
+
+
+def extract_page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{source}/pages.parquet")
+    return extract_main_text(pages.select("page_id", "url", "html"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,26 +52,49 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     markup alone. A null or empty `html` gives an empty text. Rows with the same host, path and lines are one
     page with one result, so a page is never differenced against itself. Ids play no part.
     """
-    parse = text_function(pages.sparkSession, _parse, from_arrow_type(_PARSED))
-    place = [url_host("url").alias("host"), url_path("url").alias("path")]
-    parsed = packed(pages, *place, parse("html").alias("parsed"))
-    parsed = parsed.withColumns({"row": F.col("row").dropFields("html"), "digest": F.xxhash64("parsed.outline")})
-
-    outlines = parsed.select(*_PAGE, "parsed.outline").dropDuplicates(_PAGE).repartitionByRange(*_PAGE)
-    outlines = stored(outlines.withColumn(SLICE, F.spark_partition_id()), "outlines")
-    page = F.struct("path", "outline")
-    paired = scan(outlines, ["host"], ["path", "digest"], previous={"before": page}, following={"after": page})
-    neighbours = F.when(F.col("host") != "", F.array_compact(F.array("before", "after"))).otherwise(F.array())
-    chosen = paired.select(*_PAGE, _chosen_lines(page, neighbours).alias("chosen"))
-
-    joined = skew_join(parsed.select("row", *_PAGE, "parsed.lines"), stored(chosen, "chosen-lines"), _PAGE)
-    text = F.array_join(F.transform("chosen.kept", lambda number: F.col("lines")[number]), "\n")
-    return unpacked(
-        joined.withColumn("text", text),
-        text=F.col("text"),
-        n_chars=F.length("text").cast("long"),
-        n_template_lines=F.col("chosen.deleted"),
+    spark = pages.sparkSession
+    ship_library(spark)
+
+    @F.arrow_udf(from_arrow_type(_PARSED))
+    def parse(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_parse(markup) for markup in Texts.of(column).slices()])
+
+    @F.arrow_udf(from_arrow_type(_CHOSEN))
+    def choose(own: pa.Array, beside: pa.Array) -> pa.Array:
+        return pa.array(map(_choose, own.to_pylist(), beside.to_pylist()), _CHOSEN)
+
+    # The caller's columns travel in a struct, where no working column can clash with them.
+    parsed = pages.select(
+        F.struct("*").dropFields("html").alias("row"),
+        url_host("url").alias("host"),
+        url_path("url").alias("path"),
+        parse("html").alias("parsed"),
+    ).withColumn("digest", F.xxhash64("parsed.outline"))
+
+    work = scratch_path(spark, "page-differences")
+    with releasing_shuffles(spark):
+        outlines = parsed.select(*_PAGE, "parsed.outline").dropDuplicates(_PAGE).repartitionByRange(*_PAGE)
+        outlines.withColumn(SLICE, F.spark_partition_id()).write.parquet(f"{work}/outlines")
+        outlines = spark.read.parquet(f"{work}/outlines")
+
+        page = F.struct("path", "outline")
+        paired = scan(outlines, ["host"], ["path", "digest"], previous={"before": page}, following={"after": page})
+        neighbours = F.when(F.col("host") != "", F.array_compact(F.array("before", "after"))).otherwise(F.array())
+        paired.select(*_PAGE, choose(page, neighbours).alias("chosen")).write.parquet(f"{work}/chosen")
+        chosen = spark.read.parquet(f"{work}/chosen")
+
+    texts = (
+        parsed.select("row", *_PAGE, "parsed.lines")
+        .join(chosen, _PAGE)
+        .withColumn("text", F.array_join(F.transform("chosen.kept", lambda number: F.col("lines")[number]), "\n"))
+    )
+    extracted = (
+        F.col("row")
+        .withField("text", F.col("text"))
+        .withField("n_chars", F.length("text").cast("long"))
+        .withField("n_template_lines", F.col("chosen.deleted"))
     )
+    return texts.select(extracted.alias("row")).select("row.*")
 
 
 def _parse(pages: Texts) -> pa.Array:
@@ -74,16 +108,6 @@ def _parse(pages: Texts) -> pa.Array:
     return pa.array(rows, _PARSED)
 
 
-def _chosen_lines(page: Column, neighbours: Column) -> Column:
-    kind = pa.struct([("kept", pa.list_(pa.int32())), ("deleted", pa.int64())])
-
-    @F.arrow_udf(from_arrow_type(kind))
-    def choose(pages: pa.Array, beside: pa.Array) -> pa.Array:
-        return pa.array(map(_choose, pages.to_pylist(), beside.to_pylist()), kind)
-
-    return choose(page, neighbours)
-
-
 def _choose(page: dict, neighbours: list[dict]) -> tuple[np.ndarray, int]:
     """The numbers of the page's main lines, and how many lines the difference deleted."""
     lines = np.frombuffer(page["outline"], _LINE)
@@ -146,3 +170,183 @@ def _common_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     for value in ours:
         np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == value)), out=lengths[1:])
     return lengths
+
+
+class Role(IntFlag):
+    """What the markup declares. A page without semantic markup declares nothing for any line."""
+
+    # A paragraph, heading, list item or table cell.
+    PROSE = 1
+    MAIN = 2
+    ARTICLE = 4
+    # A menu, header, footer, sidebar, notice, advert, form or reader comment.
+    FURNITURE = 8
+
+
+def _names(text: str) -> frozenset[str]:
+    return frozenset(text.split())
+
+
+# Element names by kind, from the HTML standard.
+_VOID = _names("area base br col embed hr img input link meta param source track wbr")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("article blockquote caption dd dt figcaption li p pre td th")
+_FURNITURE = _names("aside dialog footer form header menu nav")
+_CONTAINERS = _names("address body br center details div dl fieldset figure hgroup hr html main ol section summary")
+_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS | _names("table tbody tfoot thead tr ul")
+_UNREAD = _names("audio button canvas label object select svg template video")
+# The open elements that a start tag ends without an end tag. Every block ends a paragraph.
+_IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+
+# Words by which ids, classes and ARIA roles commonly name a part of a page.
+_FURNITURE_WORDS = _names(
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe topbar widget"""
+)
+_CONTENT_NAMES = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?|(main[-_]?)?content|main")
+# A class that starts with one of these describes the layout or the topic, as in "has-sidebar".
+_QUALIFIERS = _names("category has is no tag with without")
+
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+    | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+    | <[!?/][^>]*>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
+# States of an open element, beside the roles.
+_HIDDEN, _LINK, _ARTICLE_HEADER = 16, 32, 64
+_IS_PROSE, _IS_MAIN, _IS_ARTICLE, _IS_FURNITURE = map(int, Role)
+
+
+def visible_lines(html: str) -> tuple[list[str], list[int]]:
+    """The text of each block in page order, with references decoded and white space collapsed, and its `Role`.
+
+    Broken markup is read as browsers mostly do: stray end tags are ignored and open elements end with their parent.
+    """
+    page = _Page()
+    parts = _MARKUP.split(html)
+    page.add_text(parts[0])
+    for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if slash:
+            page.close(name.lower())
+        elif name:
+            page.open(name.lower(), attributes)
+        if text:
+            page.add_text(text)
+    page.end_line()
+    return page.lines, page.roles
+
+
+class _Page:
+    def __init__(self) -> None:
+        self.lines: list[str] = []
+        self.roles: list[int] = []
+        # The open elements as (name, state, position of the innermost block up to there).
+        self._stack = [("", 0, 0)]
+        self._open_names: Counter[str] = Counter()
+        self._pieces: list[str] = []
+        self._only_links = True
+        self._seen = 0
+
+    def add_text(self, text: str) -> None:
+        state = self._stack[-1][1]
+        if not state & _HIDDEN:
+            self._pieces.append(unescape(text))
+            if self._only_links and not state & (_LINK | _IS_FURNITURE):
+                self._only_links = not any(map(str.isalnum, self._pieces[-1]))
+            self._seen |= state
+
+    def end_line(self) -> None:
+        if line := " ".join("".join(self._pieces).split()):
+            block, state, _ = self._stack[self._stack[-1][2]]
+            in_article_prose = state & _IS_PROSE and state & (_IS_ARTICLE | _IS_MAIN)
+            is_menu = self._only_links and self._seen & (_LINK | _IS_FURNITURE) and not in_article_prose
+            if is_menu or state & _ARTICLE_HEADER and block not in _HEADINGS:
+                state |= _IS_FURNITURE
+            self.lines.append(line)
+            self.roles.append(state % _HIDDEN)
+        self._pieces, self._only_links, self._seen = [], True, 0
+
+    def open(self, name: str, attributes: str) -> None:
+        is_block = name in _BLOCKS
+        if is_block:
+            if self._pieces:
+                self.end_line()
+            ended = _ended_by(name)
+            while self._stack[block := self._stack[-1][2]][0] in ended:
+                self._close_from(block)
+        if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
+            _, inherited, block = self._stack[-1]
+            state = _state(name, inherited, _declared(attributes) if attributes else 0)
+            self._stack.append((name, state, len(self._stack) if is_block else block))
+            self._open_names[name] += 1
+
+    def close(self, name: str) -> None:
+        is_block = name in _BLOCKS
+        if is_block and self._pieces:
+            self.end_line()
+        if self._open_names[name]:
+            at = len(self._stack) - 1
+            while self._stack[at][0] != name:
+                at -= 1
+            # The end of mere formatting, as in <b><p></b>, does not end the blocks inside it.
+            if is_block or at > self._stack[-1][2] or self._stack[at][1] != self._stack[at - 1][1]:
+                if at <= self._stack[-1][2]:
+                    self.end_line()
+                self._close_from(at)
+
+    def _close_from(self, at: int) -> None:
+        while len(self._stack) > at:
+            self._open_names[self._stack.pop()[0]] -= 1
+
+
+@lru_cache(maxsize=None)
+def _ended_by(block: str) -> frozenset[str]:
+    return frozenset() if block == "br" else _names("p " + _IMPLIED_ENDS.get(block, ""))
+
+
+@lru_cache(maxsize=4096)
+def _state(name: str, inherited: int, declared: int) -> int:
+    """The state inside an element, from the state around it and from what its attributes declare."""
+    if name in ("html", "body"):
+        return inherited
+    if name not in _BLOCKS:
+        return inherited | declared | (_HIDDEN if name in _UNREAD else _LINK if name == "a" else 0)
+    state = inherited & ~_IS_PROSE | declared | (_IS_PROSE if name in _PROSE else 0)
+    if name == "main":
+        return state & ~_IS_FURNITURE | _IS_MAIN
+    if name == "article":
+        return state | _IS_ARTICLE
+    if name == "header" or declared & _ARTICLE_HEADER:
+        return state | (_ARTICLE_HEADER if inherited & (_IS_ARTICLE | _IS_MAIN) else _IS_FURNITURE)
+    return state | (_IS_FURNITURE if name in _FURNITURE else 0)
+
+
+def _declared(attributes: str) -> int:
+    state = 0
+    for name, *values in _ATTRIBUTE.findall(attributes.lower()):
+        value = "".join(values)
+        if name in ("class", "id", "role", "itemprop"):
+            for label in value.split():
+                state |= _labelled(label)
+        elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value):
+            state |= _HIDDEN
+    return state
+
+
+@lru_cache(maxsize=4096)
+def _labelled(label: str) -> int:
+    words = re.findall("[a-z]+", label)
+    if not words or words[0] in _QUALIFIERS:
+        return 0
+    if words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS:
+        return _IS_FURNITURE
+    if "header" in (words[0], words[-1]):
+        return _ARTICLE_HEADER
+    return _IS_MAIN if _CONTENT_NAMES.fullmatch(label) else 0

@@ -1,33 +1,53 @@
-"""Linking documents whose sets of word shingles are alike, and keeping one of each linked class.
-
-Exact copies are merged first. An LSH forest then names candidates, and each candidate pair is verified on
-the whole texts, once, in the cell of the lowest leader that the two share. A large cell is cut into
-blocks, and each pair of blocks is a tile for one task. A tile returns a row per text and never its pairs,
-so thousands of near copies cost thousands of rows, not millions.
+"""Linking documents whose sets of word shingles are alike, through a MinHash LSH forest (Bawa and others, 2005).
+
+1. Exact copies are merged, and each different text gets a MinHash label in every tree of the forest.
+2. In each tree's prefix trie a text shortens its prefix until the target recall is reached. The texts under
+   that prefix are its candidates, and the lowest of them is their leader.
+3. The texts that share a leader form a cell. Each candidate pair is verified on the whole texts, once, in the
+   cell of the lowest leader that the two share.
+4. In a crowded cell, the texts that are very close to the leader form a core. The triangle inequality settles
+   their links without comparing them. The others are cut into blocks, and each pair of blocks is one task that
+   returns a row per text and never its pairs.
+5. Classes are the connected components of the links.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.graphs import connected_components
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts
-from lossbook.llm.frames import keyed, stored, text_function, unpacked
-from lossbook.llm.lsh_forest import Forest
-from lossbook.operators.graphs import connected_components
-from lossbook.operators.joins import skew_join
+from lossbook.session import ship_library
+from lossbook.storage import releasing_shuffles, scratch_path
 
 # A block has about this many shingles, with every text counted as at least a thousandth of it.
 BLOCK_SHINGLES = 400_000
 
 _BLOCK_TEXTS = 1000
 _CELLS_PER_STEP = 1 << 22
-_LINKED = "node long, root long, n_links long, n_text_links long, similarity double, closest_id long"
+_LABEL_BITS = 63
+_MAX_DIGITS = 9
+# By how many digits a prefix may be shortened.
+_MAX_CLIMB = 3
+# As many shingles as fit the processor's cache, since each is hashed hundreds of times.
+_SHINGLES_PER_STEP = 1 << 16
+# What stands for a null id, which sorts last.
+_LAST_ID = 2**63 - 1
+_LINKED = "node long, root long, n_links long, n_text_links long"
+
+
+def link_similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class and links, for five-word shingles and a similarity of 0.8 or more."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    return link_similar(docs)
 
 
 def link_similar(
-    docs: DataFrame, *, shingle_words: int = 5, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, *, shingle_words: int = 5, forest: "Forest | None" = None, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Join the documents with themselves on a Jaccard similarity of at least `forest.threshold`.
 
@@ -36,89 +56,281 @@ def link_similar(
     - `class_id`: the lowest id among the documents that it reaches over links, itself included.
     - `n_links`: the other rows that it is linked to, exact copies included.
     - `n_text_links`: the different texts among those, its own text aside.
-    - `closest_id` and `similarity`: the lowest id of the most similar of those texts; null without any.
 
     Words are the runs between ASCII white space, unchanged. A text shorter than `shingle_words` is one shingle.
     A null text or one without words has no links and is its own class. Repeated rows are exact copies. A null
-    id takes part, but names a class only if all its ids are null.
+    id takes part, but names a class only if all its ids are null. Other columns are ignored.
     """
-    texts = _linked_texts(docs, shingle_words, forest, block_shingles)
-    rows = _digested(docs).select(F.col("row.doc_id").cast("long").alias("doc_id"), "digest")
-    return skew_join(rows, texts.drop("doc_id"), ["digest"], "left").selectExpr(
-        "doc_id",
-        "IF(copies IS NULL, doc_id, class.doc_id) AS class_id",
-        "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
-        "coalesce(n_text_links, 0) AS n_text_links",
-        "closest_id",
-        "similarity",
+    forest = forest or Forest()
+    rows = _identified(docs)
+    # Two texts that each lie within half the allowed distance of a third are linked to each other.
+    texts = _classified_texts(rows, shingle_words, forest, block_shingles, (1 + forest.threshold) / 2)
+    return rows.join(texts, "digest", "left").select(
+        F.col("row.doc_id").cast("long").alias("doc_id"),
+        F.nullif(F.coalesce("class.doc", "doc"), F.lit(_LAST_ID)).alias("class_id"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n_links")).alias("n_links"),
+        F.zeroifnull("n_text_links").alias("n_text_links"),
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 5, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, *, shingle_words: int = 5, forest: "Forest | None" = None, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Keep one row of each class of `link_similar`: that with the lowest id, null last, and of repeated rows one."""
-    texts = _linked_texts(docs, shingle_words, forest, block_shingles)
-    keepers = texts.selectExpr("digest", "class.digest = digest AS text_stays", "doc AS first_doc")
-    ids = _digested(docs).select("doc", "digest")
-    losers = skew_join(ids, keepers, ["digest"]).where("NOT text_stays OR doc <> first_doc").select("doc", "digest")
-    rows = _digested(docs).select("doc", "digest", "row").dropDuplicates(["doc", "digest"])
-    return unpacked(rows.join(losers.distinct(), ["doc", "digest"], "left_anti"))
-
-
-def _digested(docs: DataFrame) -> DataFrame:
-    return keyed(docs).withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+    forest = forest or Forest()
+    rows = _identified(docs)
+    # Links are not counted here, so texts that are linked to a third need no comparison with each other.
+    texts = _classified_texts(rows, shingle_words, forest, block_shingles, forest.threshold)
+    losers = rows.join(texts, "digest").where(F.struct("doc", "digest") != F.col("class")).select("doc", "digest")
+    return rows.dropDuplicates(["doc", "digest"]).join(losers.distinct(), ["doc", "digest"], "left_anti").select("row.*")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each document's columns in the struct `row`, where no name can clash, its id as `doc`, and its text's `digest`."""
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
+        F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)).alias("digest"),
+    )
 
 
-def _linked_texts(docs: DataFrame, shingle_words: int, forest: Forest, block_shingles: int) -> DataFrame:
-    """Each different text with words: its `digest`, `copies`, lowest id, links, and the first text of its `class`."""
+def _classified_texts(
+    rows: DataFrame, shingle_words: int, forest: "Forest", block_shingles: int, core_similarity: float
+) -> DataFrame:
+    """Each different text with words: its `digest`, `copies` and links, and the first (doc, digest) of its `class`."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
+    spark = rows.sparkSession
+    ship_library(spark)
+    work = scratch_path(spark, "jaccard-join")
+    rows = rows.select("doc", "digest", "row.text")
 
-    def sketch(texts: Texts) -> pa.Array:
+    def sketched(texts: Texts) -> pa.Array:
         hashes, bounds = shingles(texts, shingle_words)
         labels = arrays.lists(forest.labels(hashes, bounds).ravel(), np.arange(len(texts) + 1) * forest.trees)
         return arrays.records(shingles=np.diff(bounds), labels=labels)
 
-    rows = _digested(docs).select("doc", "digest", "text", F.col("row.doc_id").cast("long").alias("doc_id"))
-    sketched = text_function(docs.sparkSession, sketch, "struct<shingles: long, labels: array<long>>")("text")
-    lowest = [F.min(name).alias(name) for name in ("doc", "doc_id", "sketch")]
-    merged = rows.withColumn("sketch", sketched).groupBy("digest").agg(*lowest, F.count("*").alias("copies"))
-    texts = merged.select("*", "sketch.*").drop("sketch").where("shingles > 0")
-    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-
-    members = stored(_cell_members(texts, forest, block_shingles), "cells")
-    needed = texts.join(members, "node", "left_semi").select("doc", "digest", "node", "copies")
-    fetched = skew_join(rows, needed, ["doc", "digest"]).drop("doc", "digest").dropDuplicates(["node"])
-    tiles = members.join(fetched, "node").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    tiles = tiles.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    @F.arrow_udf("shingles long, labels array<long>")
+    def sketch(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sketched(texts) for texts in Texts.of(column).slices()])
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, shingle_words, forest.threshold)
 
-    linked = stored(tiles.groupBy("cell", "left", "right").applyInArrow(verify, _LINKED), "links")
-    links = linked.groupBy("node").agg(
-        *(F.sum(name).alias(name) for name in ("n_links", "n_text_links")),
-        F.max("similarity").alias("similarity"),
-        F.expr("min_by(closest_id, struct(-similarity, closest_id IS NULL, closest_id)) AS closest_id"),
+    with releasing_shuffles(spark):
+        texts = (
+            rows.withColumn("sketch", sketch("text"))
+            .groupBy("digest")
+            .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+            .where(F.col("sketch.shingles") > 0)
+            .select(F.monotonically_increasing_id().alias("node"), "doc", "digest", "copies", "sketch.*")
+        )
+        texts.write.parquet(f"{work}/texts")
+        texts = spark.read.parquet(f"{work}/texts")
+
+        weight = F.greatest("shingles", F.lit(block_shingles // _BLOCK_TEXTS))
+        wanted = texts.join(forest.leaders(texts), "node").withColumn("weight", weight)
+        candidates = rows.join(wanted, ["doc", "digest"]).select("node", "copies", "weight", "leaders", "text")
+        candidates.dropDuplicates(["node"]).write.parquet(f"{work}/candidates")
+        candidates = spark.read.parquet(f"{work}/candidates")
+
+        _cores(candidates, shingle_words, block_shingles, core_similarity).write.parquet(f"{work}/cores")
+        cores = spark.read.parquet(f"{work}/cores")
+        sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.count("*").alias("texts"))
+        settled = cores.join(sizes.hint("rebalance"), "core").select(
+            "node",
+            F.col("core").alias("root"),
+            (F.col("rows") - F.col("copies")).alias("n_links"),
+            (F.col("texts") - 1).alias("n_text_links"),
+        )
+        tiles = _tiles(candidates, cores, block_shingles).groupBy("cell", "left", "right")
+        tiles.applyInArrow(verify, _LINKED).unionByName(settled).write.parquet(f"{work}/linked")
+        linked = spark.read.parquet(f"{work}/linked")
+
+        components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        counts = linked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("n_links", "n_text_links")))
+        members = texts.join(components, "node", "left").join(counts, "node", "left")
+        itself = F.struct("doc", "digest")
+        firsts = texts.join(components, "node").groupBy("component").agg(F.min(itself).alias("first"))
+        classified = (
+            members.withColumn("component", F.coalesce("component", "node"))
+            .join(firsts.hint("rebalance"), "component", "left")
+            .select("digest", "copies", "n_links", "n_text_links", F.coalesce("first", itself).alias("class"))
+        )
+        classified.write.parquet(f"{work}/classified")
+    return spark.read.parquet(f"{work}/classified")
+
+
+def _cores(candidates: DataFrame, shingle_words: int, block_shingles: int, core_similarity: float) -> DataFrame:
+    """The texts (node, copies) that reach `core_similarity` with the leader (`core`) of their lowest crowded cell."""
+    spark = candidates.sparkSession
+    members = candidates.select("node", "weight", F.explode(F.array_distinct("leaders")).alias("cell"))
+    crowded = members.groupBy("cell").agg(F.sum("weight").alias("weight")).where(F.col("weight") > block_shingles)
+    # Throughout this module, a rebalance parts an aggregate from its join, which lets Spark split a hot key.
+    crowds = members.join(crowded.hint("rebalance"), "cell", "left_semi")
+    path = scratch_path(spark, "crowds")
+    crowds.groupBy("node").agg(F.min("cell").alias("core")).write.parquet(path)
+    crowds = spark.read.parquet(path)
+
+    @F.arrow_udf("double")
+    def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
+        parts = arrays.even_spans(Texts.of(own).bounds + Texts.of(other).bounds, arrays.SLICE_BYTES)
+        return pa.array(np.concatenate([_row_similarities(own[a:b], other[a:b], shingle_words) for a, b in parts]))
+
+    leaders = candidates.select(F.col("node").alias("core"), F.col("text").alias("core_text"))
+    leaders = leaders.join(crowds.select("core").distinct(), "core", "left_semi")
+    return (
+        candidates.join(crowds, "node")
+        .join(leaders.hint("rebalance"), "core")
+        .where(similarity("text", "core_text") >= core_similarity)
+        .select("node", "copies", "core")
     )
-    components = connected_components(linked.selectExpr("node AS a", "root AS b"))
-    texts = texts.drop("labels", "shingles")
-    itself = F.struct("doc", "digest", "doc_id")
-    firsts = texts.join(components, "node").groupBy("component").agg(F.min(itself).alias("class"))
-    classes = skew_join(components, firsts, ["component"]).join(links, "node")
-    return texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", itself))
 
 
-def _cell_members(texts: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
-    """Each text once for each of its leaders' cells, with the cell's number of `blocks` and its own `block`."""
-    weights = texts.select("node", F.greatest("shingles", F.lit(block_shingles // _BLOCK_TEXTS)).alias("weight"))
-    led = stored(forest.leaders(texts).join(weights, "node"), "leaders")
-    members = led.withColumn("cell", F.explode(F.array_distinct("leaders")))
-    blocks = F.least(F.ceil(F.sum("weight") / block_shingles), F.count("*")).cast("int")
-    cells = members.groupBy("cell").agg(blocks.alias("blocks"), F.count("*").alias("size")).where("size > 1")
-    block = F.pmod(F.xxhash64("node", "cell"), "blocks").cast("int")
-    return skew_join(members, cells, ["cell"]).select("cell", "node", "leaders", "blocks", block.alias("block"))
+def _tiles(candidates: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
+    """Each text once for every pair (`left`, `right`) of blocks of a `cell` in which it has to be compared.
+
+    A cell's largest core fills blocks of its own, numbered after the outer ones. They meet only the outer blocks.
+    """
+    members = (
+        candidates.join(cores.select("node", "core"), "node", "left")
+        .select("node", "weight", "core", F.explode(F.array_distinct("leaders")).alias("cell"))
+    )
+    cells = (
+        members.groupBy("cell", "core")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+        .groupBy("cell")
+        .agg(
+            F.max(F.when(F.col("core").isNotNull(), F.struct("weight", "size", "core"))).alias("main"),
+            F.sum("weight").alias("weight"),
+            F.sum("size").alias("size"),
+        )
+        .where(F.col("size") > F.coalesce("main.size", F.lit(1)))
+    )
+
+    def blocks(weight: Column, size: Column) -> Column:
+        return F.least(F.ceil(weight / block_shingles), size)
+
+    core_weight, core_size = F.zeroifnull("main.weight"), F.zeroifnull("main.size")
+    layouts = cells.select(
+        "cell",
+        F.col("main.core").alias("main_core"),
+        blocks(F.col("weight") - core_weight, F.col("size") - core_size).alias("outer_blocks"),
+        blocks(core_weight, core_size).alias("core_blocks"),
+    )
+    in_core, draw = F.col("core") == F.col("main_core"), F.xxhash64("node", "cell")
+    outer, inner = F.col("outer_blocks"), F.col("core_blocks")
+    placed = members.join(layouts.hint("rebalance"), "cell").select(
+        "node",
+        "cell",
+        F.coalesce("core", F.lit(-1)).alias("core"),
+        F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.when(in_core, outer).otherwise(outer + inner).alias("partners"),
+    )
+    return (
+        placed.join(candidates.drop("weight"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+        .drop("other", "partners")
+    )
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The forest that finds a link of at least `threshold` with probability `recall` or more.
+
+    In each tree a text has a label of several MinHash digits, and the sorted labels form a prefix trie. Two
+    texts of similarity s share a prefix of d digits with probability s ** d.
+    """
+
+    threshold: float = 0.8
+    recall: float = 0.999
+    trees: int = 32
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.miss(1) <= 1 - self.recall):
+            raise ValueError(f"{self.trees} trees cannot reach recall {self.recall} at threshold {self.threshold}")
+
+    def miss(self, digits: int) -> float:
+        """The chance that a pair right at the threshold shares a prefix of this length in no tree."""
+        return (1 - self.threshold**digits) ** self.trees
+
+    @property
+    def digits(self) -> int:
+        """The length of a label: the longest prefix at which a single link is found often enough."""
+        return max(digits for digits in range(1, _MAX_DIGITS + 1) if self.miss(digits) <= 1 - self.recall)
+
+    @property
+    def digit_bits(self) -> int:
+        return _LABEL_BITS // self.digits
+
+    def labels(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each group of shingle hashes, its label in each tree. Empty groups get one that means nothing."""
+        multipliers = arrays.mix(np.arange(self.trees * self.digits)).astype(np.uint32) | np.uint32(1)
+        filled = np.flatnonzero(np.diff(bounds))
+        edges = np.append(bounds[filled], bounds[-1])
+        minima = np.zeros((len(multipliers), len(bounds) - 1), np.uint32)
+        for first, end in arrays.even_spans(edges, _SHINGLES_PER_STEP):
+            values, starts = shingles[edges[first] : edges[end]].astype(np.uint32), edges[first:end] - edges[first]
+            minima[:, filled[first:end]] = [np.minimum.reduceat(values * factor, starts) for factor in multipliers]
+        digits = (arrays.mix(minima.T) >> np.uint64(64 - self.digit_bits)).astype(np.int64)
+        places = self.digit_bits * np.arange(self.digits)
+        return (digits.reshape(-1, self.trees, self.digits) << places).sum(axis=2)
+
+    def leaders(self, labelled: DataFrame) -> DataFrame:
+        """For texts (node, labels) with a candidate: `leaders`, the lowest node under their prefix in each tree.
+
+        Two texts are candidates exactly if they have the same leader in some tree. The whole label meets the
+        target for a single link. A text among many near copies has many links to lose, so it shortens its prefix
+        until all of them are found with that probability. Texts that only share some boilerplate also crowd a
+        short prefix, but they part far sooner on the way down to the leaves than linked texts would, and stay.
+        """
+        spark = labelled.sparkSession
+        shortest = max(1, self.digits - _MAX_CLIMB)
+        leaves = labelled.select("node", F.posexplode("labels").alias("tree", "label"))
+        leaves = leaves.withColumn("root", self._prefix(shortest))
+        shared_roots = leaves.groupBy("tree", "root").count().where(F.col("count") > 1)
+        path = scratch_path(spark, "tries")
+        sharing = leaves.join(shared_roots.hint("rebalance"), ["tree", "root"], "left_semi").drop("root")
+        sharing.sortWithinPartitions("tree", "label").write.parquet(path)
+        sharing = spark.read.parquet(path)
+
+        lengths = range(shortest, self.digits + 1)
+        prefixes = F.array(*(F.struct(F.lit(n).alias("digits"), self._prefix(n).alias("prefix")) for n in lengths))
+        texts, digits = F.col("texts"), F.col("digits")
+        trie = (
+            sharing.groupBy("tree", "label")
+            .agg(F.count("*").alias("texts"), F.min("node").alias("leader"))
+            .select("tree", "texts", "leader", F.inline(prefixes))
+            .groupBy("tree", "digits", "prefix")
+            .agg(
+                F.sum(texts).alias("texts"),
+                F.min("leader").alias("leader"),
+                F.sum(texts * (texts - 1.0)).alias("leaf_pairs"),
+            )
+        )
+        missed_one_deeper = F.pow(1 - F.pow(F.lit(self.threshold), digits + 1), F.lit(self.trees))
+        falls_short = (texts - 1) * missed_one_deeper > 1 - self.recall
+        leaf_pairs_if_linked = texts * (texts - 1.0) * F.pow(F.lit(self.threshold), self.digits - digits)
+        looks_linked = F.col("leaf_pairs") >= leaf_pairs_if_linked / 4
+        stops = trie.where((texts > 1) & ((digits == self.digits) | (falls_short & looks_linked)))
+
+        reached = (
+            sharing.select("node", "tree", F.inline(prefixes))
+            .join(stops.hint("rebalance"), ["tree", "digits", "prefix"])
+            .groupBy("node")
+            .agg(F.sort_array(F.collect_list(F.struct("digits", "tree", "leader"))).alias("stops"))
+        )
+
+        def leader_in(tree: Column) -> Column:
+            shortest_stop = F.array_position("stops.tree", tree).cast("int") - 1
+            return F.coalesce(F.get("stops", shortest_stop).leader, F.col("node"))
+
+        trees = F.sequence(F.lit(0), F.lit(self.trees - 1))
+        return reached.select("node", F.transform(trees, leader_in).alias("leaders"))
+
+    def _prefix(self, digits: int) -> Column:
+        return F.shiftright("label", self.digit_bits * (self.digits - digits))
 
 
 def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,34 +343,39 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return arrays.gram_hashes(padded, width)[starts], arrays.bounds_of(counts)
 
 
+def _row_similarities(left: pa.Array, right: pa.Array, shingle_words: int) -> np.ndarray:
+    """The exact Jaccard similarity of the two texts in each row. Both must have words."""
+    hashes, bounds = shingles(Texts.of(pa.concat_arrays([left, right])), shingle_words)
+    kinds = np.unique(hashes, return_inverse=True)[1]
+    sides, rows = np.divmod(arrays.owners_of(bounds), len(left))
+    # Each shingle of a row once for each side that has it.
+    held = _distinct((kinds * len(left) + rows) * 2 + sides) // 2
+    is_new = arrays.changes(held)
+    either, both = (np.bincount(held[part] % len(left), minlength=len(left)) for part in (is_new, ~is_new))
+    return both / either
+
+
 def _verify_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     """For each text with a link in the tile: its links there, and the `root` of the texts they connect."""
     cell, left_block, right_block = (tile[name][0].as_py() for name in ("cell", "left", "right"))
-    nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+    nodes, blocks, copies, cores = (tile[name].to_numpy() for name in ("node", "block", "copies", "core"))
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     a, b = _owned_pairs(leaders, cell, np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block))
-    if left_block == right_block:
-        a, b = a[a < b], b[a < b]
-    similarity = _similarities(tile["text"], a, b, shingle_words) if len(a) else np.empty(0)
-    a, b, similarity = (values[similarity >= threshold] for values in (a, b, similarity))
-
-    # Seen from both ends, and ordered so that the closest partner of each text comes first.
-    ids = tile["doc_id"].combine_chunks()
-    own, other, similarity = np.append(a, b), np.append(b, a), np.tile(similarity, 2)
-    best = np.zeros(len(nodes))
-    np.maximum.at(best, own, similarity)
-    closest = np.flatnonzero(similarity == best[own])
-    closest = closest[np.lexsort((ids.fill_null(2**63 - 1).to_numpy()[other[closest]], own[closest]))]
-    closest = closest[arrays.changes(own[closest])]
-    linked = own[closest]
+    is_open = ((a < b) | (left_block != right_block)) & ((cores[a] != cores[b]) | (cores[a] < 0))
+    a, b = a[is_open], b[is_open]
+    if len(a):
+        is_link = _similarities(tile["text"], a, b, shingle_words) >= threshold
+        a, b = a[is_link], b[is_link]
+
+    own, other = np.append(a, b), np.append(b, a)
+    text_links = np.bincount(own, minlength=len(nodes))
+    linked = np.flatnonzero(text_links)
     return pa.table(
         {
             "node": nodes[linked],
             "root": _roots(nodes, a, b)[linked],
             "n_links": np.bincount(own, copies[other], len(nodes)).astype(np.int64)[linked],
-            "n_text_links": np.bincount(own, minlength=len(nodes))[linked],
-            "similarity": similarity[closest],
-            "closest_id": ids.take(other[closest]),
+            "n_text_links": text_links[linked],
         }
     )
 

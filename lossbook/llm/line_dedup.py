@@ -1,4 +1,4 @@
-"""Deleting runs of lines that the corpus has had before, by winnowing over line hashes, in Spark SQL alone.
+"""Deleting runs of lines that the corpus has had before, by winnowing over line hashes, with built-in functions only.
 
 Within each document, every window of lines selects the k-gram of lines with the lowest hash. Equal windows
 select the same one, so a repeated run always has a fingerprint that occurs twice. The positions of those
@@ -6,15 +6,21 @@ fingerprints are joined, extended to both sides, and matched with the first posi
 No position is ever paired with more than that one, so a passage in every document costs one row per copy.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import DOCUMENT, bound, keyed, later_occurrences, stored, unpacked, with_shared_key
-from lossbook.operators.joins import skew_join
+from lossbook.storage import releasing_shuffles, scratch_path
 
+_DOCUMENT = ["doc", "text_hash"]
 _PADDING = " \t\v\f\r"
 
 
+def dedup_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the runs of three or more lines that occurred before."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    return remove_repeated_lines(docs.select("doc_id", "text")).select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
 def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -> DataFrame:
     """Delete every line in a run of `min_run` or more lines that also starts earlier in the corpus.
 
@@ -27,71 +33,101 @@ def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -
     null; like an empty one it has no lines. Null ids come last, different texts under one id are ordered by
     their hash, and rows with the same id and text are one document with one result.
     """
-    return unpacked(
-        _cleaned(docs, min_run, gram),
-        text=F.col("text"),
-        n_lines=F.when(F.col("row.text") != "", F.size(F.split("row.text", "\n"))).otherwise(0).cast("long"),
-        n_removed_lines=F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long"),
+    n_lines = F.when(F.col("row.text") != "", F.size(F.split("row.text", "\n"))).otherwise(0)
+    cleaned = (
+        F.col("row")
+        .withField("text", F.col("text"))
+        .withField("n_lines", n_lines.cast("long"))
+        .withField("n_removed_lines", F.zeroifnull(F.array_size("deleted")).cast("long"))
     )
+    return _cleaned(docs, min_run, gram).select(cleaned.alias("row")).select("row.*")
 
 
 def without_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -> DataFrame:
     """The documents with the texts of `remove_repeated_lines`, except those that it leaves without a word."""
-    cleaned = _cleaned(docs, min_run, gram).where(F.col("deleted").isNull() | F.col("text").rlike(r"\S"))
-    return unpacked(cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))))
+    return (
+        _cleaned(docs, min_run, gram)
+        .where(F.col("deleted").isNull() | F.col("text").rlike(r"\S"))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )
 
 
 def _cleaned(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """The `keyed` documents with their new `text` and the numbers of their `deleted` lines, if any."""
+    """Each document's columns in the struct `row`, where no name can clash, its new `text` and its `deleted` lines."""
     if not 1 <= gram <= min_run:
         raise ValueError("gram must be between 1 and min_run")
-    rows = keyed(docs)
-    winnowed = bound(_hashed_lines(F.col("text")), lambda lines: _fingerprints(lines, min_run, gram))
-    fingerprints = stored(rows.select(*DOCUMENT, F.inline(winnowed)), "line-fingerprints")
-    shared = with_shared_key(fingerprints, "fingerprint")
-    runs = stored(shared.select(*DOCUMENT, "fingerprint", F.inline(_extensions(min_run, gram))), "line-runs")
-    repeats = later_occurrences(runs, ["fingerprint", "run"])
-    deleted = repeats.select(*DOCUMENT, F.explode(F.sequence("start", "last")).alias("line"))
-    per_document = stored(deleted.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("deleted")), "deleted-lines")
-    marked = skew_join(rows.drop("text"), per_document, DOCUMENT, "left")
-    shortened = bound(F.split("row.text", "\n"), _without_deleted)
+    spark = docs.sparkSession
+    work = scratch_path(spark, "repeated-lines")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+
+    with releasing_shuffles(spark):
+        _fingerprints(rows.select(*_DOCUMENT, "row.text"), min_run, gram).write.parquet(f"{work}/fingerprints")
+        fingerprints = spark.read.parquet(f"{work}/fingerprints")
+
+        # Here and below, a rebalance parts an aggregate from its join, which lets Spark split a hot passage.
+        shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+        matches = fingerprints.join(shared.hint("rebalance"), "fingerprint", "left_semi")
+        matches.select(*_DOCUMENT, "fingerprint", F.inline(_extensions(min_run, gram))).write.parquet(f"{work}/runs")
+        runs = spark.read.parquet(f"{work}/runs")
+
+        place = F.struct(*_DOCUMENT, "start")
+        firsts = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        deleted = (
+            runs.join(firsts.where(F.col("copies") > 1).hint("rebalance"), ["fingerprint", "run"])
+            .where(place > F.col("first"))
+            .select(*_DOCUMENT, F.explode(F.sequence("start", "last")).alias("line"))
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_set("line").alias("deleted"))
+        )
+        deleted.write.parquet(f"{work}/deleted")
+        deleted = spark.read.parquet(f"{work}/deleted")
+
+    def without_deleted(lines: Column) -> Column:
+        kept = F.array_except(_starts(lines, 1), F.col("deleted"))
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As the argument of a lambda the lines are split once, and not again for every line that is kept.
+    shortened = F.transform(F.array(F.split("row.text", "\n")), without_deleted)[0]
+    marked = rows.join(deleted, _DOCUMENT, "left")
     return marked.withColumn("text", F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(shortened))
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The `number` and `hash` of each line that is not blank."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+def _fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
+    """Each selected `fingerprint`, with the lines (number, hash) `around` it that a shortest run can reach."""
+    slack = min_run - gram
+    lines, grams = F.col("lines"), F.col("grams")
 
     def hashed(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-    return F.array_compact(F.transform(trimmed, hashed))
-
-
-def _starts(values: Column, width: int) -> Column:
-    """The positions from which `width` values follow."""
-    return F.when(F.size(values) >= width, F.sequence(F.lit(0), F.size(values) - width)).otherwise(F.array())
-
+    def gram_from(start: Column) -> Column:
+        name = F.xxhash64(*(lines[start + step].hash for step in range(gram)))
+        return F.struct(name.alias("hash"), start.alias("at"))
 
-def _fingerprints(lines: Column, min_run: int, gram: int) -> Column:
-    """Each selected `fingerprint` with the lines `around` it that a shortest run through it can reach."""
-    slack = min_run - gram
+    def lowest_from(start: Column) -> Column:
+        return F.array_min(F.array(*(grams[start + step] for step in range(slack + 1)))).at
 
-    def select(grams: Column) -> Column:
-        def lowest(start: Column) -> Column:
-            places = [start + step for step in range(slack + 1)]
-            return F.array_min(F.array(*(F.struct(grams[at].alias("hash"), at.alias("at")) for at in places))).at
+    def described(at: Column) -> Column:
+        around = F.array(*(F.get(lines, at + step) for step in range(-slack, min_run)))
+        return F.struct(grams[at].hash.alias("fingerprint"), around.alias("around"))
 
-        def described(at: Column) -> Column:
-            around = F.array(*(F.get(lines, at + step) for step in range(-slack, min_run)))
-            return F.struct(grams[at].alias("fingerprint"), around.alias("around"))
-
-        return F.transform(F.array_distinct(F.transform(_starts(lines, min_run), lowest)), described)
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    minima = F.array_distinct(F.transform(_starts(lines, min_run), lowest_from))
+    return (
+        texts.withColumn("lines", F.array_compact(F.transform(trimmed, hashed)))
+        .withColumn("grams", F.transform(_starts(lines, gram), gram_from))
+        .select(*_DOCUMENT, F.inline(F.transform(minima, described)))
+    )
 
-    def gram_hash(start: Column) -> Column:
-        return F.xxhash64(*(lines[start + step].hash for step in range(gram)))
 
-    return bound(F.transform(_starts(lines, gram), gram_hash), select)
+def _starts(values: Column, width: int) -> Column:
+    """The positions from which `width` values follow."""
+    return F.when(F.size(values) >= width, F.sequence(F.lit(0), F.size(values) - width)).otherwise(F.array())
 
 
 def _extensions(min_run: int, gram: int) -> Column:
@@ -107,8 +143,3 @@ def _extensions(min_run: int, gram: int) -> Column:
         run = F.struct(name.alias("run"), start.alias("start"), last.alias("last"))
         runs.append(F.when(start.isNotNull() & last.isNotNull(), run))
     return F.array_compact(F.array(*runs))
-
-
-def _without_deleted(lines: Column) -> Column:
-    kept = F.array_except(_starts(lines, 1), F.col("deleted"))
-    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")

@@ -1,11 +1,10 @@
-"""Packing documents into training sequences online, in bounded space and without a shuffle.
+"""Packing documents into training sequences online, in bounded space and without shuffling the corpus.
 
 Each partition keeps a fixed number of open windows. A piece goes into the fullest window that has room
 for it. If none has, the fullest window is emitted to make way for a new one. The windows that are still
 open when the partitions end are merged in a second, small pass.
 """
 
-import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -16,14 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lossbook.llm.frames import stored
-from lossbook.llm.tokenizing import ID, Encoder
+from lossbook.llm.tokenizing import ID, Encoder, vocabulary_file
 from lossbook.session import ship_library
+from lossbook.storage import scratch_path
 
+# The tokenizer's file, and the id that ends a document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 # One task merges the leftovers of this many partitions.
 MERGE_FAN_IN = 32
 
@@ -32,9 +33,74 @@ _SEQUENCES = pa.schema(
     [("sequence_id", pa.int64()), ("n_tokens", pa.int64()), ("pieces", pa.list_(_PIECE)), ("ids", pa.binary())]
 )
 _SEQUENCES_PER_BATCH = 256
+# A sequence's id is its partition, shifted by this many bits, plus its number there.
+_PARTITION_SHIFT = 32
 _free = attrgetter("free")
 
 
+def pack_documents(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4096 ids, and list each piece with a checksum of its packed ids."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    encoder = Encoder.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
+    return as_pieces(pack_sequences(docs, encoder, end_id=END_ID)).drop("ids")
+
+
+def pack_sequences(
+    docs: DataFrame, encoder: Encoder, *, end_id: int, length: int = 4096, open_windows: int = 64, max_padding: int = 32
+) -> DataFrame:
+    """Tokenize documents and pack them into sequences of at most `length` ids.
+
+    A row is a sequence: a unique `sequence_id`, its `n_tokens`, its `ids` as little-endian unsigned 32-bit
+    integers without padding, and its `pieces` (doc_id, start, length, doc_tokens, offset) in order.
+
+    A document is cut only if it is longer than a sequence, or to top up a window that would otherwise be
+    emitted with more than `max_padding` free places. So all sequences but one per `MERGE_FAN_IN` partitions
+    need at most that much padding. Every row is packed, also a repeated one or one with a null `doc_id`.
+    A null or empty text is just `end_id`, other columns are ignored, and no documents give no sequences.
+    """
+    if length < 1 or open_windows < 1 or max_padding < 0:
+        raise ValueError("length and open_windows must be positive, and max_padding must not be negative")
+    spark = docs.sparkSession
+    ship_library(spark)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            Piece(doc_id, 0, len(ids), ids)
+            for batch in batches
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"], end_id))
+        )
+        sequence_ids = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
+        return _as_batches(sequence_ids, best_fit(pieces, length, open_windows, max_padding))
+
+    def merge(leftovers: pa.Table) -> pa.Table:
+        rows = leftovers.sort_by("sequence_id").to_pylist()
+        pieces = [piece for row in rows for piece in _pieces_of(row)]
+        windows = merge_leftovers(pieces, length, open_windows, max_padding)
+        # Merged windows are fuller than the leftovers, so there are enough ids to reuse.
+        return pa.Table.from_batches(_as_batches((row["sequence_id"] for row in rows), windows), _SEQUENCES)
+
+    schema, path = from_arrow_schema(_SEQUENCES), scratch_path(spark, "sequences")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema).write.parquet(path)
+    sequences = spark.read.schema(schema).parquet(path)
+
+    is_leftover = F.col("n_tokens") < length - max_padding
+    merged = (
+        sequences.where(is_leftover)
+        .withColumn("merger", F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / MERGE_FAN_IN))
+        .groupBy("merger")
+        .applyInArrow(merge, schema)
+    )
+    return sequences.where(~is_leftover).unionByName(merged)
+
+
+def as_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the sequences, with its own `ids` cut from the sequence's and their `ids_crc32`."""
+    own_ids = F.substring("ids", ID.itemsize * F.col("offset") + 1, ID.itemsize * F.col("length"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 class Piece(NamedTuple):
     """The `ids` from position `start` of a document that has `doc_tokens` in all."""
 
@@ -43,11 +109,6 @@ class Piece(NamedTuple):
     doc_tokens: int
     ids: np.ndarray
 
-    def split(self, size: int) -> tuple["Piece", "Piece"]:
-        """The first `size` ids, copied so that they keep no larger array alive, and the rest."""
-        head = Piece(self.doc_id, self.start, self.doc_tokens, self.ids[:size].copy())
-        return head, Piece(self.doc_id, self.start + size, self.doc_tokens, self.ids[size:])
-
 
 @dataclass
 class Window:
@@ -56,10 +117,11 @@ class Window:
 
     def fill(self, piece: Piece) -> Piece:
         """Take as much of the piece as fits and return the rest."""
-        head, rest = piece.split(self.free)
-        self.pieces.append(head)
-        self.free -= len(head.ids)
-        return rest
+        # The ids are copied so that an open window keeps no larger array alive.
+        taken = piece.ids[: self.free].copy()
+        self.pieces.append(Piece(piece.doc_id, piece.start, piece.doc_tokens, taken))
+        self.free -= len(taken)
+        return Piece(piece.doc_id, piece.start + len(taken), piece.doc_tokens, piece.ids[len(taken) :])
 
 
 def best_fit(pieces: Iterable[Piece], length: int, open_windows: int, max_padding: int) -> Iterator[Window]:
@@ -96,54 +158,6 @@ def merge_leftovers(pieces: list[Piece], length: int, open_windows: int, max_pad
     yield from best_fit(loose, length, 1, max_padding)
 
 
-def pack_sequences(
-    docs: DataFrame, encoder: Encoder, *, end_id: int, length: int = 4096, open_windows: int = 64, max_padding: int = 32
-) -> DataFrame:
-    """Tokenize documents and pack them into sequences of at most `length` ids.
-
-    A row is a sequence: a unique `sequence_id`, its `n_tokens`, its `ids` as little-endian unsigned 32-bit
-    integers without padding, and its `pieces` (doc_id, start, length, doc_tokens, offset) in order.
-
-    A document is cut only if it is longer than a sequence, or to top up a window that would otherwise be
-    emitted with more than `max_padding` free places. So all sequences but one per `MERGE_FAN_IN` partitions
-    need at most that much padding. Every row is packed, also a repeated one or one with a null `doc_id`.
-    A null or empty text is just `end_id`, and no documents give no sequences.
-    """
-    if length < 1 or open_windows < 1 or max_padding < 0:
-        raise ValueError("length and open_windows must be positive, and max_padding must not be negative")
-    ship_library(docs.sparkSession)
-    limits = (length, open_windows, max_padding)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            Piece(doc_id, 0, len(ids), ids)
-            for batch in batches
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"], end_id))
-        )
-        return _as_batches(count(TaskContext.get().partitionId() << 32), best_fit(pieces, *limits))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["sequence_id"])
-        pieces = [piece for row in rows for piece in _pieces_of(row)]
-        # Merged windows are fuller than the leftovers, so there are enough ids to reuse.
-        return _as_batches((row["sequence_id"] for row in rows), merge_leftovers(pieces, *limits))
-
-    schema = from_arrow_schema(_SEQUENCES)
-    sequences = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema), "sequences")
-    is_leftover = F.col("n_tokens") < length - max_padding
-    merge_tasks = max(1, math.ceil(len(sequences.inputFiles()) / MERGE_FAN_IN))
-    merged = sequences.where(is_leftover).coalesce(merge_tasks).mapInArrow(merge, schema)
-    return sequences.where(~is_leftover).unionByName(stored(merged, "merged-sequences"))
-
-
-def as_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with its own `ids` cut from the sequence's and their `ids_crc32`."""
-    own_ids = F.expr(f"substring(ids, {ID.itemsize} * offset + 1, {ID.itemsize} * length)")
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
-
-
 def _as_batches(sequence_ids: Iterator[int], windows: Iterator[Window]) -> Iterator[pa.RecordBatch]:
     rows = (_as_row(next(sequence_ids), window) for window in windows)
     while batch := list(islice(rows, _SEQUENCES_PER_BATCH)):

@@ -1,17 +1,23 @@
-"""Judging documents by their statistics: two fixed rules, then boosted trees learnt from labelled examples."""
+"""Judging documents by their statistics: two fixed rules, then gradient-boosted trees learnt from labelled examples.
+
+The trees are fitted on the driver to a bounded sample of feature rows, with monotonic constraints on the
+features that can only be a bad sign. They are kept as flat numpy node arrays, so that a task scores a whole
+batch of documents with a handful of array operations, and the corpus is judged in one pass without a shuffle.
+"""
 
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import WHITE_SPACE, Texts, Words, byte_set
-from lossbook.llm.boosting import Boosting, Trees
-from lossbook.llm.frames import bounded_sample, kept_by, packed, text_function, unpacked
+from lossbook.session import ship_library
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Each feature is one statistic divided by another. Direction -1: more of it never makes a document better.
@@ -39,37 +45,60 @@ _BYTE_CLASSES = {
     "n_punctuation": byte_set(string.punctuation.encode()),
 }
 _IN_LINE = ~byte_set(b"\n")
+_MEASURED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
+
+
+def judge_document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Learn quality from the labelled documents, and give every document its counts and verdict."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    judged = score_quality(docs, train_quality_model(docs, labels))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, boosting: Boosting = Boosting()
-) -> Trees:
+    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, boosting: "Boosting | None" = None
+) -> "Trees":
     """Fit trees to the documents that `labels` (doc_id, quality) marks as good (1) or bad (0).
 
     At most `max_training_rows` of them are used, chosen by a hash of the id, and only their features are
     collected. Null ids and labels are ignored, and a document labelled both ways is bad. Without any
     labelled document the model scores 0.5 for all.
     """
-    known = labels.select("doc_id", F.col("quality").cast("int")).dropna()
-    merged = known.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    present = merged.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(bounded_sample(present, max_training_rows, "doc_id"))
+    ship_library(docs.sparkSession)
+    labelled = (
+        labels.select("doc_id", F.col("quality").cast("int"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+    )
+    # The ids are thinned before they are sorted, so that step does not grow with the corpus.
+    thinning = max(1, labelled.count() // (2 * max_training_rows))
+    chosen = labelled.where(F.xxhash64("doc_id") % thinning == 0).orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
 
-    def as_lists(texts: Texts) -> pa.Array:
-        return arrays.lists(features_of(statistics(texts)).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+    @F.arrow_udf("array<double>")
+    def describe(column: pa.Array) -> pa.Array:
+        features = np.concatenate([features_of(statistics(texts)) for texts in Texts.of(column).slices()])
+        return arrays.lists(features.ravel(), np.arange(len(features) + 1) * len(FEATURES))
 
-    describe = text_function(docs.sparkSession, as_lists, "array<double>")
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    examples = labelled.groupBy("doc_id", "label").agg(F.min(describe("text")).alias("features"))
+    examples = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "label", describe("text").alias("features"))
+        .groupBy("doc_id", "label")
+        .agg(F.min("features").alias("features"))
+    )
     sample = examples.toArrow().sort_by("doc_id")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-    return boosting.fit(features, sample["label"].to_numpy() > 0, [direction for *_, direction in FEATURES.values()])
+    directions = [direction for _, _, direction in FEATURES.values()]
+    return (boosting or Boosting()).fit(features, sample["label"].to_numpy() > 0, directions)
 
 
 def score_quality(
-    docs: DataFrame, model: Trees, *, min_words: int = 50, max_repeat_percent: int = 50, min_score: float = 0.5
+    docs: DataFrame, model: "Trees", *, min_words: int = 50, max_repeat_percent: int = 50, min_score: float = 0.5
 ) -> DataFrame:
-    """Add each document's counts and verdict, in one pass without a shuffle.
+    """Add each document's counts and verdict.
 
     - `n_words` and `word_chars`: the runs between ASCII white space, and the code points in them.
     - `n_symbols`: the characters among `#*$%&|<>`.
@@ -78,24 +107,40 @@ def score_quality(
     - `base_failed`: fewer than `min_words` words, or over `max_repeat_percent` of them in such windows.
     - `kept`: not `base_failed`, and the model's `quality_score` is at least `min_score`.
 
-    Rows are judged one by one, whatever their id. A null or empty text counts 0 throughout.
+    Rows are judged one by one on their whole text, whatever their id and however often they come. A null or
+    empty text counts 0 throughout.
     """
+    ship_library(docs.sparkSession)
+    return docs.withColumns(_judgement(model, min_words, max_repeat_percent, min_score))
+
+
+def drop_low_quality(
+    docs: DataFrame, model: "Trees", *, min_words: int = 50, max_repeat_percent: int = 50, min_score: float = 0.5
+) -> DataFrame:
+    """The documents that `score_quality` keeps, unchanged."""
+    ship_library(docs.sparkSession)
+    return docs.where(_judgement(model, min_words, max_repeat_percent, min_score)["kept"])
+
+
+def _judgement(model: "Trees", min_words: int, max_repeat_percent: int, min_score: float) -> dict[str, Column]:
+    """The columns of `score_quality`. They all come from one call, which Spark makes once per row."""
 
-    def judge(texts: Texts) -> pa.Array:
+    def measured(texts: Texts) -> pa.Array:
         found = statistics(texts)
         return arrays.records(**{name: found[name] for name in COUNTS}, score=model.probability(features_of(found)))
 
-    returns = f"struct<{', '.join(f'{name}: long' for name in COUNTS)}, score: double>"
-    judged = packed(docs, text_function(docs.sparkSession, judge, returns)("text").alias("found"))
-    found = F.col("found")
-    failed = (found.n_words < min_words) | (100 * found.n_repeat_words > max_repeat_percent * found.n_words)
-    verdict = {"base_failed": failed, "kept": ~failed & (found.score >= min_score), "quality_score": found.score}
-    return unpacked(judged, **{name: found[name] for name in COUNTS}, **verdict)
-
+    @F.arrow_udf(_MEASURED)
+    def measure(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measured(texts) for texts in Texts.of(column).slices()])
 
-def drop_low_quality(docs: DataFrame, model: Trees, **limits: float) -> DataFrame:
-    """The documents that `score_quality` keeps, unchanged."""
-    return kept_by(docs, lambda rows: score_quality(rows, model, **limits).where("kept"))
+    found = measure("text")
+    failed = (found.n_words < min_words) | (100 * found.n_repeat_words > max_repeat_percent * found.n_words)
+    return {
+        **{name: found[name] for name in COUNTS},
+        "base_failed": failed,
+        "kept": ~failed & (found.score >= min_score),
+        "quality_score": found.score,
+    }
 
 
 def statistics(texts: Texts) -> dict[str, np.ndarray]:
@@ -136,3 +181,120 @@ def _repeat_words(words: Words) -> np.ndarray:
     again = ~arrays.changes(windows[order])
     repeated = starts[order[again | np.roll(again, -1)]]
     return arrays.group_sums(arrays.covered(repeated, repeated + _REPEAT_WINDOW, len(words)), words.bounds)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The nodes of all trees side by side. A leaf is its own child, so every walk takes `depth` steps."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+    depth: int
+    bias: float
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        """For each row of features, the chance of a yes. All rows walk all trees at once."""
+        nodes = np.tile(self.roots, (len(features), 1))
+        for _ in range(self.depth):
+            goes_left = np.take_along_axis(features, self.feature[nodes], axis=1) <= self.threshold[nodes]
+            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+        return _sigmoid(self.bias + self.value[nodes].sum(axis=1))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Newton boosting of the logistic loss, with splits chosen among the quantiles of each feature."""
+
+    trees: int = 60
+    depth: int = 4
+    learning_rate: float = 0.2
+    bins: int = 128
+    min_leaf_rows: int = 5
+    shrinkage: float = 1.0
+
+    def fit(self, features: np.ndarray, labels: np.ndarray, directions: Sequence[int]) -> Trees:
+        """Fit the trees. A feature whose direction is 1 can only raise the result, and -1 only lower it.
+
+        Without rows the result is 0.5 everywhere.
+        """
+        bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        grower = _Grower(self, features, np.asarray(directions))
+        margins, roots = np.full(len(labels), bias), []
+        for _ in range(self.trees):
+            roots.append(len(grower.nodes))
+            predicted = _sigmoid(margins)
+            margins += grower.add_tree(labels - predicted, predicted * (1 - predicted))
+        return Trees(*map(np.array, zip(*grower.nodes)), np.array(roots), self.depth, bias)
+
+
+class _Grower:
+    """Appends trees to `nodes`, as tuples of (feature, threshold, left, right, value)."""
+
+    def __init__(self, settings: Boosting, features: np.ndarray, directions: np.ndarray) -> None:
+        self.settings = settings
+        self.directions = directions
+        self.nodes: list[tuple] = []
+        levels = np.linspace(0, 1, settings.bins + 1)[1:-1]
+        self.cuts = np.array([_cuts(column, levels) for column in features.T])
+        self.binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, features.T)])
+
+    def add_tree(self, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Grow one tree and return what it adds to the margin of each row."""
+        totals = np.stack([residuals, weights, np.ones(len(weights))])
+        steps = np.zeros(len(weights))
+
+        def grow(rows: np.ndarray, depth: int, low: float, high: float) -> int:
+            node = len(self.nodes)
+            steps[rows] = step = self.settings.learning_rate * self._best(totals[:, rows].sum(axis=1), low, high)[0]
+            self.nodes.append((0, 0.0, node, node, step))
+            split = self._best_split(rows, totals[:, rows], low, high) if depth < self.settings.depth else None
+            if split:
+                feature, cut, middle = split
+                # All leaves on one side stay below `middle` and all on the other above, which keeps the tree monotone.
+                below, above, free = (low, middle), (middle, high), (low, high)
+                limits = {1: (below, above), -1: (above, below), 0: (free, free)}[self.directions[feature]]
+                goes_left = self.binned[rows, feature] <= cut
+                left = grow(rows[goes_left], depth + 1, *limits[0])
+                right = grow(rows[~goes_left], depth + 1, *limits[1])
+                self.nodes[node] = (feature, self.cuts[feature, cut], left, right, 0.0)
+            return node
+
+        grow(np.arange(len(weights)), 0, -np.inf, np.inf)
+        return steps
+
+    def _best(self, sums: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best leaf value within the limits for summed residuals and weights, and the loss that it saves."""
+        residual, weight = sums[0], sums[1] + self.settings.shrinkage
+        value = np.clip(residual / weight, low, high)
+        return value, value * (residual - weight * value / 2)
+
+    def _best_split(self, rows: np.ndarray, totals: np.ndarray, low: float, high: float) -> tuple | None:
+        features, bins = len(self.directions), self.settings.bins
+        cells = (self.binned[rows] + np.arange(features) * bins).ravel()
+        histograms = [np.bincount(cells, np.repeat(total, features), features * bins) for total in totals]
+        running = np.reshape(histograms, (3, features, bins)).cumsum(axis=2)
+        whole, left = running[:, :, -1:], running[:, :, :-1]
+        right = whole - left
+        (left_value, left_saved), (right_value, right_saved) = self._best(left, low, high), self._best(right, low, high)
+        gain = left_saved + right_saved - self._best(whole, low, high)[1]
+        gain[np.minimum(left[2], right[2]) < self.settings.min_leaf_rows] = 0
+        gain[self.directions[:, None] * (right_value - left_value) < 0] = 0
+        best = np.unravel_index(gain.argmax(), gain.shape)
+        return (*best, (left_value[best] + right_value[best]) / 2) if gain[best] > 1e-9 else None
+
+
+def _cuts(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between each quantile and the next larger value."""
+    distinct = np.unique(values)
+    if not len(distinct):
+        return np.zeros(len(levels))
+    at = np.searchsorted(distinct, np.quantile(values, levels, method="lower"))
+    return (distinct[at] + distinct.take(at + 1, mode="clip")) / 2
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2

@@ -1,41 +1,52 @@
-"""Removing every passage that the corpus has had before, found through the symbols of recompression.
+"""Removing every passage that the corpus has had before, found through recompression (Jeż, 2015).
 
-1. Each window of words takes an interior high-level symbol as its anchor (see `recompression`). Neighbouring
-   windows mostly take the same one and travel as one stretch, so there is a row for every sixth word or so.
-2. Equal windows have equal anchors, so only stretches with a shared anchor can hold a repeat.
-3. If all stretches of an anchor have the same name, they are copies and all but the first are repeats. That
-   settles the inside of long repeats. The rest lie where copies part, and are verified window by window.
+Recompression works in rounds that replace runs, then pairs, of symbols by new symbols. A symbol's name is a
+hash of what it replaces, and a bit of the name says whether it is the left or the right half of a pair in a
+round. Names thus agree across the whole corpus, and all rounds run in one pass without a shuffle between them.
+
+Equal passages are compressed alike except near their ends, where the text around them has a say. Every symbol
+therefore carries its context: the span of words that was consulted to make it. A symbol whose context lies
+within a window is interior to it, and all copies of the window have the same interior symbols.
 
-Two passages count as equal if both their anchors and their own names are, which makes 128 bits.
+1. Each window of words takes an interior high-level symbol as its anchor. Neighbouring windows mostly take
+   the same one and travel as one stretch, so there is a row for every sixth word or so.
+2. Equal windows have equal anchors, so only stretches with a shared anchor can hold a repeat.
+3. If all stretches of an anchor have the same 64-bit hash of their words, they are copies and all but the first
+   are repeats. That settles the inside of long repeats.
+4. The other stretches lie where copies part, and are verified window by window.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
-from lossbook.llm.arrays import Texts, Words
-from lossbook.llm.frames import DOCUMENT, keyed, later_occurrences, stored, unpacked, with_shared_key
-from lossbook.llm.recompression import window_anchors
-from lossbook.operators.joins import skew_join
+from lossbook.llm.arrays import Texts, Words, changes, mix, pair_hashes
 from lossbook.session import ship_library
+from lossbook.storage import releasing_shuffles, scratch_path
 
-_STRETCHES = "doc long, tie long, start int, windows int, anchor long, name long"
-_CUT = "struct<text: string, n_words: long, n_removed: long, spans: array<struct<start: long, end: long>>>"
+# Past this many rounds hardly any context still fits in a window.
+ROUNDS = 7
 
+_DOCUMENT = ["doc", "text_hash"]
+_STRETCHES = "doc long, text_hash long, start int, windows int, anchor long, name long"
+_CUT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
+_NONE = np.iinfo(np.uint64).max
 
-class Windows(NamedTuple):
-    """Windows of words: their first word, their name, their anchor's name and which occurrence of it that is."""
 
-    starts: np.ndarray
-    names: np.ndarray
-    anchors: np.ndarray
-    occurrences: np.ndarray
+def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, how many words lie in 20-word passages seen before, and a digest of the other words."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    cleaned = remove_repeated_passages(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    # The pattern passes over single spaces, which are most of the white space and need no change.
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def remove_repeated_passages(docs: DataFrame, *, window: int = 20, anchor_words: int = 6) -> DataFrame:
@@ -53,10 +64,43 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 20, anchor_words:
     if window < 1 or anchor_words < 1:
         raise ValueError("window and anchor_words must be positive")
     ship_library(docs.sparkSession)
-    rows = keyed(docs)
-    texts = rows.drop("row")
+    # The caller's columns travel in a struct, where no working column can clash with them.
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    with releasing_shuffles(docs.sparkSession):
+        repeats = _repeated_stretches(rows.select(*_DOCUMENT, "row.text"), window, anchor_words)
+
+    @F.arrow_udf(_CUT)
+    def cut(text: pa.Array, stretches: pa.Array) -> pa.Array:
+        sliced = _with_words([pa.record_batch({"text": text, "stretches": stretches})])
+        return pa.concat_arrays([_without_repeats(batch, words, window) for batch, words in sliced])
+
+    cleaned = (
+        F.col("row")
+        .withField("text", F.when(F.col("row.text").isNotNull(), F.col("result.text")))
+        .withField("n_words", F.col("result.n_words"))
+        .withField("n_removed", F.col("result.n_removed"))
+        .withField("removed_spans", F.col("result.spans"))
+    )
+    return (
+        rows.join(repeats, _DOCUMENT, "left")
+        .withColumn("result", cut("row.text", "stretches"))
+        .select(cleaned.alias("row"))
+        .select("row.*")
+    )
+
+
+def _repeated_stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """For each document that has any: the `stretches` (start, windows) whose windows also start earlier."""
+    spark = texts.sparkSession
+    work = scratch_path(spark, "repeated-passages")
+    place = F.struct(*_DOCUMENT, "start")
+    listed = F.collect_set(F.struct("start", "windows")).alias("stretches")
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _with_words(batches):
             yield _as_stretches(batch, words, _windows(words, window, anchor_words))
 
@@ -66,33 +110,124 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 20, anchor_words:
             asked = np.flatnonzero(_window_starts(words, batch["stretches"])[windows.starts])
             yield _as_stretches(batch, words, Windows(*(part[asked] for part in windows[:3]), occurrences=asked))
 
-    @F.arrow_udf(_CUT)
-    def cut(text: pa.Array, repeats: pa.Array) -> pa.Array:
-        sliced = _with_words([pa.record_batch({"text": text, "stretches": repeats})])
-        return pa.concat_arrays([_without_repeats(batch, words, window) for batch, words in sliced])
+    texts.mapInArrow(all_stretches, _STRETCHES).write.parquet(f"{work}/stretches")
+    stretches = spark.read.parquet(f"{work}/stretches")
+
+    # Here and below, a rebalance parts an aggregate from its join, which lets Spark split a hot anchor.
+    shared_anchors = stretches.groupBy("anchor").count().where(F.col("count") > 1)
+    stretches.join(shared_anchors.hint("rebalance"), "anchor", "left_semi").write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
+
+    anchors = shared.groupBy("anchor").agg(F.min(place).alias("first"), (F.min("name") == F.max("name")).alias("alike"))
+    suspects = shared.join(anchors.hint("rebalance"), "anchor").where((place > F.col("first")) | ~F.col("alike"))
+    suspects.select(*_DOCUMENT, "start", "windows", "alike").write.parquet(f"{work}/suspects")
+    suspects = spark.read.parquet(f"{work}/suspects")
+
+    unsettled = suspects.where(~F.col("alike")).groupBy(*_DOCUMENT).agg(listed)
+    windows = texts.join(unsettled.hint("rebalance"), _DOCUMENT).mapInArrow(single_windows, _STRETCHES)
+    windows.write.parquet(f"{work}/windows")
+    windows = spark.read.parquet(f"{work}/windows")
+
+    firsts = windows.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    repeated = windows.join(firsts.where(F.col("copies") > 1).hint("rebalance"), ["anchor", "name"])
+    later = repeated.where(place > F.col("first"))
+    repeats = suspects.where(F.col("alike")).unionByName(later, allowMissingColumns=True)
+    repeats.groupBy(*_DOCUMENT).agg(listed).write.parquet(f"{work}/repeats")
+    return spark.read.parquet(f"{work}/repeats")
+
+
+@dataclass(frozen=True)
+class Symbols:
+    """Symbol `i` stands for the words from `edges[i]` up to `edges[i + 1]`; its context is [low[i], high[i])."""
+
+    names: np.ndarray
+    edges: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: np.ndarray) -> "Symbols":
+        edges = np.arange(len(words) + 1, dtype=np.int32)
+        return cls(words, edges, edges[:-1], edges[1:])
+
+    def with_runs_named(self, words: np.ndarray) -> "Symbols":
+        """Replace each run of one symbol by a symbol for it and its length."""
+        first, last = _groups(changes(self.names))
+        names = self.names[first]
+        runs = np.flatnonzero(last > first)
+        names[runs] = pair_hashes(names[runs], mix(last[runs] - first[runs]))
+        # Mostly the one word next to a run shows that it ends there. Otherwise the whole neighbour is consulted.
+        start, end = self.edges[first], self.edges[last + 1]
+        unsure_before = words.take(start - 1, mode="clip") == words[end - 1]
+        unsure_after = words.take(end, mode="clip") == words[start]
+        low, high = self._context(first - unsure_before, last + unsure_after)
+        return self._replaced(first, names, np.minimum(low, start - 1), np.maximum(high, end + 1))
+
+    def with_pairs_named(self, pair_names: np.ndarray, round_number: int) -> "Symbols":
+        """Replace each left symbol that is followed by a right symbol, together with that one."""
+        is_left = (self.names >> np.uint64(round_number)) & np.uint64(1) == 1
+        first, last = _groups(np.concatenate([[True], ~is_left[:-1] | is_left[1:]]))
+        names = np.where(last > first, pair_names.take(first, mode="clip"), self.names[first])
+        # A symbol stays single because of the neighbour that it might have paired with.
+        return self._replaced(first, names, *self._context(first - ~is_left[first], last + is_left[last]))
+
+    def _context(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context of the symbols `first` to `last`. One beyond either end lies outside every window."""
+        beyond = self.edges[-1:] + 1
+        return np.concatenate([self.low, -beyond])[first], np.concatenate([self.high, beyond])[last]
+
+    def _replaced(self, first: np.ndarray, names: np.ndarray, low: np.ndarray, high: np.ndarray) -> "Symbols":
+        return Symbols(names, np.concatenate([self.edges[first], self.edges[-1:]]), low, high)
+
+
+def _groups(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last member of each group."""
+    first = np.flatnonzero(opens)
+    return first, np.append(first[1:], len(opens)) - 1
+
+
+def window_anchors(words: np.ndarray, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose for each window of word hashes an anchor: an interior pair of symbols of `min_words` or more.
+
+    Returns the names of all such pairs, and for each window start the number of its pair, or -1 if it has
+    none. The choice depends on the window's words alone. It prefers a narrow context, which many neighbouring
+    windows hold too, so that they share their anchor.
+    """
+    names, low, width = _long_pairs(words, window, min_words)
+    ranks = width.astype(np.uint64) << np.uint64(48) | names >> np.uint64(48) << np.uint64(32)
+    ranks |= np.arange(len(names), dtype=np.uint64)
+    best = np.full(len(words), _NONE)
+    for reach in range(min_words, window + 1):
+        best[:-1] = np.minimum(best[:-1], best[1:])
+        fitting = np.flatnonzero(width == reach)
+        np.minimum.at(best, low[fitting], ranks[fitting])
+    return names, best.astype(np.uint32).view(np.int32)
+
+
+def _long_pairs(words: np.ndarray, window: int, min_words: int) -> list[np.ndarray]:
+    """The name, context start and context width of the neighbouring symbols, from all rounds, that can be anchors."""
+    symbols = Symbols.of_words(words)
+    found = [(words[:0], symbols.low[:0], symbols.low[:0])]
+    for round_number in range(ROUNDS):
+        if len(symbols.names) > 1:
+            symbols = symbols.with_runs_named(words)
+        if len(symbols.names) < 2:
+            break
+        names = pair_hashes(symbols.names[:-1], symbols.names[1:])
+        low, width = symbols.low[:-1], symbols.high[1:] - symbols.low[:-1]
+        usable = np.flatnonzero((symbols.edges[2:] - symbols.edges[:-2] >= min_words) & (width <= window) & (low >= 0))
+        found.append((names[usable], low[usable], width[usable]))
+        symbols = symbols.with_pairs_named(names, round_number)
+    return [np.concatenate(parts) for parts in zip(*found)]
 
-    shared = stored(with_shared_key(texts.mapInArrow(stretches, _STRETCHES), "anchor"), "shared-stretches")
-    place = F.struct(*DOCUMENT, "start")
-    anchors = shared.groupBy("anchor").agg(F.min(place).alias("first"), F.expr("min(name) = max(name) AS alike"))
-    suspect = skew_join(shared, anchors, ["anchor"]).where((place > F.col("first")) | ~F.col("alike"))
-    suspect = stored(suspect.select(*DOCUMENT, "start", "windows", "alike"), "suspect-stretches")
-
-    unsettled = skew_join(texts, _per_document(suspect.where("NOT alike")), DOCUMENT)
-    compared = stored(unsettled.mapInArrow(single_windows, _STRETCHES), "suspect-windows")
-    repeats = suspect.where("alike").unionByName(later_occurrences(compared, ["anchor", "name"]), True)
-    marked = skew_join(rows.drop("text"), stored(_per_document(repeats), "repeats"), DOCUMENT, "left")
-    result = F.col("result")
-    return unpacked(
-        marked.withColumn("result", cut("row.text", "stretches")),
-        text=F.when(F.col("row.text").isNotNull(), result.text),
-        n_words=result.n_words,
-        n_removed=result.n_removed,
-        removed_spans=result.spans,
-    )
 
+class Windows(NamedTuple):
+    """Windows of words: their first word, their name, their anchor's name and which occurrence of it that is."""
 
-def _per_document(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
+    starts: np.ndarray
+    names: np.ndarray
+    anchors: np.ndarray
+    occurrences: np.ndarray
 
 
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -105,7 +240,7 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 def _continuing_runs(words: Words, window: int) -> np.ndarray:
     """Which windows equal the one just before, because one word fills both. They are repeats without any search."""
-    opens = arrays.changes(words.codes) | arrays.changes(words.owners)
+    opens = changes(words.codes) | changes(words.owners)
     runs = np.append(np.flatnonzero(opens), len(words))
     long = np.flatnonzero(np.diff(runs) > window)
     continuing = np.zeros(len(words), bool)
@@ -126,12 +261,12 @@ def _windows(words: Words, window: int, anchor_words: int) -> Windows:
 
 def _as_stretches(batch: pa.RecordBatch, words: Words, windows: Windows) -> pa.RecordBatch:
     """One row for consecutive windows with the same occurrence of an anchor, named by the sum of their names."""
-    gaps = arrays.changes(windows.starts - np.arange(len(windows.starts)))
-    first = np.flatnonzero(gaps | arrays.changes(windows.occurrences))
+    gaps = changes(windows.starts - np.arange(len(windows.starts)))
+    first = np.flatnonzero(gaps | changes(windows.occurrences))
     owners = words.owners[windows.starts[first]]
     return pa.record_batch(
         {
-            **{name: batch[name].take(owners) for name in DOCUMENT},
+            **{name: batch[name].take(owners) for name in _DOCUMENT},
             "start": (windows.starts[first] - words.bounds[owners]).astype(np.int32),
             "windows": np.diff(first, append=len(windows.starts)).astype(np.int32),
             "anchor": windows.anchors[first].view(np.int64),
@@ -153,7 +288,7 @@ def _window_starts(words: Words, stretches: pa.Array) -> np.ndarray:
 def _without_repeats(batch: pa.RecordBatch, words: Words, window: int) -> pa.Array:
     starts = np.flatnonzero(_window_starts(words, batch["stretches"]) | _continuing_runs(words, window))
     owners = words.owners[starts]
-    opens = arrays.changes(owners) | (starts - np.roll(starts, 1) > window)
+    opens = changes(owners) | (starts - np.roll(starts, 1) > window)
     first, end, owners = starts[opens], starts[np.roll(opens, -1)] + window, owners[opens]
     bounds = np.searchsorted(first, words.bounds)
 

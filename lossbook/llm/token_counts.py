@@ -13,19 +13,42 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts
-from lossbook.llm.frames import text_function
-from lossbook.llm.tokenizing import ChunkMemo
+from lossbook.llm.tokenizing import ChunkMemo, vocabulary_file
+from lossbook.session import ship_library
 
+VOCABULARY = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 # An unknown character scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
 
+def count_document_tokens(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in unigram tokens."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    vocabulary = UnigramVocabulary.from_file(vocabulary_file(VOCABULARY, tokenizer_dir))
+    return count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+
+
+def count_tokens(docs: DataFrame, vocabulary: "UnigramVocabulary") -> DataFrame:
+    """Add `n_tokens`, the length of each whole text without start or end tokens, in one pass without a shuffle.
+
+    Rows are counted one by one, whatever their id and however often they come. A null or empty text has 0.
+    """
+    ship_library(docs.sparkSession)
+
+    @F.arrow_udf("long")
+    def count(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([vocabulary.count_all(texts) for texts in Texts.of(column).slices()]))
+
+    return docs.withColumn("n_tokens", count("text"))
+
+
 class UnigramCounter:
     """Counts the pieces in the best segmentation of normalised text.
 
@@ -114,12 +137,3 @@ def _loaded(model: bytes) -> tuple[SentencePieceProcessor, UnigramCounter]:
     ordinary = [piece_id for piece_id in ids if not any(test(piece_id) for test in reserved)]
     scores = {processor.id_to_piece(piece_id): processor.get_score(piece_id) for piece_id in ordinary}
     return processor, UnigramCounter(scores, byte_fallback=any(map(processor.is_byte, ids)))
-
-
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Add `n_tokens`, the length of each whole text without start or end tokens, in one pass without a shuffle.
-
-    Rows are counted one by one, whatever their id. A null or empty text has 0.
-    """
-    count = text_function(docs.sparkSession, lambda texts: pa.array(vocabulary.count_all(texts)), "long")
-    return docs.withColumn("n_tokens", count("text"))

@@ -28,14 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossbook.errors import InputRejected
+from lossbook import InputRejected
 from lossbook.llm.arrays import SLICE_BYTES, bounds_of, even_spans
-from lossbook.llm.files import create_file, open_file
-from lossbook.llm.frames import bounded_sample, stored
-from lossbook.llm.tokenizing import ID, Encoder
+from lossbook.llm.tokenizing import ID, Encoder, vocabulary_file
 from lossbook.session import ship_library
-from lossbook.sources.storage import Folder
+from lossbook.storage import arrow_path, hadoop_path, names_in, scratch_path
 
+# The tokenizer's file, and the id that ends a document.
+TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 MAGIC = b"ZTOKENS1"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<i8"), ("n_tokens", "<u4")])
 # The dictionary is trained on the documents that need it: those with at most this much text.
@@ -45,13 +45,24 @@ _HEADER = struct.Struct("<8sB32s")
 _FOOTER = struct.Struct("<Q")
 # What the index holds in place of a null id, so that it stays sorted.
 _LAST_ID = 2**63 - 1
-_MANIFEST = "shard long, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, bytes long"
+_SHARDS = "shard long, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, bytes long"
+
+
+def store_token_ids(
+    spark: SparkSession, source: str, out_dir: str | None = None, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' ids to the store `<out_dir>/tokens`, and list each document as it is read back."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    encoder = Encoder.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
+    path = f"{out_dir or scratch_path(spark, 'output')}/tokens"
+    write_token_store(docs, encoder, path, end_id=END_ID)
+    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def write_token_store(
     docs: DataFrame,
     encoder: Encoder,
-    path: str | Folder,
+    path: str,
     *,
     end_id: int,
     level: int = 3,
@@ -62,22 +73,29 @@ def write_token_store(
 
     Each document's ids end with `end_id`; a null or empty text is just that. The dictionary is trained on at
     most `training_documents` short documents. Every row is stored: rows with the same `doc_id` are ordered by
-    a hash of their text, and null ids come last. No documents give a store without shards.
+    a hash of their text, and null ids come last. Other columns are ignored, and no documents give no shards.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    folder = Folder(spark, path)
-    if folder.names():
-        raise InputRejected(f"a token store needs a new or empty folder, and {folder} is not")
+    if names_in(spark, path):
+        raise InputRejected(f"a token store needs a new or empty folder, and {path} is not")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     stored_id = np.dtype("<u2") if max(encoder.highest_id, end_id) < 1 << 16 else ID
 
-    short = docs.where(F.octet_length("text") <= SHORT_TEXT_BYTES)
-    sample = bounded_sample(short, training_documents, "doc_id", "text").toArrow()["text"]
-    arrays = [ids.astype(stored_id).tobytes() for ids in encoder.encode(sample, end_id)]
-    dictionary = _train_dictionary(arrays, dictionary_bytes, level)
-    (folder / "dictionary").write_bytes(dictionary)
-    root, header = folder.qualified(), _HEADER.pack(MAGIC, stored_id.itemsize, hashlib.sha256(dictionary).digest())
+    # The documents are thinned where they are read, so what is sorted does not grow with the corpus.
+    thinning = max(1, docs.count() // (2 * training_documents))
+    sample = (
+        docs.where((F.xxhash64("doc_id") % thinning == 0) & (F.octet_length("text") <= SHORT_TEXT_BYTES))
+        .orderBy(F.xxhash64("doc_id", "text"))
+        .limit(training_documents)
+    )
+    examples = [ids.astype(stored_id).tobytes() for ids in encoder.encode(sample.toArrow()["text"], end_id)]
+    dictionary = _train_dictionary(examples, dictionary_bytes, level)
+    header = _HEADER.pack(MAGIC, stored_id.itemsize, hashlib.sha256(dictionary).digest())
+    files, root = arrow_path(hadoop_path(spark, path)[1].toString())
+    files.create_dir(root)
+    with files.open_output_stream(f"{root}/dictionary") as file:
+        file.write(dictionary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -89,48 +107,54 @@ def write_token_store(
             for batch in chain([first], batches)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"], end_id))
         )
-        with create_file(f"{root}/{name}") as file:
+        with files.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as file:
             file.write(header)
             totals = _write_documents(file, documents, dictionary, level)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **totals}])
 
-    order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]
-    ordered = docs.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = stored(ordered.mapInArrow(write_shard, _MANIFEST), "shards")
+    order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
+    shards = (
+        docs.withColumn("text_hash", F.xxhash64("text"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(write_shard, _SHARDS)
+    )
+    # One row per shard reaches this window.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet((folder / "manifest").path)
-    return spark.read.parquet((folder / "manifest").path)
+    shards.withColumn("start", start).write.parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")
 
 
-def read_token_store(spark: SparkSession, path: str | Folder, doc_ids: Sequence[int] | None = None) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """One row per stored document: `doc_id`, `start` (the ids stored before it), `n_tokens` and `ids`.
 
     `ids` holds little-endian unsigned 32-bit integers. With `doc_ids`, only the indexes of the shards that
     can hold them and their own frames are read. A shard of another dictionary or a damaged frame is an error.
     """
     ship_library(spark)
-    folder = Folder(spark, path)
-    root, dictionary = folder.qualified(), (folder / "dictionary").read_bytes()
+    files, root = arrow_path(hadoop_path(spark, path)[1].toString())
+    with files.open_input_file(f"{root}/dictionary") as file:
+        dictionary = file.read()
     wanted = None if doc_ids is None else np.unique(np.asarray(doc_ids, np.int64))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             if wanted is None or ((shard["first_doc_id"] <= wanted) & (wanted <= shard["last_doc_id"])).any():
-                with open_file(f"{root}/{shard['file']}") as file:
+                with files.open_input_file(f"{root}/{shard['file']}") as file:
                     yield from _read_documents(file, dictionary, shard["start"], wanted)
 
-    manifest = spark.read.parquet((folder / "manifest").path)
+    manifest = spark.read.parquet(f"{path}/manifest")
     if wanted is None:
         manifest = manifest.repartition(max(1, manifest.count()))
     return manifest.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _train_dictionary(arrays: list[bytes], size: int, level: int) -> bytes:
+def _train_dictionary(examples: list[bytes], size: int, level: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, arrays, k=200, d=6, level=level).as_bytes()
+        return zstandard.train_dictionary(size, examples, k=200, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
         # Too little to train on. zstandard also takes plain content as a dictionary.
-        return b"".join(arrays)[-size:]
+        return b"".join(examples)[-size:]
 
 
 def _write_documents(

@@ -1,28 +1,72 @@
-"""Allowing and blocking URLs by rules for a host and the start of a path.
+"""Allowing and blocking URLs by rules for a host and the start of a path, kept in a sorted digest array.
 
-The rules are kept in a `DigestArray`. A URL looks up its host and each parent domain, which tells the
-path lengths that have rules there, and then its path cut to each of these lengths. So the work per URL
-does not grow with the list, and the pages are not shuffled.
+Spark hashes, sorts and writes the rules as uncompressed Arrow files, and copies them once to each executor,
+where all Python workers map the same pages. A lookup is a vectorised binary search on 64-bit xxhash digests,
+confirmed against the stored string, so a hash collision can never give a wrong answer.
+
+A URL looks up its host and each parent domain, which tells the path lengths that have rules there, and then
+its path cut to each of these lengths. So the work per URL hardly grows with the list, and no page is shuffled.
 """
 
+import math
+import string
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lossbook.errors import InputRejected
-from lossbook.llm.digest_array import DigestArray
-from lossbook.llm.frames import packed, stored, unpacked
-from lossbook.llm.urls import lower_ascii, url_host, url_path
-from lossbook.operators.joins import skew_join
+from lossbook import InputRejected
+from lossbook.llm.arrays import ranges
+from lossbook.session import ship_library
+from lossbook.storage import application_folder, arrow_path, scratch_path
 
 VERDICTS = ("allow", "block")
-
+# The rules that apply where the caller gives none, as (host, path, verdict).
+DEFAULT_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+SHARD_BYTES = 64 << 20
+
+_URL_PARTS = "://([^/?#]*)([^?#]*)"
 # What an entry takes in the array apart from its key.
 _ENTRY_BYTES = 32
+# The seed of Spark's xxhash64.
+_SEED = 42
 _FIT = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
 
+def judge_page_urls(spark: SparkSession, source: str, *, rules: DataFrame | None = None) -> DataFrame:
+    """The verdict on every page's URL. A URL that no rule fits is allowed."""
+    pages = spark.read.parquet(f"{source}/pages.parquet")
+    if rules is None:
+        rules = spark.createDataFrame(DEFAULT_RULES, "host string, path string, verdict string")
+    return filter_urls(pages.select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def url_host(url: str) -> Column:
+    """What follows the first `://` up to `/`, `?`, `#` or the end, with A-Z lower-cased. Empty without a `://`."""
+    host = F.regexp_extract(url, _URL_PARTS, 1)
+    return F.coalesce(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+
+
+def url_path(url: str) -> Column:
+    """What follows the host up to `?`, `#` or the end. Empty without a `://`."""
+    return F.coalesce(F.regexp_extract(url, _URL_PARTS, 2), F.lit(""))
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", max_bytes: int = 2 << 30) -> DataFrame:
     """Add each page's `host` and `path`, the `rule` that decides it (as in `example.org/es/`) and the `verdict`.
 
@@ -30,55 +74,123 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", m
     URL's path starts with the rule's. The longest rule wins, and of equally long ones that with the longer
     host. Where none fits, `rule` is null and the verdict is `default`.
 
-    A null URL, or one without `://`, has an empty host and path and fits nothing. A rule's null path is empty,
-    a rule without a host or verdict is ignored, and one listed with both verdicts blocks. Rules that take more
-    than `max_bytes` are not copied to the executors but joined with the different URLs.
+    Rows are judged one by one, however often they come. A null URL, or one without `://`, has an empty host
+    and path and fits nothing. A rule's null path is empty, a rule without a host or verdict is ignored, and one
+    listed with both verdicts blocks. Rules that take more than `max_bytes` are not copied to the executors but
+    joined with the different URLs.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
-    entries = stored(_entries(rules), "url-rules")
+    spark = pages.sparkSession
+    stored = scratch_path(spark, "url-rules")
+    _entries(rules).write.parquet(stored)
+    entries = spark.read.parquet(stored)
     size, longest_host, faults = entries.agg(
-        F.coalesce(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.lit(0)),
-        F.coalesce(F.max(F.when(F.col("path_lengths").isNotNull(), F.length("key"))), F.lit(0)),
+        F.zeroifnull(F.sum(F.octet_length("key") + _ENTRY_BYTES)),
+        F.zeroifnull(F.max(F.when(F.col("path_lengths").isNotNull(), F.length("key")))),
         F.count_if("faulty"),
     ).first()
     if faults:
         raise InputRejected(f"{faults} URL rules have an unknown verdict, a '/' in the host or none before the path")
 
-    entries = entries.drop("faulty")
-    rows = packed(pages, url_host("url").alias("host"), url_path("url").alias("path"))
+    # The caller's columns travel in a struct, where no working column can clash with them.
+    rows = pages.select(F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path"))
     if size <= max_bytes:
-        fitted = rows.withColumn("fit", _probed_fit(DigestArray.build(entries, size), longest_host))
+        array = DigestArray.build(entries.drop("faulty"), size)
+
+        @F.arrow_udf(from_arrow_type(_FIT))
+        def fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+            return pa.array(best_rules(array, hosts.to_pylist(), paths.to_pylist(), longest_host), _FIT)
+
+        fitted = rows.withColumn("fit", fit(F.make_valid_utf8("host"), F.make_valid_utf8("path")))
     else:
-        fitted = skew_join(rows, _joined_fits(rows, entries, longest_host), ["host", "path"], "left")
-    verdict = F.coalesce("fit.verdict", F.lit(default))
-    return unpacked(fitted, host=F.col("host"), path=F.col("path"), rule=F.col("fit.rule"), verdict=verdict)
+        # The rebalance parts the aggregate from the join, which lets Spark split a hot URL.
+        fitted = rows.join(_joined_fits(rows, entries, longest_host).hint("rebalance"), ["host", "path"], "left")
+    judged = (
+        F.col("row")
+        .withField("host", F.col("host"))
+        .withField("path", F.col("path"))
+        .withField("rule", F.col("fit.rule"))
+        .withField("verdict", F.coalesce("fit.verdict", F.lit(default)))
+    )
+    return fitted.select(judged.alias("row")).select("row.*")
 
 
 def _entries(rules: DataFrame) -> DataFrame:
     """By `key`: the `verdict` of a rule, and the `path_lengths` of a host's rules. A rule without a path has both."""
-    named = rules.select(lower_ascii("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    named = named.where("host <> '' AND verdict IS NOT NULL")
-    faulty = ~F.col("verdict").isin(*VERDICTS) | F.expr("contains(host, '/') OR left(path, 1) NOT IN ('', '/')")
-    by_rule = named.select(F.concat("host", "path").alias("key"), "verdict", faulty.alias("faulty"))
-    by_host = named.selectExpr("host AS key", "length(path) AS length")
+    host, path, verdict = F.col("host"), F.col("path"), F.col("verdict")
+    usable = rules.select(
+        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        F.coalesce(path, F.lit("")).alias("path"),
+        verdict,
+    ).where((host != "") & verdict.isNotNull())
+    faulty = ~verdict.isin(*VERDICTS) | host.contains("/") | ((path != "") & ~path.startswith("/"))
+    by_rule = usable.select(F.concat(host, path).alias("key"), verdict, faulty.alias("faulty"))
+    by_host = usable.select(host.alias("key"), F.length(path).alias("length"))
     return (
         by_rule.unionByName(by_host, allowMissingColumns=True)
         .groupBy("key")
         .agg(
-            F.max("verdict").alias("verdict"),
+            F.max(verdict).alias("verdict"),
             F.when(F.count("length") > 0, F.collect_set("length")).alias("path_lengths"),
             F.max("faulty").alias("faulty"),
         )
     )
 
 
-def _probed_fit(array: DigestArray, longest_host: int) -> Column:
-    @F.arrow_udf(from_arrow_type(_FIT))
-    def fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(best_rules(array, hosts.to_pylist(), paths.to_pylist(), longest_host), _FIT)
-
-    return fit(F.make_valid_utf8("host"), F.make_valid_utf8("path"))
+@dataclass(frozen=True)
+class DigestArray:
+    """The files of a built array, by shard number. Shard n has the digests that leave n modulo `shards`."""
+
+    files: tuple[tuple[int, str], ...]
+    shards: int
+    digest_bits: int
+
+    @classmethod
+    def build(cls, entries: DataFrame, size: int, digest_bits: int = 64) -> "DigestArray":
+        """Index rows of about `size` bytes in all by their distinct string `key`, and send the files out."""
+        spark = entries.sparkSession
+        ship_library(spark)
+        shards = max(1, math.ceil(size / SHARD_BYTES))
+        # Executors that start later fetch the files too, so they must last as long as the application.
+        folder = application_folder(spark)
+        storage, root = arrow_path(folder)
+
+        def write(shard: pa.Table) -> pa.Table:
+            name = f"digests-{uuid.uuid4().hex}.arrow"
+            rows = shard.drop_columns("shard").sort_by("digest").combine_chunks()
+            with storage.open_output_stream(f"{root}/{name}") as file, pa.ipc.new_file(file, rows.schema) as writer:
+                writer.write_table(rows)
+            return pa.table({"shard": shard["shard"][:1], "file": [name]})
+
+        written = (
+            entries.withColumn("digest", F.shiftright(F.xxhash64("key"), 64 - digest_bits))
+            .withColumn("shard", F.pmod("digest", F.lit(shards)))
+            .groupBy("shard")
+            .applyInArrow(write, "shard long, file string")
+        )
+        files = tuple(map(tuple, written.collect()))
+        for _, name in files:
+            spark.sparkContext.addFile(f"{folder}/{name}")
+        return cls(files, shards, digest_bits)
+
+    def look_up(self, keys: list[str], column: str) -> Iterator[tuple[int, object]]:
+        """The position of each key that is stored, with its value in `column`."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(key, _SEED) for key in keys), np.uint64, len(keys))
+        digests = hashes.view(np.int64) >> (64 - self.digest_bits)
+        for shard, name in self.files:
+            rows = _mapped(SparkFiles.get(name))
+            stored, asked = rows["digest"].to_numpy(), np.flatnonzero(digests % self.shards == shard)
+            firsts = np.searchsorted(stored, digests[asked])
+            counts = np.searchsorted(stored, digests[asked], side="right") - firsts
+            asked, found = np.repeat(asked, counts), rows.take(ranges(firsts, counts))
+            same = pc.equal(found["key"], pa.array([keys[at] for at in asked], found["key"].type))
+            yield from zip(asked[same.to_numpy(zero_copy_only=False)], found[column].filter(same).to_pylist())
+
+
+@lru_cache(maxsize=256)
+def _mapped(path: str) -> pa.RecordBatch:
+    return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
 
 
 def best_rules(array: DigestArray, hosts: list[str], paths: list[str], longest_host: int) -> list[tuple | None]:
@@ -111,14 +223,21 @@ def _domains(host: str, longest: int) -> list[str]:
 
 
 def _joined_fits(rows: DataFrame, entries: DataFrame, longest_host: int) -> DataFrame:
-    """The same two lookups as joins."""
-    urls = rows.select("host", "path").distinct()
-    starts = f"sequence(greatest(length(host) - {longest_host}, 0), length(host))"
-    domains = f"transform(filter({starts}, at -> at = 0 OR substr(host, at, 1) = '.'), at -> substr(host, at + 1))"
-    by_host = entries.where("path_lengths IS NOT NULL").selectExpr("key AS domain", "path_lengths")
-    ruled = skew_join(urls.selectExpr("*", f"explode({domains}) AS domain"), by_host, ["domain"])
-    tried = ruled.selectExpr("*", "explode(path_lengths) AS length").where("length <= length(path)")
-    tried = tried.selectExpr("host", "path", "domain", "concat(domain, left(path, length)) AS rule")
-    fits = skew_join(tried, entries.selectExpr("key AS rule", "verdict"), ["rule"])
-    strongest = "max_by(struct(rule, verdict), struct(length(rule), length(domain))) AS fit"
-    return fits.groupBy("host", "path").agg(F.expr(strongest))
+    """The same two lookups as joins: the winning `fit` of each different host and path that has one."""
+    host, length = F.col("host"), F.col("length")
+    starts = F.sequence(F.greatest(F.length(host) - longest_host, F.lit(0)), F.length(host))
+    label_starts = F.filter(starts, lambda at: (at == 0) | (F.substring(host, at, 1) == "."))
+    domains = F.transform(label_starts, lambda at: F.substr(host, at + 1))
+    hosts = entries.where(F.col("path_lengths").isNotNull()).select(F.col("key").alias("domain"), "path_lengths")
+    return (
+        rows.select("host", "path")
+        .distinct()
+        .withColumn("domain", F.explode(domains))
+        .join(hosts, "domain")
+        .withColumn("length", F.explode("path_lengths"))
+        .where(length <= F.length("path"))
+        .withColumn("rule", F.concat("domain", F.left("path", length)))
+        .join(entries.select(F.col("key").alias("rule"), "verdict"), "rule")
+        .groupBy("host", "path")
+        .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), F.length("domain"))).alias("fit"))
+    )

@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.specs import spec_sql
+from lossbook.llm import SQL_FOLDER
 from tests.comparing import assert_same_rows
 
 ODD_TEXTS = [
@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "line\r\nline\r\n\n\nline\n line \n",
 ]
 # Names that the operators use for working columns and results, and one that needs quoting.
-CLASHING = ("row", "doc", "tie", "found", "digest", "node", "start", "deleted", "stretches", "result", "a.b`c")
+CLASHING = ("row", "doc", "text_hash", "found", "digest", "node", "start", "deleted", "stretches", "result", "a.b`c")
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
@@ -52,7 +52,7 @@ def assert_matches_spec(result: DataFrame, name: str, folder: Path) -> None:
     connection = duckdb.connect()
     for table in ("documents", "benchmark", "pages"):
         connection.sql(f"CREATE VIEW {table} AS FROM '{folder / table}.parquet'")
-    expected = connection.sql(spec_sql(name))
+    expected = connection.sql((SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
     types = [str(kind).lower().replace("varchar", "string") for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())

@@ -7,9 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossbook.llm import jobs
 from lossbook.llm.arrays import Texts
-from lossbook.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
+from lossbook.llm.decontamination import BenchmarkIndex, drop_contaminated, find_benchmark_leaks, find_contamination
 from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_TEXTS, assert_matches_spec, documents, has_clashing_columns, prose, with_clashing_columns
 
@@ -76,4 +75,5 @@ def test_empty_sides_and_dropping(spark):
 
 
 def test_the_job_equals_its_sql(spark, data_root):
-    assert_matches_spec(jobs.decontamination(spark, str(data_root / "sf0.01")), "benchmark_hits", data_root / "sf0.01")
+    folder = data_root / "sf0.01"
+    assert_matches_spec(find_benchmark_leaks(spark, str(folder)), "benchmark_hits", folder)

@@ -8,9 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossbook.llm import jobs
-from lossbook.llm.html_extraction import aligned, extract_main_text
-from lossbook.llm.html_lines import Role, visible_lines
+from lossbook.llm.html_extraction import Role, aligned, extract_main_text, extract_page_texts, visible_lines
 from tests.llm.corpora import has_clashing_columns, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -104,5 +102,5 @@ def test_the_job_returns_the_articles_of_the_sample(spark, data_root):
         blocks = re.split("<[^>]*>", markup.partition("<article>")[2].partition("</article>")[0])
         return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
 
-    expected = {page.page_id: article(page.html) for page in jobs.read_table(spark, folder, "pages").collect()}
-    assert {row.page_id: row.text for row in jobs.html_extraction(spark, folder).collect()} == expected
+    expected = {page.page_id: article(page.html) for page in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    assert {row.page_id: row.text for row in extract_page_texts(spark, folder).collect()} == expected

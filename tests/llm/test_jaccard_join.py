@@ -4,10 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lossbook.llm import jobs
+from lossbook.llm import jaccard_join
 from lossbook.llm.arrays import mix
-from lossbook.llm.jaccard_join import drop_near_duplicates, link_similar
-from lossbook.llm.lsh_forest import Forest
+from lossbook.llm.jaccard_join import Forest, drop_near_duplicates, link_similar, link_similar_documents
 from tests.llm.corpora import ODD_TEXTS, documents, has_clashing_columns, prose, with_clashing_columns, words
 
 
@@ -29,10 +28,8 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
         while new:
             reached |= new
             new = {other for member in new for other in links[member]} - reached
-        different = {other: value for other, value in links[doc_id].items() if texts[other] != texts[doc_id]}
-        closest = min(different, key=lambda other: (-different[other], other), default=None)
-        kinds = len({texts[other] for other in different})
-        rows.append((doc_id, min(reached), len(links[doc_id]), kinds, closest, different.get(closest)))
+        other_texts = {texts[other] for other in links[doc_id]} - {texts[doc_id]}
+        rows.append((doc_id, min(reached), len(links[doc_id]), len(other_texts)))
     return rows
 
 
@@ -50,13 +47,25 @@ def test_links_equal_brute_force_when_a_crowd_is_cut_into_tiles(spark):
     texts += [" ".join(edge), " ".join(edge[:12]), " ".join(edge[3:])]
     rng.shuffle(texts)
     linked = link_similar(documents(spark, texts), block_shingles=15_000).orderBy("doc_id").collect()
-    assert linked == brute_force(dict(enumerate(texts)))
+    expected = brute_force(dict(enumerate(texts)))
+    assert linked == expected
+    kept = drop_near_duplicates(documents(spark, texts), block_shingles=15_000).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _, _ in expected})
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: compared.append(tiles(*given)) or compared[0])
+    page = " ".join(prose(random.Random(2), 200))
+    linked = link_similar(documents(spark, [f"{page} visit{number}" for number in range(3000)])).collect()
+    assert len(linked) == 3000 and {row[1:] for row in linked} == {(0, 2999, 2999)}
+    assert compared[0].isEmpty()
 
 
 def test_the_job_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
-    texts = dict(jobs.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert sorted(jobs.jaccard_join(spark, folder).collect()) == brute_force(texts)
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    assert sorted(link_similar_documents(spark, folder).collect()) == brute_force(texts)
 
 
 def test_one_row_of_each_class_stays(spark):
@@ -85,15 +94,17 @@ def test_prefixes_match_as_often_as_the_recall_target_assumes():
     assert (left == right).any(axis=1).mean() >= 0.997
 
 
-def test_a_crowd_shortens_its_prefix_and_a_pair_does_not(spark):
+def test_near_copies_shorten_their_prefix_and_pairs_and_boilerplate_do_not(spark):
     forest = Forest()
 
     def labels(*digits: int) -> list[int]:
         return [sum(digit << forest.digit_bits * place for place, digit in enumerate(reversed(digits)))] * forest.trees
 
     pair = [(node, labels(1, 1, 1, 1, 1, 1, node)) for node in (1, 2)]
-    crowd = [(node, labels(2, 2, 2, 2, 2, node, 0)) for node in range(10, 40)]
-    led = forest.leaders(spark.createDataFrame(pair + crowd, "node long, labels array<long>")).collect()
-    assert {row.node: set(row.leaders) for row in led} == {1: {1}, 2: {2}} | {node: {10} for node, _ in crowd}
+    # Most near copies agree down to the leaf. Texts that only share boilerplate part as soon as it ends.
+    copies = [(node, labels(2, 2, 2, 2, 2, node if node % 3 == 0 else 0, 0)) for node in range(10, 40)]
+    boilerplate = [(node, labels(3, 3, 3, 3, 3, node, 0)) for node in range(50, 80)]
+    led = forest.leaders(spark.createDataFrame(pair + copies + boilerplate, "node long, labels array<long>")).collect()
+    assert {row.node: set(row.leaders) for row in led} == {node: {10} for node, _ in copies}
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(threshold=0.1, trees=4)

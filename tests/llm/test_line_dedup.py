@@ -3,8 +3,7 @@ from collections import Counter
 
 import pytest
 
-from lossbook.llm import jobs
-from lossbook.llm.line_dedup import remove_repeated_lines, without_repeated_lines
+from lossbook.llm.line_dedup import dedup_lines, remove_repeated_lines, without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, assert_matches_spec, documents, has_clashing_columns, with_clashing_columns
 
 
@@ -52,4 +51,4 @@ def test_ties_null_ids_and_emptied_documents(spark):
 
 def test_the_job_equals_its_sql(spark, data_root):
     folder = data_root / "sf0.01"
-    assert_matches_spec(jobs.line_dedup(spark, str(folder)), "texts_without_repeated_lines", folder)
+    assert_matches_spec(dedup_lines(spark, str(folder)), "texts_without_repeated_lines", folder)

@@ -6,8 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossbook.llm import jobs
-from lossbook.llm.packing import Piece, as_pieces, best_fit, merge_leftovers, pack_sequences
+from lossbook.llm.packing import Piece, as_pieces, best_fit, merge_leftovers, pack_documents, pack_sequences
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_tokenizing import loaded
 
@@ -72,6 +71,6 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 
 
 def test_the_sample_needs_less_than_one_percent_padding(spark, data_root):
-    rows = jobs.packing(spark, str(data_root / "sf0.01")).collect()
+    rows = pack_documents(spark, str(data_root / "sf0.01")).collect()
     assert sum(row.length for row in rows) == sum({row.doc_id: row.doc_tokens for row in rows}.values())
     assert sum(row.length for row in rows) > 0.99 * 4096 * len({row.sequence_id for row in rows})

@@ -1,7 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from lossbook.llm.jobs import read_table
 from tests.llm.corpora import prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,14 +30,14 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     rows += [(100 + number, line(between="### " if number % 2 else " ")) for number in range(40)]
     write_corpus(spark, tmp_path, rows, [item])
 
-    docs, lost = read_table(spark, tmp_path, "documents"), {}
+    docs, lost = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}.parquet")
-        before, docs = docs, read_table(spark, tmp_path, name)
+        before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}.parquet")
         assert docs.dtypes == before.dtypes
         lost[name] = sorted(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
     assert list(lost.values()) == [[1, 2, 3, *range(101, 140, 2)], [5], [7, 8], [9]]
-    assert docs.where("doc_id = 6").select("text", "n_chars").collect() == [(own, len(own))]
+    assert docs.where(F.col("doc_id") == 6).select("text", "n_chars").collect() == [(own, len(own))]
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} == {4, 6, 7, None, *range(100, 140, 2)}
 

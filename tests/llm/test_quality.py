@@ -4,11 +4,18 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lossbook.llm import jobs
 from lossbook.llm.arrays import Texts
-from lossbook.llm.boosting import Boosting
-from lossbook.llm.quality import COUNTS, drop_low_quality, score_quality, statistics, train_quality_model
+from lossbook.llm.quality import (
+    COUNTS,
+    Boosting,
+    drop_low_quality,
+    judge_document_quality,
+    score_quality,
+    statistics,
+    train_quality_model,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, has_clashing_columns, with_clashing_columns, words
 
 LABELS = "doc_id long, quality int"
@@ -33,16 +40,17 @@ def test_counts_equal_brute_force(texts):
 
 def test_the_job_counts_whole_texts(spark, data_root):
     folder = str(data_root / "sf0.01")
-    texts = dict(jobs.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    rows = jobs.quality_rules(spark, folder).collect()
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    rows = judge_document_quality(spark, folder).collect()
     assert {row.doc_id: row[1:6] for row in rows} == {doc_id: counted(text) for doc_id, text in texts.items()}
     assert not any(row.kept and row.base_failed for row in rows)
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
-    docs, labels = (jobs.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    model = train_quality_model(docs, labels.where("doc_id % 2 = 0"), max_training_rows=1500)
-    held_out = score_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).drop("text").collect()
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    is_held_out = F.col("doc_id") % 2 == 1
+    model = train_quality_model(docs, labels.where(~is_held_out), max_training_rows=1500)
+    held_out = score_quality(docs.join(labels.where(is_held_out), "doc_id"), model).drop("text").collect()
     for label in (0, 1):
         assert np.mean([(row.quality_score >= 0.5) == label for row in held_out if row.quality == label]) > 0.98
 

@@ -6,10 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossbook.llm import jobs
 from lossbook.llm.arrays import changes, mix
-from lossbook.llm.recompression import window_anchors
-from lossbook.llm.substring_dedup import remove_repeated_passages
+from lossbook.llm.substring_dedup import dedup_substrings, remove_repeated_passages, window_anchors
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_matches_spec,
@@ -86,4 +84,4 @@ def test_ties_null_ids_and_a_very_long_text(spark):
 
 def test_the_job_equals_its_sql(spark, data_root):
     folder = data_root / "sf0.01"
-    assert_matches_spec(jobs.substring_dedup(spark, str(folder)), "repeated_passages", folder)
+    assert_matches_spec(dedup_substrings(spark, str(folder)), "repeated_passages", folder)

@@ -7,9 +7,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from lossbook.llm import jobs
 from lossbook.llm.arrays import Texts
-from lossbook.llm.token_counts import UnigramCounter, UnigramVocabulary, count_tokens
+from lossbook.llm.token_counts import VOCABULARY, UnigramCounter, UnigramVocabulary, count_document_tokens, count_tokens
 from lossbook.llm.tokenizing import vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, has_clashing_columns, with_clashing_columns
 
@@ -19,7 +18,7 @@ AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return UnigramVocabulary.from_file(vocabulary_file(jobs.COUNTING_VOCABULARY))
+    return UnigramVocabulary.from_file(vocabulary_file(VOCABULARY))
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +44,8 @@ def test_ties_and_unknown_characters_go_as_in_the_library(scores, texts, byte_fa
 
 def test_the_job_equals_both_libraries(spark, data_root, vocabulary, library_count):
     folder = str(data_root / "sf0.01")
-    texts = dict(jobs.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert dict(jobs.token_counts(spark, folder).collect()) == {key: library_count(text) for key, text in texts.items()}
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    assert dict(count_document_tokens(spark, folder).collect()) == {key: library_count(text) for key, text in texts.items()}
     # sentencepiece sums in single precision. That is exact on single words once the scores of -1e9 are made smaller.
     tamed = vocabulary.model.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM
     single_words = sorted({word for text in texts.values() for word in text.split()})

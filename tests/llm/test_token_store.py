@@ -7,8 +7,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from lossbook import InputRejected
-from lossbook.llm import jobs
-from lossbook.llm.token_store import read_token_store, write_token_store
+from lossbook.llm.token_store import read_token_store, store_token_ids, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.llm.test_tokenizing import loaded
 
@@ -25,7 +24,7 @@ def encoder():
 
 def test_the_sample_comes_back_in_order_and_the_dictionary_pays(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
-    rows = sorted(jobs.token_store(spark, str(folder), out_dir=str(tmp_path)).collect())
+    rows = sorted(store_token_ids(spark, str(folder), out_dir=str(tmp_path)).collect())
     texts = pq.read_table(folder / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
     arrays = [ids_of(text) for text in texts]
     assert [(row.n_tokens, row.ids_crc32) for row in rows] == [(len(ids) // 4, zlib.crc32(ids)) for ids in arrays]

@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook import InputRejected
-from lossbook.llm import jobs
-from lossbook.llm.digest_array import SHARD_BYTES, DigestArray
-from lossbook.llm.url_filter import filter_urls
+from lossbook.llm.url_filter import DEFAULT_RULES, SHARD_BYTES, DigestArray, filter_urls, judge_page_urls
 from tests.llm.corpora import assert_matches_spec, has_clashing_columns, with_clashing_columns
 
 RULES = "host string, path string, verdict string"
@@ -40,7 +38,7 @@ CASES = [
 @pytest.mark.parametrize("max_bytes", [1 << 20, 0])
 def test_the_longest_fitting_rule_wins(spark, max_bytes):
     urls = spark.createDataFrame([(None, case[0]) for case in CASES * 2], "page_id long, url string")
-    rules = spark.createDataFrame([*jobs.URL_RULES, *MORE_RULES], RULES)
+    rules = spark.createDataFrame([*DEFAULT_RULES, *MORE_RULES], RULES)
     rows = filter_urls(with_clashing_columns(urls, "host", "fit"), rules, max_bytes=max_bytes).collect()
     assert {(row.url, row.host, row.path, row.rule, row.verdict) for row in rows} == set(CASES)
     assert len(rows) == 2 * len(CASES) and has_clashing_columns(rows)
@@ -62,4 +60,4 @@ def test_no_rules_no_pages_and_faulty_rules(spark):
 
 
 def test_the_job_equals_its_sql(spark, data_root):
-    assert_matches_spec(jobs.url_filter(spark, str(data_root / "sf0.1")), "url_verdicts", data_root / "sf0.1")
+    assert_matches_spec(judge_page_urls(spark, str(data_root / "sf0.1")), "url_verdicts", data_root / "sf0.1")
