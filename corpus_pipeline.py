@@ -2,25 +2,25 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but the last
 return the documents that go on, with the columns they came with. `run` stores every stage as Parquet
-before the next reads it, so a lost executor costs one task and not the stages before.
+before the next reads it, so a lost executor costs its own tasks and not the stages before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm import packing
 from lossbook.llm.decontamination import drop_contaminated
-from lossbook.llm.frames import stored
 from lossbook.llm.jaccard_join import drop_near_duplicates
-from lossbook.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from lossbook.llm.line_dedup import without_repeated_lines
-from lossbook.llm.packing import as_pieces, pack_sequences
 from lossbook.llm.quality import drop_low_quality, train_quality_model
 from lossbook.llm.tokenizing import Encoder, vocabulary_file
+from lossbook.storage import releasing_shuffles, scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the fixed rules, or trees learnt from the table `labels`, reject."""
-    return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +38,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the table `benchmark`."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(docs, benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4096 ids. A row is a piece of a document, with its place and its ids."""
-    sequences = pack_sequences(docs, Encoder.from_file(vocabulary_file(PACKING_TOKENIZER)), end_id=PACKING_END_ID)
-    return as_pieces(sequences)
+    encoder = Encoder.from_file(vocabulary_file(packing.TOKENIZER))
+    return packing.as_pieces(packing.pack_sequences(docs, encoder, end_id=packing.END_ID))
 
 
 STAGES = [
@@ -56,9 +57,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return what the last one gives."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, keep each result as `<out_dir>/<stage>`, and return the last."""
+    out_dir = out_dir or scratch_path(spark, "corpus")
+    rows = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    with releasing_shuffles(spark):
+        for name, stage in STAGES:
+            stage(spark, rows, sf_dir).write.parquet(f"{out_dir}/{name}")
+            rows = spark.read.parquet(f"{out_dir}/{name}")
     return rows
