@@ -17,8 +17,8 @@ from lossbook.llm.arrays import WHITE_SPACE, Texts, byte_set, translate
 
 ID = np.dtype("<u4")
 
-# Bytes with which no Unicode white space or control character begins.
-_SURELY_NO_SPACE = ~byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Bytes with which no Unicode white space, control character or special token begins.
+_OPENS_A_WORD = ~byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 # Latin and Cyrillic letters whose class, normal form and lower case are the same in every Unicode version.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+")
 _MARKER = re.compile(r"[<\[][^\s.,]+[>\]]")
@@ -114,7 +114,7 @@ class _Loaded:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and the bounds of each text in it."""
-        chunks = texts.chunks(_word_cuts(texts.data) if self._as_word else np.zeros(len(texts.data), bool))
+        chunks = texts.chunks(_word_cuts(texts) if self._as_word else np.zeros(len(texts.data), bool))
         ids = Texts.of(pa.array(self._memo(chunks.vocabulary), pa.large_binary()).take(chunks.codes))
         return ids.data.view(ID), ids.bounds[chunks.bounds] // ID.itemsize
 
@@ -122,11 +122,13 @@ class _Loaded:
 _loaded = lru_cache(maxsize=1)(_Loaded)
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(texts: Texts) -> np.ndarray:
     """Places that no token spans: before the last white space ahead of a word, and between a-z and '.' or ','."""
-    cuts = np.zeros(len(data), bool)
-    before, after = data[:-1], data[1:]
-    cuts[:-1] = translate(before, WHITE_SPACE) & translate(after, _SURELY_NO_SPACE)
+    cuts = np.zeros(len(texts.data), bool)
+    before, after = texts.data[:-1], texts.data[1:]
+    cuts[:-1] = translate(before, WHITE_SPACE) & translate(after, _OPENS_A_WORD)
+    # White space that ends a text is not ahead of the next text's first word.
+    cuts[texts.bounds[texts.bounds > 0] - 1] = False
     cuts[1:] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     return cuts
 

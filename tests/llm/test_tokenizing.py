@@ -4,7 +4,7 @@ from functools import cache
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -34,6 +34,7 @@ def test_ids_equal_the_library_on_documents_and_on_every_letter(name, data_root)
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab sStlé\u0301Σ'.,1 \n\t\r\u00a0\u2009\x85") | st.text(), max_size=5))
+@example(["\n\n", "1", "a\n\n<|endoftext|>  <|endoftext|>.b"])
 def test_cutting_at_words_never_changes_the_ids(name, texts):
     assert_same_ids(*loaded(name), texts)
 
