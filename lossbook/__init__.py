@@ -1,10 +1,9 @@
 """Audit of the money that moves through hotel-booking support tickets, built on Spark."""
 
 from lossbook.config import Company, Period, RecoveryPolicy, Thresholds, Tolerances
-from lossbook.errors import InputRejected
 from lossbook.session import build_session
-from lossbook.sources.storage import scratch_scope
-from lossbook.sources.warehouse import Warehouse
+from lossbook.storage import scratch_scope
+from lossbook.tables import InputRejected
 
 __all__ = [
     "Company",
@@ -13,7 +12,6 @@ __all__ = [
     "RecoveryPolicy",
     "Thresholds",
     "Tolerances",
-    "Warehouse",
     "build_session",
     "scratch_scope",
 ]

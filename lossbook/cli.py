@@ -7,35 +7,24 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
-from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook import attribution, audit, labels, ledger, models, payments, sheets, streams, study, thresholds, watchlists
 from lossbook.config import Company, Period, Thresholds
-from lossbook.errors import InputRejected
-from lossbook.plans.audit.rulebook import Rulebook
+from lossbook.rulebook import Rulebook
 from lossbook.session import build_session
-from lossbook.sources.csv_files import read_csv
-from lossbook.sources.schemas import TABLES
-from lossbook.sources.sinks import write_table
-from lossbook.sources.storage import Folder
-from lossbook.sources.warehouse import Warehouse
+from lossbook.tables import InputRejected
 
-_PLANS = ("audit", "ledger", "attribution", "sheets", "study", "thresholds", "links", "models")
+_MODULES = (audit, payments, labels, watchlists, ledger, attribution, sheets, study, thresholds, models, streams)
 # Jobs whose rows are problems, so that a scheduler should see any row as a failure.
 _GATES = ("validate_extracts",)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every `jobs` module, by name."""
-    packages = [f"plans.{name}" for name in _PLANS] + ["streaming"]
-    return {
-        name: job
-        for module in (import_module(f"lossbook.{package}.jobs") for package in packages)
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
+    """The jobs that the modules export, by name."""
+    return {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
 def _period(text: str) -> Period:
@@ -64,17 +53,19 @@ _OPTIONS = {
     "ranges": {"type": _period, "metavar": "START:END", "nargs": "+"},
     "thresholds": {"type": _thresholds, "metavar": "HIGH:LOW"},
     "stops": {**_DAY, "nargs": "+"},
+    "company": {"type": _company, "metavar": "JSON_FILE"},
     "strict": {"action": "store_true"},
     "gap": {"type": Decimal},
     "method": {"choices": ["body", "top_run"]},
-    "cohort": {"metavar": "PATH", "help": "';'-separated files with the columns of review_cohort"},
+    "cohort": {"metavar": "PATH", "help": "cohort files as a sheet job wrote them, for the last study named"},
     "dataset": {"metavar": "PATH", "help": "a dataset that an earlier job stored"},
     **dict.fromkeys(("studies", "details"), {"nargs": "+"}),
     **dict.fromkeys(("as_of", "today", "redo_from", "first_day", "test_from"), _DAY),
     **dict.fromkeys(("rulebook", "proposed"), {"type": _rulebook, "metavar": "JSON_FILE"}),
     **dict.fromkeys(("contracts", "limits", "window_weeks"), {"type": int, "nargs": "+"}),
     **dict.fromkeys(("reviewer", "weeks", "months", "top", "limit", "resamples", "files_per_batch"), {"type": int}),
-    **dict.fromkeys(("perimeter", "study", "inbox", "sheets_dir", "files_dir", "results_dir", "datasets_dir"), {}),
+    **dict.fromkeys(("perimeter", "study", "inbox", "sheets_dir", "files_dir"), {}),
+    **dict.fromkeys(("marked_dir", "results_dir", "datasets_dir"), {"help": "the --out-dir of the job before"}),
 }
 
 
@@ -89,23 +80,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out-dir", required="out_dir" in needed, help="where to store the result")
         if "source" in parameters:
             command.add_argument("--source", default=".", help="the folder that holds <table>.parquet")
-            command.add_argument("--company", type=_company, default=Company(), metavar="JSON_FILE")
         for option in filter(_OPTIONS.__contains__, parameters):
             command.add_argument("--" + option.replace("_", "-"), required=option in needed, **_OPTIONS[option])
     return parser
 
 
 def _run(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> DataFrame:
-    if "source" in options:
-        options["source"] = Warehouse.from_folder(spark, options["source"], options.pop("company"))
+    parameters = inspect.signature(job).parameters
     if "cohort" in options:
-        options["cohort"] = read_csv(Folder(spark, options["cohort"]), TABLES["review_cohort"])
+        named = {name: parameter.default for name, parameter in parameters.items()} | options
+        options["cohort"] = sheets.read_cohort_files(spark, options["cohort"], named.get("study") or named["studies"][-1])
     if "dataset" in options:
         options["dataset"] = spark.read.parquet(options["dataset"])
-    if "out_dir" not in options or "out_dir" in inspect.signature(job).parameters:
+    if "out_dir" not in options or "out_dir" in parameters:
         return job(spark, **options)
-    folder = Folder(spark, options.pop("out_dir")) / job.__name__
-    return write_table(job(spark, **options), folder)
+    path = f"{options.pop('out_dir')}/{job.__name__}"
+    job(spark, **options).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -85,8 +85,8 @@ class Tolerances:
 class Thresholds:
     """USD losses at or beyond which a ticket is always reviewed."""
 
-    high: int = 500
-    low: int = -50
+    high: int | Decimal = 500
+    low: int | Decimal = -50
 
     def tier(self, losses: str = "losses") -> Column:
         """1 for a large loss, 2 for a negative one, otherwise null."""
@@ -110,6 +110,12 @@ class RecoveryPolicy:
     grace_days: int = 14
 
 
+# What is trimmed off text that people typed. Spark's own `trim` strips spaces only.
+WHITE_SPACE = " \t\r\n"
+# The ticket categories under which money is paid out.
+AUDITED_CATEGORIES = ("Incident", "Complaint")
+# Payment types that hand out promo codes or points instead of money.
+LOYALTY_TYPES = ("Loyalty compensation - promo", "Loyalty compensations - points")
 # Ticket sources that put the fault on someone outside the company.
 EXTERNAL_SOURCES = ("TPP", "Hotel service", "Metasearch")
 # Ticket sources on the customer's side.

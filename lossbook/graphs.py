@@ -1,9 +1,6 @@
-"""Connected components in a number of passes that grows with the logarithm of the graph.
+"""Following links over any number of steps, in a number of passes that grows with its logarithm.
 
-This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
-lowest-ranked node among itself and its neighbours. With random ranks the graph shrinks by a constant factor
-whatever its shape, and a hub is only ever aggregated or joined, never collected. Each pass is stored in the
-shared folder, so a lost executor costs its own tasks and no more.
+Each pass is stored in the shared folder, so a lost executor costs its own tasks and no more.
 """
 
 from itertools import count
@@ -18,8 +15,39 @@ _EDGES, _LABELS = "a long, b long", "node long, component long"
 _PASSES_PER_PLAN = 12
 
 
+def follow_to_end(links: DataFrame) -> DataFrame:
+    """For `links` of (node, target), one per node: the `target` where each walk ends, and its `depth` in links.
+
+    Both are null for a walk that never ends. Every pass replaces a pointer by its target's pointer,
+    doubling the distance covered. Finite walks have every length up to the longest, so a pass that
+    ends no walk proves that only endless ones are left.
+    """
+    spark = links.sparkSession
+    work, ended = scratch_path(spark, "walks"), F.col("ended")
+    walks = links.select("node", "target", F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended"))
+    unfinished = None
+    for step in count():
+        onward = walks.select(F.col("node").alias("target"), F.struct("target", "depth", "ended").alias("onward"))
+        stepped = walks.where(~ended).join(onward, "target", "left").select(
+            "node",
+            F.coalesce("onward.target", "target").alias("target"),
+            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+        )
+        walks.where(ended).unionByName(stepped).write.parquet(f"{work}/{step}")
+        walks = spark.read.schema(walks.schema).parquet(f"{work}/{step}")
+        before, unfinished = unfinished, walks.where(~ended).count()
+        if unfinished in (0, before):
+            return walks.select("node", *(F.when(ended, F.col(name)).alias(name) for name in ("target", "depth")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected `edges` (a, b) between bigints: each `node` on an edge, and one node of its `component`."""
+    """For undirected `edges` (a, b) between bigints: each `node` on an edge, and one node of its `component`.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
+    lowest-ranked node among itself and its neighbours. With random ranks the graph shrinks by a constant factor
+    whatever its shape, and a hub is only ever aggregated or joined, never collected.
+    """
     spark = edges.sparkSession
     work = scratch_path(spark, "components")
     a, b = F.col("a"), F.col("b")

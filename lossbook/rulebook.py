@@ -1,17 +1,76 @@
-"""The audit rules. Conditions are SQL over the columns of `extract.ticket_markers`."""
+"""The audit's ordered first-match rules, kept as data so that a desk can edit them in a file and compare lists.
 
-from collections.abc import Mapping
+A rule's condition is SQL over the columns of `audit.ticket_markers`.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossbook.config import Company, Tolerances
-from lossbook.functions.money import factor
-from lossbook.functions.text import contains_any
-from lossbook.operators.rules import Rule, RuleList
-from lossbook.plans.audit.markers import refund_in_range
+from lossbook.config import Tolerances
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Fires for rows of a segment where the SQL condition is true; null does not fire.
+
+    A silent rule ends the search without raising an alert.
+    """
+
+    code: str
+    segment: str
+    condition: str
+    meaning: str
+    silent: bool = False
+
+
+class RuleList:
+    """Rules in the order they are tested. Edits return a new list."""
+
+    def __init__(self, rules: Iterable[Rule]) -> None:
+        self._rules = tuple(rules)
+        if not self._rules or len(set(self.codes)) < len(self._rules):
+            raise ValueError("a rule list needs at least one rule, and each code only once")
+
+    def __iter__(self) -> Iterator[Rule]:
+        return iter(self._rules)
+
+    @property
+    def codes(self) -> list[str]:
+        return [rule.code for rule in self]
+
+    def without(self, *codes: str) -> "RuleList":
+        unknown = set(codes) - set(self.codes)
+        if unknown:
+            raise ValueError(f"no rule has the code {', '.join(sorted(unknown))}")
+        return RuleList(rule for rule in self if rule.code not in codes)
+
+    def with_rule(self, rule: Rule, before: str) -> "RuleList":
+        """Test `rule` directly before the rule with the code `before`."""
+        place = self.codes.index(before)
+        return RuleList([*self._rules[:place], rule, *self._rules[place:]])
+
+    def first_match(self) -> Column:
+        """The code of the first rule that fires for the row's `segment`; null if none does."""
+        tests = defaultdict(list)
+        for rule in self:
+            tests[rule.segment].append(F.when(F.expr(rule.condition), rule.code))
+        return F.coalesce(*(F.when(F.col("segment") == name, F.coalesce(*chain)) for name, chain in tests.items()))
+
+    def meaning(self, code: str) -> Column:
+        """What the rule named in the column `code` means."""
+        meanings = F.create_map(*(F.lit(text) for rule in self for text in (rule.code, rule.meaning)))
+        return F.try_element_at(meanings, code)
+
+    def is_alert(self, code: str) -> Column:
+        """Whether the column `code` names a rule that raises an alert. Never null."""
+        value = F.col(code)
+        return value.isNotNull() & ~value.isin([rule.code for rule in self if rule.silent])
+
 
 _TERMINATED = "status = 'Terminated' AND n_payments > 0"
 _PRICE_UP = "amend_buy > original_amount_buy AND NOT topup"
@@ -119,17 +178,6 @@ class Rulebook:
             rules = rules.with_rule(Rule(**{key: entry[key] for key in entry if key != "before"}), entry["before"])
         return cls(rules, Tolerances(**settings.get("tolerances", {})), settings.get("skip_cross", True))
 
-    def judge(self, markers: DataFrame, company: Company, name: str = "code") -> DataFrame:
-        """Add the code of the deciding rule, silent or not, as the column `name`."""
-        crosses = F.expr("route IN ('i2r', 'r2i')") | contains_any("supplier_type", [company.cross_supplier])
-        highest_refund = F.col("sell_base") * factor(1 + self.tolerances.refund_excess)
-        derived = {
-            "skipped": crosses & F.lit(self.skip_cross),
-            "refund_exceeds_price": F.col("received_base") > highest_refund,
-            "in_range": refund_in_range(self.tolerances),
-        }
-        return markers.withColumns(derived).withColumn(name, self.rules.first_match()).drop(*derived)
-
 
 # An edit under discussion: check cross-perimeter bookings, allow less excess, and catch the partial
 # refund on a direct booking that nobody amended, which the standard rules let through.

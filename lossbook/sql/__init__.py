@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs return, written for DuckDB.
 
-Each `plans/*/sql/<name>.sql` states one result in the most direct way, without regard for speed. A file
+Each `<subject>/<name>.sql` states one result in the most direct way, without regard for speed. A file
 that builds on other results lists them in a `-- uses:` line, where `a as b` lets the result `a` stand in
 for the table `b`. The tests hold the jobs against these.
 """
@@ -11,7 +11,7 @@ _USES = "-- uses:"
 
 
 def spec_files() -> dict[str, Path]:
-    return {file.stem: file for file in Path(__file__).parent.glob("plans/*/sql/*.sql")}
+    return {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def spec_sql(name: str) -> str:

@@ -4,8 +4,8 @@ WITH rates AS (
         state_date AS valid_from, party_type, party_name,
         count(*) AS disputes,
         coalesce(round(decimal_division(
-            round(sum(if(status = 'Refunded', sum_usd, 0)), 2)::DECIMAL(18, 2),
-            nullif(round(sum(if(status IN ('Refunded', 'Not refunded'), sum_usd, 0)), 2), 0)::DECIMAL(18, 2),
+            round(sum(if(status = 'Refunded', sum_usd, 0)), 3)::DECIMAL(18, 3),
+            nullif(round(sum(if(status IN ('Refunded', 'Not refunded'), sum_usd, 0)), 3), 0)::DECIMAL(18, 3),
             20), 3), 0)::DECIMAL(20, 3) AS rate
     FROM closing_dispute_days
     WHERE sum_usd IS NOT NULL

@@ -27,7 +27,7 @@ _made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch
 
 def hadoop_path(spark: SparkSession, path: object) -> tuple[JavaObject, JavaObject]:
     """Hadoop's FileSystem for a path, and the path in its absolute form with a scheme. For use on the driver."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     files = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return files, files.makeQualified(location)
 

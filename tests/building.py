@@ -4,12 +4,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lossbook import Warehouse
-from lossbook.sources.schemas import TABLES
+from lossbook.storage import arrow_path, scratch_path
+from lossbook.tables import TABLES
 
 REVIEWER, AGENT = 7001, 1
 _NUMBERED = ("row_version_id", "amendment_id", "comment_id", "mail_id")
@@ -50,10 +51,16 @@ def flat_rates(dollar: float = 1, without: tuple[str, ...] = ()) -> list[dict]:
     ]
 
 
-def warehouse(spark: SparkSession, **tables: list[dict]) -> Warehouse:
-    """The given tables, flat rates unless rates are given, and every other table empty."""
+def warehouse(spark: SparkSession, **tables: list[dict]) -> str:
+    """A folder with the given tables, flat rates unless rates are given, and every other table empty."""
     tables.setdefault("fx_rates", flat_rates())
-    return Warehouse(spark, lambda name: frame(spark, name, tables.get(name, [])))
+    source = scratch_path(spark, "warehouse")
+    storage, folder = arrow_path(source)
+    for name, schema in TABLES.items():
+        storage.create_dir(f"{folder}/{name}.parquet")
+        rows = arrow_table(schema, tables.get(name, []))
+        pq.write_table(rows, f"{folder}/{name}.parquet/rows.parquet", filesystem=storage)
+    return source
 
 
 def ticket(ticket_id: int, **fields) -> dict:

@@ -4,12 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lossbook.audit import monthly_alert_summary
 from lossbook.cli import all_jobs
-from lossbook.operators.joins import BROADCAST_BYTES_SETTING
-from lossbook.operators.scans import SLICE_ROWS_SETTING
-from lossbook.plans.audit.jobs import monthly_alert_summary
-from lossbook.plans.audit.rulebook import STANDARD_RULES
-from lossbook.specs import spec_files, spec_sql
+from lossbook.rulebook import STANDARD_RULES
+from lossbook.scans import SLICE_ROWS_SETTING
+from lossbook.sql import spec_files, spec_sql
 from tests.comparing import assert_matches_sql
 from tests.roughening import roughen
 
@@ -19,7 +18,8 @@ ON_ROUGH_DATA = """audit_extract review_queue refund_markers payment_markers tra
     ticket_evidence missing_rate_report loss_ledger closed_extract daily_loss_balance ticket_state_changes
     reviewer_edit_runs editor_money_moved reconcile_corrections savings_dataset outlier_report cap_top_outliers
     bucket_review_value threshold_sweep ingest_extracts validate_extracts transfer_marks extract_period_check
-    header_contract_check original_booking_candidates rebooking_chain_roots linked_ticket_cases""".split()
+    header_contract_check original_booking_candidates rebooking_chain_roots linked_ticket_cases cohorts_with_marks
+    cancelled_follow_up""".split()
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,6 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, running a few at a time because small jobs leave most cores idle."""
     # In this session every table counts as large and any key with a few dozen rows as hot.
     as_if_large = spark.newSession()
-    as_if_large.conf.set(BROADCAST_BYTES_SETTING, 0)
     as_if_large.conf.set(SLICE_ROWS_SETTING, 20)
     as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     as_if_large.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from lossbook.plans.attribution import jobs
-from tests.building import AGENT, REVIEWER, booking, by_key, flat_rates, paid, received, tuples, warehouse
+from lossbook import attribution as jobs
+from tests.building import AGENT, REVIEWER, booking, by_key, flat_rates, paid, received, ticket, tuples, warehouse
 
 MINE = dict(modified_by_id=REVIEWER)
 FLAGGED = dict(MINE, is_dispute=True)
@@ -102,3 +102,36 @@ def test_amendment_savings(spark):
     tables = warehouse(spark, review_cohort=listing(5), amendments=amendments, bookings=[booking(1, amount_buy=850)])
     savings = jobs.amendment_savings(spark, tables).where("study = 'research'")
     assert by_key(savings, "ticket_id", "saved_usd") == {0: 850, 1: 800, 2: -50, 3: 0}
+
+
+def test_a_dispute_counts_if_the_last_edit_in_the_window_leaves_it_refunded(spark):
+    def edit(n: int, status: str, moment: str, **fields) -> dict:
+        usual = dict(generation="new", is_active=True, dispute_sum=40, dispute_sum_rate=2, **MINE)
+        return dict(usual, ticket_id=n, dispute_id=n, status=status, modified_dt=f"2025-03-{moment}", **fields)
+
+    disputes = [edit(n, "Refunded", "30 23:59:58") for n in (0, 1)]
+    disputes += [edit(0, "Pending", "31"), edit(1, "Pending", "30 23:59:59"), edit(2, "Refunded", "06", is_active=False)]
+    disputes += [edit(3, "Refunded", "06", dispute_sum_rate=None), edit(4, "Refunded", "06", modified_by_id=AGENT)]
+    outcomes = jobs.review_outcomes(spark, warehouse(spark, review_cohort=listing(5), dispute_history=disputes))
+    assert by_key(outcomes, "ticket_id", "net") == {0: -80, 1: 0, 2: 0, 3: -40, 4: 0}
+
+
+def test_mails_count_once_each_and_the_price_once_per_ticket(spark):
+    def mail(n: int, mail_id: int, subject: str = "Re: СВЕРКА", moment: str = "03-16 23:59:59") -> dict:
+        return dict(ticket_id=n, mail_id=mail_id, subject=subject, created_dt=f"2025-{moment}", created_by_id=REVIEWER)
+
+    mails = [mail(0, 1), mail(0, 1), mail(0, 2), mail(1, 3, "Hello"), mail(1, 4, moment="03-17"), mail(2, 1)]
+    source = warehouse(spark, review_cohort=listing(3), ticket_mail=mails, tickets=[ticket(0)], bookings=[booking(0)])
+    found = by_key(jobs.savings_dataset(spark, source), "ticket_id", "mail_count", "mail_sum")
+    assert found == {0: (2, 1000), 1: (0, None), 2: (1, None)}
+
+
+def test_an_edit_after_the_first_week_shows_in_the_longer_horizons(spark):
+    versions = [paid(100), paid(80, **MINE), paid(50, modified_dt="2025-03-17", **MINE)]
+    history = [dict(version, ticket_id=0, payment_id=0) for version in versions]
+    history[0]["modified_dt"] = "2025-03-01"
+    source = warehouse(spark, review_cohort=listing(1), payment_history=history)
+    totals = by_key(jobs.horizon_totals(spark, source), "horizon", "payments_gross", "after_first_week")
+    assert totals == {"1w": (20, 0), "2w": (50, 30), "all": (50, 30)}
+    moved = by_key(jobs.editor_money_moved(spark, source), "modified_by_id", "created", "corrections", "net_base")
+    assert moved == {AGENT: (1, 0, 100), REVIEWER: (0, 2, -50)}

@@ -6,13 +6,12 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from lossbook import Period, Warehouse
-from lossbook.operators.rules import Rule
-from lossbook.plans.audit import jobs
-from lossbook.plans.audit.daily import DailyAudit
-from lossbook.plans.audit.rulebook import STANDARD_RULES, Rulebook
-from lossbook.sources.storage import Folder
-from lossbook.specs import spec_sql
+from lossbook import Period
+from lossbook import audit as jobs
+from lossbook.payments import ticket_money
+from lossbook.rulebook import STANDARD_RULES, Rule, Rulebook
+from lossbook.sql import spec_sql
+from lossbook.watchlists import cancelled_extract
 from tests.building import booking, by_key, flat_rates, paid, received, ticket, tuples, warehouse
 from tests.comparing import assert_matches_sql
 from tests.roughening import roughen
@@ -28,7 +27,7 @@ def case(*rows: dict, on_ticket: dict | None = None, on_booking: dict | None = N
     return rows, on_ticket or {}, on_booking or {}
 
 
-def cases_warehouse(spark, cases: list[tuple], **tables) -> Warehouse:
+def cases_warehouse(spark, cases: list[tuple], **tables) -> str:
     """Ticket and booking n belong to case n. A case's rows are payments, amendments or mails."""
     found = dict(tickets=[], bookings=[], payment_history=[], amendments=[], ticket_mail=[])
     for number, (rows, on_ticket, on_booking) in enumerate(cases):
@@ -165,8 +164,8 @@ def test_ticket_money_counts_payments_once_whatever_else_the_ticket_has(spark):
         case(paid(100, payment_type="Loyalty compensation - promo"), paid(-5), amend()),
     ]
     tables = cases_warehouse(spark, cases)
-    assert by_key(jobs.ticket_money(spark, tables), "ticket_id", "losses") == {0: 100, 1: 70, 2: 0}
-    fanned_out = jobs.ticket_money(spark, tables, amendment_fanout=True)
+    assert by_key(ticket_money(spark, tables), "ticket_id", "losses") == {0: 100, 1: 70, 2: 0}
+    fanned_out = ticket_money(spark, tables, amendment_fanout=True)
     assert by_key(fanned_out, "ticket_id", "losses") == {0: 200, 1: 70, 2: 0}
 
 
@@ -231,19 +230,25 @@ def test_daily_audit_resumes_repeats_and_logs_only_finished_runs(spark, tmp_path
     thursday_to_monday = [f"2025-03-{day}" for day in (20, 21, 22, 23, 24)]
     tables = cases_warehouse(spark, [case(paid(600), on_ticket=dict(resolve_dt=day)) for day in thursday_to_monday])
 
-    def restarted(rulebook: Rulebook = Rulebook()) -> DailyAudit:
-        return DailyAudit(tables, Folder(spark, tmp_path), date(2025, 1, 1), rulebook)
+    def run(month: int, day: int, **options) -> list[tuple]:
+        report = jobs.audit_due_runs(spark, tables, tmp_path, today=date(2025, month, day), **options)
+        return tuples(report, "run_date", "period_start", "tickets")
 
-    assert restarted().catch_up(date(2025, 3, 23)) == Period(date(2025, 1, 1), date(2025, 3, 20))
-    assert restarted().catch_up(date(2025, 3, 23)) is None
+    def files() -> set:
+        return set(tmp_path.glob("daily_audit/tickets/*/*.parquet"))
+
+    assert run(3, 23) == [("2025-03-21", "2025-03-20", 1)]
+    first_files = files()
+    assert len(run(3, 23)) == 1 and files() == first_files
 
     crash = Rule("0", "TPP", "raise_error('made-up crash') IS NULL", "fails the write")
     with pytest.raises(Exception, match="made-up crash"):
-        restarted(Rulebook(STANDARD_RULES.with_rule(crash, before="1.1"))).catch_up(date(2025, 6, 30))
-    assert restarted().last_run() == date(2025, 3, 21)
+        run(6, 30, rulebook=Rulebook(STANDARD_RULES.with_rule(crash, before="1.1")))
+    assert tuples(spark.read.parquet(str(tmp_path / "daily_audit" / "runs")))[-1] == ("2025-03-21",)
 
-    assert restarted().catch_up(date(2025, 6, 30), redo_from=date(2025, 3, 21)).start == date(2025, 3, 20)
-    assert tuples(restarted().report(), "run_date", "period_start", "tickets") == [
+    report = run(6, 30, redo_from=date(2025, 3, 21))
+    assert not files() & first_files
+    assert report == [
         ("2025-03-21", "2025-03-20", 1),
         ("2025-03-24", "2025-03-21", 3),
         ("2025-03-25", "2025-03-24", 1),
@@ -258,5 +263,10 @@ def test_a_free_cancellation_must_follow_the_payout(spark, tmp_path):
 
     tables = cases_warehouse(spark, [stored_on("2025-03-09 23:59:59"), stored_on("2025-03-10")])
     january = Period(date(2025, 1, 1), date(2025, 1, 31))
-    assert jobs.cancelled_extract(spark, tables, tmp_path, period=january).isEmpty()
-    assert tuples(jobs.cancelled_extract(spark, tables, tmp_path), "ticket_id", "losses") == [(0, 101)]
+    assert cancelled_extract(spark, tables, tmp_path, period=january).isEmpty()
+    assert tuples(cancelled_extract(spark, tables, tmp_path), "ticket_id", "losses") == [(0, 101)]
+
+
+def test_the_alert_summary_leaves_out_silent_rules_and_tickets_reviewed_anyway(spark, witnesses):
+    found = by_key(jobs.monthly_alert_summary(spark, witnesses), "check_code", "tickets", "added_to_review", "losses")
+    assert (len(found), found["1.1"], found["1.19"]) == (35, (1, 1, 100), (1, 0, -1000))

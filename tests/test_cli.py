@@ -1,11 +1,12 @@
 """The command line."""
 
+import csv
 import json
 
 import pytest
 
 from lossbook.cli import all_jobs, main
-from tests.building import tuples
+from tests.building import REVIEWER, booking, paid, ticket, tuples, warehouse
 
 
 def test_help_lists_every_job(capsys):
@@ -38,3 +39,28 @@ def test_faulty_sheets_give_exit_status_one(spark, tmp_path, capsys):
     for ticket_id, status in (("1", 0), ("n/a", 1)):
         (tmp_path / "zero_losses" / "a.csv").write_text(f"ticket_id;state_date;log;com\n{ticket_id};2025-01-06;;\n")
         assert main(["validate_extracts", "--sheets-dir", str(tmp_path)]) == status
+
+
+def test_a_handed_out_sheet_comes_back_as_outcomes_without_reshaping(spark, tmp_path):
+    edit = paid(550, ticket_id=2, payment_id=2, modified_by_id=REVIEWER, modified_dt="2025-03-21")
+    source = warehouse(
+        spark,
+        tickets=[ticket(1), ticket(2, cause_comment=' a;"b"\r\nc\\')],
+        bookings=[booking(1), booking(2)],
+        payment_history=[paid(10, ticket_id=1, payment_id=1), paid(600, ticket_id=2, payment_id=2), edit],
+    )
+    common, sheets = ["--source", source, "--out-dir", str(tmp_path)], ["--sheets-dir", str(tmp_path / "sheets")]
+    assert main(["daily_review_sheets", *common, *sheets]) == 0
+    [sheet] = (tmp_path / "sheets" / "daily").iterdir()
+    with sheet.open(encoding="utf-8", newline="") as file:
+        header, first, second = csv.reader(file, delimiter=";")
+    assert sheet.name == "2025-03-20_2025-03-20_audit.csv"
+    assert first[header.index("cause_comment")] == ' a;"b"\r\nc\\'
+    first[header.index("log")] = "fixed"
+    with sheet.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([header, first, second])
+
+    assert main(["build_cohort", *common, *sheets, "--strict"]) == 0
+    assert main(["review_outcomes", *common, "--cohort", str(tmp_path / "daily_cohort/cohort"), "--studies", "x"]) == 0
+    outcomes = spark.read.parquet(str(tmp_path / "review_outcomes"))
+    assert tuples(outcomes, "study", "ticket_id", "is_checked", "net") == [("x", 1, 0, 0), ("x", 2, 1, -50)]

@@ -8,14 +8,13 @@ from datetime import datetime
 import pytest
 from pyspark.ml import PipelineModel
 
-from lossbook import Warehouse
-from lossbook.plans.attribution.jobs import approx_tickets_touched
-from lossbook.plans.audit.jobs import approx_loss_quantiles
-from lossbook.plans.models.jobs import dispute_recovery_model, review_error_model
-from lossbook.plans.study.jobs import rvi_bootstrap
-from lossbook.plans.thresholds.jobs import approx_bucket_impact
-from lossbook.specs import spec_sql
-from tests.building import REVIEWER, by_key, flat_rates, frame, paid, ticket, tuples, warehouse
+from lossbook.attribution import approx_tickets_touched
+from lossbook.models import dispute_recovery_model, review_error_model
+from lossbook.payments import approx_loss_quantiles
+from lossbook.sql import spec_sql
+from lossbook.study import rvi_bootstrap
+from lossbook.thresholds import approx_bucket_impact
+from tests.building import REVIEWER, by_key, flat_rates, paid, ticket, tuples, warehouse
 from tests.comparing import connect
 
 
@@ -54,10 +53,9 @@ def test_approximate_medians_are_real_corrections_near_the_middle(spark):
 def test_touched_tickets_are_close_and_ignore_repeats_and_order(spark):
     versions = [paid(1, ticket_id=n, modified_dt=f"2025-0{1 + n % 2}-10") for n in range(20_000)]
     versions += [paid(1, ticket_id=n, modified_by_id=2) for n in (1, 1, 2, None)] + [paid(1, modified_by_id=None)]
-    history = frame(spark, "payment_history", versions)
     once, shuffled = (
-        tuples(approx_tickets_touched(spark, Warehouse.from_frames(spark, {"payment_history": rows})))
-        for rows in (history, history.union(history).repartition(5))
+        tuples(approx_tickets_touched(spark, warehouse(spark, payment_history=rows)))
+        for rows in (versions, versions[::-1] * 2)
     )
     assert once == shuffled
     expected = {(1, "2025-01"): 10_000, (1, "2025-02"): 10_000, (1, "all"): 20_000, (2, "2025-03"): 2, (2, "all"): 2}

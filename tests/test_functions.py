@@ -8,17 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from lossbook import Period
-from lossbook.functions import dates, text
-from lossbook.functions.buckets import LossBuckets
-from lossbook.functions.complaints import COMPLAINT_ROUTES, CUSTOMER, problem_source
-from lossbook.functions.money import divide, product_at_most
-from lossbook.sources.schemas import DAY, ID, MONEY, RATE, TEXT, schema_of
-from tests.building import frame
+from lossbook import Company, Period, sheets
+from lossbook.labels import contains_any, problem_source
+from lossbook.ledger import LedgerProfile, LedgerRun
+from lossbook.money import UNROUNDED, divide, excess_sign
+from lossbook.tables import ID, MONEY, RATE, TEXT, schema_of
+from lossbook.thresholds import LossBuckets
+from tests.building import frame, sheet, tuples
 
-UNROUNDED = DecimalType(32, 10)
 _FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 
@@ -37,55 +35,51 @@ def half_away_from_zero(value: Fraction, scale: int) -> Fraction:
 @given(st.lists(st.tuples(st.integers(-(10**22), 10**22), st.integers(1, 10**11)), min_size=30, max_size=30))
 def test_divide_rounds_the_exact_quotient(spark, scale, pairs):
     rows = [dict(amount=Decimal(a).scaleb(-10), rate=Decimal(b).scaleb(-8)) for a, b in pairs]
-    quotients = frame(spark, schema_of(amount=UNROUNDED, rate=RATE), rows).select("*", divide("amount", "rate", scale))
+    quotients = frame(spark, schema_of(amount=UNROUNDED, rate=RATE), rows).select("*", divide(*map(F.col, rows[0]), scale))
     for amount, rate, quotient in quotients.collect():
         assert Fraction(quotient) == half_away_from_zero(Fraction(amount) / Fraction(rate), scale)
 
 
 def test_divide_never_rounds_twice(spark):
     amounts = ["0.0049999999", "0.005", "-0.005", "-0.0049999999", None]
-    assert evaluate(spark, UNROUNDED, amounts, divide("value", F.lit(1)) * 100) == [0, 1, -1, 0, None]
-    assert evaluate(spark, RATE, [0, None], divide(F.lit(1), "value")) == [None, None]
+    assert evaluate(spark, UNROUNDED, amounts, divide(F.col("value"), F.lit(1)) * 100) == [0, 1, -1, 0, None]
+    assert evaluate(spark, RATE, [0, None], divide(F.lit(1), F.col("value"))) == [None, None]
 
 
-@pytest.mark.parametrize("size", ["0.0000000123", "72345.1234567891", "98765432109876.0000000001"])
-def test_equal_products_compare_as_equal_at_any_size(spark, size):
-    x, step = Decimal(size), Decimal("1e-10")
-    rows = [dict(a=x * 6, b=x, c=x * 2, d=x * 3 + offset) for offset in (0, step, -step)]
-    products = frame(spark, schema_of(**dict.fromkeys("abcd", UNROUNDED)), rows)
-    assert [row[0] for row in products.select(product_at_most(*map(F.col, "abcd"))).collect()] == [True, True, False]
-
-
-def test_white_space_includes_tabs_and_line_breaks(spark):
-    texts = ["\t a \r\n", " \n", "", None]
-    assert evaluate(spark, TEXT, texts, text.trimmed_or_null("value")) == ["a", None, None, None]
-    assert evaluate(spark, TEXT, [" Zoë \t  ÅB "], text.normalized_name("value")) == ["zoë åb"]
+@pytest.mark.parametrize("units", [123, 723451234567891, -(10**23) - 1, 10**36 + 10**13 - 1])
+def test_products_compare_exactly_at_any_size(spark, units):
+    rows = [dict(a=units * 21, b=units * 3, c=units * 20, d=units * 3 + step) for step in (0, 1, -1)]
+    rows = [{name: f"{value}e-10" for name, value in row.items()} for row in rows]
+    a, b, c, d = map(F.col, "abcd")
+    signs = [F.signum(excess_sign([a, b], [c, d], Decimal("1.05"))) * F.signum(c), F.signum(excess_sign([b], [d], 1))]
+    amounts = frame(spark, schema_of(**dict.fromkeys("abcd", UNROUNDED)), rows)
+    assert list(map(tuple, amounts.select(*signs).collect())) == [(0, 0), (-1, -1), (1, 1)]
 
 
 def test_phrases_match_in_any_case_anywhere_in_a_long_text(spark):
     texts = ["x" * 50_000 + "НЕЛЬЗЯ ОСПОРить", "CanNOT DISPUTE", "not  dispute", None]
-    found = text.contains_any("value", ["нельзя оспор", "not dispute"])
+    found = contains_any("value", ["нельзя оспор", "not dispute"])
     assert evaluate(spark, TEXT, texts, found) == [True, True, False, False]
 
 
 def test_numbers_and_dates_are_read_strictly(spark):
-    numbers = ["007", "9" * 18, "9" * 19, "12\n", "１２", "-1", ""]
-    assert evaluate(spark, TEXT, numbers, text.number_in("value")) == [7, 10**18 - 1, None, None, None, None, None]
-    days = ["2024-02-29 10:00", "2025-02-29", "2025-2-3", "0000-01-01"]
-    assert evaluate(spark, TEXT, days, text.leading_date("value")) == [date(2024, 2, 29), None, None, None]
+    def typed(name: str, cells: list[str]) -> list:
+        rows = frame(spark, "review_files", sheet("daily", "a.csv", [name], *([cell] for cell in cells)))
+        return [row[1] for row in tuples(sheets.typed_rows(rows, Company()), "row_no", name)]
 
+    numbers = ["007", "9" * 18, "9" * 19, "\t12 \r\n", "１２", "-1", ""]
+    assert typed("ticket_id", numbers) == [7, 10**18 - 1, None, 12, None, None, None]
+    days = ["2024-02-29 10:00", "2025-02-29", "2025-2-3", "0000-01-01"]
+    assert typed("state_date", days) == ["2024-02-29", None, None, None]
 
-def test_working_days(spark):
-    thursday_to_monday = [date(2025, 1, day) for day in range(2, 7)]
-    following = evaluate(spark, DAY, thursday_to_monday, dates.next_working_day("value"))
-    assert [day.day for day in following] == [3, 6, 6, 6, 7]
-    assert [dates.latest_working_day(day).day for day in thursday_to_monday] == [2, 3, 3, 3, 6]
 
+def test_looking_back_keeps_the_day_where_the_month_has_it():
+    def first_day(day: date, months: int) -> date:
+        return LedgerRun(Period(day, day), day, Company(), LedgerProfile(lookback_months=months)).days.start
 
-def test_months_before_keeps_the_day_where_the_month_has_it():
-    assert dates.months_before(date(2025, 1, 1), 24) == date(2023, 1, 1)
-    assert dates.months_before(date(2025, 12, 31), 10) == date(2025, 2, 28)
-    assert dates.months_before(date(2025, 12, 15), 0) == date(2025, 12, 15)
+    assert first_day(date(2025, 1, 1), 24) == date(2023, 1, 1)
+    assert first_day(date(2025, 12, 31), 10) == date(2025, 2, 28)
+    assert first_day(date(2025, 12, 15), 0) == date(2025, 12, 15)
 
 
 def test_a_period_cannot_end_before_it_starts():
@@ -102,16 +96,24 @@ def test_buckets_give_zero_a_place_of_its_own(spark):
         LossBuckets(edges=(100, 200))
 
 
-def test_every_complaint_route_reaches_its_party(spark):
-    rows = []
-    for route in COMPLAINT_ROUTES:
-        logged = dict(ticket_type=route.ticket_type, subtype=route.subtype, source=route.source)
-        for cause in route.causes:
-            for unit, customer in (("B2C", "Guest"), ("CTM", "Partner"), (None, "Partner")):
-                label = f"{customer if route.party == CUSTOMER else route.party} (Complaint)"
-                rows.append(dict(logged, category="Complaint", cause=cause, brand_unit=unit, expected=label))
-            rows.append(dict(logged, category="Incident", cause=cause, expected=route.source))
-        rows.append(dict(logged, category="Complaint", cause="Unlisted", expected=route.source))
-    names = "category ticket_type subtype source cause brand_unit expected".split()
+def test_complaints_reach_their_party(spark):
+    service, helpdesk, others = "Service complaint", "Client service (phone/mail/chat)", "3rd parties (tpp, hotel, etc)"
+    cases = [
+        (service, "Request", "Client processes", "No response", "B2C", "Guest (Complaint)"),
+        (service, "Request", "Client processes", "No response", None, "Partner (Complaint)"),
+        (service, "Request", others, "Long resolution (TPP/hotel)", "CTM", "Partner (Complaint)"),
+        (service, "Incident", others, "Long resolution (TPP/hotel)", "B2C", "TPP (Complaint)"),
+        (service, "Incident", "Client processes", "Not enough compensation", "B2C", "TPP (Complaint)"),
+        (service, "Incident", "OPS Support", "Delay in refund", "B2A", "Workflow (Complaint)"),
+        (service, helpdesk, "OPS Support", "Delay in refund", "B2A", "OPS Support"),
+        (service, helpdesk, "OPS Support", "Check-in instructions missed", "B2A", "Workflow (Complaint)"),
+        ("Product complaint", None, None, "Guest mistake", "CTM", "Guest (Complaint)"),
+        ("Product complaint", "Any", "Any", "Process problem", "B2C", "Product (Complaint)"),
+        ("Product complaint", None, "Any", "Review problem", None, "Supply (Complaint)"),
+        ("Product complaint", None, "Any", "Unlisted", "B2C", "Any"),
+    ]
+    names = "ticket_type subtype source cause brand_unit expected category".split()
+    rows = [dict(zip(names, (*case, "Complaint"))) for case in cases]
+    rows += [dict(row, category="Incident", expected=row["source"]) for row in rows]
     tickets = frame(spark, schema_of(**dict.fromkeys(names, TEXT)), rows)
     assert tickets.where(~problem_source().eqNullSafe(F.col("expected"))).collect() == []

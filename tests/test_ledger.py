@@ -7,10 +7,9 @@ from decimal import Decimal
 import pytest
 
 from lossbook import InputRejected, Period
-from lossbook.plans.ledger import jobs, weeks
-from lossbook.plans.ledger.profile import LedgerProfile
-from lossbook.sources.schemas import DAY, ID, TOTAL, schema_of
-from lossbook.sources.storage import Folder
+from lossbook import ledger as jobs
+from lossbook.ledger import LedgerProfile
+from lossbook.tables import DAY, ID, TOTAL, schema_of
 from tests.building import booking, by_key, frame, ticket, tuples, warehouse
 
 
@@ -138,9 +137,9 @@ def extract_rows(spark, *rows: tuple):
 
 def test_a_weekly_rerun_replaces_only_the_days_it_covers(spark, tmp_path):
     def publish(start: int, end: int, *rows: tuple) -> list[int]:
-        folder, period = Folder(spark, tmp_path / "weeks"), Period(date(2025, 3, start), date(2025, 3, end))
-        weeks.publish_weeks(extract_rows(spark, *rows), folder, period, "week_start", "state_date")
-        return [row[0] for row in tuples(spark.read.parquet(folder.path), "ticket_id")]
+        folder, period = str(tmp_path / "weeks"), Period(date(2025, 3, start), date(2025, 3, end))
+        jobs.publish_weeks(extract_rows(spark, *rows), folder, period, "week_start", "state_date")
+        return [row[0] for row in tuples(spark.read.parquet(folder), "ticket_id")]
 
     days_and_mondays = [(4, 3), (10, 10), (13, 10), (18, 17), (25, 24)]
     first = [(n, date(2025, 3, day), date(2025, 3, monday), 1) for n, (day, monday) in enumerate(days_and_mondays)]
@@ -151,4 +150,38 @@ def test_a_weekly_rerun_replaces_only_the_days_it_covers(spark, tmp_path):
 @pytest.mark.parametrize("row", [(1, "2025-03-04", "2025-03-03", "0.01"), (1, "2025-03-10", "2025-03-03", 0)])
 def test_unsound_zero_loss_rows_are_refused(spark, row):
     with pytest.raises(InputRejected, match="outside their week"):
-        weeks.require_zero_losses_in_week(extract_rows(spark, row))
+        jobs.require_zero_losses_in_week(extract_rows(spark, row))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_loss_of_over_sixteen_digits_passes_through(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    huge = version(1, "2025-03-03", 10**15, "TPP", losses_rate=10**9)
+    source = warehouse(spark, tickets=[ticket(1)], bookings=[booking(1)], ticket_history=[huge])
+    assert tuples(jobs.loss_ledger(spark, source), "losses", "adj_losses") == [(10**24, 35 * 10**22), (10**24, 10**24)]
+
+
+def test_a_ticket_that_was_only_re_rated_missed_no_return(spark):
+    versions = [version(1, "2025-03-03 10:00", 100), version(1, "2025-03-03 11:00", 100, losses_rate=2)]
+    source = warehouse(spark, tickets=[ticket(1)], bookings=[booking(1)], ticket_history=versions)
+    assert jobs.ledger_missed_returns(spark, source).isEmpty()
+
+
+def test_hand_worked_days_weeks_and_months(spark, tables):
+    days = by_key(jobs.daily_loss_balance(spark, tables), "state_date", "loss_tickets", "pending")
+    assert [days[date(2025, 3, day)] for day in (2, 3, 5, 9, 19, 20)] == [(0, 0), (5, 0), (5, 80), (4, 80), (4, 80), (4, 0)]
+    weeks = jobs.weekly_loss_rollup(spark, tables)
+    assert history(weeks, 2, "changes", "week_adj_losses_delta") == [("2025-03-05", 2, 48), ("2025-03-20", 1, 52)]
+    months = tuples(jobs.monthly_loss_report(spark, tables), "source", "report_month", "new_tickets", "losses_balance")
+    assert months[:2] == [("Client", "2025-03-01", 3, 210), ("Client", "2026-03-01", 0, 220)]
+
+
+def test_state_series_and_history_gaps(spark):
+    versions = [version(1, f"2025-03-0{day}", losses) for day, losses in enumerate((5, 5, 6, 5), 1)]
+    versions += [version(2, "2025-03-01", 5), version(4, "2025-03-01", 5)]
+    tickets = [ticket(n, compensation_sum=100, losses_sum=losses) for n, losses in ((1, 5), (2, "5.01"), (3, 0))]
+    source = warehouse(spark, tickets=tickets, ticket_history=versions)
+    series = tuples(jobs.ticket_state_changes(spark, source), "ticket_id", "state_no", "versions", "seen_before")
+    assert series[:3] == [(1, 1, 2, False), (1, 2, 1, False), (1, 3, 1, True)]
+    gaps = by_key(jobs.history_gap_report(spark, source), "ticket_id", "problem")
+    assert gaps == {2: "stale", 3: "no_history", 4: "no_ticket"}

@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from lossbook.cli import all_jobs
-from lossbook.operators.scans import SLICE_ROWS_SETTING
-from lossbook.specs import spec_sql
+from lossbook.scans import SLICE_ROWS_SETTING
+from lossbook.sql import spec_sql
 from tests.comparing import assert_matches_sql
 
 # Spark gives a stage up after four failed attempts.

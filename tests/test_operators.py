@@ -11,13 +11,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook import Period
-from lossbook.functions.columns import columns
-from lossbook.operators import graphs, intervals, outliers, scans
-from lossbook.operators.joins import BROADCAST_BYTES_SETTING, as_of_join, broadcast_if_small, skew_join
-from lossbook.operators.statistics import bootstrap_means, exact_medians
-from lossbook.sources.schemas import DAY, ID, MOMENT, TEXT, TOTAL, schema_of
-from lossbook.sources.storage import materialize
+from lossbook import Period, graphs, ledger, scans, study
+from lossbook.labels import with_owner
+from lossbook.tables import DAY, ID, TOTAL, schema_of
+from lossbook.thresholds import bucket_review_value
 from tests.building import by_key, frame, tuples
 from tests.comparing import physical_plan
 
@@ -41,7 +38,8 @@ def test_scan_equals_a_plain_pass_wherever_the_cuts_fall(spark, configure, slice
             expected[step] = (earlier[-1] if earlier else None, later, totals[place])
 
     sliced = scans.slice_hot_keys(numbers(spark, "key step value", rows), ["key"], ["step"])
-    asked = dict(previous=columns(earlier="value"), following=columns(later="step"), totals=columns(total="step"))
+    step = F.col("step")
+    asked = dict(previous={"earlier": F.col("value")}, following={"later": step}, totals={"total": step})
     scanned = scans.scan(sliced, ["key"], ["step"], **asked)
     assert (scans.SLICE in sliced.columns) == (slice_rows < 100)
     assert by_key(scanned, "step", "earlier", "later", "total") == expected
@@ -56,16 +54,8 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, configure):
     assert sum(sizes.values()) == 30_000 and max(sizes.values()) < 2 * 1600
 
 
-def test_the_number_of_cuts_is_bounded(spark, configure, monkeypatch):
-    configure({scans.SLICE_ROWS_SETTING: 1})
-    monkeypatch.setattr(scans, "MAX_CUTS", 10)
-    rows = spark.range(500).selectExpr("id % 2 AS key", "id")
-    assert scans.slice_hot_keys(rows, ["key"], ["id"]).select("key", scans.SLICE).distinct().count() <= 12
-    assert scans.with_row_number(rows, ["key"], ["id"], "n").where("n <> id DIV 2 + 1").isEmpty()
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_join_is_split_between_aggregates_where_a_plain_join_is_not(spark, configure, how):
+def test_a_hot_key_between_aggregates_is_split_only_after_a_rebalance(spark, configure, how):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -77,32 +67,20 @@ def test_skew_join_is_split_between_aggregates_where_a_plain_join_is_not(spark,
     many = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
     few = spark.range(90_000).groupBy(F.expr("id % 90000").alias("key")).count()
     plans = []
-    for joined in (skew_join(many, few, ["key"], how), many.join(few, "key", how)):
+    for joined in (many.join(few.hint("rebalance"), "key", how), many.join(few, "key", how)):
         result = joined.groupBy("key").agg(F.sum("count").alias("rows"), F.sum(F.length("load"))).where("rows > 1")
         assert [row.rows for row in result.collect()] == [30_000]
         plans.append(physical_plan(result))
     assert ["skew=true" in plan for plan in plans] == [True, False]
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    table = materialize(spark.range(100), "lookup")
-    assert "BroadcastHashJoin" in physical_plan(spark.range(5).join(broadcast_if_small(table), "id"))
-    configure({BROADCAST_BYTES_SETTING: 10})
-    assert "Broadcast" not in physical_plan(spark.range(5).join(broadcast_if_small(table), "id"))
-
-
-def test_as_of_join_takes_the_spell_in_force(spark):
-    spells = [dict(user=1, since="2025-01-10", team="A"), dict(user=1, since="2025-02-01", team=None)]
+def test_a_ticket_gets_the_spell_in_force(spark):
+    spells = [dict(user_id=1, started_at="2025-01-10", team_name="A"), dict(user_id=1, started_at="2025-02-01")]
     moments = ["2025-01-09 23:59:59", "2025-01-10", "2025-01-31", "2030-01-01", None]
-    events = frame(
-        spark,
-        schema_of(event=ID, user=ID, moment=MOMENT),
-        [dict(event=n, user=1, moment=moment) for n, moment in enumerate(moments)] + [dict(event=9, moment=moments[2])],
-    )
-    history = frame(spark, schema_of(user=ID, since=MOMENT, team=TEXT), spells)
-    joined = as_of_join(events, history, "user", "moment", "since")
-    assert by_key(joined, "event", "team") == {0: None, 1: "A", 2: "A", 3: None, 4: None, 9: None}
+    tickets = [dict(ticket_id=n, owner_id=1, created_dt=moment) for n, moment in enumerate(moments)]
+    tickets.append(dict(ticket_id=9, created_dt=moments[2]))
+    joined = with_owner(frame(spark, "tickets", tickets), frame(spark, "team_history", spells))
+    assert by_key(joined, "ticket_id", "team_name") == {0: None, 1: "A", 2: "A", 3: None, 4: None, 9: None}
 
 
 def test_balances_agree_with_expanding_every_day(spark):
@@ -112,12 +90,10 @@ def test_balances_agree_with_expanding_every_day(spark):
         for amount in [*range(40), None]
     ]
     spans = frame(spark, schema_of(valid_from=DAY, valid_to=DAY, amount=ID), rows)
-    daily = by_key(intervals.expand_days(spans, days).groupBy("state_date").sum("amount"), "state_date", "sum(amount)")
-    for day, total in daily.items():
-        assert total == sum(row["amount"] or 0 for row in rows if row["valid_from"] <= day < row["valid_to"])
-    moves = intervals.movements(intervals.clipped(spans, days), [], ["amount"])
-    balances = by_key(intervals.balances(moves, [], ["amount"], days), "state_date", "amount")
-    assert len(daily) == 16 and balances == {day: daily[day] for day in balances}
+    found = by_key(ledger.balances(ledger.clipped(spans, days), [], ["amount"], days.end), "state_date", "amount")
+    for day in (date(2025, 1, number) for number in range(5, 21)):
+        total = sum(row["amount"] or 0 for row in rows if row["valid_from"] <= day < row["valid_to"])
+        assert found[max(moved for moved in found if moved <= day)] == total
 
 
 def limits_by_sorting(values: list) -> tuple:
@@ -149,10 +125,10 @@ def test_binned_outlier_limits_equal_those_of_a_full_sort(spark):
     for _ in range(400):
         cents = [dice.choice([2 ** dice.randrange(14), dice.randrange(1, 3000)]) for _ in range(dice.randrange(1, 12))]
         series.append([Decimal(amount).scaleb(-2) for amount in cents])
-    rows = [dict(key=key, amount=amount) for key, values in enumerate(series) for amount in values]
-    bins = outliers.gap_bins(frame(spark, schema_of(key=ID, amount=TOTAL), rows), ["key"])
-    for place, method in enumerate((outliers.top_run_limits, outliers.body_limits)):
-        found = by_key(method(bins, ["key"]), "key", "cap_limit", "sum_after")
+    rows = [dict(study=key, measure=0, amount=amount) for key, values in enumerate(series) for amount in values]
+    bins = study.gap_bins(frame(spark, schema_of(study=ID, measure=ID, amount=TOTAL), rows).where(F.col("amount") > 0))
+    for place, method in enumerate(("top_run", "body")):
+        found = by_key(study.cap_limits(bins, method), "study", "cap_limit", "sum_after")
         for key, values in enumerate(series):
             limit = limits_by_sorting(values)[place]
             capped_sum = sum(min(value, limit or value) for value in values if value and value > 0)
@@ -160,24 +136,26 @@ def test_binned_outlier_limits_equal_those_of_a_full_sort(spark):
 
 
 def test_capping_keeps_signs_and_nulls(spark):
-    rows = numbers(spark, "n amount cap", [(1, 9, 5), (2, -9, 5), (3, None, 5), (4, 9, None), (5, 0, 5)])
-    capped = rows.withColumn("amount", outliers.capped("amount", "cap"))
-    assert by_key(capped, "n", "amount") == {1: 5, 2: -5, 3: None, 4: 9, 5: 0}
+    amounts = [(1, 9, 1), (2, -9, 1), (3, None, 1), (4, 9, 2), (5, 0, 1)]
+    rows = numbers(spark, "n net study gross mail_sum dispute_sum", amounts)
+    limits = numbers(spark, "study cap_limit", [(1, 5), (2, None)]).withColumn("measure", F.lit("gross"))
+    assert by_key(study.with_caps(rows, limits), "n", "net") == {1: 5, 2: -5, 3: None, 4: 9, 5: 0}
 
 
 def test_exact_medians_with_a_hot_group(spark, configure):
     configure({scans.SLICE_ROWS_SETTING: 10})
     dice = random.Random(2)
-    groups = {key: [dice.randrange(200) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 500, 501])}
+    groups = {key: [dice.randrange(1, 200) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 500, 501])}
     groups[9] = [7, 7, 8, 8]
-    rows = numbers(spark, "key value", [(key, value) for key, values in groups.items() for value in [*values, None]])
-    expected = {key: statistics.median(values) for key, values in groups.items()}
-    assert by_key(exact_medians(rows, ["key"], "value", "median"), "key", "median") == expected
+    rows = [(100 * key + 1, value) for key, values in groups.items() for value in [*values, 0]]
+    buckets = bucket_review_value(spark, "", dataset=numbers(spark, "losses gross", rows))
+    expected = {100 * key: statistics.median(values) for key, values in groups.items()}
+    assert by_key(buckets, "lower_edge", "median_impact") == expected
 
 
 def test_bootstrap_is_the_same_under_any_partitioning(spark):
-    rows = spark.range(300).selectExpr("'a' AS key", "id", "CAST(id % 7 AS decimal(30,2)) AS value")
-    first, second = (tuples(bootstrap_means(rows.repartition(n), ["key"], "id", "value", 50, seed=1)) for n in (1, 5))
+    rows = spark.range(300).selectExpr("'a' AS study", "id AS ticket_id", "CAST(id % 7 AS decimal(30,2)) AS gross")
+    first, second = (tuples(study.bootstrap_means(rows.repartition(n), 50, seed=1)) for n in (1, 5))
     assert first == second
     assert first[0] == ("a", 0, 2.99, 300)
     assert statistics.mean(row[3] for row in first) == pytest.approx(300, rel=0.05)

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from lossbook import InputRejected, Warehouse
-from lossbook.plans.sheets import jobs
-from lossbook.sources.csv_files import read_sheet_folder
-from lossbook.specs import spec_sql
-from tests.building import by_key, frame, link, sheet, tuples, warehouse
+from lossbook import InputRejected
+from lossbook import sheets as jobs
+from lossbook.sheets import read_sheet_folder
+from lossbook.sql import spec_sql
+from tests.building import by_key, link, sheet, tuples, warehouse
 from tests.comparing import assert_matches_sql, connect
 
 HEADER = ["ticket_id", "state_date", "ticket_link", "log", "com"]
@@ -107,7 +107,7 @@ def test_a_mark_sheet_with_an_unreadable_link_is_rejected_whole(spark, tmp_path)
 
 def test_transferring_marks_keeps_other_columns_and_can_be_repeated(spark, tmp_path):
     extracts = [
-        *sheet("zero_losses", "a.csv", ["note", "ticket_id", "com"], ["keep", "1", "old"], ["keep too", "2", "old"]),
+        *sheet("zero_losses", "a.csv", ["note", "ticket_id", "com"], ["keep", "1", "old", "aside"], ["too", "2", "old"]),
         *sheet("zero_losses", "b.csv", ["ticket_id", "log"], ["3", "old"]),
     ]
     first = jobs.transfer_marks(spark, warehouse(spark, review_files=MARKS + extracts), tmp_path)
@@ -120,14 +120,14 @@ def test_transferring_marks_keeps_other_columns_and_can_be_repeated(spark, tmp_p
     updated = tuples(stored("sheets"))
     assert [row[3] for row in updated] == [
         ["note", "ticket_id", "com", "log"],
-        ["keep", "1", "", "ok"],
-        ["keep too", "2", "", ""],
+        ["keep", "1", "", "ok", "aside"],
+        ["too", "2", "", ""],
         ["ticket_id", "log"],
         ["3", "old"],
     ]
     assert [row[1:] for row in tuples(stored("report"))] == [("a.csv", True, 2, 1, 1), ("b.csv", False, 1, 1, 0)]
 
-    again = Warehouse.from_frames(spark, {"review_files": stored("sheets").union(frame(spark, "review_files", MARKS))})
+    again = warehouse(spark, review_files=[row.asDict() for row in stored("sheets").collect()] + MARKS)
     jobs.transfer_marks(spark, again, tmp_path)
     assert tuples(stored("sheets")) == updated
 
@@ -184,11 +184,12 @@ def test_files_are_read_with_odd_names_byte_order_marks_and_line_breaks(spark, t
     root = tmp_path / "in box"
     write_sheet(root / "top.csv", [["a"], ["1"]])
     write_sheet(root / "daily" / "отчёт 1+1%.csv", [["a", "b"], ["two\nlines", 'x;"y"']], "utf-8-sig", "\r\n")
-    write_sheet(root / "daily" / "notes.txt", [["ignored"]])
+    write_sheet(root / "daily" / "notes.txt", [["no sheet"]])
     found = [(*row[:3], [cell for cell in row[3] if cell]) for row in tuples(read_sheet_folder(spark, str(root)))]
     assert found == [
         ("", "top.csv", 0, ["a"]),
         ("", "top.csv", 1, ["1"]),
+        ("daily", "notes.txt", 0, []),
         ("daily", "отчёт 1+1%.csv", 0, ["a", "b"]),
         ("daily", "отчёт 1+1%.csv", 1, ["two\nlines", 'x;"y"']),
     ]
@@ -201,3 +202,24 @@ def test_a_folder_of_files_reads_like_the_table_of_their_cells(spark, data_root,
     for folder, file_name, rows in sheets.fetchall():
         write_sheet(tmp_path / folder / file_name, [cells if len(cells) > 1 else [*cells, "", ""] for cells in rows])
     assert_matches_sql(getattr(jobs, name)(spark, str(sample), sheets_dir=str(tmp_path)), spec_sql(name), sample)
+
+
+def test_transferred_marks_reach_the_cohort(spark):
+    zeros = sheet("zero_losses", "a.csv", WEEKLY_HEADER[:2], ["1", "2025-01-09"], ["2", "2025-01-09", "aside"])
+    skipped = sheet("zero_losses", "c.csv", WEEKLY_HEADER[:2], ["3", "2025-01-09"])
+    main = sheet("Main", "a.csv", WEEKLY_HEADER, ["1", "2025-01-08", "", "", "1"])
+    cohorts = jobs.cohorts_with_marks(spark, warehouse(spark, review_files=MARKS + zeros + skipped + main))
+    assert tuples(cohorts, "cohort", "ticket_id", "log") == [("all", 1, "ok"), ("all", 2, None), ("main", 1, None)]
+
+
+def test_every_file_of_a_folder_is_read_whole_or_reported(spark, tmp_path):
+    rows = [["ticket_id", "state_date", "two\nlines", "log", "com"], ["1", "2025-01-09", "a\nb", "ok", "remark"]]
+    folder = tmp_path / "zero_losses"
+    for name in ("a.csv", "B.CSV", "_c.csv", "~$a.csv", "book.xlsx"):
+        write_sheet(folder / name, rows)
+    write_sheet(folder / "empty.csv", [])
+    write_sheet(folder / "legacy.csv", [*rows, ["2", "2025-01-09", "", "ждём"]], "cp1251")
+    read = jobs.ingest_extracts(spark, "", sheets_dir=str(tmp_path))
+    assert by_key(read, "file_name", "log", "com") == dict.fromkeys(("a.csv", "B.CSV", "_c.csv"), ("ok", "remark"))
+    problems = jobs.validate_extracts(spark, "", sheets_dir=str(tmp_path))
+    assert set(tuples(problems, "file_name")) == {("book.xlsx",), ("empty.csv",), ("legacy.csv",)}

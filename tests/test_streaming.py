@@ -1,18 +1,19 @@
 """The stream jobs under late rows, copies, restarts and a crash in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from lossbook.plans.audit.jobs import ticket_money
-from lossbook.sources.schemas import ID, TABLES, schema_of
-from lossbook.sources.storage import Folder
-from lossbook.streaming import jobs
-from lossbook.streaming.base import read_arrivals
-from lossbook.streaming.keyed_table import KeyedTable
-from lossbook.streaming.payments import CurrentPayments, ThresholdWatch, WeeklyEditCounts
+from lossbook import streams as jobs
+from lossbook.payments import ticket_money
+from lossbook.sheets import build_cohort
+from lossbook.streams import KeyedTable
+from lossbook.tables import ID, TABLES, schema_of
 from tests.building import arrow_table, booking, by_key, frame, link, paid, received, sheet, ticket, tuples, warehouse
 
 
@@ -39,31 +40,35 @@ def version(number: int, payment: int, day: int, row: dict, ticket_id: int | Non
     return dict(row, row_version_id=number, payment_id=payment, ticket_id=ticket_id, modified_dt=f"2025-03-{day:02}")
 
 
-def crash_once(job: type, spark, inbox: Inbox, name: str, *arguments) -> None:
+def crash_once(run, last_table: str) -> None:
     """Let a job store its next batch and fail before it saves its progress, so that the batch is replayed."""
 
-    class Crashing(job):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            raise RuntimeError("made-up crash")
+    class Crashing(KeyedTable):
+        def upsert(self, *arguments, **options):
+            stored = super().upsert(*arguments, **options)
+            if self._path.endswith(last_table):
+                raise RuntimeError("made-up crash")
+            return stored
 
-    crashing = Crashing(Folder(spark, inbox.options["out_dir"]) / name, *arguments)
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        crashing.catch_up(read_arrivals(spark, inbox.options["inbox"], "payment_history"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(jobs, "KeyedTable", Crashing)
+        run()
 
 
 def test_keyed_table_upserts_removes_and_snapshots(spark, tmp_path):
     schema = schema_of(key=ID, value=ID)
-    table = KeyedTable(Folder(spark, tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], F.col("key"), snapshot_every=2)
     assert table.read().isEmpty()
     for batch_id, changes in enumerate([{1: 10, 2: 20, None: 1}, {1: 11, None: 2}, {2: -1, 3: 30}, {2: 22, 3: -1}]):
         rows = frame(spark, schema, [dict(key=key, value=value) for key, value in changes.items()])
-        table.upsert(rows, batch_id, remove_if="value < 0")
+        table.upsert(rows, batch_id, remove_if=F.col("value") < 0)
     # Made-up debris of a write that was cut short.
     (tmp_path / "changes" / "4").mkdir()
     (tmp_path / "changes" / "4" / "part-0.parquet").write_text("not a Parquet file")
 
-    assert (tmp_path / "snapshots" / "2" / "_SUCCESS").exists()
+    assert sorted(folder.name for folder in tmp_path.glob("snapshots/3/range=*")) == ["range=2", "range=3"]
+    [only_file] = table.read(among=spark.range(1, 2).toDF("key")).inputFiles()
+    assert "/snapshots/1/range=1/" in only_file
     assert by_key(table.read(), "key", "value") == {1: 11, 2: 22, None: 2}
     assert by_key(table.read(before=2), "key", "value") == {1: 11, 2: 20, None: 2}
     assert by_key(table.read(before=3, among=spark.range(2, 9).toDF("key")), "key", "value") == {3: 30}
@@ -76,27 +81,31 @@ def test_a_late_version_never_replaces_a_newer_one(spark, inbox):
     inbox.deliver("payment_history", version(1, 3, 1, paid(30)))
     current = jobs.stream_current_payments(spark, **inbox.options)
     assert by_key(current, "payment_id", "paid_sum") == {1: None, 2: 21, 3: 30}
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
-    stream = CurrentPayments(Folder(spark, inbox.options["out_dir"]) / "current_payments")
-    audited = ticket_money(spark, stream.for_audit(warehouse(spark, tickets=[ticket(1)])))
+    source = warehouse(spark, tickets=[ticket(1)])
+    history = jobs.stream_current_payments(spark, **inbox.options, as_history=True)
+    history.write.mode("append").parquet(f"{source}/payment_history.parquet")
+    audited = ticket_money(spark, source)
     assert by_key(audited, "ticket_id", "losses") == {1: 51}
 
 
 def test_a_running_job_takes_files_as_they_land(spark, inbox):
     inbox.deliver("payment_history", version(1, 1, 3, paid(10)))
-    job = CurrentPayments(Folder(spark, inbox.options["out_dir"]))
-    query = job.start(read_arrivals(spark, inbox.options["inbox"], "payment_history"), every="200 milliseconds")
-    try:
-        query.processAllAvailable()
-        assert by_key(job.result(), "payment_id", "paid_sum") == {1: 10}
-        inbox.deliver("payment_history", version(2, 1, 4, paid(20)))
-        # A look for new files may already be under way, so wait for the one after it too.
-        for _ in range(2):
+    with ThreadPoolExecutor(1) as pool:
+        trigger = {"processingTime": "200 milliseconds"}
+        job = pool.submit(jobs.stream_current_payments, spark, **inbox.options, trigger=trigger)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
             query.processAllAvailable()
-        assert by_key(job.result(), "payment_id", "paid_sum") == {1: 20}
-    finally:
-        query.stop()
+            inbox.deliver("payment_history", version(2, 1, 4, paid(20)))
+            # A look for new files may already be under way, so wait for the one after it too.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert by_key(job.result(), "payment_id", "paid_sum") == {1: 20}
 
 
 def test_edits_count_once_and_in_their_own_week_through_a_crash(spark, inbox):
@@ -104,7 +113,7 @@ def test_edits_count_once_and_in_their_own_week_through_a_crash(spark, inbox):
     inbox.deliver("payment_history", sunday, version(2, 1, 31, paid(1, is_dispute=True)))
     jobs.stream_weekly_edit_counts(spark, **inbox.options)
     inbox.deliver("payment_history", sunday, dict(sunday, row_version_id=3, version_created_at="2025-03-10 00:00:01"))
-    crash_once(WeeklyEditCounts, spark, inbox, "weekly_edit_counts")
+    crash_once(lambda: jobs.stream_weekly_edit_counts(spark, **inbox.options), "weeks")
     counts = tuples(jobs.stream_weekly_edit_counts(spark, **inbox.options), "week_start", "edits", "flagged", "late")
     assert counts == [("2025-03-03", 2, 0, 1), ("2025-03-31", 1, 1, 0)]
 
@@ -132,7 +141,7 @@ def test_the_watch_list_follows_moved_payments_and_survives_a_crash(spark, inbox
     assert by_key(listed, "ticket_id", "losses", "tier") == {1: (500, 1), 2: (-50, 2)}
 
     inbox.deliver("payment_history", version(4, 1, 4, paid(250), 3), version(5, 2, 1, received(1), 2), small)
-    crash_once(ThresholdWatch, spark, inbox, "threshold_watch", tables)
+    crash_once(lambda: jobs.stream_threshold_watch(spark, tables, **inbox.options), "listed")
     listed = jobs.stream_threshold_watch(spark, tables, **inbox.options)
     assert by_key(listed, "ticket_id", "payments", "losses") == {2: (1, -50), 3: (2, 550)}
 
@@ -161,7 +170,7 @@ def test_a_sheet_is_taken_once_and_a_rejected_one_may_come_back(spark, inbox):
     first = sheet("daily", "a.csv", header, ["1", "2026-01-05", link(1)], ["1", "2026-01-09", link(1)])
 
     def cohort() -> list[tuple]:
-        return tuples(jobs.stream_cohort_upsert(spark, warehouse(spark), **inbox.options).drop("com", "db_type"))
+        return tuples(jobs.stream_cohort_upsert(spark, **inbox.options).drop("com", "db_type"))
 
     inbox.deliver("review_files", *first, *first, *sheet("daily", "b.csv", header, ["1", "soon", link(1), "ok"]))
     assert cohort() == [(1, "2026-01-05", None, 2, "2026-01-09")]
@@ -169,3 +178,16 @@ def test_a_sheet_is_taken_once_and_a_rejected_one_may_come_back(spark, inbox):
     assert tuples(problems, "file_name", "problem") == [("b.csv", "empty")]
     inbox.deliver("review_files", *first, *sheet("daily", "b.csv", header, ["1", "2026-01-07", link(1), "ok"]))
     assert cohort() == [(1, "2026-01-07", "ok", 3, "2026-01-09")]
+
+
+def test_sheets_that_arrive_in_parts_end_as_the_batch_cohort(spark, inbox):
+    header = ["ticket_id", "state_date", "ticket_link", "log", "com"]
+    large = sheet("daily", "a.csv", header, *([str(n), "2026-01-05", link(n)] for n in range(400)))
+    spoilt = sheet("daily", "b.csv", header, ["1", "2026-01-06", link(1), "x"], ["900", "2026-01-06", link(900)], ["?"])
+    inbox.deliver("review_files", *large[300:], *spoilt[:3])
+    inbox.deliver("review_files", *large[:7])
+    assert jobs.stream_cohort_upsert(spark, **inbox.options, files_per_batch=1).count() == 108
+    inbox.deliver("review_files", *large[5:300], *spoilt[3:])
+    cohort = jobs.stream_cohort_upsert(spark, **inbox.options)
+    whole = build_cohort(spark, warehouse(spark, review_files=large + spoilt))
+    assert tuples(cohort, *whole.columns[:5], "times_listed") == [(*row[:5], 1) for row in tuples(whole)]

@@ -2,13 +2,11 @@
 
 import pytest
 
-from lossbook import InputRejected, Warehouse
-from lossbook.plans.study import jobs, measures, publishing
-from lossbook.plans.study.stages import Study
-from lossbook.sources.schemas import PERIOD_DATASET
-from lossbook.sources.storage import Folder
-from lossbook.specs import spec_sql
-from tests.building import REVIEWER, by_key, frame, tuples, warehouse
+from lossbook import InputRejected
+from lossbook import study as jobs
+from lossbook.sql import spec_sql
+from lossbook.tables import PERIOD_DATASET
+from tests.building import REVIEWER, booking, by_key, frame, paid, ticket, tuples, warehouse
 from tests.comparing import assert_matches_sql
 
 STUDIES = ("before", "after")
@@ -25,8 +23,8 @@ def period(study: str, pool: int, checked: int, nets: list[int], mails: list[int
 
 
 def compare(spark, rows: list[dict]) -> dict:
-    dataset = frame(spark, publishing.FINAL_DATASET, rows)
-    table = measures.comparison(measures.period_measures(dataset, STUDIES), *STUDIES)
+    dataset = frame(spark, jobs.STORED_DATASET, rows)
+    table = jobs.comparison(jobs.period_measures(dataset, STUDIES), *STUDIES)
     return by_key(table, "metric", "before_value", "after_value", "diff", "pct")
 
 
@@ -57,7 +55,9 @@ def test_finalising_checks_first_and_replaces_only_its_study(spark, tmp_path):
     def store(study: str, db_type: str, nets: dict[int, int], names: list[str] = PERIOD_DATASET.names) -> None:
         rows = frame(spark, PERIOD_DATASET, [dict(ticket_id=n, net=net, gross=abs(net)) for n, net in nets.items()])
         path = tmp_path / "review_outcomes" / f"study={study}" / f"db_type={db_type}"
-        rows.selectExpr(*names).write.mode("overwrite").parquet(str(path))
+        rows.write.mode("overwrite").parquet(str(path))
+        if names != PERIOD_DATASET.names:
+            rows.selectExpr(*names).write.mode("append").parquet(str(path))
 
     def finalize(study: str) -> None:
         jobs.finalize_period(spark, tables, tmp_path, results_dir=str(tmp_path), studies=[study])
@@ -75,7 +75,7 @@ def test_finalising_checks_first_and_replaces_only_its_study(spark, tmp_path):
     finalize("after")
     published = [("after", -100), ("after", 90), ("after", 100), ("before", 5)]
     assert stored("datasets", "study", "net") == published
-    assert stored("limits", "measure", "cap_limit", "outliers") == [("gross", 100, 1)]
+    assert stored("limits", "study", "cap_limit", "outliers") == [("after", 100, 1), ("before", None, 0)]
     assert stored("repeated_tickets", "sources", "sample_ids") == [("global + ru", "2")]
 
     names = PERIOD_DATASET.names
@@ -89,16 +89,33 @@ def test_finalising_checks_first_and_replaces_only_its_study(spark, tmp_path):
 def test_the_study_resumes_after_any_stage_and_redoes_a_half_written_one(spark, data_root, tmp_path):
     sample = data_root / "sf0.001"
 
-    def restarted() -> Study:
-        return Study(Warehouse.from_folder(spark, str(sample)), Folder(spark, tmp_path), REVIEWER, 3, None)
+    def run(**options) -> list[str]:
+        return jobs.run_stages(spark, str(sample), str(tmp_path), **options)
 
-    assert restarted().run(through="cohorts") == ["cohorts"]
+    assert run(through="cohorts") == ["cohorts"]
     # Made-up debris of a write that was cut short.
     debris = tmp_path / "review_outcomes" / "study=before" / "db_type=all"
     debris.mkdir(parents=True)
     (debris / "part-0.parquet").write_text("not a Parquet file")
-    assert restarted().run(through="outcomes") == ["outcomes"]
-    assert restarted().run(through="datasets") == ["datasets"]
-    assert restarted().run() == ["comparison"]
-    assert restarted().run() == []
-    assert_matches_sql(restarted().comparison(), spec_sql("before_after_study"), sample)
+    assert run(through="outcomes") == ["outcomes"]
+    assert run(through="datasets") == ["datasets"]
+    assert run() == ["comparison"]
+    assert run() == []
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "comparison")), spec_sql("before_after_study"), sample)
+
+
+def test_one_doubled_correction_is_capped_listed_and_traced_to_its_alert(spark):
+    amounts = [1000, 500, 400]
+    source = warehouse(
+        spark,
+        review_cohort=[dict(ticket_id=n, study="after", state_date="2025-03-05", db_type="ru") for n in range(3)],
+        payment_history=[paid(a, ticket_id=n, payment_id=n, modified_by_id=REVIEWER) for n, a in enumerate(amounts)],
+        tickets=[ticket(0, status="Terminated"), ticket(1), ticket(2)],
+        bookings=[booking(n) for n in range(3)],
+    )
+    report = tuples(jobs.outlier_report(spark, source), "place", "ratio", "group_no", "cap_limit", "sum_after")
+    assert report == [(1, 2, 1, 500, 1400), (2, 1.25, 2, 500, 1400), (3, None, 2, 500, 1400)]
+    totals = tuples(jobs.robustness_check(spark, source, top=1), "study", "variant", "large_errors", "gross_sum")
+    assert totals[:2] == [("after", "all", 2, 1400), ("after", "without_top_1", 1, 900)]
+    hits = tuples(jobs.alert_hit_rates(spark, source), "alert", "beyond_threshold", "gross")
+    assert hits == [("1.1", True, 1000), ("none", False, 400), ("none", True, 500)]

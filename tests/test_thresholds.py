@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from lossbook.plans.thresholds import jobs
-from lossbook.sources.schemas import TEXT, TOTAL, schema_of
+from lossbook import thresholds as jobs
+from lossbook.tables import TEXT, TOTAL, schema_of
 from tests.building import by_key, frame, warehouse
 
 # Losses, and the net correction of each. Powers of two tell from a sum which tickets are in it.
@@ -44,3 +44,13 @@ def test_review_value_by_median_resists_one_large_correction(spark):
     buckets = run(jobs.bucket_review_value, spark, tickets)
     found = by_key(buckets, "lower_edge", "median_impact", "rvi_median", "rvi_mean")
     assert found == {100: (25, 20, 200), 200: (None, 0, 0)}
+
+
+def test_loss_shares_and_savings_at_the_limit(spark):
+    rows = [dict(losses=0, adj_losses=9, mail_sum=10), dict(losses="499.99", adj_losses=100, mail_sum=10)]
+    rows += [dict(losses=500, adj_losses=300, mail_sum=60)]
+    names = ["losses", "adj_losses", *(f"{kind}_{part}" for kind in jobs.SAVING_KINDS for part in ("count", "sum"))]
+    dataset = frame(spark, schema_of(**dict.fromkeys(names, TOTAL)), rows)
+    assert by_key(jobs.loss_pareto(spark, "", dataset=dataset), "lower_edge", "cumulative_share") == {400: 0.25, 500: 1}
+    coverage = jobs.savings_coverage(spark, "", dataset=dataset)
+    assert set(tuples(coverage, "kind", "lost_share")) == {("mail", 0.25), ("dispute", None), ("ora", None)}
