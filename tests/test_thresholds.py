@@ -6,7 +6,7 @@ import pytest
 
 from lossbook import thresholds as jobs
 from lossbook.tables import TEXT, TOTAL, schema_of
-from tests.building import by_key, frame, warehouse
+from tests.building import by_key, frame, tuples, warehouse
 
 # Losses, and the net correction of each. Powers of two tell from a sum which tickets are in it.
 TICKETS = {-50: 1, -30: -2, 0: 4, "499.99": 8, 500: -16, "500.00": 0, 700: 32, None: 64}
