@@ -93,7 +93,8 @@ def _cleaned(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
 
     # As the argument of a lambda the lines are split once, and not again for every line that is kept.
     shortened = F.transform(F.array(F.split("row.text", "\n")), without_deleted)[0]
-    marked = rows.join(deleted, _DOCUMENT, "left")
+    # The deleted lines grow with the corpus, and Parquet packs them too well for their file size to bound a broadcast.
+    marked = rows.join(deleted.hint("shuffle_hash"), _DOCUMENT, "left")
     return marked.withColumn("text", F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(shortened))
 
 
