@@ -6,6 +6,7 @@ cases that a difference gets wrong: adverts and comments that change from page t
 a declared article that the neighbour's article happens to have too.
 
 Only line hashes are sorted and paired. A host of any size is cut into ranges of paths for that.
+The lines themselves cross one shuffle, compressed, to meet the verdict on them.
 """
 
 import os
@@ -19,6 +20,7 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -34,7 +36,7 @@ COPY_SHARE = 0.9
 
 _PAGE = ["host", "path", "digest"]
 _LINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("role", "u1")])
-_PARSED = pa.struct([("lines", pa.list_(pa.string())), ("outline", pa.binary())])
+_PARSED = pa.struct([("lines", pa.binary()), ("outline", pa.binary())])
 _CHOSEN = pa.struct([("kept", pa.list_(pa.int32())), ("deleted", pa.int64())])
 
 
@@ -63,6 +65,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def choose(own: pa.Array, beside: pa.Array) -> pa.Array:
         return pa.array(map(_choose, own.to_pylist(), beside.to_pylist()), _CHOSEN)
 
+    @F.arrow_udf("string")
+    def assemble(lines: pa.Array, kept: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        unpacked = (decompress(page).split(b"\n") for page in lines.to_pylist())
+        texts = (b"\n".join(page[number] for number in numbers) for page, numbers in zip(unpacked, kept.to_pylist()))
+        return pa.array(texts, pa.string())
+
     # The caller's columns travel in a struct, where no working column can clash with them.
     parsed = pages.select(
         F.struct("*").dropFields("html").alias("row"),
@@ -83,10 +92,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         paired.select(*_PAGE, choose(page, neighbours).alias("chosen")).write.parquet(f"{work}/chosen")
         chosen = spark.read.parquet(f"{work}/chosen")
 
+    # The verdicts grow with the pages, and Parquet packs them too well for their file size to bound a broadcast.
     texts = (
         parsed.select("row", *_PAGE, "parsed.lines")
-        .join(chosen, _PAGE)
-        .withColumn("text", F.array_join(F.transform("chosen.kept", lambda number: F.col("lines")[number]), "\n"))
+        .join(chosen.hint("shuffle_hash"), _PAGE)
+        .withColumn("text", assemble("lines", "chosen.kept"))
     )
     extracted = (
         F.col("row")
@@ -98,13 +108,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _parse(pages: Texts) -> pa.Array:
-    """For each page its `lines`, with those that can never be kept left empty, and the `outline` of all of them."""
+    """For each page its compressed `lines`, with those that can never be kept left empty, and their `outline`."""
+    compress = zstandard.ZstdCompressor().compress
     rows = []
     for html in pages.column().view(pa.binary()).to_pylist():
         lines, roles = visible_lines(html.decode(errors="replace"))
         outline = np.array(list(zip(map(xxhash.xxh3_64_intdigest, lines), map(len, lines), roles)), _LINE)
         is_furniture = (outline["role"] & Role.FURNITURE.value).tolist()
-        rows.append((["" if dropped else line for line, dropped in zip(lines, is_furniture)], outline.tobytes()))
+        text = "\n".join("" if dropped else line for line, dropped in zip(lines, is_furniture))
+        rows.append((compress(text.encode()), outline.tobytes()))
     return pa.array(rows, _PARSED)
 
 
