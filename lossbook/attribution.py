@@ -78,7 +78,8 @@ def review_outcomes(
 
     path = f"{out_dir or scratch_path(spark, 'output')}/review_outcomes"
     writer = rows.hint("rebalance", "study", "db_type").write.partitionBy("study", "db_type")
-    with emptying_stale_partitions(rows, path, study=studies.__contains__, db_type=lambda name: perimeter in (None, name)):
+    covers = {"study": lambda name: name in studies, "db_type": lambda name: perimeter in (None, name)}
+    with emptying_stale_partitions(rows, path, **covers):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).where(covered).select(*rows.columns)
 
@@ -601,12 +602,13 @@ def _latest_amendments(
     bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
     rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
 
+    prices = bookings.withColumnsRenamed({"item_id": "order_item_id", "amount_buy": "current_buy"})
     newest = Window.partitionBy(*keys).orderBy(F.desc("created_dt"), F.desc("amendment_id"))
     latest = (
         _own_in_window(amendments.where(~F.col("is_row_deleted")), windows, keys, reviewer, "created")
         .withColumn("age", F.row_number().over(newest))
         .where(F.col("age") == 1)
-        .join(bookings.withColumnRenamed("amount_buy", "current_buy"), F.col("order_item_id") == F.col("item_id"), "left")
+        .join(prices, "order_item_id", "left")
     )
     penalty, new_price, first_price = map(F.col, ("supplier_penalty", "amount_buy", "original_amount_buy"))
     rate = F.col("usd_rate")

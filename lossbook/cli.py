@@ -11,7 +11,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook import attribution, audit, labels, ledger, models, payments, sheets, streams, study, thresholds, watchlists
+from lossbook import (
+    attribution,
+    audit,
+    labels,
+    ledger,
+    models,
+    payments,
+    sheets,
+    streams,
+    study,
+    thresholds,
+    watchlists,
+)
 from lossbook.config import Company, Period, Thresholds
 from lossbook.rulebook import Rulebook
 from lossbook.session import build_session
@@ -89,7 +101,8 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> D
     parameters = inspect.signature(job).parameters
     if "cohort" in options:
         named = {name: parameter.default for name, parameter in parameters.items()} | options
-        options["cohort"] = sheets.read_cohort_files(spark, options["cohort"], named.get("study") or named["studies"][-1])
+        last_study = named.get("study") or named["studies"][-1]
+        options["cohort"] = sheets.read_cohort_files(spark, options["cohort"], last_study)
     if "dataset" in options:
         options["dataset"] = spark.read.parquet(options["dataset"])
     if "out_dir" not in options or "out_dir" in parameters:

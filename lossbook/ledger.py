@@ -227,7 +227,8 @@ def closed_extract(
     """
     as_of = as_of or period.end
     run = LedgerRun(Period(as_of.replace(day=1), as_of), as_of, company, profile, resolved_in=period)
-    closed = _followed_tickets(spark, source, run).select("ticket_id", F.trunc("resolve_dt", "week").alias("closed_week"))
+    closed_week = F.trunc("resolve_dt", "week").alias("closed_week")
+    closed = _followed_tickets(spark, source, run).select("ticket_id", closed_week)
     last_weeks = (
         _ticket_weeks(spark, source, run)
         .join(closed, "ticket_id")

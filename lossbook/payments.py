@@ -39,8 +39,9 @@ def team_loss_rollup(
         .agg(F.count("*").alias("tickets"), F.count_if(thresholds.beyond()).alias("beyond_threshold"), *sums)
     )
     level = F.grouping_id()
+    grain = F.when(level == 0, "owner").when(level == 1, "team").when(level == 3, "month").otherwise("total")
     levels = owners.rollup(*groups).agg(
-        F.when(level == 0, "owner").when(level == 1, "team").when(level == 3, "month").otherwise("total").alias("grain"),
+        grain.alias("grain"),
         F.sum("tickets").alias("tickets"),
         F.sum("beyond_threshold").alias("beyond_threshold"),
         *sums,

@@ -67,8 +67,8 @@ def stream_current_payments(
 
     With `as_history` it has all columns of `payment_history`, and can stand in for that table in the main audit.
     """
-    folder = f"{out_dir}/current_payments"
-    table = KeyedTable(spark, f"{folder}/payments", PAYMENT_HISTORY, ["payment_id"], F.col("payment_id") / IDS_PER_RANGE)
+    folder, by_payment = f"{out_dir}/current_payments", F.col("payment_id") / IDS_PER_RANGE
+    table = KeyedTable(spark, f"{folder}/payments", PAYMENT_HISTORY, ["payment_id"], by_payment)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
@@ -88,7 +88,12 @@ def stream_current_payments(
 
 
 def stream_weekly_edit_counts(
-    spark: SparkSession, out_dir: str, *, inbox: str, files_per_batch: int = FILES_PER_BATCH, trigger: Mapping = CATCH_UP
+    spark: SparkSession,
+    out_dir: str,
+    *,
+    inbox: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = CATCH_UP,
 ) -> DataFrame:
     """Each author's payment edits per week, with the flagged, deactivating and late-stored ones counted apart.
 
@@ -127,7 +132,12 @@ def stream_weekly_edit_counts(
 
 
 def stream_dispute_status(
-    spark: SparkSession, out_dir: str, *, inbox: str, files_per_batch: int = FILES_PER_BATCH, trigger: Mapping = CATCH_UP
+    spark: SparkSession,
+    out_dir: str,
+    *,
+    inbox: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = CATCH_UP,
 ) -> DataFrame:
     """Where every dispute stands, how long its verdict took, and whether it was reopened afterwards.
 
@@ -250,7 +260,8 @@ def stream_refunds_without_mail(
     slots of that length. A mail covers its own slot whole, the end of the one before and the start of the one
     after, so two moments per ticket and slot stand for any number of mails, and refunds are never paired with mails.
     """
-    folder, slot, by_ticket = f"{out_dir}/refunds_without_mail", ["ticket_id", "slot"], F.col("ticket_id") / IDS_PER_RANGE
+    folder = f"{out_dir}/refunds_without_mail"
+    slot, by_ticket = ["ticket_id", "slot"], F.col("ticket_id") / IDS_PER_RANGE
     ids = dict.fromkeys(("row_version_id", "payment_id", "ticket_id"), ID)
     alert = schema_of(**ids, modified_dt=MOMENT, received_sum=MONEY, received_currency=TEXT, slot=ID)
     span = schema_of(ticket_id=ID, slot=ID, covered_until=MOMENT, covered_from=MOMENT)
@@ -397,7 +408,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | bool = False) -> DataFrame:
         """Store a batch's rows, at most one per key, and return them. Keys that meet `remove_if` leave the table."""
-        stamps = {"_batch": F.lit(batch_id), "_removed": F.lit(remove_if).eqNullSafe(True), "_partition": self._partition}
+        removed = F.lit(remove_if).eqNullSafe(True)
+        stamps = {"_batch": F.lit(batch_id), "_removed": removed, "_partition": self._partition}
         self._write(rows.withColumns(stamps).to(self._stored), f"changes/{batch_id}")
         if (batch_id + 1) % self._snapshot_every == 0:
             newest = max(self._batches("snapshots", batch_id + 1), default=-1)

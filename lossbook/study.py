@@ -204,7 +204,9 @@ def run_stages(
 
     def attribute() -> None:
         cohort = spark.read.schema(REVIEW_COHORT).parquet(f"{folder}/cohort")
-        attribution.review_outcomes(spark, source, folder, cohort=cohort, reviewer=reviewer, weeks=weeks, company=company)
+        attribution.review_outcomes(
+            spark, source, folder, cohort=cohort, reviewer=reviewer, weeks=weeks, company=company
+        )
 
     def finalize() -> None:
         cohort = spark.read.schema(REVIEW_COHORT).parquet(f"{folder}/cohort")

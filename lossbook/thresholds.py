@@ -94,7 +94,8 @@ def threshold_study(
         "savings_coverage": savings_coverage(spark, source, dataset=tickets),
         "policies": _policy_table(tickets, policies, months, weeks, missed),
     }
-    run_together(spark, *(partial(rows.write.parquet, f"{folder}/{name}", "overwrite") for name, rows in tables.items()))
+    writes = [partial(rows.write.mode("overwrite").parquet, f"{folder}/{name}") for name, rows in tables.items()]
+    run_together(spark, *writes)
     return spark.read.parquet(f"{folder}/policies")
 
 
@@ -124,6 +125,7 @@ def bucket_review_value(
     )
     # Spark's own median keeps a whole group in one task. A running count finds the values that cover the middle.
     sliced = slice_hot_keys(counts.where(gross > 0), ["bucket"], ["gross"])
+    # The totals have one row per bucket, whatever the number of tickets.
     medians = (
         scan(sliced, ["bucket"], ["gross"], totals={"through": copies})
         .join(F.broadcast(totals), "bucket")
