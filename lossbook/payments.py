@@ -95,8 +95,10 @@ def missing_rate_report(spark: SparkSession, source: str) -> DataFrame:
     )
     # One row per currency and day, so the calendar bounds the window.
     earlier = Window.partitionBy("currency").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, -1)
-    # Any wider, and Spark would round the product before it is rounded to cents.
-    estimate = F.col("amount").cast("decimal(19,2)") * F.col("rate.avg_rate")
+    # Spark would round the whole product to six decimals first. Whole millions times a rate are exact in cents,
+    # and the rest is narrow enough to keep all its decimals, so the estimate is rounded once.
+    rest, rate = F.col("amount") % 1_000_000, F.col("rate.avg_rate")
+    estimate = ((F.col("amount") - rest) * rate).cast(TOTAL) + (rest * rate).cast(TOTAL)
     return (
         gaps.unionByName(published, allowMissingColumns=True)
         .withColumn("rate", F.last("rate", ignorenulls=True).over(earlier))
