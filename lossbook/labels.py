@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.config import CUSTOMER_SOURCES, EXTERNAL_SOURCES, Company
-from lossbook.tables import BOOKINGS, TEAM_HISTORY, TICKETS, require_tables
+from lossbook.tables import BOOKINGS, COMPLAINT_INTAKE, ROUTE_TABLE, TEAM_HISTORY, TICKETS, require_tables
 
-__all__ = ["booking_classes", "ticket_labels", "ticket_owner_team", "complaint_source_remap"]
+__all__ = ["booking_classes", "ticket_labels", "ticket_owner_team", "complaint_source_remap", "routed_complaints"]
 
 # The causes under which a modification team may log a compensation.
 MODIFICATION_CAUSES = ("Incorrect booking data", "Autocancel", "API-integration", "Duplicate booking")
@@ -180,6 +180,35 @@ def complaint_source_remap(
     )
 
 
+def routed_complaints(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+    """Each complaint of the feedback desk with the source to report, by the table of routes that the desk keeps.
+
+    A route without a subtype or source fits any, and of several that fit the lowest `route_id` decides. A complaint
+    that fits none keeps its logged source and has no `route_id`. An unknown brand is not a consumer brand.
+    """
+    require_tables(spark, source, "complaint_intake", "complaint_routes", "bookings")
+    complaints = spark.read.schema(COMPLAINT_INTAKE).parquet(f"{source}/complaint_intake.parquet")
+    routes = spark.read.schema(ROUTE_TABLE).parquet(f"{source}/complaint_routes.parquet")
+    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+
+    def fits(route: Column) -> Column:
+        same_subtype = route.subtype.isNull() | (route.subtype == F.col("subtype"))
+        return same_subtype & (route.source.isNull() | (route.source == F.col("source")))
+
+    # With the few routes of a cause in one row, the join repeats no complaint and needs no ranking afterwards.
+    route = F.struct("route_id", "subtype", "source", "b2c_source", "other_source")
+    by_cause = routes.groupBy("ticket_type", "cause").agg(F.sort_array(F.collect_list(route)).alias("routes"))
+    brands = labelled_bookings(bookings, company).select("order_item_id", "brand", "brand_unit")
+    reported = F.when(F.col("brand_unit") == "B2C", F.col("route.b2c_source")).otherwise(F.col("route.other_source"))
+    return (
+        complaints.join(brands, "order_item_id", "left")
+        .join(by_cause, ["ticket_type", "cause"], "left")
+        .withColumn("route", F.get(F.filter("routes", fits), 0))
+        .withColumn("problem_source", F.coalesce(reported, "source"))
+        .select("ticket_id", "ticket_type", "subtype", "source", "cause", "brand", "route.route_id", "problem_source")
+    )
+
+
 def labelled_bookings(bookings: DataFrame, company: Company) -> DataFrame:
     """Bookings with their labels, named so that they join to tickets on `order_item_id`.
 

@@ -170,6 +170,12 @@ REVIEW_COHORT = schema_of(ticket_id=ID, study=TEXT, state_date=DAY, db_type=TEXT
 REVIEW_FILES = schema_of(folder=TEXT, file_name=TEXT, row_no=INT, cells=ArrayType(TEXT))
 TEAM_HISTORY = schema_of(user_id=ID, started_at=MOMENT, system_name=TEXT, team_name=TEXT)
 FX_RATES = schema_of(actual_date=DAY, currency_from=TEXT, currency_to=TEXT, avg_rate=RATE)
+COMPLAINT_INTAKE = schema_of(
+    ticket_id=ID, order_item_id=ID, ticket_type=TEXT, subtype=TEXT, source=TEXT, cause=TEXT, created_dt=MOMENT
+)
+ROUTE_TABLE = schema_of(
+    route_id=ID, ticket_type=TEXT, subtype=TEXT, source=TEXT, cause=TEXT, b2c_source=TEXT, other_source=TEXT
+)
 TABLES = {
     "tickets": TICKETS,
     "bookings": BOOKINGS,
@@ -183,6 +189,8 @@ TABLES = {
     "review_files": REVIEW_FILES,
     "team_history": TEAM_HISTORY,
     "fx_rates": FX_RATES,
+    "complaint_intake": COMPLAINT_INTAKE,
+    "complaint_routes": ROUTE_TABLE,
 }
 
 # The histories hold one full row, a version, per edit. Versions follow each other in this order.

@@ -3,7 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
-from lossbook import audit, payments, watchlists
+from pyspark.sql import functions as F
+
+from lossbook import audit, labels, payments, watchlists
 from tests.building import booking, by_key, flat_rates, paid, received, ticket, tuples, warehouse
 
 
@@ -61,6 +63,26 @@ def test_a_day_without_a_rate_is_reported_at_the_rate_before(spark):
     assert tuples(payments.missing_rate_report(spark, source)) == [("2025-03-09", "USD", 1, 0, 7, "2025-03-08", 7)]
 
 
+def test_an_estimate_of_any_size_is_rounded_once(spark):
+    amounts = [("EUR", "9999999999999999.99")] * 11 + [("GBP", "0.01"), ("CHF", "2000000.01")]
+    rates = {"EUR": "1.00000001", "GBP": "0.49999999", "CHF": "0.5"}
+    source = warehouse(
+        spark,
+        payment_history=[
+            paid(amount, payment_id=number, paid_currency=currency) for number, (currency, amount) in enumerate(amounts)
+        ],
+        fx_rates=[
+            dict(actual_date="2025-03-02", currency_from=currency, currency_to="USD", avg_rate=rate)
+            for currency, rate in rates.items()
+        ],
+    )
+    assert by_key(payments.missing_rate_report(spark, source), "currency", "estimated_usd") == {
+        "EUR": Decimal("110000001099999999.89"),
+        "GBP": Decimal("0.00"),
+        "CHF": Decimal("1000000.01"),
+    }
+
+
 def test_the_rollup_charges_the_team_of_the_creation_day(spark):
     spells = [("2025-01-01", "Old"), ("2025-03-01", "New")]
     source = warehouse(
@@ -74,3 +96,35 @@ def test_the_rollup_charges_the_team_of_the_creation_day(spark):
         *((grain, *team) for grain in ("owner", "team") for team in (("New", 1, 500), ("Old", 0, -49))),
         ("total", None, 1, 451),
     ]
+
+
+def test_the_lowest_fitting_route_decides_a_complaint(spark):
+    logged = dict(ticket_type="Service complaint", cause="Other")
+    routes = [
+        dict(logged, route_id=9, source="Desk", b2c_source="Guest", other_source="Partner"),
+        dict(logged, route_id=2, subtype="Request", b2c_source="Workflow", other_source="Workflow"),
+    ]
+    cases = [(1, "Request", "Desk"), (1, None, "Desk"), (2, "Incident", "Desk"), (3, None, "Desk"), (1, None, "desk")]
+    complaints = [
+        dict(logged, ticket_id=number, order_item_id=item, subtype=subtype, source=logged_source)
+        for number, (item, subtype, logged_source) in enumerate(cases)
+    ]
+    source = warehouse(
+        spark,
+        complaint_intake=[*complaints, dict(ticket_id=5)],
+        complaint_routes=routes,
+        bookings=[booking(1, brand_name="whitelabel"), booking(2, brand_name="B2A Int")],
+    )
+    assert by_key(labels.routed_complaints(spark, source), "ticket_id", "route_id", "problem_source") == {
+        0: (2, "Workflow"), 1: (9, "Guest"), 2: (9, "Partner"), 3: (9, "Partner"), 4: (None, "desk"), 5: (None, None),
+    }
+
+
+def test_the_built_in_routes_agree_with_the_sample_desks_table(spark, data_root):
+    complaints = labels.routed_complaints(spark, str(data_root / "sf0.1")).withColumns(
+        {"category": F.lit("Complaint"), "brand_unit": F.when(F.col("brand").isin("B2C Ru", "B2C Int"), "B2C")}
+    )
+    compared = complaints.withColumn("built_in", labels.problem_source())
+    differing = compared.where(~F.col("built_in").eqNullSafe(F.col("problem_source"))).drop("ticket_id", "brand")
+    assert tuples(differing.distinct()) == []
+    assert not complaints.dropna(subset="route_id").isEmpty()
