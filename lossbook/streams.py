@@ -4,6 +4,9 @@ Each job takes the Parquet files that have landed in `<inbox>/<table>` since its
 `files_per_batch` at a time, and then returns its stored result. With a `trigger` such as
 `{"processingTime": "5 minutes"}` it keeps running until its query is stopped.
 
+A run does not start while a file in its inbox lacks a column. Nothing of that file is then taken, so it can be
+replaced and the run repeated. Files that land during a run are checked only when the next one starts.
+
 A version may arrive weeks late and must still count, so no job has a watermark. A batch that is replayed
 after a crash comes out the same.
 """
@@ -37,6 +40,7 @@ from lossbook.tables import (
     TICKETS,
     TOTAL,
     VERSION_ORDER,
+    require_columns,
     require_tables,
     schema_of,
 )
@@ -73,6 +77,7 @@ def stream_current_payments(
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
 
+    require_columns(spark, f"{inbox}/payment_history", PAYMENT_HISTORY)
     versions = spark.readStream.schema(PAYMENT_HISTORY).option("maxFilesPerTrigger", files_per_batch)
     latest = (
         versions.parquet(f"{inbox}/payment_history")
@@ -114,6 +119,7 @@ def stream_weekly_edit_counts(
         so_far = fresh.unionByName(weeks.read(batch_id, among=fresh.select(*week)))
         weeks.upsert(so_far.groupBy(*week).agg(*sums, F.max("last_edit_at").alias("last_edit_at")), batch_id)
 
+    require_columns(spark, f"{inbox}/payment_history", PAYMENT_HISTORY)
     versions = spark.readStream.schema(PAYMENT_HISTORY).option("maxFilesPerTrigger", files_per_batch)
     is_late = F.col("version_created_at") > F.col("modified_dt") + F.make_dt_interval(hours=F.lit(24))
     edits = versions.parquet(f"{inbox}/payment_history").select(
@@ -165,6 +171,7 @@ def stream_dispute_status(
         )
         disputes.upsert(merged, batch_id)
 
+    require_columns(spark, f"{inbox}/dispute_history", DISPUTE_HISTORY)
     versions = spark.readStream.schema(DISPUTE_HISTORY).option("maxFilesPerTrigger", files_per_batch)
     versions = versions.parquet(f"{inbox}/dispute_history").withColumns(dispute_labels())
     status, moment = F.col("status"), F.col("modified_dt")
@@ -237,6 +244,7 @@ def stream_threshold_watch(
         listed.upsert(tickets, batch_id, remove_if=F.col("tier").isNull())
 
     require_tables(spark, source, "fx_rates")
+    require_columns(spark, f"{inbox}/payment_history", PAYMENT_HISTORY)
     versions = spark.readStream.schema(PAYMENT_HISTORY).option("maxFilesPerTrigger", files_per_batch)
     writer = versions.parquet(f"{inbox}/payment_history").writeStream.foreachBatch(store).trigger(**trigger)
     writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
@@ -299,10 +307,12 @@ def stream_refunds_without_mail(
             alerts.upsert(candidates.join(mailed, slot, "left"), batch_id, remove_if=covered)
 
     require_tables(spark, source, "tickets", "bookings")
+    require_columns(spark, f"{inbox}/payment_history", PAYMENT_HISTORY)
     versions = spark.readStream.schema(PAYMENT_HISTORY).option("maxFilesPerTrigger", files_per_batch)
     refunds = versions.parquet(f"{inbox}/payment_history").where(
         F.col("is_active") & (F.col("compensation_type") == "Money received") & (F.col("payment_type") == "Refund")
     )
+    require_columns(spark, f"{inbox}/ticket_mail", TICKET_MAIL)
     mails = spark.readStream.schema(TICKET_MAIL).option("maxFilesPerTrigger", files_per_batch)
     mails = mails.parquet(f"{inbox}/ticket_mail").where(contains_any("to_emails", company.reconciliation_mailboxes))
     events = (
@@ -371,6 +381,7 @@ def stream_cohort_upsert(
         standing = merged(listings.read(batch_id + 1, among=tickets), ["ticket_id"])
         cohort.upsert(tickets.join(standing, "ticket_id", "left"), batch_id, remove_if=is_gone)
 
+    require_columns(spark, f"{inbox}/review_files", REVIEW_FILES)
     cells = spark.readStream.schema(REVIEW_FILES).option("maxFilesPerTrigger", files_per_batch)
     daily = cells.parquet(f"{inbox}/review_files").where(
         (F.lower("folder") == sheets.DAILY) & ~F.col("file_name").startswith(sheets.LOCK_FILE_PREFIX)

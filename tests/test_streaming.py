@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lossbook import InputRejected
 from lossbook import streams as jobs
 from lossbook.payments import ticket_money
 from lossbook.sheets import build_cohort
@@ -191,3 +192,17 @@ def test_sheets_that_arrive_in_parts_end_as_the_batch_cohort(spark, inbox):
     cohort = jobs.stream_cohort_upsert(spark, **inbox.options)
     whole = build_cohort(spark, warehouse(spark, review_files=large + spoilt))
     assert tuples(cohort, *whole.columns[:5], "times_listed") == [(*row[:5], 1) for row in tuples(whole)]
+
+
+def test_a_file_without_a_column_stops_the_run_and_counts_once_replaced(spark, inbox):
+    inbox.deliver("payment_history", version(1, 1, 3, paid(10)))
+    inbox.deliver("payment_history", version(2, 2, 3, paid(20)))
+    second = inbox.folder / "payment_history" / "2.parquet"
+    whole = pq.read_table(second)
+    # The export is made faulty on purpose.
+    pq.write_table(whole.drop_columns("paid_sum"), second)
+    with pytest.raises(InputRejected, match="2.parquet lacks the columns paid_sum"):
+        jobs.stream_current_payments(spark, **inbox.options)
+
+    pq.write_table(whole, second)
+    assert by_key(jobs.stream_current_payments(spark, **inbox.options), "payment_id", "paid_sum") == {1: 10, 2: 20}
