@@ -1,5 +1,6 @@
 """Exchange rates and exact decimal arithmetic. Money is rounded once, half away from zero, and only where asked."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -17,6 +18,8 @@ _KEPT_DECIMALS = 6
 _LIMB = 10**13
 # A partial result this large outweighs all lower limbs.
 _DECIDED = Decimal(10**21)
+# About a thousand times the relative error of a few products of doubles.
+_TOO_CLOSE = 1e-12
 
 
 def with_pair_rate(rows: DataFrame, rates: DataFrame, currency: str, on: str, target: str, name: str) -> DataFrame:
@@ -58,24 +61,34 @@ def divide(amount: Column, divisor: Column, scale: int = 2) -> Column:
 def excess_sign(left: Sequence[Column], right: Sequence[Column], factor: Decimal | float) -> Column:
     """A number with the exact sign of `product(left) - factor * product(right)`; null if an amount is.
 
-    Both sides have one amount, or both have two, of up to 28 whole digits and ten decimals. Their products do
-    not fit a decimal, so they are multiplied out as on paper, in limbs of 13 digits.
+    Each side has one or two amounts of up to 28 whole digits and ten decimals, so a product may not fit a decimal.
+    Floating point decides where the sides differ by far more than its error. Closer ones are multiplied out as
+    on paper, in limbs of 13 digits.
     """
     numerator, denominator = Decimal(str(factor)).quantize(Decimal("0.0001")).as_integer_ratio()
 
-    def limbs(amount: Column) -> list[Column]:
+    def limbs(amount: Column) -> Column:
         high = F.call_function("div", amount, F.lit(1000 * _LIMB))
         middle = F.call_function("div", amount % (1000 * _LIMB), F.lit(1000))
-        return [limb.cast("decimal(13,0)") for limb in (high, middle, amount % 1000 * 10**10)]
-
-    def multiplied(amounts: Sequence[Column]) -> list[Column]:
-        if len(amounts) == 1:
-            return limbs(amounts[0])
-        (a, b, c), (x, y, z) = map(limbs, amounts)
-        return [a * x, a * y + b * x, a * z + b * y + c * x, b * z + c * y, c * z]
-
-    low, high = F.lit(-_DECIDED), F.lit(_DECIDED)
-    excess, *lower = (ours * denominator - theirs * numerator for ours, theirs in zip(*map(multiplied, (left, right))))
-    for limb in lower:
-        excess = F.least(F.greatest(excess, low), high).cast("decimal(22,0)") * _LIMB + limb
-    return excess
+        return F.array(*(limb.cast("decimal(13,0)") for limb in (high, middle, amount % 1000 * 10**10)))
+
+    def multiplied(pair: Column) -> Column:
+        (a, b, c), (x, y, z) = ([amount[place] for place in range(3)] for amount in (pair[0], pair[1]))
+        return F.array(a * x, a * y + b * x, a * z + b * y + c * x, b * z + c * y, c * z)
+
+    def carried(excess: Column, limb: Column) -> Column:
+        bounded = F.least(F.greatest(excess, F.lit(-_DECIDED)), F.lit(_DECIDED)).cast("decimal(22,0)")
+        return (bounded * _LIMB + limb).cast("decimal(38,0)")
+
+    def compared(products: Column) -> Column:
+        differences = F.zip_with(products[0], products[1], lambda ours, theirs: ours * denominator - theirs * numerator)
+        return F.aggregate(differences, F.lit(0).cast("decimal(38,0)"), carried).cast("double")
+
+    # As arguments of lambdas, limbs and products are planned and computed once, and not wherever they are used.
+    pairs = F.array(*(F.array(*(amount.cast(UNROUNDED) for amount in [*side, F.lit(1)][:2])) for side in (left, right)))
+    products = F.transform(F.transform(pairs, lambda pair: F.transform(pair, limbs)), multiplied)
+    exact = F.transform(F.array(products), compared)[0]
+
+    rough_left = math.prod((amount.cast("double") for amount in left), start=denominator)
+    rough_excess = rough_left - math.prod((amount.cast("double") for amount in right), start=numerator)
+    return F.when(F.abs(rough_excess) <= _TOO_CLOSE * F.abs(rough_left), exact).otherwise(rough_excess)

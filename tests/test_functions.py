@@ -1,5 +1,6 @@
 """Money, text, date and bucket expressions against exact Python arithmetic and hand-worked values."""
 
+import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -56,6 +57,23 @@ def test_products_compare_exactly_at_any_size(spark, units):
     assert list(map(tuple, amounts.select(*signs).collect())) == [(0, 0), (-1, -1), (1, 1)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_sign_of_an_excess_is_that_of_exact_fractions(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    draw = random.Random(5)
+    cases = [(0, 0, 0, 0), (0, 7, 1, 1), (1, 1, 0, 7), (10**38 - 1,) * 4]
+    for _ in range(400):
+        x, y = (draw.choice((1, -1)) * draw.randrange(10 ** draw.randrange(1, 36)) for _ in range(2))
+        # A tie, moved by anything from the last decimal to far more than the amount.
+        cases.append((21 * x, y, 20 * y, x + draw.choice((0, 1, -1)) * 10 ** draw.randrange(36)))
+    rows = [{name: f"{units}e-10" for name, units in zip("abcd", case)} for case in cases] + [dict(a=1, b=1, c=1)]
+    a, b, c, d = map(F.col, "abcd")
+    amounts = frame(spark, schema_of(**dict.fromkeys("abcd", UNROUNDED)), rows)
+    signs = [row[0] for row in amounts.select(F.signum(excess_sign([a, b], [c, d], Decimal("1.05")))).collect()]
+    excesses = [20 * a * b - 21 * c * d for a, b, c, d in cases]
+    assert signs == [(excess > 0) - (excess < 0) for excess in excesses] + [None]
+
+
 def test_phrases_match_in_any_case_anywhere_in_a_long_text(spark):
     texts = ["x" * 50_000 + "НЕЛЬЗЯ ОСПОРить", "CanNOT DISPUTE", "not  dispute", None]
     found = contains_any("value", ["нельзя оспор", "not dispute"])
