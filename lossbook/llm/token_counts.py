@@ -64,7 +64,7 @@ class UnigramCounter:
         for piece, score in scores.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
-        self._memo = ChunkMemo(self.count)
+        self._memo = ChunkMemo(self.count, pa.int64())
 
     def count(self, text: str) -> int:
         """The tokens of one text."""
@@ -106,7 +106,7 @@ class UnigramCounter:
             cuts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             cuts[3:] &= ~cuts[:-3]
         words = texts.chunks(cuts)
-        return arrays.group_sums(np.array(self._memo(words.vocabulary), np.int64)[words.codes], words.bounds)
+        return arrays.group_sums(self._memo(words.vocabulary).to_numpy()[words.codes], words.bounds)
 
 
 @dataclass(frozen=True)

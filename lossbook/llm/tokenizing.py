@@ -11,12 +11,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lossbook.llm.arrays import WHITE_SPACE, Texts, byte_set, translate
 
 ID = np.dtype("<u4")
 
+# The entries from which a part of a memo grows no further.
+_MEMO_PART = 1 << 14
 # Bytes with which no Unicode white space, control character or special token begins.
 _OPENS_A_WORD = ~byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 # Latin and Cyrillic letters whose class, normal form and lower case are the same in every Unicode version.
@@ -41,30 +44,44 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class ChunkMemo:
-    """Remembers what `compute` gave for up to `limit` short chunks of text.
+    """Remembers what `compute` gave, as values of type `kind`, for up to `limit` short chunks of text.
 
+    Chunks and values lie in two Arrow arrays, which take a fraction of the memory of a dictionary.
     Frequent chunks turn up early, so a full memo forgets its newer half.
     """
 
     _LONGEST = 48
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType, limit: int = 600_000) -> None:
         self._compute = compute
         self._limit = limit
-        self._known: dict[bytes, object] = {}
-
-    def __call__(self, distinct: pa.Array) -> list:
-        known = self._known
-        if len(known) > self._limit:
-            while len(known) > self._limit // 2:
-                known.popitem()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(known.get, chunks))
-        for at in [at for at, value in enumerate(values) if value is None]:
-            values[at] = self._compute(chunks[at].decode(errors="replace"))
-            if len(chunks[at]) <= self._LONGEST:
-                known[chunks[at]] = values[at]
-        return values
+        self._chunks, self._values = pa.chunked_array([], pa.large_binary()), pa.chunked_array([], kind)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The value of each of the `distinct` chunks."""
+        if len(self._chunks) > self._limit:
+            self._chunks, self._values = self._chunks[: self._limit // 2], self._values[: self._limit // 2]
+        # The memo is the larger side, so it probes a hash table of the asked chunks and needs none of its own.
+        asked_at = pc.index_in(self._chunks, distinct)
+        known = asked_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        chunks = distinct.take(unknown)
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False))
+        computed = pa.array(map(self._compute, texts), self._values.type)
+        values = pa.concat_arrays([*self._values.filter(asked_at.is_valid()).chunks, computed])
+
+        is_short = pc.less_equal(pc.binary_length(chunks), self._LONGEST)
+        self._chunks = self._appended(self._chunks, chunks.filter(is_short))
+        self._values = self._appended(self._values, computed.filter(is_short))
+        return values.take(np.argsort(np.append(known, unknown)))
+
+    @staticmethod
+    def _appended(stored: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+        """Only a small last part is copied to take in more, so the parts stay few and the rest stays in place."""
+        parts = stored.chunks
+        if parts and len(parts[-1]) < _MEMO_PART:
+            more = pa.concat_arrays([parts.pop(), more])
+        return pa.chunked_array([*parts, more])
 
 
 @dataclass(frozen=True)
@@ -103,7 +120,7 @@ class _Loaded:
         self.tokenizer.encode_special_tokens = encoder.plain_specials
         self._merge = self.tokenizer.model.tokenize
         self._as_word = _word_rule(json.loads(encoder.definition))
-        self._memo = ChunkMemo(self._encode_chunk)
+        self._memo = ChunkMemo(self._encode_chunk, pa.large_binary())
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if self._as_word and _PLAIN_WORD.fullmatch(chunk):
@@ -115,7 +132,7 @@ class _Loaded:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and the bounds of each text in it."""
         chunks = texts.chunks(_word_cuts(texts) if self._as_word else np.zeros(len(texts.data), bool))
-        ids = Texts.of(pa.array(self._memo(chunks.vocabulary), pa.large_binary()).take(chunks.codes))
+        ids = Texts.of(self._memo(chunks.vocabulary).take(chunks.codes))
         return ids.data.view(ID), ids.bounds[chunks.bounds] // ID.itemsize
 
 

@@ -50,9 +50,29 @@ def test_special_spellings_can_be_ordinary_text():
     assert 50256 not in ids and len(ids) > 2
 
 
+def asking(memo: ChunkMemo, chunks) -> list:
+    return memo(pa.array(list(chunks), pa.large_binary())).to_pylist()
+
+
 def test_a_full_memo_keeps_its_oldest_entries():
     computed = []
-    memo = ChunkMemo(lambda chunk: computed.append(chunk) or chunk.upper(), limit=4)
-    assert memo(pa.array([b"a", b"b", b"c", b"d", b"e"])) == list("ABCDE")
-    assert memo(pa.array([b"a", b"e"])) == list("AE")
+    memo = ChunkMemo(lambda chunk: computed.append(chunk) or chunk.upper(), pa.string(), limit=4)
+    assert asking(memo, "abcde") == list("ABCDE")
+    assert asking(memo, "ae") == list("AE")
     assert computed == list("abcdee")
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("abé", max_size=3) | st.just("long" * 20), unique=True), max_size=8), st.integers(0, 30))
+def test_a_memo_answers_in_the_order_asked_whatever_it_has_forgotten(calls, limit):
+    memo = ChunkMemo(str.upper, pa.string(), limit)
+    for chunks in calls:
+        assert asking(memo, chunks) == [chunk.upper() for chunk in chunks]
+
+
+def test_a_memo_of_many_parts_computes_each_chunk_once():
+    computed = []
+    memo = ChunkMemo(lambda chunk: computed.append(chunk) or int(chunk), pa.int64())
+    for end in range(10_000, 70_000, 10_000):
+        assert asking(memo, map(str, reversed(range(end)))) == list(reversed(range(end)))
+    assert len(computed) == 60_000
