@@ -5,6 +5,7 @@ for it. If none has, the fullest window is emitted to make way for a new one. Th
 open when the partitions end are merged in a second, small pass.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -25,8 +26,8 @@ from lossbook.storage import scratch_path
 
 # The tokenizer's file, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
-# One task merges the leftovers of this many partitions.
-MERGE_FAN_IN = 32
+# Leftover windows are merged in groups of about this many, each of which may leave one sequence short.
+MERGE_WINDOWS = 256
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -54,7 +55,7 @@ def pack_sequences(
     integers without padding, and its `pieces` (doc_id, start, length, doc_tokens, offset) in order.
 
     A document is cut only if it is longer than a sequence, or to top up a window that would otherwise be
-    emitted with more than `max_padding` free places. So all sequences but one per `MERGE_FAN_IN` partitions
+    emitted with more than `max_padding` free places. So all sequences but one per `MERGE_WINDOWS` leftovers
     need at most that much padding. Every row is packed, also a repeated one or one with a null `doc_id`.
     A null or empty text is just `end_id`, other columns are ignored, and no documents give no sequences.
     """
@@ -72,8 +73,8 @@ def pack_sequences(
         sequence_ids = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
         return _as_batches(sequence_ids, best_fit(pieces, length, open_windows, max_padding))
 
-    def merge(leftovers: pa.Table) -> pa.Table:
-        rows = leftovers.sort_by("sequence_id").to_pylist()
+    def merge(group: pa.Table) -> pa.Table:
+        rows = group.sort_by("sequence_id").to_pylist()
         pieces = [piece for row in rows for piece in _pieces_of(row)]
         windows = merge_leftovers(pieces, length, open_windows, max_padding)
         # Merged windows are fuller than the leftovers, so there are enough ids to reuse.
@@ -84,9 +85,10 @@ def pack_sequences(
     sequences = spark.read.schema(schema).parquet(path)
 
     is_leftover = F.col("n_tokens") < length - max_padding
+    leftovers = sequences.where(is_leftover)
+    mergers = max(1, math.ceil(leftovers.count() / MERGE_WINDOWS))
     merged = (
-        sequences.where(is_leftover)
-        .withColumn("merger", F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / MERGE_FAN_IN))
+        leftovers.withColumn("merger", F.pmod(F.xxhash64("sequence_id"), F.lit(mergers)))
         .groupBy("merger")
         .applyInArrow(merge, schema)
     )

@@ -61,6 +61,19 @@ def test_documents_can_be_rebuilt_from_their_pieces(spark):
     assert list(rebuilt.values()) == [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
 
 
+def test_many_leftovers_are_merged_in_several_groups_without_loss(spark):
+    encoder, _ = loaded("word_bpe_49k.json")
+    # No two of these fit one window, so each stays open to the end: 600 leftovers make three groups.
+    docs = documents(spark, ["a " * 9] * 600, 4)
+    sequences = pack_sequences(docs, encoder, end_id=2, length=16, open_windows=600, max_padding=0)
+
+    rows = sequences.collect()
+    assert len({row.sequence_id for row in rows}) == len(rows)
+    assert sum(row.n_tokens < 16 for row in rows) <= 3
+    placed = [(p.doc_id, p.start + step) for row in rows for p in row.pieces for step in range(p.length)]
+    assert sorted(placed) == sorted((doc.doc_id, at) for doc in docs.collect() for at in range(10))
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     encoder, _ = loaded("word_bpe_49k.json")
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, None)])
