@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop the documents that this empties, and bring `n_chars` up to date."""
+    """Delete long or frequent repeats of lines, drop the documents that this empties, and update `n_chars`."""
     cleaned = without_repeated_lines(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -3,6 +3,7 @@
 Within each document, every window of lines selects the k-gram of lines with the lowest hash. Equal windows
 select the same one, so a repeated run always has a fingerprint that occurs twice. The positions of those
 fingerprints are joined, extended to both sides, and matched with the first position that extends alike.
+Runs too short to fill a window, such as single lines, are not winnowed: each is its own fingerprint.
 No position is ever paired with more than that one, so a passage in every document costs one row per copy.
 """
 
@@ -16,13 +17,18 @@ _PADDING = " \t\v\f\r"
 
 
 def dedup_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the lines that occurred before, apart from repeats that are both short and rare."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
     return remove_repeated_lines(docs.select("doc_id", "text")).select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete every line in a run of `min_run` or more lines that also starts earlier in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, *, min_run: int = 3, gram: int = 2, min_words: int = 6, min_copies: int = 10
+) -> DataFrame:
+    """Delete every run of one or more lines that also starts earlier in the corpus, unless it may repeat by chance.
+
+    A run is beyond chance if it has `min_run` lines, or `min_words` words between white space, or occurs
+    `min_copies` times in the corpus, the first time included.
 
     Earlier means in a document with a lower `doc_id`, or further up in the same one; runs are judged on the
     input. Lines end at a line feed and compare without the white space around them. Blank lines neither
@@ -40,20 +46,22 @@ def remove_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -
         .withField("n_lines", n_lines.cast("long"))
         .withField("n_removed_lines", F.zeroifnull(F.array_size("deleted")).cast("long"))
     )
-    return _cleaned(docs, min_run, gram).select(cleaned.alias("row")).select("row.*")
+    return _cleaned(docs, min_run, gram, min_words, min_copies).select(cleaned.alias("row")).select("row.*")
 
 
-def without_repeated_lines(docs: DataFrame, *, min_run: int = 3, gram: int = 2) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, *, min_run: int = 3, gram: int = 2, min_words: int = 6, min_copies: int = 10
+) -> DataFrame:
     """The documents with the texts of `remove_repeated_lines`, except those that it leaves without a word."""
     return (
-        _cleaned(docs, min_run, gram)
+        _cleaned(docs, min_run, gram, min_words, min_copies)
         .where(F.col("deleted").isNull() | F.col("text").rlike(r"\S"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )
 
 
-def _cleaned(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_run: int, gram: int, min_words: int, min_copies: int) -> DataFrame:
     """Each document's columns in the struct `row`, where no name can clash, its new `text` and its `deleted` lines."""
     if not 1 <= gram <= min_run:
         raise ValueError("gram must be between 1 and min_run")
@@ -66,20 +74,29 @@ def _cleaned(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     )
 
     with releasing_shuffles(spark):
-        _fingerprints(rows.select(*_DOCUMENT, "row.text"), min_run, gram).write.parquet(f"{work}/fingerprints")
+        rows.select(*_DOCUMENT, _lines(F.col("row.text"), min_words).alias("lines")).write.parquet(f"{work}/lines")
+        hashed = spark.read.parquet(f"{work}/lines")
+        _fingerprints(hashed, min_run, gram).write.parquet(f"{work}/fingerprints")
         fingerprints = spark.read.parquet(f"{work}/fingerprints")
 
         # Here and below, a rebalance parts an aggregate from its join, which lets Spark split a hot passage.
         shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
         matches = fingerprints.join(shared.hint("rebalance"), "fingerprint", "left_semi")
         matches.select(*_DOCUMENT, "fingerprint", F.inline(_extensions(min_run, gram))).write.parquet(f"{work}/runs")
-        runs = spark.read.parquet(f"{work}/runs")
+        runs = spark.read.parquet(f"{work}/runs").withColumn("is_long", F.lit(True))
+
+        if min_run > 1:
+            short = hashed.select(*_DOCUMENT, F.inline(_short_runs(min_run, min_words)))
+            repeated = short.groupBy("run").count().where(F.col("count") > 1)
+            # Rows with the same id and text are one document, and must not make its lines look frequent.
+            short.join(repeated.hint("rebalance"), "run", "left_semi").distinct().write.parquet(f"{work}/short-runs")
+            runs = runs.unionByName(spark.read.parquet(f"{work}/short-runs").withColumn("fingerprint", F.col("run")))
 
         place = F.struct(*_DOCUMENT, "start")
         firsts = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         deleted = (
             runs.join(firsts.where(F.col("copies") > 1).hint("rebalance"), ["fingerprint", "run"])
-            .where(place > F.col("first"))
+            .where((place > F.col("first")) & (F.col("is_long") | (F.col("copies") >= min_copies)))
             .select(*_DOCUMENT, F.explode(F.sequence("start", "last")).alias("line"))
             .groupBy(*_DOCUMENT)
             .agg(F.collect_set("line").alias("deleted"))
@@ -98,14 +115,23 @@ def _cleaned(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     return marked.withColumn("text", F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(shortened))
 
 
-def _fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """Each selected `fingerprint`, with the lines (number, hash) `around` it that a shortest run can reach."""
+def _lines(text: Column, min_words: int) -> Column:
+    """The `number`, `hash` and `words` of each line that is not blank. Counting words past `min_words` is needless."""
+
+    def described(line: Column, number: Column) -> Column:
+        words = F.size(F.split(line, f"[{_PADDING}]+", min_words))
+        fields = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        return F.when(line != "", fields)
+
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    return F.array_compact(F.transform(trimmed, described))
+
+
+def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
+    """Each selected `fingerprint`, with the lines `around` it that a run of `min_run` lines can reach."""
     slack = min_run - gram
     lines, grams = F.col("lines"), F.col("grams")
 
-    def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
-
     def gram_from(start: Column) -> Column:
         name = F.xxhash64(*(lines[start + step].hash for step in range(gram)))
         return F.struct(name.alias("hash"), start.alias("at"))
@@ -117,13 +143,27 @@ def _fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
         around = F.array(*(F.get(lines, at + step) for step in range(-slack, min_run)))
         return F.struct(grams[at].hash.alias("fingerprint"), around.alias("around"))
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     minima = F.array_distinct(F.transform(_starts(lines, min_run), lowest_from))
-    return (
-        texts.withColumn("lines", F.array_compact(F.transform(trimmed, hashed)))
-        .withColumn("grams", F.transform(_starts(lines, gram), gram_from))
-        .select(*_DOCUMENT, F.inline(F.transform(minima, described)))
-    )
+    with_grams = hashed.withColumn("grams", F.transform(_starts(lines, gram), gram_from))
+    return with_grams.select(*_DOCUMENT, F.inline(F.transform(minima, described)))
+
+
+def _short_runs(min_run: int, min_words: int) -> Column:
+    """Every run of fewer than `min_run` lines, and whether it `is_long` in words."""
+
+    def runs_of(width: int) -> Column:
+        def run_from(start: Column) -> Column:
+            lines = [F.col("lines")[start + step] for step in range(width)]
+            return F.struct(
+                F.xxhash64(*(line.hash for line in lines)).alias("run"),
+                lines[0].number.alias("start"),
+                lines[-1].number.alias("last"),
+                (sum(line.words for line in lines) >= min_words).alias("is_long"),
+            )
+
+        return F.transform(_starts(F.col("lines"), width), run_from)
+
+    return F.concat(*(runs_of(width) for width in range(1, min_run)))
 
 
 def _starts(values: Column, width: int) -> Column:

@@ -4,34 +4,69 @@ from collections import Counter
 import pytest
 
 from lossbook.llm.line_dedup import dedup_lines, remove_repeated_lines, without_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, assert_matches_spec, documents, has_clashing_columns, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_matches_spec,
+    documents,
+    has_clashing_columns,
+    with_clashing_columns,
+    words,
+)
 
+OUT_OF_REACH = 10**6
 
-def brute_force(texts: list, min_run: int) -> list:
-    seen, results = set(), []
-    for text in texts:
+
+def brute_force(texts: list, min_run: int, min_words: int, min_copies: int) -> list:
+    def runs_in(text):
         lines = (text or "").split("\n")
         filled = [(number, line.strip(" \t\v\f\r")) for number, line in enumerate(lines) if line.strip(" \t\v\f\r")]
+        for width in range(1, min_run + 1):
+            for start in range(len(filled) - width + 1):
+                yield tuple(zip(*filled[start : start + width]))
+
+    copies = Counter(run for text in texts for _, run in runs_in(text))
+    seen, results = set(), []
+    for text in texts:
         deleted = set()
-        for start in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[start : start + min_run])
-            if run in seen:
+        for numbers, run in runs_in(text):
+            is_long = len(run) == min_run or len(words(" ".join(run))) >= min_words
+            if run in seen and (is_long or copies[run] >= min_copies):
                 deleted |= set(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
-        results.append(text and "\n".join(line for number, line in enumerate(lines) if number not in deleted))
+        results.append(text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in deleted))
     return results
 
 
+@pytest.mark.parametrize("min_words, min_copies", [(OUT_OF_REACH, OUT_OF_REACH), (4, 100)])
 @pytest.mark.parametrize("min_run, gram, kinds", [(3, 2, 12), (5, 2, 4), (1, 1, 900)])
-def test_every_later_run_goes_and_nothing_else(spark, min_run, gram, kinds):
+def test_every_later_run_goes_and_nothing_else(spark, min_run, gram, kinds, min_words, min_copies):
     rng = random.Random(min_run)
     lines = [*(f"line {number}" for number in range(kinds)), " line 0\r", "", " "]
     texts = [*ODD_TEXTS, *("\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(120))]
-    cleaned = remove_repeated_lines(documents(spark, texts), min_run=min_run, gram=gram).orderBy("doc_id").collect()
-    assert [row.text for row in cleaned] == brute_force(texts, min_run)
+    rule = {"min_run": min_run, "min_words": min_words, "min_copies": min_copies}
+    cleaned = remove_repeated_lines(documents(spark, texts), gram=gram, **rule).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == brute_force(texts, **rule)
     assert 0 < sum(row.n_removed_lines for row in cleaned) < sum(row.n_lines for row in cleaned)
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_lines, without_repeated_lines])
+def test_one_and_two_line_repeats_go_if_long_or_frequent(spark, operator):
+    six, five, pair = "a b c\td e  f", "g h i j  k", "l m n\n\no p q"
+    first = f"{six}\none\n{five}\ntwo\n{pair}\nthree\nr\ns\nten times"
+    cases = [
+        (first, first),
+        (f"four\n {six}\r", "four"),
+        (f"{pair}\nfive", "five"),
+        ("u v w x y z\nsix\nu v w x y z", "u v w x y z\nsix"),
+        *((text, text) for text in [five, "l m n", "r\ns", *["nine times"] * 9]),
+        *((f"ten times\n{number}", str(number)) for number in range(9)),
+    ]
+    same_document = [(100, "only once")] * 10
+    docs = documents(spark, [*(text for text, _ in cases), *same_document])
+    cleaned = operator(docs).select("doc_id", "text").orderBy("doc_id").collect()
+    assert cleaned == [*enumerate(expected for _, expected in cases), *same_document]
+
+
 def test_a_very_long_text_is_done_whole(spark):
     lines = [f"line {number}" for number in range(60_000)]
     (row,) = remove_repeated_lines(documents(spark, ["\n".join([*lines, *lines, "end"])])).collect()

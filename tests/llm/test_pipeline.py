@@ -42,6 +42,14 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == {4, 6, 7, None, *range(100, 140, 2)}
 
 
+def test_a_repeated_paragraph_is_kept_once(spark, tmp_path):
+    paragraph = " ".join(prose(random.Random(0), 20))
+    texts = [paragraph, paragraph, f"own\n{paragraph}"]
+    docs = spark.createDataFrame([(at, text, None, "web", len(text)) for at, text in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path)).orderBy("doc_id")
+    assert kept.select("doc_id", "text", "n_chars").collect() == [(0, paragraph, len(paragraph)), (2, "own", 3)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
