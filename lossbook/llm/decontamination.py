@@ -2,26 +2,25 @@
 
 Both sides keep, in every window, the k-gram with the lowest hash. Equal windows keep the same one, so
 joining these fingerprints finds every shared window. Each hit is then extended word by word, which
-settles it exactly. The benchmark is the small side and goes to the documents, which are not shuffled.
+settles it exactly. Both sides are winnowed in Spark tasks. A small benchmark is then broadcast to the
+documents, which are not shuffled; the fingerprints of a large one are joined to theirs by Spark.
 """
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts, Words
 from lossbook.session import ship_library
-from lossbook.storage import scratch_path
+from lossbook.storage import releasing_shuffles, scratch_path
 
-# How much of a benchmark is indexed and broadcast at a time.
+# The largest benchmark that is broadcast, as one block.
 BLOCK_BYTES = 16 << 20
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -29,6 +28,8 @@ _LETTERS = arrays.byte_set([*(string.digits + string.ascii_lowercase).encode(),
 # What an item takes in an index apart from its text and id.
 _ITEM_BYTES = 16
 _HITS_PER_STEP = 1 << 19
+_SIEVE_CELLS = 1 << 21
+_PRINTS = "array<struct<position: long, fingerprint: long>>"
 _FOUND = "struct<n_words: long, matches: array<struct<start: long, end: long, item_id: string>>>"
 
 
@@ -58,7 +59,7 @@ def find_contamination(
 
     Rows are judged one by one on their whole text, whatever their id, and a null text has no words. Items with
     the same id count once; an item with a null id hits words but is not listed. A benchmark of over
-    `block_bytes` is broadcast in blocks of about that size, at the price of one pass over the documents for each.
+    `block_bytes` is joined and not broadcast, which takes three passes over the documents whatever its size.
     """
 
     def add_span(seen: Column, span: Column) -> Column:
@@ -92,34 +93,113 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, blo
     ship_library(spark)
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_BYTES)).first()[0]
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
-
-    def indexed(block: int) -> Broadcast:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return spark.sparkContext.broadcast(BenchmarkIndex(part.toArrow(), window, gram))
-
-    def found_in(index: Broadcast) -> Column:
-        @F.arrow_udf(_FOUND)
-        def search(column: pa.Array) -> pa.Array:
-            return pa.concat_arrays([index.value.search(texts) for texts in Texts.of(column).slices()])
-
-        return search("text")
-
-    rows = docs.select(F.struct("*").alias("row"), found_in(indexed(0)).alias("found"))
-    matches = F.col("found.matches")
-    if blocks > 1:
-        # The other blocks leave only their hits behind, under a digest of the text that has them.
-        work = scratch_path(spark, "benchmark-hits")
-        for block in range(1, blocks):
-            index = indexed(block)
-            hits = docs.select(F.sha2("text", 256).alias("digest"), F.explode(found_in(index).matches).alias("hit"))
-            hits.write.parquet(f"{work}/block={block}")
-            index.destroy()
-        earlier = spark.read.parquet(work).groupBy("digest").agg(F.collect_set("hit").alias("hits"))
-        # The rebalance parts the aggregate from the join, which lets Spark split a large group of copies.
-        rows = rows.withColumn("digest", F.sha2("row.text", 256)).join(earlier.hint("rebalance"), "digest", "left")
-        matches = F.concat(matches, F.coalesce("hits", F.array()))
-    return rows.select("row", "found.n_words", F.sort_array(matches).alias("matches"))
+
+    @F.arrow_udf(f"struct<words: array<binary>, prints: {_PRINTS}>")
+    def winnowed(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([winnow_items(texts, window, gram) for texts in Texts.of(column).slices()])
+
+    item = F.struct("item_id", F.sha2("text", 256).alias("item_digest"))
+    items = items.select(item.alias("item"), winnowed("text").alias("winnowed")).select("item", "winnowed.*")
+    if (size or 0) > block_bytes:
+        return _searched_by_join(docs, items, window, gram)
+
+    block = items.select("item.item_id", "words", "prints").toArrow()
+    index = spark.sparkContext.broadcast(BenchmarkIndex(block, window, gram))
+
+    @F.arrow_udf(_FOUND)
+    def search(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([index.value.search(texts) for texts in Texts.of(column).slices()])
+
+    rows = docs.select(F.struct("*").alias("row"), search("text").alias("found"))
+    return rows.select("row", "found.n_words", F.sort_array("found.matches").alias("matches"))
+
+
+def _searched_by_join(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    """The result of `_searched` for winnowed items that are too many to broadcast."""
+    spark = docs.sparkSession
+    work = scratch_path(spark, "benchmark-hits")
+    items.withColumn("width", F.least(F.size("words"), F.lit(window))).write.parquet(f"{work}/items")
+    items = spark.read.parquet(f"{work}/items")
+    item_prints = items.select("width", F.explode("prints.fingerprint").alias("fingerprint"))
+    widths = [row.width for row in item_prints.select("width").distinct().collect()]
+
+    # A bitmap of fixed size spares the shuffle fingerprints that no item has. It never holds back a shared one.
+    cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(_SIEVE_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("fingerprint", F.lit(64)).cast("int"))
+    cells = item_prints.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(_SIEVE_CELLS, np.uint64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    sieve = spark.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf(_PRINTS)
+    def winnowed(column: pa.Array) -> pa.Array:
+        slices = Texts.of(column).slices()
+        return pa.concat_arrays([_winnow_documents(texts, widths, gram, sieve.value) for texts in slices])
+
+    @F.arrow_udf("array<binary>")
+    def split_words(column: pa.Array) -> pa.Array:
+        slices = map(_words, Texts.of(column).slices())
+        return pa.concat_arrays([_word_lists(words) for words in slices])
+
+    @F.arrow_udf("long")
+    def count_words(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(_words(texts).counts) for texts in Texts.of(column).slices()])
+
+    # A hit may lie anywhere in a shared window. Texts whose hashes collide only get more windows to try.
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    earliest = F.greatest(F.col("position") - F.greatest(F.col("width") - gram, F.lit(0)), F.lit(0))
+    hits = (
+        texts.select("text_hash", F.inline(winnowed("text")))
+        .join(item_prints.distinct().hint("rebalance").hint("merge"), "fingerprint")
+        .select("text_hash", "width", F.explode(F.sequence(earliest, "position")).alias("start"))
+        .groupBy("text_hash")
+        .agg(F.collect_set(F.struct("start", "width")).alias("windows"))
+    )
+
+    def passage_at(start: Column, width: Column) -> Column:
+        # Inside a lambda, `slice` would copy all words of the text for every window.
+        words = F.transform(F.sequence(start, start + width - 1), lambda at: F.col("words")[at].cast("string"))
+        return F.array_join(words, " ")
+
+    def extended(hit: Column) -> Column:
+        end, passage = hit.start + hit.width, passage_at(hit.start, hit.width)
+        return F.struct(hit.start.alias("start"), end.alias("end"), passage.alias("passage"))
+
+    # The hits are extended to whole windows, which are compared on their words.
+    fitting = F.filter("windows", lambda hit: hit.start + hit.width <= F.size("words"))
+    doc_windows = (
+        texts.join(hits.hint("rebalance"), "text_hash")
+        .withColumn("digest", F.sha2("text", 256))
+        .dropDuplicates(["digest"])
+        .withColumn("words", split_words("text"))
+        .select("digest", F.inline(F.transform(fitting, extended)))
+    )
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("width"))
+    passages = F.array_distinct(F.transform(starts, lambda start: passage_at(start, F.col("width"))))
+    item_windows = items.where(F.col("width") > 0).select("item", F.explode(passages).alias("passage"))
+
+    # Windows of one item that overlap make one span.
+    along = Window.partitionBy("digest", "item").orderBy("start")
+    spans = (
+        doc_windows.join(item_windows.hint("merge"), "passage")
+        .withColumn("opens", F.col("start") >= F.lag("end", default=0).over(along))
+        .withColumn("span", F.count_if("opens").over(along))
+        .groupBy("digest", "item", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("digest", F.struct("start", "end", "item.item_id").alias("match"))
+    )
+    with releasing_shuffles(spark):
+        spans.write.parquet(f"{work}/spans")
+    sieve.destroy()
+
+    found = spark.read.parquet(f"{work}/spans").groupBy("digest").agg(F.collect_list("match").alias("matches"))
+    # The rebalance parts the aggregate from the join, which lets Spark split a large group of copies.
+    return (
+        docs.select(F.struct("*").alias("row"), count_words("text").alias("n_words"))
+        .withColumn("digest", F.sha2("row.text", 256))
+        .join(found.hint("rebalance"), "digest", "left")
+        .select("row", "n_words", F.sort_array(F.coalesce("matches", F.array())).alias("matches"))
+    )
 
 
 def winnow(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,19 +216,60 @@ def winnow(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.n
     return positions, grams[positions]
 
 
+def winnow_items(texts: Texts, window: int, gram: int) -> pa.StructArray:
+    """The `words` and `prints` of each item. One of fewer than `window` words is a single window."""
+    words = _words(texts)
+    widths = np.minimum(words.counts, window)[words.owners]
+    selected = []
+    for width in np.unique(widths).tolist():
+        positions, prints = winnow(words.hashes, width, gram)
+        own = widths[positions] == width
+        selected.append(np.stack([positions[own], prints[own].view(np.int64)]))
+    return pa.StructArray.from_arrays([_word_lists(words), _print_lists(words, selected)], ["words", "prints"])
+
+
+def _winnow_documents(texts: Texts, widths: list[int], gram: int, sieve: np.ndarray) -> pa.ListArray:
+    """The fingerprints of each text, for windows of all `widths`, whose bit is set in the `sieve`."""
+    words = _words(texts)
+    selected = []
+    for width in widths:
+        positions, prints = winnow(words.hashes, width, gram)
+        passes = (sieve[(prints >> 6) % len(sieve)] >> (prints % 64)) % 2 == 1
+        selected.append(np.stack([positions[passes], prints[passes].view(np.int64)]))
+    return _print_lists(words, selected)
+
+
+def _word_lists(words: Words) -> pa.ListArray:
+    """The words of each text, spelled out."""
+    return arrays.lists(words.vocabulary.cast(pa.binary()).take(words.codes), words.bounds)
+
+
+def _print_lists(words: Words, selected: list[np.ndarray]) -> pa.ListArray:
+    """Rows of positions and fingerprints as one list for each text, with positions counted from its start."""
+    positions, prints = np.hstack([np.empty((2, 0), np.int64), *selected])
+    order = np.argsort(positions)
+    positions, prints = positions[order], prints[order]
+    within = positions - words.bounds[words.owners[positions]]
+    return arrays.lists(arrays.records(position=within, fingerprint=prints), np.searchsorted(positions, words.bounds))
+
+
 class BenchmarkIndex:
-    """The words of benchmark items and their sorted fingerprints, one table for each window length in use."""
+    """Winnowed items (item_id, words, prints) laid out for lookup, in one table for each window length in use."""
 
     def __init__(self, items: pa.Table, window: int, gram: int) -> None:
         self.gram = gram
         self.item_ids = items["item_id"].cast(pa.string()).combine_chunks()
-        self.words = _words(Texts.of(items["text"]))
+        words, prints = items["words"].combine_chunks(), items["prints"].combine_chunks()
+        coded, bounds = words.flatten().dictionary_encode(), arrays.bounds_of(words.value_lengths().to_numpy())
+        self.words = Words(coded.indices.to_numpy(), coded.dictionary, bounds, offsets=np.empty(0, np.int64))
         self.codes = {word: code for code, word in enumerate(self.words.vocabulary.to_pylist())}
-        windows = np.minimum(self.words.counts, window)[self.words.owners]
+        within, fingerprints = (field.to_numpy() for field in prints.flatten().flatten())
+        positions = within + np.repeat(bounds[:-1], prints.value_lengths().to_numpy())
+        fingerprints = fingerprints.view(np.uint64)
+        windows = np.minimum(self.words.counts, window)[self.words.owners[positions]]
         self.tables = {}
         for length in np.unique(windows).tolist():
-            positions, fingerprints = winnow(arrays.mix(self.words.codes), length, gram)
-            own = np.flatnonzero(windows[positions] == length)
+            own = np.flatnonzero(windows == length)
             own = own[np.argsort(fingerprints[own])]
             self.tables[length] = positions[own], fingerprints[own]
 
@@ -156,10 +277,11 @@ class BenchmarkIndex:
         """For each text, its number of words and the spans that it shares with each item."""
         words = _words(texts)
         known = [self.codes.get(word, -1) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        hashes = words.hashes
         words = replace(words, codes=np.array(known, np.int32)[words.codes])
         spans = np.empty((3, 0), np.int64)
         for length in self.tables:
-            for here, there in self._hits(words, length):
+            for here, there in self._hits(hashes, length):
                 spans = _merged(np.hstack([spans, self._extended(words, here, there, length)]), len(words))
         items, starts, ends = spans[:, np.argsort(spans[1])]
         bounds = np.searchsorted(starts, words.bounds)
@@ -167,10 +289,10 @@ class BenchmarkIndex:
         matches = arrays.records(start=starts - before, end=ends - before, item_id=self.item_ids.take(items))
         return arrays.records(n_words=words.counts, matches=arrays.lists(matches, bounds))
 
-    def _hits(self, words: Words, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _hits(self, hashes: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions in the texts and in the items that have the same fingerprint, a bounded number at a time."""
         item_positions, item_prints = self.tables[length]
-        positions, prints = winnow(arrays.mix(words.codes), length, self.gram)
+        positions, prints = winnow(hashes, length, self.gram)
         firsts = np.searchsorted(item_prints, prints)
         found = item_prints.take(firsts, mode="clip") == prints
         positions, firsts = positions[found], firsts[found]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lossbook.llm import decontamination
 from lossbook.llm.arrays import Texts
 from lossbook.llm.decontamination import BenchmarkIndex, drop_contaminated, find_benchmark_leaks, find_contamination
 from tests.comparing import physical_plan
@@ -40,7 +41,8 @@ few_words = st.lists(st.sampled_from(["a", "A", "b", "É", "c-"]), max_size=25).
 @given(st.lists(few_words, min_size=1, max_size=4), st.lists(few_words, max_size=4), st.integers(1, 5))
 def test_winnowing_finds_every_shared_window(texts, item_texts, gram):
     items = [(str(number), text) for number, text in enumerate(item_texts)]
-    table = pa.table({"item_id": pa.array([i for i, _ in items], pa.string()), "text": pa.array(item_texts, pa.string())})
+    winnowed = decontamination.winnow_items(Texts.of(pa.array(item_texts, pa.string())), 5, gram)
+    table = pa.table([pa.array([i for i, _ in items], pa.string()), *winnowed.flatten()], ["item_id", "words", "prints"])
     for text, found in zip(texts, BenchmarkIndex(table, 5, gram).search(Texts.of(pa.array(texts))).to_pylist(), strict=True):
         spans = [(match["item_id"], at) for match in found["matches"] for at in range(match["start"], match["end"])]
         assert sorted(spans) == sorted(hits(text, items, 5))
@@ -65,6 +67,25 @@ def test_odd_documents_and_items(spark, block_bytes):
         assert row.contaminated == bool(expected)
 
 
+def test_joining_equals_broadcasting_in_three_passes_and_winnows_only_in_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, *(" ".join(prose(rng, rng.randrange(80), 2)) for _ in range(30))]
+    items = [(number % 25, " ".join(prose(rng, number, 2))) for number in range(40)]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, ITEMS)
+    # Workers import the module anew, so this reaches only Spark's driver.
+    monkeypatch.setattr(decontamination, "winnow", lambda *_: pytest.fail("winnowed outside a task"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    broadcast = find_contamination(docs, benchmark).collect()
+    joined = find_contamination(docs.rdd.map(counted).toDF(docs.schema), benchmark, block_bytes=300).collect()
+    assert sorted(joined) == sorted(broadcast) and any(row.contaminated for row in joined)
+    assert reads.value <= 3 * len(texts)
+
+
 def test_empty_sides_and_dropping(spark):
     docs, benchmark = documents(spark, ["a b", "c"]), spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
