@@ -22,6 +22,7 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictionary()
+_given_out: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch paths")
 
 
@@ -72,10 +73,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     planner the true size of the rows, so that few are broadcast and many are not.
     """
     path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _given_out.setdefault(spark.sparkContext, set()).add(path)
     _made_in_scope.get([]).append((spark, path))
     return path
 
 
+def release_scratch(spark: SparkSession, *paths: str) -> None:
+    """Remove working tables that nothing will read again. Only paths that `scratch_path` gave out are accepted."""
+    for path in paths:
+        if path not in _given_out.get(spark.sparkContext, ()):
+            raise ValueError(f"{path} is not a scratch path of this application")
+        files, location = hadoop_path(spark, path)
+        files.delete(location, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch paths taken within the block as it ends, so a long-lived application does not pile them up.
@@ -89,8 +100,8 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for spark, path in made:
-            files, location = hadoop_path(spark, path)
-            files.delete(location, True)
+            release_scratch(spark, path)
+            _given_out[spark.sparkContext].remove(path)
 
 
 @contextmanager
