@@ -38,6 +38,8 @@ _DOCUMENT = ["doc", "text_hash"]
 _STRETCHES = "doc long, text_hash long, start int, windows int, anchor long, name long"
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 _NONE = np.iinfo(np.uint64).max
+# Keeps the names of runs apart from those of pairs, whatever the words are.
+_RUN_SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
 def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
@@ -155,7 +157,7 @@ class Symbols:
         first, last = _groups(changes(self.names))
         names = self.names[first]
         runs = np.flatnonzero(last > first)
-        names[runs] = pair_hashes(names[runs], mix(last[runs] - first[runs]))
+        names[runs] = mix(pair_hashes(names[runs], mix(last[runs] - first[runs])) ^ _RUN_SALT)
         # Mostly the one word next to a run shows that it ends there. Otherwise the whole neighbour is consulted.
         start, end = self.edges[first], self.edges[last + 1]
         unsure_before = words.take(start - 1, mode="clip") == words[end - 1]

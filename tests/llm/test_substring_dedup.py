@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lossbook.llm.arrays import changes, mix
@@ -36,6 +36,7 @@ around = st.lists(st.integers(0, 3), max_size=12)
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.integers(0, 3), min_size=20, max_size=20), around, around, st.integers(1, 8))
+@example([2, 0, 0, 0, 1, 3, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0], [0], [], 7)
 def test_a_window_has_the_same_anchor_in_any_surroundings(window, before, after, min_words):
     def anchor(prefix: list[int], suffix: list[int]):
         names, chosen = window_anchors(mix(np.array(prefix + window + suffix)), 20, min_words)
