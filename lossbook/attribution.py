@@ -18,21 +18,7 @@ from lossbook.money import PRODUCT, UNROUNDED, USD, divide, in_base, with_dollar
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, scratch_path
-from lossbook.tables import (
-    AMENDMENTS,
-    BOOKINGS,
-    DISPUTE_HISTORY,
-    FX_RATES,
-    PAYMENT_HISTORY,
-    PERIOD_DATASET,
-    REVIEW_COHORT,
-    TICKET_HISTORY,
-    TICKET_MAIL,
-    TICKETS,
-    TOTAL,
-    VERSION_ORDER,
-    require_tables,
-)
+from lossbook.tables import PERIOD_DATASET, TOTAL, VERSION_ORDER, Source, read_table
 
 __all__ = [
     "review_outcomes", "reconcile_corrections", "horizon_totals", "correction_dataset", "savings_dataset",
@@ -57,7 +43,7 @@ _EDIT = ("row_version_id", "payment_id", "ticket_id", "modified_by_id", "modifie
 
 def review_outcomes(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     cohort: DataFrame | None = None,
@@ -86,7 +72,7 @@ def review_outcomes(
 
 def reconcile_corrections(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     cohort: DataFrame | None = None,
@@ -120,7 +106,7 @@ def reconcile_corrections(
 
 def horizon_totals(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     study: str = RESEARCH_STUDY,
     reviewer: int = DEFAULT_REVIEWER,
@@ -145,7 +131,7 @@ def horizon_totals(
 
 def correction_dataset(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     cohort: DataFrame | None = None,
@@ -163,7 +149,7 @@ def correction_dataset(
 
 def savings_dataset(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     cohort: DataFrame | None = None,
@@ -181,7 +167,7 @@ def savings_dataset(
 
 def payment_corrections(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     reviewer: int = DEFAULT_REVIEWER,
     weeks: int = PERIOD_WEEKS,
@@ -198,19 +184,19 @@ def payment_corrections(
 
 
 def amendment_savings(
-    spark: SparkSession, source: str, *, reviewer: int = DEFAULT_REVIEWER, weeks: int = RESEARCH_WEEKS
+    spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER, weeks: int = RESEARCH_WEEKS
 ) -> DataFrame:
     """What the latest amendment made in each ticket's review took off the supplier's bill."""
     windows = listed_tickets(spark, source).withColumns(review_window(weeks))
     return _latest_amendments(spark, source, windows, LISTING, reviewer)
 
 
-def dispute_flag_edges(spark: SparkSession, source: str) -> DataFrame:
+def dispute_flag_edges(spark: SparkSession, source: Source) -> DataFrame:
     """Every edit, by anyone, that marked a payment for dispute."""
     return _raised_flags(_eligible_versions(spark, source)).withColumn("paid_base", F.col("paid_base").cast(UNROUNDED))
 
 
-def reviewer_edit_runs(spark: SparkSession, source: str, *, reviewer: int = DEFAULT_REVIEWER) -> DataFrame:
+def reviewer_edit_runs(spark: SparkSession, source: Source, *, reviewer: int = DEFAULT_REVIEWER) -> DataFrame:
     """One person's ticket edits as runs that nobody interrupted, with each run's effect on the loss field."""
     return (
         _ticket_edits_in_runs(spark, source, reviewer)
@@ -228,7 +214,7 @@ def reviewer_edit_runs(spark: SparkSession, source: str, *, reviewer: int = DEFA
 
 def review_window_sensitivity(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -251,7 +237,7 @@ def review_window_sensitivity(
     )
 
 
-def editor_money_moved(spark: SparkSession, source: str) -> DataFrame:
+def editor_money_moved(spark: SparkSession, source: Source) -> DataFrame:
     """For every user and month, the payments they entered or corrected and the base currency that moved."""
     value = F.when(~F.col("is_active"), 0).otherwise(F.col("paid_base") - F.col("received_base")).cast(PRODUCT)
     versions = _eligible_versions(spark, source).withColumn("value", value)
@@ -271,7 +257,7 @@ def editor_money_moved(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_tickets_touched(spark: SparkSession, source: str) -> DataFrame:
+def approx_tickets_touched(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different tickets each user's payment edits touched, per month and over all time.
 
     A theta sketch keeps a month's 4,096 smallest ticket hashes: exact up to that count, within a few
@@ -297,12 +283,11 @@ def approx_tickets_touched(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listed_tickets(
-    spark: SparkSession, source: str, studies: Sequence[str] | None = None, cohort: DataFrame | None = None
+    spark: SparkSession, source: Source, studies: Sequence[str] | None = None, cohort: DataFrame | None = None
 ) -> DataFrame:
     """The tickets of the named studies, or of all, from `cohort` or else from the uploaded lists."""
     if cohort is None:
-        require_tables(spark, source, "review_cohort")
-        cohort = spark.read.schema(REVIEW_COHORT).parquet(f"{source}/review_cohort.parquet")
+        cohort = read_table(spark, source, "review_cohort")
     return cohort if studies is None else cohort.where(F.col("study").isin(*studies))
 
 
@@ -315,14 +300,13 @@ def review_window(weeks: int | None) -> dict[str, Column]:
 
 
 def outcomes_in(
-    spark: SparkSession, source: str, windows: DataFrame, keys: list[str], reviewer: int, company: Company
+    spark: SparkSession, source: Source, windows: DataFrame, keys: list[str], reviewer: int, company: Company
 ) -> DataFrame:
     """The period dataset's columns for the windows, which `keys` identify. A correction under half a cent is no error.
 
     A payment counts as flagged, once, if its dispute flag was raised and the last edit left it flagged and active.
     """
-    require_tables(spark, source, "fx_rates")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    rates = read_table(spark, source, "fx_rates")
 
     edits, histories = _last_payment_edits(spark, source, windows, keys, reviewer)
     raised = _own_in_window(_raised_flags(histories), windows, keys, reviewer)
@@ -353,18 +337,17 @@ def outcomes_in(
 
 
 def research_rows(
-    spark: SparkSession, source: str, cohort: DataFrame, reviewer: int, company: Company, savings: bool = False
+    spark: SparkSession, source: Source, cohort: DataFrame, reviewer: int, company: Company, savings: bool = False
 ) -> DataFrame:
     """One study's tickets with their `losses` when listed, the first week's `net` and `gross`, and their booking.
 
     `savings` adds a count and a sum each for mails, dispute flags and amendments (`ora`). Here an active
     payment counts each time its flag was raised. A cohort that brings its own `losses` keeps them.
     """
-    require_tables(spark, source, "tickets", "bookings", "ticket_history", "fx_rates")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    history = spark.read.schema(TICKET_HISTORY).parquet(f"{source}/ticket_history.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
+    history = read_table(spark, source, "ticket_history")
+    rates = read_table(spark, source, "fx_rates")
 
     keys, windows, dollar_rate = ["ticket_id"], cohort.withColumns(review_window(RESEARCH_WEEKS)), F.col("dollar_rate")
     edits, histories = _last_payment_edits(spark, source, windows, keys, reviewer)
@@ -415,14 +398,13 @@ def research_rows(
     )
 
 
-def _reconciled(spark: SparkSession, source: str, cohort: DataFrame, reviewer: int, company: Company) -> DataFrame:
+def _reconciled(spark: SparkSession, source: Source, cohort: DataFrame, reviewer: int, company: Company) -> DataFrame:
     """One study's corrections per horizon, derived both from payments and from the ticket's loss field.
 
     The latter is what the window's last run of ticket edits did. Runs are found once over the whole history.
     Cutting a run at the window's start only takes its baseline away, so a baseline before the window counts as none.
     """
-    require_tables(spark, source, "fx_rates")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    rates = read_table(spark, source, "fx_rates")
 
     keys, windows = ["ticket_id", "horizon"], _with_horizons(cohort, "horizon", HORIZONS)
     (edits, histories), ticket_edits = run_together(
@@ -478,10 +460,9 @@ def _own_in_window(
     )
 
 
-def _eligible_versions(spark: SparkSession, source: str) -> DataFrame:
+def _eligible_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The payment versions that move real money, with the value of each side."""
-    require_tables(spark, source, "payment_history")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
+    versions = read_table(spark, source, "payment_history")
     return versions.where(~F.col("payment_type").isin(*LOYALTY_TYPES)).select(
         *_EDIT,
         "is_dispute",
@@ -493,7 +474,7 @@ def _eligible_versions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _last_payment_edits(
-    spark: SparkSession, source: str, windows: DataFrame, keys: list[str], reviewer: int
+    spark: SparkSession, source: Source, windows: DataFrame, keys: list[str], reviewer: int
 ) -> tuple[DataFrame, DataFrame]:
     """The person's last edit of each payment in each window, and all versions of those payments.
 
@@ -560,10 +541,9 @@ def _raised_flags(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("is_dispute") & ~F.col("was_on").eqNullSafe(True)).select(*_EDIT, "paid_base")
 
 
-def _refunds_won(spark: SparkSession, source: str, windows: DataFrame, keys: list[str], reviewer: int) -> DataFrame:
+def _refunds_won(spark: SparkSession, source: Source, windows: DataFrame, keys: list[str], reviewer: int) -> DataFrame:
     """The disputes that the person's last edit closed as refunded. Each `moved` the loss down by its whole amount."""
-    require_tables(spark, source, "dispute_history")
-    disputes = spark.read.schema(DISPUTE_HISTORY).parquet(f"{source}/dispute_history.parquet")
+    disputes = read_table(spark, source, "dispute_history")
     newest = Window.partitionBy(*keys, "dispute_id").orderBy(F.desc("modified_dt"), F.desc("row_version_id"))
     return (
         _own_in_window(disputes.where(F.col("generation") == "new"), windows, keys, reviewer)
@@ -574,13 +554,12 @@ def _refunds_won(spark: SparkSession, source: str, windows: DataFrame, keys: lis
 
 
 def _reconciliation_mails(
-    spark: SparkSession, source: str, windows: DataFrame, keys: list[str], reviewer: int, company: Company
+    spark: SparkSession, source: Source, windows: DataFrame, keys: list[str], reviewer: int, company: Company
 ) -> DataFrame:
     """`mail_count` different mails that stop a payment to the hotel, and `mail_sum`: the booking's USD price."""
-    require_tables(spark, source, "ticket_mail", "tickets", "bookings")
-    mail = spark.read.schema(TICKET_MAIL).parquet(f"{source}/ticket_mail.parquet")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    mail = read_table(spark, source, "ticket_mail")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
 
     mail = mail.where(contains_any("subject", company.reconciliation_subjects))
     return (
@@ -594,13 +573,12 @@ def _reconciliation_mails(
 
 
 def _latest_amendments(
-    spark: SparkSession, source: str, windows: DataFrame, keys: list[str], reviewer: int
+    spark: SparkSession, source: Source, windows: DataFrame, keys: list[str], reviewer: int
 ) -> DataFrame:
     """The latest undeleted amendment of each window and `saved_usd`, what it takes off the supplier's bill."""
-    require_tables(spark, source, "amendments", "bookings", "fx_rates")
-    amendments = spark.read.schema(AMENDMENTS).parquet(f"{source}/amendments.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    amendments = read_table(spark, source, "amendments")
+    bookings = read_table(spark, source, "bookings")
+    rates = read_table(spark, source, "fx_rates")
 
     prices = bookings.withColumnsRenamed({"item_id": "order_item_id", "amount_buy": "current_buy"})
     newest = Window.partitionBy(*keys).orderBy(F.desc("created_dt"), F.desc("amendment_id"))
@@ -622,13 +600,14 @@ def _latest_amendments(
     return priced.select(*keys, "amendment_id", saved.cast(TOTAL).alias("saved_usd"))
 
 
-def _ticket_edits_in_runs(spark: SparkSession, source: str, reviewer: int, among: DataFrame | None = None) -> DataFrame:
+def _ticket_edits_in_runs(
+    spark: SparkSession, source: Source, reviewer: int, among: DataFrame | None = None
+) -> DataFrame:
     """One person's ticket versions, each with the `run_no` of its unbroken series of their versions.
 
     `baseline` is the last version by another known author that is timed strictly before the run began.
     """
-    require_tables(spark, source, "ticket_history")
-    history = spark.read.schema(TICKET_HISTORY).parquet(f"{source}/ticket_history.parquet")
+    history = read_table(spark, source, "ticket_history")
 
     author, ticket = F.col("modified_by_id"), ["ticket_id"]
     is_own = author.eqNullSafe(reviewer)

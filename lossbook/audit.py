@@ -28,19 +28,7 @@ from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
-from lossbook.tables import (
-    AMENDMENTS,
-    BOOKINGS,
-    DISPUTE_HISTORY,
-    FX_RATES,
-    PAYMENT_HISTORY,
-    TEAM_HISTORY,
-    TICKET_COMMENTS,
-    TICKET_MAIL,
-    TICKETS,
-    TOTAL,
-    require_tables,
-)
+from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = [
     "audit_extract", "audit_explain", "review_queue", "daily_review_sheets", "audit_due_runs", "audit_daily_runs",
@@ -64,7 +52,7 @@ _ONE_DAY = timedelta(days=1)
 
 def audit_extract(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -89,7 +77,7 @@ def audit_extract(
 
 def audit_explain(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -115,7 +103,7 @@ def audit_explain(
 
 def review_queue(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -158,7 +146,7 @@ def review_queue(
 
 def daily_review_sheets(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     sheets_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
@@ -194,7 +182,7 @@ def daily_review_sheets(
 
 def audit_due_runs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     today: date,
@@ -248,7 +236,7 @@ def audit_due_runs(
 
 def audit_daily_runs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     stops: Sequence[date] = (date(2025, 12, 31), date(2027, 1, 1)),
@@ -271,7 +259,7 @@ def audit_daily_runs(
 
 def supplier_rule_verdicts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     rulebook: Rulebook = Rulebook(),
@@ -284,7 +272,7 @@ def supplier_rule_verdicts(
 
 def direct_rule_verdicts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     rulebook: Rulebook = Rulebook(),
@@ -297,7 +285,7 @@ def direct_rule_verdicts(
 
 def rule_change_impact(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     rulebook: Rulebook = Rulebook(),
@@ -315,7 +303,7 @@ def rule_change_impact(
 
 def monthly_alert_summary(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     thresholds: Thresholds = Thresholds(),
@@ -336,35 +324,32 @@ def monthly_alert_summary(
     )
 
 
-def ticket_fault(spark: SparkSession, source: str) -> DataFrame:
+def ticket_fault(spark: SparkSession, source: Source) -> DataFrame:
     """Whose fault each ticket is, once bug and mismatch reports on the same booking are heard."""
-    require_tables(spark, source, "tickets")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
+    tickets = read_table(spark, source, "tickets")
     reports = _standing_reports(tickets).withColumn("noted", F.lit(None).cast("boolean"))
     return _with_reports_heard(tickets, reports).select("ticket_id", "bug_verdict", "mismatch_verdict", "fault")
 
 
-def recent_distinct_comments(spark: SparkSession, source: str) -> DataFrame:
+def recent_distinct_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The last three different things said on each ticket; a repeated text counts once, at its newest."""
-    require_tables(spark, source, "ticket_comments")
-    comments = spark.read.schema(TICKET_COMMENTS).parquet(f"{source}/ticket_comments.parquet")
+    comments = read_table(spark, source, "ticket_comments")
     return _recent_comments(comments).select("ticket_id", "recency", "comment_id", "created_dt", "body")
 
 
-def ticket_evidence(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def ticket_evidence(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """Whether each ticket has a reconciliation mail, an active dispute, or a note that rules a dispute out."""
-    require_tables(spark, source, "tickets", "ticket_comments", "ticket_mail", "dispute_history")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    comments = spark.read.schema(TICKET_COMMENTS).parquet(f"{source}/ticket_comments.parquet")
-    mail = spark.read.schema(TICKET_MAIL).parquet(f"{source}/ticket_mail.parquet")
-    disputes = spark.read.schema(DISPUTE_HISTORY).parquet(f"{source}/dispute_history.parquet")
+    tickets = read_table(spark, source, "tickets")
+    comments = read_table(spark, source, "ticket_comments")
+    mail = read_table(spark, source, "ticket_mail")
+    disputes = read_table(spark, source, "dispute_history")
 
     heard = _with_reports_heard(tickets, _with_notes(_standing_reports(tickets), comments, company))
     found = _with_mail_and_dispute(heard, mail, disputes, company)
     return found.select("ticket_id", "has_mail", "has_dispute", "no_dispute_note")
 
 
-def transit_payments(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def transit_payments(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """The payout on a ticket that only hands a supplier's refund on, and so needs no dispute."""
     return (
         _money_of_all_tickets(spark, source, company)
@@ -374,14 +359,14 @@ def transit_payments(spark: SparkSession, source: str, *, company: Company = Com
     )
 
 
-def ticket_amounts(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def ticket_amounts(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """Each ticket's latest amendment beside its booking's prices, in the base currency that rules compare."""
     prices = [F.col(name).cast(UNROUNDED) for name in ("sell_base", "buy_base", "amend_buy_base", "effective_buy_base")]
     tickets = _money_of_all_tickets(spark, source, company)
     return tickets.select("ticket_id", "has_amend", "amend_buy", "amend_penalty", "amend_synced", *prices)
 
 
-def payment_markers(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def payment_markers(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """The flags and sums that the rules see of each ticket's active payments."""
     return _money_of_all_tickets(spark, source, company).select(
         "ticket_id", "n_payments", "topup", "has_refund", "credit_received", "paid_client", "paid_non_client",
@@ -391,7 +376,7 @@ def payment_markers(spark: SparkSession, source: str, *, company: Company = Comp
 
 
 def refund_markers(
-    spark: SparkSession, source: str, *, tolerances: Tolerances = Tolerances(), company: Company = Company()
+    spark: SparkSession, source: Source, *, tolerances: Tolerances = Tolerances(), company: Company = Company()
 ) -> DataFrame:
     """Whether each ticket's refunds are partial or full, and whether its amendment agrees with them."""
     tickets = _money_of_all_tickets(spark, source, company).withColumn("in_range", _refund_in_range(tolerances))
@@ -400,7 +385,7 @@ def refund_markers(
 
 def ticket_markers(
     spark: SparkSession,
-    source: str,
+    source: Source,
     period: Period,
     company: Company,
     *,
@@ -416,16 +401,14 @@ def ticket_markers(
     The tickets in scope are stored first, and cut every other table down before it is shuffled or searched,
     so a daily run works on a day's rows. Each table is reduced to one row per ticket or booking before it is joined.
     """
-    require_tables(spark, source, "tickets", "bookings", "payment_history", "amendments", "fx_rates")
-    require_tables(spark, source, "ticket_comments", "ticket_mail", "dispute_history")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    amendments = spark.read.schema(AMENDMENTS).parquet(f"{source}/amendments.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
-    comments = spark.read.schema(TICKET_COMMENTS).parquet(f"{source}/ticket_comments.parquet")
-    mail = spark.read.schema(TICKET_MAIL).parquet(f"{source}/ticket_mail.parquet")
-    disputes = spark.read.schema(DISPUTE_HISTORY).parquet(f"{source}/dispute_history.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
+    versions = read_table(spark, source, "payment_history")
+    amendments = read_table(spark, source, "amendments")
+    rates = read_table(spark, source, "fx_rates")
+    comments = read_table(spark, source, "ticket_comments")
+    mail = read_table(spark, source, "ticket_mail")
+    disputes = read_table(spark, source, "dispute_history")
 
     scope = tickets.where((F.col("product") == "Hotel") & F.col("category").isin(*AUDITED_CATEGORIES))
     scope = scope.where(period.holds("resolve_dt"))
@@ -484,11 +467,15 @@ def with_verdict(markers: DataFrame, rulebook: Rulebook, company: Company) -> Da
 
 
 def _extract_rows(
-    spark: SparkSession, source: str, period: Period, rulebook: Rulebook, company: Company, perimeter: str | None = None
+    spark: SparkSession,
+    source: Source,
+    period: Period,
+    rulebook: Rulebook,
+    company: Company,
+    perimeter: str | None = None,
 ) -> DataFrame:
     """The verdicts in the columns that a person works with."""
-    require_tables(spark, source, "team_history")
-    teams = spark.read.schema(TEAM_HISTORY).parquet(f"{source}/team_history.parquet")
+    teams = read_table(spark, source, "team_history")
     judged = with_verdict(ticket_markers(spark, source, period, company, perimeter=perimeter), rulebook, company)
     return with_owner(judged, teams).withColumn("ticket_link", ticket_link(company)).select(*EXTRACT_COLUMNS)
 
@@ -604,14 +591,13 @@ def _with_mail_and_dispute(tickets: DataFrame, mail: DataFrame, disputes: DataFr
     return tickets.join(found, "ticket_id", "left").fillna(False, ["has_mail", "has_dispute"])
 
 
-def _money_of_all_tickets(spark: SparkSession, source: str, company: Company) -> DataFrame:
+def _money_of_all_tickets(spark: SparkSession, source: Source, company: Company) -> DataFrame:
     """Every ticket that has a booking, with its prices, latest amendment and payment markers."""
-    require_tables(spark, source, "tickets", "bookings", "payment_history", "amendments", "fx_rates")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    amendments = spark.read.schema(AMENDMENTS).parquet(f"{source}/amendments.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
+    versions = read_table(spark, source, "payment_history")
+    amendments = read_table(spark, source, "amendments")
+    rates = read_table(spark, source, "fx_rates")
 
     priced = _with_prices(tickets.join(labelled_bookings(bookings, company), "order_item_id"), rates, company)
     summaries = _payment_summaries(priced, versions, rates, company)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.config import CUSTOMER_SOURCES, EXTERNAL_SOURCES, Company
-from lossbook.tables import BOOKINGS, COMPLAINT_INTAKE, ROUTE_TABLE, TEAM_HISTORY, TICKETS, require_tables
+from lossbook.tables import Source, read_table
 
 __all__ = ["booking_classes", "ticket_labels", "ticket_owner_team", "complaint_source_remap", "routed_complaints"]
 
@@ -131,20 +131,18 @@ COMPLAINT_ROUTES = (
 )
 
 
-def booking_classes(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def booking_classes(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """How each booking was bought and sold, which decides the rules that apply to its tickets."""
-    require_tables(spark, source, "bookings")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    bookings = read_table(spark, source, "bookings")
     return labelled_bookings(bookings, company).select(
         F.col("order_item_id").alias("item_id"), "segment", "hotel_side", "route", "brand", "channel", "brand_label"
     )
 
 
-def ticket_labels(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def ticket_labels(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """The unit that bears each ticket's loss, the party to claim it from, and the modification checks."""
-    require_tables(spark, source, "tickets", "bookings")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
     return (
         tickets.join(labelled_bookings(bookings, company), "order_item_id")
         .withColumns(audit_labels(company))
@@ -152,25 +150,23 @@ def ticket_labels(spark: SparkSession, source: str, *, company: Company = Compan
     )
 
 
-def ticket_owner_team(spark: SparkSession, source: str) -> DataFrame:
+def ticket_owner_team(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket's owner and the team they were in when it was created, not the one they are in now."""
-    require_tables(spark, source, "tickets", "team_history")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    teams = spark.read.schema(TEAM_HISTORY).parquet(f"{source}/team_history.parquet")
+    tickets = read_table(spark, source, "tickets")
+    teams = read_table(spark, source, "team_history")
     return with_owner(tickets, teams).select("ticket_id", "owner", "team_name", "started_at")
 
 
 def complaint_source_remap(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     routes: Sequence[ComplaintRoute] = COMPLAINT_ROUTES,
     company: Company = Company(),
 ) -> DataFrame:
     """Each complaint with the party it is really about. One that fits no route keeps its logged source."""
-    require_tables(spark, source, "tickets", "bookings")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
     return (
         tickets.where(F.col("category") == "Complaint")
         .join(labelled_bookings(bookings, company), "order_item_id", "left")
@@ -180,16 +176,15 @@ def complaint_source_remap(
     )
 
 
-def routed_complaints(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def routed_complaints(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """Each complaint of the feedback desk with the source to report, by the table of routes that the desk keeps.
 
     A route without a subtype or source fits any, and of several that fit the lowest `route_id` decides. A complaint
     that fits none keeps its logged source and has no `route_id`. An unknown brand is not a consumer brand.
     """
-    require_tables(spark, source, "complaint_intake", "complaint_routes", "bookings")
-    complaints = spark.read.schema(COMPLAINT_INTAKE).parquet(f"{source}/complaint_intake.parquet")
-    routes = spark.read.schema(ROUTE_TABLE).parquet(f"{source}/complaint_routes.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    complaints = read_table(spark, source, "complaint_intake")
+    routes = read_table(spark, source, "complaint_routes")
+    bookings = read_table(spark, source, "bookings")
 
     def fits(route: Column) -> Column:
         same_subtype = route.subtype.isNull() | (route.subtype == F.col("subtype"))

@@ -24,18 +24,7 @@ from lossbook.money import USD, divide, in_base, with_dollar_rate
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
-from lossbook.tables import (
-    BOOKINGS,
-    DISPUTE_HISTORY,
-    FX_RATES,
-    TEAM_HISTORY,
-    TICKET_HISTORY,
-    TICKETS,
-    TOTAL,
-    VERSION_ORDER,
-    InputRejected,
-    require_tables,
-)
+from lossbook.tables import TOTAL, VERSION_ORDER, InputRejected, Source, read_table
 
 __all__ = [
     "loss_ledger", "weekly_new_losses", "zero_loss_extract", "closed_extract", "weekly_review_sheets", "research_base",
@@ -124,7 +113,7 @@ class LedgerRun:
 
 def loss_ledger(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -151,7 +140,7 @@ def loss_ledger(
 
 def weekly_new_losses(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -183,7 +172,7 @@ def weekly_new_losses(
 
 def zero_loss_extract(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -212,7 +201,7 @@ def zero_loss_extract(
 
 def closed_extract(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -247,7 +236,7 @@ def closed_extract(
 
 def weekly_review_sheets(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     sheets_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
@@ -291,7 +280,7 @@ def weekly_review_sheets(
 
 def research_base(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     ranges: Sequence[Period] = RESEARCH_RANGES,
@@ -325,7 +314,7 @@ def research_base(
 
 def weekly_loss_rollup(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -337,7 +326,7 @@ def weekly_loss_rollup(
 
 def dispute_timeline(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -349,7 +338,7 @@ def dispute_timeline(
 
 def recovery_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -362,7 +351,7 @@ def recovery_rates(
 
 def dispute_exposure(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -375,7 +364,7 @@ def dispute_exposure(
 
 def ticket_loss_timeline(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -387,7 +376,7 @@ def ticket_loss_timeline(
 
 def adjusted_loss_states(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -402,7 +391,7 @@ def adjusted_loss_states(
 
 def daily_loss_balance(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -432,7 +421,7 @@ def daily_loss_balance(
 
 def monthly_loss_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -457,7 +446,7 @@ def monthly_loss_report(
 
 def ledger_missed_returns(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     as_of: date | None = None,
@@ -478,10 +467,9 @@ def ledger_missed_returns(
     )
 
 
-def ticket_state_changes(spark: SparkSession, source: str) -> DataFrame:
+def ticket_state_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket's consecutive states with their times. `seen_before` marks the returns the ledger skips."""
-    require_tables(spark, source, "ticket_history")
-    history = spark.read.schema(TICKET_HISTORY).parquet(f"{source}/ticket_history.parquet")
+    history = read_table(spark, source, "ticket_history")
 
     ticket, state = ["ticket_id"], F.col("state")
     versions = history.select("ticket_id", *VERSION_ORDER, *VERSION_STATE)
@@ -501,11 +489,10 @@ def ticket_state_changes(spark: SparkSession, source: str) -> DataFrame:
     return series.select("ticket_id", "state_no", "valid_from", "valid_to", "versions", *VERSION_STATE, "seen_before")
 
 
-def history_gap_report(spark: SparkSession, source: str) -> DataFrame:
+def history_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets whose history does not end at today's sums, so that any figure rebuilt from it will be off."""
-    require_tables(spark, source, "tickets", "ticket_history")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    history = spark.read.schema(TICKET_HISTORY).parquet(f"{source}/ticket_history.parquet")
+    tickets = read_table(spark, source, "tickets")
+    history = read_table(spark, source, "ticket_history")
 
     today = tickets.select(
         "ticket_id",
@@ -536,10 +523,9 @@ def history_gap_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _followed_tickets(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _followed_tickets(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """The tickets in the run's scope."""
-    require_tables(spark, source, "tickets")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
+    tickets = read_table(spark, source, "tickets")
     tickets = tickets.where(F.col("is_active") & F.col("category").isin("Warning", "Incident", "Complaint"))
     if run.resolved_in:
         tickets = tickets.where(run.resolved_in.holds("resolve_dt"))
@@ -559,11 +545,10 @@ def dispute_labels() -> dict[str, Column]:
     }
 
 
-def _dispute_states(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _dispute_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """End-of-day states of the followed tickets' disputes, in USD. A day without a dollar rate is passed over."""
-    require_tables(spark, source, "dispute_history", "fx_rates")
-    history = spark.read.schema(DISPUTE_HISTORY).parquet(f"{source}/dispute_history.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    history = read_table(spark, source, "dispute_history")
+    rates = read_table(spark, source, "fx_rates")
 
     time = run.profile.version_time
     versions = history.join(_followed_tickets(spark, source, run), "ticket_id", "left_semi")
@@ -622,7 +607,7 @@ def _with_lost_share(states: DataFrame, rates: DataFrame, party: list[str], poli
     return states.join(on_start, ["valid_from", *party], "left").withColumn("lost_share", lost_share)
 
 
-def _exposure_and_rates(spark: SparkSession, source: str, run: LedgerRun) -> tuple[DataFrame, DataFrame]:
+def _exposure_and_rates(spark: SparkSession, source: Source, run: LedgerRun) -> tuple[DataFrame, DataFrame]:
     """Each ticket's disputed money by status on every day that it moves, and the recovery rates behind it.
 
     `pending_adj` is the pending money expected to be lost. All sums are null without an active dispute.
@@ -652,12 +637,11 @@ def _exposure_and_rates(spark: SparkSession, source: str, run: LedgerRun) -> tup
     return exposure, rates
 
 
-def _ticket_states(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _ticket_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """End-of-day states of each ticket in USD, at the dollar rate of its compensation or creation date."""
-    require_tables(spark, source, "ticket_history", "bookings", "fx_rates")
-    history = spark.read.schema(TICKET_HISTORY).parquet(f"{source}/ticket_history.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    history = read_table(spark, source, "ticket_history")
+    bookings = read_table(spark, source, "bookings")
+    rates = read_table(spark, source, "fx_rates")
 
     profile = run.profile
     versions = (
@@ -704,7 +688,7 @@ def _ticket_states(spark: SparkSession, source: str, run: LedgerRun) -> DataFram
     )
 
 
-def _valued_states(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _valued_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """The first day of each of a ticket's states, with `adj_losses`: the loss less what should come back.
 
     Before a dispute is opened, and within the grace period, the party's refund rate applies to the
@@ -759,7 +743,7 @@ def _valued_states(spark: SparkSession, source: str, run: LedgerRun) -> DataFram
     )
 
 
-def _changes(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _changes(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """The states that move a measure, numbered per ticket. Deltas are taken exactly and rounded afterwards."""
     by_date = Window.partitionBy("ticket_id").orderBy("state_date")
     figures = {name: F.col(name) for name in MEASURES}
@@ -781,7 +765,7 @@ def _changes(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
     )
 
 
-def _ticket_weeks(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame:
+def _ticket_weeks(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
     """One row per ticket and week with changes: the week's last state, summed deltas and first change number."""
     week = F.weekofyear("state_date") if run.profile.merge_week_numbers else F.col("week_start")
     return (
@@ -800,19 +784,16 @@ def _ticket_weeks(spark: SparkSession, source: str, run: LedgerRun) -> DataFrame
 
 
 def _with_details(
-    spark: SparkSession, source: str, weeks: DataFrame, company: Company, booking: bool = True, contact: bool = True
+    spark: SparkSession, source: Source, weeks: DataFrame, company: Company, booking: bool = True, contact: bool = True
 ) -> DataFrame:
     """Add the ticket as it stands today, its labelled `booking`, and the `contact` to follow it up: owner and link."""
-    require_tables(spark, source, "tickets")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
+    tickets = read_table(spark, source, "tickets")
     rows = weeks.join(tickets.withColumn("created_date", F.col("created_dt").cast("date")), "ticket_id")
     if booking:
-        require_tables(spark, source, "bookings")
-        bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+        bookings = read_table(spark, source, "bookings")
         rows = rows.join(labels.labelled_bookings(bookings, company), "order_item_id", "left")
     if contact:
-        require_tables(spark, source, "team_history")
-        teams = spark.read.schema(TEAM_HISTORY).parquet(f"{source}/team_history.parquet")
+        teams = read_table(spark, source, "team_history")
         rows = labels.with_owner(rows, teams).withColumn("ticket_link", labels.ticket_link(company))
     return rows
 

@@ -18,7 +18,7 @@ from lossbook.attribution import RESEARCH_STUDY, listed_tickets, research_rows
 from lossbook.config import DEFAULT_REVIEWER, EXTERNAL_SOURCES, Company, RecoveryPolicy, Thresholds
 from lossbook.ledger import DISPUTE, PARTY, dispute_labels
 from lossbook.storage import scratch_path
-from lossbook.tables import DISPUTE_HISTORY, PAYMENT_HISTORY, VERSION_ORDER, require_tables
+from lossbook.tables import VERSION_ORDER, Source, read_table
 
 __all__ = ["review_error_model", "dispute_recovery_model"]
 
@@ -33,7 +33,7 @@ SCORE_DECIMALS = 4
 
 def review_error_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     study: str = RESEARCH_STUDY,
@@ -46,8 +46,7 @@ def review_error_model(
 
     The report holds the model against the fixed thresholds, which it could replace.
     """
-    require_tables(spark, source, "payment_history")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
+    versions = read_table(spark, source, "payment_history")
     cohort = listed_tickets(spark, source, [study])
 
     entered_before = (
@@ -81,7 +80,7 @@ def review_error_model(
 
 def dispute_recovery_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     test_from: date = date(2026, 4, 1),
@@ -91,8 +90,7 @@ def dispute_recovery_model(
 
     The report holds the model against the ledger's flat fallback rate, which it could replace.
     """
-    require_tables(spark, source, "dispute_history")
-    history = spark.read.schema(DISPUTE_HISTORY).parquet(f"{source}/dispute_history.parquet")
+    history = read_table(spark, source, "dispute_history")
 
     status = F.col("status")
     verdict = F.when(F.col("is_active"), F.when(status == "Refunded", 1).when(status == "Not refunded", 0))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lossbook.config import AUDITED_CATEGORIES, DEFAULT_PERIOD, LOYALTY_TYPES, Company, Period, Thresholds
 from lossbook.labels import with_owner
 from lossbook.money import USD, divide, with_dollar_rate, with_pair_rate
-from lossbook.tables import AMENDMENTS, FX_RATES, PAYMENT_HISTORY, TEAM_HISTORY, TICKETS, TOTAL, require_tables
+from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = ["ticket_money", "team_loss_rollup", "payments_in_usd", "missing_rate_report", "approx_loss_quantiles"]
 
 
 def ticket_money(
-    spark: SparkSession, source: str, *, period: Period = DEFAULT_PERIOD, amendment_fanout: bool = False
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, amendment_fanout: bool = False
 ) -> DataFrame:
     """USD payout, refund and loss of each ticket resolved in the period that moved money or was amended.
 
@@ -23,11 +23,10 @@ def ticket_money(
 
 
 def team_loss_rollup(
-    spark: SparkSession, source: str, *, period: Period = DEFAULT_PERIOD, thresholds: Thresholds = Thresholds()
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Losses and review load per month, team and owner, with subtotals at every level."""
-    require_tables(spark, source, "team_history")
-    teams = spark.read.schema(TEAM_HISTORY).parquet(f"{source}/team_history.parquet")
+    teams = read_table(spark, source, "team_history")
     groups, amounts = ["report_month", "team_name", "owner"], ["payout", "refund", "losses"]
     sums = [F.sum(name).cast(TOTAL).alias(name) for name in amounts]
     # A rollup copies its input once per level, so it gets the owners' totals rather than the tickets.
@@ -49,11 +48,10 @@ def team_loss_rollup(
     return levels.select("grain", *groups, "tickets", "beyond_threshold", *amounts)
 
 
-def payments_in_usd(spark: SparkSession, source: str, *, company: Company = Company()) -> DataFrame:
+def payments_in_usd(spark: SparkSession, source: Source, *, company: Company = Company()) -> DataFrame:
     """Each payment in USD as the audit converts it and as the ledger does, and the gap between the two."""
-    require_tables(spark, source, "payment_history", "fx_rates")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    versions = read_table(spark, source, "payment_history")
+    rates = read_table(spark, source, "fx_rates")
 
     payments = current_payments(versions).where(F.col("paid") | F.col("received"))
     payments = with_pair_rate(payments, rates, "currency", "modified_dt", USD, "usd_rate")
@@ -72,11 +70,10 @@ def payments_in_usd(spark: SparkSession, source: str, *, company: Company = Comp
     )
 
 
-def missing_rate_report(spark: SparkSession, source: str) -> DataFrame:
+def missing_rate_report(spark: SparkSession, source: Source) -> DataFrame:
     """Where a gap in the exchange rates makes the audit count payments as 0, and about how much it hides."""
-    require_tables(spark, source, "payment_history", "fx_rates")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    versions = read_table(spark, source, "payment_history")
+    rates = read_table(spark, source, "fx_rates")
 
     gaps = (
         with_usd_terms(current_payments(versions), rates)
@@ -109,15 +106,14 @@ def missing_rate_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_loss_quantiles(
-    spark: SparkSession, source: str, *, accuracy: int = 10_000, company: Company = Company()
+    spark: SparkSession, source: Source, *, accuracy: int = 10_000, company: Company = Company()
 ) -> DataFrame:
     """Monthly loss quantiles per perimeter, to see whether the review thresholds still fit.
 
     Each is a real loss whose rank is off by at most 1 / `accuracy` of the month's tickets.
     """
-    require_tables(spark, source, "tickets", "fx_rates")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    tickets = read_table(spark, source, "tickets")
+    rates = read_table(spark, source, "fx_rates")
 
     levels = {"p05": 0.05, "p50": 0.5, "p90": 0.9, "p99": 0.99}
     tickets = tickets.where((F.col("product") == "Hotel") & F.col("category").isin(*AUDITED_CATEGORIES))
@@ -131,13 +127,14 @@ def approx_loss_quantiles(
     )
 
 
-def _tickets_with_money(spark: SparkSession, source: str, period: Period, amendment_fanout: bool = False) -> DataFrame:
+def _tickets_with_money(
+    spark: SparkSession, source: Source, period: Period, amendment_fanout: bool = False
+) -> DataFrame:
     """Payments and amendments are each reduced to one row per ticket first, so neither multiplies the other."""
-    require_tables(spark, source, "tickets", "payment_history", "amendments", "fx_rates")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    amendments = spark.read.schema(AMENDMENTS).parquet(f"{source}/amendments.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+    tickets = read_table(spark, source, "tickets")
+    versions = read_table(spark, source, "payment_history")
+    amendments = read_table(spark, source, "amendments")
+    rates = read_table(spark, source, "fx_rates")
 
     sums = (
         with_usd_terms(current_payments(versions), rates)

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lossbook.config import WHITE_SPACE, Company
 from lossbook.session import run_together
 from lossbook.storage import arrow_path, hadoop_path, scratch_path
-from lossbook.tables import DAY, ID, REVIEW_COHORT, REVIEW_FILES, TEXT, InputRejected, require_tables, schema_of
+from lossbook.tables import DAY, ID, REVIEW_COHORT, REVIEW_FILES, TEXT, InputRejected, Source, read_table, schema_of
 
 __all__ = [
     "ingest_extracts", "validate_extracts", "build_cohort", "build_category_cohorts", "export_marks", "transfer_marks",
@@ -68,7 +68,7 @@ _ROWS_PER_BATCH = 4096
 
 def ingest_extracts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -86,7 +86,7 @@ def ingest_extracts(
 
 def validate_extracts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -112,7 +112,7 @@ def validate_extracts(
 
 def build_cohort(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -142,7 +142,7 @@ def build_cohort(
 
 def build_category_cohorts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -162,7 +162,7 @@ def build_category_cohorts(
 
 def export_marks(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -196,7 +196,7 @@ def export_marks(
 
 def transfer_marks(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -272,7 +272,7 @@ def transfer_marks(
 
 def cohorts_with_marks(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -289,13 +289,12 @@ def cohorts_with_marks(
     return _publish_weekly_cohorts(read_sheets(spark, source, sheets_dir), out_dir, out_dir, strict, company)
 
 
-def cohort_csv_round_trip(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def cohort_csv_round_trip(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Export the ticket lists as `;` files and load them back into a table, replacing each study they hold.
 
     Free-text marks survive with their semicolons, quotes, line breaks and outer spaces.
     """
-    require_tables(spark, source, "review_cohort")
-    cohort = spark.read.schema(REVIEW_COHORT).parquet(f"{source}/review_cohort.parquet")
+    cohort = read_table(spark, source, "review_cohort")
     out_dir = out_dir or scratch_path(spark, "output")
     cohort.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/cohort_files")
     return load_cohort_files(spark, f"{out_dir}/cohort_files", out_dir)
@@ -310,7 +309,7 @@ def load_cohort_files(spark: SparkSession, files_dir: str, out_dir: str, *, stud
 
 
 def ingest_profile(
-    spark: SparkSession, source: str, *, sheets_dir: str | None = None, company: Company = Company()
+    spark: SparkSession, source: Source, *, sheets_dir: str | None = None, company: Company = Company()
 ) -> DataFrame:
     """The size of a batch of sheets by category and perimeter: rows, tickets, duplicates, marks and dates."""
     rows = typed_rows(read_sheets(spark, source, sheets_dir), company)
@@ -318,7 +317,7 @@ def ingest_profile(
 
 
 def duplicate_report(
-    spark: SparkSession, source: str, *, sheets_dir: str | None = None, company: Company = Company()
+    spark: SparkSession, source: Source, *, sheets_dir: str | None = None, company: Company = Company()
 ) -> DataFrame:
     """Which extracts list the same tickets again, and how often. Nothing is removed."""
     return repeated_tickets(typed_rows(read_sheets(spark, source, sheets_dir), company), "sheet_kind")
@@ -326,7 +325,7 @@ def duplicate_report(
 
 def extract_period_check(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -370,7 +369,7 @@ def extract_period_check(
 
 
 def orphan_marks(
-    spark: SparkSession, source: str, *, sheets_dir: str | None = None, company: Company = Company()
+    spark: SparkSession, source: Source, *, sheets_dir: str | None = None, company: Company = Company()
 ) -> DataFrame:
     """Marks that a transfer would lose, because their ticket is not in the zero-loss sheet of that name."""
     cells = read_sheets(spark, source, sheets_dir)
@@ -380,7 +379,7 @@ def orphan_marks(
 
 def header_contract_check(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     sheets_dir: str | None = None,
     expected: Sequence[str] = DAILY_HEADER,
@@ -403,11 +402,10 @@ def header_contract_check(
     return report
 
 
-def read_sheets(spark: SparkSession, source: str, sheets_dir: str | None) -> DataFrame:
+def read_sheets(spark: SparkSession, source: Source, sheets_dir: str | None) -> DataFrame:
     """The rows of all sheets but lock files, with the lower-cased folder as `sheet_kind`."""
     if sheets_dir is None:
-        require_tables(spark, source, "review_files")
-        cells = spark.read.schema(REVIEW_FILES).parquet(f"{source}/review_files.parquet")
+        cells = read_table(spark, source, "review_files")
     else:
         cells = read_sheet_folder(spark, sheets_dir)
     return cells.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX)).withColumn("sheet_kind", F.lower("folder"))

@@ -39,6 +39,11 @@ def arrow_path(absolute: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def exists(spark: SparkSession, path: object) -> bool:
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
 def names_in(spark: SparkSession, folder: object) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     files, location = hadoop_path(spark, folder)
@@ -47,13 +52,17 @@ def names_in(spark: SparkSession, folder: object) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names as reachable from every executor, if any."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`. It is removed when the application ends.
 
     Only a session on a single machine may leave the setting out. It then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    context, shared = spark.sparkContext, shared_folder(spark)
     if not shared and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folders = _application_folders.setdefault(context, {})

@@ -24,11 +24,9 @@ from lossbook.ledger import DISPUTE, dispute_labels
 from lossbook.payments import current_payments, with_usd_terms
 from lossbook.storage import hadoop_path, names_in, partitions_in, scratch_path, scratch_scope
 from lossbook.tables import (
-    BOOKINGS,
     DAY,
     DISPUTE_HISTORY,
     FLAG,
-    FX_RATES,
     ID,
     INT,
     MOMENT,
@@ -37,9 +35,10 @@ from lossbook.tables import (
     REVIEW_FILES,
     TEXT,
     TICKET_MAIL,
-    TICKETS,
     TOTAL,
     VERSION_ORDER,
+    Source,
+    read_table,
     require_columns,
     require_tables,
     schema_of,
@@ -195,7 +194,7 @@ def stream_dispute_status(
 
 def stream_threshold_watch(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str,
     *,
     inbox: str,
@@ -218,7 +217,7 @@ def stream_threshold_watch(
     listed = KeyedTable(spark, f"{folder}/listed", ticket, ["ticket_id"], F.col("ticket_id") / IDS_PER_RANGE)
 
     def store(versions: DataFrame, batch_id: int) -> None:
-        rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
+        rates = read_table(spark, source, "fx_rates")
         arrived = with_usd_terms(current_payments(versions), rates).select(
             "payment_id",
             F.struct(*VERSION_ORDER).alias("version"),
@@ -253,7 +252,7 @@ def stream_threshold_watch(
 
 def stream_refunds_without_mail(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str,
     *,
     inbox: str,
@@ -290,8 +289,8 @@ def stream_refunds_without_mail(
         widened = cover.upsert(spans, batch_id)
 
         # Only the batch's own refunds are looked up. Stored, they filter the bookings where those are read.
-        tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-        bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+        tickets = read_table(spark, source, "tickets")
+        bookings = read_table(spark, source, "bookings")
         refunds = events.where(sent.isNull()).join(tickets.select("ticket_id", "order_item_id"), "ticket_id")
         is_full = F.col("received_sum").isin(F.col("original_amount_sell"), F.col("amount_sell"))
         with scratch_scope():

@@ -21,7 +21,16 @@ from lossbook.rulebook import Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, hadoop_path, partitions_in, scratch_path
-from lossbook.tables import PERIOD_DATASET, REVIEW_COHORT, TEXT, TOTAL, InputRejected, require_columns, schema_of
+from lossbook.tables import (
+    PERIOD_DATASET,
+    REVIEW_COHORT,
+    TEXT,
+    TOTAL,
+    InputRejected,
+    Source,
+    require_columns,
+    schema_of,
+)
 
 __all__ = [
     "finalize_period", "compare_periods", "period_datasets_from_sheets", "before_after_study", "period_stats",
@@ -48,7 +57,7 @@ _DRAWS = 2**40
 
 def finalize_period(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     results_dir: str | None = None,
@@ -101,7 +110,7 @@ def finalize_period(
 
 def compare_periods(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     datasets_dir: str | None = None,
@@ -125,7 +134,7 @@ def compare_periods(
 
 def period_datasets_from_sheets(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -157,7 +166,7 @@ def period_datasets_from_sheets(
 
 def before_after_study(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     sheets_dir: str | None = None,
@@ -176,7 +185,7 @@ def before_after_study(
 
 def run_stages(
     spark: SparkSession,
-    source: str,
+    source: Source,
     folder: str,
     through: str = STAGES[-1],
     *,
@@ -227,7 +236,7 @@ def run_stages(
 
 def period_stats(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -239,7 +248,7 @@ def period_stats(
 
 def cap_top_outliers(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -252,7 +261,7 @@ def cap_top_outliers(
 
 def outlier_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -293,7 +302,7 @@ def outlier_report(
 
 def robustness_check(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -335,7 +344,7 @@ def robustness_check(
 
 def rvi_bootstrap(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     studies: Sequence[str] = PERIOD_STUDIES,
     reviewer: int = DEFAULT_REVIEWER,
@@ -361,7 +370,7 @@ def rvi_bootstrap(
 
 def alert_hit_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     study: str = PERIOD_STUDIES[-1],
@@ -393,7 +402,9 @@ def alert_hit_rates(
     )
 
 
-def _outcomes(spark: SparkSession, source: str, studies: Sequence[str], reviewer: int, company: Company) -> DataFrame:
+def _outcomes(
+    spark: SparkSession, source: Source, studies: Sequence[str], reviewer: int, company: Company
+) -> DataFrame:
     """The flags and uncapped amounts of the studies' tickets."""
     windows = attribution.listed_tickets(spark, source, studies).withColumns(attribution.review_window(PERIOD_WEEKS))
     rows = attribution.outcomes_in(spark, source, windows, attribution.LISTING, reviewer, company)

@@ -1,12 +1,9 @@
-"""Declared schemas of the input tables, and the check that every stored file has their columns."""
+"""Declared schemas of the input tables, and reading them, checked, from a folder or from the catalog."""
 
-from collections.abc import Iterator
-from contextlib import closing
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -21,8 +18,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from lossbook.session import ship_library
-from lossbook.storage import arrow_path, hadoop_path
+from lossbook.footers import column_lists
+
+# Where a job finds its tables: a folder that holds `<table>.parquet`, or each table's name in Spark's catalog.
+Source = str | Mapping[str, str]
 
 ID, INT, TEXT, FLAG = LongType(), IntegerType(), StringType(), BooleanType()
 DAY, MOMENT = DateType(), TimestampNTZType()
@@ -168,6 +167,7 @@ TICKET_MAIL = schema_of(
 )
 REVIEW_COHORT = schema_of(ticket_id=ID, study=TEXT, state_date=DAY, db_type=TEXT, log=TEXT, com=TEXT)
 REVIEW_FILES = schema_of(folder=TEXT, file_name=TEXT, row_no=INT, cells=ArrayType(TEXT))
+SHEET_VERSIONS = schema_of(folder=TEXT, file_name=TEXT, version=INT, row_no=INT, cells=ArrayType(TEXT))
 TEAM_HISTORY = schema_of(user_id=ID, started_at=MOMENT, system_name=TEXT, team_name=TEXT)
 FX_RATES = schema_of(actual_date=DAY, currency_from=TEXT, currency_to=TEXT, avg_rate=RATE)
 COMPLAINT_INTAKE = schema_of(
@@ -213,57 +213,51 @@ PERIOD_DATASET = schema_of(
 )
 
 
-def require_tables(spark: SparkSession, source: str, *names: str) -> None:
-    """Reject a source folder in which any file of the named tables lacks a declared column."""
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table in its declared columns and types. It is rejected if it is missing or lacks a column.
+
+    A catalog table is taken by the catalog's word, and keeps its partitions, buckets and statistics. In a folder
+    nobody vouches for the files, so each of them is checked.
+    """
+    schema = TABLES[name]
+    if not isinstance(source, Mapping):
+        require_columns(spark, f"{source}/{name}.parquet", schema)
+        return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+    if name not in source:
+        raise InputRejected(f"no catalog name is given for the table {name}")
+    try:
+        rows = spark.table(source[name])
+        if missing := _lacking(rows.columns, schema.names):
+            raise InputRejected(f"{source[name]} lacks the columns {missing}")
+        return rows.to(schema)
+    except AnalysisException as fault:
+        raise InputRejected(f"{source[name]} cannot serve as the table {name}: {fault.getMessage()}") from fault
+
+
+def require_tables(spark: SparkSession, source: Source, *names: str) -> None:
+    """Reject a source now if `read_table` would reject one of the named tables later."""
     for name in names:
-        require_columns(spark, f"{source}/{name}.parquet", TABLES[name])
+        read_table(spark, source, name)
 
 
 def require_columns(spark: SparkSession, path: str, schema: StructType, exact: bool = False) -> None:
-    """Check the footer of every Parquet file under a path. Spark reads an absent column as nulls without a word.
+    """Reject a Parquet table if any of its files lacks a column. Spark would read it as nulls without a word.
 
-    With `exact`, extra and reordered columns are rejected too. The footers are read by the executors. Spark's
-    driver reads them only if they are as few as the folders it would list by itself, or out of Arrow's reach.
+    With `exact`, extra and reordered columns are rejected too.
     """
-    listing = spark.read.format("binaryFile").load(path)
-    partition_columns = listing.drop("path", "modificationTime", "length", "content").columns
-    wanted = [name for name in schema.names if name not in partition_columns]
-
-    def fault(file: str, found: list[str]) -> str | None:
-        if missing := [name for name in wanted if name not in map(str.lower, found)]:
-            return f"{file} lacks the columns {', '.join(missing)}"
+    try:
+        first_files, partition_columns = column_lists(spark, path)
+    except AnalysisException as fault:
+        raise InputRejected(f"{path} cannot be read: {fault.getMessage()}") from fault
+    wanted = tuple(name for name in schema.names if name not in partition_columns)
+    for found, file in sorted(first_files.items()):
+        if missing := _lacking(found, wanted):
+            raise InputRejected(f"{file} lacks the columns {missing}")
         if exact and (extra := [name for name in found if name not in wanted]):
-            return f"{file} has the extra columns {', '.join(extra)}"
-        return f"{file} has its columns reordered: {', '.join(found)}" if exact and found != wanted else None
-
-    def check_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch["path"].to_pylist():
-                storage, name = arrow_path(file)
-                if found := fault(file, pq.read_schema(name, filesystem=storage).names):
-                    yield pa.record_batch({"fault": [found]})
+            raise InputRejected(f"{file} has the extra columns {', '.join(extra)}")
+        if exact and found != wanted:
+            raise InputRejected(f"{file} has its columns reordered: {', '.join(found)}")
 
-    def check_here(file: str) -> str | None:
-        storage, location = hadoop_path(spark, file)
-        readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(readers.open(storage.getConf(), location)) as reader:
-            fields = reader.getFileMetaData().getSchema().getFields()
-        return fault(file, [fields.get(place).getName() for place in range(fields.size())])
 
-    files = listing._jdf.inputFiles()
-    few = len(files) <= int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
-    if few or not _arrow_reaches(unquote(files[0])):
-        first_fault = next(filter(None, (check_here(unquote(file)) for file in files)), None)
-    else:
-        ship_library(spark)
-        first_fault = listing.select("path").mapInArrow(check_in_task, "fault string").agg({"fault": "min"}).first()[0]
-    if first_fault:
-        raise InputRejected(first_fault)
-
-
-def _arrow_reaches(file: str) -> bool:
-    try:
-        arrow_path(file)
-    except (OSError, pa.ArrowInvalid):
-        return False
-    return True
+def _lacking(found: Sequence[str], wanted: Sequence[str]) -> str:
+    return ", ".join(name for name in wanted if name not in map(str.lower, found))

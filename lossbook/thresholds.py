@@ -18,7 +18,7 @@ from lossbook.config import DEFAULT_REVIEWER, Company, Period, Thresholds
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import scratch_path
-from lossbook.tables import TOTAL
+from lossbook.tables import TOTAL, Source
 
 __all__ = [
     "threshold_study", "bucket_review_value", "approx_bucket_impact", "threshold_policies", "threshold_sweep",
@@ -61,7 +61,7 @@ class LossBuckets:
 
 def threshold_study(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     ranges: Sequence[Period] = ledger.RESEARCH_RANGES,
@@ -101,7 +101,7 @@ def threshold_study(
 
 def bucket_review_value(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     buckets: LossBuckets = LossBuckets(),
@@ -149,7 +149,7 @@ def bucket_review_value(
 
 def approx_bucket_impact(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     buckets: LossBuckets = LossBuckets(),
@@ -172,7 +172,7 @@ def approx_bucket_impact(
 
 def threshold_policies(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     policies: Mapping[str, Thresholds] = POLICIES,
@@ -198,7 +198,7 @@ def threshold_policies(
 
 def threshold_sweep(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     thresholds: Thresholds = Thresholds(),
@@ -237,7 +237,7 @@ def threshold_sweep(
 
 def loss_pareto(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     buckets: LossBuckets = LossBuckets(),
@@ -263,7 +263,7 @@ def loss_pareto(
 
 def brand_efficiency(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     limits: Sequence[int] = (200, 500, 700),
@@ -290,7 +290,7 @@ def brand_efficiency(
 
 def savings_coverage(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dataset: DataFrame | None = None,
     buckets: LossBuckets = LossBuckets(),
@@ -317,7 +317,7 @@ def savings_coverage(
 
 
 def _research_tickets(
-    spark: SparkSession, source: str, dataset: DataFrame | None, company: Company, savings: bool = False
+    spark: SparkSession, source: Source, dataset: DataFrame | None, company: Company, savings: bool = False
 ) -> DataFrame:
     """The tickets whose loss is known, from the given dataset or else from the research study."""
     if dataset is None:

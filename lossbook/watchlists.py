@@ -12,16 +12,7 @@ from lossbook.labels import labelled_bookings, ticket_link, with_owner
 from lossbook.money import divide, with_dollar_rate
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.storage import names_in, scratch_path
-from lossbook.tables import (
-    BOOKINGS,
-    FX_RATES,
-    PAYMENT_HISTORY,
-    TEAM_HISTORY,
-    TICKET_MAIL,
-    TICKETS,
-    TOTAL,
-    require_tables,
-)
+from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = [
     "cancelled_extract", "cancelled_follow_up", "unlinked_bookings", "original_booking_candidates",
@@ -33,7 +24,7 @@ _STAY = ["guest", "arrival_date", "departure_date"]
 
 def cancelled_extract(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -54,7 +45,7 @@ def cancelled_extract(
 
 def cancelled_follow_up(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     as_of: date = DEFAULT_PERIOD.end,
@@ -66,8 +57,7 @@ def cancelled_follow_up(
     Stores the `pending` tickets and each perimeter's `next_start`: its earliest pending cancellation, or the day
     after `as_of`. A run without a `first_day` begins there, so no pending ticket is ever dropped from view.
     """
-    require_tables(spark, source, "bookings")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    bookings = read_table(spark, source, "bookings")
     folder = f"{out_dir or scratch_path(spark, 'output')}/cancelled_follow_up"
     starts = spark.createDataFrame([], "db_type string, next_start date")
     if first_day is None and "next_start" in names_in(spark, folder):
@@ -116,7 +106,7 @@ def cancelled_follow_up(
 
 def unlinked_bookings(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     period: Period = DEFAULT_PERIOD,
@@ -124,8 +114,7 @@ def unlinked_bookings(
     company: Company = Company(),
 ) -> DataFrame:
     """Fraud watch: the company pays only for replacement stays, and these bookings replace nothing."""
-    require_tables(spark, source, "bookings")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    bookings = read_table(spark, source, "bookings")
     rows = (
         _company_paid_without_original(bookings, period, contracts, company)
         .withColumn("order_link", F.concat(F.lit(company.site(company.foreign_perimeter) + "orders/"), "order_id"))
@@ -142,7 +131,7 @@ def unlinked_bookings(
 
 def original_booking_candidates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     contracts: Sequence[int] = COMPANY_PAID_CONTRACTS,
@@ -155,8 +144,7 @@ def original_booking_candidates(
     placeholder name may stand on millions of them. Each replacement instead takes its place in the time line
     of every nearby stay, and reads off how many originals came before it and which came last.
     """
-    require_tables(spark, source, "bookings")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    bookings = read_table(spark, source, "bookings")
     name = F.nullif(F.btrim("guest_name", F.lit(WHITE_SPACE)), F.lit(""))
     bookings = bookings.withColumn("guest", F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " "))
     unlinked = _company_paid_without_original(bookings, period, contracts, company)
@@ -209,10 +197,9 @@ def original_booking_candidates(
     return unlinked.select("item_id").join(matches, "item_id", "left").fillna(0, ["candidates"])
 
 
-def rebooking_chain_roots(spark: SparkSession, source: str) -> DataFrame:
+def rebooking_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Where each replacement booking's chain of parents ends: at a 'root', at a 'missing' booking, or in a 'loop'."""
-    require_tables(spark, source, "bookings")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
+    bookings = read_table(spark, source, "bookings")
     linked = bookings.where(F.col("parent_item_id").isNotNull() & ~F.col("parent_link_deleted").eqNullSafe(True))
     walks = follow_to_end(linked.select("item_id", "parent_item_id").toDF("node", "target"))
     roots = bookings.select(F.col("item_id").alias("target"), "order_id", F.lit(True).alias("is_booking"))
@@ -226,14 +213,13 @@ def rebooking_chain_roots(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def linked_ticket_cases(spark: SparkSession, source: str) -> DataFrame:
+def linked_ticket_cases(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets joined by a booking or a mail, over any number of steps, as cases with their total loss.
 
     A loss split over several tickets can stay under the review threshold in each and exceed it as a case.
     """
-    require_tables(spark, source, "tickets", "ticket_mail")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    mail = spark.read.schema(TICKET_MAIL).parquet(f"{source}/ticket_mail.parquet")
+    tickets = read_table(spark, source, "tickets")
+    mail = read_table(spark, source, "ticket_mail")
 
     by_mail = mail.select("mail_id", "ticket_id").distinct().join(tickets.select("ticket_id"), "ticket_id", "left_semi")
     groups = (
@@ -260,14 +246,13 @@ def linked_ticket_cases(spark: SparkSession, source: str) -> DataFrame:
     return members.join(cases.hint("rebalance"), "component").select("ticket_id", "case_id", "case_size", "case_losses")
 
 
-def _compensated_then_cancelled(spark: SparkSession, source: str, period: Period, company: Company) -> DataFrame:
+def _compensated_then_cancelled(spark: SparkSession, source: Source, period: Period, company: Company) -> DataFrame:
     """Tickets whose booking the customer cancelled for free after the first payout was stored."""
-    require_tables(spark, source, "tickets", "bookings", "payment_history", "fx_rates", "team_history")
-    tickets = spark.read.schema(TICKETS).parquet(f"{source}/tickets.parquet")
-    bookings = spark.read.schema(BOOKINGS).parquet(f"{source}/bookings.parquet")
-    versions = spark.read.schema(PAYMENT_HISTORY).parquet(f"{source}/payment_history.parquet")
-    rates = spark.read.schema(FX_RATES).parquet(f"{source}/fx_rates.parquet")
-    teams = spark.read.schema(TEAM_HISTORY).parquet(f"{source}/team_history.parquet")
+    tickets = read_table(spark, source, "tickets")
+    bookings = read_table(spark, source, "bookings")
+    versions = read_table(spark, source, "payment_history")
+    rates = read_table(spark, source, "fx_rates")
+    teams = read_table(spark, source, "team_history")
 
     cancelled = bookings.where(
         (F.col("status") == "cancelled")

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,9 @@ from lossbook import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", settings | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,6 +23,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> str:
+    """The address of `tmp_path` in a file system that Hadoop can open and Arrow cannot."""
+    name = f"test{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
