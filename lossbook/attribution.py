@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lossbook.config import DEFAULT_REVIEWER, LOYALTY_TYPES, Company
 from lossbook.labels import contains_any, labelled_bookings
 from lossbook.money import PRODUCT, UNROUNDED, USD, divide, in_base, with_dollar_rate, with_pair_rate
+from lossbook.publishing import publish
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, scratch_path
@@ -93,7 +94,7 @@ def reconcile_corrections(
     ]
     side_by_side = rows.groupBy("ticket_id", "state_date").agg(*cells)
     path = f"{out_dir or scratch_path(spark, 'output')}/reconcile_corrections"
-    side_by_side.write.mode("overwrite").parquet(path)
+    publish(side_by_side, path)
 
     def row_of(horizon: str) -> Column:
         measures = [F.col(f"{name}_{horizon}").alias(name) for name in RECONCILED]
@@ -142,9 +143,7 @@ def correction_dataset(
     """The input of the threshold analyses: each ticket's loss, and the money its first review week moved."""
     cohort = listed_tickets(spark, source, [study], cohort)
     rows = research_rows(spark, source, cohort, reviewer, company).select(*CORRECTION_COLUMNS)
-    path = f"{out_dir or scratch_path(spark, 'output')}/correction_dataset"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows, f"{out_dir or scratch_path(spark, 'output')}/correction_dataset")
 
 
 def savings_dataset(
@@ -160,9 +159,7 @@ def savings_dataset(
     """Corrections only fix the books. This adds the cash that mails, dispute flags and amendments saved."""
     cohort = listed_tickets(spark, source, [study], cohort)
     rows = research_rows(spark, source, cohort, reviewer, company, savings=True).select(*SAVINGS_COLUMNS)
-    path = f"{out_dir or scratch_path(spark, 'output')}/savings_dataset"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows, f"{out_dir or scratch_path(spark, 'output')}/savings_dataset")
 
 
 def payment_corrections(

@@ -24,6 +24,7 @@ from lossbook.config import (
 from lossbook.labels import audit_labels, contains_any, labelled_bookings, ticket_link, with_owner
 from lossbook.money import UNROUNDED, excess_sign, with_pair_rate
 from lossbook.payments import current_payments, latest_amendments, with_usd_terms
+from lossbook.publishing import publish
 from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
@@ -97,8 +98,7 @@ def audit_explain(
         (F.col("check_code").isNotNull() & ~is_open).alias("is_alert"),
     )
     path = f"{out_dir or scratch_path(spark, 'output')}/audit_explain/period={period.label}"
-    rows.orderBy(F.desc("losses"), "ticket_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows.orderBy(F.desc("losses"), "ticket_id"), path)
 
 
 def review_queue(

@@ -25,6 +25,7 @@ from lossbook import (
     watchlists,
 )
 from lossbook.config import Company, Period, Thresholds
+from lossbook.publishing import publish
 from lossbook.rulebook import Rulebook
 from lossbook.session import build_session
 from lossbook.tables import InputRejected
@@ -108,8 +109,7 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> D
     if "out_dir" not in options or "out_dir" in parameters:
         return job(spark, **options)
     path = f"{options.pop('out_dir')}/{job.__name__}"
-    job(spark, **options).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(job(spark, **options), path)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

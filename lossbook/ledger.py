@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lossbook import labels, sheets
 from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, RecoveryPolicy
 from lossbook.money import USD, divide, in_base, with_dollar_rate
+from lossbook.publishing import publish
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
@@ -307,9 +308,7 @@ def research_base(
         F.upper("supplier_id").alias("supplier_id"),
         "hotel_id", "country", "contract_name", "brand", "channel", *details,
     )
-    path = f"{out_dir or scratch_path(spark, 'output')}/research_base"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows, f"{out_dir or scratch_path(spark, 'output')}/research_base")
 
 
 def weekly_loss_rollup(

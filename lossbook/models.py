@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lossbook.attribution import RESEARCH_STUDY, listed_tickets, research_rows
 from lossbook.config import DEFAULT_REVIEWER, EXTERNAL_SOURCES, Company, RecoveryPolicy, Thresholds
 from lossbook.ledger import DISPUTE, PARTY, dispute_labels
+from lossbook.publishing import publish, replacing
 from lossbook.storage import scratch_path
 from lossbook.tables import VERSION_ORDER, Source, read_table
 
@@ -74,7 +75,7 @@ def review_error_model(
     folder = f"{out_dir or scratch_path(spark, 'output')}/review_error_model"
     scored = _fit_and_score(examples, features, "is_error", "risk", f"{folder}/model", penalty=15.0, prior=0.5)
     rivals = {"model": F.col("risk"), "thresholds": thresholds.beyond()}
-    _held_out_quality(scored, "is_error", rivals).write.mode("overwrite").parquet(f"{folder}/quality")
+    publish(_held_out_quality(scored, "is_error", rivals), f"{folder}/quality")
     return scored.select("ticket_id", "split", "is_error", "risk")
 
 
@@ -110,7 +111,7 @@ def dispute_recovery_model(
     folder, fallback = f"{out_dir or scratch_path(spark, 'output')}/dispute_recovery_model", float(policy.fallback_rate)
     scored = _fit_and_score(examples, features, "refunded", "chance", f"{folder}/model", penalty=1.0, prior=fallback)
     rivals = {"model": F.col("chance"), "fallback_rate": F.lit(fallback)}
-    _held_out_quality(scored, "refunded", rivals).write.mode("overwrite").parquet(f"{folder}/quality")
+    publish(_held_out_quality(scored, "refunded", rivals), f"{folder}/quality")
     return scored.select(*DISPUTE, "split", "refunded", "chance")
 
 
@@ -137,7 +138,8 @@ def _fit_and_score(
     else:
         share = (positives + prior) / (size + 1)
         stages = [SQLTransformer(statement=f"SELECT *, double({share}) AS share FROM __THIS__")]
-    Pipeline(stages=stages).fit(train).write().overwrite().save(path)
+    with replacing(examples.sparkSession, path) as staged:
+        Pipeline(stages=stages).fit(train).save(staged)
 
     scored = PipelineModel.load(path).transform(inputs)
     chance = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("share")

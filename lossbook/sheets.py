@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook.config import WHITE_SPACE, Company
+from lossbook.publishing import publish, replacing
 from lossbook.session import run_together
 from lossbook.storage import arrow_path, hadoop_path, scratch_path
 from lossbook.tables import DAY, ID, REVIEW_COHORT, REVIEW_FILES, TEXT, InputRejected, Source, read_table, schema_of
@@ -79,9 +80,7 @@ def ingest_extracts(
     if cells.isEmpty():
         raise InputRejected("there is no review file to read")
     rows = typed_rows(cells, company).where(F.col("has_content")).select(*INGESTED)
-    path = f"{out_dir or scratch_path(spark, 'output')}/ingested_extracts"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows, f"{out_dir or scratch_path(spark, 'output')}/ingested_extracts")
 
 
 def validate_extracts(
@@ -102,9 +101,7 @@ def validate_extracts(
     if cells.isEmpty():
         raise InputRejected("there is no review file to read")
     problems = sheet_problems(cells, typed_rows(cells, company).where(F.col("has_content")))
-    path = f"{out_dir or scratch_path(spark, 'output')}/extract_problems"
-    problems.write.mode("overwrite").parquet(path)
-    problems = spark.read.schema(problems.schema).parquet(path)
+    problems = publish(problems, f"{out_dir or scratch_path(spark, 'output')}/extract_problems")
     if strict:
         _reject_any(problems, "review files have problems")
     return problems
@@ -124,20 +121,17 @@ def build_cohort(
     Writes the `cohort` and a `report` to `<out_dir>/daily_cohort`. Second looks at a ticket are left out. A sheet
     with a problem goes to `quarantine` whole; with `strict` it stops the run instead.
     """
-    folder = f"{out_dir or scratch_path(spark, 'output')}/daily_cohort"
+    path = f"{out_dir or scratch_path(spark, 'output')}/daily_cohort"
     cells = read_sheets(spark, source, sheets_dir).where(F.col("sheet_kind") == DAILY)
-    rows = accepted_rows(cells, company, f"{folder}/quarantine", strict).where(~F.col("dop_check").eqNullSafe("true"))
-    cohort = (
-        rows.withColumn("choice", F.row_number().over(Window.partitionBy("ticket_id").orderBy(*best_first())))
-        .where(F.col("choice") == 1)
-        .select("ticket_id", "state_date", "log", "com", "db_type", "file_name", "row_no")
-    )
-    run_together(
-        spark,
-        lambda: cohort.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/cohort"),
-        lambda: _profile(rows, perimeter=F.col("db_type")).write.mode("overwrite").parquet(f"{folder}/report"),
-    )
-    return spark.read.schema(cohort.schema).options(**CSV_OPTIONS).csv(f"{folder}/cohort")
+    with replacing(spark, path) as folder:
+        rows = accepted_rows(cells, company, f"{folder}/quarantine", strict).where(~is_second_look())
+        cohort = best_rows(rows).select("ticket_id", "state_date", "log", "com", "db_type", "file_name", "row_no")
+        run_together(
+            spark,
+            lambda: cohort.write.options(**CSV_OPTIONS).csv(f"{folder}/cohort"),
+            lambda: _profile(rows, perimeter=F.col("db_type")).write.parquet(f"{folder}/report"),
+        )
+    return spark.read.schema(cohort.schema).options(**CSV_OPTIONS).csv(f"{path}/cohort")
 
 
 def build_category_cohorts(
@@ -173,11 +167,8 @@ def export_marks(
 
     A sheet that lacks a column or has an unreadable link is quarantined; with `strict` it stops the run.
     """
-    folder = f"{out_dir or scratch_path(spark, 'output')}/marks"
     cells = read_sheets(spark, source, sheets_dir)
     marks, problems = _clean_marks(cells, company)
-    _quarantine(cells, problems, f"{folder}/quarantine", strict)
-
     report = marks.groupBy("file_name").agg(
         F.sum("listed").alias("row_count"),
         F.count("*").alias("tickets"),
@@ -185,12 +176,10 @@ def export_marks(
     )
     marks = marks.drop("listed")
     in_order = marks.repartitionByRange("file_name", "row_no").sortWithinPartitions("file_name", "row_no")
-    writer = in_order.write.partitionBy("file_name").options(**CSV_OPTIONS, partitionOverwriteMode="static")
-    run_together(
-        spark,
-        lambda: writer.mode("overwrite").csv(f"{folder}/files"),
-        lambda: report.write.mode("overwrite").parquet(f"{folder}/report"),
-    )
+    writer = in_order.write.partitionBy("file_name").options(**CSV_OPTIONS)
+    with replacing(spark, f"{out_dir or scratch_path(spark, 'output')}/marks") as folder:
+        _quarantine(cells, problems, f"{folder}/quarantine", strict)
+        run_together(spark, lambda: writer.csv(f"{folder}/files"), lambda: report.write.parquet(f"{folder}/report"))
     return marks
 
 
@@ -208,7 +197,6 @@ def transfer_marks(
     A row of such a sheet is 'matched' or 'cleared', and any other sheet is 'skipped'. Stores the updated `sheets`
     with all their other cells, and a `report`. Repeating it changes nothing. `marks` takes a result of `export_marks`.
     """
-    folder = f"{out_dir or scratch_path(spark, 'output')}/marked_zero_losses"
     cells = read_sheets(spark, source, sheets_dir)
     if marks is None:
         marks, _ = _clean_marks(cells, company)
@@ -257,16 +245,15 @@ def transfer_marks(
         .agg(
             (F.count("has_marks") > 0).alias("has_marks_file"),
             F.count_distinct("ticket_id").alias("tickets"),
-            F.count_distinct(F.when(_is_marked(), F.col("ticket_id"))).alias("marked_tickets"),
+            F.count_distinct(F.when(is_marked(), F.col("ticket_id"))).alias("marked_tickets"),
         )
         .join(_orphans(marks, rows).select("file_name", "orphans"), "file_name", "left")
         .select(*FILE, "has_marks_file", "tickets", "marked_tickets", F.zeroifnull("orphans").alias("orphans"))
     )
-    run_together(
-        spark,
-        lambda: updated.write.mode("overwrite").parquet(f"{folder}/sheets"),
-        lambda: report.write.mode("overwrite").parquet(f"{folder}/report"),
-    )
+    with replacing(spark, f"{out_dir or scratch_path(spark, 'output')}/marked_zero_losses") as folder:
+        run_together(
+            spark, lambda: updated.write.parquet(f"{folder}/sheets"), lambda: report.write.parquet(f"{folder}/report")
+        )
     return rows.select(*ROW, "ticket_id", "state_date", "log", "com", "action")
 
 
@@ -357,10 +344,10 @@ def extract_period_check(
     rows.write.parquet(work)
     rows = spark.read.schema(rows.schema).parquet(work)
 
-    folder = f"{out_dir or scratch_path(spark, 'output')}/period_check"
     outside = F.col("early") | F.col("late") | F.col("undated")
-    rows.where(~outside).select(*INGESTED).write.mode("overwrite").parquet(f"{folder}/within")
-    rows.where(outside).write.mode("overwrite").parquet(f"{folder}/trimmed")
+    with replacing(spark, f"{out_dir or scratch_path(spark, 'output')}/period_check") as folder:
+        rows.where(~outside).select(*INGESTED).write.parquet(f"{folder}/within")
+        rows.where(outside).write.parquet(f"{folder}/trimmed")
     return rows.groupBy(*FILE, start, end).agg(
         F.count("*").alias("row_count"),
         *(F.sum(F.col(fault).cast("int")).alias(f"{fault}_rows") for fault in faults),
@@ -584,24 +571,31 @@ def sheet_problems(cells: DataFrame, rows: DataFrame) -> DataFrame:
     return files.select(*FILE, F.inline(findings), F.zeroifnull("file_rows").alias("file_rows"))
 
 
-def accepted_rows(cells: DataFrame, company: Company, quarantine_dir: str, strict: bool = False) -> DataFrame:
-    """The typed rows of the sheets that pass every check. The other sheets are quarantined with their problems."""
+def checked_rows(
+    cells: DataFrame, company: Company, quarantine_dir: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of all sheets and the sheets' problems, both stored. A sheet with a problem is quarantined."""
     spark = cells.sparkSession
     rows = typed_rows(cells, company).where(F.col("has_content")).select(*INGESTED, "sheet_kind", "at")
     path = scratch_path(spark, "sheet-rows")
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
-    return rows.join(_quarantine(cells, sheet_problems(cells, rows), quarantine_dir, strict), FILE, "left_anti")
+    return rows, _quarantine(cells, sheet_problems(cells, rows), quarantine_dir, strict)
+
+
+def accepted_rows(cells: DataFrame, company: Company, quarantine_dir: str, strict: bool = False) -> DataFrame:
+    """The `checked_rows` of the sheets that pass every check."""
+    rows, problems = checked_rows(cells, company, quarantine_dir, strict)
+    return rows.join(problems, FILE, "left_anti")
 
 
 def _quarantine(cells: DataFrame, problems: DataFrame, folder: str, strict: bool) -> DataFrame:
-    """Set aside the `files` that have `problems`, and return their names. With `strict`, stop before any write."""
+    """Set aside the `files` that have `problems`, and return those as stored. With `strict`, stop before any write."""
     if strict:
         _reject_any(problems, "review files have problems")
-    problems.write.mode("overwrite").parquet(f"{folder}/problems")
-    rejected = cells.sparkSession.read.schema(problems.schema).parquet(f"{folder}/problems").select(*FILE)
-    cells.join(rejected, FILE, "left_semi").select(*ROW, "cells").write.mode("overwrite").parquet(f"{folder}/files")
-    return rejected
+    problems = publish(problems, f"{folder}/problems")
+    publish(cells.join(problems, FILE, "left_semi").select(*ROW, "cells"), f"{folder}/files")
+    return problems
 
 
 def _reject_any(report: DataFrame, what: str) -> None:
@@ -611,14 +605,25 @@ def _reject_any(report: DataFrame, what: str) -> None:
         raise InputRejected(f"{what}, such as: {'; '.join(examples)}")
 
 
-def _is_marked() -> Column:
+def is_marked() -> Column:
     """Whether `log` holds anything but white space. Never null."""
     return (F.btrim("log", F.lit(WHITE_SPACE)) != "").eqNullSafe(True)
 
 
+def is_second_look() -> Column:
+    """Whether a row only re-checks a ticket, and so does not list it. Never null."""
+    return F.col("dop_check").eqNullSafe("true")
+
+
 def best_first() -> list[Column | str]:
     """A ticket's marked row wins, so a review is never lost; then the earliest; then the order of the sheets."""
-    return [~_is_marked(), "state_date", *ROW]
+    return [~is_marked(), "state_date", *ROW]
+
+
+def best_rows(rows: DataFrame) -> DataFrame:
+    """Each ticket's first row in the order of `best_first`."""
+    choice = F.row_number().over(Window.partitionBy("ticket_id").orderBy(*best_first()))
+    return rows.withColumn("choice", choice).where(F.col("choice") == 1).drop("choice")
 
 
 def _publish_weekly_cohorts(
@@ -628,7 +633,7 @@ def _publish_weekly_cohorts(
 
     Main and closed sheets list a ticket in every week its loss moves; only its first week counts.
     """
-    spark, kind, folder = cells.sparkSession, F.col("sheet_kind"), f"{out_dir}/category_cohorts"
+    spark, kind, path = cells.sparkSession, F.col("sheet_kind"), f"{out_dir}/category_cohorts"
     cells = cells.where(~kind.isin(DAILY, MARKS))
     if marked_dir is not None:
         marked = spark.read.schema(REVIEW_FILES).parquet(f"{marked_dir}/marked_zero_losses/sheets")
@@ -636,25 +641,22 @@ def _publish_weekly_cohorts(
     first_week = (kind == ZERO_LOSSES) | (F.col(COUNTER) == 1)
     if strict and typed_rows(cells.where(kind == MAIN), company).where(first_week).isEmpty():
         raise InputRejected("the main cohort would be empty")
-    rows = accepted_rows(cells, company, f"{folder}/quarantine", strict).where(first_week)
-
-    def publish(name: str, listed: DataFrame) -> DataFrame:
-        cohort = (
-            listed.withColumn("choice", F.row_number().over(Window.partitionBy("ticket_id").orderBy(*best_first())))
-            .where(F.col("choice") == 1)
-            .select("ticket_id", "state_date", "log", "com", kind.alias("category"), "file_name", "row_no")
+    shown = ["ticket_id", "state_date", "log", "com", kind.alias("category"), "file_name", "row_no"]
+    with replacing(spark, path) as folder:
+        rows = accepted_rows(cells, company, f"{folder}/quarantine", strict).where(first_week)
+        everything, main = best_rows(rows).select(*shown), best_rows(rows.where(kind == MAIN)).select(*shown)
+        run_together(
+            spark,
+            lambda: everything.write.options(**CSV_OPTIONS).csv(f"{folder}/all"),
+            lambda: main.write.options(**CSV_OPTIONS).csv(f"{folder}/main"),
+            lambda: _profile(rows, category=kind).write.parquet(f"{folder}/report"),
         )
-        cohort.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
-        stored = spark.read.schema(cohort.schema).options(**CSV_OPTIONS).csv(f"{folder}/{name}")
-        return stored.select(F.lit(name).alias("cohort"), "*")
-
-    everything, main, _ = run_together(
-        spark,
-        lambda: publish("all", rows),
-        lambda: publish("main", rows.where(kind == MAIN)),
-        lambda: _profile(rows, category=kind).write.mode("overwrite").parquet(f"{folder}/report"),
-    )
-    return everything.unionByName(main)
+
+    def stored(name: str) -> DataFrame:
+        cohort = spark.read.schema(main.schema).options(**CSV_OPTIONS).csv(f"{path}/{name}")
+        return cohort.select(F.lit(name).alias("cohort"), "*")
+
+    return stored("all").unionByName(stored("main"))
 
 
 def _clean_marks(cells: DataFrame, company: Company) -> tuple[DataFrame, DataFrame]:
@@ -719,7 +721,7 @@ def _profile(rows: DataFrame, **grains: Column) -> DataFrame:
         .groupBy("grain", "label", "ticket_id")
         .agg(
             F.count("*").alias("listed"),
-            F.bool_or(_is_marked()).alias("marked"),
+            F.bool_or(is_marked()).alias("marked"),
             F.min("state_date").alias("first_date"),
             F.max("state_date").alias("last_date"),
         )

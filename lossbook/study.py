@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from lossbook import attribution, audit, sheets
 from lossbook.attribution import PERIOD_STUDIES, PERIOD_WEEKS
 from lossbook.config import DEFAULT_PERIOD, DEFAULT_REVIEWER, Company, Period, Thresholds
+from lossbook.publishing import publish
 from lossbook.rulebook import Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
@@ -128,8 +129,7 @@ def compare_periods(
     datasets = spark.read.schema(STORED_DATASET).parquet(f"{datasets_dir or out_dir}/periods/datasets")
     lines = comparison(period_measures(datasets.where(F.col("study").isin(*studies)), studies), *studies)
     # The lines come from a single aggregate row, so they share one partition.
-    lines.sortWithinPartitions("line_no").write.mode("overwrite").parquet(f"{out_dir}/comparison")
-    return spark.read.schema(lines.schema).parquet(f"{out_dir}/comparison")
+    return publish(lines.sortWithinPartitions("line_no"), f"{out_dir}/comparison")
 
 
 def period_datasets_from_sheets(
@@ -209,7 +209,7 @@ def run_stages(
         # Weekly sheets need no links, so their tickets are not told apart by perimeter.
         weekly = weekly.where(F.col("cohort") == "all").withColumns({"study": F.lit(before), "db_type": F.lit("all")})
         both = weekly.unionByName(daily.withColumn("study", F.lit(after)), allowMissingColumns=True)
-        both.select(*REVIEW_COHORT.names).write.mode("overwrite").parquet(f"{folder}/cohort")
+        publish(both.select(*REVIEW_COHORT.names), f"{folder}/cohort")
 
     def attribute() -> None:
         cohort = spark.read.schema(REVIEW_COHORT).parquet(f"{folder}/cohort")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lossbook import attribution, ledger
 from lossbook.config import DEFAULT_REVIEWER, Company, Period, Thresholds
+from lossbook.publishing import publish, replacing
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.storage import scratch_path
@@ -76,27 +77,24 @@ def threshold_study(
     The stored `research_base` is the cohort, with its own losses. Every dataset and table on the way is kept
     in `<out_dir>/threshold_study`.
     """
-    folder = f"{out_dir or scratch_path(spark, 'output')}/threshold_study"
-    base = ledger.research_base(spark, source, folder, ranges=ranges, company=company)
-    cohort = base.select("ticket_id", F.col("report_dt").alias("state_date"), "losses", "adj_losses")
-
-    tickets = attribution.research_rows(spark, source, cohort, reviewer, company, savings=True)
-    tickets = tickets.select(*attribution.SAVINGS_COLUMNS, "report_month", "report_week", "adj_losses")
-    tickets.write.mode("overwrite").parquet(f"{folder}/savings_dataset")
-    tickets = spark.read.schema(tickets.schema).parquet(f"{folder}/savings_dataset")
-
+    path = f"{out_dir or scratch_path(spark, 'output')}/threshold_study"
     missed = {"unreviewed_adj_losses": "adj_losses"} | {f"missed_{kind}_sum": f"{kind}_sum" for kind in SAVING_KINDS}
-    tables = {
-        "correction_dataset": tickets.select(*attribution.CORRECTION_COLUMNS),
-        "loss_ranges": bucket_review_value(spark, source, dataset=tickets),
-        "loss_pareto": loss_pareto(spark, source, dataset=base),
-        "brand_efficiency": brand_efficiency(spark, source, dataset=tickets, months=months),
-        "savings_coverage": savings_coverage(spark, source, dataset=tickets),
-        "policies": _policy_table(tickets, policies, months, weeks, missed),
-    }
-    writes = [partial(rows.write.mode("overwrite").parquet, f"{folder}/{name}") for name, rows in tables.items()]
-    run_together(spark, *writes)
-    return spark.read.parquet(f"{folder}/policies")
+    with replacing(spark, path) as folder:
+        base = ledger.research_base(spark, source, folder, ranges=ranges, company=company)
+        cohort = base.select("ticket_id", F.col("report_dt").alias("state_date"), "losses", "adj_losses")
+        tickets = attribution.research_rows(spark, source, cohort, reviewer, company, savings=True)
+        tickets = tickets.select(*attribution.SAVINGS_COLUMNS, "report_month", "report_week", "adj_losses")
+        tickets = publish(tickets, f"{folder}/savings_dataset")
+        tables = {
+            "correction_dataset": tickets.select(*attribution.CORRECTION_COLUMNS),
+            "loss_ranges": bucket_review_value(spark, source, dataset=tickets),
+            "loss_pareto": loss_pareto(spark, source, dataset=base),
+            "brand_efficiency": brand_efficiency(spark, source, dataset=tickets, months=months),
+            "savings_coverage": savings_coverage(spark, source, dataset=tickets),
+            "policies": _policy_table(tickets, policies, months, weeks, missed),
+        }
+        run_together(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+    return spark.read.parquet(f"{path}/policies")
 
 
 def bucket_review_value(

@@ -10,6 +10,7 @@ from lossbook.config import AUDITED_CATEGORIES, COMPANY_PAID_CONTRACTS, DEFAULT_
 from lossbook.graphs import connected_components, follow_to_end
 from lossbook.labels import labelled_bookings, ticket_link, with_owner
 from lossbook.money import divide, with_dollar_rate
+from lossbook.publishing import publish
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.storage import names_in, scratch_path
 from lossbook.tables import TOTAL, Source, read_table
@@ -39,8 +40,7 @@ def cancelled_extract(
         "owner", "team_name", "db_type", "perimeter", "route", "external_id", ticket_link(company).alias("ticket_link"),
     )
     path = f"{out_dir or scratch_path(spark, 'output')}/cancelled_extract"
-    rows.orderBy(F.desc("losses"), "ticket_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish(rows.orderBy(F.desc("losses"), "ticket_id"), path)
 
 
 def cancelled_follow_up(
@@ -96,7 +96,7 @@ def cancelled_follow_up(
     judged.write.parquet(work)
     judged = spark.read.schema(judged.schema).parquet(work)
 
-    judged.where(is_pending).write.mode("overwrite").parquet(f"{folder}/pending")
+    publish(judged.where(is_pending), f"{folder}/pending")
     next_starts = judged.groupBy("db_type").agg(F.min(F.when(is_pending, cancelled_on)).alias("next_start"))
     recorded = next_starts.withColumn("next_start", F.coalesce("next_start", F.date_add(F.lit(as_of), 1)))
     writer = recorded.write.partitionBy("db_type").mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -125,8 +125,7 @@ def unlinked_bookings(
         )
     )
     path = f"{out_dir or scratch_path(spark, 'output')}/unlinked_bookings/period={period.label}"
-    rows.orderBy("created_at", "item_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).drop("created_at")
+    return publish(rows.orderBy("created_at", "item_id"), path).drop("created_at")
 
 
 def original_booking_candidates(
