@@ -18,6 +18,7 @@ from lossbook.money import PRODUCT, UNROUNDED, USD, divide, in_base, with_dollar
 from lossbook.publishing import publish
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
+from lossbook.skipping import IdSet
 from lossbook.storage import emptying_stale_partitions, scratch_path
 from lossbook.tables import PERIOD_DATASET, TOTAL, VERSION_ORDER, Source, read_table
 
@@ -478,15 +479,14 @@ def _last_payment_edits(
     Few payments are edited in a review. Both results are stored, and every later step works on them alone.
     """
     versions = _eligible_versions(spark, source)
-    work = scratch_path(spark, "payment-edits")
     newest = Window.partitionBy(*keys, "payment_id").orderBy(F.desc("modified_dt"), F.desc("row_version_id"))
     edits = _own_in_window(versions, windows, keys, reviewer).withColumn("age", F.row_number().over(newest))
-    edits.where(F.col("age") == 1).write.parquet(f"{work}/edits")
-    edits = spark.read.schema(edits.schema).parquet(f"{work}/edits")
+    edits = IdSet.of(edits.where(F.col("age") == 1), "payment_id")
 
-    histories = versions.join(edits.select("payment_id"), "payment_id", "left_semi")
-    histories.write.parquet(f"{work}/histories")
-    return edits, spark.read.schema(histories.schema).parquet(f"{work}/histories")
+    histories = edits.restrict(versions, "payment_id")
+    path = scratch_path(spark, "edited-payments")
+    histories.write.parquet(path)
+    return edits.rows, spark.read.schema(histories.schema).parquet(path)
 
 
 def _corrections(

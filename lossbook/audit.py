@@ -12,22 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook import sheets
-from lossbook.config import (
-    AUDITED_CATEGORIES,
-    DEFAULT_PERIOD,
-    EXTERNAL_SOURCES,
-    Company,
-    Period,
-    Thresholds,
-    Tolerances,
-)
+from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, Thresholds, Tolerances
 from lossbook.labels import audit_labels, contains_any, labelled_bookings, ticket_link, with_owner
 from lossbook.money import UNROUNDED, excess_sign, with_pair_rate
-from lossbook.payments import current_payments, latest_amendments, with_usd_terms
+from lossbook.payments import current_payments, latest_amendments, resolved_tickets, with_usd_terms
 from lossbook.publishing import publish
 from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
+from lossbook.skipping import IdSet, whole_histories
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
 from lossbook.tables import TOTAL, Source, read_table
 
@@ -345,7 +338,7 @@ def ticket_evidence(spark: SparkSession, source: Source, *, company: Company = C
     disputes = read_table(spark, source, "dispute_history")
 
     heard = _with_reports_heard(tickets, _with_notes(_standing_reports(tickets), comments, company))
-    found = _with_mail_and_dispute(heard, mail, disputes, company)
+    found = _with_mail_and_dispute(heard, mail, _new_disputes(disputes), company)
     return found.select("ticket_id", "has_mail", "has_dispute", "no_dispute_note")
 
 
@@ -398,54 +391,46 @@ def ticket_markers(
     A ticket is audited if it was resolved in the period, has a booking, and moved money or was amended.
     The keywords keep one perimeter, one segment, or the tickets `among` those of a list.
 
-    The tickets in scope are stored first, and cut every other table down before it is shuffled or searched,
-    so a daily run works on a day's rows. Each table is reduced to one row per ticket or booking before it is joined.
+    The ids in scope are stored first. They cut every other table down where it is read, so a daily run works on a
+    day's rows. Each table is reduced to one row per ticket or booking before it is joined.
     """
     tickets = read_table(spark, source, "tickets")
-    bookings = read_table(spark, source, "bookings")
-    versions = read_table(spark, source, "payment_history")
-    amendments = read_table(spark, source, "amendments")
-    rates = read_table(spark, source, "fx_rates")
-    comments = read_table(spark, source, "ticket_comments")
-    mail = read_table(spark, source, "ticket_mail")
-    disputes = read_table(spark, source, "dispute_history")
-
-    scope = tickets.where((F.col("product") == "Hotel") & F.col("category").isin(*AUDITED_CATEGORIES))
-    scope = scope.where(period.holds("resolve_dt"))
+    resolved = resolved_tickets(tickets, period)
     if perimeter is not None:
-        scope = scope.where(F.col("db_type") == perimeter)
+        resolved = resolved.where(F.col("db_type") == perimeter)
     if among is not None:
-        scope = scope.join(among, "ticket_id", "left_semi")
-    scope = scope.join(labelled_bookings(bookings, company), "order_item_id")
-    if segment is not None:
-        scope = scope.where(F.col("segment") == segment)
-    scope = _with_prices(scope.drop("guest_name", "hotel_name", "partner_order_ref"), rates, company)
-    scope = scope.withColumns({**audit_labels(company), "resolve_date": F.col("resolve_dt").cast("date")})
-    work = scratch_path(spark, "audit-scope")
-    scope.write.parquet(f"{work}/tickets")
-    scope = spark.read.schema(scope.schema).parquet(f"{work}/tickets")
-
-    # A later version may move a payment or dispute to another ticket, so their histories are kept whole.
-    ids = scope.select("ticket_id")
-    payment_ids = versions.join(ids, "ticket_id", "left_semi").select("payment_id").distinct()
-    dispute_ids = disputes.join(ids, "ticket_id", "left_semi").select("dispute_id").distinct()
-    reports = _standing_reports(tickets).join(scope.select("order_item_id"), "order_item_id", "left_semi")
-    run_together(
+        resolved = resolved.join(among, "ticket_id", "left_semi")
+    ids = IdSet.of(resolved.select("ticket_id", "order_item_id"))
+    rates = read_table(spark, source, "fx_rates")
+
+    def store_scope() -> DataFrame:
+        bookings = read_table(spark, source, "bookings").where(ids.covers("order_item_id", "item_id"))
+        scope = resolved.join(labelled_bookings(bookings, company), "order_item_id")
+        if segment is not None:
+            scope = scope.where(F.col("segment") == segment)
+        scope = _with_prices(scope.drop("guest_name", "hotel_name", "partner_order_ref"), rates, company)
+        scope = scope.withColumns({**audit_labels(company), "resolve_date": F.col("resolve_dt").cast("date")})
+        path = scratch_path(spark, "audit-scope")
+        scope.write.parquet(path)
+        return spark.read.schema(scope.schema).parquet(path)
+
+    def noted_reports() -> DataFrame:
+        reports = IdSet.of(ids.restrict(_standing_reports(tickets), "order_item_id"), "ticket_id")
+        comments = read_table(spark, source, "ticket_comments").where(reports.covers("ticket_id"))
+        return _with_notes(reports.rows, comments, company)
+
+    scope, reports, versions, disputes, amendments, mail = run_together(
         spark,
-        lambda: payment_ids.write.parquet(f"{work}/payments"),
-        lambda: dispute_ids.write.parquet(f"{work}/disputes"),
-        lambda: reports.write.parquet(f"{work}/reports"),
+        store_scope,
+        noted_reports,
+        lambda: whole_histories(read_table(spark, source, "payment_history"), ids, "payment_id"),
+        lambda: whole_histories(_new_disputes(read_table(spark, source, "dispute_history")), ids, "dispute_id"),
+        lambda: ids.restrict(read_table(spark, source, "amendments"), "ticket_id"),
+        lambda: ids.restrict(read_table(spark, source, "ticket_mail"), "ticket_id"),
     )
-    payment_ids = spark.read.schema(payment_ids.schema).parquet(f"{work}/payments")
-    dispute_ids = spark.read.schema(dispute_ids.schema).parquet(f"{work}/disputes")
-    reports = spark.read.schema(reports.schema).parquet(f"{work}/reports")
-
-    rows = _with_reports_heard(scope, _with_notes(reports, comments, company))
-    rows = _with_amendment(rows, amendments.join(ids, "ticket_id", "left_semi"))
-    summaries = _payment_summaries(scope, versions.join(payment_ids, "payment_id", "left_semi"), rates, company)
-    rows = _with_payment_markers(rows, summaries).where(F.col("counted") | F.col("sets_amounts"))
-    mail, disputes = mail.join(ids, "ticket_id", "left_semi"), disputes.join(dispute_ids, "dispute_id", "left_semi")
-    return _with_mail_and_dispute(rows, mail, disputes, company)
+    rows = _with_amendment(_with_reports_heard(scope, reports), amendments)
+    rows = _with_payment_markers(rows, _payment_summaries(scope, versions, rates, company))
+    return _with_mail_and_dispute(rows.where(F.col("counted") | F.col("sets_amounts")), mail, disputes, company)
 
 
 def with_verdict(markers: DataFrame, rulebook: Rulebook, company: Company) -> DataFrame:
@@ -573,15 +558,16 @@ def _with_reports_heard(tickets: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _new_disputes(history: DataFrame) -> DataFrame:
+    """The versions from the dispute system in use today, which is the only one that the audit hears."""
+    return history.where(F.col("generation") == "new")
+
+
 def _with_mail_and_dispute(tickets: DataFrame, mail: DataFrame, disputes: DataFrame, company: Company) -> DataFrame:
     """Add `has_mail`, for a reconciliation mail from anyone at any time, and `has_dispute`, for an active one."""
     mailed = mail.where(contains_any("to_emails", company.reconciliation_mailboxes))
     newest = Window.partitionBy("dispute_id").orderBy(F.desc("modified_dt"), F.desc("row_version_id"))
-    disputed = (
-        disputes.where(F.col("generation") == "new")
-        .withColumn("age", F.row_number().over(newest))
-        .where((F.col("age") == 1) & F.col("is_active"))
-    )
+    disputed = disputes.withColumn("age", F.row_number().over(newest)).where((F.col("age") == 1) & F.col("is_active"))
     found = (
         mailed.select("ticket_id", F.lit(True).alias("is_mail"))
         .unionByName(disputed.select("ticket_id", F.lit(False).alias("is_mail")))

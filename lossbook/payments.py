@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.config import AUDITED_CATEGORIES, DEFAULT_PERIOD, LOYALTY_TYPES, Company, Period, Thresholds
 from lossbook.labels import with_owner
 from lossbook.money import USD, divide, with_dollar_rate, with_pair_rate
+from lossbook.skipping import IdSet, whole_histories
 from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = ["ticket_money", "team_loss_rollup", "payments_in_usd", "missing_rate_report", "approx_loss_quantiles"]
@@ -131,9 +132,10 @@ def _tickets_with_money(
     spark: SparkSession, source: Source, period: Period, amendment_fanout: bool = False
 ) -> DataFrame:
     """Payments and amendments are each reduced to one row per ticket first, so neither multiplies the other."""
-    tickets = read_table(spark, source, "tickets")
-    versions = read_table(spark, source, "payment_history")
-    amendments = read_table(spark, source, "amendments")
+    tickets = resolved_tickets(read_table(spark, source, "tickets"), period)
+    ids = IdSet.of(tickets.select("ticket_id"))
+    versions = whole_histories(read_table(spark, source, "payment_history"), ids, "payment_id")
+    amendments = ids.restrict(read_table(spark, source, "amendments"), "ticket_id")
     rates = read_table(spark, source, "fx_rates")
 
     sums = (
@@ -144,9 +146,7 @@ def _tickets_with_money(
     )
     repeats = F.coalesce(F.col("amendments").cast("int"), F.lit(1)) if amendment_fanout else 1
     return (
-        tickets.where((F.col("product") == "Hotel") & F.col("category").isin(*AUDITED_CATEGORIES))
-        .where(period.holds("resolve_dt"))
-        .join(sums, "ticket_id", "left")
+        tickets.join(sums, "ticket_id", "left")
         .join(latest_amendments(amendments), "ticket_id", "left")
         .where(F.col("payout").isNotNull() | F.col("sets_amounts"))
         .withColumns({name: F.zeroifnull(F.col(name) * repeats).cast(TOTAL) for name in ("payout", "refund")})
@@ -155,6 +155,12 @@ def _tickets_with_money(
     )
 
 
+def resolved_tickets(tickets: DataFrame, period: Period) -> DataFrame:
+    """The hotel tickets under which money is paid out, if they were resolved in the period."""
+    is_audited = (F.col("product") == "Hotel") & F.col("category").isin(*AUDITED_CATEGORIES)
+    return tickets.where(is_audited & period.holds("resolve_dt"))
+
+
 def current_payments(versions: DataFrame) -> DataFrame:
     """The last version of every payment, with its direction and the `amount`, `currency` and `own_rate` of that side.
 

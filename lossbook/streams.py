@@ -22,6 +22,7 @@ from lossbook.config import Company, Thresholds
 from lossbook.labels import contains_any
 from lossbook.ledger import DISPUTE, dispute_labels
 from lossbook.payments import current_payments, with_usd_terms
+from lossbook.skipping import IdSet
 from lossbook.storage import hadoop_path, names_in, partitions_in, scratch_path, scratch_scope
 from lossbook.tables import (
     DAY,
@@ -288,17 +289,16 @@ def stream_refunds_without_mail(
         spans = spans.agg(F.max("covered_until").alias("covered_until"), F.min("covered_from").alias("covered_from"))
         widened = cover.upsert(spans, batch_id)
 
-        # Only the batch's own refunds are looked up. Stored, they filter the bookings where those are read.
-        tickets = read_table(spark, source, "tickets")
-        bookings = read_table(spark, source, "bookings")
-        refunds = events.where(sent.isNull()).join(tickets.select("ticket_id", "order_item_id"), "ticket_id")
+        # Only the tickets and bookings of the batch's own refunds are read.
         is_full = F.col("received_sum").isin(F.col("original_amount_sell"), F.col("amount_sell"))
         with scratch_scope():
-            work = scratch_path(spark, "refunds")
-            refunds.distinct().write.parquet(work)
-            refunds = spark.read.schema(refunds.schema).parquet(work)
+            arrived = IdSet.of(events.where(sent.isNull()).distinct(), "ticket_id")
+            tickets = read_table(spark, source, "tickets").where(arrived.covers("ticket_id"))
+            booked = arrived.rows.join(tickets.select("ticket_id", "order_item_id"), "ticket_id")
+            refunds = IdSet.of(booked.withColumnRenamed("order_item_id", "item_id"), "item_id")
+            bookings = read_table(spark, source, "bookings").where(refunds.covers("item_id"))
             direct = bookings.where(contains_any("supplier_id", company.direct_suppliers))
-            full = refunds.join(direct, (F.col("order_item_id") == F.col("item_id")) & is_full).select(*alert.names)
+            full = refunds.rows.join(direct, "item_id").where(is_full).select(*alert.names)
 
             candidates = full.unionByName(alerts.read(batch_id, among=widened.select(*slot))).distinct()
             mailed = cover.read(batch_id + 1, among=events.select("ticket_id")).hint("rebalance")

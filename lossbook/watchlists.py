@@ -12,6 +12,7 @@ from lossbook.labels import labelled_bookings, ticket_link, with_owner
 from lossbook.money import divide, with_dollar_rate
 from lossbook.publishing import publish
 from lossbook.scans import scan, slice_hot_keys
+from lossbook.skipping import IdSet
 from lossbook.storage import names_in, scratch_path
 from lossbook.tables import TOTAL, Source, read_table
 
@@ -267,18 +268,14 @@ def _compensated_then_cancelled(spark: SparkSession, source: Source, period: Per
             "cancellation_reason", "cancelled_at", "perimeter", "route", "external_id",
         )
     )
-    # Stored, the few candidates filter the payment history where it is read.
-    path = scratch_path(spark, "free-cancellations")
-    candidates.write.parquet(path)
-    candidates = spark.read.schema(candidates.schema).parquet(path)
-
+    candidates = IdSet.of(candidates, "ticket_id")
     first_payouts = (
-        versions.where(F.col("is_active") & (F.col("compensation_type") == "Money paid"))
-        .join(candidates.select("ticket_id"), "ticket_id", "left_semi")
+        candidates.restrict(versions, "ticket_id")
+        .where(F.col("is_active") & (F.col("compensation_type") == "Money paid"))
         .groupBy("ticket_id")
         .agg(F.min("version_created_at").alias("first_payout_at"))
     )
-    found = candidates.join(first_payouts, "ticket_id").where(F.col("first_payout_at") < F.col("cancelled_at"))
+    found = candidates.rows.join(first_payouts, "ticket_id").where(F.col("first_payout_at") < F.col("cancelled_at"))
     priced = with_dollar_rate(with_owner(found, teams), rates, "first_payout_at", company.base_currency)
     return priced.withColumn("losses", divide(F.col("losses_sum"), F.col("dollar_rate"), 0))
 
