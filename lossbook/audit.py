@@ -11,24 +11,24 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossbook import sheets
+from lossbook import handouts, sheets
 from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, Thresholds, Tolerances
 from lossbook.labels import audit_labels, contains_any, labelled_bookings, ticket_link, with_owner
 from lossbook.money import UNROUNDED, excess_sign, with_pair_rate
 from lossbook.payments import current_payments, latest_amendments, resolved_tickets, with_usd_terms
 from lossbook.publishing import publish
 from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
-from lossbook.scans import scan, slice_hot_keys
+from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.skipping import IdSet, whole_histories
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
 from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = [
-    "audit_extract", "audit_explain", "review_queue", "daily_review_sheets", "audit_due_runs", "audit_daily_runs",
-    "supplier_rule_verdicts", "direct_rule_verdicts", "rule_change_impact", "monthly_alert_summary", "ticket_fault",
-    "recent_distinct_comments", "ticket_evidence", "transit_payments", "ticket_amounts", "payment_markers",
-    "refund_markers",
+    "audit_extract", "audit_explain", "review_queue", "daily_review_sheets", "reissue_review_sheets", "audit_due_runs",
+    "audit_daily_runs", "supplier_rule_verdicts", "direct_rule_verdicts", "rule_change_impact", "monthly_alert_summary",
+    "ticket_fault", "recent_distinct_comments", "ticket_evidence", "transit_payments", "ticket_amounts",
+    "payment_markers", "refund_markers",
 ]
 
 EXTRACT_COLUMNS = [
@@ -36,10 +36,12 @@ EXTRACT_COLUMNS = [
     "category", "ticket_type", "subtype", "source", "cause", "cause_comment", "owner", "team_name", "has_dispute",
     "partner_region", "perimeter", "route", "external_id", "ticket_link", "check_code", "segment", "db_type",
 ]
+REVIEW_ORDER = ["tier", "urgency", "ticket_id"]
 RECENT_COMMENTS = 3
 # Outcomes of a mismatch report that put the fault on the supplier.
 NOT_OUR_MISMATCH = ("No mismatch on our side", "No API mismatch on our side")
 
+_SHEET_SUFFIX = "audit.csv"
 _FRIDAY = 4
 _ONE_DAY = timedelta(days=1)
 
@@ -110,16 +112,9 @@ def review_queue(
     Each perimeter's stored queue also has the ticket's date and link, the alert in words, and empty `log` and
     `com` columns for the marks of whoever works it.
     """
-    judged = with_verdict(ticket_markers(spark, source, period, company, perimeter=perimeter), rulebook, company)
-    to_review = judged.withColumns(_review_order(thresholds)).dropna(subset="tier")
-    to_review = to_review.select("db_type", "tier", "urgency", "ticket_id", "losses", "check_code", "resolve_date")
-    unnumbered = scratch_path(spark, "review-queue")
-    to_review.write.parquet(unnumbered)
-
-    order = ["tier", "urgency", "ticket_id"]
-    sliced = slice_hot_keys(spark.read.schema(to_review.schema).parquet(unnumbered), ["db_type"], order)
+    queued = queued_tickets(spark, source, period, thresholds, rulebook, company, perimeter)
     shown = ["db_type", "queue_position", "tier", "ticket_id", "losses", "check_code"]
-    queue = scan(sliced, ["db_type"], order, totals={"queue_position": F.lit(1)}).select(
+    queue = with_position(queued, "queue_position").select(
         *shown,
         "resolve_date",
         ticket_link(company).alias("ticket_link"),
@@ -149,25 +144,49 @@ def daily_review_sheets(
 ) -> DataFrame:
     """Hand the audit out as one editable sheet per working day, in review order, and read the sheets back.
 
-    They go to `<sheets_dir>/daily`, where `validate_extracts` and `build_cohort` take them as they are, marked
-    or not. A sheet of the same name is replaced, and its marks with it.
+    They go to `<sheets_dir>/daily`, where `validate_extracts` and `build_cohort` take them as they are, marked or
+    not. Sheets that are there already keep their other rows and all marks, as in a strict `reissue_review_sheets`.
     """
     sheets_dir = sheets_dir or scratch_path(spark, "sheets")
-    first_day, last_day = _days_of_run(_run_date("resolve_date"))
+    settings = {"period": period, "thresholds": thresholds, "rulebook": rulebook, "company": company}
+    reissue_review_sheets(spark, source, sheets_dir=sheets_dir, strict=True, **settings)
+    return read_daily_sheets(spark, sheets_dir, company)
+
+
+def reissue_review_sheets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sheets_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    thresholds: Thresholds = Thresholds(),
+    strict: bool = False,
+    rulebook: Rulebook = Rulebook(),
+    company: Company = Company(),
+) -> DataFrame:
+    """Hand out the audit of any interval into sheets that a person has written in, and report on each sheet.
+
+    The interval's tickets are added or renewed, marks follow their ticket, and all other rows stay as they are, also
+    in a sheet that the interval covers only in part. Each of its sheets is then put in review order again.
+
+    A sheet that cannot be read is never overwritten. It is reported with its `problem`, and the others are handed out
+    all the same. With `strict` the run then raises; on the command line it gives exit status 1.
+    """
+    first_day, last_day = _days_of_run(run_date("resolve_date"))
     rows = _extract_rows(spark, source, period, rulebook, company).withColumns(
-        {
-            **_review_order(thresholds),
-            "log": F.lit(""),
-            "com": F.lit(""),
-            "file_name": F.concat_ws("_", first_day, last_day, F.lit("audit.csv")),
-        }
+        {"tier": review_tier(thresholds), "file_name": F.concat_ws("_", first_day, last_day, F.lit(_SHEET_SUFFIX))}
     )
-    order = [F.asc_nulls_last("tier"), "urgency", "ticket_id"]
-    sheets.write_sheets(rows, f"{sheets_dir}/{sheets.DAILY}", [*EXTRACT_COLUMNS, "tier", "log", "com"], order)
+    order = [F.asc_nulls_last("tier"), F.asc_nulls_last(_urgency())]
+    report = handouts.hand_out(rows, f"{sheets_dir}/{sheets.DAILY}", _sheet_names(period), order)
+    if strict:
+        handouts.require_all_handed_out(report)
+    return report
 
-    cells = sheets.read_sheets(spark, source, sheets_dir).where(F.col("sheet_kind") == sheets.DAILY)
-    typed = sheets.typed_rows(cells, company, more=["tier", "losses", "check_code", "cause_comment"])
-    return typed.where(F.col("has_content")).select(
+
+def read_daily_sheets(spark: SparkSession, sheets_dir: str, company: Company = Company()) -> DataFrame:
+    """The handed-out sheets as they stand now, with the marks written so far."""
+    more = ["tier", "losses", "check_code", "cause_comment"]
+    return sheets.handed_out_rows(spark, sheets_dir, [sheets.DAILY], company, more).select(
         "file_name", "row_no", "ticket_id", "state_date", "ticket_link", "db_type", F.col("tier").try_cast("int"),
         F.col("losses").try_cast(TOTAL), "check_code", "cause_comment", "log", "com",
     )
@@ -208,21 +227,21 @@ def audit_due_runs(
         with emptying_stale_partitions(rows, table, resolve_date=lambda day: date.fromisoformat(day) in days):
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
         covered = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-        covered.select(_run_date("day").alias("run_date")).distinct().write.mode("append").parquet(f"{folder}/runs")
+        covered.select(run_date("day").alias("run_date")).distinct().write.mode("append").parquet(f"{folder}/runs")
 
     reported = "resolve_date date, db_type string, losses decimal(30,2), check_code string"
     if "tickets" in names_in(spark, folder):
         stored = spark.read.schema(reported).parquet(f"{folder}/tickets")
     else:
         stored = spark.createDataFrame([], reported)
-    run_date = _run_date("resolve_date")
-    period_start, period_end = _days_of_run(run_date)
+    due = run_date("resolve_date")
+    period_start, period_end = _days_of_run(due)
     return stored.groupBy(
-        run_date.alias("run_date"), "db_type", period_start.alias("period_start"), period_end.alias("period_end")
+        due.alias("run_date"), "db_type", period_start.alias("period_start"), period_end.alias("period_end")
     ).agg(
         F.count("*").alias("tickets"),
         F.count("check_code").alias("alerts"),
-        F.count(_review_order(thresholds)["tier"]).alias("to_review"),
+        F.count(review_tier(thresholds)).alias("to_review"),
         F.sum("losses").cast(TOTAL).alias("losses"),
     )
 
@@ -465,20 +484,55 @@ def _extract_rows(
     return with_owner(judged, teams).withColumn("ticket_link", ticket_link(company)).select(*EXTRACT_COLUMNS)
 
 
-def _review_order(thresholds: Thresholds) -> dict[str, Column]:
-    """`tier` 1 for large losses, 2 for negative ones and 3 for other alerts. Within it, lowest `urgency` goes first."""
-    tier = F.coalesce(thresholds.tier(), F.when(F.col("check_code").isNotNull(), 3))
-    return {"tier": tier, "urgency": F.when(tier == 2, F.col("losses")).otherwise(-F.col("losses"))}
+def queued_tickets(
+    spark: SparkSession,
+    source: Source,
+    period: Period,
+    thresholds: Thresholds,
+    rulebook: Rulebook,
+    company: Company,
+    perimeter: str | None = None,
+) -> DataFrame:
+    """The audited tickets that a person should check, with the columns of `REVIEW_ORDER`. They are stored."""
+    judged = with_verdict(ticket_markers(spark, source, period, company, perimeter=perimeter), rulebook, company)
+    queued = judged.withColumn("tier", review_tier(thresholds)).dropna(subset="tier").withColumn("urgency", _urgency())
+    queued = queued.select("db_type", *REVIEW_ORDER, "losses", "check_code", "resolve_date")
+    path = scratch_path(spark, "review-queue")
+    queued.write.parquet(path)
+    return spark.read.schema(queued.schema).parquet(path)
+
+
+def with_position(queued: DataFrame, name: str) -> DataFrame:
+    """Number each perimeter's queued tickets from 1 in review order, without sorting them in one task."""
+    sliced = slice_hot_keys(queued, ["db_type"], REVIEW_ORDER)
+    return scan(sliced, ["db_type"], REVIEW_ORDER, totals={name: F.lit(1)}).drop(SLICE)
+
+
+def review_tier(thresholds: Thresholds) -> Column:
+    """1 for large losses, 2 for negative ones, 3 for other alerts, and null for a ticket that needs no review."""
+    return F.coalesce(thresholds.tier(), F.when(F.col("check_code").isNotNull(), 3))
+
+
+def _urgency() -> Column:
+    """Within a `tier` the lowest goes first: the most negative loss in tier 2, the largest in the others."""
+    return F.when(F.col("tier") == 2, F.col("losses")).otherwise(-F.col("losses"))
+
+
+def _sheet_names(period: Period) -> set[str]:
+    """The sheets that hold a day of the period. Each begins on a working day, and Friday's runs to Sunday."""
+    days = (period.start + timedelta(days) for days in range((period.end - period.start).days + 1))
+    starts = set(map(_latest_working_day, days))
+    return {f"{day}_{day + timedelta(2 if day.weekday() == _FRIDAY else 0)}_{_SHEET_SUFFIX}" for day in starts}
 
 
-def _run_date(day: str) -> Column:
+def run_date(day: str) -> Column:
     """The first Monday-to-Friday date strictly after the day."""
     return F.when(F.weekday(day) >= _FRIDAY, F.next_day(day, "Mon")).otherwise(F.date_add(day, 1))
 
 
-def _days_of_run(run_date: Column) -> tuple[Column, Column]:
-    """The first and last day that a run covers."""
-    return F.date_sub(run_date, F.when(F.weekday(run_date) == 0, 3).otherwise(1)), F.date_sub(run_date, 1)
+def _days_of_run(due: Column) -> tuple[Column, Column]:
+    """The first and last day that the run of a date covers."""
+    return F.date_sub(due, F.when(F.weekday(due) == 0, 3).otherwise(1)), F.date_sub(due, 1)
 
 
 def _latest_working_day(day: date) -> date:

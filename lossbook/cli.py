@@ -31,8 +31,8 @@ from lossbook.session import build_session
 from lossbook.tables import InputRejected
 
 _MODULES = (audit, payments, labels, watchlists, ledger, attribution, sheets, study, thresholds, models, streams)
-# Jobs whose rows are problems, so that a scheduler should see any row as a failure.
-_GATES = ("validate_extracts",)
+# Jobs that report problems, so that a scheduler should see any row with one as a failure.
+_GATES = ("validate_extracts", "reissue_review_sheets")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -122,4 +122,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"{name}: {rejection}", file=sys.stderr)
         return 1
     result.show()
-    return int(name in _GATES and not result.isEmpty())
+    return int(name in _GATES and not result.dropna(subset="problem").isEmpty())

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossbook import labels, sheets
+from lossbook import handouts, labels, sheets
 from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, RecoveryPolicy
 from lossbook.money import USD, divide, in_base, with_dollar_rate
 from lossbook.publishing import publish
@@ -247,33 +247,33 @@ def weekly_review_sheets(
     """Hand the new, closed and zero-loss extracts out as one editable sheet per week, and read the sheets back.
 
     They go to the folders Main, Closed and zero_losses of `sheets_dir`, where the sheet jobs take them as they
-    are. The sheet of every week that the period touches is replaced whole, and its marks with it.
+    are. A rerun renews the period's rows and withdraws those that are no longer due, unless someone has written in
+    them. Marks stay, and so do the other days of a week that the period covers in part. A sheet that cannot be read
+    is left alone, and the run raises once all others are handed out.
     """
     sheets_dir = sheets_dir or scratch_path(spark, "sheets")
     mondays = _mondays(period)
     weeks = [mondays.start + timedelta(days=days) for days in range(0, (mondays.end - mondays.start).days + 1, 7)]
     covered = [f"{monday}_{monday + timedelta(days=6)}_weekly.csv" for monday in weeks]
 
-    def hand_out(job: Callable[..., DataFrame], folder: str, week: str) -> None:
+    def hand_out(job: Callable[..., DataFrame], folder: str, week: str, dated_by: str) -> DataFrame:
         rows = job(spark, source, period=period, as_of=as_of, details=[sheets.COUNTER, *SHEET_DETAILS], company=company)
-        rows = rows.withColumns({"log": F.lit(""), "com": F.lit("")})
         named = rows.withColumn("file_name", F.concat_ws("_", week, F.date_add(week, 6), F.lit("weekly.csv")))
-        sheets.write_sheets(named, f"{sheets_dir}/{folder}", rows.columns, [F.desc("losses"), "ticket_id"], covered)
+        return handouts.hand_out(named, f"{sheets_dir}/{folder}", covered, [F.desc("losses")], period.holds(dated_by))
 
-    run_together(
+    reports = run_together(
         spark,
-        lambda: hand_out(weekly_new_losses, "Main", "week_start"),
-        lambda: hand_out(closed_extract, "Closed", "closed_week"),
-        lambda: hand_out(zero_loss_extract, "zero_losses", "week_start"),
+        lambda: hand_out(weekly_new_losses, "Main", "week_start", "state_date"),
+        lambda: hand_out(closed_extract, "Closed", "closed_week", "resolve_dt"),
+        lambda: hand_out(zero_loss_extract, "zero_losses", "week_start", "state_date"),
     )
+    handouts.require_all_handed_out(reduce(DataFrame.unionByName, reports))
 
-    cells = sheets.read_sheets(spark, source, sheets_dir).where(F.col("sheet_kind").isin(*sheets.WEEKLY_KINDS))
     shown = ["losses", "adj_losses", "category", "owner", "team_name", "ticket_link", *SHEET_DETAILS]
     types = {sheets.COUNTER: "int", "losses": TOTAL, "adj_losses": TOTAL, "created_date": "date"}
     types |= {"order_id": "long", "external_id": "long"}
     return (
-        sheets.typed_rows(cells, company, more=shown)
-        .where(F.col("has_content"))
+        sheets.handed_out_rows(spark, sheets_dir, sheets.WEEKLY_KINDS, company, shown)
         .withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
         .select("folder", "file_name", "ticket_id", "state_date", sheets.COUNTER, *shown)
     )

@@ -4,23 +4,17 @@ Sheets come from the table `review_files`, or from the `;`-separated files in th
 one is given. Either way they are rows of cells, where row 0 is the header. A sheet's kind is its folder.
 """
 
-import csv
-import io
-import re
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector
+import logging
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossbook.config import WHITE_SPACE, Company
 from lossbook.publishing import publish, replacing
 from lossbook.session import run_together
-from lossbook.storage import arrow_path, hadoop_path, scratch_path
+from lossbook.sheet_files import LOCK_FILE_PREFIX, read_sheet_folder
+from lossbook.storage import scratch_path
 from lossbook.tables import DAY, ID, REVIEW_COHORT, REVIEW_FILES, TEXT, InputRejected, Source, read_table, schema_of
 
 __all__ = [
@@ -41,8 +35,6 @@ KNOWN_COLUMNS = ("ticket_id", "state_date", "ticket_link", "log", "com", "dop_ch
 HEADER_ALIASES = {"comm": "com", "resolve_date": "state_date"}
 DAILY_HEADER = ("ticket_id", "state_date", "ticket_link", "log", "com")
 INGESTED = [*ROW, "ticket_id", "state_date", "ticket_link", "db_type", "log", "com", "dop_check", COUNTER]
-# A spreadsheet program leaves such a file beside a sheet that someone has open.
-LOCK_FILE_PREFIX = "~$"
 
 # Quotes are doubled as spreadsheets do it, so a backslash is an ordinary character. On reading, a header or
 # row that does not fit is an error, and a zero-length text is null.
@@ -62,9 +54,6 @@ CSV_OPTIONS = {
 # Eighteen digits always fit a bigint.
 _DIGITS = "([0-9]{1,18})"
 _DATE = r"(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})"
-# Lock files and Hadoop's checksum files.
-_NOT_CONTENT = re.compile(rf"(^|/)({re.escape(LOCK_FILE_PREFIX)}|\.[^/]*\.crc$)")
-_ROWS_PER_BATCH = 4096
 
 
 def ingest_extracts(
@@ -335,8 +324,7 @@ def extract_period_check(
     rows = (
         typed_rows(cells, company)
         .where(F.col("has_content"))
-        .withColumn("period_start", F.regexp_extract("file_name", rf"\A{_DATE}", 1).try_cast("date"))
-        .withColumn("period_end", F.regexp_extract("file_name", rf"(?s)\A.{{11}}{_DATE}", 1).try_cast("date"))
+        .withColumns(named_period())
         .withColumns(faults)
         .select(*INGESTED, start, end, *faults)
     )
@@ -398,78 +386,14 @@ def read_sheets(spark: SparkSession, source: Source, sheets_dir: str | None) ->
     return cells.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX)).withColumn("sheet_kind", F.lower("folder"))
 
 
-def read_sheet_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder tree in the form of the table `review_files`: one row of cells per record.
-
-    Spark's CSV reader needs a fixed width and passes over empty and hidden files, so the tasks parse the files
-    themselves. A cell may hold line breaks, so one file is read by one task, a batch at a time. Empty lines are
-    not numbered, and a record ends at its last filled cell.
-
-    A file that is empty, is not named `.csv` in any case, or is not well-formed UTF-8 CSV gets a header without
-    cells. The checks then report it as lacking every column.
-    """
-    storage, base = arrow_path(hadoop_path(spark, root)[1].toString())
-    listing = storage.get_file_info(FileSelector(base, allow_not_found=True, recursive=True))
-    names = [entry.path[len(base) + 1 :] for entry in listing if entry.is_file]
-    names = [name for name in names if not _NOT_CONTENT.search(name)]
-    if not names:
-        raise InputRejected(f"there is no file to read under {root}")
-    schema = to_arrow_schema(REVIEW_FILES)
-
-    def rows_of(name: str) -> Iterator[dict]:
-        folder, _, file_name = name.rpartition("/")
-        header = []
-        if name.lower().endswith(".csv"):
-            with io.TextIOWrapper(storage.open_input_stream(f"{base}/{name}"), "utf-8-sig", newline="") as text:
-                try:
-                    for row_no, cells in enumerate(filter(None, csv.reader(text, delimiter=";", strict=True))):
-                        while cells and not cells[-1]:
-                            cells.pop()
-                        if row_no:
-                            yield {"folder": folder, "file_name": file_name, "row_no": row_no, "cells": cells}
-                        else:
-                            header = cells
-                except (UnicodeDecodeError, csv.Error):
-                    header = []
-        yield {"folder": folder, "file_name": file_name, "row_no": 0, "cells": header}
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        rows = (row for batch in batches for name in batch["name"].to_pylist() for row in rows_of(name))
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    files = spark.createDataFrame(pa.table({"name": names}))
-    files = files.repartition(min(len(names), spark.sparkContext.defaultParallelism))
-    path = scratch_path(spark, "sheet-cells")
-    files.mapInArrow(parse, REVIEW_FILES).write.parquet(path)
-    return spark.read.schema(REVIEW_FILES).parquet(path)
-
-
-def write_sheets(
-    rows: DataFrame, folder: str, columns: Sequence[str], order: Sequence[Column | str], covered: Iterable[str] = ()
-) -> None:
-    """Write the rows of each `file_name` as one sheet of that name, which a person can open and edit.
-
-    Spark names its files itself, so it writes them beside their places, and they are renamed once all are
-    complete. An earlier sheet with a `covered` name that gets no rows now keeps only its header.
-    """
-    staging = f"{LOCK_FILE_PREFIX}{uuid.uuid4().hex}"
-    laid_out = rows.repartition("file_name").sortWithinPartitions("file_name", *order).select(*columns, "file_name")
-    writer = laid_out.write.partitionBy("file_name").options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=0)
-    writer.csv(f"{folder}/{staging}")
-
-    storage, base = arrow_path(hadoop_path(rows.sparkSession, folder)[1].toString())
-    stale = {entry.base_name for entry in storage.get_file_info(FileSelector(base))}.intersection(covered)
-    for entry in storage.get_file_info(FileSelector(f"{base}/{staging}", recursive=True)):
-        if entry.is_file and entry.extension == "csv":
-            name = entry.path.split("/")[-2].removeprefix("file_name=")
-            storage.move(entry.path, f"{base}/{name}")
-            stale.discard(name)
-    storage.delete_dir(f"{base}/{staging}")
-    for name in stale:
-        with storage.open_output_stream(f"{base}/{name}") as file:
-            file.write((";".join(columns) + "\n").encode())
+def handed_out_rows(
+    spark: SparkSession, sheets_dir: str, kinds: Sequence[str], company: Company, more: Sequence[str]
+) -> DataFrame:
+    """The `typed_rows` with content of some kinds of sheets. Files that cannot be read are named in a warning."""
+    cells = read_sheets(spark, "", sheets_dir).where(F.col("sheet_kind").isin(*kinds))
+    if unreadable := cells.where((F.col("row_no") == 0) & (F.size("cells") == 0)).select(*FILE).take(20):
+        logging.getLogger(__name__).warning("sheets cannot be read, such as %s", ", ".join(map("/".join, unreadable)))
+    return typed_rows(cells, company, more).where(F.col("has_content"))
 
 
 def read_cohort_files(spark: SparkSession, path: str, study: str | None = None) -> DataFrame:
@@ -487,21 +411,37 @@ def read_cohort_files(spark: SparkSession, path: str, study: str | None = None)
     return rows.withColumns(absent).select(*REVIEW_COHORT.names)
 
 
-def _headers(cells: DataFrame, columns: Iterable[str] = KNOWN_COLUMNS) -> DataFrame:
-    """Each `header` as stored, its `names`, and `at`: the position from 1 of each column, or null.
-
-    Names are trimmed and read through their aliases; of equal names the leftmost counts.
-    """
+def column_names(header: Column | str) -> Column:
+    """The names that a header's cells stand for: trimmed, and read through their aliases."""
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
 
     def column_name(cell: Column) -> Column:
         name = F.btrim(cell, F.lit(WHITE_SPACE))
         return F.coalesce(F.try_element_at(aliases, name), name, F.lit(""))
 
+    return F.transform(header, column_name)
+
+
+def whole_number(cell: Column | str) -> Column:
+    """A cell as a bigint, or null. Spreadsheets export whole numbers as 12.0."""
+    return F.regexp_extract(F.btrim(cell, F.lit(WHITE_SPACE)), rf"\A{_DIGITS}(?:\.0)?\z", 1).try_cast("long")
+
+
+def named_period() -> dict[str, Column]:
+    """The `period_start` and `period_end` in a sheet's name, which is `<first date>_<last date>_...`."""
+    patterns = {"period_start": rf"\A{_DATE}", "period_end": rf"(?s)\A.{{11}}{_DATE}"}
+    return {name: F.regexp_extract("file_name", pattern, 1).try_cast("date") for name, pattern in patterns.items()}
+
+
+def _headers(cells: DataFrame, columns: Iterable[str] = KNOWN_COLUMNS) -> DataFrame:
+    """Each `header` as stored, its `names`, and `at`: the position from 1 of each column, or null.
+
+    Of equal names the leftmost counts.
+    """
     positions = [F.nullifzero(F.array_position("names", name)).cast("int").alias(name) for name in columns]
     return (
         cells.where(F.col("row_no") == 0)
-        .withColumn("names", F.transform("cells", column_name))
+        .withColumn("names", column_names("cells"))
         .select(*FILE, F.col("cells").alias("header"), "names", F.struct(*positions).alias("at"))
     )
 
@@ -526,17 +466,15 @@ def typed_rows(cells: DataFrame, company: Company, more: Sequence[str] = ()) ->
         .withColumn("has_content", F.size(content) > 0)
     )
 
-    # Spreadsheets export whole numbers as 12.0, and links as formulas.
-    whole_number = rf"\A{_DIGITS}(?:\.0)?\z"
+    # Spreadsheets export links as formulas.
     formula = rf'(?i)\A=HYPERLINK\([{WHITE_SPACE}]*"([^"]+)"'
-    ticket_id, counter, day, link, second_look = (
-        F.nullif(F.btrim(name, F.lit(WHITE_SPACE)), F.lit(""))
-        for name in ("ticket_id", COUNTER, "state_date", "ticket_link", "dop_check")
+    day, link, second_look = (
+        F.nullif(F.btrim(name, F.lit(WHITE_SPACE)), F.lit("")) for name in ("state_date", "ticket_link", "dop_check")
     )
     rows = rows.withColumns(
         {
-            "ticket_id": F.regexp_extract(ticket_id, whole_number, 1).try_cast("long"),
-            COUNTER: F.regexp_extract(counter, whole_number, 1).try_cast("long"),
+            "ticket_id": whole_number("ticket_id"),
+            COUNTER: whole_number(COUNTER),
             "state_date": F.regexp_extract(day, rf"\A{_DATE}", 1).try_cast("date"),
             "ticket_link": F.coalesce(F.nullif(F.regexp_extract(link, formula, 1), F.lit("")), link),
             "dop_check": F.lower(second_look),
@@ -546,19 +484,27 @@ def typed_rows(cells: DataFrame, company: Company, more: Sequence[str] = ()) ->
     return rows if "db_type" in more else rows.withColumn("db_type", F.coalesce(*sites))
 
 
+def _required_columns() -> dict[str, Column]:
+    """The columns that must be present and filled, and in which sheets."""
+    kind, always = F.col("sheet_kind"), F.lit(True)
+    return {"ticket_id": always, "state_date": always, "ticket_link": kind == DAILY, COUNTER: kind.isin(MAIN, CLOSED)}
+
+
+def row_faults() -> dict[tuple[str, str], Column]:
+    """By column and problem, the test that finds it in one of the `typed_rows`."""
+    is_daily, at, required = F.col("sheet_kind") == DAILY, F.col("at"), _required_columns()
+    tests = {(name, "empty"): applies & at[name].isNotNull() & F.isnull(name) for name, applies in required.items()}
+    tests["ticket_link", "unknown_prefix"] = is_daily & F.col("ticket_link").isNotNull() & F.col("db_type").isNull()
+    tests["dop_check", "not_true"] = is_daily & (F.col("dop_check") != "true")
+    return tests
+
+
 def sheet_problems(cells: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per sheet, column and problem, given the typed `rows` with content. A sound sheet gives none."""
-    kind, at = F.col("sheet_kind"), F.col("at")
-    is_daily, always = kind == DAILY, F.lit(True)
-    # The columns that must be present and filled, and in which sheets.
-    required = {"ticket_id": always, "state_date": always, "ticket_link": is_daily, COUNTER: kind.isin(MAIN, CLOSED)}
-    # By column and problem, the test that finds it: in a sheet as a whole, and in single rows.
-    in_sheet = {(name, "missing"): applies & at[name].isNull() for name, applies in required.items()}
+    at, in_row = F.col("at"), row_faults()
+    in_sheet = {(name, "missing"): applies & at[name].isNull() for name, applies in _required_columns().items()}
     in_sheet |= {(name, "missing"): at[name].isNull() for name in ("log", "com")}
-    in_sheet["folder", "unknown_category"] = ~kind.isin(DAILY, *WEEKLY_KINDS)
-    in_row = {(name, "empty"): applies & at[name].isNotNull() & F.isnull(name) for name, applies in required.items()}
-    in_row["ticket_link", "unknown_prefix"] = is_daily & F.col("ticket_link").isNotNull() & F.col("db_type").isNull()
-    in_row["dop_check", "not_true"] = is_daily & (F.col("dop_check") != "true")
+    in_sheet["folder", "unknown_category"] = ~F.col("sheet_kind").isin(DAILY, *WEEKLY_KINDS)
 
     def finding(name: str, problem: str, bad_rows: Column) -> Column:
         return F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem"), bad_rows.alias("bad_rows"))

@@ -7,7 +7,7 @@ import pytest
 
 from lossbook import InputRejected
 from lossbook import sheets as jobs
-from lossbook.sheets import read_sheet_folder
+from lossbook.sheet_files import read_sheet_folder
 from lossbook.sql import spec_sql
 from tests.building import by_key, link, sheet, tuples, warehouse
 from tests.comparing import assert_matches_sql, connect
@@ -223,3 +223,27 @@ def test_every_file_of_a_folder_is_read_whole_or_reported(spark, tmp_path):
     assert by_key(read, "file_name", "log", "com") == dict.fromkeys(("a.csv", "B.CSV", "_c.csv"), ("ok", "remark"))
     problems = jobs.validate_extracts(spark, "", sheets_dir=str(tmp_path))
     assert set(tuples(problems, "file_name")) == {("book.xlsx",), ("empty.csv",), ("legacy.csv",)}
+
+
+def test_a_folder_that_only_spark_can_open_is_read_with_its_empty_and_hidden_files(spark, tmp_path, hadoop_only):
+    rows = [WEEKLY_HEADER, ["1", "2025-01-09", "ok"]]
+    root = tmp_path / "sheets [1] 100%"
+    for name in ("zero_losses/a+b.csv", "zero_losses/.b.csv", "zero_losses/_c=d.csv", "_old/e.csv", "~$open/f.csv"):
+        write_sheet(root / name, rows)
+    for name in ("empty.csv", "_empty.csv", ".settings", ".a+b.csv.crc"):
+        (root / "zero_losses" / name).touch()
+    sheets_dir = f"{hadoop_only}/{root.name}"
+    read = jobs.ingest_extracts(spark, "", sheets_dir=sheets_dir)
+    assert by_key(read, "file_name", "log") == dict.fromkeys(("a+b.csv", ".b.csv", "_c=d.csv", "e.csv"), "ok")
+    reported = {name for name, in tuples(jobs.validate_extracts(spark, "", sheets_dir=sheets_dir), "file_name")}
+    assert reported == {"empty.csv", "_empty.csv", ".settings", "e.csv"}
+
+
+def test_a_sheet_that_is_read_in_many_splits_and_edited_after_spark_wrote_it(spark, tmp_path, configure):
+    spark.range(1).coalesce(1).write.csv(str(tmp_path / "daily"))
+    [path] = (tmp_path / "daily").glob("*.csv")
+    rows = [[str(number), "line\r\n" * (number % 4) + 'end\r"\n\n'] for number in range(3000)]
+    write_sheet(path, rows)
+    configure({"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0})
+    cells = read_sheet_folder(spark, str(tmp_path), only=[f"daily/{path.name}"])
+    assert tuples(cells, "row_no", "cells") == list(enumerate(rows))
