@@ -522,7 +522,7 @@ def checked_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of all sheets and the sheets' problems, both stored. A sheet with a problem is quarantined."""
     spark = cells.sparkSession
-    rows = typed_rows(cells, company).where(F.col("has_content")).select(*INGESTED, "sheet_kind", "at")
+    rows = typed_rows(cells, company).where(F.col("has_content")).drop("cells", "header", "names")
     path = scratch_path(spark, "sheet-rows")
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)

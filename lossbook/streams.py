@@ -15,13 +15,14 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lossbook import sheets
 from lossbook.config import Company, Thresholds
 from lossbook.labels import contains_any
 from lossbook.ledger import DISPUTE, dispute_labels
 from lossbook.payments import current_payments, with_usd_terms
+from lossbook.session import run_together
 from lossbook.skipping import IdSet
 from lossbook.storage import hadoop_path, names_in, partitions_in, scratch_path, scratch_scope
 from lossbook.tables import (
@@ -34,6 +35,7 @@ from lossbook.tables import (
     MONEY,
     PAYMENT_HISTORY,
     REVIEW_FILES,
+    SHEET_VERSIONS,
     TEXT,
     TICKET_MAIL,
     TOTAL,
@@ -47,7 +49,7 @@ from lossbook.tables import (
 
 __all__ = [
     "stream_current_payments", "stream_weekly_edit_counts", "stream_dispute_status", "stream_threshold_watch",
-    "stream_refunds_without_mail", "stream_cohort_upsert",
+    "stream_refunds_without_mail", "stream_cohort_upsert", "stream_sheet_corrections",
 ]
 
 CATCH_UP = {"availableNow": True}
@@ -57,6 +59,8 @@ IDS_PER_RANGE, DAYS_PER_RANGE = 2**20, 91
 # Beyond this many ranges, partitions are used again.
 MAX_PARTITIONS = 4096
 
+_IN_SHEET = ["ticket_id", *sheets.FILE]
+
 
 def stream_current_payments(
     spark: SparkSession,
@@ -336,21 +340,130 @@ def stream_cohort_upsert(
 ) -> DataFrame:
     """The daily cohort, kept up to date as review sheets arrive, with how often each ticket was listed.
 
-    A sheet may arrive in parts, in any order and more than once. Its rows are kept by their number, so a corrected
-    row replaces the one before. Whenever a row arrives the sheet is checked whole again: if it passes, it lists
+    These sheets carry no version, so the order in which their files landed stands in for one. A sheet may arrive in
+    parts, and a row that comes again replaces the one before. When its header comes again, the sheet is replaced
+    whole: all rows that landed earlier go. Whenever a sheet changes it is checked whole again. If it passes it lists
     its tickets, and if not, it is quarantined and takes back what it had listed.
     """
-    folder, by_ticket = f"{out_dir}/cohort_upsert", F.col("ticket_id") / IDS_PER_RANGE
-    best_row = schema_of(state_date=DAY, log=TEXT, com=TEXT, db_type=TEXT, folder=TEXT, file_name=TEXT, row_no=INT)
-    listing = StructType([*schema_of(ticket_id=ID), *best_row, *schema_of(times_listed=ID, last_listed=DAY)])
-    # Sheet names start with a date, so their first seven characters keep a month together.
-    arrived = KeyedTable(spark, f"{folder}/sheets", REVIEW_FILES, sheets.ROW, F.hash(F.substring("file_name", 1, 7)))
-    in_sheet = ["ticket_id", *sheets.FILE]
-    listings = KeyedTable(spark, f"{folder}/listings", listing, in_sheet, by_ticket)
-    cohort = KeyedTable(spark, f"{folder}/cohort", listing, ["ticket_id"], by_ticket)
-
-    def merged(rows: DataFrame, keys: list[str]) -> DataFrame:
-        fields = [name for name in best_row.names if name not in keys]
+    require_columns(spark, f"{inbox}/review_files", REVIEW_FILES)
+    cells = spark.readStream.schema(REVIEW_FILES).option("maxFilesPerTrigger", files_per_batch)
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    cells = cells.parquet(f"{inbox}/review_files").withColumn("version", landed)
+
+    is_new_header = (F.col("row_no") == 0) & (F.col("version") > F.col("first_version"))
+    replaced_at = F.max(F.when(is_new_header, F.col("version")))
+    live = LiveCohort(spark, f"{out_dir}/cohort_upsert", cells.schema["version"].dataType.toNullable(), company)
+    return live.follow(cells, replaced_at, trigger).drop(*sheets.ROW, "version")
+
+
+def stream_sheet_corrections(
+    spark: SparkSession,
+    out_dir: str,
+    *,
+    inbox: str | DataFrame,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = CATCH_UP,
+    company: Company = Company(),
+) -> DataFrame:
+    """The daily cohort, kept right when corrected sheets come back: a higher `version` replaces its sheet whole.
+
+    Sheets land in `<inbox>/sheet_versions`, or `inbox` is any streaming DataFrame with the columns of `SHEET_VERSIONS`.
+    Only a sheet's highest version counts, however late a lower one comes and even if it is rejected. A ticket that
+    loses its best row falls back to its next, or leaves the cohort. `quarantined_sheets` lists what is rejected now.
+    """
+    if not isinstance(inbox, DataFrame):
+        require_columns(spark, f"{inbox}/sheet_versions", SHEET_VERSIONS)
+        reader = spark.readStream.schema(SHEET_VERSIONS).option("maxFilesPerTrigger", files_per_batch)
+        inbox = reader.parquet(f"{inbox}/sheet_versions")
+    # A sheet without a version is older than any numbered from 1.
+    cells = inbox.select(*SHEET_VERSIONS.names).to(SHEET_VERSIONS).fillna(0, ["version"])
+    cohort = LiveCohort(spark, f"{out_dir}/sheet_corrections", INT, company).follow(cells, F.max("version"), trigger)
+    return cohort.drop("folder", "last_listed")
+
+
+def quarantined_sheets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each problem of the sheets whose highest version `stream_sheet_corrections` has rejected."""
+    rejected = LiveCohort(spark, f"{out_dir}/sheet_corrections", INT).rejected.read()
+    return rejected.select(*sheets.FILE, "version", F.inline("problems"))
+
+
+class LiveCohort:
+    """The stored state of a cohort that follows a stream of daily sheets whose rows carry a `version`.
+
+    It keeps each sheet's standing rows, what each sound sheet lists of each ticket, the `rejected` sheets, and the
+    cohort itself. A batch reads and writes only the sheets that it brings and the tickets that those list or listed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, version: DataType, company: Company = Company()) -> None:
+        self._spark, self._folder, self._company = spark, folder, company
+        self._best_row = schema_of(
+            state_date=DAY, log=TEXT, com=TEXT, db_type=TEXT, folder=TEXT, file_name=TEXT, version=version, row_no=INT
+        )
+        row = StructType([*REVIEW_FILES, *schema_of(version=version, first_version=version)])
+        listing = StructType([*schema_of(ticket_id=ID), *self._best_row, *schema_of(times_listed=ID, last_listed=DAY)])
+        problems = ArrayType(schema_of(column_name=TEXT, problem=TEXT, bad_rows=ID, file_rows=ID))
+        rejection = schema_of(folder=TEXT, file_name=TEXT, version=version, problems=problems)
+        # Sheet names start with a date, so their first seven characters keep a month together.
+        by_month, by_ticket = F.hash(F.substring("file_name", 1, 7)), F.col("ticket_id") / IDS_PER_RANGE
+        self._rows = KeyedTable(spark, f"{folder}/sheets", row, sheets.ROW, by_month)
+        self._listings = KeyedTable(spark, f"{folder}/listings", listing, _IN_SHEET, by_ticket)
+        self._cohort = KeyedTable(spark, f"{folder}/cohort", listing, ["ticket_id"], by_ticket)
+        self.rejected = KeyedTable(spark, f"{folder}/rejected", rejection, sheets.FILE, by_month)
+
+    def follow(self, cells: DataFrame, replaced_at: Column, trigger: Mapping) -> DataFrame:
+        """Run the stream and return the cohort. A sheet's rows older than its aggregate `replaced_at` are dropped."""
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self._store(batch, batch_id, replaced_at)
+
+        is_sheet = (F.lower("folder") == sheets.DAILY) & ~F.col("file_name").startswith(sheets.LOCK_FILE_PREFIX)
+        writer = cells.where(is_sheet).writeStream.foreachBatch(store).trigger(**trigger)
+        writer.start(checkpointLocation=f"{self._folder}/progress").awaitTermination()
+        return self._cohort.read()
+
+    def _store(self, batch: DataFrame, batch_id: int, replaced_at: Column) -> None:
+        arrived = self._stored(batch.withColumn("first_version", F.col("version")))
+        before = self._stored(self._rows.read(batch_id, among=arrived.select(*sheets.FILE)))
+        rows = (
+            arrived.unionByName(before)
+            .groupBy(*sheets.ROW)
+            .agg(F.max(F.struct("version", "cells")).alias("newest"), F.min("first_version").alias("first_version"))
+            .select(*sheets.ROW, "newest.*", "first_version")
+        )
+        limits = rows.groupBy(*sheets.FILE).agg(replaced_at.alias("replaced_at")).hint("rebalance")
+        rows = self._stored(rows.join(limits, sheets.FILE))
+        is_replaced = (F.col("version") < F.col("replaced_at")).eqNullSafe(True)
+
+        now = rows.where(~is_replaced).withColumn("sheet_kind", F.lit(sheets.DAILY))
+        typed, problems = sheets.checked_rows(now, self._company, f"{self._folder}/quarantine/{batch_id}")
+        accepted = typed.join(problems, sheets.FILE, "left_anti").where(~sheets.is_second_look())
+        run_together(
+            self._spark,
+            lambda: self._rows.upsert(rows, batch_id, remove_if=is_replaced),
+            lambda: self._reject(now, problems, batch_id),
+            lambda: self._relist(accepted, sheets.typed_rows(before, self._company), batch_id),
+        )
+
+    def _reject(self, rows: DataFrame, problems: DataFrame, batch_id: int) -> None:
+        """Record the sheets that have problems, and release the others."""
+        each = F.struct(*problems.drop(*sheets.FILE).columns)
+        found = problems.groupBy(*sheets.FILE).agg(F.sort_array(F.collect_list(each)).alias("problems"))
+        judged = rows.groupBy(*sheets.FILE).agg(F.max("version").alias("version")).join(found, sheets.FILE, "left")
+        self.rejected.upsert(judged, batch_id, remove_if=F.col("problems").isNull())
+
+    def _relist(self, accepted: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        """List the `accepted` rows in place of their sheets' `earlier` ones, and choose anew for all their tickets."""
+        is_gone = F.col("times_listed").isNull()
+        accepted = accepted.withColumns({"times_listed": F.lit(1), "last_listed": F.col("state_date")})
+        earlier = earlier.select(*_IN_SHEET).dropna().distinct()
+        listed = self._merged(accepted, _IN_SHEET).join(earlier, _IN_SHEET, "full")
+        tickets = self._listings.upsert(listed, batch_id, remove_if=is_gone).select("ticket_id").distinct()
+        standing = self._merged(self._listings.read(batch_id + 1, among=tickets), ["ticket_id"])
+        self._cohort.upsert(tickets.join(standing, "ticket_id", "left"), batch_id, remove_if=is_gone)
+
+    def _merged(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        fields = [name for name in self._best_row.names if name not in keys]
         totals = rows.groupBy(*keys).agg(
             F.min_by(F.struct(*fields), F.struct(*sheets.best_first())).alias("best"),
             F.sum("times_listed").alias("times_listed"),
@@ -358,36 +471,10 @@ def stream_cohort_upsert(
         )
         return totals.select(*keys, "best.*", "times_listed", "last_listed")
 
-    def store(cells: DataFrame, batch_id: int) -> None:
-        stored = arrived.upsert(cells.groupBy(*sheets.ROW).agg(F.max("cells").alias("cells")), batch_id)
-        before, now = (
-            arrived.read(until, among=stored.select(*sheets.FILE)).withColumn("sheet_kind", F.lit(sheets.DAILY))
-            for until in (batch_id, batch_id + 1)
-        )
-        with scratch_scope():
-            work = scratch_path(spark, "whole-sheets")
-            now.write.parquet(work)
-            now = spark.read.schema(now.schema).parquet(work)
-            accepted = (
-                sheets.accepted_rows(now, company, f"{folder}/quarantine/{batch_id}")
-                .where(~F.col("dop_check").eqNullSafe("true"))
-                .withColumns({"times_listed": F.lit(1), "last_listed": F.col("state_date")})
-            )
-            earlier = sheets.typed_rows(before, company).select(*in_sheet).dropna().distinct()
-            is_gone = F.col("times_listed").isNull()
-            changed = listings.upsert(merged(accepted, in_sheet).join(earlier, in_sheet, "full"), batch_id, is_gone)
-        tickets = changed.select("ticket_id").distinct()
-        standing = merged(listings.read(batch_id + 1, among=tickets), ["ticket_id"])
-        cohort.upsert(tickets.join(standing, "ticket_id", "left"), batch_id, remove_if=is_gone)
-
-    require_columns(spark, f"{inbox}/review_files", REVIEW_FILES)
-    cells = spark.readStream.schema(REVIEW_FILES).option("maxFilesPerTrigger", files_per_batch)
-    daily = cells.parquet(f"{inbox}/review_files").where(
-        (F.lower("folder") == sheets.DAILY) & ~F.col("file_name").startswith(sheets.LOCK_FILE_PREFIX)
-    )
-    writer = daily.writeStream.foreachBatch(store).trigger(**trigger)
-    writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
-    return cohort.read().drop(*sheets.ROW)
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        path = scratch_path(self._spark, "sheets")
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 class KeyedTable:

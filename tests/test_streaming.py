@@ -1,5 +1,6 @@
 """The stream jobs under late rows, copies, restarts and a crash in the middle of a batch."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from lossbook import InputRejected
 from lossbook import streams as jobs
 from lossbook.payments import ticket_money
-from lossbook.sheets import build_cohort
+from lossbook.sheets import DAILY_HEADER, build_cohort
 from lossbook.streams import KeyedTable
-from lossbook.tables import ID, TABLES, schema_of
+from lossbook.tables import ID, SHEET_VERSIONS, TABLES, schema_of
 from tests.building import arrow_table, booking, by_key, frame, link, paid, received, sheet, ticket, tuples, warehouse
 
 
@@ -27,7 +28,7 @@ class Inbox:
         target = self.folder / table
         target.mkdir(parents=True, exist_ok=True)
         # Spark skips names that start with a dot, so the file appears only once it is whole.
-        pq.write_table(arrow_table(TABLES[table], list(rows)), target / ".incoming")
+        pq.write_table(arrow_table(TABLES.get(table, SHEET_VERSIONS), list(rows)), target / ".incoming")
         (target / ".incoming").rename(target / f"{len(list(target.iterdir()))}.parquet")
 
 
@@ -206,3 +207,43 @@ def test_a_file_without_a_column_stops_the_run_and_counts_once_replaced(spark, i
 
     pq.write_table(whole, second)
     assert by_key(jobs.stream_current_payments(spark, **inbox.options), "payment_id", "paid_sum") == {1: 10, 2: 20}
+
+
+def daily_sheet(name: str, *rows: tuple, **more) -> list[dict]:
+    """A daily sheet of (ticket, mark) rows."""
+    cells = ([str(ticket_id), "2026-01-05", link(ticket_id), log] for ticket_id, log in rows)
+    return [row | more for row in sheet("daily", name, list(DAILY_HEADER), *cells)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 9])
+def test_a_sheet_that_is_sent_again_shorter_replaces_the_old_one(spark, inbox, files_per_batch):
+    sent = daily_sheet("a.csv", (1, "wrong"), (2, ""), ("n/a", "")) + daily_sheet("b.csv", (3, ""), (4, "ok"))
+    again = daily_sheet("a.csv", (1, "right"), (2, "")) + daily_sheet("b.csv", (3, ""))
+    for number, rows in enumerate((sent, again), 1):
+        inbox.deliver("review_files", *rows)
+        os.utime(inbox.folder / "review_files" / f"{number}.parquet", (0, time.time() - 10 + number))
+    cohort = jobs.stream_cohort_upsert(spark, **inbox.options, files_per_batch=files_per_batch)
+    assert by_key(cohort, "ticket_id", "log", "times_listed") == {1: ("right", 1), 2: (None, 1), 3: (None, 1)}
+
+
+def test_a_higher_version_replaces_withdraws_and_releases_and_a_late_lower_one_does_nothing(spark, inbox, tmp_path):
+    def run(out_dir: str = inbox.options["out_dir"], given=inbox.options["inbox"]) -> tuple[dict, list]:
+        cohort = jobs.stream_sheet_corrections(spark, out_dir, inbox=given)
+        rejected = tuples(jobs.quarantined_sheets(spark, out_dir), "file_name", "version", "problem")
+        return by_key(cohort, "ticket_id", "log", "file_name", "version", "times_listed"), rejected
+
+    originals = daily_sheet("a.csv", (1, "ok"), (2, "ok"), version=1) + daily_sheet("b.csv", (1, ""), version=1)
+    originals += daily_sheet("c.csv", (3, "ok"), ("n/a", ""), version=1) + daily_sheet("d.csv", (4, "ok"), version=1)
+    inbox.deliver("sheet_versions", *originals)
+    cohort = {1: ("ok", "a.csv", 1, 2), 2: ("ok", "a.csv", 1, 1), 4: ("ok", "d.csv", 1, 1)}
+    assert run() == (cohort, [("c.csv", 1, "empty")])
+
+    mended, spoilt = daily_sheet("c.csv", (3, "fine"), version=3), daily_sheet("d.csv", ("?", ""), version=2)
+    inbox.deliver("sheet_versions", *daily_sheet("a.csv", version=2), *spoilt, mended[1])
+    crash_once(run, "listings")
+    inbox.deliver("sheet_versions", mended[0], *originals, *daily_sheet("c.csv", (3, "late"), (5, "late"), version=2))
+    final = {1: (None, "b.csv", 1, 1), 3: ("fine", "c.csv", 3, 1)}, [("d.csv", 2, "empty")]
+    assert run() == final
+
+    all_at_once = spark.readStream.schema(SHEET_VERSIONS).parquet(str(inbox.folder / "sheet_versions"))
+    assert run(str(tmp_path / "again"), all_at_once) == final
