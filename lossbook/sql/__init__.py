@@ -2,12 +2,13 @@
 
 Each `<subject>/<name>.sql` states one result in the most direct way, without regard for speed. A file
 that builds on other results lists them in a `-- uses:` line, where `a as b` lets the result `a` stand in
-for the table `b`. The tests hold the jobs against these.
+for the table `b`. Results in a `-- uses apart:` line keep their stand-ins to themselves. The tests hold the
+jobs against these.
 """
 
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES, _USES_APART = "-- uses:", "-- uses apart:"
 
 
 def spec_files() -> dict[str, Path]:
@@ -33,6 +34,9 @@ def with_parts(statement: str) -> str:
                         part = files[name].read_text(encoding="utf-8")
                         add_parts_of(part)
                         parts[alias or name] = part
+            elif line.startswith(_USES_APART):
+                for name in map(str.strip, line.removeprefix(_USES_APART).split(",")):
+                    parts[name] = spec_sql(name)
 
     add_parts_of(statement)
     if not parts:
