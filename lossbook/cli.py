@@ -22,15 +22,20 @@ from lossbook import (
     streams,
     study,
     thresholds,
+    warehouses,
     watchlists,
+    workflows,
 )
 from lossbook.config import Company, Period, Thresholds
 from lossbook.publishing import publish
 from lossbook.rulebook import Rulebook
 from lossbook.session import build_session
-from lossbook.tables import InputRejected
+from lossbook.tables import InputRejected, Source
 
-_MODULES = (audit, payments, labels, watchlists, ledger, attribution, sheets, study, thresholds, models, streams)
+_MODULES = (
+    audit, payments, labels, watchlists, warehouses, ledger, attribution, sheets, workflows, study, thresholds, models,
+    streams,
+)
 # Jobs that report problems, so that a scheduler should see any row with one as a failure.
 _GATES = ("validate_extracts", "reissue_review_sheets")
 
@@ -60,6 +65,10 @@ def _company(path: str) -> Company:
     return Company(**{name: tuple(v) if isinstance(v, list) else v for name, v in _settings(path).items()})
 
 
+def _source(text: str) -> Source:
+    return _settings(text) if text.endswith(".json") else text
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _OPTIONS = {
     "period": {"type": _period, "metavar": "START:END"},
@@ -67,17 +76,19 @@ _OPTIONS = {
     "thresholds": {"type": _thresholds, "metavar": "HIGH:LOW"},
     "stops": {**_DAY, "nargs": "+"},
     "company": {"type": _company, "metavar": "JSON_FILE"},
+    "warehouses": {"type": _settings, "metavar": "JSON_FILE", "help": "for each perimeter, its tables' catalog names"},
+    "buckets": {"type": int},
     "strict": {"action": "store_true"},
     "gap": {"type": Decimal},
     "method": {"choices": ["body", "top_run"]},
     "cohort": {"metavar": "PATH", "help": "cohort files as a sheet job wrote them, for the last study named"},
     "dataset": {"metavar": "PATH", "help": "a dataset that an earlier job stored"},
-    **dict.fromkeys(("studies", "details"), {"nargs": "+"}),
+    **dict.fromkeys(("studies", "details", "tables"), {"nargs": "+"}),
     **dict.fromkeys(("as_of", "today", "redo_from", "first_day", "test_from"), _DAY),
     **dict.fromkeys(("rulebook", "proposed"), {"type": _rulebook, "metavar": "JSON_FILE"}),
     **dict.fromkeys(("contracts", "limits", "window_weeks"), {"type": int, "nargs": "+"}),
     **dict.fromkeys(("reviewer", "weeks", "months", "top", "limit", "resamples", "files_per_batch"), {"type": int}),
-    **dict.fromkeys(("perimeter", "study", "inbox", "sheets_dir", "files_dir"), {}),
+    **dict.fromkeys(("perimeter", "prefix", "study", "inbox", "sheets_dir", "files_dir"), {}),
     **dict.fromkeys(("marked_dir", "results_dir", "datasets_dir"), {"help": "the --out-dir of the job before"}),
 }
 
@@ -92,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         needed = {name for name, parameter in parameters.items() if parameter.default is parameter.empty}
         command.add_argument("--out-dir", required="out_dir" in needed, help="where to store the result")
         if "source" in parameters:
-            command.add_argument("--source", default=".", help="the folder that holds <table>.parquet")
+            meaning = "the folder that holds <table>.parquet, or a .json file of each table's name in the catalog"
+            command.add_argument("--source", type=_source, default=".", help=meaning)
         for option in filter(_OPTIONS.__contains__, parameters):
             command.add_argument("--" + option.replace("_", "-"), required=option in needed, **_OPTIONS[option])
     return parser

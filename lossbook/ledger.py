@@ -152,8 +152,7 @@ def weekly_new_losses(
     company: Company = Company(),
 ) -> DataFrame:
     """One extract per week of the tickets whose loss first moved in it, as they stood when it ended."""
-    weeks = _ticket_weeks(spark, source, LedgerRun(period, as_of or period.end, company, profile))
-    first_weeks = weeks.where((F.col("min_weekly_change_counter") == 1) & period.holds("state_date"))
+    first_weeks = first_loss_weeks(spark, source, period, as_of or period.end, company, profile)
     shown = [
         "ticket_id", "state_date", "week_start", "losses", "adj_losses", "has_dispute", "category", "order_id",
         "supplier_id", "brand", "channel", "route", "owner", "team_name", "ticket_link", "problem_source",
@@ -183,9 +182,7 @@ def zero_loss_extract(
     company: Company = Company(),
 ) -> DataFrame:
     """One extract per week of new payouts that refunds offset exactly, which never show up as a loss."""
-    weeks = _ticket_weeks(spark, source, LedgerRun(period, as_of or period.end, company, profile))
-    first_weeks = weeks.where((F.col("min_weekly_change_counter") == 1) & period.holds("state_date"))
-    offset = first_weeks.where((F.col("losses") == 0) & (F.col("payout") > 0))
+    offset = zero_loss_weeks(spark, source, period, as_of or period.end, company, profile)
     work = scratch_path(spark, "zero-losses")
     offset.write.parquet(work)
     offset = spark.read.schema(offset.schema).parquet(work)
@@ -215,17 +212,7 @@ def closed_extract(
 
     This ledger looks back from the start of the month of `as_of`.
     """
-    as_of = as_of or period.end
-    run = LedgerRun(Period(as_of.replace(day=1), as_of), as_of, company, profile, resolved_in=period)
-    closed_week = F.trunc("resolve_dt", "week").alias("closed_week")
-    closed = _followed_tickets(spark, source, run).select("ticket_id", closed_week)
-    last_weeks = (
-        _ticket_weeks(spark, source, run)
-        .join(closed, "ticket_id")
-        .where(F.col("week_start") < F.col("closed_week"))
-        .withColumn("age", F.row_number().over(Window.partitionBy("ticket_id").orderBy(F.desc("week_start"))))
-        .where(F.col("age") == 1)
-    )
+    last_weeks = weeks_before_closing(spark, source, period, as_of or period.end, company, profile)
     shown = [
         "ticket_id", "closed_week", "state_date", "min_weekly_change_counter", "losses", "adj_losses", "resolve_dt",
         "category", "source", "owner", "team_name", "ticket_link",
@@ -782,6 +769,42 @@ def _ticket_weeks(spark: SparkSession, source: Source, run: LedgerRun) -> DataFr
     )
 
 
+def first_loss_weeks(
+    spark: SparkSession, source: Source, period: Period, as_of: date, company: Company, profile: LedgerProfile = WEEKLY
+) -> DataFrame:
+    """The week of each ticket's first change, if its last state lies in the period."""
+    weeks = _ticket_weeks(spark, source, LedgerRun(period, as_of, company, profile))
+    return weeks.where((F.col("min_weekly_change_counter") == 1) & period.holds("state_date"))
+
+
+def zero_loss_weeks(
+    spark: SparkSession,
+    source: Source,
+    period: Period,
+    as_of: date,
+    company: Company,
+    profile: LedgerProfile = ZERO_LOSS,
+) -> DataFrame:
+    """The first weeks that end with a payout but without a loss."""
+    first_weeks = first_loss_weeks(spark, source, period, as_of, company, profile)
+    return first_weeks.where((F.col("losses") == 0) & (F.col("payout") > 0))
+
+
+def weeks_before_closing(
+    spark: SparkSession, source: Source, period: Period, as_of: date, company: Company, profile: LedgerProfile = CLOSED
+) -> DataFrame:
+    """For each ticket resolved in the period, its last week with a change before its `closed_week`."""
+    run = LedgerRun(Period(as_of.replace(day=1), as_of), as_of, company, profile, resolved_in=period)
+    closed_week = F.trunc("resolve_dt", "week").alias("closed_week")
+    return (
+        _ticket_weeks(spark, source, run)
+        .join(_followed_tickets(spark, source, run).select("ticket_id", closed_week), "ticket_id")
+        .where(F.col("week_start") < F.col("closed_week"))
+        .withColumn("age", F.row_number().over(Window.partitionBy("ticket_id").orderBy(F.desc("week_start"))))
+        .where(F.col("age") == 1)
+    )
+
+
 def _with_details(
     spark: SparkSession, source: Source, weeks: DataFrame, company: Company, booking: bool = True, contact: bool = True
 ) -> DataFrame:

@@ -19,7 +19,7 @@ ON_ROUGH_DATA = """audit_extract review_queue refund_markers payment_markers tra
     reviewer_edit_runs editor_money_moved reconcile_corrections savings_dataset outlier_report cap_top_outliers
     bucket_review_value threshold_sweep ingest_extracts validate_extracts transfer_marks extract_period_check
     header_contract_check original_booking_candidates rebooking_chain_roots linked_ticket_cases cohorts_with_marks
-    cancelled_follow_up""".split()
+    cancelled_follow_up review_backlog""".split()
 
 
 @pytest.fixture(scope="module")
