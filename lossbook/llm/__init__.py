@@ -2,7 +2,8 @@
 
 A module starts with its job, which reads tables from a `source` folder and reports on every row. The operator
 behind it follows, and takes and returns DataFrames. Documents have a bigint `doc_id` and a string `text`; pages
-have a `url` and an `html`. Other columns pass through, except that a column named like a result is replaced.
+have a `url` and an `html`; embeddings have a `vec_id` and a `vector`. Other columns pass through, except that a
+column named like a result is replaced.
 """
 
 from pathlib import Path

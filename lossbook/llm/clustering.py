@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.vectors import as_matrix, blocks_of, is_finite, quantised
 from lossbook.session import ship_library
 from lossbook.storage import release_scratch, scratch_path
@@ -40,7 +41,7 @@ _ASSIGNED = "vec_id long, cluster int, distance long"
 
 def cluster_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """Every sound embedding's cluster and squared distance to its centroid, with the inertia and centroid's digest."""
-    embeddings = spark.read.parquet(f"{source}/embeddings.parquet").where(is_finite("embedding"))
+    embeddings = read_corpus(spark, source, "embeddings").where(is_finite("embedding"))
     vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"))
     found = cluster_vectors(vectors, DIMENSIONS, CLUSTERS, ROUNDS, SEED)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts, Words
+from lossbook.llm.corpus import read_corpus
 from lossbook.session import ship_library
 from lossbook.storage import releasing_shuffles, scratch_path
 
@@ -35,8 +36,8 @@ _FOUND = "struct<n_words: long, matches: array<struct<start: long, end: long, it
 
 def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark passages, and a digest of those items' ids."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
-    benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
+    docs = read_corpus(spark, source, "documents")
+    benchmark = read_corpus(spark, source, "benchmark")
     return find_contamination(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
         "n_words",
@@ -60,6 +61,7 @@ def find_contamination(
     Rows are judged one by one on their whole text, whatever their id, and a null text has no words. Items with
     the same id count once; an item with a null id hits words but is not listed. A benchmark of over
     `block_bytes` is joined and not broadcast, which takes three passes over the documents whatever its size.
+    Without documents there are no rows, and without items no hits. Other columns pass through whatever their names.
     """
 
     def add_span(seen: Column, span: Column) -> Column:

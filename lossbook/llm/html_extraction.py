@@ -1,18 +1,18 @@
-"""The main text of web pages, found by differencing each page against its nearest neighbour on the site.
+"""The main text of web pages, found by differencing each page against its nearest neighbours on the site.
 
 Pages that lie side by side in a host's URL tree are made from one template. Aligning their lines by
-longest common subsequence shows the template, and what is left is the page's own. Markup corrects the two
-cases that a difference gets wrong: adverts and comments that change from page to page, and paragraphs of
-a declared article that the neighbour's article happens to have too.
+longest common subsequence shows the template, and what is left is the page's own. A neighbour may also be
+another version of the same story, so a second one must agree, and one of the two must be unlike the page.
+Markup corrects the two cases that a difference gets wrong: adverts and comments that change from page to page,
+and paragraphs of a declared article that the neighbours' articles happen to have too.
 
 Only line hashes are sorted and paired. A host of any size is cut into ranges of paths for that.
 The lines themselves cross one shuffle, compressed, to meet the verdict on them.
 """
 
-import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from enum import IntFlag
 from functools import lru_cache
 from html import unescape
@@ -31,8 +31,8 @@ from lossbook.scans import SLICE, scan
 from lossbook.session import ship_library
 from lossbook.storage import releasing_shuffles, scratch_path
 
-# A neighbour that shares more of a page's text than this may be a copy of it, and a second one is asked.
-COPY_SHARE = 0.9
+# A line of this many characters is running text, which takes more evidence to delete than a label does.
+RUNNING_TEXT = 80
 
 _PAGE = ["host", "path", "digest"]
 _LINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("role", "u1")])
@@ -50,9 +50,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each page's `html` by its main `text`: its blocks in page order, one per line.
 
     `n_chars` is the length of the text in code points, and `n_template_lines` the number of lines that were
-    deleted as shared with the neighbour. A page that is alone on its host, or has no host, is judged by its
-    markup alone. A null or empty `html` gives an empty text. Rows with the same host, path and lines are one
-    page with one result, so a page is never differenced against itself. Ids play no part.
+    deleted as shared with its neighbours: the two pages before it and the two after it in the order of paths.
+    A page that is alone on its host, or has no host, is judged by its markup alone. A null or empty `html` gives
+    an empty text, a very long one is read whole, and an empty table gives no rows. Rows with the same host, path
+    and lines are one page with one result, so a page is never differenced against itself. Ids play no part, and
+    other columns pass through whatever their names.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -86,16 +88,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         outlines.withColumn(SLICE, F.spark_partition_id()).write.parquet(f"{work}/outlines")
         outlines = spark.read.parquet(f"{work}/outlines")
 
-        page = F.struct("path", "outline")
-        paired = scan(outlines, ["host"], ["path", "digest"], previous={"before": page}, following={"after": page})
-        neighbours = F.when(F.col("host") != "", F.array_compact(F.array("before", "after"))).otherwise(F.array())
+        page, before, after, order = F.col("outline"), F.col("before"), F.col("after"), ["path", "digest"]
+        paired = scan(outlines, ["host"], order, previous={"before": page}, following={"after": page})
+        two_back, two_on = {"back": F.array(page, before)}, {"on": F.array(page, after)}
+        paired = scan(paired, ["host"], order, previous=two_back, following=two_on)
+        neighbours = F.array_compact(F.concat(F.coalesce("back", F.array()), F.coalesce("on", F.array())))
+        neighbours = F.when(F.col("host") != "", neighbours).otherwise(F.array())
         paired.select(*_PAGE, choose(page, neighbours).alias("chosen")).write.parquet(f"{work}/chosen")
         chosen = spark.read.parquet(f"{work}/chosen")
 
     # The verdicts grow with the pages, and Parquet packs them too well for their file size to bound a broadcast.
     texts = (
         parsed.select("row", *_PAGE, "parsed.lines")
-        .join(chosen.hint("shuffle_hash"), _PAGE)
+        .join(chosen.hint("merge"), _PAGE)
         .withColumn("text", assemble("lines", "chosen.kept"))
     )
     extracted = (
@@ -120,37 +125,56 @@ def _parse(pages: Texts) -> pa.Array:
     return pa.array(rows, _PARSED)
 
 
-def _choose(page: dict, neighbours: list[dict]) -> tuple[np.ndarray, int]:
+def _choose(outline: bytes, neighbours: list[bytes]) -> tuple[np.ndarray, int]:
     """The numbers of the page's main lines, and how many lines the difference deleted."""
-    lines = np.frombuffer(page["outline"], _LINE)
-    prose, main, article, furniture = (lines["role"] & role.value > 0 for role in Role)
-    nearest_first = sorted(neighbours, key=lambda other: -len(os.path.commonprefix([page["path"], other["path"]])))
-    others = [np.frombuffer(other["outline"], _LINE)["hash"] for other in nearest_first]
-    deleted = template_lines(lines["hash"], lines["length"] * ~furniture, others) & ~(prose & (main | article))
-
-    kept = ~deleted & ~furniture
+    lines = np.frombuffer(outline, _LINE)
+    prose, main, article, furniture, wrapped = (lines["role"] & role.value > 0 for role in Role)
+    shared = template_lines(lines, [np.frombuffer(other, _LINE) for other in neighbours])
+    own = ~shared | prose & (main | article)
+
+    # What holds most of the page's own substance is no piece of furniture.
+    substance = lines["length"] * (own & (main | article | (lines["length"] >= RUNNING_TEXT)))
+    if substance[wrapped].sum() > substance[~furniture].sum():
+        furniture &= ~wrapped
+    kept = own & ~furniture
     declared = next((part for part in (kept & article, kept & main) if part.any()), kept)
-    return np.flatnonzero(declared).astype(np.int32), int(deleted.sum())
+    return np.flatnonzero(declared).astype(np.int32), int(np.sum(~own))
 
 
-def template_lines(hashes: np.ndarray, weights: np.ndarray, neighbours: list[np.ndarray]) -> np.ndarray:
-    """Which lines align with the nearest neighbour's. If that is nearly all of the text, the next must agree.
+def template_lines(lines: np.ndarray, neighbours: Sequence[np.ndarray]) -> np.ndarray:
+    """Which lines align with two neighbours, one of them unlike the page: at most half of the longer text is shared.
 
-    If the neighbours have all of the text, they are copies of the page and show no template.
+    A neighbour with none of the lines has another template, and one with all of the text is a copy, so neither is
+    heard. With less evidence only short lines count: those of a single unlike neighbour, or else those on which
+    several like ones all agree.
     """
-    shared = np.full(len(hashes), bool(neighbours))
+    weights = _text_lengths(lines)
+    total, heard, of_unlike = weights.sum(), [], []
     for other in neighbours:
-        shared &= aligned(hashes, other)
-        if weights[shared].sum() <= COPY_SHARE * weights.sum():
-            return shared
-    return shared & weights[~shared].any()
+        shared = aligned(lines["hash"], other["hash"])
+        common = weights[shared].sum()
+        if shared.any() and common < total:
+            heard.append(shared)
+            if 2 * common <= max(total, _text_lengths(other).sum()):
+                of_unlike.append(shared)
+    votes, is_short = np.sum(heard, axis=0), lines["length"] < RUNNING_TEXT
+    if not of_unlike:
+        return is_short & (votes == len(heard)) & (len(heard) > 1)
+    return np.any(of_unlike, axis=0) & (votes > 1 if len(heard) > 1 else is_short)
+
+
+def _text_lengths(lines: np.ndarray) -> np.ndarray:
+    """Each line's length, or 0 if its markup alone rules it out."""
+    return lines["length"] * (lines["role"] & (_IS_FURNITURE | _IS_WRAPPED) != _IS_FURNITURE)
 
 
 def aligned(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Which of our values belong to a longest common subsequence with theirs."""
-    candidates = np.flatnonzero(np.isin(ours, theirs))
-    common = np.zeros(len(ours), bool)
-    common[list(_common_positions(candidates, ours[candidates], theirs[np.isin(theirs, ours)]))] = True
+    in_both = set(ours.tolist()).intersection(theirs.tolist()).__contains__
+    common, theirs_too = (np.fromiter(map(in_both, side.tolist()), bool, len(side)) for side in (ours, theirs))
+    if not np.array_equal(ours[common], theirs[theirs_too]):
+        candidates, common = np.flatnonzero(common), np.zeros(len(ours), bool)
+        common[list(_common_positions(candidates, ours[candidates], theirs[theirs_too]))] = True
     return common
 
 
@@ -193,6 +217,8 @@ class Role(IntFlag):
     ARTICLE = 4
     # A menu, header, footer, sidebar, notice, advert, form or reader comment.
     FURNITURE = 8
+    # Furniture only by a form, or by a name around its article. Either may be a wrapper of the whole page.
+    WRAPPED = 16
 
 
 def _names(text: str) -> frozenset[str]:
@@ -217,8 +243,17 @@ _FURNITURE_WORDS = _names(
     pager pagination popup promo related replies reply respond share sharing side sidebar signup social sponsor
     sponsored subscribe topbar widget"""
 )
+# Those of them that are ordinary words too, as in "side-effects", and the words that show them to name a part.
+_AMBIGUOUS_WORDS = _names(
+    "alert complementary dialog menu modal notice related replies reply respond share sharing side social"
+)
+_LAYOUT_WORDS = _names(
+    """area article articles bar block bottom box buttons container content form inline item items left link links list
+    main media page panel post posts reader right section site slot stories this thread top unit user wrap wrapper"""
+)
+_COMMENT_WORDS = _names("comment comments disqus replies")
 _CONTENT_NAMES = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?|(main[-_]?)?content|main")
-# A class that starts with one of these describes the layout or the topic, as in "has-sidebar".
+# A name with one of these before its last word describes the layout or the topic, as in "has-sidebar".
 _QUALIFIERS = _names("category has is no tag with without")
 
 _MARKUP = re.compile(
@@ -231,9 +266,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# States of an open element, beside the roles.
-_HIDDEN, _LINK, _ARTICLE_HEADER = 16, 32, 64
-_IS_PROSE, _IS_MAIN, _IS_ARTICLE, _IS_FURNITURE = map(int, Role)
+# States of an open element, beside the roles. A suspect name may be that of a topic, and spares an article's prose.
+# Certain furniture is never a wrapper, so an article inside it is a teaser or a comment.
+_HIDDEN, _LINK, _ARTICLE_HEADER, _SUSPECT, _CERTAIN = 32, 64, 128, 256, 512
+_IS_PROSE, _IS_MAIN, _IS_ARTICLE, _IS_FURNITURE, _IS_WRAPPED = map(int, Role)
+_NOT_OWN_TEXT = _LINK | _IS_FURNITURE | _SUSPECT
 
 
 def visible_lines(html: str) -> tuple[list[str], list[int]]:
@@ -270,7 +307,7 @@ class _Page:
         state = self._stack[-1][1]
         if not state & _HIDDEN:
             self._pieces.append(unescape(text))
-            if self._only_links and not state & (_LINK | _IS_FURNITURE):
+            if self._only_links and not state & _NOT_OWN_TEXT:
                 self._only_links = not any(map(str.isalnum, self._pieces[-1]))
             self._seen |= state
 
@@ -278,7 +315,7 @@ class _Page:
         if line := " ".join("".join(self._pieces).split()):
             block, state, _ = self._stack[self._stack[-1][2]]
             in_article_prose = state & _IS_PROSE and state & (_IS_ARTICLE | _IS_MAIN)
-            is_menu = self._only_links and self._seen & (_LINK | _IS_FURNITURE) and not in_article_prose
+            is_menu = (self._only_links and self._seen & _NOT_OWN_TEXT or state & _SUSPECT) and not in_article_prose
             if is_menu or state & _ARTICLE_HEADER and block not in _HEADINGS:
                 state |= _IS_FURNITURE
             self.lines.append(line)
@@ -330,14 +367,22 @@ def _state(name: str, inherited: int, declared: int) -> int:
         return inherited
     if name not in _BLOCKS:
         return inherited | declared | (_HIDDEN if name in _UNREAD else _LINK if name == "a" else 0)
+    in_content = inherited & (_IS_ARTICLE | _IS_MAIN)
+    if name == "header" or declared & _ARTICLE_HEADER:
+        declared |= _ARTICLE_HEADER if in_content else _IS_FURNITURE
+    elif name in _FURNITURE or declared & _SUSPECT and not in_content:
+        declared |= _IS_FURNITURE
     state = inherited & ~_IS_PROSE | declared | (_IS_PROSE if name in _PROSE else 0)
+    if declared & _IS_FURNITURE:
+        state &= ~_IS_WRAPPED
     if name == "main":
-        return state & ~_IS_FURNITURE | _IS_MAIN
+        return state & ~(_IS_FURNITURE | _IS_WRAPPED | _ARTICLE_HEADER | _SUSPECT | _CERTAIN) | _IS_MAIN
     if name == "article":
-        return state | _IS_ARTICLE
-    if name == "header" or declared & _ARTICLE_HEADER:
-        return state | (_ARTICLE_HEADER if inherited & (_IS_ARTICLE | _IS_MAIN) else _IS_FURNITURE)
-    return state | (_IS_FURNITURE if name in _FURNITURE else 0)
+        is_wrapped = state & _IS_FURNITURE and not state & _CERTAIN
+        return state & ~(_ARTICLE_HEADER | _SUSPECT) | _IS_ARTICLE | (_IS_WRAPPED if is_wrapped else 0)
+    if name == "form":
+        return state | (0 if inherited & (_IS_FURNITURE | _IS_ARTICLE) else _IS_WRAPPED)
+    return state | (_CERTAIN if name in _FURNITURE else 0)
 
 
 def _declared(attributes: str) -> int:
@@ -346,19 +391,22 @@ def _declared(attributes: str) -> int:
         value = "".join(values)
         if name in ("class", "id", "role", "itemprop"):
             for label in value.split():
-                state |= _labelled(label)
+                state |= _labelled(label, name == "id")
         elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value):
             state |= _HIDDEN
     return state
 
 
 @lru_cache(maxsize=4096)
-def _labelled(label: str) -> int:
+def _labelled(label: str, is_id: bool) -> int:
+    """What a name declares. An id is often made from a heading, so all of its words may be ordinary ones."""
     words = re.findall("[a-z]+", label)
-    if not words or words[0] in _QUALIFIERS:
+    if not words or not _QUALIFIERS.isdisjoint(words[:-1]):
         return 0
-    if words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS:
-        return _IS_FURNITURE
+    if naming := _FURNITURE_WORDS.intersection((words[0], words[-1])):
+        if (is_id or naming <= _AMBIGUOUS_WORDS) and not (_FURNITURE_WORDS | _LAYOUT_WORDS).issuperset(words):
+            return _SUSPECT
+        return _IS_FURNITURE | (_CERTAIN if naming & _COMMENT_WORDS else 0)
     if "header" in (words[0], words[-1]):
         return _ARTICLE_HEADER
     return _IS_MAIN if _CONTENT_NAMES.fullmatch(label) else 0

@@ -31,8 +31,6 @@ _BLOCK_TEXTS = 1000
 _CELLS_PER_STEP = 1 << 22
 _LABEL_BITS = 63
 _MAX_DIGITS = 9
-# By how many digits a prefix may be shortened.
-_MAX_CLIMB = 3
 # As many shingles as fit the processor's cache, since each is hashed hundreds of times.
 _SHINGLES_PER_STEP = 1 << 16
 # What stands for a null id, which sorts last.
@@ -59,7 +57,8 @@ def link_similar(
 
     Words are the runs between ASCII white space, unchanged. A text shorter than `shingle_words` is one shingle.
     A null text or one without words has no links and is its own class. Repeated rows are exact copies. A null
-    id takes part, but names a class only if all its ids are null. Other columns are ignored.
+    id takes part, but names a class only if all its ids are null. A very long text is compared whole, an empty
+    table gives no rows, and other columns are ignored.
     """
     forest = forest or Forest()
     rows = _identified(docs)
@@ -241,14 +240,21 @@ class Forest:
 
     In each tree a text has a label of several MinHash digits, and the sorted labels form a prefix trie. Two
     texts of similarity s share a prefix of d digits with probability s ** d.
+
+    A crowd under a short prefix counts as near copies if at least `crowd_share` as many of its pairs stay together
+    down to the leaves as linked pairs would. At 0 every crowd does. The recall of a single link never depends on it.
+
+    Only the empty prefix gives a `recall` of 1. That is exact, as it compares all different texts, block by block.
+    Its cost grows with their square, so it is meant for a part of a corpus, or for measuring what a forest misses.
     """
 
     threshold: float = 0.8
     recall: float = 0.999
     trees: int = 32
+    crowd_share: float = 0.25
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.miss(1) <= 1 - self.recall):
+        if not (0 < self.threshold <= 1 and (self.recall == 1 or 0 < self.recall <= 1 - self.miss(1))):
             raise ValueError(f"{self.trees} trees cannot reach recall {self.recall} at threshold {self.threshold}")
 
     def miss(self, digits: int) -> float:
@@ -258,7 +264,12 @@ class Forest:
     @property
     def digits(self) -> int:
         """The length of a label: the longest prefix at which a single link is found often enough."""
-        return max(digits for digits in range(1, _MAX_DIGITS + 1) if self.miss(digits) <= 1 - self.recall)
+        return self.prefix_for(links=1)
+
+    def prefix_for(self, links: int) -> int:
+        """The longest prefix, of one digit at least, at which so many links are all found often enough."""
+        enough = (digits for digits in range(1, _MAX_DIGITS + 1) if links * self.miss(digits) <= 1 - self.recall)
+        return max(enough, default=1)
 
     @property
     def digit_bits(self) -> int:
@@ -286,7 +297,11 @@ class Forest:
         short prefix, but they part far sooner on the way down to the leaves than linked texts would, and stay.
         """
         spark = labelled.sparkSession
-        shortest = max(1, self.digits - _MAX_CLIMB)
+        count, lowest = labelled.agg(F.count("*"), F.min("node")).first()
+        if self.recall == 1:
+            return labelled.select("node", F.array(F.lit(lowest).cast("long")).alias("leaders"))
+        # No text has more links than there are other texts, so none needs a shorter prefix than this.
+        shortest = self.prefix_for(links=max(count - 1, 1))
         leaves = labelled.select("node", F.posexplode("labels").alias("tree", "label"))
         leaves = leaves.withColumn("root", self._prefix(shortest))
         shared_roots = leaves.groupBy("tree", "root").count().where(F.col("count") > 1)
@@ -312,7 +327,7 @@ class Forest:
         missed_one_deeper = F.pow(1 - F.pow(F.lit(self.threshold), digits + 1), F.lit(self.trees))
         falls_short = (texts - 1) * missed_one_deeper > 1 - self.recall
         leaf_pairs_if_linked = texts * (texts - 1.0) * F.pow(F.lit(self.threshold), self.digits - digits)
-        looks_linked = F.col("leaf_pairs") >= leaf_pairs_if_linked / 4
+        looks_linked = F.col("leaf_pairs") >= leaf_pairs_if_linked * self.crowd_share
         stops = trie.where((texts > 1) & ((digits == self.digits) | (falls_short & looks_linked)))
 
         reached = (

@@ -3,13 +3,14 @@
 Within each document, every window of lines selects the k-gram of lines with the lowest hash. Equal windows
 select the same one, so a repeated run always has a fingerprint that occurs twice. The positions of those
 fingerprints are joined, extended to both sides, and matched with the first position that extends alike.
-Runs too short to fill a window, such as single lines, are not winnowed: each is its own fingerprint.
+What that leaves of runs too short to fill a window, such as single lines, is then looked up directly.
 No position is ever paired with more than that one, so a passage in every document costs one row per copy.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.hot_keys import salted_lookup
 from lossbook.storage import releasing_shuffles, scratch_path
 
 _DOCUMENT = ["doc", "text_hash"]
@@ -37,7 +38,8 @@ def remove_repeated_lines(
 
     Every row is returned with its new `text`, the `n_lines` it had and `n_removed_lines`. A null text stays
     null; like an empty one it has no lines. Null ids come last, different texts under one id are ordered by
-    their hash, and rows with the same id and text are one document with one result.
+    their hash, and rows with the same id and text are one document with one result. A very long text is judged
+    whole, an empty table gives no rows, and other columns pass through whatever their names.
     """
     n_lines = F.when(F.col("row.text") != "", F.size(F.split("row.text", "\n"))).otherwise(0)
     cleaned = (
@@ -50,12 +52,17 @@ def remove_repeated_lines(
 
 
 def without_repeated_lines(
-    docs: DataFrame, *, min_run: int = 3, gram: int = 2, min_words: int = 6, min_copies: int = 10
+    docs: DataFrame, *, word_floor: int = 1, min_run: int = 3, gram: int = 2, min_words: int = 6, min_copies: int = 10
 ) -> DataFrame:
-    """The documents with the texts of `remove_repeated_lines`, except those that it leaves without a word."""
+    """The documents with the texts of `remove_repeated_lines`, but for those it empties or takes below `word_floor`."""
+
+    def has_words(text: str, count: int) -> Column:
+        return F.col(text).rlike(rf"\A(?:\s*+\S++){{{count}}}")
+
+    is_remnant = ~has_words("text", 1) | (has_words("row.text", word_floor) & ~has_words("text", word_floor))
     return (
         _cleaned(docs, min_run, gram, min_words, min_copies)
-        .where(F.col("deleted").isNull() | F.col("text").rlike(r"\S"))
+        .where(F.col("deleted").isNull() | ~is_remnant)
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )
@@ -73,36 +80,42 @@ def _cleaned(docs: DataFrame, min_run: int, gram: int, min_words: int, min_copie
         F.xxhash64("text").alias("text_hash"),
     )
 
+    def stored(result: DataFrame, name: str) -> DataFrame:
+        result.write.parquet(f"{work}/{name}")
+        return spark.read.schema(result.schema).parquet(f"{work}/{name}")
+
+    def lines_of(runs: DataFrame) -> DataFrame:
+        return runs.select(*_DOCUMENT, F.explode(F.sequence("start", "last")).alias("line"))
+
+    def by_document(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("deleted"))
+
+    place, copies = F.struct(*_DOCUMENT, "start"), F.col("copies")
+    first_and_copies, is_later = [F.min(place).alias("first"), F.count("*").alias("copies")], place > F.col("first")
     with releasing_shuffles(spark):
-        rows.select(*_DOCUMENT, _lines(F.col("row.text"), min_words).alias("lines")).write.parquet(f"{work}/lines")
-        hashed = spark.read.parquet(f"{work}/lines")
-        _fingerprints(hashed, min_run, gram).write.parquet(f"{work}/fingerprints")
-        fingerprints = spark.read.parquet(f"{work}/fingerprints")
+        hashed = stored(rows.select(*_DOCUMENT, _lines(F.col("row.text"), min_words).alias("lines")), "lines")
+        fingerprints = stored(_fingerprints(hashed, min_run, gram), "fingerprints")
 
         # Here and below, a rebalance parts an aggregate from its join, which lets Spark split a hot passage.
         shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
         matches = fingerprints.join(shared.hint("rebalance"), "fingerprint", "left_semi")
-        matches.select(*_DOCUMENT, "fingerprint", F.inline(_extensions(min_run, gram))).write.parquet(f"{work}/runs")
-        runs = spark.read.parquet(f"{work}/runs").withColumn("is_long", F.lit(True))
+        runs = stored(matches.select(*_DOCUMENT, "fingerprint", F.inline(_extensions(min_run, gram))), "runs")
+        firsts = runs.groupBy("fingerprint", "run").agg(*first_and_copies).where(copies > 1)
+        later = runs.join(firsts.hint("rebalance"), ["fingerprint", "run"]).where(is_later)
+        deleted = stored(by_document(lines_of(later)), "winnowed")
 
         if min_run > 1:
-            short = hashed.select(*_DOCUMENT, F.inline(_short_runs(min_run, min_words)))
-            repeated = short.groupBy("run").count().where(F.col("count") > 1)
             # Rows with the same id and text are one document, and must not make its lines look frequent.
-            short.join(repeated.hint("rebalance"), "run", "left_semi").distinct().write.parquet(f"{work}/short-runs")
-            runs = runs.unionByName(spark.read.parquet(f"{work}/short-runs").withColumn("fingerprint", F.col("run")))
-
-        place = F.struct(*_DOCUMENT, "start")
-        firsts = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-        deleted = (
-            runs.join(firsts.where(F.col("copies") > 1).hint("rebalance"), ["fingerprint", "run"])
-            .where((place > F.col("first")) & (F.col("is_long") | (F.col("copies") >= min_copies)))
-            .select(*_DOCUMENT, F.explode(F.sequence("start", "last")).alias("line"))
-            .groupBy(*_DOCUMENT)
-            .agg(F.collect_set("line").alias("deleted"))
-        )
-        deleted.write.parquet(f"{work}/deleted")
-        deleted = spark.read.parquet(f"{work}/deleted")
+            hashed = hashed.dropDuplicates(_DOCUMENT).join(deleted.hint("merge"), _DOCUMENT, "left")
+            hashed = stored(hashed.select(*_DOCUMENT, _with_open_marks().alias("lines")), "open-lines")
+            short = hashed.select(*_DOCUMENT, F.inline(_short_runs(min_run, min_words)))
+            # Every copy counts, but only those that winnowing has left open are looked up.
+            firsts = short.groupBy("run").agg(*first_and_copies, F.count_if("is_open").alias("key_rows"))
+            firsts = stored(firsts.where((copies > 1) & (F.col("key_rows") > 0)), "short-runs")
+            later = salted_lookup(short.where(F.col("is_open")), firsts, "run", place)
+            later = later.where(is_later & (F.col("is_long") | (copies >= min_copies)))
+            winnowed = deleted.select(*_DOCUMENT, F.explode("deleted"))
+            deleted = stored(by_document(lines_of(later).union(winnowed)), "deleted")
 
     def without_deleted(lines: Column) -> Column:
         kept = F.array_except(_starts(lines, 1), F.col("deleted"))
@@ -111,7 +124,7 @@ def _cleaned(docs: DataFrame, min_run: int, gram: int, min_words: int, min_copie
     # As the argument of a lambda the lines are split once, and not again for every line that is kept.
     shortened = F.transform(F.array(F.split("row.text", "\n")), without_deleted)[0]
     # The deleted lines grow with the corpus, and Parquet packs them too well for their file size to bound a broadcast.
-    marked = rows.join(deleted.hint("shuffle_hash"), _DOCUMENT, "left")
+    marked = rows.join(deleted.hint("merge"), _DOCUMENT, "left")
     return marked.withColumn("text", F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(shortened))
 
 
@@ -148,8 +161,16 @@ def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
     return with_grams.select(*_DOCUMENT, F.inline(F.transform(minima, described)))
 
 
+def _with_open_marks() -> Column:
+    """The `lines`, each saying whether it `is_open`: not among the `deleted` ones."""
+    deleted = F.coalesce("deleted", F.array())
+    by_number = F.map_from_arrays("lines.number", "lines"), F.map_from_arrays(deleted, deleted)
+    marked = F.map_zip_with(*by_number, lambda _, line, gone: line.withField("is_open", gone.isNull()))
+    return F.sort_array(F.array_compact(F.map_values(marked)))
+
+
 def _short_runs(min_run: int, min_words: int) -> Column:
-    """Every run of fewer than `min_run` lines, and whether it `is_long` in words."""
+    """Every run of fewer than `min_run` lines, whether it `is_long` in words, and whether any of it `is_open`."""
 
     def runs_of(width: int) -> Column:
         def run_from(start: Column) -> Column:
@@ -159,6 +180,7 @@ def _short_runs(min_run: int, min_words: int) -> Column:
                 lines[0].number.alias("start"),
                 lines[-1].number.alias("last"),
                 (sum(line.words for line in lines) >= min_words).alias("is_long"),
+                F.array_max(F.array(*(line.is_open for line in lines))).alias("is_open"),
             )
 
         return F.transform(_starts(F.col("lines"), width), run_from)

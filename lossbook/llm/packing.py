@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.tokenizing import ID, Encoder, vocabulary_file
 from lossbook.session import ship_library
 from lossbook.storage import scratch_path
@@ -41,7 +42,7 @@ _free = attrgetter("free")
 
 def pack_documents(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 ids, and list each piece with a checksum of its packed ids."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     encoder = Encoder.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
     return as_pieces(pack_sequences(docs, encoder, end_id=END_ID)).drop("ids")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import WHITE_SPACE, Texts, Words, byte_set
+from lossbook.llm.corpus import read_corpus
 from lossbook.session import ship_library
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,8 +51,8 @@ _MEASURED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 
 def judge_document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Learn quality from the labelled documents, and give every document its counts and verdict."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
-    labels = spark.read.parquet(f"{source}/labels.parquet")
+    docs = read_corpus(spark, source, "documents")
+    labels = read_corpus(spark, source, "labels")
     judged = score_quality(docs, train_quality_model(docs, labels))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
 
@@ -108,7 +109,7 @@ def score_quality(
     - `kept`: not `base_failed`, and the model's `quality_score` is at least `min_score`.
 
     Rows are judged one by one on their whole text, whatever their id and however often they come. A null or
-    empty text counts 0 throughout.
+    empty text counts 0 throughout. An empty table gives no rows; other columns pass through whatever their names.
     """
     ship_library(docs.sparkSession)
     return docs.withColumns(_judgement(model, min_words, max_repeat_percent, min_score))

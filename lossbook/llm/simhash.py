@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lossbook.graphs import connected_components
 from lossbook.llm.arrays import changes, pair_hashes
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.hot_keys import salted_lookup
 from lossbook.session import ship_library
 from lossbook.storage import releasing_shuffles, scratch_path
@@ -42,7 +43,7 @@ _MAX_GRIDS = 64
 
 def link_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the lowest id that it reaches through fingerprints nearby."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     in_hex = F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0")
     return link_fingerprints(with_fingerprints(docs)).withColumn("fingerprint", in_hex)
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts, Words, changes, mix, pair_hashes
+from lossbook.llm.corpus import read_corpus
 from lossbook.session import ship_library
 from lossbook.storage import releasing_shuffles, scratch_path
 
@@ -44,7 +45,7 @@ _RUN_SALT = np.uint64(0xD6E8FEB86659FD93)
 
 def dedup_substrings(spark: SparkSession, source: str) -> DataFrame:
     """For every document, how many words lie in 20-word passages seen before, and a digest of the other words."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     cleaned = remove_repeated_passages(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     # The pattern passes over single spaces, which are most of the white space and need no change.
     kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
@@ -61,7 +62,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 20, anchor_words:
     Every row is returned with its new `text`, the `n_words` it had, `n_removed`, and `removed_spans` of words
     [start, end). A removed word takes the white space after it along; all else stays as it was. A null text
     stays null and has no words. Null ids come last, different texts under one id are ordered by their hash,
-    and rows with the same id and text are one document with one result.
+    and rows with the same id and text are one document with one result. A very long text is judged whole, an
+    empty table gives no rows, and other columns pass through whatever their names.
     """
     if window < 1 or anchor_words < 1:
         raise ValueError("window and anchor_words must be positive")

@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lossbook.llm import arrays
 from lossbook.llm.arrays import Texts
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.tokenizing import ChunkMemo, vocabulary_file
 from lossbook.session import ship_library
 
@@ -30,7 +31,7 @@ UNKNOWN_PENALTY = 10.0
 
 def count_document_tokens(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's length in unigram tokens."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     vocabulary = UnigramVocabulary.from_file(vocabulary_file(VOCABULARY, tokenizer_dir))
     return count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
 
@@ -39,6 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: "UnigramVocabulary") -> DataFrame:
     """Add `n_tokens`, the length of each whole text without start or end tokens, in one pass without a shuffle.
 
     Rows are counted one by one, whatever their id and however often they come. A null or empty text has 0.
+    An empty table gives no rows, and other columns pass through whatever their names.
     """
     ship_library(docs.sparkSession)
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lossbook import InputRejected
 from lossbook.llm.arrays import SLICE_BYTES, bounds_of, even_spans
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.tokenizing import ID, Encoder, vocabulary_file
 from lossbook.session import ship_library
 from lossbook.storage import arrow_path, hadoop_path, names_in, scratch_path
@@ -52,7 +53,7 @@ def store_token_ids(
     spark: SparkSession, source: str, out_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents' ids to the store `<out_dir>/tokens`, and list each document as it is read back."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     encoder = Encoder.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
     path = f"{out_dir or scratch_path(spark, 'output')}/tokens"
     write_token_store(docs, encoder, path, end_id=END_ID)
@@ -74,6 +75,7 @@ def write_token_store(
     Each document's ids end with `end_id`; a null or empty text is just that. The dictionary is trained on at
     most `training_documents` short documents. Every row is stored: rows with the same `doc_id` are ordered by
     a hash of their text, and null ids come last. Other columns are ignored, and no documents give no shards.
+    A very long text is encoded whole, as one frame.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lossbook import InputRejected
 from lossbook.llm.arrays import ranges
+from lossbook.llm.corpus import read_corpus
 from lossbook.session import ship_library
 from lossbook.storage import application_folder, arrow_path, scratch_path
 
@@ -50,7 +51,7 @@ _FIT = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 
 def judge_page_urls(spark: SparkSession, source: str, *, rules: DataFrame | None = None) -> DataFrame:
     """The verdict on every page's URL. A URL that no rule fits is allowed."""
-    pages = spark.read.parquet(f"{source}/pages.parquet")
+    pages = read_corpus(spark, source, "pages")
     if rules is None:
         rules = spark.createDataFrame(DEFAULT_RULES, "host string, path string, verdict string")
     return filter_urls(pages.select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
@@ -77,7 +78,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", m
     Rows are judged one by one, however often they come. A null URL, or one without `://`, has an empty host
     and path and fits nothing. A rule's null path is empty, a rule without a host or verdict is ignored, and one
     listed with both verdicts blocks. Rules that take more than `max_bytes` are not copied to the executors but
-    joined with the different URLs.
+    joined with the different URLs. A very long URL is judged whole, an empty table gives no rows, and other columns
+    pass through whatever their names.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

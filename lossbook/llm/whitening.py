@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.spectra import Spectrum
 from lossbook.llm.vectors import as_matrix, as_vectors, blocks_of, is_finite, quantised
 from lossbook.session import ship_library
@@ -40,7 +41,7 @@ def whiten_embeddings(spark: SparkSession, source: str) -> DataFrame:
     The fit takes each of the `n` different rounded vectors once, so copies do not tilt it. `deviation` is a vector's
     squared distance from the mean times `n` squared. It is exact, or null where it does not fit a bigint.
     """
-    embeddings = spark.read.parquet(f"{source}/embeddings.parquet").where(is_finite("embedding"))
+    embeddings = read_corpus(spark, source, "embeddings").where(is_finite("embedding"))
     vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"))
     path = scratch_path(spark, "different-vectors")
     with releasing_shuffles(spark):

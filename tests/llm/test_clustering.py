@@ -80,7 +80,7 @@ def test_separate_clusters_need_few_distances(monkeypatch):
     assert 0 < sum(computed) < 0.05 * len(vectors) * len(positions)
 
 
-@pytest.mark.parametrize(("clusters", "rounds", "partitions"), [(7, 4, 1), (7, 4, 9), (1, 2, 2), (3, 0, 2), (400, 30, 3)])
+@pytest.mark.parametrize("clusters, rounds, partitions", [(7, 4, 1), (7, 4, 9), (1, 2, 2), (3, 0, 2), (400, 30, 3)])
 def test_odd_rows_cluster_as_under_lloyd(spark, clusters, rounds, partitions):
     rng = np.random.default_rng(2)
     sound = [(number, vector) for number, vector in enumerate(rng.integers(-5, 5, (200, 3)).tolist())]

@@ -2,6 +2,8 @@
 
 import html
 import re
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -25,6 +27,31 @@ def extracted(spark, pages: list[tuple]) -> list[str]:
     return [row.text for row in extract_main_text(rows).orderBy("page_id").collect()]
 
 
+def plain_alignment(ours: list, theirs: list) -> set[int]:
+    """Our positions in a longest common subsequence, from the full table."""
+    best = [[()] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+    for i, j in np.ndindex(len(ours), len(theirs)):
+        matched = (*best[i][j], i) if ours[i] == theirs[j] else ()
+        best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], matched, key=len)
+    return set(best[-1][-1])
+
+
+def plain_difference(lines: list[str], neighbours: list[list[str]]) -> list[str]:
+    heard = []
+    for other in neighbours:
+        if 0 < len(shared := plain_alignment(lines, other)) < len(lines):
+            longer = max(len("".join(lines)), len("".join(other)))
+            heard.append((shared, 2 * sum(len(lines[at]) for at in shared) <= longer))
+
+    def is_template(at: int) -> bool:
+        agreeing, is_short = [is_unlike for shared, is_unlike in heard if at in shared], len(lines[at]) < 80
+        if any(is_unlike for _, is_unlike in heard):
+            return any(agreeing) and (len(agreeing) > 1 or len(heard) == 1 and is_short)
+        return is_short and len(agreeing) == len(heard) > 1
+
+    return [line for at, line in enumerate(lines) if not is_template(at)]
+
+
 @pytest.mark.parametrize(
     "markup, lines",
     [
@@ -47,12 +74,9 @@ def test_lines_that_are_not_furniture(markup, lines):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 5), max_size=14))
 def test_alignment_is_a_longest_common_subsequence(ours, theirs):
-    table = np.zeros((len(ours) + 1, len(theirs) + 1), int)
-    for i, j in np.ndindex(len(ours), len(theirs)):
-        table[i + 1, j + 1] = max(table[i, j + 1], table[i + 1, j], table[i, j] + (ours[i] == theirs[j]))
     common = np.array(ours)[aligned(np.array(ours), np.array(theirs))]
     rest = iter(theirs)
-    assert len(common) == table[-1, -1] and all(value in rest for value in common)
+    assert len(common) == len(plain_alignment(ours, theirs)) and all(value in rest for value in common)
 
 
 def test_differencing_alone_strips_each_section_of_a_large_host(spark):
@@ -104,3 +128,61 @@ def test_the_job_returns_the_articles_of_the_sample(spark, data_root):
 
     expected = {page.page_id: article(page.html) for page in spark.read.parquet(f"{folder}/pages.parquet").collect()}
     assert {row.page_id: row.text for row in extract_page_texts(spark, folder).collect()} == expected
+
+
+STORY = [f"On day {day} the council met and talked for hours about the bridge, and decided nothing." for day in (1, 2)]
+ARTICLE = f"<article><h1>Bridge</h1><p>{STORY[0]}</article>"
+
+
+def test_a_name_or_a_wrapper_never_deletes_the_article(spark):
+    whole, teaser = ["Bridge", STORY[0]], "<article><p>Read this too</article>"
+    cases = {
+        f'<div class="layout-with-sidebar">{ARTICLE}<div class="sidebar">Links</div></div>': whole,
+        f'<div class="sidebar-layout">{ARTICLE}<aside>{teaser}</aside></div><div>Imprint</div>': whole,
+        f"<form><nav>Home</nav>{ARTICLE}<div id=comments>{teaser}</div></form>": whole,
+        f'<div class="sidebar">{teaser}</div>{ARTICLE}': whole,
+        ARTICLE.replace("<article>", '<article class="notice">'): whole,
+        f"<form><div class=menu>Home</div><p>{STORY[0]}</form>": whole[1:],
+        "<form><p>Sign in</form>": [],
+        '<article><section id="side-effects"><h2>A</h2><p>b</section><section class="related-work"><p>c</section>'
+        '<section id="informed-consent"><p>d</section><div class="share-on-the-web">Share</div>'
+        '<div class="related-posts"><p>More</div><div class="ad-wide"><p>Buy</div><form><p>Join</form>': list("Abcd"),
+    }
+    assert extracted(spark, [(None, markup) for markup in cases]) == list(map("\n".join, cases.values()))
+
+
+def test_versions_of_one_story_keep_it(spark):
+    def version(host: str, day: str) -> tuple[str, str]:
+        return f"http://{host}/story/{day}", bare_page("a", "Bridge", *STORY, f"Updated on {day}")
+
+    days = ("Friday", "Monday", "Sunday")
+    pages = [version(host, day) for host in ("two", "three", "site") for day in days][1:]
+    pages += [(f"http://site/{name}", bare_page("a", name)) for name in ("about", "weather")]
+    texts = extracted(spark, pages)
+    assert all("\n".join(STORY) in text for text in texts[:5])
+    assert texts[5:] == [*("\n".join(["Bridge", *STORY, f"Updated on {day}"]) for day in days), "about", "weather"]
+
+
+def test_differencing_recovers_the_sample_s_articles_from_bare_markup_as_plain_pairing_does(spark, data_root):
+    """The sample's templates do not go with its hosts, so each template is given a host of its own here."""
+    sites = defaultdict(list)
+    for page in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").collect():
+        body = page.html.partition("<body>")[2]
+        lines, article = (
+            [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", part) if block.strip()]
+            for part in (body, body.partition("<article>")[2].partition("</article>")[0])
+        )
+        sites[zlib.crc32(body.partition("</nav>")[0].encode())].append((f"/{page.page_id}", lines, article))
+
+    pages, expected, articles = [], [], []
+    for host, site in sites.items():
+        site.sort()
+        for at, (path, lines, article) in enumerate(site):
+            beside = [other for _, other, _ in site[max(at - 2, 0) : at] + site[at + 1 : at + 3]]
+            pages.append((f"http://{host}{path}", "".join(f"<div>{html.escape(line)}</div>" for line in lines)))
+            expected.append("\n".join(plain_difference(lines, beside)))
+            articles.append("\n".join(article))
+    texts = extracted(spark, pages)
+    # Of several longest common subsequences any may be found, but all have the same length.
+    assert [text.count("\n") for text in texts] == [text.count("\n") for text in expected]
+    assert np.mean([text == article for text, article in zip(texts, articles)]) > 0.8

@@ -108,3 +108,15 @@ def test_near_copies_shorten_their_prefix_and_pairs_and_boilerplate_do_not(spark
     assert {row.node: set(row.leaders) for row in led} == {node: {10} for node, _ in copies}
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(threshold=0.1, trees=4)
+
+
+def test_the_climb_follows_the_target_and_a_recall_of_one_misses_nothing(spark):
+    forest = Forest()
+    assert [forest.prefix_for(links) for links in (1, 10**4, 10**6, 10**10)] == [7, 4, 3, 2]
+
+    rng = random.Random(6)
+    originals = [prose(rng, 14, 10**6) for _ in range(60)]
+    # Each pair lies right at the threshold, where a single tree would miss one in five or more.
+    texts = [" ".join(own[:length]) for own in originals for length in (14, 12)] + ODD_TEXTS
+    linked = link_similar(documents(spark, texts), forest=Forest(recall=1, trees=1), block_shingles=300)
+    assert sorted(linked.collect()) == brute_force(dict(enumerate(texts)))
