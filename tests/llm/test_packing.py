@@ -87,3 +87,18 @@ def test_the_sample_needs_less_than_one_percent_padding(spark, data_root):
     rows = pack_documents(spark, str(data_root / "sf0.01")).collect()
     assert sum(row.length for row in rows) == sum({row.doc_id: row.doc_tokens for row in rows}.values())
     assert sum(row.length for row in rows) > 0.99 * 4096 * len({row.sequence_id for row in rows})
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 9), max_size=40), st.integers(1, 5))
+def test_placement_equals_searching_all_open_windows(lengths, open_windows):
+    loads, emitted = [], []
+    for length in lengths:
+        fullest_with_room = max((load for load in loads if load + length <= 10), default=0)
+        if fullest_with_room:
+            loads.remove(fullest_with_room)
+        elif len(loads) == open_windows:
+            emitted.append(loads.pop(loads.index(max(loads))))
+        (emitted if fullest_with_room + length == 10 else loads).append(fullest_with_room + length)
+
+    assert list(map(sum, sizes(best_fit(pieces(*lengths), 10, open_windows, 10)))) == emitted + sorted(loads)[::-1]

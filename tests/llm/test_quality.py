@@ -98,3 +98,17 @@ def test_conflicting_labels_count_as_bad_and_no_rows_give_none(spark):
     model = train_quality_model(docs, spark.createDataFrame([(0, 1), (0, 0), (0, 0)], LABELS))
     assert score_quality(docs, model).first().quality_score < 0.5
     assert score_quality(docs.limit(0), model).collect() == []
+
+
+def test_flat_scoring_equals_walking_each_tree_row_by_row():
+    rng = np.random.default_rng(3)
+    features = rng.integers(0, 6, (300, 3)).astype(float)
+    trees = Boosting(trees=10).fit(features, (features.sum(axis=1) + rng.normal(size=300) > 7) * 1.0, [0, 1, 0])
+
+    def leaf_value(row: np.ndarray, node: int) -> float:
+        if trees.left[node] == node:
+            return trees.value[node]
+        return leaf_value(row, (trees.left if row[trees.feature[node]] <= trees.threshold[node] else trees.right)[node])
+
+    margins = np.array([trees.bias + sum(leaf_value(row, root) for root in trees.roots) for row in features])
+    assert np.allclose(trees.probability(features), 1 / (1 + np.exp(-margins)))

@@ -1,5 +1,7 @@
 """All URLs here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,23 @@ def test_no_rules_no_pages_and_faulty_rules(spark):
 
 def test_the_job_equals_its_sql(spark, data_root):
     assert_matches_spec(judge_page_urls(spark, str(data_root / "sf0.1")), "url_verdicts", data_root / "sf0.1")
+
+
+def test_random_urls_get_the_rule_that_trying_all_rules_gives(spark):
+    rng = random.Random(0)
+
+    def place() -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 3)))
+        return host, "/" + "".join(rng.choices("x/é", k=rng.randrange(4)))
+
+    rules, urls = {place(): rng.choice(["allow", "block"]) for _ in range(60)}, [place() for _ in range(1000)]
+
+    def judged(host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        return ("".join(best), rules[best]) if best else (None, "allow")
+
+    pages = spark.createDataFrame([(f"http://{host}{path}",) for host, path in urls], "url string")
+    found = filter_urls(pages, spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], RULES))
+    verdicts = {(row.host, row.path): (row.rule, row.verdict) for row in found.collect()}
+    assert verdicts == {url: judged(*url) for url in urls}
