@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lossbook.llm.arrays import Texts
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.url_filter import url_host, url_path
 from lossbook.scans import SLICE, scan
 from lossbook.session import ship_library
@@ -42,7 +43,7 @@ _CHOSEN = pa.struct([("kept", pa.list_(pa.int32())), ("deleted", pa.int64())])
 
 def extract_page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
-    pages = spark.read.parquet(f"{source}/pages.parquet")
+    pages = read_corpus(spark, source, "pages")
     return extract_main_text(pages.select("page_id", "url", "html"))
 
 
@@ -119,7 +120,7 @@ def _parse(pages: Texts) -> pa.Array:
     for html in pages.column().view(pa.binary()).to_pylist():
         lines, roles = visible_lines(html.decode(errors="replace"))
         outline = np.array(list(zip(map(xxhash.xxh3_64_intdigest, lines), map(len, lines), roles)), _LINE)
-        is_furniture = (outline["role"] & Role.FURNITURE.value).tolist()
+        is_furniture = (_text_lengths(outline) == 0).tolist()
         text = "\n".join("" if dropped else line for line, dropped in zip(lines, is_furniture))
         rows.append((compress(text.encode()), outline.tobytes()))
     return pa.array(rows, _PARSED)

@@ -36,10 +36,14 @@ def plain_alignment(ours: list, theirs: list) -> set[int]:
     return set(best[-1][-1])
 
 
-def plain_difference(lines: list[str], neighbours: list[list[str]]) -> list[str]:
+def plain_difference(lines: list[str], neighbours: list[list[str]]) -> str | None:
+    """The page's own lines, or None if an alignment is not unique, since then any may be found."""
     heard = []
     for other in neighbours:
-        if 0 < len(shared := plain_alignment(lines, other)) < len(lines):
+        shared = plain_alignment(lines, other)
+        if shared != {len(lines) - 1 - at for at in plain_alignment(lines[::-1], other[::-1])}:
+            return None
+        if 0 < len(shared) < len(lines):
             longer = max(len("".join(lines)), len("".join(other)))
             heard.append((shared, 2 * sum(len(lines[at]) for at in shared) <= longer))
 
@@ -49,7 +53,7 @@ def plain_difference(lines: list[str], neighbours: list[list[str]]) -> list[str]
             return any(agreeing) and (len(agreeing) > 1 or len(heard) == 1 and is_short)
         return is_short and len(agreeing) == len(heard) > 1
 
-    return [line for at, line in enumerate(lines) if not is_template(at)]
+    return "\n".join(line for at, line in enumerate(lines) if not is_template(at))
 
 
 @pytest.mark.parametrize(
@@ -167,7 +171,7 @@ def test_differencing_recovers_the_sample_s_articles_from_bare_markup_as_plain_p
     """The sample's templates do not go with its hosts, so each template is given a host of its own here."""
     sites = defaultdict(list)
     for page in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").collect():
-        body = page.html.partition("<body>")[2]
+        body = page.html.partition("<body>")[2].replace(page.url.split("/")[2], "this host")
         lines, article = (
             [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", part) if block.strip()]
             for part in (body, body.partition("<article>")[2].partition("</article>")[0])
@@ -180,9 +184,8 @@ def test_differencing_recovers_the_sample_s_articles_from_bare_markup_as_plain_p
         for at, (path, lines, article) in enumerate(site):
             beside = [other for _, other, _ in site[max(at - 2, 0) : at] + site[at + 1 : at + 3]]
             pages.append((f"http://{host}{path}", "".join(f"<div>{html.escape(line)}</div>" for line in lines)))
-            expected.append("\n".join(plain_difference(lines, beside)))
+            expected.append(plain_difference(lines, beside))
             articles.append("\n".join(article))
     texts = extracted(spark, pages)
-    # Of several longest common subsequences any may be found, but all have the same length.
-    assert [text.count("\n") for text in texts] == [text.count("\n") for text in expected]
+    assert all(plain in (None, text) for text, plain in zip(texts, expected)) and expected.count(None) < len(texts) / 10
     assert np.mean([text == article for text, article in zip(texts, articles)]) > 0.8
