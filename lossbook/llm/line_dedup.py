@@ -10,6 +10,7 @@ No position is ever paired with more than that one, so a passage in every docume
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.hot_keys import salted_lookup
 from lossbook.storage import releasing_shuffles, scratch_path
 
@@ -19,7 +20,7 @@ _PADDING = " \t\v\f\r"
 
 def dedup_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines that occurred before, apart from repeats that are both short and rare."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = read_corpus(spark, source, "documents")
     return remove_repeated_lines(docs.select("doc_id", "text")).select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
@@ -175,12 +176,14 @@ def _short_runs(min_run: int, min_words: int) -> Column:
     def runs_of(width: int) -> Column:
         def run_from(start: Column) -> Column:
             lines = [F.col("lines")[start + step] for step in range(width)]
+            # A blank line between two deleted ones may still stand.
+            has_blank = lines[-1].number - lines[0].number >= width
             return F.struct(
                 F.xxhash64(*(line.hash for line in lines)).alias("run"),
                 lines[0].number.alias("start"),
                 lines[-1].number.alias("last"),
                 (sum(line.words for line in lines) >= min_words).alias("is_long"),
-                F.array_max(F.array(*(line.is_open for line in lines))).alias("is_open"),
+                F.array_max(F.array(has_blank, *(line.is_open for line in lines))).alias("is_open"),
             )
 
         return F.transform(_starts(F.col("lines"), width), run_from)
