@@ -3,12 +3,18 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but the last
 return the documents that go on, with the columns they came with. `run` stores every stage as Parquet
 before the next reads it, so a lost executor costs its own tasks and not the stages before.
+
+Every stage works on whole texts however long, takes an empty table to an empty one, and lets columns of any
+other name pass through.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import packing
+from lossbook.llm.corpus import read_corpus
 from lossbook.llm.decontamination import drop_contaminated
 from lossbook.llm.jaccard_join import drop_near_duplicates
 from lossbook.llm.line_dedup import without_repeated_lines
@@ -16,34 +22,55 @@ from lossbook.llm.quality import drop_low_quality, train_quality_model
 from lossbook.llm.tokenizing import Encoder, vocabulary_file
 from lossbook.storage import releasing_shuffles, scratch_path
 
+# The quality rules ask for this many words, and what line dedup leaves of a document must still have them.
+WORD_FLOOR = 50
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules, or trees learnt from the table `labels`, reject."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    """Drop the documents that the fixed rules, or trees learnt from the table `labels`, reject.
+
+    A null or empty text is too short. Rows are judged one by one, whatever their id and however often they come.
+    """
+    labels = read_corpus(spark, sf_dir, "labels")
     return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete long or frequent repeats of lines, drop the documents that this empties, and update `n_chars`."""
-    cleaned = without_repeated_lines(docs)
+    """Delete long or frequent repeats of lines, drop the documents that this leaves too short, and update `n_chars`.
+
+    The lowest id keeps a line, and a null id comes last. A null or empty text stays as it is. A repeated row is one
+    document, and stays repeated.
+    """
+    cleaned = without_repeated_lines(docs, word_floor=WORD_FLOOR)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies, as their texts now stand.
+
+    A null id comes last, and of repeated rows one stays. A null or wordless text is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table `benchmark`."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Drop the documents that hold a passage of the table `benchmark`.
+
+    A null or empty text holds none. Rows are judged one by one, whatever their id and however often they come.
+    """
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 ids. A row is a piece of a document, with its place and its ids."""
+    """Pack the documents into sequences of 4096 ids. A row is a piece of a document, with its place and its ids.
+
+    Every row is packed, also one without an id or a repeated one. A null or empty text is just the end id.
+    """
     encoder = Encoder.from_file(vocabulary_file(packing.TOKENIZER))
     return packing.as_pieces(packing.pack_sequences(docs, encoder, end_id=packing.END_ID))
 
@@ -55,14 +82,17 @@ STAGES = [
     ("decontamination", drop_benchmark_leaks),
     ("packing", pack),
 ]
+# Line dedup takes the unedited lines out of a near copy, and the rest may then be too unlike its original for the
+# join. In this order the join sees both whole.
+STAGES_JOINING_FIRST = [STAGES[place] for place in (0, 2, 1, 3, 4)]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Apply all stages to the table `documents`, keep each result as `<out_dir>/<stage>`, and return the last."""
     out_dir = out_dir or scratch_path(spark, "corpus")
-    rows = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    rows = read_corpus(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
-        for name, stage in STAGES:
+        for name, stage in stages:
             stage(spark, rows, sf_dir).write.parquet(f"{out_dir}/{name}")
             rows = spark.read.parquet(f"{out_dir}/{name}")
     return rows
