@@ -53,3 +53,13 @@ def test_a_repeated_paragraph_is_kept_once(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_no_remnant_is_packed_and_joining_first_catches_a_near_copy_of_many_lines(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [" ".join(prose(rng, 60)) for _ in range(10)]
+    near_copy = [f"{line} edited" if number % 3 == 0 else line for number, line in enumerate(lines)]
+    texts = ["\n".join(lines), "\n".join(near_copy), f"{lines[0]}\nlittle else", "", " ".join(prose(rng, 200_000))]
+    write_corpus(spark, tmp_path, list(enumerate(texts)), [])
+    kept = corpus_pipeline.run(spark, str(tmp_path), stages=corpus_pipeline.STAGES_JOINING_FIRST[1:])
+    assert {piece.doc_id for piece in kept.select("doc_id").collect()} == {0, 3, 4}
