@@ -24,6 +24,7 @@ from lossbook.money import USD, divide, in_base, with_dollar_rate
 from lossbook.publishing import publish
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
+from lossbook.skipping import IdSet
 from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
 from lossbook.tables import TOTAL, VERSION_ORDER, InputRejected, Source, read_table
 
@@ -101,8 +102,10 @@ class LedgerRun:
     as_of: date
     company: Company
     profile: LedgerProfile = WEEKLY
-    # If set, only the tickets resolved then are valued. Recovery rates still rest on all tickets.
-    resolved_in: Period | None = None
+    # Those tickets, once they are stored.
+    followed: IdSet | None = None
+    # If set, only these are valued. Recovery rates still rest on all followed tickets.
+    valued: IdSet | None = None
 
     @property
     def days(self) -> Period:
@@ -509,13 +512,14 @@ def history_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _followed_tickets(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
-    """The tickets in the run's scope."""
+def _scoped(spark: SparkSession, source: Source, run: LedgerRun) -> LedgerRun:
+    """The run with its tickets stored, unless they are already. They cut the histories down where those are read."""
+    if run.followed:
+        return run
     tickets = read_table(spark, source, "tickets")
     tickets = tickets.where(F.col("is_active") & F.col("category").isin("Warning", "Incident", "Complaint"))
-    if run.resolved_in:
-        tickets = tickets.where(run.resolved_in.holds("resolve_dt"))
-    return tickets.where(run.days.holds("created_dt")).select("ticket_id", "created_dt", "resolve_dt")
+    tickets = tickets.where(run.days.holds("created_dt")).select("ticket_id", "created_dt", "resolve_dt")
+    return replace(run, followed=IdSet.of(tickets, "ticket_id"))
 
 
 def dispute_labels() -> dict[str, Column]:
@@ -537,7 +541,7 @@ def _dispute_states(spark: SparkSession, source: Source, run: LedgerRun) -> Data
     rates = read_table(spark, source, "fx_rates")
 
     time = run.profile.version_time
-    versions = history.join(_followed_tickets(spark, source, run), "ticket_id", "left_semi")
+    versions = _scoped(spark, source, run).followed.restrict(history, "ticket_id")
     newest = Window.partitionBy(*DISPUTE, "valid_from").orderBy(F.desc(time), F.desc("row_version_id"))
     next_day = F.lead("valid_from").over(Window.partitionBy(*DISPUTE).orderBy("valid_from"))
     amount = F.col("dispute_sum")
@@ -599,14 +603,14 @@ def _exposure_and_rates(spark: SparkSession, source: Source, run: LedgerRun) ->
     `pending_adj` is the pending money expected to be lost. All sums are null without an active dispute.
     """
     work = scratch_path(spark, "disputes")
-    states = _dispute_states(spark, source, replace(run, resolved_in=None)).drop(*DISPUTE)
+    states = _dispute_states(spark, source, run).drop(*DISPUTE)
     states.write.parquet(f"{work}/states")
     states = spark.read.schema(states.schema).parquet(f"{work}/states")
     rates = _recovery_rates(states, run)
     rates.write.parquet(f"{work}/rates")
     rates = spark.read.schema(rates.schema).parquet(f"{work}/rates")
-    if run.resolved_in:
-        states = states.join(_followed_tickets(spark, source, run), "ticket_id", "left_semi")
+    if run.valued:
+        states = run.valued.restrict(states, "ticket_id")
 
     active, amount = F.col("is_active"), F.col("sum_usd")
     sums = {name: F.when(active & (F.col("status") == status), amount) for name, status in STATUS_SUMS.items()}
@@ -629,11 +633,11 @@ def _ticket_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataF
     bookings = read_table(spark, source, "bookings")
     rates = read_table(spark, source, "fx_rates")
 
-    profile = run.profile
+    profile, tickets = run.profile, run.valued or _scoped(spark, source, run).followed
     versions = (
         history.withColumn("modified_dt", F.col(profile.version_time))
-        .where(F.col("modified_dt").isNotNull())
-        .join(_followed_tickets(spark, source, run), "ticket_id")
+        .where(F.col("modified_dt").isNotNull() & tickets.covers("ticket_id"))
+        .join(tickets.rows, "ticket_id")
     )
     # Either way, a state is represented by the version that entered it.
     if profile.keep_returns:
@@ -680,7 +684,7 @@ def _valued_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataF
     Before a dispute is opened, and within the grace period, the party's refund rate applies to the
     whole loss. While a dispute is pending it applies to the pending money.
     """
-    profile, grace_days = run.profile, run.profile.recovery.grace_days
+    run, profile, grace_days = _scoped(spark, source, run), run.profile, run.profile.recovery.grace_days
     exposure, rates = _exposure_and_rates(spark, source, run)
     # A ticket names no party type, so it takes the rate that rests on the most disputes.
     preferred = Window.partitionBy("state_date", "party").orderBy(F.desc("disputes"), F.asc_nulls_last("party_type"))
@@ -794,11 +798,11 @@ def weeks_before_closing(
     spark: SparkSession, source: Source, period: Period, as_of: date, company: Company, profile: LedgerProfile = CLOSED
 ) -> DataFrame:
     """For each ticket resolved in the period, its last week with a change before its `closed_week`."""
-    run = LedgerRun(Period(as_of.replace(day=1), as_of), as_of, company, profile, resolved_in=period)
-    closed_week = F.trunc("resolve_dt", "week").alias("closed_week")
+    run = _scoped(spark, source, LedgerRun(Period(as_of.replace(day=1), as_of), as_of, company, profile))
+    closed = IdSet.of(run.followed.rows.where(period.holds("resolve_dt")), "ticket_id")
     return (
-        _ticket_weeks(spark, source, run)
-        .join(_followed_tickets(spark, source, run).select("ticket_id", closed_week), "ticket_id")
+        _ticket_weeks(spark, source, replace(run, valued=closed))
+        .join(closed.rows.select("ticket_id", F.trunc("resolve_dt", "week").alias("closed_week")), "ticket_id")
         .where(F.col("week_start") < F.col("closed_week"))
         .withColumn("age", F.row_number().over(Window.partitionBy("ticket_id").orderBy(F.desc("week_start"))))
         .where(F.col("age") == 1)
