@@ -51,11 +51,10 @@ def read_sheet_folder(spark: SparkSession, root: str, only: Collection[str] | No
     if not exists(spark, root):
         raise InputRejected(f"there is no file to read under {root}")
     name = F.col("name")
-    lines = _lines_under(spark, root).where(~name.rlike(_HIDDEN) & ~name.rlike(_NOT_CONTENT))
-    if hidden := _hidden_files(spark, root):
+    is_wanted = F.lit(True) if only is None else name.isin(*only)
+    lines = _lines_under(spark, root, is_wanted & ~name.rlike(_HIDDEN) & ~name.rlike(_NOT_CONTENT))
+    if hidden := [file for file in _hidden_files(spark, root) if only is None or file in only]:
         lines = lines.unionByName(_lines_of_copies(spark, root, hidden))
-    if only is not None:
-        lines = lines.where(name.isin(*only))
 
     ship_library(spark)
     path = scratch_path(spark, "sheet-cells")
@@ -67,8 +66,11 @@ def read_sheet_folder(spark: SparkSession, root: str, only: Collection[str] | No
     return cells
 
 
-def _lines_under(spark: SparkSession, root: str) -> DataFrame:
-    """Each `line` of the visible sheets with its `place`, and one row without a line for every visible file at all."""
+def _lines_under(spark: SparkSession, root: str, is_wanted: Column) -> DataFrame:
+    """For each visible file whose `name` is wanted, a row without a `line`, and for a sheet each line with its `place`.
+
+    Other files are not opened.
+    """
     location = hadoop_path(spark, root)[1]
     text = spark.read.options(**_READ_OPTIONS).text(_as_pattern(location.toString()))
 
@@ -76,8 +78,9 @@ def _lines_under(spark: SparkSession, root: str) -> DataFrame:
         path = F.url_decode(F.replace(F.regexp_replace(address, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(location.toUri().getPath().rstrip("/")) + 2)).alias("name")
 
-    lines = text.where(F.lower("_metadata.file_name").endswith(".csv")).select(
-        relative("_metadata.file_path"),
+    named = text.withColumn("name", relative("_metadata.file_path"))
+    lines = named.where(is_wanted & F.lower("name").endswith(".csv")).select(
+        "name",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").cast("binary").alias("line"),
     )
@@ -85,7 +88,8 @@ def _lines_under(spark: SparkSession, root: str) -> DataFrame:
     jvm = spark._jvm
     listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(text._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(listing, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
-    return lines.unionByName(DataFrame(listed.toDF(), spark).select(relative("value")), allowMissingColumns=True)
+    files = DataFrame(listed.toDF(), spark).select(relative("value")).where(is_wanted)
+    return lines.unionByName(files, allowMissingColumns=True)
 
 
 def _hidden_files(spark: SparkSession, root: str) -> list[str]:
@@ -112,7 +116,7 @@ def _lines_of_copies(spark: SparkSession, root: str, names: list[str]) -> DataFr
         else:
             files.createNewFile(copy)
     number = F.substring_index("name", ".", 1).try_cast("int")
-    return _lines_under(spark, copies).withColumn("name", F.get(F.lit(names), number))
+    return _lines_under(spark, copies, F.lit(True)).withColumn("name", F.get(F.lit(names), number))
 
 
 def _as_pattern(path: str) -> str:

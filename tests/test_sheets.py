@@ -4,10 +4,11 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossbook import InputRejected
 from lossbook import sheets as jobs
-from lossbook.sheet_files import read_sheet_folder
+from lossbook.sheet_files import _lines_under, read_sheet_folder
 from lossbook.sql import spec_sql
 from tests.building import by_key, link, sheet, tuples, warehouse
 from tests.comparing import assert_matches_sql, connect
@@ -247,3 +248,11 @@ def test_a_sheet_that_is_read_in_many_splits_and_edited_after_spark_wrote_it(spa
     configure({"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0})
     cells = read_sheet_folder(spark, str(tmp_path), only=[f"daily/{path.name}"])
     assert tuples(cells, "row_no", "cells") == list(enumerate(rows))
+
+
+def test_sheets_that_are_not_asked_for_get_no_task(spark, tmp_path, configure):
+    write_sheet(tmp_path / "a.csv", [["x"]])
+    write_sheet(tmp_path / "b.csv", [["x" * 99]] * 1000)
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    tasks = [_lines_under(spark, str(tmp_path), F.col("name") == f"{name}.csv").rdd.getNumPartitions() for name in "ab"]
+    assert tasks[0] < 4 and tasks[1] > 100
