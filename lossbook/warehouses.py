@@ -74,9 +74,9 @@ def warehouse_extracts(
     No extract is written unless every table of every warehouse is in order. A perimeter's extracts and `cases` then
     replace `<out_dir>/warehouse_extracts/<perimeter>` together, once all of them are complete.
     """
-    if source is None and warehouses is None:
+    if source is None and not warehouses:
         raise ValueError("name the warehouses, or a source to store as warehouses")
-    if warehouses is None:
+    if not warehouses:
         prefix = f"lossbook_{uuid.uuid4().hex[:12]}"
         store_warehouses(spark, source, scratch_path(spark, "warehouses"), prefix=prefix, company=company)
         warehouses = {perimeter: warehouse_in(f"{prefix}_{perimeter}") for perimeter in company.perimeters}

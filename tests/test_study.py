@@ -6,7 +6,7 @@ from lossbook import InputRejected
 from lossbook import study as jobs
 from lossbook.sql import spec_sql
 from lossbook.tables import PERIOD_DATASET
-from tests.building import REVIEWER, booking, by_key, frame, paid, ticket, tuples, warehouse
+from tests.building import REVIEWER, booking, by_key, frame, link, paid, sheet, ticket, tuples, warehouse
 from tests.comparing import assert_matches_sql
 
 STUDIES = ("before", "after")
@@ -119,3 +119,21 @@ def test_one_doubled_correction_is_capped_listed_and_traced_to_its_alert(spark):
     assert totals[:2] == [("after", "all", 2, 1400), ("after", "without_top_1", 1, 900)]
     hits = tuples(jobs.alert_hit_rates(spark, source), "alert", "beyond_threshold", "gross")
     assert hits == [("1.1", True, 1000), ("none", False, 400), ("none", True, 500)]
+
+
+def test_three_datasets_from_four_small_sheets(spark):
+    header = ["ticket_id", "state_date", "ticket_link", "log", "com", "min_weekly_change_counter"]
+
+    def listing(folder: str, ticket_id: int, log: str = "") -> list[dict]:
+        return sheet(folder, "a.csv", header, [str(ticket_id), "2025-03-21", link(ticket_id), log, "", "1"])
+
+    weekly = listing("Main", 2) + listing("zero_losses", 3) + listing("marks", 3, "ok")
+    edit = paid(550, ticket_id=1, payment_id=1, modified_by_id=REVIEWER, modified_dt="2025-03-24")
+    source = warehouse(
+        spark,
+        payment_history=[paid(600, ticket_id=1, payment_id=1), edit],
+        review_files=listing("daily", 1, "ok") + weekly,
+    )
+    assert tuples(jobs.period_datasets_from_sheets(spark, source), "study", "ticket_id", "is_checked", "net") == [
+        ("after", 1, 1, -50), ("before", 2, 0, 0), ("before", 3, 1, 0), ("before_main", 2, 0, 0)
+    ]

@@ -6,7 +6,7 @@ import pytest
 
 from lossbook import thresholds as jobs
 from lossbook.tables import TEXT, TOTAL, schema_of
-from tests.building import by_key, frame, tuples, warehouse
+from tests.building import REVIEWER, booking, by_key, frame, paid, ticket, tuples, warehouse
 
 # Losses, and the net correction of each. Powers of two tell from a sum which tickets are in it.
 TICKETS = {-50: 1, -30: -2, 0: 4, "499.99": 8, 500: -16, "500.00": 0, 700: 32, None: 64}
@@ -54,3 +54,24 @@ def test_loss_shares_and_savings_at_the_limit(spark):
     assert by_key(jobs.loss_pareto(spark, "", dataset=dataset), "lower_edge", "cumulative_share") == {400: 0.25, 500: 1}
     coverage = jobs.savings_coverage(spark, "", dataset=dataset)
     assert set(tuples(coverage, "kind", "lost_share")) == {("mail", 0.25), ("dispute", None), ("ora", None)}
+
+
+def test_the_whole_study_on_three_tickets(spark):
+    """The review takes 50 off a loss of 600, and adds 7 to one of -40."""
+    losses, edit = {1: 600, 2: 800, 3: -40}, dict(modified_by_id=REVIEWER, modified_dt="2025-04-09")
+    source = warehouse(
+        spark,
+        tickets=[ticket(number) for number in losses],
+        bookings=[booking(number) for number in losses],
+        ticket_history=[
+            dict(ticket_id=number, order_item_id=number, losses_sum=loss, is_active=True, modified_dt="2025-04-08")
+            for number, loss in losses.items()
+        ],
+        payment_history=[
+            *(paid(amount, ticket_id=number, payment_id=number) for number, amount in ((1, 600), (3, 10))),
+            *(paid(amount, ticket_id=number, payment_id=number, **edit) for number, amount in ((1, 550), (3, 17))),
+        ],
+    )
+    assert by_key(jobs.threshold_study(spark, source), "policy", "reviewed", "missed_net", "unreviewed_adj_losses") == {
+        "all": (3, 0, 0), "option_1": (2, -50, 600), "option_2": (3, 0, 0), "adopted": (2, 7, -40)
+    }
