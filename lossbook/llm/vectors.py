@@ -1,5 +1,6 @@
 """Embeddings as array columns, and as matrices inside tasks."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 STEPS_PER_UNIT = 256
 
 
-def is_finite(vector: Column | str) -> Column:
+def is_finite(vector: str) -> Column:
     """Whether a vector is there and has no null, infinite or NaN entry. Never null."""
-    # Spark sorts NaN above infinity.
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")).eqNullSafe(True)
+    # A search that finds nothing in an array with a null is null. Unlike a lambda, it stays in generated code.
+    entries = F.col(vector).cast("array<double>")
+    nan, above, below = (F.array_contains(entries, value) for value in (math.nan, math.inf, -math.inf))
+    return (nan | above | below).eqNullSafe(False)
 
 
-def quantised(vector: Column | str, steps: int = STEPS_PER_UNIT) -> Column:
+def quantised(vector: str, steps: int = STEPS_PER_UNIT) -> Column:
     """Each entry as the number of whole steps that it holds."""
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * steps))
 
