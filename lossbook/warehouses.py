@@ -17,7 +17,6 @@ from lossbook.audit import audit_extract
 from lossbook.config import COMPANY_PAID_CONTRACTS, DEFAULT_PERIOD, Company, Period
 from lossbook.publishing import replacing
 from lossbook.rulebook import Rulebook
-from lossbook.session import run_together
 from lossbook.storage import hadoop_path, scratch_path
 from lossbook.tables import DAY, ID, TABLES, TEXT, TOTAL, InputRejected, Source, read_table, require_tables, schema_of
 from lossbook.watchlists import cancelled_extract, unlinked_bookings
@@ -89,12 +88,13 @@ def warehouse_extracts(
         if perimeter == company.foreign_perimeter:
             jobs["unlinked"] = partial(unlinked_bookings, contracts=contracts)
         with replacing(spark, f"{path}/{perimeter}") as folder:
-            steps = [partial(job, spark, tables, folder, period=period, company=company) for job in jobs.values()]
-            cases = map(partial(_as_cases, perimeter), jobs, run_together(spark, *steps))
+            extracts = [job(spark, tables, folder, period=period, company=company) for job in jobs.values()]
+            cases = map(partial(_as_cases, perimeter), jobs, extracts)
             reduce(DataFrame.unionByName, cases).write.parquet(f"{folder}/cases")
         return spark.read.schema(CASES).parquet(f"{path}/{perimeter}/cases")
 
-    return reduce(DataFrame.unionByName, run_together(spark, *(partial(run, *named) for named in warehouses.items())))
+    # One extract at a time, since each running one holds its plans and broadcasts in the memory of Spark's driver.
+    return reduce(DataFrame.unionByName, [run(*named) for named in warehouses.items()])
 
 
 def store_warehouses(
@@ -136,7 +136,8 @@ def store_warehouses(
             writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*given[name].columns).write
         writer.format("parquet").saveAsTable(stored_as)
 
-    run_together(spark, *(partial(store, *named) for named in names))
+    for named in names:
+        store(*named)
     return spark.createDataFrame(names, "db_type string, table string, catalog_name string")
 
 
