@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from lossbook.config import DEFAULT_REVIEWER, LOYALTY_TYPES, Company
 from lossbook.labels import contains_any, labelled_bookings
 from lossbook.money import PRODUCT, UNROUNDED, USD, divide, in_base, with_dollar_rate, with_pair_rate
-from lossbook.publishing import publish
+from lossbook.publishing import publish, publish_partitions
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.skipping import IdSet
-from lossbook.storage import emptying_stale_partitions, scratch_path
+from lossbook.storage import scratch_path
 from lossbook.tables import PERIOD_DATASET, TOTAL, VERSION_ORDER, Source, read_table
 
 __all__ = [
@@ -65,10 +65,8 @@ def review_outcomes(
     rows = rows.select("study", "db_type", *PERIOD_DATASET.names)
 
     path = f"{out_dir or scratch_path(spark, 'output')}/review_outcomes"
-    writer = rows.hint("rebalance", "study", "db_type").write.partitionBy("study", "db_type")
     covers = {"study": lambda name: name in studies, "db_type": lambda name: perimeter in (None, name)}
-    with emptying_stale_partitions(rows, path, **covers):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    publish_partitions(rows.hint("rebalance", *covers), path, **covers)
     return spark.read.schema(rows.schema).parquet(path).where(covered).select(*rows.columns)
 
 

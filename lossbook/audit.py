@@ -16,12 +16,12 @@ from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, T
 from lossbook.labels import audit_labels, contains_any, labelled_bookings, ticket_link, with_owner
 from lossbook.money import UNROUNDED, excess_sign, with_pair_rate
 from lossbook.payments import current_payments, latest_amendments, resolved_tickets, with_usd_terms
-from lossbook.publishing import publish
+from lossbook.publishing import publish, publish_partitions
 from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.skipping import IdSet, whole_histories
-from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
+from lossbook.storage import names_in, scratch_path
 from lossbook.tables import TOTAL, Source, read_table
 
 __all__ = [
@@ -64,9 +64,8 @@ def audit_extract(
     rows = _extract_rows(spark, source, period, rulebook, company, perimeter)
     path = f"{out_dir or scratch_path(spark, 'output')}/audit_extract/period={period.label}"
     order = ["db_type", F.desc("losses"), "ticket_id"]
-    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("db_type")
-    with emptying_stale_partitions(rows, path, db_type=lambda name: perimeter in (None, name)):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    publish_partitions(in_order, path, db_type=lambda name: perimeter in (None, name))
     stored = spark.read.schema(rows.schema).parquet(path).fillna("", ["db_type"]).select(*EXTRACT_COLUMNS)
     return stored if perimeter is None else stored.where(F.col("db_type") == perimeter)
 
@@ -125,9 +124,8 @@ def review_queue(
 
     path = f"{out_dir or scratch_path(spark, 'output')}/review_queue/period={period.label}"
     places = ["db_type", "queue_position"]
-    writer = queue.repartitionByRange(*places).sortWithinPartitions(*places).write.partitionBy("db_type")
-    with emptying_stale_partitions(queue, path, db_type=lambda name: perimeter in (None, name)):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    in_order = queue.repartitionByRange(*places).sortWithinPartitions(*places)
+    publish_partitions(in_order, path, db_type=lambda name: perimeter in (None, name))
     stored = spark.read.schema(queue.schema).parquet(path).fillna("", ["db_type"]).select(*shown)
     return (stored if perimeter is None else stored.where(F.col("db_type") == perimeter)).orderBy(*places)
 
@@ -222,10 +220,8 @@ def audit_due_runs(
         days = Period(start, end)
         rows = _extract_rows(spark, source, days, rulebook, company)
         order = ["resolve_date", F.desc("losses"), "ticket_id"]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("resolve_date")
-        table = f"{folder}/tickets"
-        with emptying_stale_partitions(rows, table, resolve_date=lambda day: date.fromisoformat(day) in days):
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        publish_partitions(in_order, f"{folder}/tickets", resolve_date=lambda day: date.fromisoformat(day) in days)
         covered = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
         covered.select(run_date("day").alias("run_date")).distinct().write.mode("append").parquet(f"{folder}/runs")
 

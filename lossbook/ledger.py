@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from lossbook import handouts, labels, sheets
 from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, RecoveryPolicy
 from lossbook.money import USD, divide, in_base, with_dollar_rate
-from lossbook.publishing import publish
+from lossbook.publishing import every, publish, publish_partitions
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
 from lossbook.skipping import IdSet
-from lossbook.storage import emptying_stale_partitions, names_in, scratch_path
+from lossbook.storage import names_in, scratch_path
 from lossbook.tables import TOTAL, VERSION_ORDER, InputRejected, Source, read_table
 
 __all__ = [
@@ -136,9 +136,7 @@ def loss_ledger(
         "pending_adj_delta",
     )
     path = f"{out_dir or scratch_path(spark, 'output')}/loss_ledger"
-    writer = rows.hint("rebalance", "report_month").write.partitionBy("report_month")
-    with emptying_stale_partitions(rows, path, report_month=lambda month: True):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    publish_partitions(rows.hint("rebalance", "report_month"), path, report_month=every)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -846,9 +844,8 @@ def publish_weeks(rows: DataFrame, path: str, period: Period, week: str, dated_b
         other_days.write.mode("append").parquet(work)
 
     order = [week, F.desc("losses"), "ticket_id"]
-    writer = spark.read.schema(schema).parquet(work).repartitionByRange(*order).sortWithinPartitions(*order).write
-    with emptying_stale_partitions(rows, path, **{week: lambda monday: date.fromisoformat(monday) in mondays}):
-        writer.partitionBy(week).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    in_order = spark.read.schema(schema).parquet(work).repartitionByRange(*order).sortWithinPartitions(*order)
+    publish_partitions(in_order, path, **{week: lambda monday: date.fromisoformat(monday) in mondays})
     stored = spark.read.schema(schema).parquet(path)
     return stored.where(mondays.holds(week) & period.holds(dated_by)).select(*schema.names)
 

@@ -4,19 +4,38 @@ A result is written beside its place and moved in afterwards, so a run that fail
 it was. The output that it replaces is kept under `_replaced`, where readers do not look, and can be put back with
 `restore`. How long to keep those versions is the owner's choice; nothing here removes one.
 
-The switch is two renames, which are instant on a file system but copies on an object store. It assumes one writer.
+A run may also replace only some partitions of a table. They too are all complete before the first is moved, all move
+back if one cannot, and are kept and restored together.
+
+The switch is two renames per output or partition, which are instant on a file system but copies on an object store.
+It assumes one writer.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.storage import exists, hadoop_path, names_in
+from lossbook.storage import exists, hadoop_path, names_in, partitions_in
 
 REPLACED = "_replaced"
 
+# Marks a kept version that holds only some partitions. The number of partition columns follows it.
+_PARTIAL = "_partition-levels-"
+
+Covers = Callable[[str], bool]
+
+
+def every(value: str) -> bool:
+    """For `publish_partitions`: the run is responsible for all values of this column."""
+    return True
+
+
+def only_written(value: str) -> bool:
+    """For `publish_partitions`: a partition that gets no new rows keeps its old ones."""
+    return False
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as the Parquet table `path`, in place of whatever is there, and return them as stored."""
@@ -26,6 +45,27 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def publish_partitions(rows: DataFrame, table: str, **covers: Covers) -> None:
+    """Store the rows as partitions of the Parquet `table`, in place of the old ones, and leave all others untouched.
+
+    `covers` has a test for each partition column, outermost first, that is given a value as text and says whether
+    this run is responsible for it. A covered partition that gets no rows is replaced by one without any. Only covered
+    partitions are listed, so the cost follows the run and not the table.
+    """
+    spark = rows.sparkSession
+    parent, name = _split(spark, table)
+    with staging_folder(spark, parent) as staging:
+        staged = f"{staging}/{name}"
+        rows.write.partitionBy(*covers).parquet(staged)
+        if not exists(spark, table):
+            _move(spark, staged, table)
+            return
+        written = _partitions(spark, staged, [every] * len(covers))
+        for stale in _partitions(spark, table, list(covers.values())) - written:
+            rows.drop(*covers).limit(0).write.parquet(f"{staged}{stale}")
+        _switch_partitions(spark, staged, table, len(covers))
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the block a new folder, which takes the place of `path` if the block ends without an error.
@@ -49,7 +89,7 @@ def staging_folder(spark: SparkSession, parent: str, prefix: str = "_next-") ->
 
 
 def earlier_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders that once stood at `path`, oldest first."""
+    """What each run replaced at `path`, oldest first: the whole output, or some of its partitions."""
     archive = _archive(spark, path)
     return [f"{archive}/{name}" for name in names_in(spark, archive) if name.isdigit()]
 
@@ -57,26 +97,67 @@ def earlier_versions(spark: SparkSession, path: str) -> list[str]:
 def restore(spark: SparkSession, path: str) -> None:
     """Put back the version that stood at `path` last. The present one is kept in its turn, so this can be undone.
 
-    It also mends the path after a run that was killed between the two renames.
+    It also mends the path after a run that was killed between its renames.
     """
     versions = earlier_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"{path} has no earlier version")
-    _switch(spark, versions[-1], path)
+    marks = [name for name in names_in(spark, versions[-1]) if name.startswith(_PARTIAL)]
+    if marks:
+        _switch_partitions(spark, versions[-1], path, int(marks[0].removeprefix(_PARTIAL)))
+        _move(spark, versions[-1], f"{versions[-1]}-restored")
+    else:
+        _switch(spark, versions[-1], path)
 
 
 def _switch(spark: SparkSession, successor: str, path: str) -> None:
-    if not exists(spark, path):
-        _move(spark, successor, path)
-        return
+    make_room = [(path, _next_version(spark, path))] if exists(spark, path) else []
+    _move_all(spark, [*make_room, (successor, path)])
+
+
+def _switch_partitions(spark: SparkSession, successor: str, table: str, levels: int) -> None:
+    """Move the partitions of `successor` into the table, and those that they replace into a new version."""
+    parent, name = _split(spark, table)
+    kept = _next_version(spark, table)
+    with staging_folder(spark, parent) as staging:
+        version = f"{staging}/{name}"
+        files, mark = hadoop_path(spark, f"{version}/{_PARTIAL}{levels}")
+        files.createNewFile(mark)
+        moves = [(version, kept)]
+        for partition in sorted(_partitions(spark, successor, [every] * levels)):
+            if exists(spark, f"{table}{partition}"):
+                moves.append((f"{table}{partition}", f"{kept}{partition}"))
+            else:
+                # An empty folder stands for a partition that was not there, so that restoring takes it out again.
+                files.mkdirs(hadoop_path(spark, f"{version}{partition}")[1])
+            moves.append((f"{successor}{partition}", f"{table}{partition}"))
+        _move_all(spark, moves)
+
+
+def _partitions(spark: SparkSession, table: str, covers: Sequence[Covers]) -> set[str]:
+    """The covered partitions, each as what follows the table in its path."""
+    paths = [table]
+    for covered in covers:
+        paths = [path for parent in paths for value, path in partitions_in(spark, parent).items() if covered(value)]
+    return {path.removeprefix(table) for path in paths}
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
     last = max((int(version.rpartition("/")[2]) for version in earlier_versions(spark, path)), default=0)
-    kept = f"{_archive(spark, path)}/{last + 1:08}"
-    _move(spark, path, kept)
-    try:
-        _move(spark, successor, path)
-    except BaseException:
-        _move(spark, kept, path)
-        raise
+    return f"{_archive(spark, path)}/{last + 1:08}"
+
+
+def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Make the moves in order. If one fails, take back those before it, last first."""
+    for done, move in enumerate(moves):
+        try:
+            _move(spark, *move)
+        except BaseException:
+            # A move that reports a failure may have happened all the same.
+            happened = not exists(spark, move[0])
+            for source, target in reversed(moves[: done + happened]):
+                _move(spark, target, source)
+            raise
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.config import WHITE_SPACE, Company
-from lossbook.publishing import publish, replacing
+from lossbook.publishing import only_written, publish, publish_partitions, replacing
 from lossbook.session import run_together
 from lossbook.sheet_files import LOCK_FILE_PREFIX, read_sheet_folder
 from lossbook.storage import scratch_path
@@ -272,14 +272,15 @@ def cohort_csv_round_trip(spark: SparkSession, source: Source, out_dir: str | No
     """
     cohort = read_table(spark, source, "review_cohort")
     out_dir = out_dir or scratch_path(spark, "output")
-    cohort.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/cohort_files")
+    with replacing(spark, f"{out_dir}/cohort_files") as staged:
+        cohort.write.options(**CSV_OPTIONS).csv(staged)
     return load_cohort_files(spark, f"{out_dir}/cohort_files", out_dir)
 
 
 def load_cohort_files(spark: SparkSession, files_dir: str, out_dir: str, *, study: str | None = None) -> DataFrame:
     """Load cohort files into `<out_dir>/cohorts`. A row that does not fit fails the load and changes nothing."""
-    writer = read_cohort_files(spark, files_dir, study).hint("rebalance", "study").write.partitionBy("study")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out_dir}/cohorts")
+    cohorts = read_cohort_files(spark, files_dir, study)
+    publish_partitions(cohorts.hint("rebalance", "study"), f"{out_dir}/cohorts", study=only_written)
     stored = spark.read.schema(REVIEW_COHORT).parquet(f"{out_dir}/cohorts")
     return stored.fillna("", ["study"]).select(*REVIEW_COHORT.names)
 

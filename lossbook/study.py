@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from lossbook import attribution, audit, sheets
 from lossbook.attribution import PERIOD_STUDIES, PERIOD_WEEKS
 from lossbook.config import DEFAULT_PERIOD, DEFAULT_REVIEWER, Company, Period, Thresholds
-from lossbook.publishing import publish
+from lossbook.publishing import every, publish, publish_partitions
 from lossbook.rulebook import Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
-from lossbook.storage import emptying_stale_partitions, hadoop_path, partitions_in, scratch_path
+from lossbook.storage import hadoop_path, partitions_in, scratch_path
 from lossbook.tables import (
     PERIOD_DATASET,
     REVIEW_COHORT,
@@ -95,9 +95,7 @@ def finalize_period(
 
     def replace_studies(name: str, rows: DataFrame, *within: str) -> DataFrame:
         path = f"{out_dir}/periods/{name}"
-        covers = {"study": studies.__contains__, **dict.fromkeys(within, lambda value: True)}
-        with emptying_stale_partitions(rows, path, **covers):
-            rows.write.partitionBy(*covers).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        publish_partitions(rows, path, study=studies.__contains__, **dict.fromkeys(within, every))
         return spark.read.schema(rows.schema).parquet(path).where(F.col("study").isin(*studies))
 
     limits, _ = run_together(

@@ -10,7 +10,7 @@ from lossbook.config import AUDITED_CATEGORIES, COMPANY_PAID_CONTRACTS, DEFAULT_
 from lossbook.graphs import connected_components, follow_to_end
 from lossbook.labels import labelled_bookings, ticket_link, with_owner
 from lossbook.money import divide, with_dollar_rate
-from lossbook.publishing import publish
+from lossbook.publishing import only_written, publish, publish_partitions
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.skipping import IdSet
 from lossbook.storage import names_in, scratch_path
@@ -100,8 +100,7 @@ def cancelled_follow_up(
     publish(judged.where(is_pending), f"{folder}/pending")
     next_starts = judged.groupBy("db_type").agg(F.min(F.when(is_pending, cancelled_on)).alias("next_start"))
     recorded = next_starts.withColumn("next_start", F.coalesce("next_start", F.date_add(F.lit(as_of), 1)))
-    writer = recorded.write.partitionBy("db_type").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{folder}/next_start")
+    publish_partitions(recorded, f"{folder}/next_start", db_type=only_written)
     return judged.join(next_starts.hint("rebalance"), "db_type").select(*judged.columns, "next_start")
 
 

@@ -1,12 +1,14 @@
 """A run that fails at any point leaves the old output readable. All failures here are made up."""
 
+from itertools import count
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook import publishing
 from lossbook.cli import all_jobs
-from lossbook.publishing import earlier_versions, publish, replacing, restore
+from lossbook.publishing import earlier_versions, every, only_written, publish, publish_partitions, replacing, restore
 from tests.building import tuples
 
 
@@ -55,6 +57,82 @@ def test_a_switch_that_stops_halfway_is_undone_or_can_be(spark, tmp_path, monkey
     assert spark.read.parquet(path).count() == 3
 
 
+OLD = {(1, "a", "x"), (2, "a", None), (3, "b/%", "x"), (4, "outside", "x")}
+NEW = {(5, "a", "x"), (6, "b/%", "x"), (7, "c", "y")}
+MERGED = NEW | {(4, "outside", "x")}
+
+
+def publish_studies(spark, path: str, rows: set) -> None:
+    listed = spark.createDataFrame(list(rows), "id long, study string, desk string").coalesce(1)
+    publish_partitions(listed, path, study=lambda name: name != "outside", desk=every)
+
+
+def stored(spark, path: str) -> set:
+    return set(map(tuple, spark.read.parquet(path).collect()))
+
+
+def test_covered_partitions_are_replaced_emptied_and_restored_together(spark, tmp_path, hadoop_only):
+    path = f"{hadoop_only}/table"
+    publish_studies(spark, path, OLD)
+    outside = files_under(tmp_path / "table" / "study=outside")
+    publish_studies(spark, path, NEW)
+    assert stored(spark, path) == MERGED
+    for rows, kept in ((OLD, NEW), (MERGED, OLD - MERGED)):
+        restore(spark, path)
+        assert stored(spark, path) == rows
+        assert [stored(spark, version) for version in earlier_versions(spark, path)] == [kept]
+    assert files_under(tmp_path / "table" / "study=outside") == outside
+
+
+def test_a_run_without_rows_empties_only_what_it_covers(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish_studies(spark, path, OLD)
+    nothing = spark.read.parquet(path).limit(0)
+    publish_partitions(nothing, path, study=only_written, desk=every)
+    assert stored(spark, path) == OLD
+    publish_partitions(nothing, path, study=every, desk=every)
+    assert stored(spark, path) == set()
+
+
+@pytest.mark.parametrize("happens", [False, True])
+def test_a_failure_at_any_rename_leaves_every_old_partition(spark, tmp_path, monkeypatch, happens):
+    path, move = str(tmp_path / "table"), publishing._move
+    publish_studies(spark, path, OLD)
+    before = files_under(tmp_path)
+
+    def fail_at(failing: int) -> None:
+        moves = count()
+
+        def unreliable(*given) -> None:
+            fails = next(moves) == failing
+            if happens or not fails:
+                move(*given)
+            if fails:
+                raise OSError("made-up failure")
+
+        monkeypatch.setattr(publishing, "_move", unreliable)
+
+    for failing in range(8):
+        fail_at(failing)
+        with pytest.raises(OSError, match="made-up failure"):
+            publish_studies(spark, path, NEW)
+        assert files_under(tmp_path) == before and not earlier_versions(spark, path)
+    fail_at(8)
+    publish_studies(spark, path, NEW)
+    assert stored(spark, path) == MERGED
+
+
+@pytest.mark.parametrize("survived", [1, 2, 5, 7])
+def test_partitions_are_restored_after_a_run_that_was_killed(spark, tmp_path, monkeypatch, survived):
+    path, move, moves = str(tmp_path / "table"), publishing._move, count()
+    publish_studies(spark, path, OLD)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(publishing, "_move", lambda *given: move(*given) if next(moves) < survived else 1 / 0)
+        publish_studies(spark, path, NEW)
+    restore(spark, path)
+    assert stored(spark, path) == OLD
+
+
 @pytest.mark.parametrize(
     ("name", "last_write"),
     [

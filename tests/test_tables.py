@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook import Company, InputRejected, audit, ledger, storage
+from lossbook import Company, InputRejected, audit, ledger, publishing, storage
 from lossbook.cli import all_jobs
 from lossbook.config import DEFAULT_PERIOD
 from lossbook.labels import booking_classes
@@ -77,8 +77,7 @@ def test_a_scope_removes_only_the_working_tables_made_within_it_in_any_thread(sp
 def test_a_rerun_empties_and_lists_only_the_partitions_it_covers(spark, tmp_path, monkeypatch):
     def publish(value, part: str, covered: str | None = None) -> list[tuple]:
         rows = spark.range(1).select(F.lit(value).cast("int").alias("value"), F.lit(part).alias("part"))
-        with storage.emptying_stale_partitions(rows, str(tmp_path), part=lambda name: name == covered):
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(str(tmp_path), "overwrite", "part")
+        publishing.publish_partitions(rows, str(tmp_path), part=lambda name: name == covered)
         return tuples(spark.read.parquet(str(tmp_path)))
 
     publish(1, "a b/100%")
