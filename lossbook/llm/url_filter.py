@@ -11,9 +11,8 @@ its path cut to each of these lengths. So the work per URL hardly grows with the
 import math
 import string
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lossbook import InputRejected
-from lossbook.llm.arrays import ranges
+from lossbook.llm.arrays import changes, ranges
 from lossbook.llm.corpus import read_corpus
 from lossbook.session import ship_library
 from lossbook.storage import application_folder, arrow_path, scratch_path
@@ -102,7 +101,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", m
 
         @F.arrow_udf(from_arrow_type(_FIT))
         def fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-            return pa.array(best_rules(array, hosts.to_pylist(), paths.to_pylist(), longest_host), _FIT)
+            return best_rules(array, hosts.cast(pa.string()), paths.cast(pa.string()), longest_host)
 
         fitted = rows.withColumn("fit", fit(F.make_valid_utf8("host"), F.make_valid_utf8("path")))
     else:
@@ -176,18 +175,22 @@ class DigestArray:
             spark.sparkContext.addFile(f"{folder}/{name}")
         return cls(files, shards, digest_bits)
 
-    def look_up(self, keys: list[str], column: str) -> Iterator[tuple[int, object]]:
-        """The position of each key that is stored, with its value in `column`."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(key, _SEED) for key in keys), np.uint64, len(keys))
-        digests = hashes.view(np.int64) >> (64 - self.digest_bits)
+    def look_up(self, keys: pa.Array, column: str) -> tuple[np.ndarray, pa.Array]:
+        """The positions of the keys that are stored, and their values in `column`. The array must not be empty."""
+        coded = keys.dictionary_encode()
+        hashes = map(partial(xxhash.xxh64_intdigest, seed=_SEED), coded.dictionary.cast(pa.binary()).to_numpy(False))
+        digests = np.fromiter(hashes, np.uint64).view(np.int64)[coded.indices.to_numpy()] >> (64 - self.digest_bits)
+        positions, values = [], []
         for shard, name in self.files:
             rows = _mapped(SparkFiles.get(name))
             stored, asked = rows["digest"].to_numpy(), np.flatnonzero(digests % self.shards == shard)
             firsts = np.searchsorted(stored, digests[asked])
             counts = np.searchsorted(stored, digests[asked], side="right") - firsts
-            asked, found = np.repeat(asked, counts), rows.take(ranges(firsts, counts))
-            same = pc.equal(found["key"], pa.array([keys[at] for at in asked], found["key"].type))
-            yield from zip(asked[same.to_numpy(zero_copy_only=False)], found[column].filter(same).to_pylist())
+            asked, found = np.repeat(asked, counts), rows.select(["key", column]).take(ranges(firsts, counts))
+            same = pc.equal(found["key"], keys.take(asked))
+            positions.append(asked[same.to_numpy(zero_copy_only=False)])
+            values.append(found[column].filter(same))
+        return np.concatenate(positions), pa.concat_arrays(values)
 
 
 @lru_cache(maxsize=256)
@@ -195,33 +198,42 @@ def _mapped(path: str) -> pa.RecordBatch:
     return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
 
 
-def best_rules(array: DigestArray, hosts: list[str], paths: list[str], longest_host: int) -> list[tuple | None]:
-    """For each host and path, the winning (rule, verdict) or None."""
-    domains = [(host, domain) for host in set(hosts) for domain in _domains(host, longest_host)]
-    cuts: dict[str, list[tuple[str, int]]] = {}
-    for at, lengths in array.look_up([domain for _, domain in domains], "path_lengths"):
-        host, domain = domains[at]
-        cuts.setdefault(host, []).extend((domain, length) for length in lengths)
-    for places in cuts.values():
-        places.sort(key=lambda place: (len(place[0]) + place[1], len(place[0])))
-
-    tried = [
-        (row, domain + path[:length])
-        for row, (host, path) in enumerate(zip(hosts, paths))
-        for domain, length in cuts.get(host, ())
-        if length <= len(path)
-    ]
-    best: list[tuple | None] = [None] * len(hosts)
-    # A URL tries its rules from the weakest to the strongest, so the last one found wins.
-    for at, verdict in sorted(array.look_up([rule for _, rule in tried], "verdict")):
-        row, rule = tried[at]
-        best[row] = rule, verdict
-    return best
-
-
-def _domains(host: str, longest: int) -> list[str]:
-    """The host and its parent domains, as far as they are short enough to have a rule."""
-    return [host[at:] for at in range(max(len(host) - longest, 0), len(host)) if at == 0 or host[at - 1] == "."]
+def best_rules(array: DigestArray, hosts: pa.Array, paths: pa.Array, longest_host: int) -> pa.Array:
+    """For each host and path, the winning (rule, verdict) or null."""
+    if not array.files:
+        return pa.nulls(len(hosts), _FIT)
+    urls, domains = _domains(hosts, longest_host)
+    ruled, path_lengths = array.look_up(domains, "path_lengths")
+    tried, lengths = ruled[pc.list_parent_indices(path_lengths).to_numpy()], path_lengths.flatten().to_numpy()
+    long_enough = np.flatnonzero(lengths <= pc.utf8_length(paths).to_numpy()[urls[tried]])
+    by_length = long_enough[np.argsort(lengths[long_enough])]
+    urls, domains, lengths = urls[tried[by_length]], domains.take(tried[by_length]), lengths[by_length]
+
+    firsts = np.flatnonzero(changes(lengths))
+    cuts = zip(np.split(urls, firsts[1:]), lengths[firsts].tolist())
+    beginnings = [pc.utf8_slice_codeunits(paths.take(some), 0, length) for some, length in cuts]
+    rules = pc.binary_join_element_wise(domains, pa.concat_arrays([paths[:0], *beginnings]), "")
+    found, verdicts = array.look_up(rules, "verdict")
+
+    host_lengths = pc.utf8_length(domains).to_numpy()[found]
+    strongest_first = np.lexsort((-host_lengths, -host_lengths - lengths[found], urls[found]))
+    winners = strongest_first[changes(urls[found][strongest_first])]
+    winner_of = np.full(len(hosts), -1)
+    winner_of[urls[found][winners]] = winners
+    fits = pa.StructArray.from_arrays([rules.take(found), verdicts.cast(pa.string())], fields=list(_FIT))
+    return fits.take(pa.array(winner_of, mask=winner_of < 0))
+
+
+def _domains(hosts: pa.Array, longest: int) -> tuple[np.ndarray, pa.Array]:
+    """Every host and parent domain that is short enough to have a rule, and the position of the host it is from."""
+    rest = pc.utf8_slice_codeunits(pc.binary_join_element_wise(".", hosts, ""), -longest - 1)
+    owners = np.arange(len(hosts))
+    positions, domains = [owners[:0]], [rest[:0]]
+    while (dotted := pc.match_substring(rest, ".").to_numpy(zero_copy_only=False)).any():
+        owners, rest = owners[dotted], pc.list_element(pc.split_pattern(rest.filter(dotted), ".", max_splits=1), 1)
+        positions.append(owners)
+        domains.append(rest)
+    return np.concatenate(positions), pa.concat_arrays(domains)
 
 
 def _joined_fits(rows: DataFrame, entries: DataFrame, longest_host: int) -> DataFrame:

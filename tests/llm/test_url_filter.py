@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,14 @@ def test_colliding_digests_are_told_apart_by_their_strings(spark):
     entries = spark.range(0, 2000, 2).select(F.concat(F.lit("é"), "id").alias("key"), "id")
     array = DigestArray.build(entries, size=3 * SHARD_BYTES, digest_bits=4)
     assert len(array.files) == 3
-    assert dict(array.look_up([f"é{number}" for number in range(2000)], "id")) == {n: n for n in range(0, 2000, 2)}
+    positions, ids = array.look_up(pa.array([f"é{number}" for number in range(2000)]), "id")
+    assert dict(zip(positions, ids.to_pylist())) == {n: n for n in range(0, 2000, 2)}
+
+
+@pytest.mark.parametrize("url", [None, "http://far-too-long-for-any-rule/", "http://a.net/", "http://a.com/", "x://com/it/"])
+def test_a_batch_in_which_nothing_fits(spark, url):
+    pages = spark.createDataFrame([(url,)], "url string").coalesce(1)
+    assert filter_urls(pages, spark.createDataFrame(DEFAULT_RULES, RULES)).first()[-2:] == (None, "allow")
 
 
 def test_no_rules_no_pages_and_faulty_rules(spark):
