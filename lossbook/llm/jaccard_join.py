@@ -5,9 +5,10 @@
    that prefix are its candidates, and the lowest of them is their leader.
 3. The texts that share a leader form a cell. Each candidate pair is verified on the whole texts, once, in the
    cell of the lowest leader that the two share.
-4. In a crowded cell, the texts that are very close to the leader form a core. The triangle inequality settles
-   their links without comparing them. The others are cut into blocks, and each pair of blocks is one task that
-   returns a row per text and never its pairs.
+4. In a crowded cell, the texts that are very close to its centre form a core. The centre is the set of shingles
+   that most of the crowd agrees on, so texts that each differ in their own way are twice as close to it as to one
+   another. The triangle inequality settles their links without comparing them. The others are cut into blocks, and
+   each pair of blocks is one task that returns a row per text and never its pairs.
 5. Classes are the connected components of the links.
 """
 
@@ -30,6 +31,8 @@ BLOCK_SHINGLES = 400_000
 
 _BLOCK_TEXTS = 1000
 _CELLS_PER_STEP = 1 << 22
+# At most this many texts vote on the centre of a crowd. Any centre gives the same links; a good one saves work.
+_VOTERS = 15
 _LABEL_BITS = 63
 _MAX_DIGITS = 9
 # As many shingles as fit the processor's cache, since each is hashed hundreds of times.
@@ -63,8 +66,7 @@ def link_similar(
     """
     forest = forest or Forest()
     rows = _identified(docs)
-    # Two texts that each lie within half the allowed distance of a third are linked to each other.
-    texts = _classified_texts(rows, shingle_words, forest, block_shingles, (1 + forest.threshold) / 2)
+    texts = _classified_texts(rows, shingle_words, forest, block_shingles, counting=True)
     return rows.join(texts, "digest", "left").select(
         F.col("row.doc_id").cast("long").alias("doc_id"),
         F.nullif(F.coalesce("class.doc", "doc"), F.lit(_LAST_ID)).alias("class_id"),
@@ -79,8 +81,7 @@ def drop_near_duplicates(
     """Keep one row of each class of `link_similar`: that with the lowest id, null last, and of repeated rows one."""
     forest = forest or Forest()
     rows = _identified(docs)
-    # Links are not counted here, so texts that are linked to a third need no comparison with each other.
-    texts = _classified_texts(rows, shingle_words, forest, block_shingles, forest.threshold)
+    texts = _classified_texts(rows, shingle_words, forest, block_shingles, counting=False)
     losers = rows.join(texts, "digest").where(F.struct("doc", "digest") != F.col("class")).select("doc", "digest")
     return rows.dropDuplicates(["doc", "digest"]).join(losers.distinct(), ["doc", "digest"], "left_anti").select("row.*")
 
@@ -95,9 +96,12 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _classified_texts(
-    rows: DataFrame, shingle_words: int, forest: "Forest", block_shingles: int, core_similarity: float
+    rows: DataFrame, shingle_words: int, forest: "Forest", block_shingles: int, counting: bool
 ) -> DataFrame:
-    """Each different text with words: its `digest`, `copies` and links, and the first (doc, digest) of its `class`."""
+    """Each different text with words: its `digest`, `copies` and links, and the first (doc, digest) of its `class`.
+
+    The numbers of links hold only when `counting`.
+    """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     spark = rows.sparkSession
@@ -134,12 +138,14 @@ def _classified_texts(
         candidates.dropDuplicates(["node"]).write.parquet(f"{work}/candidates")
         candidates = spark.read.parquet(f"{work}/candidates")
 
-        _cores(candidates, shingle_words, block_shingles, core_similarity).write.parquet(f"{work}/cores")
+        _cores(candidates, shingle_words, block_shingles, forest.threshold, counting).write.parquet(f"{work}/cores")
         cores = spark.read.parquet(f"{work}/cores")
-        sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.count("*").alias("texts"))
+        sizes = cores.groupBy("core").agg(
+            F.sum("copies").alias("rows"), F.count("*").alias("texts"), F.min("node").alias("root")
+        )
         settled = cores.join(sizes.hint("rebalance"), "core").select(
             "node",
-            F.col("core").alias("root"),
+            "root",
             (F.col("rows") - F.col("copies")).alias("n_links"),
             (F.col("texts") - 1).alias("n_text_links"),
         )
@@ -161,32 +167,51 @@ def _classified_texts(
     return spark.read.parquet(f"{work}/classified")
 
 
-def _cores(candidates: DataFrame, shingle_words: int, block_shingles: int, core_similarity: float) -> DataFrame:
-    """The texts (node, copies) that reach `core_similarity` with the leader (`core`) of their lowest crowded cell."""
-    spark = candidates.sparkSession
-    members = candidates.select("node", "weight", F.explode(F.array_distinct("leaders")).alias("cell"))
-    crowded = members.groupBy("cell").agg(F.sum("weight").alias("weight")).where(F.col("weight") > block_shingles)
-    # Throughout this module, a rebalance parts an aggregate from its join, which lets Spark split a hot key.
-    crowds = members.join(crowded.hint("rebalance"), "cell", "left_semi")
-    path = scratch_path(spark, "crowds")
-    crowds.groupBy("node").agg(F.min("cell").alias("core")).write.parquet(path)
-    crowds = spark.read.parquet(path)
+def _cores(candidates: DataFrame, shingle_words: int, block_shingles: int, threshold: float, counting: bool) -> DataFrame:
+    """The texts (node, copies) that need no comparison with the others of their `core`.
+
+    Two texts that each lie within half the allowed distance of any set of shingles are linked to each other. Unless
+    links are counted, it is enough that both are linked to the crowd's leader, which is then the centre.
+    """
+    crowds = _crowds(candidates, block_shingles)
+    if counting:
+        # Long texts compete for fewer seats, so the voters of a crowd are no more than a few blocks.
+        seats = F.greatest(F.least(F.floor(block_shingles / F.col("weight")), F.lit(_VOTERS)), F.lit(1))
+        voters = crowds.groupBy("core", F.pmod(F.xxhash64("node"), seats)).agg(F.min("node").alias("node"))
+    else:
+        voters = crowds.select("core", F.col("core").alias("node")).distinct()
+
+    def vote(ballots: pa.Table) -> pa.Table:
+        agreed = _majority_shingles(ballots["text"], shingle_words)
+        return pa.table({"core": ballots["core"][:1], "centre": [agreed.tobytes()]})
 
     @F.arrow_udf("double")
-    def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
-        parts = arrays.even_spans(Texts.of(own).bounds + Texts.of(other).bounds, arrays.SLICE_BYTES)
-        return pa.array(np.concatenate([_row_similarities(own[a:b], other[a:b], shingle_words) for a, b in parts]))
+    def similarity(own: pa.Array, centre: pa.Array) -> pa.Array:
+        parts = arrays.even_spans(Texts.of(own).bounds + Texts.of(centre).bounds, arrays.SLICE_BYTES)
+        return pa.array(np.concatenate([_row_similarities(own[a:b], centre[a:b], shingle_words) for a, b in parts]))
 
-    leaders = candidates.select(F.col("node").alias("core"), F.col("text").alias("core_text"))
-    leaders = leaders.join(crowds.select("core").distinct(), "core", "left_semi")
+    ballots = candidates.join(voters, "node").select("core", "text")
+    centres = ballots.groupBy("core").applyInArrow(vote, "core long, centre binary")
     return (
-        candidates.join(crowds, "node")
-        .join(leaders.hint("rebalance"), "core")
-        .where(similarity("text", "core_text") >= core_similarity)
+        candidates.join(crowds.drop("weight"), "node")
+        .join(centres.hint("rebalance"), "core")
+        .where(similarity("text", "centre") >= ((1 + threshold) / 2 if counting else threshold))
         .select("node", "copies", "core")
     )
 
 
+def _crowds(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """The texts (node, weight) in cells that fill more than a block, each with the lowest such cell as its `core`."""
+    spark = candidates.sparkSession
+    members = candidates.select("node", "weight", F.explode(F.array_distinct("leaders")).alias("cell"))
+    crowded = members.groupBy("cell").agg(F.sum("weight").alias("weight")).where(F.col("weight") > block_shingles)
+    # Throughout this module, a rebalance parts an aggregate from its join, which lets Spark split a hot key.
+    crowds = members.join(crowded.hint("rebalance"), "cell", "left_semi")
+    path = scratch_path(spark, "crowds")
+    crowds.groupBy("node", "weight").agg(F.min("cell").alias("core")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _tiles(candidates: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
     """Each text once for every pair (`left`, `right`) of blocks of a `cell` in which it has to be compared.
 
@@ -359,10 +384,18 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return arrays.gram_hashes(padded, width)[starts], arrays.bounds_of(counts)
 
 
+def _majority_shingles(column: pa.ChunkedArray, shingle_words: int) -> np.ndarray:
+    """The hashes of the shingles that more than half of the texts have."""
+    each = (_distinct(shingles(Texts.of(column[at : at + 1]), shingle_words)[0]) for at in range(len(column)))
+    hashes, votes = np.unique(np.concatenate(list(each)), return_counts=True)
+    return hashes[2 * votes > len(column)]
+
+
 def _row_similarities(left: pa.Array, right: pa.Array, shingle_words: int) -> np.ndarray:
-    """The exact Jaccard similarity of the two texts in each row. Both must have words."""
-    hashes, bounds = shingles(Texts.of(pa.concat_arrays([left, right])), shingle_words)
-    kinds = np.unique(hashes, return_inverse=True)[1]
+    """The exact Jaccard similarity of the text on the `left`, which has words, and the packed hashes on the `right`."""
+    (hashes, bounds), packed = shingles(Texts.of(left), shingle_words), Texts.of(right)
+    kinds = np.unique(np.append(hashes, packed.data.view(np.uint64)), return_inverse=True)[1]
+    bounds = np.append(bounds, bounds[-1] + packed.bounds[1:] // hashes.itemsize)
     sides, rows = np.divmod(arrays.owners_of(bounds), len(left))
     # Each shingle of a row once for each side that has it.
     held = _distinct((kinds * len(left) + rows) * 2 + sides) // 2

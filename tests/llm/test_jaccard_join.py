@@ -62,6 +62,27 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert compared[0].isEmpty()
 
 
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_loose_crowd_is_linked_through_the_shingles_that_it_agrees_on(spark, monkeypatch, size):
+    compared, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: compared.append(tiles(*given)) or compared[0])
+    page = " ".join(prose(random.Random(2), 204))
+    # Any two share 200 of their 236 shingles, which is a similarity of 0.85.
+    texts = [page + "".join(f" own{number}.{word}" for word in range(18)) for number in range(size)]
+    linked = link_similar(documents(spark, texts)).collect()
+    assert len(linked) == size and {row[1:] for row in linked} == {(0, size - 1, size - 1)}
+    assert compared[0].isEmpty()
+
+
+def test_a_leader_that_is_far_from_the_centre_stays_out_of_the_class(spark):
+    rng = random.Random(3)
+    page = prose(rng, 100)
+    # Each stray changes its own few words. They make up most of the crowd, so one of them is likely to lead it.
+    texts = [" ".join(edited(rng, page, 4)) for _ in range(150)] + [" ".join([*page, f"v{n}"]) for n in range(5)]
+    linked = link_similar(documents(spark, texts), forest=Forest(recall=1, trees=1), block_shingles=3000)
+    assert sorted(linked.collect()) == brute_force(dict(enumerate(texts)))
+
+
 def test_the_job_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
