@@ -356,20 +356,15 @@ class Forest:
         looks_linked = F.col("leaf_pairs") >= leaf_pairs_if_linked * self.crowd_share
         stops = trie.where((texts > 1) & ((digits == self.digits) | (falls_short & looks_linked)))
 
-        reached = (
+        # A shorter prefix covers more texts, so the lowest of a tree's leaders is that of its shortest stop.
+        each = (F.min(F.when(F.col("tree") == tree, F.col("leader"))) for tree in range(self.trees))
+        return (
             sharing.select("node", "tree", F.inline(prefixes))
             .join(stops.hint("rebalance"), ["tree", "digits", "prefix"])
             .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("digits", "tree", "leader"))).alias("stops"))
+            .agg(F.array(*(F.coalesce(leader, "node") for leader in each)).alias("leaders"))
         )
 
-        def leader_in(tree: Column) -> Column:
-            shortest_stop = F.array_position("stops.tree", tree).cast("int") - 1
-            return F.coalesce(F.get("stops", shortest_stop).leader, F.col("node"))
-
-        trees = F.sequence(F.lit(0), F.lit(self.trees - 1))
-        return reached.select("node", F.transform(trees, leader_in).alias("leaders"))
-
     def _prefix(self, digits: int) -> Column:
         return F.shiftright("label", self.digit_bits * (self.digits - digits))
 
