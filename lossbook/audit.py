@@ -16,7 +16,7 @@ from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, T
 from lossbook.labels import audit_labels, contains_any, labelled_bookings, ticket_link, with_owner
 from lossbook.money import UNROUNDED, excess_sign, with_pair_rate
 from lossbook.payments import current_payments, latest_amendments, resolved_tickets, with_usd_terms
-from lossbook.publishing import publish, publish_partitions
+from lossbook.publishing import publish, publish_partitions, recover
 from lossbook.rulebook import PROPOSED_RULEBOOK, Rulebook
 from lossbook.scans import SLICE, scan, slice_hot_keys
 from lossbook.session import run_together
@@ -209,6 +209,7 @@ def audit_due_runs(
     interrupted run is simply due again.
     """
     folder = f"{out_dir or scratch_path(spark, 'output')}/daily_audit"
+    recover(spark, f"{folder}/tickets")
     start = first_day
     if "runs" in names_in(spark, folder):
         start = spark.read.schema("run_date date").parquet(f"{folder}/runs").agg(F.max("run_date")).first()[0] or start

@@ -27,7 +27,7 @@ from lossbook import (
     workflows,
 )
 from lossbook.config import Company, Period, Thresholds
-from lossbook.publishing import publish
+from lossbook.publishing import publish, restore
 from lossbook.rulebook import Rulebook
 from lossbook.session import build_session
 from lossbook.tables import InputRejected, Source
@@ -107,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--source", type=_source, default=".", help=meaning)
         for option in filter(_OPTIONS.__contains__, parameters):
             command.add_argument("--" + option.replace("_", "-"), required=option in needed, **_OPTIONS[option])
+    undo = commands.add_parser("restore", help="Put back the output that the last run replaced.")
+    undo.add_argument("path", help="the output's own folder, such as OUT_DIR/audit_extract")
     return parser
 
 
@@ -124,10 +126,21 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> D
     return publish(job(spark, **options), path)
 
 
+def _restore(path: str) -> int:
+    try:
+        restore(build_session(), path)
+    except FileNotFoundError as fault:
+        print(f"restore: {fault}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show its first rows. The exit status is 1 if the input was rejected."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("job")
+    if name == "restore":
+        return _restore(options["path"])
     try:
         result = _run(build_session(), all_jobs()[name], options)
     except InputRejected as rejection:

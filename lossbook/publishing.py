@@ -8,23 +8,29 @@ A run may also replace only some partitions of a table. They too are all complet
 back if one cannot, and are kept and restored together.
 
 The switch is two renames per output or partition, which are instant on a file system but copies on an object store.
-It assumes one writer.
+They are written down before the first is made. If the run is killed among them, the next one to write that output
+finds the plan and takes them back first. All of this assumes one writer.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.storage import exists, hadoop_path, names_in, partitions_in
+from lossbook.tables import InputRejected
 
 REPLACED = "_replaced"
 
 # Marks a kept version that holds only some partitions. The number of partition columns follows it.
 _PARTIAL = "_partition-levels-"
+# Lies among an output's kept versions for as long as a switch is under way.
+_PLAN = "unfinished-switch.json"
 
 Covers = Callable[[str], bool]
+Move = tuple[str, str]
 
 
 def every(value: str) -> bool:
@@ -53,6 +59,7 @@ def publish_partitions(rows: DataFrame, table: str, **covers: Covers) -> None:
     partitions are listed, so the cost follows the run and not the table.
     """
     spark = rows.sparkSession
+    recover(spark, table)
     parent, name = _split(spark, table)
     with staging_folder(spark, parent) as staging:
         staged = f"{staging}/{name}"
@@ -72,6 +79,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Whatever is written there appears together, so a result never stands beside another run's report.
     """
+    recover(spark, path)
     parent, name = _split(spark, path)
     with staging_folder(spark, parent) as staging:
         yield f"{staging}/{name}"
@@ -97,8 +105,10 @@ def earlier_versions(spark: SparkSession, path: str) -> list[str]:
 def restore(spark: SparkSession, path: str) -> None:
     """Put back the version that stood at `path` last. The present one is kept in its turn, so this can be undone.
 
-    It also mends the path after a run that was killed between its renames.
+    After a run that was killed between its renames, that is the version which the run found.
     """
+    if recover(spark, path):
+        return
     versions = earlier_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"{path} has no earlier version")
@@ -110,9 +120,34 @@ def restore(spark: SparkSession, path: str) -> None:
         _switch(spark, versions[-1], path)
 
 
+def recover(spark: SparkSession, path: str) -> bool:
+    """Take back the renames of a run that was killed while it switched `path`, and say whether there was one.
+
+    Publishing does this by itself. A job that goes on from its own last output calls it before reading that. It may be
+    killed in its turn and called again. The dead run's rows return to its staging folder, and its plan stays on record.
+    """
+    plan, parent = _plan(spark, path), _split(spark, path)[0]
+    files, location = hadoop_path(spark, plan)
+    if not files.exists(location):
+        return False
+    with closing(files.open(location)) as stream:
+        text = bytes(stream.readAllBytes())
+    # A plan without its line end was still being written, so nothing has moved.
+    moves = json.loads(text) if text.endswith(b"\n") else []
+    _take_back(spark, [(parent + source, parent + target) for source, target in moves])
+    _move(spark, plan, f"{_archive(spark, path)}/undone-{uuid.uuid4().hex}.json")
+    return True
+
+
+def require_settled(spark: SparkSession, path: str) -> None:
+    """Reject another job's output while it is half switched. Only its writer can know that no run is still at it."""
+    if exists(spark, _plan(spark, path)):
+        raise InputRejected(f"{path} is half replaced; wait for the job that writes it, or run that job again")
+
+
 def _switch(spark: SparkSession, successor: str, path: str) -> None:
     make_room = [(path, _next_version(spark, path))] if exists(spark, path) else []
-    _move_all(spark, [*make_room, (successor, path)])
+    _move_all(spark, path, [*make_room, (successor, path)])
 
 
 def _switch_partitions(spark: SparkSession, successor: str, table: str, levels: int) -> None:
@@ -131,7 +166,7 @@ def _switch_partitions(spark: SparkSession, successor: str, table: str, levels:
                 # An empty folder stands for a partition that was not there, so that restoring takes it out again.
                 files.mkdirs(hadoop_path(spark, f"{version}{partition}")[1])
             moves.append((f"{successor}{partition}", f"{table}{partition}"))
-        _move_all(spark, moves)
+        _move_all(spark, table, moves)
 
 
 def _partitions(spark: SparkSession, table: str, covers: Sequence[Covers]) -> set[str]:
@@ -147,17 +182,32 @@ def _next_version(spark: SparkSession, path: str) -> str:
     return f"{_archive(spark, path)}/{last + 1:08}"
 
 
-def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
-    """Make the moves in order. If one fails, take back those before it, last first."""
-    for done, move in enumerate(moves):
-        try:
+def _move_all(spark: SparkSession, path: str, moves: Sequence[Move]) -> None:
+    """Make the moves that switch `path` in order, or if one fails, none. They stand once their plan is gone."""
+    files, plan = hadoop_path(spark, _plan(spark, path))
+    # Paths are kept from the output's parent on, as the next run may reach that by another address.
+    parent = _split(spark, path)[0]
+    relative = [[hadoop_path(spark, end)[1].toString().removeprefix(parent) for end in move] for move in moves]
+    with closing(files.create(plan, False)) as stream:
+        stream.write(f"{json.dumps(relative)}\n".encode())
+    try:
+        for move in moves:
             _move(spark, *move)
-        except BaseException:
-            # A move that reports a failure may have happened all the same.
-            happened = not exists(spark, move[0])
-            for source, target in reversed(moves[: done + happened]):
-                _move(spark, target, source)
-            raise
+    except BaseException:
+        _take_back(spark, moves)
+        files.delete(plan, False)
+        raise
+    if not files.delete(plan, False):
+        raise OSError(f"could not remove {plan.toString()}, so the next run will take this one back")
+
+
+def _take_back(spark: SparkSession, moves: Sequence[Move]) -> None:
+    """Undo those of the moves that were made, last first. The files tell which, as one that failed may have happened."""
+    vacated_to = dict(moves)
+    for source, target in reversed(moves):
+        # What stands at a target that had to be vacated is the old output, unless that has arrived where it is kept.
+        if exists(spark, target) and exists(spark, vacated_to.get(target, target)):
+            _move(spark, target, source)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -168,6 +218,10 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _plan(spark: SparkSession, path: str) -> str:
+    return f"{_archive(spark, path)}/{_PLAN}"
+
+
 def _archive(spark: SparkSession, path: str) -> str:
     parent, name = _split(spark, path)
     return f"{parent}/{REPLACED}/{name}"

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lossbook import attribution, audit, sheets
 from lossbook.attribution import PERIOD_STUDIES, PERIOD_WEEKS
 from lossbook.config import DEFAULT_PERIOD, DEFAULT_REVIEWER, Company, Period, Thresholds
-from lossbook.publishing import every, publish, publish_partitions
+from lossbook.publishing import every, publish, publish_partitions, require_settled
 from lossbook.rulebook import Rulebook
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.session import run_together
@@ -83,6 +83,7 @@ def finalize_period(
             spark, source, out_dir, cohort=cohort, studies=studies, reviewer=reviewer, weeks=weeks, company=company
         )
     results = f"{results_dir or out_dir}/review_outcomes"
+    require_settled(spark, results)
 
     folders = {study: folder for study, folder in partitions_in(spark, results).items() if study in studies}
     stored = [f"{study}/{perimeter}" for study, folder in folders.items() for perimeter in partitions_in(spark, folder)]
@@ -124,7 +125,9 @@ def compare_periods(
     out_dir = out_dir or scratch_path(spark, "output")
     if datasets_dir is None:
         finalize_period(spark, source, out_dir, studies=studies, reviewer=reviewer, company=company)
-    datasets = spark.read.schema(STORED_DATASET).parquet(f"{datasets_dir or out_dir}/periods/datasets")
+    path = f"{datasets_dir or out_dir}/periods/datasets"
+    require_settled(spark, path)
+    datasets = spark.read.schema(STORED_DATASET).parquet(path)
     lines = comparison(period_measures(datasets.where(F.col("study").isin(*studies)), studies), *studies)
     # The lines come from a single aggregate row, so they share one partition.
     return publish(lines.sortWithinPartitions("line_no"), f"{out_dir}/comparison")

@@ -10,7 +10,7 @@ from lossbook.config import AUDITED_CATEGORIES, COMPANY_PAID_CONTRACTS, DEFAULT_
 from lossbook.graphs import connected_components, follow_to_end
 from lossbook.labels import labelled_bookings, ticket_link, with_owner
 from lossbook.money import divide, with_dollar_rate
-from lossbook.publishing import only_written, publish, publish_partitions
+from lossbook.publishing import only_written, publish, publish_partitions, recover
 from lossbook.scans import scan, slice_hot_keys
 from lossbook.skipping import IdSet
 from lossbook.storage import names_in, scratch_path
@@ -60,6 +60,7 @@ def cancelled_follow_up(
     """
     bookings = read_table(spark, source, "bookings")
     folder = f"{out_dir or scratch_path(spark, 'output')}/cancelled_follow_up"
+    recover(spark, f"{folder}/next_start")
     starts = spark.createDataFrame([], "db_type string, next_start date")
     if first_day is None and "next_start" in names_in(spark, folder):
         starts = spark.read.schema(starts.schema).parquet(f"{folder}/next_start")

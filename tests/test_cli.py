@@ -6,6 +6,7 @@ import json
 import pytest
 
 from lossbook.cli import all_jobs, main
+from lossbook.publishing import publish
 from tests.building import REVIEWER, booking, paid, ticket, tuples, warehouse
 
 
@@ -23,6 +24,14 @@ def test_a_report_is_stored_under_its_name(spark, data_root, tmp_path):
     assert ("2025-03-01",) <= days[0] <= days[-1] <= ("2025-04-30",)
 
 
+def test_restore_puts_the_replaced_output_back(spark, tmp_path, capsys):
+    path = str(tmp_path / "result")
+    publish(spark.range(3), path)
+    assert main(["restore", path]) == 1 and "no earlier version" in capsys.readouterr().err
+    publish(spark.range(5), path)
+    assert main(["restore", path]) == 0 and spark.read.parquet(path).count() == 3
+
+
 def test_rules_and_vocabulary_come_from_settings_files(spark, data_root, tmp_path):
     catch_all = dict(code="0", segment="DIRECT", condition="supplier_id = 'ALV'", meaning="trial", before="2.1")
     (tmp_path / "rules.json").write_text(json.dumps({"add": [catch_all], "tolerances": {"with_margin": 0.2}}))
