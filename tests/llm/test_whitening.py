@@ -90,6 +90,15 @@ def test_without_variance_there_is_no_component(spark, tmp_path, rows):
     assert whiten_embeddings(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("far", [2**31, 3_037_000_192, 3_037_000_704, 2**32, 2**32 + 512, 2**40])
+def test_the_deviation_is_exact_up_to_the_end_of_a_bigint_and_null_beyond(spark, tmp_path, far):
+    # The deviation of either of two vectors is their squared distance. From the third `far` on it is too large.
+    rows = [(0, [0.0, 1 / 256]), (1, [far / 256])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    deviations = {row.deviation for row in whiten_embeddings(spark, str(tmp_path)).collect()}
+    assert deviations == {far**2 + 1 if far**2 + 1 < 2**63 else None}
+
+
 def test_the_job_fits_each_different_vector_once_and_whitens_all(spark, data_root, tmp_path):
     sample = pq.read_table(data_root / "sf0.01" / "embeddings.parquet")["embedding"].to_pylist()
     sample += [sample[0]] * 200
