@@ -22,7 +22,7 @@ from lossbook import handouts, labels, sheets
 from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, RecoveryPolicy
 from lossbook.money import USD, divide, in_base, with_dollar_rate
 from lossbook.publishing import every, publish, publish_partitions
-from lossbook.scans import SLICE, scan, slice_hot_keys
+from lossbook.scans import SLICE, scan, slice_hot_keys, tasks_for
 from lossbook.session import run_together
 from lossbook.skipping import IdSet
 from lossbook.storage import names_in, scratch_path
@@ -385,7 +385,7 @@ def daily_loss_balance(
     company: Company = Company(),
 ) -> DataFrame:
     """The booked losses and the pending dispute money of the whole desk on every day of the ledger."""
-    run = LedgerRun(period, as_of or period.end, company)
+    run = _scoped(spark, source, LedgerRun(period, as_of or period.end, company))
     booked = _ticket_states(spark, source, run).select(
         "valid_from", "valid_to", (F.col("losses") != 0).cast("int").alias("loss_tickets"), "payout", "losses"
     )
@@ -626,17 +626,22 @@ def _exposure_and_rates(spark: SparkSession, source: Source, run: LedgerRun) ->
 
 
 def _ticket_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
-    """End-of-day states of each ticket in USD, at the dollar rate of its compensation or creation date."""
+    """End-of-day states of each ticket in USD, at the dollar rate of its compensation or creation date.
+
+    The number of tasks follows the number of versions, so a longer history takes more tasks and not larger ones.
+    """
     history = read_table(spark, source, "ticket_history")
-    bookings = read_table(spark, source, "bookings")
+    bookings = labels.labelled_bookings(read_table(spark, source, "bookings"), run.company)
     rates = read_table(spark, source, "fx_rates")
 
     profile, tickets = run.profile, run.valued or _scoped(spark, source, run).followed
-    versions = (
-        history.withColumn("modified_dt", F.col(profile.version_time))
-        .where(F.col("modified_dt").isNotNull() & tickets.covers("ticket_id"))
-        .join(tickets.rows, "ticket_id")
-    )
+    dated = history.withColumn("modified_dt", F.col(profile.version_time)).where(F.col("modified_dt").isNotNull())
+    tasks, has_hot_ticket = tasks_for(tickets.restrict(dated, "ticket_id"), ["ticket_id"], ["row_version_id"])
+    versions = dated.where(tickets.covers("ticket_id"))
+    # A hot ticket is left to Spark, which splits its join and thins its versions out before each shuffle.
+    if tasks and not has_hot_ticket:
+        versions = versions.repartition(tasks, "ticket_id")
+    versions = versions.join(tickets.rows, "ticket_id")
     # Either way, a state is represented by the version that entered it.
     if profile.keep_returns:
         state = F.struct(*VERSION_STATE)
@@ -652,16 +657,20 @@ def _ticket_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataF
         entering.withColumn("valid_from", F.col("modified_dt").cast("date"))
         .withColumn("age", F.row_number().over(newest))
         .where(F.col("age") == 1)
-        .join(labels.labelled_bookings(bookings, run.company), "order_item_id")
+        # Spark takes a few columns of many bookings for a small table, and would give every task all of them.
+        .join(bookings.hint("merge") if tasks else bookings, "order_item_id")
         .withColumn("rate_date", F.coalesce("compensation_date", F.col("created_dt").cast("date")))
     )
+    days = with_dollar_rate(days, rates, "rate_date", run.company.base_currency, "inner")
+    if tasks:
+        days = days.repartition(tasks, "ticket_id")
 
     def in_usd(amount: str, rate: Column) -> Column:
         return divide(F.zeroifnull(F.col(amount) * rate), F.col("dollar_rate"), profile.amount_scale)
 
     next_day = F.lead("valid_from").over(Window.partitionBy("ticket_id").orderBy("valid_from"))
     paid_on, left_on = F.col("compensation_date"), F.col("departure_date")
-    return with_dollar_rate(days, rates, "rate_date", run.company.base_currency, "inner").select(
+    return days.select(
         "ticket_id",
         "valid_from",
         F.coalesce(next_day, F.lit(run.as_of + timedelta(days=1))).alias("valid_to"),

@@ -1,14 +1,17 @@
 """The ledger on hand-made histories."""
 
 import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossbook import InputRejected, Period
 from lossbook import ledger as jobs
 from lossbook.ledger import LedgerProfile
+from lossbook.scans import TASK_ROWS_SETTING
 from lossbook.tables import DAY, ID, TOTAL, schema_of
 from tests.building import booking, by_key, frame, ticket, tuples, warehouse
 
@@ -185,3 +188,19 @@ def test_state_series_and_history_gaps(spark):
     assert series[:3] == [(1, 1, 2, False), (1, 2, 1, False), (1, 3, 1, True)]
     gaps = by_key(jobs.history_gap_report(spark, source), "ticket_id", "problem")
     assert gaps == {2: "stale", 3: "no_history", 4: "no_ticket"}
+
+
+@pytest.mark.parametrize("edits_of_first", [2, 200])
+def test_a_longer_history_takes_more_tasks_and_not_larger_ones(spark, configure, edits_of_first):
+    ids = range(1, 601)
+    history = [version(n, f"2025-03-0{day}", day) for n in ids for day in (3, 4)]
+    history += [version(1, "2025-03-04", 100 + edit) for edit in range(edits_of_first)]
+    source = warehouse(spark, tickets=list(map(ticket, ids)), bookings=list(map(booking, ids)), ticket_history=history)
+    configure({TASK_ROWS_SETTING: 40})
+
+    timeline = jobs.ticket_loss_timeline(spark, source)
+    sizes = Counter(row.task for row in timeline.withColumn("task", F.spark_partition_id()).collect())
+    assert sum(sizes.values()) == 1200 and max(sizes.values()) <= 80
+    balance = by_key(jobs.daily_loss_balance(spark, source), "state_date", "loss_tickets", "losses")
+    assert balance[date(2025, 3, 2)] == (0, 0) and balance[date(2025, 3, 3)] == (600, 1800)
+    assert balance[date(2026, 12, 31)] == (600, 599 * 4 + 99 + edits_of_first)
