@@ -5,7 +5,8 @@ brings are its own and are renewed. Everything else in a row is the person's and
 that they added, and notes typed beside the table. Rows that the hand-out does not bring stay as they are, and so do
 the order and spelling of a sheet's columns.
 
-Cells travel as maps from a column's key, which is its name and, as names may repeat or be empty, its occurrence.
+A hand-out's own cells travel as an array in the order of its columns. The person's travel with their column's key,
+which is its name and, as names may repeat or be empty, its occurrence.
 """
 
 from collections.abc import Collection, Sequence
@@ -47,7 +48,7 @@ def hand_out(
         return spark.read.schema(result.schema).parquet(f"{work}/{name}")
 
     # The rows come first, so that little time passes between reading the sheets and replacing them.
-    shown = F.map_from_arrays(_keys(own.names), F.array(*(F.col(name).cast("string") for name in own.names)))
+    shown = F.array(*(F.col(name).cast("string") for name in own.names))
     fresh = stored(rows.select("file_name", "ticket_id", shown.alias("shown")), "fresh")
     stamps = stamps_in(spark, folder, set(covered))
     cells = read_sheet_folder(spark, folder, stamps) if stamps else spark.createDataFrame([], REVIEW_FILES).limit(0)
@@ -55,12 +56,13 @@ def hand_out(
     unreadable, readable = layouts.dropna(subset="problem"), layouts.where(F.col("problem").isNull())
 
     merged = _merged(fresh.join(unreadable, "file_name", "left_anti"), _stored_rows(cells, readable, own.names))
-    typed = {field.name: F.col("shown")[_key(field.name)].try_cast(field.dataType) for field in own}
+    typed = {field.name: F.col("shown")[place].try_cast(field.dataType) for place, field in enumerate(own)}
     del typed["ticket_id"]
     if withdraw is not None:
         unwanted = (action == "kept") & (F.size("written") == 0) & F.col("ticket_id").isNotNull() & withdraw
         merged = merged.withColumns(typed).withColumn("action", F.when(unwanted, "withdrawn").otherwise(action))
-    merged = stored(merged.drop(*typed), "merged").withColumns(typed)
+    # Without earlier sheets nothing was joined, and the rows are stored already.
+    merged = (stored(merged.drop(*typed), "merged") if stamps else merged).withColumns(typed)
 
     def write(sheets: DataFrame, *actions: str) -> None:
         listed = merged.where(action.isin(*actions))
@@ -127,7 +129,7 @@ def _stored_rows(cells: DataFrame, layouts: DataFrame, own: Sequence[str]) -> Da
             F.col("file_name").alias("stored_in"),
             "row_no",
             whole_number(F.col("filled")[_key("ticket_id")]).alias("ticket_id"),
-            F.map_filter("filled", lambda key, _: F.array_contains(own_keys, key)).alias("was_shown"),
+            F.transform(own_keys, lambda key: F.col("filled")[key]).alias("was_shown"),
             F.sort_array(written).alias("written"),
         )
     )
@@ -172,12 +174,17 @@ def _as_sheets(rows: DataFrame, layouts: DataFrame, own: Sequence[str], order: S
     layouts = layouts.join(carried, "file_name", "left").select(
         "file_name", F.concat(keys, gained).alias("keys"), F.concat(header, gained_labels).alias("header")
     )
+    # Each column's place among the own cells is looked up once per sheet, and not by name in every row.
+    places = F.transform("keys", lambda key: F.array_position(_keys(own), key).cast("int"))
+
+    def cell(place: Column, column: Column) -> Column:
+        written = F.map_from_entries("written")[F.get("keys", column)]
+        return F.when(place > 0, F.get("shown", place - 1)).when(F.size("written") > 0, written)
 
     in_order = Window.partitionBy("file_name").orderBy(*order, F.asc_nulls_last("ticket_id"), "row_no", "written")
     body = (
-        rows.withColumn("by_key", F.map_concat("shown", F.map_from_entries("written")))
-        .select("file_name", F.row_number().over(in_order).alias("row_no"), "by_key")
-        .join(layouts, "file_name")
-        .select("file_name", "row_no", F.transform("keys", lambda key: F.col("by_key")[key]).alias("cells"))
+        rows.select("file_name", F.row_number().over(in_order).alias("row_no"), "shown", "written")
+        .join(layouts.withColumn("places", places), "file_name")
+        .select("file_name", "row_no", F.transform("places", cell).alias("cells"))
     )
     return body.union(layouts.select("file_name", F.lit(0), "header"))

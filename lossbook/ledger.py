@@ -6,14 +6,15 @@ not tickets times days. Histories are cut down to the tickets in scope and reduc
 any running window, so the calendar bounds those windows even for a ticket with millions of edits.
 
 In the jobs, `as_of` is the last day of known history, by default the period's end. `details` names further
-columns of the ticket or its booking for an extract to show, such as `cause_comment` or `country`.
+columns of the ticket or its booking for an extract to show, such as `cause_comment` or `country`. Extracts that
+are given the `moves` of `stored_moves` share one replay of the histories.
 """
 
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from lossbook.config import DEFAULT_PERIOD, EXTERNAL_SOURCES, Company, Period, R
 from lossbook.money import USD, divide, in_base, with_dollar_rate
 from lossbook.publishing import every, publish, publish_partitions
 from lossbook.scans import SLICE, scan, slice_hot_keys, tasks_for
-from lossbook.session import run_together
+from lossbook.session import run_together, small_generated_methods
 from lossbook.skipping import IdSet
 from lossbook.storage import names_in, scratch_path
 from lossbook.tables import TOTAL, VERSION_ORDER, InputRejected, Source, read_table
@@ -106,6 +107,8 @@ class LedgerRun:
     followed: IdSet | None = None
     # If set, only these are valued. Recovery rates still rest on all followed tickets.
     valued: IdSet | None = None
+    # The result of `stored_moves`, if the histories have been replayed already.
+    moves: DataFrame | None = None
 
     @property
     def days(self) -> Period:
@@ -151,9 +154,10 @@ def weekly_new_losses(
     routes: Sequence[labels.ComplaintRoute] = labels.COMPLAINT_ROUTES,
     details: Sequence[str] = (),
     company: Company = Company(),
+    moves: DataFrame | None = None,
 ) -> DataFrame:
     """One extract per week of the tickets whose loss first moved in it, as they stood when it ended."""
-    first_weeks = first_loss_weeks(spark, source, period, as_of or period.end, company, profile)
+    first_weeks = first_loss_weeks(spark, source, period, as_of or period.end, company, profile, moves)
     shown = [
         "ticket_id", "state_date", "week_start", "losses", "adj_losses", "has_dispute", "category", "order_id",
         "supplier_id", "brand", "channel", "route", "owner", "team_name", "ticket_link", "problem_source",
@@ -181,9 +185,10 @@ def zero_loss_extract(
     profile: LedgerProfile = ZERO_LOSS,
     details: Sequence[str] = (),
     company: Company = Company(),
+    moves: DataFrame | None = None,
 ) -> DataFrame:
     """One extract per week of new payouts that refunds offset exactly, which never show up as a loss."""
-    offset = zero_loss_weeks(spark, source, period, as_of or period.end, company, profile)
+    offset = zero_loss_weeks(spark, source, period, as_of or period.end, company, profile, moves)
     work = scratch_path(spark, "zero-losses")
     offset.write.parquet(work)
     offset = spark.read.schema(offset.schema).parquet(work)
@@ -249,13 +254,19 @@ def weekly_review_sheets(
         named = rows.withColumn("file_name", F.concat_ws("_", week, F.date_add(week, 6), F.lit("weekly.csv")))
         return handouts.hand_out(named, f"{sheets_dir}/{folder}", covered, [F.desc("losses")], period.holds(dated_by))
 
-    reports = run_together(
-        spark,
-        lambda: hand_out(weekly_new_losses, "Main", "week_start", "state_date"),
-        lambda: hand_out(closed_extract, "Closed", "closed_week", "resolve_dt"),
-        lambda: hand_out(zero_loss_extract, "zero_losses", "week_start", "state_date"),
-    )
-    handouts.require_all_handed_out(reduce(DataFrame.unionByName, reports))
+    def hand_out_first_weeks() -> list[DataFrame]:
+        moves = stored_moves(spark, source, period, as_of or period.end, company)
+        return run_together(
+            spark,
+            lambda: hand_out(partial(weekly_new_losses, moves=moves), "Main", "week_start", "state_date"),
+            lambda: hand_out(partial(zero_loss_extract, moves=moves), "zero_losses", "week_start", "state_date"),
+        )
+
+    with small_generated_methods(spark):
+        first_weeks, closed = run_together(
+            spark, hand_out_first_weeks, lambda: hand_out(closed_extract, "Closed", "closed_week", "resolve_dt")
+        )
+    handouts.require_all_handed_out(reduce(DataFrame.unionByName, [*first_weeks, closed]))
 
     shown = ["losses", "adj_losses", "category", "owner", "team_name", "ticket_link", *SHEET_DETAILS]
     types = {sheets.COUNTER: "int", "losses": TOTAL, "adj_losses": TOTAL, "created_date": "date"}
@@ -740,8 +751,8 @@ def _valued_states(spark: SparkSession, source: Source, run: LedgerRun) -> DataF
     )
 
 
-def _changes(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
-    """The states that move a measure, numbered per ticket. Deltas are taken exactly and rounded afterwards."""
+def _moves(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
+    """The states with each measure's delta. Deltas are taken exactly and rounded afterwards."""
     by_date = Window.partitionBy("ticket_id").orderBy("state_date")
     figures = {name: F.col(name) for name in MEASURES}
     figures |= {f"{name}_delta": F.col(name) - F.lag(name, 1, 0).over(by_date) for name in MEASURES}
@@ -751,7 +762,34 @@ def _changes(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
         .withColumn("adj_less_frozen", F.col("adj_losses") - F.zeroifnull("frozen"))
         .withColumn("pending_adj", F.zeroifnull("pending_adj"))
         .withColumns({name: exact.cast(f"decimal(30,{run.profile.report_scale})") for name, exact in figures.items()})
-        .where(reduce(operator.or_, (F.col(f"{name}_delta") != 0 for name in run.profile.change_measures)))
+    )
+
+
+def _moved(measures: Sequence[str]) -> Column:
+    return reduce(operator.or_, (F.col(f"{name}_delta") != 0 for name in measures))
+
+
+def stored_moves(
+    spark: SparkSession, source: Source, period: Period, as_of: date, company: Company, profile: LedgerProfile = WEEKLY
+) -> DataFrame:
+    """The states that move any measure, stored with what a ticket's weeks need of them.
+
+    They serve the extracts of the same period and `as_of` whose profiles differ at most in their `change_measures`.
+    """
+    moves = _moves(spark, source, LedgerRun(period, as_of, company, profile)).where(_moved(MEASURES))
+    deltas = [f"{name}_delta" for name in MEASURES]
+    moves = moves.select("ticket_id", "state_date", "has_dispute", "payout", "losses", "adj_losses", *deltas)
+    path = scratch_path(spark, "moves")
+    moves.write.parquet(path)
+    return spark.read.schema(moves.schema).parquet(path)
+
+
+def _changes(spark: SparkSession, source: Source, run: LedgerRun) -> DataFrame:
+    """The states that move one of the profile's measures, numbered per ticket."""
+    by_date = Window.partitionBy("ticket_id").orderBy("state_date")
+    return (
+        (_moves(spark, source, run) if run.moves is None else run.moves)
+        .where(_moved(run.profile.change_measures))
         .withColumns(
             {
                 "change_no": F.row_number().over(by_date),
@@ -781,10 +819,16 @@ def _ticket_weeks(spark: SparkSession, source: Source, run: LedgerRun) -> DataFr
 
 
 def first_loss_weeks(
-    spark: SparkSession, source: Source, period: Period, as_of: date, company: Company, profile: LedgerProfile = WEEKLY
+    spark: SparkSession,
+    source: Source,
+    period: Period,
+    as_of: date,
+    company: Company,
+    profile: LedgerProfile = WEEKLY,
+    moves: DataFrame | None = None,
 ) -> DataFrame:
     """The week of each ticket's first change, if its last state lies in the period."""
-    weeks = _ticket_weeks(spark, source, LedgerRun(period, as_of, company, profile))
+    weeks = _ticket_weeks(spark, source, LedgerRun(period, as_of, company, profile, moves=moves))
     return weeks.where((F.col("min_weekly_change_counter") == 1) & period.holds("state_date"))
 
 
@@ -795,9 +839,10 @@ def zero_loss_weeks(
     as_of: date,
     company: Company,
     profile: LedgerProfile = ZERO_LOSS,
+    moves: DataFrame | None = None,
 ) -> DataFrame:
     """The first weeks that end with a payout but without a loss."""
-    first_weeks = first_loss_weeks(spark, source, period, as_of, company, profile)
+    first_weeks = first_loss_weeks(spark, source, period, as_of, company, profile, moves)
     return first_weeks.where((F.col("losses") == 0) & (F.col("payout") > 0))
 
 

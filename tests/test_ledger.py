@@ -204,3 +204,22 @@ def test_a_longer_history_takes_more_tasks_and_not_larger_ones(spark, configure,
     balance = by_key(jobs.daily_loss_balance(spark, source), "state_date", "loss_tickets", "losses")
     assert balance[date(2025, 3, 2)] == (0, 0) and balance[date(2025, 3, 3)] == (600, 1800)
     assert balance[date(2026, 12, 31)] == (600, 599 * 4 + 99 + edits_of_first)
+
+
+def test_the_new_and_the_zero_loss_sheets_share_one_replay_of_the_histories(spark, monkeypatch):
+    history = [version(1, "2025-03-03", 100), version(2, "2025-03-04", 0), version(2, "2025-03-12", 30)]
+    source = warehouse(spark, tickets=[ticket(1), ticket(2)], bookings=[booking(1), booking(2)], ticket_history=history)
+    replayed, replay = [], jobs._valued_states
+    monkeypatch.setattr(jobs, "_valued_states", lambda *given: replayed.append(given[-1].profile) or replay(*given))
+    method_limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+
+    handed_out = jobs.weekly_review_sheets(spark, source, period=Period(date(2025, 3, 1), date(2025, 3, 31)))
+    assert tuples(handed_out, "folder", "ticket_id", "state_date", "losses") == [
+        ("Closed", 1, "2025-03-03", 100),
+        ("Closed", 2, "2025-03-12", 30),
+        ("Main", 1, "2025-03-03", 100),
+        ("Main", 2, "2025-03-12", 30),
+        ("zero_losses", 2, "2025-03-04", 0),
+    ]
+    assert Counter(replayed) == {jobs.WEEKLY: 1, jobs.CLOSED: 1}
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == method_limit
