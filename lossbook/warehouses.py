@@ -2,8 +2,8 @@
 
 A warehouse is a plain mapping from each table of `tables.py` to its name in Spark's catalog, and any job takes one as
 its `source`. The tables may be anyone's. Those that `store_warehouses` makes are laid out for the jobs: tickets and
-bookings in the same buckets, so that they join without a shuffle, and all else in the order of its ticket, so that a
-short period reads only a small part.
+bookings in the same buckets, so that they join without a shuffle, and each file of the others in the order of its
+tickets, so that a short period reads only a small part of it.
 """
 
 import uuid
@@ -17,6 +17,7 @@ from lossbook.audit import audit_extract
 from lossbook.config import COMPANY_PAID_CONTRACTS, DEFAULT_PERIOD, Company, Period
 from lossbook.publishing import replacing
 from lossbook.rulebook import Rulebook
+from lossbook.session import small_generated_methods
 from lossbook.storage import hadoop_path, scratch_path
 from lossbook.tables import DAY, ID, TABLES, TEXT, TOTAL, InputRejected, Source, read_table, require_tables, schema_of
 from lossbook.watchlists import cancelled_extract, unlinked_bookings
@@ -133,11 +134,12 @@ def store_warehouses(
             writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(order)
         elif name in BY_TICKET:
             rows, order = rows.join(tickets, "ticket_id", "left_semi"), ["ticket_id", BY_TICKET[name]]
-            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*given[name].columns).write
+            writer = rows.sortWithinPartitions(*order).select(*given[name].columns).write
         writer.format("parquet").saveAsTable(stored_as)
 
-    for named in names:
-        store(*named)
+    with small_generated_methods(spark):
+        for named in names:
+            store(*named)
     return spark.createDataFrame(names, "db_type string, table string, catalog_name string")
 
 

@@ -4,11 +4,12 @@ import json
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lossbook import Company, InputRejected, Period
+from lossbook import Company, InputRejected, Period, audit
 from lossbook.audit import audit_extract, ticket_markers
 from lossbook.cli import main
 from lossbook.config import DEFAULT_PERIOD
@@ -111,3 +112,30 @@ def test_a_faulty_warehouse_stops_the_run_before_any_extract(spark, stored, tmp_
 def test_storing_never_replaces_a_table(spark, folder, stored, tmp_path):
     with pytest.raises(InputRejected, match="already has desk_ru.tickets"):
         store_warehouses(spark, folder, str(tmp_path), prefix="desk")
+
+
+def test_storing_reads_each_version_once_per_warehouse_and_sorts_each_file(spark, tmp_path):
+    versions = [paid(1, ticket_id=n % 5, payment_id=-n) for n in range(40)]
+    source = warehouse(spark, tickets=[ticket(n) for n in range(5)], payment_history=versions)
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda ticket_id: reads.add(1) or ticket_id, "long", useArrow=False).asNondeterministic()
+    names = {
+        "tickets": as_view(read_table(spark, source, "tickets"), "few_tickets"),
+        "payment_history": as_view(
+            read_table(spark, source, "payment_history").withColumn("ticket_id", counted("ticket_id")), "counted"
+        ),
+    }
+    store_warehouses(spark, names, str(tmp_path), prefix="once", tables=["payment_history"], buckets=2)
+    assert 40 <= reads.value <= 40 * len(Company().perimeters)
+
+    files = [pq.read_table(file).to_pylist() for file in tmp_path.glob("once_global/payment_history/*.parquet")]
+    orders = [[(row["ticket_id"], row["payment_id"]) for row in rows] for rows in files]
+    assert sum(map(len, orders)) == 40 and all(order == sorted(order) for order in orders)
+
+
+def test_an_extract_judges_each_ticket_once(spark, stored, tmp_path, monkeypatch):
+    judged, judge = spark.sparkContext.accumulator(0), audit.with_verdict
+    counted = F.udf(lambda code: judged.add(1) or code, "string", useArrow=False).asNondeterministic()
+    monkeypatch.setattr(audit, "with_verdict", lambda *given: judge(*given).withColumn("segment", counted("segment")))
+    cases = warehouse_extracts(spark, None, str(tmp_path), warehouses={"ru": stored["ru"]})
+    assert tuples(cases, "extract_name", "case_id") == [("audit", 1), ("cancelled", 1)] and judged.value == 1
